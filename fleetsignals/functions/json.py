@@ -1,0 +1,155 @@
+"""Strict JSON reading and writing.
+
+``from_json`` reads ``7`` as a string and cannot tell a null field from a missing one, so documents are read
+as variants and each value is converted only if it has the right JSON type.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+    VariantType,
+)
+
+from fleetsignals.functions.evaluation import bind
+from fleetsignals.functions.numbers import finite
+from fleetsignals.functions.times import parse_instant
+
+ANY_VALUE = VariantType()
+ANY_ARRAY = ArrayType(ANY_VALUE)
+ANY_OBJECT = MapType(StringType(), ANY_VALUE)
+
+# How instants are written on the wire.
+MILLISECOND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
+MICROSECOND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
+
+
+def utf8_text(data: Column) -> Column:
+    """Bytes as text; null unless they are valid UTF-8."""
+    return F.try_validate_utf8(data.cast("string"))
+
+
+def parse_strict(text: Column, shape: DataType = ANY_VALUE) -> Column:
+    """Parse text that is exactly one JSON value of the given shape; anything else gives null.
+
+    Spark's parser refuses bare NaN and repeated keys, but stops after the first value and ignores the
+    rest. So the text is parsed as the head of a two-element array, closed by the text's own hash: the hash
+    is in second place only if the text held one value and nothing more.
+    """
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    return bind(
+        sealed,
+        lambda pair: F.when(
+            F.try_variant_get(pair, "$[1]", "string") == seal,
+            F.try_variant_get(pair, "$[0]", shape.simpleString()),
+        ),
+    )
+
+
+def untyped(schema: DataType) -> DataType:
+    """The shape of ``schema`` with every leaf left as a JSON value."""
+    if isinstance(schema, StructType):
+        return StructType([StructField(field.name, untyped(field.dataType)) for field in schema])
+    return ANY_VALUE
+
+
+def json_type(value: Column) -> Column:
+    """One of the words null, boolean, number, string, array and object."""
+    kind = F.schema_of_variant(value)
+    return (
+        F.when(kind == "VOID", "null")
+        .when(kind == "BOOLEAN", "boolean")
+        .when(kind == "STRING", "string")
+        .when(kind.startswith("ARRAY"), "array")
+        .when(kind.startswith("OBJECT"), "object")
+        .when(kind.isNotNull(), "number")
+    )
+
+
+def is_string(value: Column) -> Column:
+    """Whether the JSON value is a string."""
+    return F.schema_of_variant(value) == "STRING"
+
+
+def as_string(value: Column) -> Column:
+    """The text of a JSON string; null for any other value."""
+    return F.when(is_string(value), value.try_cast("string"))
+
+
+def cast_number(value: Column, kind: DataType) -> Column:
+    """Whatever Spark can read as a number, if it is finite and fits ``kind`` with no fraction lost."""
+    number = value.try_cast("double")
+    if isinstance(kind, DoubleType):
+        return finite(number)
+    exact = value.try_cast("decimal(38,18)")
+    return F.when((number == F.rint(number)) & (exact == F.floor(exact)), exact.try_cast(kind))
+
+
+def as_number(value: Column, kind: DataType) -> Column:
+    """A JSON number that fits ``kind``; null for any other value."""
+    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), cast_number(value, kind))
+
+
+def as_type(
+    value: Column, kind: DataType, number: Callable[[Column, DataType], Column] = as_number
+) -> Column:
+    """Convert a value of shape ``untyped(kind)``; a leaf of the wrong JSON type or size becomes null."""
+    match kind:
+        case StructType():
+            fields = [as_type(value[field.name], field.dataType, number).alias(field.name) for field in kind]
+            return F.when(value.isNotNull(), F.struct(*fields))
+        case StringType():
+            return as_string(value)
+        case TimestampType():
+            return bind(as_string(value), parse_instant)
+        case BooleanType():
+            return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+        case DoubleType() | IntegerType() | LongType():
+            return number(value, kind)
+        case ArrayType(elementType=StringType()):
+            return F.when(F.forall(value.try_cast(ANY_ARRAY), is_string), value.try_cast(kind))
+    raise TypeError(f"cannot read JSON as {kind.simpleString()}")
+
+
+def fields_other_than(fields: Column, names: Sequence[str]) -> Column:
+    """The entries of a map whose keys are not among ``names``."""
+    return F.map_filter(fields, lambda name, _: ~name.isin(*names))
+
+
+def write_object(
+    fields: Column, extras: Column | None = None, time_format: str = MILLISECOND_FORMAT
+) -> Column:
+    """A struct as a JSON object with its nulls written out, followed by the entries of the map ``extras``."""
+    text = F.to_json(fields, {"ignoreNullFields": "false", "timestampFormat": time_format, "timeZone": "UTC"})
+    if extras is None:
+        return text
+
+    def with_entries(entries: Column) -> Column:
+        unclosed = bind(text, lambda closed: F.left(closed, F.length(closed) - 1))
+        unopened = F.substr(F.to_json(entries), F.lit(2))
+        return F.when(F.size(entries) > 0, F.concat(unclosed, F.lit(","), unopened)).otherwise(text)
+
+    return bind(extras, with_entries)
+
+
+def without_non_finite(value: Column, kind: DataType) -> Column:
+    """The value with NaN and the infinities, which JSON cannot hold, turned into null at any depth."""
+    if isinstance(kind, StructType):
+        fields = [without_non_finite(value[field.name], field.dataType).alias(field.name) for field in kind]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    return finite(value) if isinstance(kind, DoubleType) else value
