@@ -28,13 +28,12 @@ from fleetsignals.sources.paths import SharedPath
 from fleetsignals.sources.tables import AppendTable
 from fleetsignals.sources.topics import KafkaCluster, open_topic
 from fleetsignals.sources.workspace import workspace
-from fleetsignals.streaming.clock import DEVICE_CLOCK, RECORD_CLOCK, Clock
+from fleetsignals.streaming.clock import RECORD_CLOCK, Clock, clock_named
 from fleetsignals.streaming.pipeline import Pipeline
 from fleetsignals.triage.hosted import model_from_settings
 from fleetsignals.triage.models import Model, StandInModel
 
 REQUESTS_TOPIC = "ingest_requests"
-CLOCKS = {clock.column: clock for clock in (RECORD_CLOCK, DEVICE_CLOCK)}
 
 _EVENT_POSITION = ("request_id", "pos")
 
@@ -65,7 +64,7 @@ class AppConfig:
         builders = {
             "crash_rule": lambda values: CrashRule(**with_spans(values, "max_gap")),
             "engine_rule": lambda values: EngineRule(**with_spans(values, "window", "slide")),
-            "clock": CLOCKS.__getitem__,
+            "clock": clock_named,
             "model": model_from_settings,
             "kafka": lambda values: KafkaCluster(**values),
         }

@@ -59,14 +59,18 @@ def shortest_text(value: Column) -> Column:
     """The shortest decimal that reads back as the same double, like ``-55.0``, ``1.5E-4`` or ``2.0E7``.
 
     A cast gives this for plain notation. In scientific notation Java before version 19 may print surplus
-    digits, so there the precisions are tried in turn.
+    digits, so there the precisions are tried in turn. Rounding up is tried before the longest, because the
+    decimals that read back as a power of two reach further above it than below.
     """
-    text = value.cast("string")
-    spellings = F.transform(
-        F.sequence(F.lit(1), F.lit(17)), lambda digits: F.printf(F.format_string("%%.%dE", digits), value)
-    )
-    shortest = F.get(F.filter(spellings, lambda spelling: spelling.cast("double") == value), 0)
-    return F.when(text.contains("E"), F.regexp_replace(shortest, r"E\+?(-?)0*", "E$1")).otherwise(text)
+    text, size = value.cast("string"), F.abs(value)
+    rounded = F.transform(F.sequence(F.lit(1), F.lit(15)), lambda n: F.printf(F.format_string("%%.%dE", n), size))
+    longest = F.format_string("%.16E", size)
+    mantissa, exponent = F.substring_index(longest, "E", 1), F.substring_index(longest, "E", -1)
+    rounded_up = F.concat_ws("E", F.ceil(mantissa.cast("decimal(17,16)"), 15), exponent)
+    spellings = F.concat(rounded, F.array(rounded_up, longest))
+    shortest = F.get(F.filter(spellings, lambda spelling: spelling.cast("double") == size), 0)
+    signed = F.concat(F.when(value < 0, "-").otherwise(""), F.regexp_replace(shortest, r"E\+?(-?)0*", "E$1"))
+    return F.when(text.contains("E"), signed).otherwise(text)
 
 
 def _sums_in_steps(value: Column) -> tuple[Column, Column, Column]:

@@ -86,7 +86,7 @@ def _clip_by_aggregation(histogram: DataFrame, keys: DataFrame, key: str, deviat
     # Sums are taken around the previous mean, which keeps them from cancelling.
     weight, offset = F.col("weight"), F.col("value") - F.col("mean")
     was_kept = F.col("value").between(F.col("low"), F.col("high"))
-    stays = was_kept & (F.abs(offset) <= deviations * F.col("stddev"))
+    stays = was_kept & (F.abs(offset) <= deviations * F.coalesce("stddev", F.lit(0.0)))
     kept, drift, is_constant = F.sum(weight), F.sum(weight * offset), F.min("value") == F.max("value")
     variance = F.try_divide(F.abs(F.sum(weight * offset * offset) - drift * drift / kept), kept - 1)
     shrank = kept < F.max("kept")

@@ -28,18 +28,16 @@ def as_of(
 ) -> DataFrame:
     """Add to each probe the measures over its key's ``rows`` before it; null if there are none.
 
-    Probes have the timeline's columns, and their keys are not null. ``inclusive`` also takes in the rows at
-    exactly a probe's position. Only rows that share a slice with a probe are sorted; the others are summed
-    up before the shuffle.
+    Probes have the timeline's columns. ``inclusive`` also takes in the rows at exactly a probe's position.
+    Only rows that share a slice with a probe are sorted; the others are summed up before the shuffle.
     """
     cell = (*timeline.keys, SLICE)
     slice_start = timeline.slice_start().alias(SLICE)
     values = rows.select(*timeline.keys, *timeline.order, slice_start, *values_of(measures))
     placed = probes.select("*", slice_start)
-    probed_cells = placed.select(*cell).distinct()
 
-    carries = _carries(values.unionByName(probed_cells, allowMissingColumns=True), timeline, measures)
-    nearby = values.join(probed_cells, list(cell), "left_semi").withColumn(_IS_PROBE, F.lit(False))
+    carries = _carries(values.unionByName(placed.select(*cell), allowMissingColumns=True), timeline, measures)
+    nearby = timeline.sharing_a_slice(values, placed).withColumn(_IS_PROBE, F.lit(False))
     mixed = nearby.unionByName(placed.withColumn(_IS_PROBE, F.lit(True)), allowMissingColumns=True)
     order = (*timeline.order, F.asc(_IS_PROBE) if inclusive else F.desc(_IS_PROBE))
     answered = _continue_from(carries, mixed, cell, order, measures).where(_IS_PROBE)

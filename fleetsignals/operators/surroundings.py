@@ -25,8 +25,8 @@ def around(
 ) -> DataFrame:
     """Add to each probe measures over its key's ``rows`` up to ``reach`` before and after it, inclusive.
 
-    Probes are distinct, have the timeline's columns, and their keys are not null. A row at exactly a probe's
-    position is on neither side. If the probe's tie-break is null, rows of its time are on both.
+    Probes are distinct and have the timeline's columns. A row at exactly a probe's position is on neither
+    side. If the probe's tie-break is null, rows of its time are on both.
 
     A range join would pair every probe with every row in reach. Here time is cut into blocks of length
     ``reach``, so that a probe's range is the end of one block, its own block and the start of the next. The
@@ -44,7 +44,7 @@ def around(
     )
     placed = placed.withColumn(SLICE, block)
     values = rows.select(*keys, *timeline.order, block.alias(SLICE), *values_of(measures))
-    nearby = values.join(placed.select(*keys, SLICE).distinct(), [*keys, SLICE], "left_semi")
+    nearby = timeline.sharing_a_slice(values, placed)
 
     in_block, probe_first = Window.partitionBy(*keys, SLICE), step.asc_nulls_last()
     up_to = merged_over(measures, in_block.orderBy(*map(F.asc_nulls_last, timeline.order), probe_first))

@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetsignals.functions.times import MINUTE, floor_time
@@ -40,6 +40,12 @@ class Timeline:
         """The ordered window over one key's rows in one slice, named by the column ``SLICE``."""
         return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
 
+    def sharing_a_slice(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+        """The ``rows`` whose key and ``SLICE`` occur in ``others``; unshuffled if Spark finds those few."""
+        cell = (*self.keys, SLICE)
+        wanted = others.select(*[F.col(name).alias(f"_wanted_{name}") for name in cell]).distinct()
+        return rows.join(wanted, [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in cell], "left_semi")
+
 
 @dataclass(frozen=True)
 class Measure:

@@ -69,11 +69,19 @@ class AppendTable:
 
 @dataclass(frozen=True)
 class _Manifest:
-    """One version of a table: the version that holds each partition's files, and the writer's label."""
+    """One version of a table: which version holds each partition's files, and how to read them."""
 
     version: int = 0
     holders: dict[str, int] = field(default_factory=dict)
     label: int | str | None = None
+    schema: dict | None = None
+    file_format: str = "parquet"
+
+    @classmethod
+    def latest(cls, table: SharedPath) -> _Manifest:
+        if versions := _versions(table):
+            return cls(**json.loads((_version_folder(table, max(versions)) / _MANIFEST).read_text()))
+        return cls()
 
 
 class VersionedTable:
@@ -94,7 +102,7 @@ class VersionedTable:
     @property
     def label(self) -> int | str | None:
         """What the latest write was labelled with, by which a writer recognises work it has done."""
-        return self._manifest().label
+        return _Manifest.latest(self.path).label
 
     def holds_batch(self, batch_id: int) -> bool:
         """Whether a write was labelled with this micro-batch or a later one."""
@@ -105,7 +113,7 @@ class VersionedTable:
         """The current rows, of all partitions or of the given ones."""
         folders = [
             self._partition_folder(version, name).uri
-            for name, version in self._manifest().holders.items()
+            for name, version in _Manifest.latest(self.path).holders.items()
             if partitions is None or name in partitions
         ]
         if not folders:
@@ -115,7 +123,7 @@ class VersionedTable:
 
     def partitions(self) -> list[str]:
         """Names of the stored partitions."""
-        return sorted(self._manifest().holders)
+        return sorted(_Manifest.latest(self.path).holders)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """Names of the partitions into which ``rows`` fall."""
@@ -131,7 +139,7 @@ class VersionedTable:
         self, rows: DataFrame, partitions: Collection[str] = (), label: int | str | None = None
     ) -> list[str]:
         """Empty ``partitions`` and those into which ``rows`` fall, store ``rows``, and name the latter."""
-        kept = {name: holder for name, holder in self._manifest().holders.items() if name not in partitions}
+        kept = {name: holder for name, holder in _Manifest.latest(self.path).holders.items() if name not in partitions}
         return self._commit(rows, kept, label)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
@@ -142,17 +150,18 @@ class VersionedTable:
 
     def superseded(self) -> list[str]:
         """Folders of the versions that the current one no longer uses, for a retention policy to remove."""
-        current = self._manifest()
+        current = _Manifest.latest(self.path)
         used = {current.version, *current.holders.values()}
-        return [self._version_folder(version).uri for version in self._versions() if version not in used]
+        return [_version_folder(self.path, version).uri for version in _versions(self.path) if version not in used]
 
     def _commit(self, rows: DataFrame, kept: dict[str, int], label: int | str | None) -> list[str]:
-        version = max(self._versions(), default=0) + 1
+        version = max(_versions(self.path), default=0) + 1
         draft = _draft_folder(self.path)
         written = self._write(rows.select(*self.schema.names), draft)
-        manifest = _Manifest(version, kept | dict.fromkeys(written, version), label)
+        layout = self.schema.jsonValue(), self._options["format"]
+        manifest = _Manifest(version, kept | dict.fromkeys(written, version), label, *layout)
         (draft / _MANIFEST).write_text(json.dumps(asdict(manifest)))
-        draft.publish_as(self._version_folder(version))
+        draft.publish_as(_version_folder(self.path, version))
         return written
 
     def _write(self, rows: DataFrame, folder: SharedPath) -> list[str]:
@@ -163,19 +172,8 @@ class VersionedTable:
         balanced.write.save(folder.uri, partitionBy=_PART, **self._options)
         return [name.partition("=")[2] for name in folder.names() if name.startswith(f"{_PART}=")]
 
-    def _versions(self) -> list[int]:
-        return [int(name.partition("-")[2]) for name in self.path.names() if name.startswith("version-")]
-
-    def _manifest(self) -> _Manifest:
-        if versions := self._versions():
-            return _Manifest(**json.loads((self._version_folder(max(versions)) / _MANIFEST).read_text()))
-        return _Manifest()
-
-    def _version_folder(self, version: int) -> SharedPath:
-        return self.path / f"version-{version:09d}"
-
     def _partition_folder(self, version: int, name: str) -> SharedPath:
-        folder = self._version_folder(version)
+        folder = _version_folder(self.path, version)
         return folder / f"{_PART}={name}" if name else folder
 
 
@@ -186,5 +184,21 @@ def store(rows: DataFrame, path: SharedPath, file_format: str = "parquet") -> Da
     return table.read()
 
 
+def read_stored(path: SharedPath) -> DataFrame:
+    """The current rows of the versioned table at ``path``, with the schema that they were stored with."""
+    manifest = _Manifest.latest(path)
+    if manifest.schema is None:
+        raise FileNotFoundError(f"no versioned table at {path.uri}")
+    return VersionedTable(path, StructType.fromJson(manifest.schema), file_format=manifest.file_format).read()
+
+
+def _versions(table: SharedPath) -> list[int]:
+    return [int(name.partition("-")[2]) for name in table.names() if name.startswith("version-")]
+
+
+def _version_folder(table: SharedPath, version: int) -> SharedPath:
+    return table / f"version-{version:09d}"
+
+
 def _draft_folder(table: SharedPath) -> SharedPath:
     return table / f"_draft-{uuid.uuid4().hex}"

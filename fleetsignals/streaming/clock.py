@@ -90,6 +90,14 @@ RECORD_CLOCK = Clock()
 DEVICE_CLOCK = Clock("event_time", delay=2 * LATENESS)
 
 
+def clock_named(column: str) -> Clock:
+    """The record clock or the device clock, by the name of its column."""
+    clocks = {clock.column: clock for clock in (RECORD_CLOCK, DEVICE_CLOCK)}
+    if column not in clocks:
+        raise ValueError(f"the clock must be one of {list(clocks)}, not {column!r}")
+    return clocks[column]
+
+
 def drop_redeliveries(
     records: DataFrame, identity: tuple[str, ...] = ("record_id",), horizon: timedelta = HOUR
 ) -> DataFrame:
