@@ -2,98 +2,77 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import timedelta
-from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import DataStreamWriter
 
 from fleetsignals.alerts.feed import SEVERITIES, UNKNOWN, feed_of_records
-from fleetsignals.functions.times import micros
-from fleetsignals.schemas import BIGINT, STRING, struct
-from fleetsignals.session import ship_code_with_tasks
-from fleetsignals.streaming.clock import drop_redeliveries
+from fleetsignals.functions.times import micros, shifted
+from fleetsignals.operators.throttle import LAST_PASSED, with_last_passed
+from fleetsignals.operators.timeline import Timeline
+from fleetsignals.schemas import BIGINT, LOG_POSITION, STRING, struct
+from fleetsignals.sources.paths import SharedPath
+from fleetsignals.sources.tables import AppendTable, VersionedTable
+from fleetsignals.streaming.clock import LATENESS, drop_redeliveries
+from fleetsignals.streaming.pipeline import for_each_batch
 
 QUIET_TIME = timedelta(seconds=60)
 NOTIFY = "notify"
 ESCALATE = "escalate"
 SUPPRESS = "suppress"
 
-_STATE = struct(time=BIGINT, rank=BIGINT, record_id=BIGINT)
-_DECIDED = struct(
-    record_id=BIGINT, time=BIGINT, kind=STRING, vehicle_id=STRING, severity=STRING, decision=STRING, sent=BIGINT
-)
+ALERTS = struct(LOG_POSITION, kind=STRING, vehicle_id=STRING, severity=STRING)
+DECISIONS = struct(ALERTS, decision=STRING, covered_by=BIGINT)
 
+_QUIET_TIMES_PER_SLICE = 60
 
-class Sent(NamedTuple):
-    """An alert that was sent: its time in epoch microseconds, the rank of its severity and its id."""
 
-    time: int
-    rank: int
-    record_id: int
+def decide(alerts: DataFrame, quiet_time: timedelta = QUIET_TIME) -> DataFrame:
+    """Add to a table of distinct alerts each one's ``decision`` and, if it is suppressed, ``covered_by``.
 
-
-def decide_notifications(records: DataFrame, quiet_time: timedelta = QUIET_TIME) -> DataFrame:
-    """Decide for each readable alert in a stream of records whether to notify, escalate or suppress.
-
-    Each decision depends on the one before, so this is keyed state: the last alert sent for each vehicle
-    and kind. Alerts of unknown vehicles are always sent, and are spread over all tasks.
+    Alerts of unknown vehicles have nothing in common, so all of them notify.
     """
-    ship_code_with_tasks()
-    quiet_micros = micros(quiet_time)
-
-    def decide_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        vehicle_id, kind, _ = key
-        chunks = list(batches)
-        alerts = {
-            name: np.concatenate([chunk[name].to_numpy() for chunk in chunks])
-            for name in (*Sent._fields, "severity")
-        }
-        order = np.lexsort((alerts["record_id"], alerts["time"]))
-        times, ranks, ids, severities = (values[order] for values in alerts.values())
-        decisions, sent = [], []
-        last = Sent(*state.get) if state.exists else None
-        for alert in map(Sent, times.tolist(), ranks.tolist(), ids.tolist()):
-            decision = NOTIFY if vehicle_id == UNKNOWN else _decide(alert, last, quiet_micros)
-            last = last if decision == SUPPRESS else alert
-            decisions.append(decision)
-            sent.append(last.record_id)
-        state.update(tuple(last))
-        yield pd.DataFrame(dict(zip(_DECIDED.names, (ids, times, kind, vehicle_id, severities, decisions, sent))))
-
-    lanes = records.sparkSession.sparkContext.defaultParallelism
-    alerts = (
-        feed_of_records(drop_redeliveries(records))
-        .where(~F.col("unparseable"))
-        .select(
-            "vehicle_id",
-            "kind",
-            F.when(F.col("vehicle_id") == UNKNOWN, F.pmod("record_id", lanes)).otherwise(0).alias("lane"),
-            F.unix_micros("ingest_time").alias("time"),
-            F.array_position(F.lit(list(SEVERITIES)), F.col("severity")).alias("rank"),
-            "record_id",
-            "severity",
-        )
-    )
-    decided = alerts.groupBy("vehicle_id", "kind", "lane").applyInPandasWithState(
-        decide_group, _DECIDED, _STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    return decided.select(
-        "record_id",
-        F.timestamp_micros("time").alias("ingest_time"),
-        "kind",
-        "vehicle_id",
-        "severity",
-        "decision",
-        F.when(F.col("decision") == SUPPRESS, F.col("sent")).alias("covered_by"),
+    timeline = Timeline(keys=("vehicle_id", "kind"), slice=_QUIET_TIMES_PER_SLICE * quiet_time)
+    rank, last_sent = F.array_position(F.lit(list(SEVERITIES)), F.col("severity")), F.col(LAST_PASSED)
+    is_quiet_time = F.unix_micros("ingest_time") - last_sent["time"] < micros(quiet_time)
+    in_quiet_time = F.when(rank > last_sent["rank"], ESCALATE).otherwise(SUPPRESS)
+    return (
+        with_last_passed(alerts, timeline, rank, quiet_time)
+        .withColumn("decision", F.when(is_quiet_time & (F.col("vehicle_id") != UNKNOWN), in_quiet_time).otherwise(NOTIFY))
+        .withColumn("covered_by", F.when(F.col("decision") == SUPPRESS, last_sent["id"]))
+        .drop(LAST_PASSED)
     )
 
 
-def _decide(alert: Sent, last: Sent | None, quiet_micros: int) -> str:
-    if last is None or alert.time - last.time >= quiet_micros:
-        return NOTIFY
-    return ESCALATE if alert.rank > last.rank else SUPPRESS
+class Cooldown:
+    """The table of ``decisions`` on a stream of alerts.
+
+    All that is carried from one micro-batch to the next is ``recent``, the alerts whose quiet time may still run.
+    """
+
+    def __init__(self, folder: SharedPath, quiet_time: timedelta = QUIET_TIME) -> None:
+        self.decisions = AppendTable(folder / "decisions", DECISIONS)
+        self.recent = VersionedTable(folder / "recently_sent", ALERTS)
+        self._quiet_time = quiet_time
+
+    def sink(self, records: DataFrame) -> DataStreamWriter:
+        """A writer that decides each readable record of the alert topics once, in arrival order."""
+        alerts = feed_of_records(drop_redeliveries(records)).where(~F.col("unparseable"))
+        return for_each_batch(alerts.select(*ALERTS.names), self.merge)
+
+    def merge(self, alerts: DataFrame, batch_id: int) -> None:
+        """Decide one micro-batch of distinct alerts. Repeating a batch changes nothing."""
+        recent = self.recent.read()
+        known = recent.withColumn("is_new", F.lit(False)).unionByName(alerts.withColumn("is_new", F.lit(True)))
+        self.decisions.append(decide(known, self._quiet_time).where("is_new"), batch_id)
+
+        sent = recent.union(self.decisions.read(batch_id).where(F.col("decision") != SUPPRESS).select(*ALERTS.names))
+        horizon = sent.select(shifted(F.max("ingest_time"), -self._quiet_time - LATENESS)).scalar()
+        last_sent = (
+            sent.where(F.col("ingest_time") >= horizon)
+            .groupBy("vehicle_id", "kind")
+            .agg(F.max(F.struct("ingest_time", "record_id", "severity")).alias("last"))
+        )
+        self.recent.replace(last_sent.select("vehicle_id", "kind", "last.*"))

@@ -61,7 +61,7 @@ def hourly_alert_counts(records: DataFrame) -> DataFrame:
 
 def dashboard_table(path: SharedPath) -> VersionedTable:
     """The stored dashboard. It is partitioned by day, so an update leaves past days alone."""
-    return VersionedTable(path, DASHBOARD, utc_date("hour_start"))
+    return VersionedTable(path, DASHBOARD, utc_date("hour_start"), rebalance=True)
 
 
 def dashboard_stage(records: DataFrame, dashboard: VersionedTable) -> DataStreamWriter:

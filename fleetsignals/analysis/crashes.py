@@ -12,7 +12,7 @@ from fleetsignals.functions.geo import is_usable_fix
 from fleetsignals.functions.numbers import finite, is_finite
 from fleetsignals.functions.times import at_most_apart, seconds_between
 from fleetsignals.operators.density import cluster_by_density
-from fleetsignals.operators.previous import PREV_TIME, with_previous, with_trailing_max
+from fleetsignals.operators.previous import PREV_TIME, lagged, trailing_max, with_previous, with_recent
 from fleetsignals.operators.proximity import join_nearby
 from fleetsignals.operators.running import as_of
 from fleetsignals.operators.runs import RunRule, find_runs
@@ -54,21 +54,31 @@ def blind_spots(
     It is ``first_reading`` or ``after_gap`` if the reading lacks a close predecessor, and ``split_drop`` if
     the speed fell over several readings within ``drop_span``. A drop across more than ``max_drop_gap`` is
     ordinary braking.
+
+    One pass over the readings looks a few seconds back. Only the violent readings and the last of each slice go on
+    to a second pass, in which a reading after a long silence finds its predecessor.
     """
-    readings = motion(telemetry.dropna(subset="vehicle_id"))
-    readings = with_trailing_max(readings, Timeline(), "recent_speed", "speed_kmph", drop_span)
-    pairs = with_previous(readings, Timeline(), PREVIOUS_SPEED).withColumns(
-        {
-            "speed_delta": F.col("speed_kmph") - F.col("prev_speed"),
-            "recent_drop": F.col("recent_speed") - F.col("speed_kmph"),
-        }
+    timeline, speed = Timeline(), F.col("speed_kmph")
+    reach = max(rule.max_gap, drop_span, max_drop_gap)
+    recent = {
+        **lagged(timeline, {"near_time": "ingest_time", "near_speed": "speed_kmph"}),
+        "recent_drop": trailing_max(timeline, speed, drop_span) - speed,
+        "ends_slice": timeline.is_last_in_slice(),
+    }
+    is_impact, is_split_drop = rule.is_impact(F.col("accel_mag")), rule.is_hard_decel(-F.col("recent_drop"))
+    is_violent = is_impact | is_split_drop | rule.is_hard_decel(speed - F.col("near_speed"))
+    readings = with_recent(motion(telemetry.dropna(subset="vehicle_id")), timeline, reach, recent)
+    notable = materialize(readings.where(is_violent | F.col("ends_slice")))
+
+    prev_speed = F.when(F.isnull("near_time"), F.col("prev_speed")).otherwise(F.col("near_speed"))
+    pairs = with_previous(notable, timeline, PREVIOUS_SPEED).withColumns(
+        {PREV_TIME: F.coalesce("near_time", PREV_TIME), "prev_speed": prev_speed, "speed_delta": speed - prev_speed}
     )
-    is_impact = rule.is_impact(F.col("accel_mag"))
     is_drop = rule.is_hard_decel(F.col("speed_delta")) & at_most_apart(PREV_TIME, "ingest_time", max_drop_gap)
     cause = (
         F.when(F.isnull(PREV_TIME) & is_impact, "first_reading")
         .when(~at_most_apart(PREV_TIME, "ingest_time", rule.max_gap) & (is_impact | is_drop), "after_gap")
-        .when(rule.is_hard_decel(-F.col("recent_drop")), "split_drop")
+        .when(is_split_drop, "split_drop")
     )
     return (
         pairs.withColumn("cause", cause)

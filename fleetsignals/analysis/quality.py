@@ -48,13 +48,14 @@ def field_profile(telemetry: DataFrame) -> DataFrame:
 
     def profile(field: str) -> Column:
         value = F.col(field).cast("double")
-        usable = finite(value)
+        usable, limits = finite(value), SENSOR_LIMITS[field]
+        out_of_range = F.lit(0).cast("bigint") if limits == _ANY else F.count_if(~usable.between(*limits))
         return F.struct(
             F.lit(field).alias("field"),
             F.count("*").alias("readings"),
             (F.count("*") - F.count(value)).alias("null_values"),
             (F.count(value) - F.count(usable)).alias("non_finite"),
-            F.count_if(~usable.between(*SENSOR_LIMITS[field])).alias("out_of_range"),
+            out_of_range.alias("out_of_range"),
             F.min(usable).alias("min_value"),
             F.max(usable).alias("max_value"),
             F.try_divide(F.sum(usable), F.count(usable)).alias("mean_value"),

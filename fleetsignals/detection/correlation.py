@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetsignals.detection.crash import PREVIOUS_SPEED, CrashRule, motion, vehicle_timeline
 from fleetsignals.functions.times import duration_text, floor_time, seconds_between, shifted
+from fleetsignals.operators.grouping import aggregate_by_sorting
 from fleetsignals.operators.previous import PREV_TIME, STREAM_SLICE, paired_slices
 from fleetsignals.streaming.clock import RECORD_CLOCK, Clock
 
@@ -83,9 +84,11 @@ def silent_after_crash(
     )
 
     span = _CHECK_INTERVAL + deadline + slice_length
-    outlooks = summaries.groupBy(
-        "vehicle_id", F.window("closed_at", duration_text(span), duration_text(_CHECK_INTERVAL))
-    ).agg(*[F.flatten(F.collect_list(name)).alias(name) for name in ("heard", "signals")])
+    outlooks = aggregate_by_sorting(
+        summaries.withColumn("window", F.window("closed_at", duration_text(span), duration_text(_CHECK_INTERVAL))),
+        ("vehicle_id", "window"),
+        [F.flatten(F.collect_list(name)).alias(name) for name in ("heard", "signals")],
+    )
 
     escalated_at = shifted("time", deadline)
     last_heard = F.array_max(F.filter("heard", lambda heard: heard <= escalated_at))

@@ -91,18 +91,22 @@ def as_string(value: Column) -> Column:
     return F.when(is_string(value), value.try_cast("string"))
 
 
-def cast_number(value: Column, kind: DataType) -> Column:
-    """Whatever Spark can read as a number, if it is finite and fits ``kind`` with no fraction lost."""
-    number = value.try_cast("double")
+def parse_number(text: Column, kind: DataType) -> Column:
+    """The number that ``text`` spells, if it fits ``kind`` with no fraction lost."""
+    number = text.try_cast("double")
     if isinstance(kind, DoubleType):
-        return finite(number)
-    exact = value.try_cast("decimal(38,18)")
-    return F.when((number == F.rint(number)) & (exact == F.floor(exact)), exact.try_cast(kind))
+        return number
+    exact = text.try_cast("decimal(38,18)")
+    whole = F.when((number == F.rint(number)) & (exact == F.floor(exact)), exact.try_cast(kind))
+    return F.coalesce(text.try_cast(kind), whole)
 
 
 def as_number(value: Column, kind: DataType) -> Column:
-    """A JSON number that fits ``kind``; null for any other value."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), cast_number(value, kind))
+    """A finite JSON number that fits ``kind``; null for any other value.
+
+    Written back as JSON, only such a value reads as a number. That is also much faster than a variant cast.
+    """
+    return F.when(~F.is_variant_null(value), parse_number(F.to_json(value), kind))
 
 
 def as_type(

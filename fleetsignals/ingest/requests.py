@@ -63,7 +63,8 @@ def describe_published(records: DataFrame) -> DataFrame:
     """Read published records back: their key, their main values and how many fields they hold."""
     fields = F.col("fields")
     shown = ("vehicle_id", "event_id", "event_time", "speed_kmph", "engine_rpm", "engine_load_pct")
-    return records.withColumn("fields", published_fields()).select(
+    parsed = F.parse_json(F.col("record_value").cast("string")).cast(json.ANY_OBJECT)
+    return records.withColumn("fields", computed_once(parsed)).select(
         *REQUEST_POSITION.names,
         F.col("record_key").cast("string"),
         *[fields[name].try_cast(POSTED_EVENT[name].dataType).alias(name) for name in shown],
@@ -73,11 +74,6 @@ def describe_published(records: DataFrame) -> DataFrame:
     )
 
 
-def published_fields() -> Column:
-    """The top-level fields of a ``record_value`` that this library wrote, as a map."""
-    return computed_once(F.parse_json(F.col("record_value").cast("string")).cast(json.ANY_OBJECT))
-
-
 def sort_out_events(checked: DataFrame) -> DataFrame:
     """One row per event of the checked requests, and one at position -1 per unreadable body.
 

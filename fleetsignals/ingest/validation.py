@@ -14,7 +14,8 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from fleetsignals.functions import json
 from fleetsignals.functions.evaluation import bind, computed_once
-from fleetsignals.schemas import BIGINT, EVENT, INT, STRING, struct
+from fleetsignals.functions.numbers import is_finite
+from fleetsignals.schemas import BIGINT, BOOLEAN, EVENT, INT, STRING, struct
 
 # Fields that an event must have; the nested ones only if their object is there.
 REQUIRED_FIELDS = (
@@ -101,8 +102,9 @@ def _check_event(sent: Column) -> Column:
 
 def _lenient_number(value: Column, kind: DataType) -> Column:
     """Senders may also give a number as a boolean, or spell it in a string."""
-    is_numeric = ~json.is_string(value) | value.try_cast("string").rlike(_SPELLED_NUMBER)
-    return F.when(is_numeric, json.cast_number(value, kind))
+    text = json.as_string(value)
+    spelled = F.when(text.rlike(_SPELLED_NUMBER) & is_finite(text.try_cast("double")), json.parse_number(text, kind))
+    return F.coalesce(json.as_number(value, kind), json.as_type(value, BOOLEAN).cast(kind), spelled)
 
 
 def _problems(

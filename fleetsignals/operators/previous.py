@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetsignals.functions.times import at_most_apart, duration_text, floor_time, micros, shifted
+from fleetsignals.operators.grouping import aggregate_by_sorting
 from fleetsignals.operators.timeline import SLICE, Timeline
 
 PREV_TIME = "prev_time"
@@ -32,7 +33,7 @@ def with_previous(
             raise ValueError("a stream can look back only a bounded time; pass `within`")
         paired = paired_slices(rows, timeline, columns, within).select(*timeline.keys, F.inline("rows"))
     elif within is not None and within <= _MAX_OVERLAP * timeline.slice:
-        paired = _pair_in_overlapping_slices(rows, timeline, columns, within)
+        paired = with_recent(rows, timeline, within, lagged(timeline, columns))
     else:
         paired = _pair_across_slices(rows, timeline, columns)
     if within is None:
@@ -51,10 +52,9 @@ def paired_slices(
     a busy key over many state partitions, and drops its state by itself.
     """
     fields = [*timeline.order, *(c for c in stream.columns if c not in (*timeline.keys, *timeline.order))]
-    window = _overlapping_slices(timeline.time, max(STREAM_SLICE, within), within)
-    held = stream.groupBy(*timeline.keys, window).agg(
-        F.sort_array(F.collect_list(F.struct(*fields))).alias("rows")
-    )
+    windowed = stream.withColumn("window", _overlapping_slices(timeline.time, max(STREAM_SLICE, within), within))
+    in_order = F.sort_array(F.collect_list(F.struct(*fields)))
+    held = aggregate_by_sorting(windowed, (*timeline.keys, "window"), [in_order.alias("rows")])
 
     def pair(row: Column, index: Column) -> Column:
         before = F.get("rows", index - 1)
@@ -65,10 +65,18 @@ def paired_slices(
     return held.withColumn("rows", F.filter(F.transform("rows", pair), lambda row: row[fields[0]] >= start))
 
 
-def with_trailing_max(
-    rows: DataFrame, timeline: Timeline, name: str, source: str, within: timedelta
-) -> DataFrame:
-    """Add the greatest ``source`` among the preceding rows that are at most ``within`` earlier.
+def with_recent(rows: DataFrame, timeline: Timeline, within: timedelta, columns: Mapping[str, Column]) -> DataFrame:
+    """Add ``columns``, window functions over a slice that need to look back at most ``within``.
+
+    Each slice gets a copy of the rows of that last stretch before it, so one shuffle is enough.
+    """
+    windowed = rows.withColumn(SLICE, _overlapping_slices(timeline.time, timeline.slice, within))
+    sliced = windowed.withColumn(SLICE, shifted(F.col(SLICE)["start"], within))
+    return sliced.withColumns(dict(columns)).where(F.col(timeline.time) >= F.col(SLICE)).drop(SLICE)
+
+
+def trailing_max(timeline: Timeline, value: Column, within: timedelta) -> Column:
+    """For ``with_recent``: the greatest ``value`` among the preceding rows that are at most ``within`` earlier.
 
     Spark rescans a sliding frame for every row, which is quadratic for a key that reports densely. So time
     is cut into blocks of length ``within``: a row's range is the start of its own block and the end of the
@@ -76,50 +84,28 @@ def with_trailing_max(
     """
     instant, block = F.unix_micros(timeline.time), F.unix_micros(floor_time(timeline.time, within))
     forwards = timeline.within_slice().rowsBetween(Window.unboundedPreceding, -1)
-    backwards = (
-        Window.partitionBy(*timeline.keys, SLICE)
-        .orderBy(instant.desc())
-        .rangeBetween(Window.unboundedPreceding, micros(within))
-    )
-    own = F.max(F.struct(block.alias("block"), source)).over(forwards)
-    earlier = F.max(F.struct((-block).alias("negated_block"), source)).over(backwards)
-    own_max = F.when(F.col("_own.block") == block, F.col("_own")[source])
-    earlier_max = F.when(-F.col("_earlier.negated_block") < block, F.col("_earlier")[source])
-    framed = _with_lead_in(rows, timeline, within).withColumns({"_own": own, "_earlier": earlier})
-    return _without_lead_in(framed, timeline).select(
-        *rows.columns, F.greatest(own_max, earlier_max).alias(name)
-    )
+    backwards = Window.partitionBy(*timeline.cell).orderBy(instant.desc())
+    backwards = backwards.rangeBetween(Window.unboundedPreceding, micros(within))
+    latest = F.max(F.struct(block.alias("block"), value.alias("peak"))).over(forwards)
+    earliest = F.max(F.struct((-block).alias("negated_block"), value.alias("peak"))).over(backwards)
+    in_own_block = F.when(latest["block"] == block, latest["peak"])
+    in_block_before = F.when(-earliest["negated_block"] < block, earliest["peak"])
+    return F.greatest(in_own_block, in_block_before)
 
 
-def _overlapping_slices(time: str, length: timedelta, lead_in: timedelta) -> Column:
-    return F.window(time, duration_text(lead_in + length), duration_text(length))
+def lagged(timeline: Timeline, columns: Mapping[str, str]) -> dict[str, Column]:
+    """For ``with_recent``: for each ``new: source`` in ``columns``, that value of the preceding row."""
+    return {name: F.lag(source).over(timeline.within_slice()) for name, source in columns.items()}
 
 
-def _with_lead_in(rows: DataFrame, timeline: Timeline, lead_in: timedelta) -> DataFrame:
-    """Put each row into its slice, and a copy into every slice that starts at most ``lead_in`` later."""
-    windowed = rows.withColumn(SLICE, _overlapping_slices(timeline.time, timeline.slice, lead_in))
-    return windowed.withColumn(SLICE, shifted(F.col(SLICE)["start"], lead_in))
-
-
-def _without_lead_in(rows: DataFrame, timeline: Timeline) -> DataFrame:
-    return rows.where(F.col(timeline.time) >= F.col(SLICE)).drop(SLICE)
-
-
-def _pair_in_overlapping_slices(
-    rows: DataFrame, timeline: Timeline, columns: Mapping[str, str], within: timedelta
-) -> DataFrame:
-    lagged = {name: F.lag(source).over(timeline.within_slice()) for name, source in columns.items()}
-    return _without_lead_in(_with_lead_in(rows, timeline, within).withColumns(lagged), timeline)
+def _overlapping_slices(time: str, length: timedelta, lead_in: timedelta) -> Column:
+    return F.window(time, duration_text(lead_in + length), duration_text(length))
 
 
 def _pair_across_slices(rows: DataFrame, timeline: Timeline, columns: Mapping[str, str]) -> DataFrame:
     """Pair rows inside each slice, then pair the first row of each slice with the last of the one before."""
-    inside = timeline.within_slice()
-    paired = rows.withColumn(SLICE, timeline.slice_start()).select(
-        *rows.columns,
-        *[F.lag(source).over(inside).alias(name) for name, source in columns.items()],
-        F.lead(timeline.time).over(inside).isNull().alias("_is_last"),
-    )
+    inside = {**lagged(timeline, columns), "_is_last": timeline.is_last_in_slice()}
+    paired = rows.withColumn(SLICE, timeline.slice_start()).withColumns(inside).drop(SLICE)
     is_first = F.col(PREV_TIME).isNull()
     across = Window.partitionBy(*timeline.keys).orderBy(*timeline.order)
     edges = paired.where(is_first | F.col("_is_last")).select(

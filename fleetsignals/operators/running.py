@@ -20,7 +20,7 @@ def with_running(rows: DataFrame, timeline: Timeline, measures: Measures) -> Dat
     """
     sliced = rows.select("*", timeline.slice_start().alias(SLICE), *values_of(measures))
     carries = _carries(sliced, timeline, measures)
-    return _continue_from(carries, sliced, (*timeline.keys, SLICE), timeline.order, measures).drop(SLICE)
+    return _continue_from(carries, sliced, timeline.cell, timeline.order, measures).drop(SLICE)
 
 
 def as_of(
@@ -31,8 +31,7 @@ def as_of(
     Probes have the timeline's columns. ``inclusive`` also takes in the rows at exactly a probe's position.
     Only rows that share a slice with a probe are sorted; the others are summed up before the shuffle.
     """
-    cell = (*timeline.keys, SLICE)
-    slice_start = timeline.slice_start().alias(SLICE)
+    cell, slice_start = timeline.cell, timeline.slice_start().alias(SLICE)
     values = rows.select(*timeline.keys, *timeline.order, slice_start, *values_of(measures))
     placed = probes.select("*", slice_start)
 
@@ -46,7 +45,7 @@ def as_of(
 
 def _carries(sliced: DataFrame, timeline: Timeline, measures: Measures) -> DataFrame:
     """For each slice, the measures over all of its key's earlier slices."""
-    slices = sliced.groupBy(*timeline.keys, SLICE).agg(*merged(measures))
+    slices = sliced.groupBy(*timeline.cell).agg(*merged(measures))
     if timeline.keys:
         return slices.withColumns(merged_over(measures, Window.partitionBy(*timeline.keys).orderBy(SLICE)))
     # With no keys to spread over, only one row per day passes through a single task.

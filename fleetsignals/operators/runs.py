@@ -66,7 +66,7 @@ def find_runs(
     carried = {
         **summary,
         _OPENS: greatest(F.col(rule.opens) if rule.opens else F.lit(False)),
-        _AT_EDGE: greatest(F.lag(time).over(inside).isNull() | F.lead(time).over(inside).isNull()),
+        _AT_EDGE: greatest(F.lag(time).over(inside).isNull() | timeline.is_last_in_slice()),
     }
 
     def join_up(pieces: DataFrame, group: str, window: WindowSpec, breaks: Column) -> DataFrame:

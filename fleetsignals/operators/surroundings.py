@@ -46,7 +46,7 @@ def around(
     values = rows.select(*keys, *timeline.order, block.alias(SLICE), *values_of(measures))
     nearby = timeline.sharing_a_slice(values, placed)
 
-    in_block, probe_first = Window.partitionBy(*keys, SLICE), step.asc_nulls_last()
+    in_block, probe_first = Window.partitionBy(*timeline.cell), step.asc_nulls_last()
     up_to = merged_over(measures, in_block.orderBy(*map(F.asc_nulls_last, timeline.order), probe_first))
     from_on = merged_over(measures, in_block.orderBy(*map(F.desc_nulls_last, timeline.order), probe_first))
     parts = nearby.unionByName(placed, allowMissingColumns=True).select(

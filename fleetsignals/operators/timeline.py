@@ -32,19 +32,28 @@ class Timeline:
         """The columns that order a key's rows."""
         return (self.time, *self.tiebreak)
 
+    @property
+    def cell(self) -> tuple[str, ...]:
+        """The columns that name one key's slice. Spark sorts fastest with the one that varies most in front."""
+        return (SLICE, *self.keys)
+
     def slice_start(self) -> Column:
         """Start of the slice that holds a row."""
         return floor_time(self.time, self.slice)
 
     def within_slice(self) -> WindowSpec:
         """The ordered window over one key's rows in one slice, named by the column ``SLICE``."""
-        return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
+        return Window.partitionBy(*self.cell).orderBy(*self.order)
+
+    def is_last_in_slice(self) -> Column:
+        """Window function: whether no later row of the key shares a row's slice."""
+        return F.lead(self.time).over(self.within_slice()).isNull()
 
     def sharing_a_slice(self, rows: DataFrame, others: DataFrame) -> DataFrame:
         """The ``rows`` whose key and ``SLICE`` occur in ``others``; unshuffled if Spark finds those few."""
-        cell = (*self.keys, SLICE)
-        wanted = others.select(*[F.col(name).alias(f"_wanted_{name}") for name in cell]).distinct()
-        return rows.join(wanted, [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in cell], "left_semi")
+        wanted = others.select(*[F.col(name).alias(f"_wanted_{name}") for name in self.cell]).distinct()
+        matches = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in self.cell]
+        return rows.join(wanted, matches, "left_semi")
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetsignals.alerts import audit
-from fleetsignals.alerts.cooldown import decide_notifications
+from fleetsignals.alerts.cooldown import Cooldown
 from fleetsignals.alerts.dashboard import dashboard_stage, dashboard_table
 from fleetsignals.alerts.feed import VERDICT, feed_of_records
 from fleetsignals.alerts.reader import FeedReader
@@ -84,7 +84,9 @@ def alert_cooldown_stream(
     """Stop alert storms: notify at most once a minute per vehicle and kind, unless severity rises."""
     replay = Replay(workspace(spark, "alert_cooldown_stream", work_dir), deliveries)
     records = replay.stream(read_input(spark, data_dir, "alert_records"))
-    return replay.run_into("decisions", decide_notifications(records))
+    cooldown = Cooldown(replay.folder)
+    replay.run_stages({"cooldown": cooldown.sink(records)})
+    return cooldown.decisions.read()
 
 
 def alert_counts_stream(

@@ -27,7 +27,7 @@ def vehicle_daily_summary(
     """Build the daily fleet health table. With ``day``, only that day is computed and replaced."""
     summary = fleet.daily_summary(read_telemetry(spark, data_dir), day)
     folder = workspace(spark, "vehicle_daily_summary", work_dir)
-    table = VersionedTable(folder / "daily_summary", summary.schema, F.col("ingest_date"))
+    table = VersionedTable(folder / "daily_summary", summary.schema, F.col("ingest_date"), rebalance=True)
     table.replace_partitions(summary, [] if day is None else [day.isoformat()])
     return table.read()
 

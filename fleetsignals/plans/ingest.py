@@ -10,7 +10,7 @@ from fleetsignals.ingest.deduplication import UniqueTelemetry
 from fleetsignals.schemas import LOG_POSITION, POSTED_RECORDS, RECORDS, REQUEST_POSITION
 from fleetsignals.sources.dataset import read_for_parsing, read_input, read_telemetry
 from fleetsignals.sources.tables import AppendTable, store
-from fleetsignals.sources.topics import KafkaCluster, open_topic
+from fleetsignals.sources.topics import KafkaCluster, open_topic, record_key
 from fleetsignals.sources.workspace import materialize, workspace
 from fleetsignals.streaming.replay import Replay
 
@@ -113,18 +113,14 @@ def telemetry_republish(
 ) -> DataFrame:
     """Publish stored telemetry again as keyed JSON records, each vehicle's in arrival order."""
     published = open_topic(topic, RECORDS, workspace(spark, "telemetry_republish", work_dir), kafka)
-    published.append_in_order(records.encode(read_for_parsing(spark, data_dir, "vehicle_telemetry")), "replay")
-    fields = F.col("fields")
-    return (
-        published.read()
-        .withColumn("fields", requests.published_fields())
-        .select(
-            *LOG_POSITION.names,
-            F.col("record_key").cast("string"),
-            F.col("record_value").cast("string"),
-            fields["event_time"].cast("string").alias("event_time_text"),
-            F.size(fields).alias("field_count"),
-        )
+    published.append_in_order(read_telemetry(spark, data_dir), record_key(F.col("vehicle_id")), records.encode, "all")
+    value = F.col("record_value").cast("string")
+    return published.read().select(
+        *LOG_POSITION.names,
+        F.col("record_key").cast("string"),
+        value,
+        F.get_json_object(value, "$.event_time").alias("event_time_text"),
+        F.size(F.json_object_keys(value)).alias("field_count"),
     )
 
 

@@ -23,6 +23,11 @@ class SharedPath:
         system, path = self._resolve()
         return system.exists(path)
 
+    def is_local(self) -> bool:
+        """Whether the path is on an ordinary mounted file system."""
+        system, _ = self._resolve()
+        return system.getUri().getScheme() == "file"
+
     def make_folder(self) -> SharedPath:
         """Create the folder and its parents, if they are missing."""
         system, path = self._resolve()

@@ -89,13 +89,20 @@ class VersionedTable:
 
     ``partition`` derives a row's partition, such as a date or a bucket number. It must never be null and
     must have few values, which name the partitions as text. Those that a write leaves out keep their files.
+    ``rebalance`` spends a shuffle on few, evenly sized files, which pays if a write touches many partitions.
     """
 
     def __init__(
-        self, path: SharedPath, schema: StructType, partition: Column | None = None, file_format: str = "parquet"
+        self,
+        path: SharedPath,
+        schema: StructType,
+        partition: Column | None = None,
+        rebalance: bool = False,
+        file_format: str = "parquet",
     ) -> None:
         self.path = path
         self.schema = schema
+        self._rebalance = rebalance
         self._options = {"format": file_format, **_FORMAT_OPTIONS[file_format]}
         self._partition = None if partition is None else partition.cast("string")
 
@@ -168,8 +175,10 @@ class VersionedTable:
         if self._partition is None:
             rows.write.save(folder.uri, **self._options)
             return [""]
-        balanced = rows.withColumn(_PART, self._partition).hint("rebalance", _PART)
-        balanced.write.save(folder.uri, partitionBy=_PART, **self._options)
+        rows = rows.withColumn(_PART, self._partition)
+        if self._rebalance:
+            rows = rows.hint("rebalance", _PART)
+        rows.write.save(folder.uri, partitionBy=_PART, **self._options)
         return [name.partition("=")[2] for name in folder.names() if name.startswith(f"{_PART}=")]
 
     def _partition_folder(self, version: int, name: str) -> SharedPath:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +20,8 @@ from fleetsignals.sources.tables import AppendTable
 
 # Producer settings: wait for all replicas, never write a retried record twice, batch for 50 ms.
 PRODUCER_SETTINGS = {"acks": "all", "enable.idempotence": "true", "linger.ms": "50"}
+# Turns each row into a record, without changing their order.
+Encoder = Callable[[DataFrame], DataFrame]
 
 _ARRIVAL_ORDER = ("ingest_time", "record_id")
 _MAX_PARTITIONS = 1 << 16
@@ -63,13 +65,13 @@ class KafkaCluster:
 class FolderTopic(AppendTable):
     """A topic kept as Parquet files. Each record is written exactly once."""
 
-    def append_in_order(self, records: DataFrame, batch: int | str) -> None:
-        """Append so that each key's records lie in arrival order, by file name and then by row.
+    def append_in_order(self, rows: DataFrame, key: Column, encode: Encoder, batch: int | str) -> None:
+        """Append the records of ``rows`` so that each key's lie in arrival order, by file name and then by row.
 
         Range partitioning spreads a busy key over consecutive files instead of one task.
         """
-        order = ("record_key", *_ARRIVAL_ORDER)
-        self.append(records.repartitionByRange(*order).sortWithinPartitions(*order), batch)
+        order = (key, *_ARRIVAL_ORDER)
+        self.append(encode(rows.repartitionByRange(*order).sortWithinPartitions(*order)), batch)
 
 
 class KafkaTopic:
@@ -109,16 +111,15 @@ class KafkaTopic:
         rows = to_kafka_rows(records.select(*self.schema.names))
         rows.write.format("kafka").options(**self.sink_options()).save()
 
-    def append_in_order(self, records: DataFrame, batch: int | str) -> None:
-        """Publish each key's records in arrival order.
+    def append_in_order(self, rows: DataFrame, key: Column, encode: Encoder, batch: int | str) -> None:
+        """Publish the records of ``rows``, each key's in arrival order.
 
         Kafka keeps order only within one producer, so a key cannot be split between tasks. Going day by
         day bounds what the task of a busy key has to sort.
         """
-        days = records.select(utc_date("ingest_time")).distinct().collect()
-        for (day,) in sorted(days):
-            of_day = records.where(on_utc_day("ingest_time", day))
-            self.append(of_day.repartition("record_key").sortWithinPartitions(*_ARRIVAL_ORDER), batch)
+        for (day,) in sorted(rows.select(utc_date("ingest_time")).distinct().collect()):
+            of_day = rows.where(on_utc_day("ingest_time", day))
+            self.append(encode(of_day.repartition(key).sortWithinPartitions(*_ARRIVAL_ORDER)), batch)
 
     def source_options(self) -> dict[str, str]:
         """Options of Spark's Kafka source."""
@@ -142,12 +143,14 @@ def open_topic(name: str, schema: StructType, folder: SharedPath, kafka: KafkaCl
     return FolderTopic(folder / name, schema)
 
 
-def keyed_record(key: Column, value: Column) -> tuple[Column, Column]:
-    """The columns ``record_key`` and ``record_value`` in UTF-8. An empty key becomes null."""
-    return (
-        F.when(key != "", key).cast("binary").alias("record_key"),
-        value.cast("binary").alias("record_value"),
-    )
+def record_key(vehicle_id: Column) -> Column:
+    """A vehicle id as the key of its records: in UTF-8, and null if it is empty."""
+    return F.when(vehicle_id != "", vehicle_id).cast("binary")
+
+
+def keyed_record(vehicle_id: Column, value: Column) -> tuple[Column, Column]:
+    """The columns ``record_key`` and ``record_value`` for a vehicle's JSON text."""
+    return record_key(vehicle_id).alias("record_key"), value.cast("binary").alias("record_value")
 
 
 def to_kafka_rows(records: DataFrame) -> DataFrame:

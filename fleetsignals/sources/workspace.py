@@ -22,7 +22,7 @@ def shared_folder(spark: SparkSession) -> SharedPath:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return SharedPath(spark, configured)
-    if context.master == "local" or context.master.startswith("local["):
+    if context.master.startswith("local"):
         return SharedPath(spark, _single_machine_folder())
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
 

@@ -24,6 +24,12 @@ STATE_SETTINGS = {
     # Sessions are merged before the shuffle, so a busy key sends a few sessions instead of all its rows.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# On a mounted file system, the default checkpoint manager starts a shell process for every rename.
+LOCAL_FILE_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
@@ -101,6 +107,7 @@ class Pipeline:
         spark = self._folder.spark
         defaults = {
             **STATE_SETTINGS,
+            **(LOCAL_FILE_SETTINGS if self._folder.is_local() else {}),
             # Streams get no adaptive coalescing, and every partition commits a state store per batch.
             "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
             "spark.sql.streaming.noDataMicroBatches.enabled": str(close_windows).lower(),

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fleetsignals.functions.geo import is_usable_fix
 from fleetsignals.functions.numbers import finite
+from fleetsignals.operators.grouping import aggregate_by_sorting
 from fleetsignals.operators.timeline import Measures, greatest, merged, tally, values_of
 from fleetsignals.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, struct
 from fleetsignals.sources.paths import SharedPath
@@ -33,7 +34,7 @@ class VehicleState:
     """
 
     def __init__(self, path: SharedPath, buckets: int = 16) -> None:
-        self._table = VersionedTable(path, _STORED, F.pmod(F.xxhash64("vehicle_id"), buckets))
+        self._table = VersionedTable(path, _STORED, F.pmod(F.xxhash64("vehicle_id"), buckets), rebalance=True)
 
     def sink(self, telemetry: DataFrame) -> DataStreamWriter:
         """A writer that upserts a stream of telemetry, in whatever order it comes."""
@@ -46,7 +47,7 @@ class VehicleState:
         measures = _state_measures()
         arrived = batch.dropna(subset="vehicle_id").select("vehicle_id", *values_of(measures))
         stored = self._table.read(self._table.partitions_of(arrived))
-        updated = stored.unionByName(arrived).groupBy("vehicle_id").agg(*merged(measures))
+        updated = aggregate_by_sorting(stored.unionByName(arrived), ["vehicle_id"], merged(measures))
         self._table.replace_partitions(updated, label=batch_id)
 
     def read(self) -> DataFrame:

@@ -20,12 +20,13 @@ from fleetsignals.operators.clipping import clip_outliers
 from fleetsignals.operators.components import with_component
 from fleetsignals.operators.density import cluster_by_density
 from fleetsignals.operators.itemsets import frequent_pairs_and_triples
-from fleetsignals.operators.previous import with_previous, with_trailing_max
+from fleetsignals.operators.previous import trailing_max, with_previous, with_recent
 from fleetsignals.operators.proximity import join_nearby
 from fleetsignals.operators.ranks import exact_percentiles
 from fleetsignals.operators.running import as_of, with_running
 from fleetsignals.operators.runs import RunRule, find_runs
 from fleetsignals.operators.surroundings import around
+from fleetsignals.operators.throttle import with_last_passed
 from fleetsignals.operators.timeline import Timeline, total
 from fleetsignals.plans import fleet, health
 from fleetsignals.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, struct
@@ -77,7 +78,8 @@ def test_previous_row(spark, rows, within):
 @given(rows=timelines(), within=spans)
 def test_trailing_max(spark, rows, within):
     expected = [{**row, "peak": summed(others(rows, row, -1, within), max)} for row in rows]
-    assert_same_rows(with_trailing_max(frame(spark, rows, ROWS), TIMELINE, "peak", "value", within), expected)
+    peak = trailing_max(TIMELINE, F.col("value"), within)
+    assert_same_rows(with_recent(frame(spark, rows, ROWS), TIMELINE, within, {"peak": peak}), expected)
 
 
 @few_examples
@@ -139,6 +141,20 @@ def test_runs(spark, rows, max_gap, same, length):
     assert_same_rows(find_runs(frame(spark, rows, ROWS), TIMELINE, rule, measures, {"first_id": "id"}), expected)
 
 
+@few_examples
+@given(rows=timelines(), quiet_time=spans)
+def test_throttling(spark, rows, quiet_time):
+    expected, last_passed = [], {}
+    for row in rows:
+        last = last_passed.get(row["key"])
+        expected.append({"id": row["id"], "last_id": last and last["id"]})
+        if last is None or row["time"] - last["time"] >= quiet_time or (row["value"] or 0) > (last["value"] or 0):
+            last_passed[row["key"]] = row
+    result = with_last_passed(frame(spark, rows, ROWS), TIMELINE, F.coalesce("value", F.lit(0)), quiet_time)
+    with session_defaults(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert_same_rows(result.select("id", F.col("last_passed.id").alias("last_id")), expected)
+
+
 def test_exact_percentiles_over_the_whole_range_of_bigint(spark):
     rng = random.Random(1)
     groups = {f"{bits} bits": [rng.randrange(-(2**bits), 2**bits) for _ in range(301)] for bits in (2, 22, 43, 63)}
