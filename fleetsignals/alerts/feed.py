@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetsignals.detection.signals import CRASH, ENGINE, merge_kinds
 from fleetsignals.functions import json
-from fleetsignals.functions.evaluation import computed_once
+from fleetsignals.functions.evaluation import with_computed
 from fleetsignals.schemas import (
     BINARY,
     BOOLEAN,
@@ -47,7 +47,7 @@ def parse_alerts(records: DataFrame) -> DataFrame:
     is_crash = kind_of_topic() == CRASH.name
     time = F.when(is_crash, alert[CRASH.time]).otherwise(alert[ENGINE.time])
     fields = json.parse_strict(json.utf8_text(F.col("record_value")), _ALERT_FIELDS)
-    parsed = records.withColumn("alert", computed_once(fields)).select(
+    parsed = with_computed(records, "alert", fields).select(
         *LOG_POSITION.names,
         kind_of_topic().alias("kind"),
         json.as_string(alert["vehicle_id"]).alias("vehicle_id"),
@@ -97,7 +97,7 @@ def feed_of_alerts(crash_alerts: DataFrame, engine_alerts: DataFrame) -> DataFra
 def _with_verdict(alerts: DataFrame) -> DataFrame:
     answer = F.col("answer")
     verdict = F.when(json.is_string(answer), json.parse_strict(answer.try_cast("string"))).otherwise(answer)
-    return alerts.withColumn("verdict", computed_once(verdict))
+    return with_computed(alerts, "verdict", verdict)
 
 
 def _shown_columns() -> dict[str, Column]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,10 +13,10 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def computed_once(value: Column) -> Column:
-    """``value`` as a top-level column that later filters and projections read instead of recomputing.
+def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that later filters and projections read instead of recomputing.
 
     The optimizer copies a plain column's definition into each filter that it pushes down, which would
     parse a JSON document once per filter. It pushes nothing through a generator.
     """
-    return F.explode(F.array(value))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))

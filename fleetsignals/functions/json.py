@@ -142,13 +142,8 @@ def write_object(
     text = F.to_json(fields, {"ignoreNullFields": "false", "timestampFormat": time_format, "timeZone": "UTC"})
     if extras is None:
         return text
-
-    def with_entries(entries: Column) -> Column:
-        unclosed = bind(text, lambda closed: F.left(closed, F.length(closed) - 1))
-        unopened = F.substr(F.to_json(entries), F.lit(2))
-        return F.when(F.size(entries) > 0, F.concat(unclosed, F.lit(","), unopened)).otherwise(text)
-
-    return bind(extras, with_entries)
+    entries = F.regexp_replace(F.substr(F.to_json(extras), F.lit(2)), r'\A"', ',"')
+    return F.concat(F.left(text, F.length(text) - 1), F.coalesce(entries, F.lit("}")))
 
 
 def without_non_finite(value: Column, kind: DataType) -> Column:

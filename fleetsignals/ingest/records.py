@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from fleetsignals.functions import json
-from fleetsignals.functions.evaluation import computed_once
+from fleetsignals.functions.evaluation import with_computed
 from fleetsignals.schemas import EVENT, KEY_AND_VALUE, LOG_POSITION, event_fields, struct
 from fleetsignals.sources.tables import AppendTable
 from fleetsignals.sources.topics import keyed_record
@@ -31,7 +31,7 @@ def decode(records: DataFrame, schema: StructType = EVENT) -> DataFrame:
     """
     fields = json.parse_strict(json.utf8_text(F.col("record_value")), json.untyped(schema))
     payload = F.col("payload")
-    return records.withColumn("payload", computed_once(fields)).withColumns(
+    return with_computed(records, "payload", fields).withColumns(
         {
             "payload": json.as_type(payload, schema),
             **{name: F.when(payload.isNull(), F.col(name)) for name in KEY_AND_VALUE.names},

@@ -1,62 +1,46 @@
-"""Turning checked requests into published records, typed telemetry and quarantine entries."""
+"""Turning checked events into published records, typed telemetry and quarantine entries."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import ArrayType
 
 from fleetsignals.functions import json
-from fleetsignals.functions.evaluation import bind, computed_once
+from fleetsignals.functions.evaluation import with_computed
 from fleetsignals.functions.times import parse_instant
-from fleetsignals.ingest.validation import (
-    EVENT_FAULTS,
-    POSTED_EVENT,
-    REQUEST_FAULTS,
-    WHOLE_BODY,
-    check_requests,
-    is_accepted,
-    request_faults,
-)
-from fleetsignals.schemas import EVENT, REQUEST_POSITION, REQUESTS, struct
+from fleetsignals.ingest.validation import FAULT, POSTED_EVENT, check_events, is_event, is_faulty, list_faults
+from fleetsignals.schemas import EVENT, INT, REQUEST_POSITION, REQUESTS, struct
 from fleetsignals.sources.tables import AppendTable
 from fleetsignals.sources.topics import Topic, keyed_record
-from fleetsignals.streaming.pipeline import for_each_batch
+from fleetsignals.sources.workspace import cached, materialize
 
 TELEMETRY_TOPIC = "vehicle_telemetry"
 ARRIVAL_ORDER = ("ingest_time", "request_id")
-REFUSED_REQUESTS = struct(REQUESTS, faults=REQUEST_FAULTS)
-QUARANTINED = "quarantined"
+REFUSED_REQUESTS = struct(REQUESTS, faults=ArrayType(struct(struct(pos=INT), FAULT)))
 
 
-def ingest_stage(
-    requests: DataFrame, topic: Topic, quarantine: AppendTable, atomic: bool = True
-) -> DataStreamWriter:
+def ingest_stage(requests: DataFrame, topic: Topic, quarantine: AppendTable, atomic: bool = True) -> DataStreamWriter:
     """Publish the events of a stream of requests, and quarantine each faulty request with its faults.
 
     One bad event refuses its whole request, unless ``atomic`` is off: then the good events are published.
     """
-
-    def as_record(checked: Column, pos: Column) -> Column:
-        event = _with_defaults(checked["event"])
-        value = json.write_object(event, _undeclared_fields(checked["sent"]))
-        record = F.struct(pos.alias("pos"), *keyed_record(event["vehicle_id"], value))
-        return F.when(F.size(checked["faults"]) == 0, record)
-
-    records = F.array_compact(F.transform("events", as_record))
-    outcomes = check_requests(requests).select(
-        "request_id",
-        "ingest_time",
-        (F.when(is_accepted(), records) if atomic else records).alias("records"),
-        F.when(~is_accepted(), F.col("body")).alias("body"),
-        request_faults().alias("faults"),
-    )
+    record = keyed_record(F.col("event.vehicle_id"), json.write_object(_with_defaults(), _undeclared_fields()))
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        topic.append(batch.select("request_id", "ingest_time", F.inline("records")), batch_id)
-        quarantine.append(batch.where(F.size("faults") > 0), batch_id)
+        with cached(check_events(batch).select(*REQUEST_POSITION.names, "faults", *record)) as events:
+            quarantine.append(faulty_requests(batch, events), batch_id)
+            good = events.where(is_event() & ~is_faulty())
+            topic.append(good.join(quarantine.read(batch_id), "request_id", "left_anti") if atomic else good, batch_id)
+
+    return requests.writeStream.foreachBatch(route)
 
-    return for_each_batch(outcomes, route)
+
+def faulty_requests(requests: DataFrame, checked: DataFrame) -> DataFrame:
+    """The requests that have any fault, each with all its ``faults``."""
+    all_faults = F.sort_array(F.collect_list(F.struct("pos", *FAULT.names)))
+    return requests.join(list_faults(checked).groupBy("request_id").agg(all_faults.alias("faults")), "request_id")
 
 
 def describe_published(records: DataFrame) -> DataFrame:
@@ -64,7 +48,7 @@ def describe_published(records: DataFrame) -> DataFrame:
     fields = F.col("fields")
     shown = ("vehicle_id", "event_id", "event_time", "speed_kmph", "engine_rpm", "engine_load_pct")
     parsed = F.parse_json(F.col("record_value").cast("string")).cast(json.ANY_OBJECT)
-    return records.withColumn("fields", computed_once(parsed)).select(
+    return with_computed(records, "fields", parsed).select(
         *REQUEST_POSITION.names,
         F.col("record_key").cast("string"),
         *[fields[name].try_cast(POSTED_EVENT[name].dataType).alias(name) for name in shown],
@@ -75,48 +59,51 @@ def describe_published(records: DataFrame) -> DataFrame:
 
 
 def sort_out_events(checked: DataFrame) -> DataFrame:
-    """One row per event of the checked requests, and one at position -1 per unreadable body.
+    """The checked rows as typed telemetry, with their ``faults`` and an ``outcome``.
 
-    ``outcome`` is ``quarantined`` for a row with ``faults``, which keeps its JSON as ``text``; ``salvaged``
-    for a good event whose request has a bad one; else ``accepted``. The other columns are typed telemetry.
+    It is ``quarantined`` for a row with faults, whose JSON is kept as ``text``; ``salvaged`` for a good event
+    whose request has a bad one; and otherwise ``accepted``.
     """
-    events = checked.where(~F.array_size("events").eqNullSafe(0)).select(
-        "request_id",
-        "ingest_time",
-        "bad_events",
-        F.when(F.isnull("events"), F.col("body")).alias("bad_body"),
-        "events",
-    )
-    events = events.select(*events.columns[:-1], F.posexplode_outer("events").alias("pos", "checked"))
-
-    bad_body = F.array(F.struct(F.lit(""), F.lit("bad_body"))).cast(EVENT_FAULTS)
-    faults, sent = F.coalesce("checked.faults", bad_body), F.col("checked.sent")
-    is_bad = F.size(faults) > 0
-    event = _with_defaults(F.col("checked.event"))
-    typed = {name: event[name] for name in EVENT.names}
+    typed = {name: _with_defaults()[name] for name in EVENT.names}
     typed["event_time"] = parse_instant(typed["event_time"])
-    typed["engine_rpm"] = typed["engine_rpm"].try_cast("int")
-    extras = bind(_undeclared_fields(sent), lambda fields: F.when(F.size(fields) > 0, F.to_json(fields)))
-    outcome = F.when(is_bad, QUARANTINED).when(F.col("bad_events") > 0, "salvaged").otherwise("accepted")
-    return events.select(
-        "request_id",
-        F.coalesce("pos", F.lit(WHOLE_BODY)).alias("pos"),
-        "ingest_time",
-        *[value.alias(name) for name, value in typed.items()],
-        extras.alias("extras"),
-        outcome.alias("outcome"),
-        faults.alias("faults"),
-        F.when(is_bad, F.coalesce(F.to_json(sent), "bad_body")).alias("text"),
+    typed["engine_rpm"] = typed["engine_rpm"].try_cast(INT)
+    events = materialize(
+        checked.select(
+            *REQUEST_POSITION.names,
+            *[value.alias(name) for name, value in typed.items()],
+            F.nullif(F.to_json(_undeclared_fields()), F.lit("{}")).alias("extras"),
+            "faults",
+            F.when(is_faulty(), F.to_json("sent")).alias("text"),
+        )
     )
+    refused = events.where(is_faulty()).select("request_id", F.lit(True).alias("is_refused")).distinct()
+    outcome = F.when(is_faulty(), "quarantined").when(F.col("is_refused"), "salvaged").otherwise("accepted")
+    return events.join(refused, "request_id", "left").withColumn("outcome", outcome).drop("is_refused")
+
+
+def good_events(events: DataFrame) -> DataFrame:
+    """The accepted and salvaged rows of ``sort_out_events``, as plain telemetry."""
+    return events.where(is_event() & ~is_faulty()).select(*REQUEST_POSITION.names, *EVENT.names, "extras")
+
+
+def bad_events(events: DataFrame, requests: DataFrame) -> DataFrame:
+    """The quarantined rows of ``sort_out_events``. The ``text`` of an unreadable body is that body."""
+    bad = events.where(is_faulty()).select(*REQUEST_POSITION.names, "faults", "text")
+    bodies = requests.select("request_id", F.col("body").alias("text"))
+    return bad.where(is_event()).unionByName(bad.where(~is_event()).drop("text").join(bodies, "request_id"))
 
 
 def undeclared_field_usage(checked: DataFrame) -> DataFrame:
     """For each undeclared top-level field of accepted requests and each JSON type, who sends it and when."""
+    types = F.transform_values(_undeclared_fields(), lambda _, value: json.json_type(value))
     return (
-        checked.where(is_accepted())
-        .select("ingest_time", F.inline("events"))
-        .select("ingest_time", "event.vehicle_id", F.explode(_undeclared_fields(F.col("sent"))))
-        .groupBy(F.col("key").alias("field"), json.json_type(F.col("value")).alias("json_type"))
+        with_computed(checked, "types", types)
+        .select("request_id", "ingest_time", "event.vehicle_id", "faults", "types")
+        .where(is_faulty() | (F.size("types") > 0))
+        .withColumn("is_refused", F.bool_or(is_faulty()).over(Window.partitionBy("request_id")))
+        .where(~F.col("is_refused"))
+        .select("ingest_time", "vehicle_id", F.explode("types").alias("field", "json_type"))
+        .groupBy("field", "json_type")
         .agg(
             F.count("*").alias("events"),
             F.count_distinct("vehicle_id").alias("vehicles"),
@@ -126,9 +113,9 @@ def undeclared_field_usage(checked: DataFrame) -> DataFrame:
     )
 
 
-def _with_defaults(event: Column) -> Column:
-    return event.withField("dtc_codes", F.coalesce(event["dtc_codes"], F.array()))
+def _with_defaults() -> Column:
+    return F.col("event").withField("dtc_codes", F.coalesce("event.dtc_codes", F.array()))
 
 
-def _undeclared_fields(sent: Column) -> Column:
-    return json.fields_other_than(sent.try_cast(json.ANY_OBJECT), EVENT.names)
+def _undeclared_fields() -> Column:
+    return json.fields_other_than(F.col("sent").try_cast(json.ANY_OBJECT), EVENT.names)

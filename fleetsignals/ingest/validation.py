@@ -1,8 +1,4 @@
-"""Checking posted bodies against the telemetry schema.
-
-All events of a body are checked while they are still one array in one row. Whether a request stands or falls
-as a whole is then known without a shuffle.
-"""
+"""Checking posted bodies against the telemetry schema."""
 
 from __future__ import annotations
 
@@ -10,12 +6,12 @@ from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import DataType, StructType
 
 from fleetsignals.functions import json
-from fleetsignals.functions.evaluation import bind, computed_once
+from fleetsignals.functions.evaluation import with_computed
 from fleetsignals.functions.numbers import is_finite
-from fleetsignals.schemas import BIGINT, BOOLEAN, EVENT, INT, STRING, struct
+from fleetsignals.schemas import BIGINT, BOOLEAN, EVENT, STRING, struct
 
 # Fields that an event must have; the nested ones only if their object is there.
 REQUIRED_FIELDS = (
@@ -32,74 +28,71 @@ NON_NULL_FIELDS = (*REQUIRED_FIELDS, "dtc_codes")
 
 # Ingest passes the time on as any text, and takes any 64-bit engine speed.
 POSTED_EVENT = struct(**{f.name: f.dataType for f in EVENT} | {"event_time": STRING, "engine_rpm": BIGINT})
-EVENT_FAULTS = ArrayType(struct(field=STRING, problem=STRING))
-REQUEST_FAULTS = ArrayType(struct(pos=INT, field=STRING, problem=STRING))
+FAULT = struct(field=STRING, problem=STRING)
 WHOLE_BODY = -1
 
 _SPELLED_NUMBER = r"\A *-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)? *\z"
 
 
-def check_requests(requests: DataFrame) -> DataFrame:
-    """Add ``events`` and ``bad_events`` to requests whose ``body`` is one JSON event or an array of them.
+def check_events(requests: DataFrame) -> DataFrame:
+    """One row per event of requests whose ``body`` is one JSON event or an array of them.
 
-    Each element of ``events`` has the value as ``sent``, its declared fields as ``event`` and its
-    ``faults``. Both columns are null if the body is not exactly one JSON object or array.
+    A row has its request's id and time, the event's ``pos``, its JSON value as ``sent``, its declared fields as
+    ``event`` and an array of ``faults``. A body that is not exactly one JSON object or array gives one row at
+    position -1, and an empty array one faultless row without a position.
     """
-
-    def as_events(document: Column) -> Column:
-        single = F.when(F.regexp_like("body", F.lit(r"\A\s*\{")), F.array(document))
-        return F.when(document.isNotNull(), F.coalesce(single, document.try_cast(json.ANY_ARRAY)))
-
-    events = F.transform(bind(json.parse_strict(F.col("body")), as_events), _check_event)
-    bad_events = F.array_size(F.filter("events", lambda checked: F.size(checked["faults"]) > 0))
-    return requests.withColumn("events", computed_once(events)).withColumn("bad_events", bad_events)
-
-
-def is_accepted() -> Column:
-    """Whether a checked request has no fault at all."""
-    return F.col("bad_events").eqNullSafe(0)
+    document, sent, event = F.col("document"), F.col("sent"), F.col("event")
+    single = F.when(document.isNotNull() & F.col("body").rlike(r"\A\s*\{"), F.array(document))
+    exploded = (
+        with_computed(requests, "document", json.parse_strict(F.col("body")))
+        .transform(with_computed, "events", F.coalesce(single, document.try_cast(json.ANY_ARRAY)))
+        .select(
+            "request_id",
+            "ingest_time",
+            F.isnull("events").alias("is_bad_body"),
+            F.posexplode_outer("events").alias("pos", "sent"),
+        )
+    )
+    of_whole = F.when(F.col("is_bad_body"), _fault("", "bad_body"))
+    of_whole = of_whole.when(sent.isNotNull() & event.isNull(), _fault("", "wrong_type"))
+    return (
+        exploded.withColumn("fields", sent.try_cast(json.untyped(POSTED_EVENT)))
+        .transform(with_computed, "event", json.as_type(F.col("fields"), POSTED_EVENT, _lenient_number))
+        .transform(with_computed, "faults", F.array(of_whole, *_field_faults(F.col("fields"), event, POSTED_EVENT)))
+        .transform(with_computed, "faults", F.array_compact("faults"))
+        .withColumn("pos", F.when(F.col("is_bad_body"), WHOLE_BODY).otherwise(F.col("pos")))
+        .select("request_id", "pos", "ingest_time", "sent", "event", "faults")
+    )
 
 
-def request_faults() -> Column:
-    """All faults of a checked request, as an array of ``pos``, ``field`` and ``problem``."""
+def is_faulty() -> Column:
+    """Whether a checked row has any fault."""
+    return F.size("faults") > 0
 
-    def placed(faults: Column, pos: Column) -> Column:
-        return F.transform(faults, lambda fault: F.struct(pos, fault["field"], fault["problem"]))
 
-    of_events = F.flatten(F.transform("events.faults", placed)).cast(REQUEST_FAULTS)
-    of_body = F.array(F.struct(F.lit(WHOLE_BODY), F.lit(""), F.lit("bad_body"))).cast(REQUEST_FAULTS)
-    return F.coalesce(of_events, of_body)
+def is_event() -> Column:
+    """Whether a checked row stands for an event, and not for a bad or empty body."""
+    return F.coalesce(F.col("pos") != WHOLE_BODY, F.lit(False))
 
 
 def list_faults(checked: DataFrame) -> DataFrame:
-    """One row for every fault of the checked requests."""
-    return checked.select("request_id", F.inline(request_faults()))
+    """One row for every fault."""
+    return checked.select("request_id", "pos", F.inline("faults"))
 
 
 def receipts(checked: DataFrame, topic: str) -> DataFrame:
-    """Tell for each checked request whether it was accepted and how many events went to ``topic``."""
-    events = F.array_size("events")
-    return checked.select(
-        "request_id",
-        F.when(is_accepted(), "accepted").otherwise("refused").alias("status"),
-        events.alias("events"),
-        "bad_events",
-        F.when(is_accepted(), events).otherwise(0).alias("accepted"),
-        F.when(is_accepted(), topic).alias("topic"),
+    """Tell for each request whether it was accepted and how many of its events went to ``topic``."""
+    is_readable, is_accepted = ~F.bool_or(F.col("pos").eqNullSafe(WHOLE_BODY)), ~F.bool_or(is_faulty())
+    events = F.count_if(is_event()).cast("int")
+    return checked.groupBy("request_id").agg(
+        F.when(is_accepted, "accepted").otherwise("refused").alias("status"),
+        F.when(is_readable, events).alias("events"),
+        F.when(is_readable, F.count_if(is_faulty()).cast("int")).alias("bad_events"),
+        F.when(is_accepted, events).otherwise(0).alias("accepted"),
+        F.when(is_accepted, topic).alias("topic"),
     )
 
 
-def _check_event(sent: Column) -> Column:
-    def with_faults(event: Column) -> Column:
-        problems = [("", F.when(event.isNull(), "wrong_type")), *_problems(sent, event, POSTED_EVENT)]
-        every_field = F.array(*[F.struct(F.lit(path), problem) for path, problem in problems])
-        faults = F.filter(every_field.cast(EVENT_FAULTS), lambda fault: fault["problem"].isNotNull())
-        return F.struct(sent.alias("sent"), event.alias("event"), faults.alias("faults"))
-
-    fields = sent.try_cast(json.untyped(POSTED_EVENT))
-    return bind(bind(fields, lambda raw: json.as_type(raw, POSTED_EVENT, _lenient_number)), with_faults)
-
-
 def _lenient_number(value: Column, kind: DataType) -> Column:
     """Senders may also give a number as a boolean, or spell it in a string."""
     text = json.as_string(value)
@@ -107,16 +100,19 @@ def _lenient_number(value: Column, kind: DataType) -> Column:
     return F.coalesce(json.as_number(value, kind), json.as_type(value, BOOLEAN).cast(kind), spelled)
 
 
-def _problems(
-    sent: Column, typed: Column, schema: StructType, prefix: str = ""
-) -> Iterator[tuple[str, Column]]:
-    """Each field's path and problem. Only a field that gave no typed value can have one."""
+def _field_faults(raw: Column, typed: Column, schema: StructType, prefix: str = "") -> Iterator[Column]:
+    """Each field's fault, or null. Only a field that gave no typed value can have one."""
     for field in schema:
-        path = prefix + field.name
-        is_json_null = F.schema_of_variant(F.try_variant_get(sent, f"$.{path}", "variant")) == "VOID"
-        problem = F.when(is_json_null.isNotNull() if path in NON_NULL_FIELDS else ~is_json_null, "wrong_type")
-        if path in REQUIRED_FIELDS:
-            problem = problem.otherwise("missing")
-        yield path, F.when(typed.isNotNull() & typed[field.name].isNull(), problem)
+        path, value = prefix + field.name, raw[field.name]
         if isinstance(field.dataType, StructType):
-            yield from _problems(sent, typed[field.name], field.dataType, f"{path}.")
+            yield from _field_faults(value, typed[field.name], field.dataType, f"{path}.")
+            value = F.try_variant_get("sent", f"$.{path}", "variant")
+        is_given = value.isNotNull() if path in NON_NULL_FIELDS else value.isNotNull() & ~F.is_variant_null(value)
+        fault = F.when(is_given, _fault(path, "wrong_type"))
+        if path in REQUIRED_FIELDS:
+            fault = fault.when(raw.isNotNull(), _fault(path, "missing"))
+        yield F.when(typed[field.name].isNull(), fault)
+
+
+def _fault(field: str, problem: str) -> Column:
+    return F.struct(F.lit(field).alias("field"), F.lit(problem).alias("problem"))

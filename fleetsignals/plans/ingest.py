@@ -46,25 +46,24 @@ def ingest_events_stream(
 
 def ingest_validation_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every way in which a posted body, or an event in it, breaks the telemetry schema."""
-    return validation.list_faults(_checked_requests(spark, data_dir))
+    return validation.list_faults(_checked_events(spark, data_dir))
 
 
 def ingest_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell each sender whether its request was accepted and how many events were queued."""
-    return validation.receipts(_checked_requests(spark, data_dir), requests.TELEMETRY_TOPIC)
+    return validation.receipts(_checked_events(spark, data_dir), requests.TELEMETRY_TOPIC)
 
 
 def ingest_salvage_events(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Ingest event by event, to recover the good readings of refused requests.
 
-    Stores ``vehicle_telemetry`` and ``quarantine``, and returns each event's outcome.
+    Stores ``vehicle_telemetry``, and ``quarantine`` for bad events and bodies. Returns each event's outcome.
     """
     folder = workspace(spark, "ingest_salvage_events", work_dir)
-    events = materialize(requests.sort_out_events(_checked_requests(spark, data_dir)))
-    is_good = F.col("outcome") != requests.QUARANTINED
-    store(events.where(is_good).drop("outcome", "faults", "text"), folder / "vehicle_telemetry")
-    store(events.where(~is_good).select(*REQUEST_POSITION.names, "text", "faults"), folder / "quarantine")
-    return events.where(F.col("pos") != validation.WHOLE_BODY).select(
+    events, is_good = requests.sort_out_events(_checked_events(spark, data_dir)), ~validation.is_faulty()
+    store(requests.good_events(events), folder / "vehicle_telemetry")
+    store(requests.bad_events(events, read_input(spark, data_dir, "ingest_requests")), folder / "quarantine")
+    return events.where(validation.is_event()).select(
         "request_id",
         "pos",
         "outcome",
@@ -76,7 +75,7 @@ def ingest_salvage_events(spark: SparkSession, data_dir: str, *, work_dir: str |
 
 def ingest_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show schema drift: the undeclared fields that pass through ingest, their types and since when."""
-    return requests.undeclared_field_usage(_checked_requests(spark, data_dir))
+    return requests.undeclared_field_usage(_checked_events(spark, data_dir))
 
 
 def telemetry_decode_stream(
@@ -134,5 +133,5 @@ def telemetry_dedup_stream(
     return unique.telemetry.read().select("record_id", "vehicle_id", "event_id", "ingest_time", "event_time")
 
 
-def _checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validation.check_requests(read_for_parsing(spark, data_dir, "ingest_requests"))
+def _checked_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.check_events(read_for_parsing(spark, data_dir, "ingest_requests"))

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from fleetsignals.functions.times import SECOND, duration_text
 from fleetsignals.session import session_defaults
 from fleetsignals.sources.paths import SharedPath
+from fleetsignals.sources.workspace import cached
 
 Stages = Mapping[str, DataStreamWriter]
 
@@ -39,11 +40,8 @@ def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None])
     """
 
     def handle_cached(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             handle(batch, batch_id)
-        finally:
-            batch.unpersist()
 
     return stream.writeStream.foreachBatch(handle_cached)
 

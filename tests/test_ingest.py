@@ -44,7 +44,7 @@ def test_each_kind_of_fault_is_named(spark):
         ({**MINIMAL, "accel": {"x": 0, "y": 0}, "gps": []}, [(0, "accel.z", "missing"), (0, "gps", "wrong_type")]),
         ({**MINIMAL, "dtc_codes": None}, [(0, "dtc_codes", "wrong_type")]),
     ]
-    faults = validation.list_faults(validation.check_requests(posted(spark, *[body for body, _ in cases])))
+    faults = validation.list_faults(validation.check_events(posted(spark, *[body for body, _ in cases])))
     expected = [(number, *fault) for number, (_, own) in enumerate(cases) for fault in own]
     assert sorted(map(tuple, faults.collect())) == expected
 
