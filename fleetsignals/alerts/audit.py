@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from fleetsignals.alerts.feed import SEVERITIES, VERDICT, parse_alerts, verdict_text
 from fleetsignals.functions import json
 from fleetsignals.functions.times import MILLISECOND, SECOND, floor_time, micros, micros_between, utc_date
+from fleetsignals.operators.duplicates import drop_redeliveries
 from fleetsignals.operators.ranks import exact_percentiles
 from fleetsignals.sources.workspace import materialize
-from fleetsignals.streaming.clock import drop_redeliveries
 
 LATENCY_AIM = timedelta(seconds=10)
 LATENCY_PERCENTILES = {"p50_s": 50, "p95_s": 95, "p99_s": 99, "max_s": 100}

@@ -10,12 +10,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fleetsignals.alerts.feed import SEVERITIES, UNKNOWN, feed_of_records
 from fleetsignals.functions.times import micros, shifted
+from fleetsignals.operators.duplicates import drop_redeliveries
 from fleetsignals.operators.throttle import LAST_PASSED, with_last_passed
 from fleetsignals.operators.timeline import Timeline
 from fleetsignals.schemas import BIGINT, LOG_POSITION, STRING, struct
 from fleetsignals.sources.paths import SharedPath
 from fleetsignals.sources.tables import AppendTable, VersionedTable
-from fleetsignals.streaming.clock import LATENESS, drop_redeliveries
+from fleetsignals.streaming.clock import LATENESS
 from fleetsignals.streaming.pipeline import for_each_batch
 
 QUIET_TIME = timedelta(seconds=60)
@@ -37,10 +38,11 @@ def decide(alerts: DataFrame, quiet_time: timedelta = QUIET_TIME) -> DataFrame:
     timeline = Timeline(keys=("vehicle_id", "kind"), slice=_QUIET_TIMES_PER_SLICE * quiet_time)
     rank, last_sent = F.array_position(F.lit(list(SEVERITIES)), F.col("severity")), F.col(LAST_PASSED)
     is_quiet_time = F.unix_micros("ingest_time") - last_sent["time"] < micros(quiet_time)
-    in_quiet_time = F.when(rank > last_sent["rank"], ESCALATE).otherwise(SUPPRESS)
+    is_held_back = is_quiet_time & (F.col("vehicle_id") != UNKNOWN)
+    decision = F.when(is_held_back & (rank > last_sent["rank"]), ESCALATE).when(is_held_back, SUPPRESS)
     return (
         with_last_passed(alerts, timeline, rank, quiet_time)
-        .withColumn("decision", F.when(is_quiet_time & (F.col("vehicle_id") != UNKNOWN), in_quiet_time).otherwise(NOTIFY))
+        .withColumn("decision", decision.otherwise(NOTIFY))
         .withColumn("covered_by", F.when(F.col("decision") == SUPPRESS, last_sent["id"]))
         .drop(LAST_PASSED)
     )

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fleetsignals.alerts.feed import SEVERITIES, UNKNOWN, feed_of_records
-from fleetsignals.functions.times import HOUR, duration_text, utc_date
+from fleetsignals.functions.times import HOUR, duration_text, floor_time, utc_date
+from fleetsignals.operators.duplicates import thin_out_copies
 from fleetsignals.schemas import BIGINT, STRING, TIMESTAMP, struct
 from fleetsignals.sources.paths import SharedPath
 from fleetsignals.sources.tables import VersionedTable
@@ -36,26 +37,26 @@ def hourly_alert_counts(records: DataFrame) -> DataFrame:
         feed_of_records(records)
         .withColumn("about_vehicle", F.explode(F.lit([False, True])))
         .where(~about_vehicle | (F.col("vehicle_id") != UNKNOWN))
-        .withWatermark("ingest_time", duration_text(GRACE))
         .select(
-            F.window("ingest_time", duration_text(HOUR)),
+            floor_time("ingest_time", HOUR).alias("hour_start"),
             "kind",
             level.alias("level"),
             F.when(~about_vehicle, F.col("record_id")).alias("record_id"),
             F.when(about_vehicle, F.col("vehicle_id")).alias("vehicle_id"),
-            F.unix_micros("ingest_time").alias("seen_at"),
+            "ingest_time",
         )
     )
+    fact = [*DASHBOARD_KEY.names, "record_id", "vehicle_id"]
     return (
-        facts.dropDuplicates(["window", "kind", "level", "record_id", "vehicle_id"])
-        .groupBy("window", "kind", "level")
+        thin_out_copies(facts, fact)
+        .withWatermark("hour_start", duration_text(HOUR + GRACE))
+        .dropDuplicates(fact)
+        .groupBy(*DASHBOARD_KEY.names)
         .agg(
             F.count("record_id").alias("alerts"),
             F.count("vehicle_id").alias("vehicles"),
-            F.timestamp_micros(F.max("seen_at")).alias("last_alert_at"),
+            F.max("ingest_time").alias("last_alert_at"),
         )
-        .withColumn("hour_start", F.col("window.start"))
-        .select(*DASHBOARD.names)
     )
 
 

@@ -8,15 +8,7 @@ from pyspark.sql import functions as F
 from fleetsignals.detection.signals import CRASH, ENGINE, merge_kinds
 from fleetsignals.functions import json
 from fleetsignals.functions.evaluation import with_computed
-from fleetsignals.schemas import (
-    BINARY,
-    BOOLEAN,
-    CRASH_ALERTS,
-    LOG_POSITION,
-    STRING,
-    TIMESTAMP,
-    struct,
-)
+from fleetsignals.schemas import BINARY, BOOLEAN, CRASH_ALERTS, LOG_POSITION, STRING, TIMESTAMP, struct
 
 # The severities from least to most urgent, with the icon that the feed shows for each.
 SEVERITY_ICONS = {"LOW": "🟢", "MEDIUM": "🟡", "HIGH": "🟠", "CRITICAL": "🔴"}

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetsignals.alerts.feed import RECORD_FEED, feed_of_records
-from fleetsignals.schemas import INT, struct
+from fleetsignals.detection.signals import CRASH, ENGINE
+from fleetsignals.schemas import ALERT_RECORDS, INT, KEY_AND_VALUE, struct
 from fleetsignals.sources.paths import SharedPath
 from fleetsignals.sources.tables import AppendTable
+from fleetsignals.sources.topics import FolderTopic, KafkaCluster, KafkaTopic
 from fleetsignals.streaming.pipeline import Pipeline
 
 DELIVERED = struct(RECORD_FEED, reader_run=INT)
@@ -16,6 +18,19 @@ DELIVERED = struct(RECORD_FEED, reader_run=INT)
 _STAGE = "feed_reader"
 
 
+def read_alert_topics(topics: SharedPath, kafka: KafkaCluster | None = None) -> DataFrame:
+    """Both alert topics as one stream of records. In a folder, a record's time is when its file was written."""
+    names = (CRASH.alert_table, ENGINE.alert_table)
+    if kafka is not None:
+        return KafkaTopic(topics.spark, kafka, names, ALERT_RECORDS).read_stream()
+    position = F.xxhash64("_metadata.file_path", "_metadata.row_index"), F.col("_metadata.file_modification_time")
+    crash, engine = (
+        FolderTopic(topics / name, KEY_AND_VALUE).read_stream().select(*position, F.lit(name), "record_value")
+        for name in names
+    )
+    return crash.union(engine).toDF(*ALERT_RECORDS.names)
+
+
 class FeedReader:
     """Delivers a stream of alert records to the table ``feed``. ``folder`` is the reader's identity."""
 

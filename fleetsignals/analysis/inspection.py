@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetsignals.alerts.feed import feed_of_records, kind_of_topic
 from fleetsignals.detection.signals import CRASH, ENGINE
-from fleetsignals.streaming.clock import drop_redeliveries
+from fleetsignals.operators.duplicates import drop_redeliveries
 
 _HOURLY_COUNTS = """
 WITH stages AS (

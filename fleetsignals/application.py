@@ -24,7 +24,6 @@ from fleetsignals.detection.engine import EngineRule
 from fleetsignals.ingest.records import decode, readable
 from fleetsignals.ingest.requests import REFUSED_REQUESTS, TELEMETRY_TOPIC, ingest_stage
 from fleetsignals.schemas import POSTED_RECORDS, REQUESTS, event_fields
-from fleetsignals.sources.paths import SharedPath
 from fleetsignals.sources.tables import AppendTable
 from fleetsignals.sources.topics import KafkaCluster, open_topic
 from fleetsignals.sources.workspace import workspace
@@ -34,6 +33,7 @@ from fleetsignals.triage.hosted import model_from_settings
 from fleetsignals.triage.models import Model, StandInModel
 
 REQUESTS_TOPIC = "ingest_requests"
+TOPICS_FOLDER = "topics"
 
 _EVENT_POSITION = ("request_id", "pos")
 
@@ -42,8 +42,9 @@ _EVENT_POSITION = ("request_id", "pos")
 class AppConfig:
     """Everything that sets up the application.
 
-    ``work_dir`` holds its tables and checkpoints, and a new start in the same folder resumes. Requests and
-    telemetry go through ``kafka`` if that is given, and otherwise through folders in ``work_dir``.
+    ``work_dir`` holds its tables and checkpoints, and a new start in the same folder resumes. Topics are in
+    ``kafka`` if that is given, and otherwise folders under ``work_dir/topics``. With ``publish``, signals and alerts
+    go out on topics too. Without ``atomic_requests``, the good events of a faulty request are taken.
     """
 
     work_dir: str | None = None
@@ -53,6 +54,7 @@ class AppConfig:
     model: Model = StandInModel()
     kafka: KafkaCluster | None = None
     atomic_requests: bool = True
+    publish: bool = False
 
     @classmethod
     def from_settings(cls, settings: Mapping[str, Any]) -> AppConfig:
@@ -79,9 +81,10 @@ class Application:
 
     def __init__(self, spark: SparkSession, config: AppConfig, requests: DataFrame | None = None) -> None:
         folder = workspace(spark, "application", config.work_dir)
-        self.requests = open_topic(REQUESTS_TOPIC, REQUESTS, folder, config.kafka)
+        topics = folder / TOPICS_FOLDER
+        self.requests = open_topic(REQUESTS_TOPIC, REQUESTS, topics, config.kafka)
         self.refused = AppendTable(folder / "refused_requests", REFUSED_REQUESTS)
-        self.telemetry = open_topic(TELEMETRY_TOPIC, POSTED_RECORDS, folder, config.kafka)
+        self.telemetry = open_topic(TELEMETRY_TOPIC, POSTED_RECORDS, topics, config.kafka)
         self.crash = CrashBranch(folder, config.crash_rule)
         self.engine = EngineBranch(folder, config.engine_rule)
         self.feed = AppendTable(folder / "alert_feed", FEED)
@@ -89,12 +92,16 @@ class Application:
         requests = self.requests.read_stream() if requests is None else requests
         clock = replace(config.clock, tiebreak=_EVENT_POSITION, drops_copies=config.kafka is not None)
         feed = feed_of_alerts(self.crash.alerts.read_stream(), self.engine.alerts.read_stream())
+        outputs = {"alert_feed": self.feed.sink(feed)}
+        if config.publish:
+            for branch in (self.crash, self.engine):
+                outputs |= branch.publishing_stages(topics, config.kafka)
         self.pipeline = Pipeline(
             folder,
             {"ingest": ingest_stage(requests, self.telemetry, self.refused, config.atomic_requests)},
             self._detection(self.crash, clock) | self._detection(self.engine, clock),
             self.crash.triage_stages(config.model) | self.engine.triage_stages(config.model),
-            {"alert_feed": self.feed.sink(feed)},
+            outputs,
         )
 
     def _detection(self, branch: Branch, clock: Clock) -> dict[str, DataStreamWriter]:

@@ -10,9 +10,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from fleetsignals.detection import event_time
 from fleetsignals.detection.crash import CRASH_INPUTS, CrashRule, detect_crashes
 from fleetsignals.detection.engine import ENGINE_INPUTS, EngineRule, detect_engine_faults
-from fleetsignals.detection.signals import CRASH, ENGINE, SignalKind
+from fleetsignals.detection.signals import CRASH, ENGINE, SignalKind, to_records
+from fleetsignals.schemas import KEY_AND_VALUE
 from fleetsignals.sources.paths import SharedPath
 from fleetsignals.sources.tables import AppendTable
+from fleetsignals.sources.topics import KafkaCluster, open_topic
 from fleetsignals.streaming.clock import DEVICE_CLOCK, Clock
 from fleetsignals.triage.agent import judge_signals
 from fleetsignals.triage.models import Model
@@ -54,6 +56,14 @@ class Branch(ABC):
         judged = judge_signals(self.signals.read_stream(), self.kind, model)
         return {self._named("triage"): self.alerts.sink(judged)}
 
+    def publishing_stages(self, topics: SharedPath, kafka: KafkaCluster | None) -> dict[str, DataStreamWriter]:
+        """Publish the stored signals and alerts as JSON records, to the topics named after their tables."""
+        stages = {}
+        for name, table in ((self.kind.signal_table, self.signals), (self.kind.alert_table, self.alerts)):
+            topic = open_topic(name, KEY_AND_VALUE, topics, kafka)
+            stages[f"publish_{name}"] = topic.sink(to_records(table.read_stream(), table.schema))
+        return stages
+
     def _named(self, suffix: str) -> str:
         return f"{self.kind.name.lower()}_{suffix}"
 

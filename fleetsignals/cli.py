@@ -12,9 +12,12 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from fleetsignals.application import AppConfig, Application
+from fleetsignals.alerts.reader import FeedReader, read_alert_topics
+from fleetsignals.application import TOPICS_FOLDER, AppConfig, Application
 from fleetsignals.plans import alerts, crashes, detection, fleet, health, ingest, learning, triage, tuning
 from fleetsignals.session import build_session
+from fleetsignals.sources.paths import SharedPath
+from fleetsignals.streaming.pipeline import Pipeline
 
 JOB_MODULES = (ingest, detection, tuning, triage, alerts, crashes, health, fleet, learning)
 
@@ -60,15 +63,21 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="new folder for the result as Parquet, instead of printing some rows")
 
     live = commands.add_parser("live", help="run the application continuously")
-    live.add_argument("config", type=Path, help="JSON file that configures the application")
-    live.add_argument("--once", action="store_true", help="process what has arrived, then stop")
     live.set_defaults(command=_live)
+
+    follow = commands.add_parser("follow", help="follow the alert topics from the newest alert on")
+    follow.add_argument("--reader", default="default", help="name under which the reader keeps its position")
+    follow.set_defaults(command=_follow)
+
+    for command in (live, follow):
+        command.add_argument("config", type=Path, help="JSON file that configures the application")
+        command.add_argument("--once", action="store_true", help="process what has arrived, then stop")
     return parser
 
 
 def _list(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None:
-    for name, job in jobs().items():
-        print(f"{name:<33}{inspect.getdoc(job).splitlines()[0].replace('``', '')}")
+    purposes = {name: inspect.getdoc(job).splitlines()[0].replace("``", "") for name, job in jobs().items()}
+    print("".join(f"{name:<33}{purpose}\n" for name, purpose in purposes.items()), end="")
 
 
 def _run(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None:
@@ -93,17 +102,33 @@ def _sql(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None
 
 
 def _live(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None:
-    config = _read_config(parser, arguments.config)
-    if config.work_dir is None:
-        parser.error(f"{arguments.config} must set work_dir, from which the application resumes")
-    pipeline = Application(build_session(), config).pipeline
-    if arguments.once:
+    config = _read_resumable_config(parser, arguments.config)
+    _keep_running(Application(build_session(), config).pipeline, arguments.once)
+
+
+def _follow(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None:
+    config = _read_resumable_config(parser, arguments.config)
+    folder = SharedPath(build_session(), config.work_dir)
+    reader = FeedReader(folder / "readers" / arguments.reader, read_alert_topics(folder / TOPICS_FOLDER, config.kafka))
+    print(f"Delivering alerts to {reader.feed.path.uri}")
+    _keep_running(reader.next_run(), arguments.once)
+
+
+def _keep_running(pipeline: Pipeline, once: bool) -> None:
+    if once:
         pipeline.drain()
     else:
         pipeline.start()
         pipeline.wait()
 
 
+def _read_resumable_config(parser: argparse.ArgumentParser, path: Path) -> AppConfig:
+    config = _read_config(parser, path)
+    if config.work_dir is None:
+        parser.error(f"{path} must set work_dir, from which a later start resumes")
+    return config
+
+
 def _read_config(parser: argparse.ArgumentParser, path: Path) -> AppConfig:
     try:
         return AppConfig.from_settings(json.loads(path.read_text(encoding="utf-8")))

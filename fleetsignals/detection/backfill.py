@@ -8,19 +8,17 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetsignals.detection.crash import CRASH_INPUTS, CrashRule, detect_crashes
-from fleetsignals.detection.engine import ENGINE_INPUTS, EngineRule, detect_engine_faults
-from fleetsignals.detection.signals import ENGINE, merge_kinds
+from fleetsignals.detection.crash import CrashRule, detect_crashes
+from fleetsignals.detection.engine import EngineRule, detect_engine_faults
+from fleetsignals.detection.signals import DETECTOR_INPUTS, ENGINE, merge_kinds
 from fleetsignals.functions.times import MINUTE, floor_time, on_utc_day, shifted, utc_date
-from fleetsignals.schemas import BIGINT, DOUBLE, LOG_POSITION, STRING, TELEMETRY, TIMESTAMP, struct
+from fleetsignals.schemas import BIGINT, DOUBLE, LOG_POSITION, STRING, TIMESTAMP, event_fields, struct
 from fleetsignals.sources.paths import SharedPath
 from fleetsignals.sources.tables import VersionedTable
 from fleetsignals.sources.workspace import materialize
 from fleetsignals.streaming.clock import DEVICE_CLOCK
 
-HISTORY = struct(
-    LOG_POSITION, **{name: TELEMETRY[name].dataType for name in ("event_time", *CRASH_INPUTS, *ENGINE_INPUTS)}
-)
+HISTORY = struct(LOG_POSITION, event_fields(("event_time", *DETECTOR_INPUTS)))
 SIGNALS = struct(
     kind=STRING,
     record_id=BIGINT,

@@ -58,7 +58,7 @@ class CrashRule:
 
 def vehicle_timeline(clock: Clock = RECORD_CLOCK) -> Timeline:
     """Each vehicle's readings in the order of ``clock``."""
-    return Timeline(time=clock.column, tiebreak=clock.tiebreak)
+    return Timeline(time=clock.column, tiebreak=clock.tiebreak, may_crowd=clock.may_stall)
 
 
 def motion(telemetry: DataFrame, clock: Clock = RECORD_CLOCK, carry: Sequence[str] = ()) -> DataFrame:

@@ -29,7 +29,7 @@ LATE = "late"
 SET_ASIDE_COUNTS = struct(cause=STRING, readings=BIGINT)
 AUDITED_DELAYS_S = (2, 10, 60, 600)
 
-_WHOLE_FLEET = Timeline(keys=(), slice=timedelta(seconds=10))
+_WHOLE_FLEET = Timeline(keys=(), slice=timedelta(seconds=10), may_crowd=True)
 
 
 def crash_set_aside_cause() -> Column:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetsignals import schemas
-from fleetsignals.detection.crash import detect_crashes
-from fleetsignals.detection.engine import detect_engine_faults
+from fleetsignals.detection.crash import CRASH_INPUTS, detect_crashes
+from fleetsignals.detection.engine import ENGINE_INPUTS, detect_engine_faults
 from fleetsignals.functions.json import MICROSECOND_FORMAT, write_object
 from fleetsignals.sources.topics import keyed_record
 from fleetsignals.streaming.clock import RECORD_CLOCK, Clock
@@ -47,6 +47,7 @@ ENGINE = SignalKind(
     schemas.ENGINE_SIGNALS,
     schemas.ENGINE_ALERTS,
 )
+DETECTOR_INPUTS = tuple(dict.fromkeys((*CRASH_INPUTS, *ENGINE_INPUTS)))
 SIGNAL_SUMMARY = ("kind", "vehicle_id", "signal_time", "reason", *CRASH.measures, *ENGINE.measures)
 
 

@@ -24,7 +24,7 @@ def new_events(batch: DataFrame, stored: DataFrame) -> DataFrame:
     identified = batch.where(is_identified)
     # Narrowing the stored keys to those of the batch first lets Spark scan them without a shuffle whenever
     # the batch is small enough to broadcast.
-    seen = stored.select(*_EVENT).join(identified.select(*_EVENT), _EVENT, "left_semi")
+    seen = stored.select(*_EVENT).join(identified.select(*_EVENT).distinct(), _EVENT, "left_semi")
     # Spark applies a limit on a row number before the shuffle too, so a flood of copies never meets.
     arrival = F.row_number().over(Window.partitionBy(*_EVENT).orderBy("ingest_time", "record_id"))
     firsts = identified.withColumn("arrival", arrival).where(F.col("arrival") == 1)

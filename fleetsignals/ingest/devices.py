@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from fleetsignals.functions.json import write_object
 from fleetsignals.functions.times import from_epoch_millis
 from fleetsignals.ingest.records import decode
+from fleetsignals.operators.duplicates import drop_redeliveries
 from fleetsignals.schemas import BOOLEAN, DEVICE_PAYLOAD, DOUBLE, STRING, TELEMETRY, struct
-from fleetsignals.streaming.clock import drop_redeliveries
 
 # What a dongle reports beyond the declared fields.
 DEVICE_EXTRAS = struct(device_id=STRING, ignition_status=BOOLEAN, gps_speed_kmh=DOUBLE)

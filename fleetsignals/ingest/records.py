@@ -11,10 +11,10 @@ from pyspark.sql.types import StructType
 
 from fleetsignals.functions import json
 from fleetsignals.functions.evaluation import with_computed
+from fleetsignals.operators.duplicates import drop_redeliveries
 from fleetsignals.schemas import EVENT, KEY_AND_VALUE, LOG_POSITION, event_fields, struct
 from fleetsignals.sources.tables import AppendTable
 from fleetsignals.sources.topics import keyed_record
-from fleetsignals.streaming.clock import drop_redeliveries
 from fleetsignals.streaming.pipeline import for_each_batch
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import logging
-import uuid
 from collections.abc import Mapping
 from typing import Any
 
@@ -29,9 +28,7 @@ class ModelStore:
     def describe(self, description: Mapping[str, Any], fit: SharedPath | None = None) -> None:
         """Complete ``fit``, or a new one, with its parameters or measured quality."""
         fit = fit or self.new_fit()
-        draft = fit / f"_{uuid.uuid4().hex}"
-        draft.write_text(json.dumps(description, indent=2))
-        draft.publish_as(fit / _DESCRIPTION)
+        (fit / _DESCRIPTION).write_text(json.dumps(description, indent=2))
         logger.info("Stored %s: %s", fit.uri, description)
 
     def latest_fit(self) -> SharedPath:

@@ -32,10 +32,12 @@ def with_previous(
         if within is None:
             raise ValueError("a stream can look back only a bounded time; pass `within`")
         paired = paired_slices(rows, timeline, columns, within).select(*timeline.keys, F.inline("rows"))
+    elif timeline.is_crowded(rows):
+        paired = _pair_across_slices(timeline.in_equal_parts(rows), timeline, columns)
     elif within is not None and within <= _MAX_OVERLAP * timeline.slice:
         paired = with_recent(rows, timeline, within, lagged(timeline, columns))
     else:
-        paired = _pair_across_slices(rows, timeline, columns)
+        paired = _pair_across_slices(timeline.in_slices(rows), timeline, columns)
     if within is None:
         return paired
     is_near = at_most_apart(PREV_TIME, timeline.time, within)
@@ -102,14 +104,14 @@ def _overlapping_slices(time: str, length: timedelta, lead_in: timedelta) -> Col
     return F.window(time, duration_text(lead_in + length), duration_text(length))
 
 
-def _pair_across_slices(rows: DataFrame, timeline: Timeline, columns: Mapping[str, str]) -> DataFrame:
+def _pair_across_slices(sliced: DataFrame, timeline: Timeline, columns: Mapping[str, str]) -> DataFrame:
     """Pair rows inside each slice, then pair the first row of each slice with the last of the one before."""
     inside = {**lagged(timeline, columns), "_is_last": timeline.is_last_in_slice()}
-    paired = rows.withColumn(SLICE, timeline.slice_start()).withColumns(inside).drop(SLICE)
+    paired = sliced.withColumns(inside).drop(SLICE)
     is_first = F.col(PREV_TIME).isNull()
     across = Window.partitionBy(*timeline.keys).orderBy(*timeline.order)
     edges = paired.where(is_first | F.col("_is_last")).select(
-        *rows.columns,
+        *sliced.drop(SLICE).columns,
         *[F.lag(source).over(across).alias(name) for name, source in columns.items()],
         is_first.alias("_is_first"),
     )

@@ -18,7 +18,7 @@ def with_running(rows: DataFrame, timeline: Timeline, measures: Measures) -> Dat
 
     The timeline may have no keys, which gives a running value over the whole table.
     """
-    sliced = rows.select("*", timeline.slice_start().alias(SLICE), *values_of(measures))
+    sliced = timeline.sliced(rows.select("*", *values_of(measures)))
     carries = _carries(sliced, timeline, measures)
     return _continue_from(carries, sliced, timeline.cell, timeline.order, measures).drop(SLICE)
 

@@ -10,16 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetsignals.functions.times import at_most_apart
-from fleetsignals.operators.timeline import (
-    SLICE,
-    Measures,
-    Timeline,
-    greatest,
-    least,
-    merged,
-    tally,
-    values_of,
-)
+from fleetsignals.operators.timeline import SLICE, Measures, Timeline, greatest, least, merged, tally, values_of
 
 _AT_EDGE = "_at_edge"
 _BREAKS = "_breaks"
@@ -79,9 +70,7 @@ def find_runs(
             .agg(*merged(carried))
         )
 
-    singles = rows.withColumn(SLICE, timeline.slice_start()).select(
-        *timeline.keys, SLICE, *timeline.order, *rule.same, *values_of(carried)
-    )
+    singles = timeline.sliced(rows).select(*timeline.cell, *timeline.order, *rule.same, *values_of(carried))
     long_enough = F.col("length") >= rule.min_length
     pieces = join_up(singles, SLICE, inside, _breaks(rule, inside)).where(F.col(_AT_EDGE) | long_enough)
 

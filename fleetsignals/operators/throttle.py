@@ -62,7 +62,8 @@ def with_last_passed(rows: DataFrame, timeline: Timeline, rank: Column, quiet_ti
 
     entries = exits.where("_may_be_first").repartition(*timeline.keys)
     chained = _scan(entries, timeline.keys, forwards, partial(_Gate, quiet_micros), ["_mark", "_exit"], "_before")
-    lead_ins = chained.where(F.col("_before.time") < F.unix_micros(SLICE)).select(*cell, F.col("_before").alias("_mark"))
+    is_from_earlier_slice = F.col("_before.time") < F.unix_micros(SLICE)
+    lead_ins = chained.where(is_from_earlier_slice).select(*cell, F.col("_before").alias("_mark"))
 
     led = marked.unionByName(lead_ins.distinct(), allowMissingColumns=True).repartition(*cell)
     decided = _scan(led, cell, forwards, partial(_Gate, quiet_micros), ["_mark"], LAST_PASSED)

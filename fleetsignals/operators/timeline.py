@@ -6,6 +6,7 @@ A window over a whole key would put all of a busy vehicle's history into one tas
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
@@ -14,18 +15,28 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetsignals.functions.times import MINUTE, floor_time
+from fleetsignals.sources.workspace import materialize
 
 SLICE = "_slice"
+# A slice is crowded if it holds more rows of one key than this.
+MAX_SLICE_ROWS = 1_000_000
+
+_SAMPLED_PER_FULL_SLICE = 100
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """Each key's rows, ordered by ``time`` and then ``tiebreak``. Null is a key like any other."""
+    """Each key's rows, ordered by ``time`` and then ``tiebreak``. Null is a key like any other.
+
+    Set ``may_crowd`` where nothing limits how many of a key's rows fall into one slice, as on a clock that can
+    stand still. Operators then check a sample, and cut by row count instead of time if they must.
+    """
 
     keys: tuple[str, ...] = ("vehicle_id",)
     time: str = "ingest_time"
     tiebreak: tuple[str, ...] = ("record_id",)
     slice: timedelta = MINUTE
+    may_crowd: bool = False
 
     @property
     def order(self) -> tuple[str, ...]:
@@ -41,6 +52,27 @@ class Timeline:
         """Start of the slice that holds a row."""
         return floor_time(self.time, self.slice)
 
+    def is_crowded(self, rows: DataFrame) -> bool:
+        """Whether, by a sample, some slice holds too many rows of one key."""
+        if not self.may_crowd:
+            return False
+        fraction = min(1.0, _SAMPLED_PER_FULL_SLICE / MAX_SLICE_ROWS)
+        sizes = rows.sample(fraction, seed=0).groupBy(self.slice_start(), *self.keys).count()
+        return not sizes.where(F.col("count") > fraction * MAX_SLICE_ROWS).isEmpty()
+
+    def in_slices(self, rows: DataFrame) -> DataFrame:
+        """Add the start of each row's slice as ``SLICE``."""
+        return rows.withColumn(SLICE, self.slice_start())
+
+    def in_equal_parts(self, rows: DataFrame) -> DataFrame:
+        """Add a ``SLICE`` that stands for consecutive parts of about equal size, however the times lie."""
+        parts = rows.repartitionByRange(math.ceil(2 * rows.count() / MAX_SLICE_ROWS), *self.keys, *self.order)
+        return materialize(parts.withColumn(SLICE, F.timestamp_seconds(F.spark_partition_id())))
+
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Add ``SLICE`` by time, or by size if a slice of time would be crowded."""
+        return self.in_equal_parts(rows) if self.is_crowded(rows) else self.in_slices(rows)
+
     def within_slice(self) -> WindowSpec:
         """The ordered window over one key's rows in one slice, named by the column ``SLICE``."""
         return Window.partitionBy(*self.cell).orderBy(*self.order)

@@ -11,15 +11,19 @@ from pyspark.sql import functions as F
 from fleetsignals.alerts import audit
 from fleetsignals.alerts.cooldown import Cooldown
 from fleetsignals.alerts.dashboard import dashboard_stage, dashboard_table
-from fleetsignals.alerts.feed import VERDICT, feed_of_records
-from fleetsignals.alerts.reader import FeedReader
-from fleetsignals.application import AppConfig, Application
-from fleetsignals.detection.signals import detect_all
+from fleetsignals.alerts.feed import FEED, VERDICT, feed_of_records
+from fleetsignals.alerts.reader import FeedReader, read_alert_topics
+from fleetsignals.application import TOPICS_FOLDER, AppConfig, Application
+from fleetsignals.branches import CrashBranch, EngineBranch
+from fleetsignals.detection.signals import DETECTOR_INPUTS, detect_all
 from fleetsignals.functions.times import micros
 from fleetsignals.ingest.requests import ARRIVAL_ORDER
 from fleetsignals.sources.dataset import read_for_parsing, read_input, read_telemetry
+from fleetsignals.sources.tables import AppendTable
+from fleetsignals.sources.topics import KafkaCluster
 from fleetsignals.sources.workspace import workspace
 from fleetsignals.streaming.replay import Inbox, Replay
+from fleetsignals.triage.models import Model, StandInModel
 
 
 def requests_to_alerts_stream(
@@ -39,6 +43,29 @@ def requests_to_alerts_stream(
     return application.feed.read()
 
 
+def alert_topics_stream(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    work_dir: str | None = None,
+    deliveries: int | None = None,
+    model: Model = StandInModel(),
+    kafka: KafkaCluster | None = None,
+) -> DataFrame:
+    """Detect, judge and publish signals and alerts as JSON records; return the feed that a subscriber gets."""
+    replay = Replay(workspace(spark, "alert_topics_stream", work_dir), deliveries)
+    crash, engine, topics = CrashBranch(replay.folder), EngineBranch(replay.folder), replay.folder / TOPICS_FOLDER
+    readings = replay.stream(read_telemetry(spark, data_dir, DETECTOR_INPUTS))
+    feed = AppendTable(replay.folder / "alert_feed", FEED)
+    replay.run_stages(
+        crash.detection_stages(readings, replay.clock()) | engine.detection_stages(readings, replay.clock()),
+        crash.triage_stages(model) | engine.triage_stages(model),
+        crash.publishing_stages(topics, kafka) | engine.publishing_stages(topics, kafka),
+        {"alert_feed": feed.sink(feed_of_records(read_alert_topics(topics, kafka)))},
+    )
+    return feed.read()
+
+
 def alert_feed_stream(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None, deliveries: int | None = None
 ) -> DataFrame:

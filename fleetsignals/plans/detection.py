@@ -12,7 +12,7 @@ from fleetsignals.detection import signals
 from fleetsignals.detection.backfill import SignalBackfill
 from fleetsignals.detection.correlation import silent_after_crash, with_preceding_engine_signals
 from fleetsignals.detection.crash import CRASH_INPUTS, CrashRule, detect_crashes, pair_readings
-from fleetsignals.detection.engine import ENGINE_INPUTS, EngineRule, detect_engine_faults, window_statistics
+from fleetsignals.detection.engine import EngineRule, detect_engine_faults, window_statistics
 from fleetsignals.functions.times import floor_time, seconds_between
 from fleetsignals.ingest import devices, records
 from fleetsignals.schemas import KEY_AND_VALUE, RECORDS
@@ -73,7 +73,7 @@ def engine_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both detectors on the dongles' payloads, by the time that each dongle stamped on them."""
     payloads = records.readable(devices.decode_payloads(read_for_parsing(spark, data_dir, "device_records")))
-    needed = dict.fromkeys(("record_id", "event_time", *CRASH_INPUTS, *ENGINE_INPUTS))
+    needed = ("record_id", "event_time", *signals.DETECTOR_INPUTS)
     readings = materialize(devices.to_telemetry(payloads).select(*needed)).dropna(subset="vehicle_id")
     return signals.detect_all(readings, DEVICE_CLOCK).select(*signals.SIGNAL_SUMMARY)
 
@@ -154,7 +154,7 @@ def records_to_signals_stream(
     Records are parsed once for both detectors. Returns the signals as read back from their topics.
     """
     replay = Replay(workspace(spark, "records_to_signals_stream", work_dir), deliveries)
-    readings = AppendTable(replay.folder / "readings", records.decoded_schema((*CRASH_INPUTS, *ENGINE_INPUTS)))
+    readings = AppendTable(replay.folder / "readings", records.decoded_schema(signals.DETECTOR_INPUTS))
     quarantine = AppendTable(replay.folder / "quarantine", RECORDS)
     wire = replay.stream(read_input(spark, data_dir, "telemetry_records"))
 

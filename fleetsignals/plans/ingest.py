@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetsignals.ingest import devices, records, requests, validation
 from fleetsignals.ingest.deduplication import UniqueTelemetry
-from fleetsignals.schemas import LOG_POSITION, POSTED_RECORDS, RECORDS, REQUEST_POSITION
+from fleetsignals.schemas import LOG_POSITION, POSTED_RECORDS, RECORDS
 from fleetsignals.sources.dataset import read_for_parsing, read_input, read_telemetry
 from fleetsignals.sources.tables import AppendTable, store
 from fleetsignals.sources.topics import KafkaCluster, open_topic, record_key

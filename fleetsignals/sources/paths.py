@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+from contextlib import closing
 from dataclasses import dataclass
 from typing import Any
 
@@ -41,6 +43,10 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(path))
 
+    def draft(self) -> SharedPath:
+        """A new name in this folder that Spark's readers skip, for something that is published once finished."""
+        return self / f"_draft-{uuid.uuid4().hex}"
+
     def publish_as(self, target: SharedPath) -> None:
         """Make a finished file or folder visible under a name that is still free."""
         system, source = self._resolve()
@@ -52,22 +58,18 @@ class SharedPath:
             raise OSError(f"could not publish {self.uri} as {target.uri}")
 
     def write_text(self, text: str) -> None:
-        """Create a new file holding ``text``."""
-        system, path = self._resolve()
-        output = system.create(path, False)
-        try:
+        """Create a new file holding ``text``, which readers see either whole or not at all."""
+        draft = SharedPath(self.spark, self.uri.rpartition("/")[0]).draft()
+        system, path = draft._resolve()
+        with closing(system.create(path, False)) as output:
             output.write(bytearray(text.encode()))
-        finally:
-            output.close()
+        draft.publish_as(self)
 
     def read_text(self) -> str:
         """The content of a small file."""
         system, path = self._resolve()
-        source = system.open(path)
-        try:
+        with closing(system.open(path)) as source:
             return bytes(source.readAllBytes()).decode()
-        finally:
-            source.close()
 
     def _resolve(self) -> tuple[Any, Any]:
         """Hadoop's ``FileSystem`` and ``Path`` objects, for which PySpark has no wrapper."""

@@ -7,7 +7,6 @@ readers never see half a write. A table has one writer at a time.
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -62,7 +61,7 @@ class AppendTable:
             # Stateful operators upstream commit a repeated micro-batch only if it is computed in full.
             rows.write.format("noop").mode("append").save()
             return
-        draft = _draft_folder(self.path)
+        draft = self.path.draft()
         rows.select(*self.schema.names).write.parquet(draft.uri)
         draft.publish_as(target)
 
@@ -163,7 +162,7 @@ class VersionedTable:
 
     def _commit(self, rows: DataFrame, kept: dict[str, int], label: int | str | None) -> list[str]:
         version = max(_versions(self.path), default=0) + 1
-        draft = _draft_folder(self.path)
+        draft = self.path.draft()
         written = self._write(rows.select(*self.schema.names), draft)
         layout = self.schema.jsonValue(), self._options["format"]
         manifest = _Manifest(version, kept | dict.fromkeys(written, version), label, *layout)
@@ -207,7 +206,3 @@ def _versions(table: SharedPath) -> list[int]:
 
 def _version_folder(table: SharedPath, version: int) -> SharedPath:
     return table / f"version-{version:09d}"
-
-
-def _draft_folder(table: SharedPath) -> SharedPath:
-    return table / f"_draft-{uuid.uuid4().hex}"

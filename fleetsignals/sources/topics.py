@@ -33,13 +33,14 @@ class KafkaCluster:
     """How to reach a Kafka cluster. Using it needs Spark's Kafka connector on the class path.
 
     Naming the environment variables that hold a user name and a password turns on SASL over TLS.
-    ``settings`` are further Kafka client properties.
+    ``settings`` are further Kafka client properties. ``max_records_per_batch`` has a backlog read in steps.
     """
 
     bootstrap_servers: str
     username_variable: str | None = None
     password_variable: str | None = None
     settings: Mapping[str, str] = field(default_factory=dict)
+    max_records_per_batch: int | None = None
 
     def __post_init__(self) -> None:
         if (self.username_variable is None) != (self.password_variable is None):
@@ -123,8 +124,10 @@ class KafkaTopic:
 
     def source_options(self) -> dict[str, str]:
         """Options of Spark's Kafka source."""
-        reading = {"subscribe": ",".join(self._names), "startingOffsets": "earliest"}
-        return {**self._cluster.options(), **reading, "includeHeaders": "true"}
+        reading = {"subscribe": ",".join(self._names), "startingOffsets": "earliest", "includeHeaders": "true"}
+        if self._cluster.max_records_per_batch is not None:
+            reading["maxOffsetsPerTrigger"] = str(self._cluster.max_records_per_batch)
+        return {**self._cluster.options(), **reading}
 
     def sink_options(self) -> dict[str, str]:
         """Options of Spark's Kafka sink."""

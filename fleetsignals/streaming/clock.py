@@ -9,7 +9,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetsignals.functions.times import HOUR, duration_text
+from fleetsignals.functions.times import duration_text
 from fleetsignals.sources.paths import SharedPath
 
 # How far out of order readings may arrive.
@@ -31,10 +31,7 @@ class Heartbeats:
 
     def send(self, instant: datetime) -> None:
         """Promise that all data up to ``instant`` has arrived."""
-        name = uuid.uuid4().hex
-        draft = self._folder / f"_{name}"
-        draft.write_text(instant.astimezone(timezone.utc).isoformat())
-        draft.publish_as(self._folder / name)
+        (self._folder / uuid.uuid4().hex).write_text(instant.astimezone(timezone.utc).isoformat())
 
     def read_stream(self, column: str) -> DataFrame:
         """The announced instants, as a stream with the one given column."""
@@ -47,12 +44,14 @@ class Clock:
     """A time column, the columns that order rows of equal time and, for streams, the watermark delay.
 
     With ``drops_copies``, rows at the same position count once, as a source that delivers at least once needs.
+    ``may_stall`` says that the clock can stand still, giving any number of a vehicle's rows the same time.
     """
 
     column: str = "ingest_time"
     tiebreak: tuple[str, ...] = ("record_id",)
     delay: timedelta = LATENESS
     drops_copies: bool = False
+    may_stall: bool = False
     heartbeats: Heartbeats | None = field(default=None, compare=False)
 
     def on(self, column: str) -> Clock:
@@ -87,7 +86,7 @@ class Clock:
 
 RECORD_CLOCK = Clock()
 # Admitted device times stray from the record clock by LATENESS either way, so by twice that from each other.
-DEVICE_CLOCK = Clock("event_time", delay=2 * LATENESS)
+DEVICE_CLOCK = Clock("event_time", delay=2 * LATENESS, may_stall=True)
 
 
 def clock_named(column: str) -> Clock:
@@ -96,16 +95,3 @@ def clock_named(column: str) -> Clock:
     if column not in clocks:
         raise ValueError(f"the clock must be one of {list(clocks)}, not {column!r}")
     return clocks[column]
-
-
-def drop_redeliveries(
-    records: DataFrame, identity: tuple[str, ...] = ("record_id",), horizon: timedelta = HOUR
-) -> DataFrame:
-    """Keep one of the identical copies of each record.
-
-    A stream remembers ids for ``horizon`` of ``ingest_time`` and takes anything older for a copy.
-    """
-    if not records.isStreaming:
-        return records.distinct()
-    bounded = records.withWatermark("ingest_time", duration_text(horizon))
-    return bounded.dropDuplicates([*identity, "ingest_time"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Mapping
 from datetime import timedelta
 from typing import Any
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetsignals.functions.times import SECOND, duration_text
-from fleetsignals.session import session_defaults
+from fleetsignals.session import session_settings
 from fleetsignals.sources.paths import SharedPath
 from fleetsignals.sources.workspace import cached
 
@@ -32,6 +33,8 @@ LOCAL_FILE_SETTINGS = {
     ),
 }
 
+_STARTING = threading.Lock()
+
 
 def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A writer that computes each micro-batch once, however often ``handle`` reads it.
@@ -102,19 +105,27 @@ class Pipeline:
         }
 
     def _start(self, tier: Stages, trigger: Mapping[str, Any], close_windows: bool = True) -> None:
-        spark = self._folder.spark
-        defaults = {
-            **STATE_SETTINGS,
-            **(LOCAL_FILE_SETTINGS if self._folder.is_local() else {}),
-            # Streams get no adaptive coalescing, and every partition commits a state store per batch.
-            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-            "spark.sql.streaming.noDataMicroBatches.enabled": str(close_windows).lower(),
-        }
         try:
-            with session_defaults(spark, defaults):
+            # A query copies the session's settings when it starts.
+            with _STARTING, session_settings(self._folder.spark, self._settings(close_windows)):
                 for name, writer in tier.items():
                     checkpoint = self._folder / "checkpoints" / name
                     self.queries[name] = writer.trigger(**trigger).start(checkpointLocation=checkpoint.uri)
         except Exception:
             self.stop()
             raise
+
+    def _settings(self, close_windows: bool) -> dict[str, str]:
+        """The tuning that the user has not set otherwise, and what results depend on in any case."""
+        spark = self._folder.spark
+        tuning = {
+            **STATE_SETTINGS,
+            **(LOCAL_FILE_SETTINGS if self._folder.is_local() else {}),
+            # Stateful streams get no adaptive coalescing, and each partition commits a store in every batch.
+            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        }
+        return {
+            **{key: value for key, value in tuning.items() if spark.conf.get(key, None) is None},
+            "spark.sql.streaming.noDataMicroBatches.enabled": str(close_windows).lower(),
+            "spark.sql.streaming.multipleWatermarkPolicy": "min",
+        }

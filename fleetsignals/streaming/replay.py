@@ -29,8 +29,10 @@ class Inbox:
     def __init__(self, folder: SharedPath, rows: DataFrame, delivery: Column) -> None:
         self._pending = folder / "pending"
         self._arrived = AppendTable(folder / "arrived", rows.schema)
-        if not (self._pending / "_SUCCESS").exists():
-            rows.withColumn(_DELIVERY, delivery).write.partitionBy(_DELIVERY).parquet(self._pending.uri)
+        if not self._pending.exists():
+            draft = folder.draft()
+            rows.withColumn(_DELIVERY, delivery).write.partitionBy(_DELIVERY).parquet(draft.uri)
+            draft.publish_as(self._pending)
 
     def stream(self) -> DataFrame:
         """The delivered rows, as a stream."""
@@ -72,7 +74,8 @@ class Replay:
         """A stream in which ``rows`` arrive in the given order once the replay runs."""
         tasks = rows.sparkSession.sparkContext.defaultParallelism
         count = self._deliveries or max(MIN_DELIVERIES, math.ceil(rows.count() / (tasks * ROWS_PER_TASK)))
-        in_ranges = rows.repartitionByRange(count * tasks, *order)
+        # The input split comes last in the order, so that even a flood of identical rows is spread.
+        in_ranges = rows.repartitionByRange(count * tasks, *order, F.spark_partition_id())
         folder = self.folder / "replay" / f"input-{len(self._inboxes)}"
         self._inboxes.append(Inbox(folder, in_ranges, F.floor(F.spark_partition_id() / tasks)))
         return self._inboxes[-1].stream()

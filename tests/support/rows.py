@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
 from itertools import count
 from pathlib import Path
@@ -73,6 +75,13 @@ def rows_of(result: DataFrame) -> list[Record]:
     return result.toArrow().to_pylist()
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
 def run_sql(sql: str, data_dir: str, telemetry: list[Record] | None = None) -> list[Record]:
     """Run SQL in DuckDB over a data folder, optionally with other rows as its telemetry."""
     with duckdb.connect() as connection:

@@ -7,6 +7,7 @@ import math
 from collections import Counter, defaultdict
 from datetime import timedelta
 
+from fleetsignals.alerts.cooldown import ALERTS, Cooldown
 from fleetsignals.alerts.dashboard import dashboard_stage, dashboard_table
 from fleetsignals.alerts.feed import RECORD_FEED, feed_of_records
 from fleetsignals.alerts.reader import FeedReader
@@ -92,12 +93,27 @@ def test_cooldown(spark, data_dir):
             decision = "escalate" if row["rank"] > last["rank"] else "suppress"
         if decision != "suppress":
             last_sent[row["vehicle_id"], row["kind"]] = row
-        expected.append({**row, "decision": decision, "covered_by": last["record_id"] if decision == "suppress" else None})
+        covered_by = last["record_id"] if decision == "suppress" else None
+        expected.append({**row, "decision": decision, "covered_by": covered_by})
     result = alerts.alert_cooldown_stream(spark, data_dir, deliveries=4)
     assert {row["decision"] for row in expected} == {"notify", "escalate", "suppress"}
     assert_same_rows(result, pick(expected, *result.columns))
 
 
+def test_cooldown_keeps_quiet_times_across_a_stop_and_a_repeated_batch(spark, folder):
+    def batch(*sent):
+        rows = [{"record_id": ms, "ingest_time": at(ms), "severity": severity} for ms, severity in sent]
+        return frame(spark, [{**row, "kind": "CRASH", "vehicle_id": "V1"} for row in rows], ALERTS)
+
+    first, second = batch((-1000, "MEDIUM")), batch((0, "MEDIUM"), (1000, "HIGH"), (60_999, "LOW"), (61_000, "LOW"))
+    for batch_id, rows in [(0, first), (0, first), (1, second), (1, second)]:
+        Cooldown(folder).merge(rows, batch_id)
+    decisions = Cooldown(folder).decisions.read().orderBy("record_id").collect()
+    assert [row.decision for row in decisions] == ["notify", "suppress", "escalate", "suppress", "notify"]
+    assert [row.covered_by for row in decisions] == [None, -1000, None, 1000, None]
+    assert [row.record_id for row in Cooldown(folder).recent.read().collect()] == [61_000]
+
+
 def test_dashboard(spark, data_dir):
     def key(row):
         level = "UNPARSEABLE" if row["unparseable"] else row["severity"] if row["severity"] in LEVELS else "OTHER"
@@ -129,7 +145,10 @@ def test_reconcile(spark, data_dir):
     def in_millis(time):
         return time.replace(microsecond=time.microsecond // 1000 * 1000)
 
-    sources = [("CRASH", detection_sql.CRASH_SIGNALS, "signal_time"), ("ENGINE", detection_sql.ENGINE_SIGNALS, "window_end")]
+    sources = [
+        ("CRASH", detection_sql.CRASH_SIGNALS, "signal_time"),
+        ("ENGINE", detection_sql.ENGINE_SIGNALS, "window_end"),
+    ]
     signals = Counter(
         (kind, row["vehicle_id"], in_millis(row[time]))
         for kind, sql, time in sources

@@ -9,11 +9,13 @@ from datetime import timedelta
 import pytest
 
 from fleetsignals import cli
+from fleetsignals.alerts.feed import FEED
 from fleetsignals.application import AppConfig, Application
 from fleetsignals.detection.crash import CrashRule
 from fleetsignals.detection.engine import EngineRule
 from fleetsignals.plans import alerts, triage_sql
 from fleetsignals.schemas import REQUESTS
+from fleetsignals.sources.tables import AppendTable
 from fleetsignals.sources.topics import KafkaCluster
 from fleetsignals.streaming.clock import DEVICE_CLOCK, RECORD_CLOCK
 from fleetsignals.triage.hosted import BedrockModel
@@ -36,19 +38,29 @@ TRAFFIC = [
 ]
 
 
+def expected_feed(data_dir, readings=None):
+    sources = [("CRASH", triage_sql.CRASH_ALERTS, "signal_time"), ("ENGINE", triage_sql.ENGINE_ALERTS, "window_end")]
+    return [
+        {**brute_force.worded(kind, alert["vehicle_id"], alert["alert_json"]), "alert_time": alert[time_column]}
+        for kind, sql, time_column in sources
+        for alert in run_sql(sql, data_dir, readings)
+    ]
+
+
 def test_requests_become_alerts(spark, data_dir):
     events = sorted(brute_force.accepted_events(data_dir), key=lambda e: (e[0]["request_id"], e[1]))
     readings = [
         {**event, "record_id": number, "ingest_time": posted["ingest_time"], "event_time": None, "engine_rpm": None}
         for number, (posted, _, event) in enumerate(events)
     ]
-    sources = [("CRASH", triage_sql.CRASH_ALERTS, "signal_time"), ("ENGINE", triage_sql.ENGINE_ALERTS, "window_end")]
-    expected = [
-        {**brute_force.worded(kind, alert["vehicle_id"], alert["alert_json"]), "alert_time": alert[time_column]}
-        for kind, sql, time_column in sources
-        for alert in run_sql(sql, data_dir, readings)
-    ]
-    assert_same_rows(alerts.requests_to_alerts_stream(spark, data_dir, deliveries=3), expected)
+    assert_same_rows(alerts.requests_to_alerts_stream(spark, data_dir, deliveries=3), expected_feed(data_dir, readings))
+
+
+def test_published_alerts_reach_a_subscriber(spark, data_dir):
+    expected = expected_feed(data_dir)
+    for alert in expected:
+        alert["alert_time"] = brute_force.instant(alert["alert_time"].isoformat())
+    assert_same_rows(alerts.alert_topics_stream(spark, data_dir), expected)
 
 
 @pytest.mark.parametrize("clock", [RECORD_CLOCK, DEVICE_CLOCK], ids=lambda clock: clock.column)
@@ -109,13 +121,17 @@ def test_command_line_queries_the_stages_in_sql(spark, tmp_path, capsys):
     assert "HARD_DECEL" in capsys.readouterr().out
 
 
-def test_command_line_runs_the_application_once(spark, folder, tmp_path):
+def test_command_line_runs_the_application_and_follows_its_alert_topics(spark, folder, tmp_path):
     application = Application(spark, AppConfig(folder.uri))
     application.requests.append(frame(spark, TRAFFIC, REQUESTS), 0)
     config = tmp_path / "config.json"
-    config.write_text(json.dumps({"work_dir": folder.uri}))
-    cli.main(["live", str(config), "--once"])
-    assert application.feed.read().count() == 2
+    config.write_text(json.dumps({"work_dir": folder.uri, "publish": True}))
+    for command in (["follow"], ["live"], ["follow"], ["follow", "--reader", "late"]):
+        cli.main([*command, str(config), "--once"])
+
+    early, late = (AppendTable(folder / "readers" / name / "feed", FEED).read() for name in ("default", "late"))
+    assert (application.feed.read().count(), late.count()) == (2, 0)
+    assert_same_rows(early, application.feed.read())
 
 
 @pytest.mark.parametrize(

@@ -77,7 +77,8 @@ def test_quantiles_are_within_their_rank_error(spark, data_dir):
 def assert_heavy_senders(reported, vehicle_ids):
     counts = Counter(vehicle for vehicle in vehicle_ids if vehicle is not None)
     total = counts.total()
-    assert {vehicle for vehicle, count in counts.items() if count > 0.005 * total} <= {r["vehicle_id"] for r in reported}
+    heavy = {vehicle for vehicle, count in counts.items() if count > 0.005 * total}
+    assert heavy <= {row["vehicle_id"] for row in reported}
     for row in reported:
         assert row["total"] == total
         assert counts[row["vehicle_id"]] >= 0.003 * total
@@ -94,6 +95,6 @@ def test_chatty_summary_stays_small_for_a_large_fleet_and_ignores_repeated_batch
     batches = [[str(int(30_000 ** rng.random())) for _ in range(20_000)] + [None, ""] * 150 for _ in range(4)]
     chatty = ChattyVehicles(folder)
     for batch_id in (0, 1, 1, 2, 3, 3):
-        chatty.merge(spark.createDataFrame([(vehicle,) for vehicle in batches[batch_id]], "vehicle_id string"), batch_id)
+        chatty.merge(spark.createDataFrame(zip(batches[batch_id]), "vehicle_id string"), batch_id)
         assert chatty.summary.read().count() <= 1001
     assert_heavy_senders(rows_of(chatty.read()), [vehicle for batch in batches for vehicle in batch])

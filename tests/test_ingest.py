@@ -37,7 +37,8 @@ def test_each_kind_of_fault_is_named(spark):
         ({**MINIMAL, "vehicle_id": "", "speed_kmph": -5, "event_time": "not a time", "tyre_kpa": 230}, []),
         ("text", [(-1, "", "bad_body")]),
         ([MINIMAL, 7], [(1, "", "wrong_type")]),
-        ({"vehicle_id": "V1", "speed_kmph": None}, [(0, "engine_load_pct", "missing"), (0, "speed_kmph", "wrong_type")]),
+        ({"vehicle_id": "V1", "speed_kmph": 80}, [(0, "engine_load_pct", "missing")]),
+        ({**MINIMAL, "speed_kmph": None}, [(0, "speed_kmph", "wrong_type")]),
         ({**MINIMAL, "speed_kmph": "fast"}, [(0, "speed_kmph", "wrong_type")]),
         ({**MINIMAL, "engine_rpm": 3200.5}, [(0, "engine_rpm", "wrong_type")]),
         ({**MINIMAL, "vehicle_id": 7}, [(0, "vehicle_id", "wrong_type")]),
@@ -200,7 +201,8 @@ def json_safe(value):
 
 
 def test_republished_records_read_back_unchanged_and_in_arrival_order(spark, data_dir, folder):
-    result = {row["record_id"]: row for row in rows_of(ingest.telemetry_republish(spark, data_dir, work_dir=folder.uri))}
+    published = ingest.telemetry_republish(spark, data_dir, work_dir=folder.uri)
+    result = {row["record_id"]: row for row in rows_of(published)}
 
     telemetry = read_rows(data_dir, "vehicle_telemetry")
     assert len(result) == len(telemetry)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import re
 
 import pytest
 
@@ -22,7 +23,7 @@ from fleetsignals.plans import (
     tuning,
     tuning_sql,
 )
-from tests.support.rows import assert_same_rows, run_sql
+from tests.support.rows import assert_same_rows, plan_of, run_sql
 
 SQL_OF_JOB = {
     ingest.telemetry_dedup_stream: ingest_sql.FIRST_ARRIVALS,
@@ -46,6 +47,7 @@ SQL_OF_JOB = {
     tuning.late_readings_audit: tuning_sql.LATE_READINGS,
     triage.crash_enrich_stream: triage_sql.CRASH_ALERTS,
     triage.engine_enrich_stream: triage_sql.ENGINE_ALERTS,
+    triage.engine_alerts_in_sql: triage_sql.ENGINE_ALERTS,
     triage.triage_retries: triage_sql.RETRY_OUTCOMES,
     crashes.crash_incidents: crashes_sql.INCIDENTS,
     crashes.crash_context: crashes_sql.CONTEXT,
@@ -75,4 +77,5 @@ def test_job_matches_its_sql(spark, data_dir, job):
     result = job(spark, data_dir, **options)
     assert expected, "the data should give the job something to find"
     assert result.columns == list(expected[0])
+    assert not re.search("CartesianProduct|NestedLoopJoin", plan_of(result))
     assert_same_rows(result, expected)

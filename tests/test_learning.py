@@ -115,7 +115,7 @@ def test_test_labels_change_no_score(spark, sample_dir, tmp_path):
 def test_training_on_one_label_scores_one_half(spark, tmp_path):
     review = {"review_id": 1, "vehicle_id": "V1", "occurred_at": at(0), "reviewed_at": at(0), "confirmed": True}
     data_dir = write_tables(tmp_path, vehicle_telemetry=[reading(0, 80), reading(1000, 0)], crash_reviews=[review])
-    assert [(row.split, row.score) for row in learning.crash_confirm_model(spark, data_dir).collect()] == [("train", 0.5)]
+    assert learning.crash_confirm_model(spark, data_dir).select("split", "score").collect() == [("train", 0.5)]
 
 
 def complete_readings(data_dir, sensors):
@@ -165,13 +165,14 @@ def test_a_singular_covariance_gives_no_scores(spark, flaw):
     values[:, 1] = {"constant feature": 0.1, "collinear features": 33 * values[:, 0] + 800}.get(flaw, values[:, 1])
     windows = pd.DataFrame(values, columns=ANOMALY_FEATURES).assign(vehicle_id="V1", window_start=at(0), readings=2)
     windows = spark.createDataFrame(windows)
-    assert {(row.score, row.unusual) for row in NormalBehaviour.fit(windows).score(windows).collect()} == {(None, False)}
+    scored = NormalBehaviour.fit(windows).score(windows)
+    assert {(row.score, row.unusual) for row in scored.collect()} == {(None, False)}
 
 
 def test_operating_modes_are_a_good_clustering_numbered_by_speed(spark, sample_dir):
     sensors = ["speed_kmph", "engine_load_pct", "throttle_pct"]
     means = complete_readings(sample_dir, sensors).groupby(["vehicle_id", "window_start"])[sensors].mean()
-    windows = pd.DataFrame(rows_of(learning.operating_modes(spark, sample_dir))).sort_values(["vehicle_id", "window_start"])
+    windows = pd.DataFrame(rows_of(learning.operating_modes(spark, sample_dir).orderBy("vehicle_id", "window_start")))
     features = windows[list(MODE_FEATURES)]
     np.testing.assert_allclose(features, means)
 

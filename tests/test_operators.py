@@ -6,6 +6,7 @@ import math
 import random
 import statistics
 from collections import Counter
+from dataclasses import replace
 from datetime import timedelta
 from fractions import Fraction
 from itertools import combinations
@@ -30,7 +31,7 @@ from fleetsignals.operators.throttle import with_last_passed
 from fleetsignals.operators.timeline import Timeline, total
 from fleetsignals.plans import fleet, health
 from fleetsignals.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, struct
-from fleetsignals.session import session_defaults
+from fleetsignals.session import session_settings
 from tests.support import brute_force
 from tests.support.rows import assert_same_rows, at, frame, read_rows, rows_of
 
@@ -141,6 +142,20 @@ def test_runs(spark, rows, max_gap, same, length):
     assert_same_rows(find_runs(frame(spark, rows, ROWS), TIMELINE, rule, measures, {"first_id": "id"}), expected)
 
 
+def test_a_clock_that_stands_still_is_cut_by_row_count(spark, monkeypatch):
+    monkeypatch.setattr("fleetsignals.operators.timeline.MAX_SLICE_ROWS", 40)
+    rows = [{"key": "aab"[n % 3], "time": at(n // 250), "id": n, "value": n // 50} for n in range(300)]
+    table, guarded = frame(spark, rows, ROWS), replace(TIMELINE, may_crowd=True)
+    assert guarded.sliced(table).groupBy(*guarded.cell).count().where("count > 40").isEmpty()
+    operators = [
+        lambda timeline: with_previous(table, timeline, {"prev_id": "id"}, timedelta(seconds=1)),
+        lambda timeline: with_running(table, timeline, {"so_far": total(F.col("value"))}),
+        lambda timeline: find_runs(table, timeline, RunRule(same=("value",)), {}, {"first_id": "id"}),
+    ]
+    for operator in operators:
+        assert_same_rows(operator(guarded), operator(TIMELINE))
+
+
 @few_examples
 @given(rows=timelines(), quiet_time=spans)
 def test_throttling(spark, rows, quiet_time):
@@ -151,7 +166,7 @@ def test_throttling(spark, rows, quiet_time):
         if last is None or row["time"] - last["time"] >= quiet_time or (row["value"] or 0) > (last["value"] or 0):
             last_passed[row["key"]] = row
     result = with_last_passed(frame(spark, rows, ROWS), TIMELINE, F.coalesce("value", F.lit(0)), quiet_time)
-    with session_defaults(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         assert_same_rows(result.select("id", F.col("last_passed.id").alias("last_id")), expected)
 
 
@@ -179,7 +194,7 @@ def least_reachable(nodes, edges):
 def test_components_of_long_chains_and_hubs_spread_over_many_batches(spark):
     nodes = random.Random(2).sample(range(1000), 1000)
     edges = [*zip(nodes[:599], nodes[1:600]), *((max(nodes[600:]), node) for node in nodes[600:900])]
-    with session_defaults(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         result = with_component(spark.range(1000), "id", spark.createDataFrame(edges, "a long, b long"))
     assert dict(result.collect()) == least_reachable(nodes, edges)
 

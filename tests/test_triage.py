@@ -18,7 +18,7 @@ from fleetsignals.detection.crash import detect_crashes
 from fleetsignals.detection.signals import CRASH
 from fleetsignals.functions.numbers import shortest_text
 from fleetsignals.plans import detection_sql, triage
-from fleetsignals.session import session_defaults
+from fleetsignals.session import session_settings
 from fleetsignals.sources.tables import read_stored
 from fleetsignals.triage import hosted
 from fleetsignals.triage.agent import Agent, judge_signals, register_agent, run_agent
@@ -40,7 +40,8 @@ class Scripted(Model):
             calls[request.prompt] += 1
             if request.prompt == "always fail" or (request.prompt == "fail twice" and calls[request.prompt] <= 2):
                 raise TimeoutError
-            return {"return nothing": None, "return half a character": "\ud800"}.get(request.prompt, "|".join(request[:3]))
+            odd_answers = {"return nothing": None, "return half a character": "\ud800"}
+            return odd_answers.get(request.prompt, "|".join(request[:3]))
 
         return answer
 
@@ -65,7 +66,8 @@ class OfflineChat(hosted.ChatCompletionsModel):
 
 
 def canned_chat_service(url, headers, body, timeout_s):
-    verdict = {"severity": "high", "explanation": json.loads(body)["messages"][1]["content"], "recommended_action": "go"}
+    prompt = json.loads(body)["messages"][1]["content"]
+    verdict = {"severity": "high", "explanation": prompt, "recommended_action": "go"}
     return json.dumps({"choices": [{"message": {"content": json.dumps(verdict)}}]}).encode()
 
 
@@ -170,7 +172,7 @@ def test_hosted_triage_stores_a_verdict_for_every_signal(spark, awkward_dir, job
 def test_hosted_triage_takes_its_model_from_the_session(spark, sample_dir):
     assert {row.model for row in triage.crash_triage_hosted_model(spark, sample_dir).collect()} == {"stand_in"}
     misspelled = {"spark.fleetsignals.model.provider": "bedrok"}
-    with session_defaults(spark, misspelled), pytest.raises(ValueError, match="bedrok"):
+    with session_settings(spark, misspelled), pytest.raises(ValueError, match="bedrok"):
         triage.crash_triage_hosted_model(spark, sample_dir)
 
 
@@ -204,8 +206,10 @@ def test_bedrock_requests(monkeypatch):
         monkeypatch.setenv(variable, "made-up")
     settings = {"provider": "bedrock", "region": "eu-west-1", "model_id": "vendor.model-v1:0"}
     answer, url, headers, body, _ = call_once(settings, {"output": {"message": {"content": [{"text": "a crash"}]}}})
-    assert (answer, url) == ("a crash", "https://bedrock-runtime.eu-west-1.amazonaws.com/model/vendor.model-v1%3A0/converse")
-    assert body == {"system": [{"text": "be brief"}], "messages": [{"role": "user", "content": [{"text": "what happened?"}]}]}
+    assert answer == "a crash"
+    assert url == "https://bedrock-runtime.eu-west-1.amazonaws.com/model/vendor.model-v1%3A0/converse"
+    assert body["system"] == [{"text": "be brief"}]
+    assert body["messages"] == [{"role": "user", "content": [{"text": "what happened?"}]}]
     assert "SignedHeaders=host;x-amz-date;x-amz-security-token," in headers["Authorization"]
 
 
@@ -226,8 +230,11 @@ def test_a_key_is_never_sent_in_the_clear_and_never_assumed(monkeypatch):
 
 
 def test_review_sample_draws_ten_of_each_stratum(spark, data_dir):
-    signals = [(r["reason"], r["vehicle_id"], r["signal_time"], r["record_id"]) for r in run_sql(detection_sql.CRASH_HISTORY, data_dir)]
-    signals += [(r["reason"], r["vehicle_id"], r["window_end"], None) for r in run_sql(detection_sql.ENGINE_SIGNALS, data_dir)]
+    sql = f"""
+        SELECT reason, vehicle_id, signal_time, record_id FROM ({detection_sql.CRASH_HISTORY})
+        UNION ALL SELECT reason, vehicle_id, window_end, NULL FROM ({detection_sql.ENGINE_SIGNALS})
+    """
+    signals = [tuple(row.values()) for row in run_sql(sql, data_dir)]
     sizes = Counter((time.date(), reason) for reason, _, time, _ in signals)
 
     sample = rows_of(triage.signal_review_sample(spark, data_dir))
