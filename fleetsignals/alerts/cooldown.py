@@ -36,7 +36,8 @@ def decide(alerts: DataFrame, quiet_time: timedelta = QUIET_TIME) -> DataFrame:
     Alerts of unknown vehicles have nothing in common, so all of them notify.
     """
     timeline = Timeline(keys=("vehicle_id", "kind"), slice=_QUIET_TIMES_PER_SLICE * quiet_time)
-    rank, last_sent = F.array_position(F.lit(list(SEVERITIES)), F.col("severity")), F.col(LAST_PASSED)
+    rank = F.array_position(F.lit(list(SEVERITIES)), F.col("severity"))
+    last_sent = F.col(LAST_PASSED)
     is_quiet_time = F.unix_micros("ingest_time") - last_sent["time"] < micros(quiet_time)
     is_held_back = is_quiet_time & (F.col("vehicle_id") != UNKNOWN)
     decision = F.when(is_held_back & (rank > last_sent["rank"]), ESCALATE).when(is_held_back, SUPPRESS)

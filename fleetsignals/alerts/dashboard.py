@@ -23,9 +23,9 @@ GRACE = HOUR
 def hourly_alert_counts(records: DataFrame) -> DataFrame:
     """The dashboard's rows for a stream of alert records, to be written in update mode.
 
-    Streams have no distinct count. So each alert states two facts, "this record was seen" and "this vehicle
-    was seen"; one deduplication keeps the first statement of each, and a plain count adds them up. No set
-    of ids is ever held in one row.
+    Streams have no distinct count. So each alert states two facts, "this record was seen" and "this vehicle was seen";
+    one deduplication keeps the first statement of each, and a plain count adds them up. No set of ids is ever held in
+    one row.
     """
     level = (
         F.when(F.col("unparseable"), "UNPARSEABLE")

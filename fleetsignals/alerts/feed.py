@@ -31,9 +31,9 @@ def kind_of_topic() -> Column:
 def parse_alerts(records: DataFrame) -> DataFrame:
     """Read records of the alert topics without filling in any default.
 
-    ``vehicle_id`` and ``alert_time`` are null unless they are readable. ``answer`` is the JSON value of the
-    field ``alert_json``, and ``verdict`` is the same, but parsed once more if it is a string. A record that
-    is not one JSON object is ``unparseable`` and keeps its bytes.
+    ``vehicle_id`` and ``alert_time`` are null unless they are readable. ``answer`` is the JSON value of the field
+    ``alert_json``, and ``verdict`` is the same, but parsed once more if it is a string. A record that is not one JSON
+    object is ``unparseable`` and keeps its bytes.
     """
     alert = F.col("alert")
     is_crash = kind_of_topic() == CRASH.name

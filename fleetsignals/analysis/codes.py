@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetsignals.detection.engine import EngineRule, window_statistics
-from fleetsignals.functions.codes import clean_codes, codes_of_group
-from fleetsignals.functions.times import utc_date
+from fleetsignals.functions.codes import clean_codes
+from fleetsignals.functions.times import DAY, floor_time
 from fleetsignals.operators.itemsets import ITEM_COLUMNS, frequent_pairs_and_triples
 from fleetsignals.operators.previous import with_previous
 from fleetsignals.operators.runs import RunRule, find_runs
@@ -45,31 +46,41 @@ def code_episodes(telemetry: DataFrame) -> DataFrame:
     return runs.select("first_record_id", "code", "vehicle_id", first_seen, *measures)
 
 
+def codes_per_period(telemetry: DataFrame, period: timedelta, name: str) -> DataFrame:
+    """Each known vehicle's distinct codes in each epoch-aligned ``period``, whose start is the column ``name``."""
+    return (
+        telemetry.where(F.isnotnull("vehicle_id") & (F.size("dtc_codes") > 0))
+        .withColumn(name, floor_time("ingest_time", period))
+        .select("vehicle_id", name, F.explode(clean_codes("dtc_codes")).alias("code"))
+        .distinct()
+    )
+
+
 def code_signal_lift(telemetry: DataFrame, rule: EngineRule = EngineRule()) -> DataFrame:
     """For each code, how much more often than usual the windows that carry it are unstable."""
-    codes = codes_of_group("dtc_codes").alias("codes")
-    windows = window_statistics(telemetry.dropna(subset="vehicle_id"), rule, aggregates=[codes])
-    # Every window also counts under a null code, which gives the rate of all windows in the same pass.
-    rates = materialize(
-        windows.withColumn("code", F.explode(F.array_append("codes", F.lit(None).cast("string"))))
+    rule.require_fixed_windows()
+    window = ["vehicle_id", "window_start"]
+    statistics = window_statistics(telemetry.dropna(subset="vehicle_id"), rule)
+    windows = materialize(statistics.select(*window, rule.is_unstable().alias("is_unstable")))
+    usual_rate = windows.select(F.avg(F.col("is_unstable").cast("int"))).scalar()
+    return (
+        codes_per_period(telemetry, rule.window, "window_start")
+        .join(windows.where("is_unstable"), window, "left")
         .groupBy("code")
         .agg(
             F.count("*").alias("windows"),
-            F.count_if(rule.is_unstable()).alias("unstable_windows"),
+            F.count("is_unstable").alias("unstable_windows"),
             F.count_distinct("vehicle_id").alias("vehicles"),
         )
         .withColumn("unstable_rate", F.col("unstable_windows") / F.col("windows"))
+        .withColumn("lift", F.try_divide("unstable_rate", usual_rate))
     )
-    usual_rate = rates.where(F.isnull("code")).select("unstable_rate").scalar()
-    return rates.where(F.isnotnull("code")).withColumn("lift", F.try_divide("unstable_rate", usual_rate))
 
 
 def frequent_code_sets(
     telemetry: DataFrame, min_support: Fraction = Fraction(2, 100), min_baskets: int = 2
 ) -> DataFrame:
     """The pairs and triples of codes that often appear on one vehicle on one day."""
-    mentions = telemetry.where(F.isnotnull("vehicle_id") & (F.size("dtc_codes") > 0)).select(
-        "vehicle_id", utc_date("ingest_time").alias("day"), F.explode(clean_codes("dtc_codes")).alias("code")
-    )
+    mentions = codes_per_period(telemetry, DAY, "day")
     sets = frequent_pairs_and_triples(mentions, ("vehicle_id", "day"), "code", min_support, min_baskets)
     return sets.withColumnsRenamed(dict(zip(ITEM_COLUMNS, ("code_a", "code_b", "code_c"))))

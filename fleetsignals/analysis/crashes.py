@@ -51,12 +51,11 @@ def blind_spots(
 ) -> DataFrame:
     """Violent readings that raise no signal, with the ``cause``.
 
-    It is ``first_reading`` or ``after_gap`` if the reading lacks a close predecessor, and ``split_drop`` if
-    the speed fell over several readings within ``drop_span``. A drop across more than ``max_drop_gap`` is
-    ordinary braking.
+    It is ``first_reading`` or ``after_gap`` if the reading lacks a close predecessor, and ``split_drop`` if the speed
+    fell over several readings within ``drop_span``. A drop across more than ``max_drop_gap`` is ordinary braking.
 
-    One pass over the readings looks a few seconds back. Only the violent readings and the last of each slice go on
-    to a second pass, in which a reading after a long silence finds its predecessor.
+    One pass over the readings looks a few seconds back. Only the violent readings and the last of each slice go on to a
+    second pass, in which a reading after a long silence finds its predecessor.
     """
     timeline, speed = Timeline(), F.col("speed_kmph")
     reach = max(rule.max_gap, drop_span, max_drop_gap)
@@ -65,7 +64,8 @@ def blind_spots(
         "recent_drop": trailing_max(timeline, speed, drop_span) - speed,
         "ends_slice": timeline.is_last_in_slice(),
     }
-    is_impact, is_split_drop = rule.is_impact(F.col("accel_mag")), rule.is_hard_decel(-F.col("recent_drop"))
+    is_impact = rule.is_impact(F.col("accel_mag"))
+    is_split_drop = rule.is_hard_decel(-F.col("recent_drop"))
     is_violent = is_impact | is_split_drop | rule.is_hard_decel(speed - F.col("near_speed"))
     readings = with_recent(motion(telemetry.dropna(subset="vehicle_id")), timeline, reach, recent)
     notable = materialize(readings.where(is_violent | F.col("ends_slice")))

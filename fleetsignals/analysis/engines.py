@@ -5,29 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetsignals.analysis.codes import codes_per_period
 from fleetsignals.detection.engine import EngineRule, detect_engine_faults
-from fleetsignals.functions.codes import codes_of_group
 from fleetsignals.functions.numbers import finite, is_finite
 from fleetsignals.functions.times import HOUR, shifted
 from fleetsignals.operators.clipping import clip_outliers
 from fleetsignals.operators.runs import RunRule, find_runs
 from fleetsignals.operators.timeline import Timeline, greatest, total, union_of
+from fleetsignals.sources.workspace import materialize
 
 
 def fault_episodes(telemetry: DataFrame, rule: EngineRule = EngineRule()) -> DataFrame:
     """Join each vehicle's adjacent unstable windows into episodes, with their coolant peak and codes.
 
-    The windows carry what an episode needs from their readings, so telemetry is read only once.
+    The windows carry what an episode needs from their readings, so readings are never joined to episodes.
     """
-    if rule.step != rule.window:
-        raise ValueError("episodes need windows that do not overlap")
-    windows = detect_engine_faults(
-        telemetry.dropna(subset="vehicle_id"),
-        rule,
-        rows=F.count("*"),
-        coolant=F.max(finite("coolant_temp_c")),
-        codes=codes_of_group("dtc_codes"),
+    rule.require_fixed_windows()
+    window = ["vehicle_id", "window_start"]
+    signals = detect_engine_faults(
+        telemetry.dropna(subset="vehicle_id"), rule, rows=F.count("*"), coolant=F.max(finite("coolant_temp_c"))
     )
+    signals = materialize(signals)
+    codes = codes_per_period(telemetry, rule.window, "window_start").join(signals, window, "left_semi")
+    windows = signals.join(codes.groupBy(*window).agg(F.collect_list("code").alias("codes")), window, "left")
     measures = {
         "peak_stddev": greatest(F.col("stddev_load")),
         "peak_range": greatest(F.col("load_range")),

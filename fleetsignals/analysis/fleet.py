@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from fleetsignals.detection.crash import PREVIOUS_SPEED, CrashRule, motion
 from fleetsignals.detection.engine import EngineRule, window_statistics
 from fleetsignals.detection.signals import CRASH, ENGINE
 from fleetsignals.functions.numbers import finite
-from fleetsignals.functions.times import HOUR, MINUTE, floor_time, micros, micros_between, on_utc_day, utc_date
+from fleetsignals.functions.times import DAY, HOUR, MINUTE, floor_time, micros, micros_between, on_utc_day, utc_date
 from fleetsignals.operators.components import with_component
 from fleetsignals.operators.previous import PREV_TIME, with_previous
 from fleetsignals.operators.timeline import Timeline, greatest, least, merged, tally, total
@@ -31,10 +31,11 @@ def daily_summary(
 ) -> DataFrame:
     """Distance, engine and battery figures and signal counts per vehicle, for each day or for ``day``.
 
-    One shuffle of the readings serves the distance and both detectors: pairs are summed up into engine
-    windows, and windows into days.
+    One shuffle of the readings serves the distance and both detectors: pairs are summed up into engine windows, and
+    windows into days.
     """
-    if engine_rule.step != engine_rule.window or timedelta(days=1) % engine_rule.window:
+    engine_rule.require_fixed_windows()
+    if DAY % engine_rule.window:
         raise ValueError("a daily summary needs windows that tile a day")
     look_back = max(MAX_DRIVING_GAP, crash_rule.max_gap)
     if day is not None:
@@ -45,7 +46,8 @@ def daily_summary(
     if day is not None:
         pairs = pairs.where(on_utc_day("ingest_time", day))
 
-    speed, gap = F.col("speed_kmph"), micros_between(PREV_TIME, "ingest_time")
+    speed = F.col("speed_kmph")
+    gap = micros_between(PREV_TIME, "ingest_time")
     is_driving = (speed > 0) & (gap <= micros(MAX_DRIVING_GAP))
     measures = {
         "distance_km": total(F.when(is_driving, speed * gap / micros(HOUR)).otherwise(0.0)),
@@ -101,8 +103,8 @@ def risk_ranking(signals: DataFrame, telemetry: DataFrame, days: int = 7, places
 def hourly_vehicle_sketches(telemetry: DataFrame) -> DataFrame:
     """For each hour, its number of readings and a mergeable ``sketch`` of its vehicles.
 
-    A theta sketch keeps the smallest hashes of the ids, so it depends on neither their order nor repeats.
-    Ids are hashed first, because the sketch would skip the empty string.
+    A theta sketch keeps the smallest hashes of the ids, so it depends on neither their order nor repeats. Ids are
+    hashed first, because the sketch would skip the empty string.
     """
     vehicle = F.when(F.isnotnull("vehicle_id"), F.xxhash64("vehicle_id"))
     return telemetry.groupBy(floor_time("ingest_time", HOUR).alias("hour_start")).agg(

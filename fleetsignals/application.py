@@ -42,9 +42,9 @@ _EVENT_POSITION = ("request_id", "pos")
 class AppConfig:
     """Everything that sets up the application.
 
-    ``work_dir`` holds its tables and checkpoints, and a new start in the same folder resumes. Topics are in
-    ``kafka`` if that is given, and otherwise folders under ``work_dir/topics``. With ``publish``, signals and alerts
-    go out on topics too. Without ``atomic_requests``, the good events of a faulty request are taken.
+    ``work_dir`` holds its tables and checkpoints, and a new start in the same folder resumes. Topics are in ``kafka``
+    if that is given, and otherwise folders under ``work_dir/topics``. With ``publish``, signals and alerts go out on
+    topics too. Without ``atomic_requests``, the good events of a faulty request are taken.
     """
 
     work_dir: str | None = None

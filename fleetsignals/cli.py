@@ -17,9 +17,11 @@ from fleetsignals.application import TOPICS_FOLDER, AppConfig, Application
 from fleetsignals.plans import alerts, crashes, detection, fleet, health, ingest, learning, triage, tuning
 from fleetsignals.session import build_session
 from fleetsignals.sources.paths import SharedPath
-from fleetsignals.streaming.pipeline import Pipeline
+from fleetsignals.streaming.modes import Follow
+from fleetsignals.streaming.replay import Replay
 
 JOB_MODULES = (ingest, detection, tuning, triage, alerts, crashes, health, fleet, learning)
+STREAM_MODES = {"replay": Replay(), "follow": Follow(), "once": Follow(once=True)}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -49,7 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run one job over stored tables")
     run.add_argument("job", choices=jobs(), metavar="JOB")
     run.add_argument("--config", type=Path, help="JSON file whose rules, clock, model and Kafka cluster apply")
-    run.add_argument("--deliveries", type=int, help="number of steps in which a streaming job replays its input")
+    run.add_argument("--mode", choices=STREAM_MODES, help="how a streaming job reads its input; replay by default")
     run.add_argument("--day", type=date.fromisoformat, help="the one UTC day that a daily job recomputes")
     run.set_defaults(command=_run)
 
@@ -65,11 +67,11 @@ def _parser() -> argparse.ArgumentParser:
     live = commands.add_parser("live", help="run the application continuously")
     live.set_defaults(command=_live)
 
-    follow = commands.add_parser("follow", help="follow the alert topics from the newest alert on")
-    follow.add_argument("--reader", default="default", help="name under which the reader keeps its position")
-    follow.set_defaults(command=_follow)
+    subscribe = commands.add_parser("subscribe", help="read the alert topics from the newest alert on")
+    subscribe.add_argument("--reader", default="default", help="name under which the reader keeps its position")
+    subscribe.set_defaults(command=_subscribe)
 
-    for command in (live, follow):
+    for command in (live, subscribe):
         command.add_argument("config", type=Path, help="JSON file that configures the application")
         command.add_argument("--once", action="store_true", help="process what has arrived, then stop")
     return parser
@@ -83,8 +85,8 @@ def _list(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> Non
 def _run(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None:
     job = jobs()[arguments.job]
     parameters = inspect.signature(job).parameters
-    options = {name: getattr(arguments, name) for name in ("work_dir", "deliveries", "day")}
-    options = {name: value for name, value in options.items() if value is not None}
+    given = {"work_dir": arguments.work_dir, "day": arguments.day, "mode": STREAM_MODES.get(arguments.mode)}
+    options = {name: value for name, value in given.items() if value is not None}
     for name in options.keys() - parameters.keys():
         parser.error(f"{arguments.job} takes no --{name.replace('_', '-')}")
     if arguments.config is not None:
@@ -103,23 +105,15 @@ def _sql(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None
 
 def _live(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None:
     config = _read_resumable_config(parser, arguments.config)
-    _keep_running(Application(build_session(), config).pipeline, arguments.once)
+    Application(build_session(), config).pipeline.run(arguments.once)
 
 
-def _follow(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None:
+def _subscribe(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None:
     config = _read_resumable_config(parser, arguments.config)
     folder = SharedPath(build_session(), config.work_dir)
     reader = FeedReader(folder / "readers" / arguments.reader, read_alert_topics(folder / TOPICS_FOLDER, config.kafka))
     print(f"Delivering alerts to {reader.feed.path.uri}")
-    _keep_running(reader.next_run(), arguments.once)
-
-
-def _keep_running(pipeline: Pipeline, once: bool) -> None:
-    if once:
-        pipeline.drain()
-    else:
-        pipeline.start()
-        pipeline.wait()
+    reader.next_run().run(arguments.once)
 
 
 def _read_resumable_config(parser: argparse.ArgumentParser, path: Path) -> AppConfig:

@@ -37,16 +37,15 @@ _STRETCH = ["vehicle_id", "stretch"]
 class SignalBackfill:
     """A history of readings and a table of signals that always equals detection over that history.
 
-    A reading can change only the signals within seconds of it. So a load detects again just the stretches,
-    of about a minute of one vehicle, that it touches. It reads only their days of the history and rewrites
-    only their days of the signals.
+    A reading can change only the signals within seconds of it. So a load detects again just the stretches, of about a
+    minute of one vehicle, that it touches. It reads only their days of the history and rewrites only their days of the
+    signals.
     """
 
     def __init__(
         self, folder: SharedPath, crash_rule: CrashRule = CrashRule(), engine_rule: EngineRule = EngineRule()
     ) -> None:
-        if engine_rule.step != engine_rule.window:
-            raise ValueError("backfill needs windows that do not overlap")
+        engine_rule.require_fixed_windows()
         self._crash_rule = crash_rule
         self._engine_rule = engine_rule
         self._stretch = engine_rule.window * math.ceil(max(MINUTE, crash_rule.max_gap) / engine_rule.window)

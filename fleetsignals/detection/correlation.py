@@ -28,9 +28,8 @@ def with_preceding_engine_signals(
 ) -> DataFrame:
     """Each crash signal with every engine signal of its vehicle that ended at most ``lookback`` before.
 
-    A crash signal that nothing precedes appears once, with nulls. Both inputs are tables or both streams.
-    The join key includes a period of time, so a crash meets only the few windows of two such periods,
-    however busy its vehicle is.
+    A crash signal that nothing precedes appears once, with nulls. Both inputs are tables or both streams. The join key
+    includes a period of time, so a crash meets only the few windows of two such periods, however busy its vehicle is.
     """
     crashes = clock.on("signal_time").timed(crashes.select(*_CRASH_COLUMNS).dropna(subset="vehicle_id"))
     faults = faults.select(F.col("vehicle_id").alias("faulty_id"), "window_end", "stddev_load", "load_range")
@@ -61,9 +60,9 @@ def silent_after_crash(
 ) -> DataFrame:
     """The crash signals of a stream after which the vehicle sends nothing from settling time to deadline.
 
-    The first aggregation reduces each few seconds of a vehicle to its signals and to when it was first and
-    last heard. The second looks at those summaries over a deadline's length and closes by the watermark, so
-    an escalation never waits for the silent vehicle.
+    The first aggregation reduces each few seconds of a vehicle to its signals and to when it was first and last heard.
+    The second looks at those summaries over a deadline's length and closes by the watermark, so an escalation never
+    waits for the silent vehicle.
     """
     slice_length = max(STREAM_SLICE, rule.max_gap)
     if deadline < SETTLING_TIME + slice_length:

@@ -40,6 +40,11 @@ class EngineRule:
         """The time from one window's start to the next."""
         return self.window if self.slide is None else self.slide
 
+    def require_fixed_windows(self) -> None:
+        """Refuse overlapping windows, for work in which each reading must lie in exactly one."""
+        if self.step != self.window:
+            raise ValueError("this needs windows that do not overlap; leave out slide")
+
     def exceeds_stddev(self) -> Column:
         """Whether a window's ``stddev_load`` is too high."""
         return F.lit(False) if self.max_stddev is None else F.col("stddev_load") > self.max_stddev

@@ -1,8 +1,8 @@
 """Detection on the devices' own clocks.
 
-Spark keeps one watermark for the whole stream, so a single device whose clock runs ahead would make every
-other vehicle late. Each reading is therefore judged against its own ``ingest_time`` first. What is set aside
-then depends on neither other vehicles nor batch boundaries, and Spark's watermark drops nothing more.
+Spark keeps one watermark for the whole stream, so a single device whose clock runs ahead would make every other vehicle
+late. Each reading is therefore judged against its own ``ingest_time`` first. What is set aside then depends on neither
+other vehicles nor batch boundaries, and Spark's watermark drops nothing more.
 """
 
 from __future__ import annotations

@@ -37,9 +37,7 @@ class SignalKind:
         return f"{self.name.lower()}_alerts"
 
 
-CRASH = SignalKind(
-    "CRASH", "signal_time", ("speed_delta", "accel_mag"), schemas.CRASH_SIGNALS, schemas.CRASH_ALERTS
-)
+CRASH = SignalKind("CRASH", "signal_time", ("speed_delta", "accel_mag"), schemas.CRASH_SIGNALS, schemas.CRASH_ALERTS)
 ENGINE = SignalKind(
     "ENGINE",
     "window_end",

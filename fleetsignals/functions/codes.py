@@ -10,8 +10,3 @@ def clean_codes(codes: Column | str) -> Column:
     """The sorted distinct codes of a list, trimmed and upper-cased, without null or empty ones."""
     spelled = F.transform(codes, lambda code: F.upper(F.trim(code)))
     return F.sort_array(F.array_distinct(F.filter(spelled, lambda code: code != "")))
-
-
-def codes_of_group(codes: str) -> Column:
-    """Aggregate: the clean codes found in any of a group's lists. Equal lists are held once."""
-    return clean_codes(F.flatten(F.collect_set(F.when(F.size(codes) > 0, F.col(codes)))))

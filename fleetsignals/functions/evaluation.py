@@ -16,7 +16,7 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that later filters and projections read instead of recomputing.
 
-    The optimizer copies a plain column's definition into each filter that it pushes down, which would
-    parse a JSON document once per filter. It pushes nothing through a generator.
+    The optimizer copies a plain column's definition into each filter that it pushes down, which would parse a JSON
+    document once per filter. It pushes nothing through a generator.
     """
     return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))

@@ -1,7 +1,7 @@
 """Strict JSON reading and writing.
 
-``from_json`` reads ``7`` as a string and cannot tell a null field from a missing one, so documents are read
-as variants and each value is converted only if it has the right JSON type.
+``from_json`` reads ``7`` as a string and cannot tell a null field from a missing one, so documents are read as variants
+and each value is converted only if it has the right JSON type.
 """
 
 from __future__ import annotations
@@ -46,9 +46,9 @@ def utf8_text(data: Column) -> Column:
 def parse_strict(text: Column, shape: DataType = ANY_VALUE) -> Column:
     """Parse text that is exactly one JSON value of the given shape; anything else gives null.
 
-    Spark's parser refuses bare NaN and repeated keys, but stops after the first value and ignores the
-    rest. So the text is parsed as the head of a two-element array, closed by the text's own hash: the hash
-    is in second place only if the text held one value and nothing more.
+    Spark's parser refuses bare NaN and repeated keys, but stops after the first value and ignores the rest. So the text
+    is parsed as the head of a two-element array, closed by the text's own hash: the hash is in second place only if the
+    text held one value and nothing more.
     """
     seal = F.xxhash64(text).cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
@@ -109,9 +109,7 @@ def as_number(value: Column, kind: DataType) -> Column:
     return F.when(~F.is_variant_null(value), parse_number(F.to_json(value), kind))
 
 
-def as_type(
-    value: Column, kind: DataType, number: Callable[[Column, DataType], Column] = as_number
-) -> Column:
+def as_type(value: Column, kind: DataType, number: Callable[[Column, DataType], Column] = as_number) -> Column:
     """Convert a value of shape ``untyped(kind)``; a leaf of the wrong JSON type or size becomes null."""
     match kind:
         case StructType():
@@ -135,9 +133,7 @@ def fields_other_than(fields: Column, names: Sequence[str]) -> Column:
     return F.map_filter(fields, lambda name, _: ~name.isin(*names))
 
 
-def write_object(
-    fields: Column, extras: Column | None = None, time_format: str = MILLISECOND_FORMAT
-) -> Column:
+def write_object(fields: Column, extras: Column | None = None, time_format: str = MILLISECOND_FORMAT) -> Column:
     """A struct as a JSON object with its nulls written out, followed by the entries of the map ``extras``."""
     text = F.to_json(fields, {"ignoreNullFields": "false", "timestampFormat": time_format, "timeZone": "UTC"})
     if extras is None:

@@ -31,10 +31,10 @@ def magnitude(vector: Column) -> Column:
 def steady_stddev(value: Column) -> Column:
     """Aggregate: a sample standard deviation that is safe to compare with a threshold.
 
-    The last bit of ``stddev_samp`` depends on the order in which rows and partial results meet, which
-    decides whether a group lying exactly on a threshold passes it. Sensors report at most two decimals,
-    so their values are summed as whole hundredths, without any rounding. Groups that hold other values, or
-    too many, fall back to ``stddev_samp``. Equal values always give exactly 0.
+    The last bit of ``stddev_samp`` depends on the order in which rows and partial results meet, which decides whether a
+    group lying exactly on a threshold passes it. Sensors report at most two decimals, so their values are summed as
+    whole hundredths, without any rounding. Groups that hold other values, or too many, fall back to ``stddev_samp``.
+    Equal values always give exactly 0.
     """
     count, total, squares = _sums_in_steps(value)
     variance = F.try_divide(count * squares - total * total, count * (count - 1) * _STEPS_PER_UNIT**2)
@@ -58,14 +58,15 @@ def steady_mean(value: Column) -> Column:
 def shortest_text(value: Column) -> Column:
     """The shortest decimal that reads back as the same double, like ``-55.0``, ``1.5E-4`` or ``2.0E7``.
 
-    A cast gives this for plain notation. In scientific notation Java before version 19 may print surplus
-    digits, so there the precisions are tried in turn. Rounding up is tried before the longest, because the
-    decimals that read back as a power of two reach further above it than below.
+    A cast gives this for plain notation. In scientific notation Java before version 19 may print surplus digits, so
+    there the precisions are tried in turn. Rounding up is tried before the longest, because the decimals that read back
+    as a power of two reach further above it than below.
     """
     text, size = value.cast("string"), F.abs(value)
     rounded = F.transform(F.sequence(F.lit(1), F.lit(15)), lambda n: F.printf(F.format_string("%%.%dE", n), size))
     longest = F.format_string("%.16E", size)
-    mantissa, exponent = F.substring_index(longest, "E", 1), F.substring_index(longest, "E", -1)
+    mantissa = F.substring_index(longest, "E", 1)
+    exponent = F.substring_index(longest, "E", -1)
     rounded_up = F.concat_ws("E", F.ceil(mantissa.cast("decimal(17,16)"), 15), exponent)
     spellings = F.concat(rounded, F.array(rounded_up, longest))
     shortest = F.get(F.filter(spellings, lambda spelling: spelling.cast("double") == size), 0)

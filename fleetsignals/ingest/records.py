@@ -26,8 +26,8 @@ def decoded_schema(fields: Collection[str] = tuple(EVENT.names)) -> StructType:
 def decode(records: DataFrame, schema: StructType = EVENT) -> DataFrame:
     """Add each record's value as the struct ``payload``, which is null unless it is one valid JSON object.
 
-    A field that is absent, of the wrong JSON type or too large for its column is null. Only unreadable
-    records keep their bytes.
+    A field that is absent, of the wrong JSON type or too large for its column is null. Only unreadable records keep
+    their bytes.
     """
     fields = json.parse_strict(json.utf8_text(F.col("record_value")), json.untyped(schema))
     payload = F.col("payload")
@@ -63,8 +63,8 @@ def decoding_stage(records: DataFrame, telemetry: AppendTable, quarantine: Appen
 def encode(telemetry: DataFrame) -> DataFrame:
     """Stored telemetry as records keyed by vehicle.
 
-    Every declared field is written, nulls included, and numbers that JSON cannot hold become null. The
-    fields in ``extras`` rejoin the top level unless they would shadow a declared one.
+    Every declared field is written, nulls included, and numbers that JSON cannot hold become null. The fields in
+    ``extras`` rejoin the top level unless they would shadow a declared one.
     """
     event = json.without_non_finite(F.struct(*EVENT.names), EVENT)
     extras = json.fields_other_than(json.parse_strict(F.col("extras"), json.ANY_OBJECT), EVENT.names)

@@ -17,7 +17,6 @@ from fleetsignals.sources.topics import Topic, keyed_record
 from fleetsignals.sources.workspace import cached, materialize
 
 TELEMETRY_TOPIC = "vehicle_telemetry"
-ARRIVAL_ORDER = ("ingest_time", "request_id")
 REFUSED_REQUESTS = struct(REQUESTS, faults=ArrayType(struct(struct(pos=INT), FAULT)))
 
 
@@ -61,8 +60,8 @@ def describe_published(records: DataFrame) -> DataFrame:
 def sort_out_events(checked: DataFrame) -> DataFrame:
     """The checked rows as typed telemetry, with their ``faults`` and an ``outcome``.
 
-    It is ``quarantined`` for a row with faults, whose JSON is kept as ``text``; ``salvaged`` for a good event
-    whose request has a bad one; and otherwise ``accepted``.
+    It is ``quarantined`` for a row with faults, whose JSON is kept as ``text``; ``salvaged`` for a good event whose
+    request has a bad one; and otherwise ``accepted``.
     """
     typed = {name: _with_defaults()[name] for name in EVENT.names}
     typed["event_time"] = parse_instant(typed["event_time"])

@@ -38,8 +38,8 @@ def check_events(requests: DataFrame) -> DataFrame:
     """One row per event of requests whose ``body`` is one JSON event or an array of them.
 
     A row has its request's id and time, the event's ``pos``, its JSON value as ``sent``, its declared fields as
-    ``event`` and an array of ``faults``. A body that is not exactly one JSON object or array gives one row at
-    position -1, and an empty array one faultless row without a position.
+    ``event`` and an array of ``faults``. A body that is not exactly one JSON object or array gives one row at position
+    -1, and an empty array one faultless row without a position.
     """
     document, sent, event = F.col("document"), F.col("sent"), F.col("event")
     single = F.when(document.isNotNull() & F.col("body").rlike(r"\A\s*\{"), F.array(document))
@@ -82,7 +82,8 @@ def list_faults(checked: DataFrame) -> DataFrame:
 
 def receipts(checked: DataFrame, topic: str) -> DataFrame:
     """Tell for each request whether it was accepted and how many of its events went to ``topic``."""
-    is_readable, is_accepted = ~F.bool_or(F.col("pos").eqNullSafe(WHOLE_BODY)), ~F.bool_or(is_faulty())
+    is_readable = ~F.bool_or(F.col("pos").eqNullSafe(WHOLE_BODY))
+    is_accepted = ~F.bool_or(is_faulty())
     events = F.count_if(is_event()).cast("int")
     return checked.groupBy("request_id").agg(
         F.when(is_accepted, "accepted").otherwise("refused").alias("status"),

@@ -1,7 +1,7 @@
 """Training, saving, applying and assessing a classifier on rows with a ``label`` and a ``split``.
 
-The classifier is a regularised logistic regression. It has one optimum and draws no samples, so the same
-training rows give the same model however they are ordered or partitioned.
+The classifier is a regularised logistic regression. It has one optimum and draws no samples, so the same training rows
+give the same model however they are ordered or partitioned.
 """
 
 from __future__ import annotations
@@ -41,8 +41,8 @@ def clipped(value: Column | str, low: float, high: float, missing: float) -> Col
 def with_probability(rows: DataFrame, features: Features, store: ModelStore) -> DataFrame:
     """Add ``score``, the learned probability that the boolean ``label`` is true.
 
-    It is 0.5 if the training rows lack either label. The area under the ROC curve of the test rows is
-    stored with the model.
+    It is 0.5 if the training rows lack either label. The area under the ROC curve of the test rows is stored with the
+    model.
     """
     rows, fit = materialize(rows), store.new_fit()
     train, test = _label_counts(rows)
@@ -62,8 +62,8 @@ def with_probability(rows: DataFrame, features: Features, store: ModelStore) ->
 def with_prediction(rows: DataFrame, features: Features, store: ModelStore) -> DataFrame:
     """Add ``predicted``, the likeliest of the text labels seen in training; null if there are none.
 
-    ``rows`` is read several times. The accuracy on the test rows is stored with the model, beside that of
-    always guessing the commonest training label.
+    ``rows`` is read several times. The accuracy on the test rows is stored with the model, beside that of always
+    guessing the commonest training label.
     """
     fit = store.new_fit()
     train, test = _label_counts(rows)

@@ -20,9 +20,7 @@ from fleetsignals.sources.workspace import materialize
 FEATURE_REACH = timedelta(seconds=10)
 
 
-def score_crash_signals(
-    signals: DataFrame, telemetry: DataFrame, reviews: DataFrame, store: ModelStore
-) -> DataFrame:
+def score_crash_signals(signals: DataFrame, telemetry: DataFrame, reviews: DataFrame, store: ModelStore) -> DataFrame:
     """Each crash signal with its review's ``label``, its ``split`` and its probability of being real."""
     probes = materialize(signals.withColumn("ingest_time", F.col("signal_time")))
     rows = _with_nearby_speeds(probes, telemetry).join(_findings(probes, reviews), "record_id")
@@ -60,7 +58,9 @@ def _with_nearby_speeds(signals: DataFrame, telemetry: DataFrame) -> DataFrame:
 
 def _features() -> Features:
     """After a real crash a vehicle stops or falls silent; after a pothole or a dropout it drives on."""
-    rule, delta, accel = CrashRule(), F.col("speed_delta"), F.col("accel_mag")
+    rule = CrashRule()
+    delta = F.col("speed_delta")
+    accel = F.col("accel_mag")
     mean_after = F.try_divide("speed_total_after", "speeds_after")
     return {
         "speed": clipped("speed_kmph", 0, 150, 50),

@@ -27,12 +27,12 @@ def clip_outliers(
 ) -> DataFrame:
     """Per key: ``total`` values, those ``kept``, the ``passes`` that removed any, ``mean`` and ``stddev``.
 
-    Each pass removes the values more than ``deviations`` sample deviations from the mean, until one removes
-    nothing. Keys are not null and values are finite.
+    Each pass removes the values more than ``deviations`` sample deviations from the mean, until one removes nothing.
+    Keys are not null and values are finite.
 
-    Values are counted first, which leaves a sensor's few distinct values per key however many rows it has.
-    Such a histogram is clipped within one task. Keys with more than ``max_values_in_task`` distinct values
-    are clipped by one distributed aggregation per pass instead.
+    Values are counted first, which leaves a sensor's few distinct values per key however many rows it has. Such a
+    histogram is clipped within one task. Keys with more than ``max_values_in_task`` distinct values are clipped by one
+    distributed aggregation per pass instead.
     """
     if deviations < 1:
         raise ValueError("clipping at less than one deviation could remove every value")
@@ -70,12 +70,15 @@ def _clip_histogram(
 ) -> tuple[int, int, int, float, float | None]:
     total, passes = weights.sum(), 0
     while len(values) > 1:
-        kept, mean = weights.sum(), np.average(values, weights=weights)
+        kept = weights.sum()
+        mean = np.average(values, weights=weights)
         stddev = np.sqrt(np.dot(weights, (values - mean) ** 2) / (kept - 1))
         is_outlier = np.abs(values - mean) > deviations * stddev
         if not is_outlier.any():
             return total, kept, passes, mean, stddev
-        values, weights, passes = values[~is_outlier], weights[~is_outlier], passes + 1
+        values = values[~is_outlier]
+        weights = weights[~is_outlier]
+        passes = passes + 1
     return total, weights[0], passes, values[0], 0.0 if weights[0] > 1 else None
 
 
@@ -84,10 +87,13 @@ def _clip_by_aggregation(histogram: DataFrame, keys: DataFrame, key: str, deviat
     histogram = materialize(histogram.join(keys, key, "left_semi"))
 
     # Sums are taken around the previous mean, which keeps them from cancelling.
-    weight, offset = F.col("weight"), F.col("value") - F.col("mean")
+    weight = F.col("weight")
+    offset = F.col("value") - F.col("mean")
     was_kept = F.col("value").between(F.col("low"), F.col("high"))
     stays = was_kept & (F.abs(offset) <= deviations * F.coalesce("stddev", F.lit(0.0)))
-    kept, drift, is_constant = F.sum(weight), F.sum(weight * offset), F.min("value") == F.max("value")
+    kept = F.sum(weight)
+    drift = F.sum(weight * offset)
+    is_constant = F.min("value") == F.max("value")
     variance = F.try_divide(F.abs(F.sum(weight * offset * offset) - drift * drift / kept), kept - 1)
     shrank = kept < F.max("kept")
     statistics = {

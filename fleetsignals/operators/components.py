@@ -16,15 +16,17 @@ from fleetsignals.sources.workspace import materialize
 def with_component(rows: DataFrame, node: str, edges: DataFrame, name: str = "component") -> DataFrame:
     """Add the least node that is joined to each row's ``node`` by any chain of ``edges``, itself included.
 
-    ``edges`` has two non-null columns of the nodes' type. The graph is rewired by alternating large-star and
-    small-star steps (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014) until every
-    component is a star, which takes about a logarithmic number of passes however long its chains are. Both
-    steps are an aggregation and a join, so no hub's neighbours are collected.
+    ``edges`` has two non-null columns of the nodes' type. The graph is rewired by alternating large-star and small-star
+    steps (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014) until every component is a star, which
+    takes about a logarithmic number of passes however long its chains are. Both steps are an aggregation and a join, so
+    no hub's neighbours are collected.
     """
     ship_code_with_tasks()
     links = _downward(edges)
     while True:
-        links = materialize(links.mapInPandas(_contract_batches, links.schema).distinct())
+        # Sorting makes the batches, and so the stars, the same when a task is retried.
+        stars = links.sortWithinPartitions("child", "parent").mapInPandas(_contract_batches, links.schema)
+        links = materialize(stars.distinct())
         if _is_star_forest(links):
             break
         links = _small_star(_large_star(links))

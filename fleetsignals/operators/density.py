@@ -1,9 +1,9 @@
 """Exact density-based clustering (DBSCAN) of positions on the globe.
 
-Clusters are where points crowd, which is just where comparing all close pairs is quadratic. As in the grid
-method of Gan and Tao ("DBSCAN Revisited", 2015), cells are so small that all points in one are neighbours.
-A cell with enough points is then one *clump* of core points, and only clumps have to be connected. Each
-position in a sparser cell is a clump of its own.
+Clusters are where points crowd, which is just where comparing all close pairs is quadratic. As in the grid method of
+Gan and Tao ("DBSCAN Revisited", 2015), cells are so small that all points in one are neighbours. A cell with enough
+points is then one *clump* of core points, and only clumps have to be connected. Each position in a sparser cell is a
+clump of its own.
 """
 
 from __future__ import annotations
@@ -25,9 +25,9 @@ _POSITIONS_PER_LANE = 500
 def cluster_by_density(points: DataFrame, point_id: str, radius_m: float, min_points: int) -> DataFrame:
     """Add ``neighbours``, ``role``, ``cluster_id`` and ``cluster_size`` to points with ``lat`` and ``lon``.
 
-    A point is ``core`` with at least ``min_points`` points within ``radius_m``, itself included; else
-    ``border`` if one of them is core; else ``noise``. A cluster is named by the least ``point_id`` of its
-    core points, and a border point joins the cluster with the least name among its neighbours.
+    A point is ``core`` with at least ``min_points`` points within ``radius_m``, itself included; else ``border`` if one
+    of them is core; else ``noise``. A cluster is named by the least ``point_id`` of its core points, and a border point
+    joins the cluster with the least name among its neighbours.
     """
     chord_m = 2 * EARTH_RADIUS_M * math.sin(radius_m / (2 * EARTH_RADIUS_M))
     positions = materialize(_boxed_positions(points, point_id, chord_m, min_points))
@@ -66,8 +66,8 @@ def cluster_by_density(points: DataFrame, point_id: str, radius_m: float, min_po
 def _boxed_positions(points: DataFrame, point_id: str, chord_m: float, min_points: int) -> DataFrame:
     """Distinct positions with their ``weight`` in points, their ``clump`` and their ``box`` within it.
 
-    Positions and clumps are named by their least point. The more positions a cell holds, the finer are the
-    boxes into which it is cut.
+    Positions and clumps are named by their least point. The more positions a cell holds, the finer are the boxes into
+    which it is cut.
     """
     side = (chord_m - _ROUNDING_MARGIN_M) / math.sqrt(len(_AXES))
     positions = (
@@ -91,8 +91,7 @@ def _boxed_positions(points: DataFrame, point_id: str, chord_m: float, min_point
 def _contacts(positions: DataFrame, radius_m: float, chord_m: float) -> DataFrame:
     """For each position and ``other_clump``, how many of that clump's points are ``reached`` from it.
 
-    A box that lies wholly within the radius is counted at once. Only the boxes that the circle cuts through
-    are opened.
+    A box that lies wholly within the radius is counted at once. Only the boxes that the circle cuts through are opened.
     """
     gaps = [F.greatest(F.col(f"low_{a}") - F.col(a), F.col(a) - F.col(f"high_{a}"), F.lit(0)) for a in _AXES]
     spans = [F.greatest(F.col(a) - F.col(f"low_{a}"), F.col(f"high_{a}") - F.col(a)) for a in _AXES]
@@ -128,7 +127,8 @@ def _boxes_near_positions(positions: DataFrame, chord_m: float) -> DataFrame:
         *[F.max(axis).alias(f"high_{axis}") for axis in _AXES],
     )
     for axis in _AXES:
-        first, last = F.col(f"low_{axis}") - reach, F.col(f"high_{axis}") + reach
+        first = F.col(f"low_{axis}") - reach
+        last = F.col(f"high_{axis}") + reach
         zones = F.sequence(F.floor(first / zone_side), F.floor(last / zone_side))
         boxes = boxes.withColumn(axis, F.explode(zones))
     boxes = boxes.withColumn("zone", F.struct(*_AXES)).drop(*_AXES)

@@ -27,8 +27,8 @@ def drop_redeliveries(records: DataFrame, horizon: timedelta = HOUR) -> DataFram
 def thin_out_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one row per value of the scalar columns ``keys`` in each Arrow batch.
 
-    A stream's ``dropDuplicates`` combines nothing before its shuffle, so without this step all copies of a row
-    would go to one task.
+    A stream's ``dropDuplicates`` combines nothing before its shuffle, so without this step all copies of a row would go
+    to one task.
     """
     keys = list(keys)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 def aggregate_by_sorting(rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
     """``groupBy`` and ``agg`` for lists, sets and structs, which Spark aggregates by sorting the rows.
 
-    Spark's fast comparison sees only the first eight bytes of the first key, which most vehicle ids share.
-    Leading with a hash of the keys makes such an aggregation about twice as fast.
+    Spark's fast comparison sees only the first eight bytes of the first key, which most vehicle ids share. Leading with
+    a hash of the keys makes such an aggregation about twice as fast.
     """
     return rows.groupBy(F.xxhash64(*keys).alias("_sort_prefix"), *keys).agg(*aggregates).drop("_sort_prefix")

@@ -1,7 +1,7 @@
 """Frequent pairs and triples of items.
 
-Spark's FP-growth has no limit on the size of a set, so two equal baskets of 180 items would give it 2**180
-sets to list. This grows sets level by level instead (Apriori) and stops at three.
+Spark's FP-growth has no limit on the size of a set, so two equal baskets of 180 items would give it 2**180 sets to
+list. This grows sets level by level instead (Apriori) and stops at three.
 """
 
 from __future__ import annotations
@@ -23,11 +23,11 @@ def frequent_pairs_and_triples(
 ) -> DataFrame:
     """The sets of two or three items in at least ``min_baskets`` and ``min_support`` of all baskets.
 
-    ``rows`` lists the items of each basket. A set's items are in ascending order in ``ITEM_COLUMNS``, the
-    last being null for a pair, followed by ``baskets``, ``support`` and ``lift``.
+    ``rows`` lists the items of each basket. A set's items are in ascending order in ``ITEM_COLUMNS``, the last being
+    null for a pair, followed by ``baskets``, ``support`` and ``lift``.
 
-    Only frequent items are combined. There are at most the mean basket size over ``min_support`` of them,
-    which bounds every basket here, and equal baskets are expanded once.
+    Only frequent items are combined. There are at most the mean basket size over ``min_support`` of them, which bounds
+    every basket here, and equal baskets are expanded once.
     """
     members = materialize(rows.select(*basket, F.col(item).alias("item")).distinct())
     all_baskets = members.select(*basket).distinct().count()
@@ -52,7 +52,8 @@ def frequent_pairs_and_triples(
     triples = _take_each(_add_up(extendable, "item_a", "rest"), "item_b")
     triples = _add_up(triples.withColumn("item_c", F.explode("rest")), *ITEM_COLUMNS).where(is_frequent)
 
-    sets, by_chance = pairs.unionByName(triples, allowMissingColumns=True), F.lit(1.0)
+    sets = pairs.unionByName(triples, allowMissingColumns=True)
+    by_chance = F.lit(1.0)
     support = F.col("baskets") / all_baskets
     for name in ITEM_COLUMNS:
         supports = singles.select(F.col("item").alias(name), support.alias(f"{name}_support"))

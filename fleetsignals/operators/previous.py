@@ -24,8 +24,8 @@ def with_previous(
 ) -> DataFrame:
     """Add ``prev_time`` and, for each ``new: source`` in ``columns``, that value of the preceding row.
 
-    With ``within``, a predecessor that is further back counts as none, and one shuffle does all the work.
-    A stream needs ``within`` and a watermark on the time column.
+    With ``within``, a predecessor that is further back counts as none, and one shuffle does all the work. A stream
+    needs ``within`` and a watermark on the time column.
     """
     columns = {PREV_TIME: timeline.time, **columns}
     if rows.isStreaming:
@@ -44,14 +44,12 @@ def with_previous(
     return paired.withColumns({name: F.when(is_near, F.col(name)) for name in columns})
 
 
-def paired_slices(
-    stream: DataFrame, timeline: Timeline, columns: Mapping[str, str], within: timedelta
-) -> DataFrame:
+def paired_slices(stream: DataFrame, timeline: Timeline, columns: Mapping[str, str], within: timedelta) -> DataFrame:
     """One row per key and closed ``window``, with the array ``rows`` of its slice in order and paired.
 
-    Streams have no ``lag``. A windowed aggregation holds a few seconds of a key's rows until the watermark
-    has passed them, which also puts rows from different micro-batches in order. It needs no Python, spreads
-    a busy key over many state partitions, and drops its state by itself.
+    Streams have no ``lag``. A windowed aggregation holds a few seconds of a key's rows until the watermark has passed
+    them, which also puts rows from different micro-batches in order. It needs no Python, spreads a busy key over many
+    state partitions, and drops its state by itself.
     """
     fields = [*timeline.order, *(c for c in stream.columns if c not in (*timeline.keys, *timeline.order))]
     windowed = stream.withColumn("window", _overlapping_slices(timeline.time, max(STREAM_SLICE, within), within))
@@ -80,11 +78,12 @@ def with_recent(rows: DataFrame, timeline: Timeline, within: timedelta, columns:
 def trailing_max(timeline: Timeline, value: Column, within: timedelta) -> Column:
     """For ``with_recent``: the greatest ``value`` among the preceding rows that are at most ``within`` earlier.
 
-    Spark rescans a sliding frame for every row, which is quadratic for a key that reports densely. So time
-    is cut into blocks of length ``within``: a row's range is the start of its own block and the end of the
-    block before, and each part is a frame that only grows.
+    Spark rescans a sliding frame for every row, which is quadratic for a key that reports densely. So time is cut into
+    blocks of length ``within``: a row's range is the start of its own block and the end of the block before, and each
+    part is a frame that only grows.
     """
-    instant, block = F.unix_micros(timeline.time), F.unix_micros(floor_time(timeline.time, within))
+    instant = F.unix_micros(timeline.time)
+    block = F.unix_micros(floor_time(timeline.time, within))
     forwards = timeline.within_slice().rowsBetween(Window.unboundedPreceding, -1)
     backwards = Window.partitionBy(*timeline.cell).orderBy(instant.desc())
     backwards = backwards.rangeBetween(Window.unboundedPreceding, micros(within))

@@ -18,12 +18,12 @@ _ROUNDING_MARGIN_M = 1e-3
 def join_nearby(probes: DataFrame, points: DataFrame, radius_m: float, reach: timedelta) -> DataFrame:
     """Every probe and point of different vehicles at most ``radius_m`` and ``reach`` apart.
 
-    Both inputs have a non-null ``vehicle_id``, ``time``, ``lat`` and ``lon``; ``probes`` should be the
-    smaller. The result has their rows as the structs ``probe`` and ``point``, and ``distance_m``.
+    Both inputs have a non-null ``vehicle_id``, ``time``, ``lat`` and ``lon``; ``probes`` should be the smaller. The
+    result has their rows as the structs ``probe`` and ``point``, and ``distance_m``.
 
-    Rows meet through an equi-join on cells of a grid in three dimensions and time. A point is first matched
-    with the other vehicles that probe its cell and only then with their probes, so the many rows that one
-    busy vehicle has in a cell are never paired with each other.
+    Rows meet through an equi-join on cells of a grid in three dimensions and time. A point is first matched with the
+    other vehicles that probe its cell and only then with their probes, so the many rows that one busy vehicle has in a
+    cell are never paired with each other.
     """
     reaches = [radius_m + _ROUNDING_MARGIN_M] * 3 + [micros(reach) + 1]
 

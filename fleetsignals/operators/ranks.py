@@ -15,13 +15,11 @@ from fleetsignals.sources.workspace import materialize
 _DROPPED_BITS = (42, 21, 0)
 
 
-def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
-) -> DataFrame:
+def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
     """Per group, for each ``name: p`` in ``percents``, the value at rank ``ceil(p * n / 100)``.
 
-    ``value`` is a bigint column whose nulls are ignored, keys are not null, and ranks count from 1 in
-    ascending order. The value is found by narrowing down counts, so no group is ever sorted or collected.
+    ``value`` is a bigint column whose nulls are ignored, keys are not null, and ranks count from 1 in ascending order.
+    The value is found by narrowing down counts, so no group is ever sorted or collected.
     """
     if not all(0 < percent <= 100 for percent in percents.values()):
         raise ValueError("percents must be above 0 and at most 100")

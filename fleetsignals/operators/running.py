@@ -28,10 +28,11 @@ def as_of(
 ) -> DataFrame:
     """Add to each probe the measures over its key's ``rows`` before it; null if there are none.
 
-    Probes have the timeline's columns. ``inclusive`` also takes in the rows at exactly a probe's position.
-    Only rows that share a slice with a probe are sorted; the others are summed up before the shuffle.
+    Probes have the timeline's columns. ``inclusive`` also takes in the rows at exactly a probe's position. Only rows
+    that share a slice with a probe are sorted; the others are summed up before the shuffle.
     """
-    cell, slice_start = timeline.cell, timeline.slice_start().alias(SLICE)
+    cell = timeline.cell
+    slice_start = timeline.slice_start().alias(SLICE)
     values = rows.select(*timeline.keys, *timeline.order, slice_start, *values_of(measures))
     placed = probes.select("*", slice_start)
 
@@ -55,9 +56,7 @@ def _carries(sliced: DataFrame, timeline: Timeline, measures: Measures) -> DataF
     return _continue_from(earlier_days, slices, (_DAY,), (SLICE,), measures).drop(_DAY)
 
 
-def _continue_from(
-    carries: DataFrame, rows: DataFrame, group: tuple, order: tuple, measures: Measures
-) -> DataFrame:
+def _continue_from(carries: DataFrame, rows: DataFrame, group: tuple, order: tuple, measures: Measures) -> DataFrame:
     """Running measures within each group of ``rows``, starting from the group's row in ``carries``."""
     led = rows.unionByName(carries.withColumn(_IS_CARRY, F.lit(True)), allowMissingColumns=True)
     window = Window.partitionBy(*group).orderBy(F.desc_nulls_last(_IS_CARRY), *order)

@@ -23,8 +23,8 @@ _SETTLED_IN = "_settled_in"
 class RunRule:
     """When a row continues the run of the row before it.
 
-    It must come at most ``max_gap`` later, agree in the columns ``same`` and not be marked in the boolean
-    column ``opens``. Runs with fewer than ``min_length`` rows are left out.
+    It must come at most ``max_gap`` later, agree in the columns ``same`` and not be marked in the boolean column
+    ``opens``. Runs with fewer than ``min_length`` rows are left out.
     """
 
     max_gap: timedelta | None = None
@@ -42,8 +42,8 @@ def find_runs(
 ) -> DataFrame:
     """One row per run: its keys, ``rule.same``, ``started_at``, ``ended_at``, ``length`` and ``measures``.
 
-    ``opening`` maps further output names to columns of the run's first row. Runs are found within each
-    slice first. Only the two that touch a slice's edges then meet those of the key's other slices.
+    ``opening`` maps further output names to columns of the run's first row. Runs are found within each slice first.
+    Only the two that touch a slice's edges then meet those of the key's other slices.
     """
     time = F.col(timeline.time)
     summary = {

@@ -25,14 +25,16 @@ def around(
 ) -> DataFrame:
     """Add to each probe measures over its key's ``rows`` up to ``reach`` before and after it, inclusive.
 
-    Probes are distinct and have the timeline's columns. A row at exactly a probe's position is on neither
-    side. If the probe's tie-break is null, rows of its time are on both.
+    Probes are distinct and have the timeline's columns. A row at exactly a probe's position is on neither side. If the
+    probe's tie-break is null, rows of its time are on both.
 
-    A range join would pair every probe with every row in reach. Here time is cut into blocks of length
-    ``reach``, so that a probe's range is the end of one block, its own block and the start of the next. The
-    probe is placed in each of the three and reads a running summary there. Rows are never copied.
+    A range join would pair every probe with every row in reach. Here time is cut into blocks of length ``reach``, so
+    that a probe's range is the end of one block, its own block and the start of the next. The probe is placed in each
+    of the three and reads a running summary there. Rows are never copied.
     """
-    keys, time, measures = timeline.keys, timeline.time, {**before, **after}
+    keys = timeline.keys
+    time = timeline.time
+    measures = {**before, **after}
     block = replace(timeline, slice=reach).slice_start()
     step = F.col(_STEP)
     placed = probes.withColumn(_STEP, F.explode(F.lit([-1, 0, 1]))).select(
@@ -46,7 +48,8 @@ def around(
     values = rows.select(*keys, *timeline.order, block.alias(SLICE), *values_of(measures))
     nearby = timeline.sharing_a_slice(values, placed)
 
-    in_block, probe_first = Window.partitionBy(*timeline.cell), step.asc_nulls_last()
+    in_block = Window.partitionBy(*timeline.cell)
+    probe_first = step.asc_nulls_last()
     up_to = merged_over(measures, in_block.orderBy(*map(F.asc_nulls_last, timeline.order), probe_first))
     from_on = merged_over(measures, in_block.orderBy(*map(F.desc_nulls_last, timeline.order), probe_first))
     parts = nearby.unionByName(placed, allowMissingColumns=True).select(

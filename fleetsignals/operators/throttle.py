@@ -1,8 +1,8 @@
 """Letting a row pass only if it comes a quiet time after the last one that passed, or outranks it.
 
-Each decision depends on the one before, so no window function can make it. Still no task walks through all
-of a key's rows. Which row passes first in a slice depends on earlier slices, but it is one of the few at the
-slice's start, and everything after follows from it. So there are three scans:
+Each decision depends on the one before, so no window function can make it. Still no task walks through all of a key's
+rows. Which row passes first in a slice depends on earlier slices, but it is one of the few at the slice's start, and
+everything after follows from it. So there are three scans:
 
 1. in each slice, find for every possible first row the last row that would then pass;
 2. for each key, chain the slices through those few rows;
@@ -52,7 +52,9 @@ def with_last_passed(rows: DataFrame, timeline: Timeline, rank: Column, quiet_ti
     (row_id,), quiet_micros = timeline.tiebreak, micros(quiet_time)
     mark = F.struct(F.unix_micros(timeline.time), row_id, rank).cast(_MARK)
     marked = rows.withColumns({SLICE: timeline.slice_start(), "_mark": mark})
-    cell, forwards, backwards = timeline.cell, F.asc("_mark"), F.desc("_mark")
+    cell = timeline.cell
+    forwards = F.asc("_mark")
+    backwards = F.desc("_mark")
 
     # Once a row has come a quiet time after the slice's start, some row has passed, so no later one is first.
     time_before = F.lead(timeline.time).over(Window.partitionBy(*cell).orderBy(backwards))

@@ -1,7 +1,7 @@
 """Rows in time order per key, and measures that can be summarised piece by piece.
 
-A window over a whole key would put all of a busy vehicle's history into one task. The operators built on a
-``Timeline`` instead work on short slices of time, and pass only a row or two from slice to slice.
+A window over a whole key would put all of a busy vehicle's history into one task. The operators built on a ``Timeline``
+instead work on short slices of time, and pass only a row or two from slice to slice.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ _SAMPLED_PER_FULL_SLICE = 100
 class Timeline:
     """Each key's rows, ordered by ``time`` and then ``tiebreak``. Null is a key like any other.
 
-    Set ``may_crowd`` where nothing limits how many of a key's rows fall into one slice, as on a clock that can
-    stand still. Operators then check a sample, and cut by row count instead of time if they must.
+    Set ``may_crowd`` where nothing limits how many of a key's rows fall into one slice, as on a clock that can stand
+    still. Operators then check a sample, and cut by row count instead of time if they must.
     """
 
     keys: tuple[str, ...] = ("vehicle_id",)

@@ -1,8 +1,8 @@
 """The jobs. Each takes a session and the folder of the input tables, and returns its result.
 
 Jobs that store tables or keep checkpoints take a ``work_dir``. Without one they use a new folder under
-``spark.checkpoint.dir``; with one, a second run resumes or refreshes the first. Streaming jobs replay their
-input table in ``deliveries`` steps, whose number by default follows the table's size.
+``spark.checkpoint.dir``; with one, a second run resumes or refreshes the first. Streaming jobs take a ``mode``: by
+default they replay their input table and finish, and with ``Follow`` they keep up with a table that grows.
 
 Beside each module, ``<module>_sql`` states the same results in plain DuckDB SQL, where SQL can.
 """

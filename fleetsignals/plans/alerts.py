@@ -17,11 +17,11 @@ from fleetsignals.application import TOPICS_FOLDER, AppConfig, Application
 from fleetsignals.branches import CrashBranch, EngineBranch
 from fleetsignals.detection.signals import DETECTOR_INPUTS, detect_all
 from fleetsignals.functions.times import micros
-from fleetsignals.ingest.requests import ARRIVAL_ORDER
-from fleetsignals.sources.dataset import read_for_parsing, read_input, read_telemetry
+from fleetsignals.sources.dataset import read_for_parsing, read_telemetry
 from fleetsignals.sources.tables import AppendTable
 from fleetsignals.sources.topics import KafkaCluster
 from fleetsignals.sources.workspace import workspace
+from fleetsignals.streaming.modes import StreamMode
 from fleetsignals.streaming.replay import Inbox, Replay
 from fleetsignals.triage.models import Model, StandInModel
 
@@ -31,15 +31,15 @@ def requests_to_alerts_stream(
     data_dir: str,
     *,
     work_dir: str | None = None,
-    deliveries: int | None = None,
+    mode: StreamMode = Replay(),
     config: AppConfig = AppConfig(),
 ) -> DataFrame:
     """Run the whole application: from posted bodies through both detectors and the model to the feed."""
-    replay = Replay(workspace(spark, "requests_to_alerts_stream", work_dir or config.work_dir), deliveries)
-    requests = replay.stream(read_input(spark, data_dir, "ingest_requests"), ARRIVAL_ORDER)
-    config = replace(config, work_dir=replay.folder.uri, clock=replay.clock(config.clock))
+    run = mode.begin(workspace(spark, "requests_to_alerts_stream", work_dir or config.work_dir))
+    requests = run.read_input(data_dir, "ingest_requests")
+    config = replace(config, work_dir=run.folder.uri, clock=run.clock(config.clock))
     application = Application(spark, config, requests)
-    replay.run(application.pipeline)
+    run.execute(application.pipeline)
     return application.feed.read()
 
 
@@ -48,17 +48,19 @@ def alert_topics_stream(
     data_dir: str,
     *,
     work_dir: str | None = None,
-    deliveries: int | None = None,
+    mode: StreamMode = Replay(),
     model: Model = StandInModel(),
     kafka: KafkaCluster | None = None,
 ) -> DataFrame:
     """Detect, judge and publish signals and alerts as JSON records; return the feed that a subscriber gets."""
-    replay = Replay(workspace(spark, "alert_topics_stream", work_dir), deliveries)
-    crash, engine, topics = CrashBranch(replay.folder), EngineBranch(replay.folder), replay.folder / TOPICS_FOLDER
-    readings = replay.stream(read_telemetry(spark, data_dir, DETECTOR_INPUTS))
-    feed = AppendTable(replay.folder / "alert_feed", FEED)
-    replay.run_stages(
-        crash.detection_stages(readings, replay.clock()) | engine.detection_stages(readings, replay.clock()),
+    run = mode.begin(workspace(spark, "alert_topics_stream", work_dir))
+    crash = CrashBranch(run.folder)
+    engine = EngineBranch(run.folder)
+    topics = run.folder / TOPICS_FOLDER
+    readings = run.read_input(data_dir, "vehicle_telemetry", DETECTOR_INPUTS)
+    feed = AppendTable(run.folder / "alert_feed", FEED)
+    run.execute_stages(
+        crash.detection_stages(readings, run.clock()) | engine.detection_stages(readings, run.clock()),
         crash.triage_stages(model) | engine.triage_stages(model),
         crash.publishing_stages(topics, kafka) | engine.publishing_stages(topics, kafka),
         {"alert_feed": feed.sink(feed_of_records(read_alert_topics(topics, kafka)))},
@@ -67,12 +69,12 @@ def alert_topics_stream(
 
 
 def alert_feed_stream(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, deliveries: int | None = None
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, mode: StreamMode = Replay()
 ) -> DataFrame:
     """Merge the alert topics into one readable feed. ``alert_feed`` keeps unparseable records' bytes."""
-    replay = Replay(workspace(spark, "alert_feed_stream", work_dir), deliveries)
-    records = replay.stream(read_input(spark, data_dir, "alert_records"))
-    feed = replay.run_into("alert_feed", feed_of_records(records))
+    run = mode.begin(workspace(spark, "alert_feed_stream", work_dir))
+    records = run.read_input(data_dir, "alert_records")
+    feed = run.execute_into("alert_feed", feed_of_records(records))
     return feed.select("record_id", "kind", "unparseable", "vehicle_id", *VERDICT.names, "message")
 
 
@@ -106,24 +108,24 @@ def alert_feed_from_latest(
 
 
 def alert_cooldown_stream(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, deliveries: int | None = None
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, mode: StreamMode = Replay()
 ) -> DataFrame:
     """Stop alert storms: notify at most once a minute per vehicle and kind, unless severity rises."""
-    replay = Replay(workspace(spark, "alert_cooldown_stream", work_dir), deliveries)
-    records = replay.stream(read_input(spark, data_dir, "alert_records"))
-    cooldown = Cooldown(replay.folder)
-    replay.run_stages({"cooldown": cooldown.sink(records)})
+    run = mode.begin(workspace(spark, "alert_cooldown_stream", work_dir))
+    records = run.read_input(data_dir, "alert_records")
+    cooldown = Cooldown(run.folder)
+    run.execute_stages({"cooldown": cooldown.sink(records)})
     return cooldown.decisions.read()
 
 
 def alert_counts_stream(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, deliveries: int | None = None
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, mode: StreamMode = Replay()
 ) -> DataFrame:
     """Keep a live dashboard table of alerts and vehicles per hour, kind and severity."""
-    replay = Replay(workspace(spark, "alert_counts_stream", work_dir), deliveries)
-    dashboard = dashboard_table(replay.folder / "dashboard")
-    records = replay.stream(read_input(spark, data_dir, "alert_records"))
-    replay.run_stages({"dashboard": dashboard_stage(records, dashboard)})
+    run = mode.begin(workspace(spark, "alert_counts_stream", work_dir))
+    dashboard = dashboard_table(run.folder / "dashboard")
+    records = run.read_input(data_dir, "alert_records")
+    run.execute_stages({"dashboard": dashboard_stage(records, dashboard)})
     return dashboard.read()
 
 

@@ -16,11 +16,12 @@ from fleetsignals.detection.engine import EngineRule, detect_engine_faults, wind
 from fleetsignals.functions.times import floor_time, seconds_between
 from fleetsignals.ingest import devices, records
 from fleetsignals.schemas import KEY_AND_VALUE, RECORDS
-from fleetsignals.sources.dataset import read_for_parsing, read_input, read_telemetry
+from fleetsignals.sources.dataset import read_for_parsing, read_telemetry
 from fleetsignals.sources.tables import AppendTable, store
 from fleetsignals.sources.topics import KafkaCluster, open_topic
 from fleetsignals.sources.workspace import materialize, workspace
 from fleetsignals.streaming.clock import DEVICE_CLOCK, RECORD_CLOCK, Clock
+from fleetsignals.streaming.modes import StreamMode, StreamRun
 from fleetsignals.streaming.replay import Replay
 
 
@@ -90,13 +91,13 @@ def crash_detect_stream(
     data_dir: str,
     *,
     work_dir: str | None = None,
-    deliveries: int | None = None,
+    mode: StreamMode = Replay(),
     rule: CrashRule = CrashRule(),
     clock: Clock = RECORD_CLOCK,
 ) -> DataFrame:
     """Detect hard deceleration and impacts continuously, appending to ``crash_signals``."""
-    replay = Replay(workspace(spark, "crash_detect_stream", work_dir), deliveries)
-    return _replay_detection(replay, data_dir, CrashBranch(replay.folder, rule), clock)
+    run = mode.begin(workspace(spark, "crash_detect_stream", work_dir))
+    return _run_detection(run, data_dir, CrashBranch(run.folder, rule), clock)
 
 
 def engine_detect_stream(
@@ -104,27 +105,27 @@ def engine_detect_stream(
     data_dir: str,
     *,
     work_dir: str | None = None,
-    deliveries: int | None = None,
+    mode: StreamMode = Replay(),
     rule: EngineRule = EngineRule(),
     clock: Clock = RECORD_CLOCK,
 ) -> DataFrame:
     """Detect unstable engine load continuously, appending each closed window's signal to ``engine_signals``."""
-    replay = Replay(workspace(spark, "engine_detect_stream", work_dir), deliveries)
-    return _replay_detection(replay, data_dir, EngineBranch(replay.folder, rule), clock)
+    run = mode.begin(workspace(spark, "engine_detect_stream", work_dir))
+    return _run_detection(run, data_dir, EngineBranch(run.folder, rule), clock)
 
 
 def crash_detect_event_time_stream(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, deliveries: int | None = None
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, mode: StreamMode = Replay()
 ) -> DataFrame:
     """Detect crashes on the devices' own clock; ``crash_set_aside`` counts the unusable readings."""
-    return crash_detect_stream(spark, data_dir, work_dir=work_dir, deliveries=deliveries, clock=DEVICE_CLOCK)
+    return crash_detect_stream(spark, data_dir, work_dir=work_dir, mode=mode, clock=DEVICE_CLOCK)
 
 
 def engine_detect_event_time_stream(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, deliveries: int | None = None
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, mode: StreamMode = Replay()
 ) -> DataFrame:
     """Detect unstable load on the devices' own clock; ``engine_set_aside`` counts the unusable readings."""
-    return engine_detect_stream(spark, data_dir, work_dir=work_dir, deliveries=deliveries, clock=DEVICE_CLOCK)
+    return engine_detect_stream(spark, data_dir, work_dir=work_dir, mode=mode, clock=DEVICE_CLOCK)
 
 
 def engine_sliding_stream(
@@ -132,11 +133,11 @@ def engine_sliding_stream(
     data_dir: str,
     *,
     work_dir: str | None = None,
-    deliveries: int | None = None,
+    mode: StreamMode = Replay(),
     rule: EngineRule = EngineRule(slide=timedelta(seconds=5)),
 ) -> DataFrame:
     """Catch load swings across a fixed window's edge by testing overlapping windows."""
-    windows = engine_detect_stream(spark, data_dir, work_dir=work_dir, deliveries=deliveries, rule=rule)
+    windows = engine_detect_stream(spark, data_dir, work_dir=work_dir, mode=mode, rule=rule)
     is_aligned = floor_time("window_start", rule.window) == F.col("window_start")
     return windows.drop("reason").withColumn("aligned", is_aligned)
 
@@ -146,50 +147,50 @@ def records_to_signals_stream(
     data_dir: str,
     *,
     work_dir: str | None = None,
-    deliveries: int | None = None,
+    mode: StreamMode = Replay(),
     kafka: KafkaCluster | None = None,
 ) -> DataFrame:
     """Run both detectors off the raw JSON topic and publish their signals as JSON records.
 
     Records are parsed once for both detectors. Returns the signals as read back from their topics.
     """
-    replay = Replay(workspace(spark, "records_to_signals_stream", work_dir), deliveries)
-    readings = AppendTable(replay.folder / "readings", records.decoded_schema(signals.DETECTOR_INPUTS))
-    quarantine = AppendTable(replay.folder / "quarantine", RECORDS)
-    wire = replay.stream(read_input(spark, data_dir, "telemetry_records"))
+    run = mode.begin(workspace(spark, "records_to_signals_stream", work_dir))
+    readings = AppendTable(run.folder / "readings", records.decoded_schema(signals.DETECTOR_INPUTS))
+    quarantine = AppendTable(run.folder / "quarantine", RECORDS)
+    wire = run.read_input(data_dir, "telemetry_records")
 
     detectors = {signals.CRASH: detect_crashes, signals.ENGINE: detect_engine_faults}
-    topics = {kind: open_topic(kind.signal_table, KEY_AND_VALUE, replay.folder, kafka) for kind in detectors}
+    topics = {kind: open_topic(kind.signal_table, KEY_AND_VALUE, run.folder, kafka) for kind in detectors}
     publishing = {}
     for kind, detect in detectors.items():
-        found = detect(readings.read_stream(), clock=replay.clock())
+        found = detect(readings.read_stream(), clock=run.clock())
         publishing[kind.signal_table] = topics[kind].sink(signals.to_records(found, kind.signals))
-    replay.run_stages({"decoding": records.decoding_stage(wire, readings, quarantine)}, publishing)
+    run.execute_stages({"decoding": records.decoding_stage(wire, readings, quarantine)}, publishing)
 
     published = [signals.from_records(topic.read(), kind.signals) for kind, topic in topics.items()]
     return signals.merge_kinds(*published).select(*signals.SIGNAL_SUMMARY)
 
 
 def silent_after_crash_stream(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, deliveries: int | None = None
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, mode: StreamMode = Replay()
 ) -> DataFrame:
     """Escalate the crash signals after which a vehicle stops reporting for a minute."""
-    replay = Replay(workspace(spark, "silent_after_crash_stream", work_dir), deliveries)
-    readings = replay.stream(read_telemetry(spark, data_dir, CRASH_INPUTS))
-    return replay.run_into("escalations", silent_after_crash(readings, clock=replay.clock()))
+    run = mode.begin(workspace(spark, "silent_after_crash_stream", work_dir))
+    readings = run.read_input(data_dir, "vehicle_telemetry", CRASH_INPUTS)
+    return run.execute_into("escalations", silent_after_crash(readings, clock=run.clock()))
 
 
 def engine_then_crash_stream(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, deliveries: int | None = None
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, replay: Replay = Replay()
 ) -> DataFrame:
     """Join the two signal streams, giving each crash the engine instability of the five minutes before."""
-    replay = Replay(workspace(spark, "engine_then_crash_stream", work_dir), deliveries)
-    crashes = replay.stream(crash_signals_history(spark, data_dir, work_dir=replay.folder.uri), ["signal_time"])
-    faults = replay.stream(engine_signals_history(spark, data_dir, work_dir=replay.folder.uri), ["window_end"])
-    return replay.run_into("correlations", with_preceding_engine_signals(crashes, faults, replay.clock()))
+    run = replay.begin(workspace(spark, "engine_then_crash_stream", work_dir))
+    crashes = run.stream(crash_signals_history(spark, data_dir, work_dir=run.folder.uri), ["signal_time"])
+    faults = run.stream(engine_signals_history(spark, data_dir, work_dir=run.folder.uri), ["window_end"])
+    return run.execute_into("correlations", with_preceding_engine_signals(crashes, faults, run.clock()))
 
 
-def _replay_detection(replay: Replay, data_dir: str, branch: Branch, clock: Clock) -> DataFrame:
-    readings = replay.stream(read_telemetry(replay.folder.spark, data_dir, branch.inputs(clock)))
-    replay.run_stages(branch.detection_stages(readings, replay.clock(clock)))
+def _run_detection(run: StreamRun, data_dir: str, branch: Branch, clock: Clock) -> DataFrame:
+    readings = run.read_input(data_dir, "vehicle_telemetry", branch.inputs(clock))
+    run.execute_stages(branch.detection_stages(readings, run.clock(clock)))
     return branch.signals.read()

@@ -100,10 +100,23 @@ WHERE {IS_UNSTABLE}
 """
 
 
+def all_signals(time: str) -> str:
+    """SQL for the signals of both kinds on the given clock."""
+    return f"""
+SELECT 'CRASH' AS kind, vehicle_id, signal_time, reason, speed_delta, accel_mag
+FROM ({crash_signals(time=time)})
+UNION ALL BY NAME
+SELECT 'ENGINE' AS kind, vehicle_id, window_end AS signal_time, reason, avg_load, stddev_load, load_range
+FROM ({engine_signals(time=time)})
+"""
+
+
 IDENTIFIED_READINGS = f"(FROM {READINGS} WHERE vehicle_id IS NOT NULL)"
 CRASH_HISTORY = crash_signals()
 CRASH_SIGNALS = f"SELECT * EXCLUDE (record_id) FROM ({CRASH_HISTORY})"
 ENGINE_SIGNALS = engine_signals()
+ALL_SIGNALS = all_signals("ingest_time")
+ALL_SIGNALS_BY_DEVICE_TIME = all_signals("event_time")
 WINDOW_STATISTICS = f"SELECT * EXCLUDE (record_id) FROM {windows()}"
 
 READING_DELTAS = f"""

@@ -15,6 +15,7 @@ from fleetsignals.schemas import STRING, struct
 from fleetsignals.sources.dataset import read_for_parsing, read_input, read_telemetry
 from fleetsignals.sources.tables import VersionedTable, store
 from fleetsignals.sources.workspace import workspace
+from fleetsignals.streaming.modes import StreamMode
 from fleetsignals.streaming.replay import Replay
 from fleetsignals.tracking.chatty import ChattyVehicles
 from fleetsignals.tracking.state import STATE_INPUTS, VehicleState
@@ -64,31 +65,31 @@ def device_vehicle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vehicle_state_upsert_stream(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, deliveries: int | None = None
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, mode: StreamMode = Replay()
 ) -> DataFrame:
     """Maintain one current-state row per vehicle, which delayed uploads cannot roll back."""
-    replay = Replay(workspace(spark, "vehicle_state_upsert_stream", work_dir), deliveries)
-    state = VehicleState(replay.folder / "vehicle_state")
-    readings = replay.stream(read_telemetry(spark, data_dir, STATE_INPUTS))
-    replay.run_stages({"vehicle_state": state.sink(readings)})
+    run = mode.begin(workspace(spark, "vehicle_state_upsert_stream", work_dir))
+    state = VehicleState(run.folder / "vehicle_state")
+    readings = run.read_input(data_dir, "vehicle_telemetry", STATE_INPUTS)
+    run.execute_stages({"vehicle_state": state.sink(readings)})
     return state.read()
 
 
 def trip_sessions_stream(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, deliveries: int | None = None
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, mode: StreamMode = Replay()
 ) -> DataFrame:
     """Cut live readings into trips, closing a trip after five minutes of silence."""
-    replay = Replay(workspace(spark, "trip_sessions_stream", work_dir), deliveries)
-    readings = replay.stream(read_telemetry(spark, data_dir, TRIP_INPUTS))
-    return replay.run_into("trips", trips(readings, replay.clock()))
+    run = mode.begin(workspace(spark, "trip_sessions_stream", work_dir))
+    readings = run.read_input(data_dir, "vehicle_telemetry", TRIP_INPUTS)
+    return run.execute_into("trips", trips(readings, run.clock()))
 
 
 def chatty_vehicles_approx(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, deliveries: int | None = None
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, mode: StreamMode = Replay()
 ) -> DataFrame:
     """Spot the vehicles that flood the telemetry topic, without keeping a count for every vehicle."""
-    replay = Replay(workspace(spark, "chatty_vehicles_approx", work_dir), deliveries)
-    chatty = ChattyVehicles(replay.folder / "summary")
-    readings = replay.stream(read_telemetry(spark, data_dir, ["vehicle_id"]))
-    replay.run_stages({"chatty_vehicles": chatty.sink(readings)})
+    run = mode.begin(workspace(spark, "chatty_vehicles_approx", work_dir))
+    chatty = ChattyVehicles(run.folder / "summary")
+    readings = run.read_input(data_dir, "vehicle_telemetry", ["vehicle_id"])
+    run.execute_stages({"chatty_vehicles": chatty.sink(readings)})
     return chatty.read()

@@ -12,6 +12,7 @@ from fleetsignals.sources.dataset import read_for_parsing, read_input, read_tele
 from fleetsignals.sources.tables import AppendTable, store
 from fleetsignals.sources.topics import KafkaCluster, open_topic, record_key
 from fleetsignals.sources.workspace import materialize, workspace
+from fleetsignals.streaming.modes import StreamMode
 from fleetsignals.streaming.replay import Replay
 
 _DEVICE_COLUMNS = (
@@ -28,7 +29,7 @@ def ingest_events_stream(
     data_dir: str,
     *,
     work_dir: str | None = None,
-    deliveries: int | None = None,
+    mode: StreamMode = Replay(),
     topic: str = requests.TELEMETRY_TOPIC,
     kafka: KafkaCluster | None = None,
 ) -> DataFrame:
@@ -36,11 +37,11 @@ def ingest_events_stream(
 
     A request with any fault goes whole to ``refused_requests``. Returns what was published, read back.
     """
-    replay = Replay(workspace(spark, "ingest_events_stream", work_dir), deliveries)
-    published = open_topic(topic, POSTED_RECORDS, replay.folder, kafka)
-    refused = AppendTable(replay.folder / "refused_requests", requests.REFUSED_REQUESTS)
-    posted = replay.stream(read_input(spark, data_dir, "ingest_requests"), requests.ARRIVAL_ORDER)
-    replay.run_stages({"ingest": requests.ingest_stage(posted, published, refused)})
+    run = mode.begin(workspace(spark, "ingest_events_stream", work_dir))
+    published = open_topic(topic, POSTED_RECORDS, run.folder, kafka)
+    refused = AppendTable(run.folder / "refused_requests", requests.REFUSED_REQUESTS)
+    posted = run.read_input(data_dir, "ingest_requests")
+    run.execute_stages({"ingest": requests.ingest_stage(posted, published, refused)})
     return requests.describe_published(published.read())
 
 
@@ -60,7 +61,8 @@ def ingest_salvage_events(spark: SparkSession, data_dir: str, *, work_dir: str |
     Stores ``vehicle_telemetry``, and ``quarantine`` for bad events and bodies. Returns each event's outcome.
     """
     folder = workspace(spark, "ingest_salvage_events", work_dir)
-    events, is_good = requests.sort_out_events(_checked_events(spark, data_dir)), ~validation.is_faulty()
+    events = requests.sort_out_events(_checked_events(spark, data_dir))
+    is_good = ~validation.is_faulty()
     store(requests.good_events(events), folder / "vehicle_telemetry")
     store(requests.bad_events(events, read_input(spark, data_dir, "ingest_requests")), folder / "quarantine")
     return events.where(validation.is_event()).select(
@@ -79,14 +81,14 @@ def ingest_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def telemetry_decode_stream(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, deliveries: int | None = None
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, mode: StreamMode = Replay()
 ) -> DataFrame:
     """Keep the raw JSON topic as a typed table, with unreadable records in ``quarantine``."""
-    replay = Replay(workspace(spark, "telemetry_decode_stream", work_dir), deliveries)
-    telemetry = AppendTable(replay.folder / "vehicle_telemetry", records.decoded_schema())
-    quarantine = AppendTable(replay.folder / "quarantine", RECORDS)
-    wire = replay.stream(read_input(spark, data_dir, "telemetry_records"))
-    replay.run_stages({"decoding": records.decoding_stage(wire, telemetry, quarantine)})
+    run = mode.begin(workspace(spark, "telemetry_decode_stream", work_dir))
+    telemetry = AppendTable(run.folder / "vehicle_telemetry", records.decoded_schema())
+    quarantine = AppendTable(run.folder / "quarantine", RECORDS)
+    wire = run.read_input(data_dir, "telemetry_records")
+    run.execute_stages({"decoding": records.decoding_stage(wire, telemetry, quarantine)})
     return records.flatten(telemetry.read())
 
 
@@ -124,12 +126,12 @@ def telemetry_republish(
 
 
 def telemetry_dedup_stream(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, deliveries: int | None = None
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, mode: StreamMode = Replay()
 ) -> DataFrame:
     """Keep a telemetry table free of re-sent events, counting those dropped in ``merge_counts``."""
-    replay = Replay(workspace(spark, "telemetry_dedup_stream", work_dir), deliveries)
-    unique = UniqueTelemetry(replay.folder)
-    replay.run_stages({"deduplication": unique.sink(replay.stream(read_telemetry(spark, data_dir)))})
+    run = mode.begin(workspace(spark, "telemetry_dedup_stream", work_dir))
+    unique = UniqueTelemetry(run.folder)
+    run.execute_stages({"deduplication": unique.sink(run.read_input(data_dir, "vehicle_telemetry"))})
     return unique.telemetry.read().select("record_id", "vehicle_id", "event_id", "ingest_time", "event_time")
 
 

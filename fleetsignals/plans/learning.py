@@ -23,7 +23,8 @@ from fleetsignals.sources.workspace import materialize, workspace
 def crash_confirm_model(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Learn from operators' findings which crash signals are real, and score every signal."""
     models = ModelStore(workspace(spark, "crash_confirm_model", work_dir) / "models")
-    telemetry, reviews = read_telemetry(spark, data_dir), read_input(spark, data_dir, "crash_reviews")
+    telemetry = read_telemetry(spark, data_dir)
+    reviews = read_input(spark, data_dir, "crash_reviews")
     return score_crash_signals(detect_crashes(telemetry), telemetry, reviews, models)
 
 

@@ -86,9 +86,7 @@ ALERT_RECORDS = struct(LOG_POSITION, topic=STRING, record_value=BINARY)
 CRASH_REVIEWS = struct(
     review_id=BIGINT, vehicle_id=STRING, occurred_at=TIMESTAMP, reviewed_at=TIMESTAMP, confirmed=BOOLEAN
 )
-ENGINE_INSPECTIONS = struct(
-    inspection_id=BIGINT, vehicle_id=STRING, inspected_at=TIMESTAMP, fault_found=BOOLEAN
-)
+ENGINE_INSPECTIONS = struct(inspection_id=BIGINT, vehicle_id=STRING, inspected_at=TIMESTAMP, fault_found=BOOLEAN)
 DETECTOR_SETTINGS = struct(
     setting_id=BIGINT,
     setting_name=STRING,

@@ -20,15 +20,24 @@ INPUT_SCHEMAS = {
 }
 
 
-def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read one input table with its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+def id_column(table: str) -> str:
+    """The column that numbers a table's rows, and orders those that arrived at the same time."""
+    return INPUT_SCHEMAS[table].names[0]
 
 
-def read_telemetry(spark: SparkSession, data_dir: str, fields: Sequence[str] | None = None) -> DataFrame:
-    """Read the typed telemetry log: all columns, or each reading's place in the log and ``fields``."""
-    telemetry = read_input(spark, data_dir, "vehicle_telemetry")
-    return telemetry if fields is None else telemetry.select(*schemas.LOG_POSITION.names, *fields)
+def read_input(spark: SparkSession, data_dir: str, table: str, fields: Sequence[str] | None = None) -> DataFrame:
+    """Read an input table with its declared schema: all columns, or each row's place in the log and ``fields``."""
+    return spark.read.schema(INPUT_SCHEMAS[table]).parquet(_path(data_dir, table)).select(_columns(table, fields))
+
+
+def follow_input(spark: SparkSession, data_dir: str, table: str, fields: Sequence[str] | None = None) -> DataFrame:
+    """The same as a stream of the files in the table's folder, present and future."""
+    return spark.readStream.schema(INPUT_SCHEMAS[table]).parquet(_path(data_dir, table)).select(_columns(table, fields))
+
+
+def read_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the typed telemetry log."""
+    return read_input(spark, data_dir, "vehicle_telemetry")
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -38,4 +47,12 @@ def read_for_parsing(spark: SparkSession, data_dir: str, table: str) -> DataFram
     """
     rows = read_input(spark, data_dir, table)
     cores = spark.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, rows.columns[0])
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, id_column(table))
+
+
+def _path(data_dir: str, table: str) -> str:
+    return f"{data_dir}/{table}.parquet"
+
+
+def _columns(table: str, fields: Sequence[str] | None) -> list[str]:
+    return list(INPUT_SCHEMAS[table].names) if fields is None else [id_column(table), "ingest_time", *fields]

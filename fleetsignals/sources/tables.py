@@ -1,7 +1,7 @@
 """Tables whose writes can be repeated after a failure without repeating rows.
 
-Spark writes into a hidden folder, which is then renamed into place. Nothing is overwritten or deleted, so
-readers never see half a write. A table has one writer at a time.
+Spark writes into a hidden folder, which is then renamed into place. Nothing is overwritten or deleted, so readers never
+see half a write. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -86,9 +86,9 @@ class _Manifest:
 class VersionedTable:
     """A table that is replaced, whole or by partition, through adding a new version.
 
-    ``partition`` derives a row's partition, such as a date or a bucket number. It must never be null and
-    must have few values, which name the partitions as text. Those that a write leaves out keep their files.
-    ``rebalance`` spends a shuffle on few, evenly sized files, which pays if a write touches many partitions.
+    ``partition`` derives a row's partition, such as a date or a bucket number. It must never be null and must have few
+    values, which name the partitions as text. Those that a write leaves out keep their files. ``rebalance`` spends a
+    shuffle on few, evenly sized files, which pays if a write touches many partitions.
     """
 
     def __init__(

@@ -32,8 +32,8 @@ _MAX_TOPICS = 1 << 4
 class KafkaCluster:
     """How to reach a Kafka cluster. Using it needs Spark's Kafka connector on the class path.
 
-    Naming the environment variables that hold a user name and a password turns on SASL over TLS.
-    ``settings`` are further Kafka client properties. ``max_records_per_batch`` has a backlog read in steps.
+    Naming the environment variables that hold a user name and a password turns on SASL over TLS. ``settings`` are
+    further Kafka client properties. ``max_records_per_batch`` has a backlog read in steps.
     """
 
     bootstrap_servers: str
@@ -78,13 +78,11 @@ class FolderTopic(AppendTable):
 class KafkaTopic:
     """One Kafka topic, or several that are read together. Each record is written at least once.
 
-    Columns besides the key and the value travel as record headers, so a record keeps its id and time, and
-    a reader can drop the copies that a retry leaves.
+    Columns besides the key and the value travel as record headers, so a record keeps its id and time, and a reader can
+    drop the copies that a retry leaves.
     """
 
-    def __init__(
-        self, spark: SparkSession, cluster: KafkaCluster, names: Sequence[str], schema: StructType
-    ) -> None:
+    def __init__(self, spark: SparkSession, cluster: KafkaCluster, names: Sequence[str], schema: StructType) -> None:
         if not 1 <= len(names) <= _MAX_TOPICS:
             raise ValueError(f"name between 1 and {_MAX_TOPICS} topics")
         self.schema = schema
@@ -115,8 +113,8 @@ class KafkaTopic:
     def append_in_order(self, rows: DataFrame, key: Column, encode: Encoder, batch: int | str) -> None:
         """Publish the records of ``rows``, each key's in arrival order.
 
-        Kafka keeps order only within one producer, so a key cannot be split between tasks. Going day by
-        day bounds what the task of a busy key has to sort.
+        Kafka keeps order only within one producer, so a key cannot be split between tasks. Going day by day bounds what
+        the task of a busy key has to sort.
         """
         for (day,) in sorted(rows.select(utc_date("ingest_time")).distinct().collect()):
             of_day = rows.where(on_utc_day("ingest_time", day))
@@ -174,8 +172,8 @@ def to_kafka_rows(records: DataFrame) -> DataFrame:
 def from_kafka_rows(rows: DataFrame, topics: Sequence[str], schema: StructType) -> DataFrame:
     """Rows of Spark's Kafka source as records of ``schema``.
 
-    A record from another producer has no headers. Its time is Kafka's, and its id is made of its place in
-    the log, so that ids are unique and rise within a partition.
+    A record from another producer has no headers. Its time is Kafka's, and its id is made of its place in the log, so
+    that ids are unique and rise within a partition.
     """
     topic_number = F.array_position(F.lit(list(topics)), F.col("topic")) - 1
     place = (F.col("offset") * _MAX_TOPICS + topic_number) * _MAX_PARTITIONS + F.col("partition")

@@ -22,8 +22,8 @@ _IS_HEARTBEAT = "_is_heartbeat"
 class Heartbeats:
     """A side channel that tells streams what time it is while no data arrives.
 
-    Spark's watermark moves only with rows, so without it the last windows of a finite or idle stream would
-    never close. Heartbeats move the watermark and nothing else; no operator or table sees them.
+    Spark's watermark moves only with rows, so without it the last windows of a finite or idle stream would never close.
+    Heartbeats move the watermark and nothing else; no operator or table sees them.
     """
 
     def __init__(self, folder: SharedPath) -> None:

@@ -68,8 +68,8 @@ class Pipeline:
     def drain(self, close_windows: bool = True) -> None:
         """Process the input that has arrived, tier by tier, and stop.
 
-        Without ``close_windows``, results that the newest input makes final wait for the next run, which
-        saves each stateful stage a micro-batch.
+        Without ``close_windows``, results that the newest input makes final wait for the next run, which saves each
+        stateful stage a micro-batch.
         """
         try:
             for tier in self._tiers:
@@ -79,10 +79,14 @@ class Pipeline:
         finally:
             self.stop()
 
-    def wait(self) -> None:
-        """Block until a stage ends, then stop the others. A stage's failure is raised here."""
+    def run(self, once: bool = False) -> None:
+        """Run until a stage fails or is stopped, raising its failure; with ``once``, only ``drain``."""
+        if once:
+            self.drain()
+            return
         try:
-            while self.queries and not any(query.awaitTermination(1) for query in self.queries.values()):
+            self.start()
+            while not any(query.awaitTermination(1) for query in self.queries.values()):
                 pass
         finally:
             self.stop()

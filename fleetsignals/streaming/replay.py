@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetsignals.sources.dataset import id_column, read_input
 from fleetsignals.sources.paths import SharedPath
 from fleetsignals.sources.tables import AppendTable
-from fleetsignals.streaming.clock import END_OF_TIME, RECORD_CLOCK, Clock, Heartbeats
-from fleetsignals.streaming.pipeline import Pipeline, Stages
+from fleetsignals.streaming.clock import END_OF_TIME
+from fleetsignals.streaming.modes import StreamRun
+from fleetsignals.streaming.pipeline import Pipeline
 
 # A micro-batch, and with it the state that it adds, is sized to the cluster and not to the table.
 ROWS_PER_TASK = 2_000_000
@@ -50,53 +53,52 @@ class Inbox:
                 (self._pending / f"{_DELIVERY}={number}").publish_as(self._arrived.batch_folder(number))
 
 
+@dataclass(frozen=True)
 class Replay:
-    """Feeds stored tables to a pipeline in consecutive deliveries, then ends the input.
+    """Feed stored tables to the job in consecutive deliveries, then end the input and close every window.
 
-    The pipeline stops after each delivery and resumes from its checkpoints, so an interrupted replay
-    continues when it is run again in the same folder. By default the number of deliveries follows the size
-    of the table.
+    The job stops after each delivery and resumes from its checkpoints, so an interrupted replay continues when it is
+    run again in the same folder. By default the number of deliveries follows the size of the table.
     """
 
-    def __init__(self, folder: SharedPath, deliveries: int | None = None) -> None:
-        if deliveries is not None and deliveries < 1:
+    deliveries: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.deliveries is not None and self.deliveries < 1:
             raise ValueError("a replay needs at least one delivery")
-        self.folder = folder
+
+    def begin(self, folder: SharedPath) -> ReplayRun:
+        """A run that starts in ``folder``, or resumes there."""
+        return ReplayRun(folder, self.deliveries)
+
+
+class ReplayRun(StreamRun):
+    """A run whose inputs are laid out in inboxes."""
+
+    def __init__(self, folder: SharedPath, deliveries: int | None) -> None:
+        super().__init__(folder)
         self._deliveries = deliveries
         self._inboxes: list[Inbox] = []
-        self._heartbeats = Heartbeats(folder / "replay" / "heartbeats")
 
-    def clock(self, clock: Clock = RECORD_CLOCK) -> Clock:
-        """``clock``, set to close every window when the replay ends."""
-        return clock.with_heartbeats(self._heartbeats)
+    def read_input(self, data_dir: str, table: str, fields: Sequence[str] | None = None) -> DataFrame:
+        return self.stream(read_input(self.folder.spark, data_dir, table, fields), ("ingest_time", id_column(table)))
 
-    def stream(self, rows: DataFrame, order: Sequence[str] = ("ingest_time", "record_id")) -> DataFrame:
-        """A stream in which ``rows`` arrive in the given order once the replay runs."""
+    def stream(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """A stream in which the stored ``rows`` arrive in the given order."""
         tasks = rows.sparkSession.sparkContext.defaultParallelism
-        count = self._deliveries or max(MIN_DELIVERIES, math.ceil(rows.count() / (tasks * ROWS_PER_TASK)))
+        deliveries = self._deliveries or max(MIN_DELIVERIES, math.ceil(rows.count() / (tasks * ROWS_PER_TASK)))
         # The input split comes last in the order, so that even a flood of identical rows is spread.
-        in_ranges = rows.repartitionByRange(count * tasks, *order, F.spark_partition_id())
+        in_ranges = rows.repartitionByRange(deliveries * tasks, *order, F.spark_partition_id())
         folder = self.folder / "replay" / f"input-{len(self._inboxes)}"
         self._inboxes.append(Inbox(folder, in_ranges, F.floor(F.spark_partition_id() / tasks)))
         return self._inboxes[-1].stream()
 
-    def run_into(self, name: str, result: DataFrame) -> DataFrame:
-        """Run a single stage that appends the stream ``result`` to the table ``name``, and read that table."""
-        table = AppendTable(self.folder / name, result.schema)
-        self.run_stages({name: table.sink(result)})
-        return table.read()
-
-    def run_stages(self, *tiers: Stages) -> None:
-        """Run a pipeline of the given tiers, with its checkpoints in the replay's folder."""
-        self.run(Pipeline(self.folder, *tiers))
-
-    def run(self, pipeline: Pipeline) -> None:
-        """Run ``pipeline`` over all that is still to be delivered, and close its windows."""
+    def execute(self, pipeline: Pipeline) -> None:
         numbers = sorted({number for inbox in self._inboxes for number in inbox.pending()})
         for number in numbers:
             for inbox in self._inboxes:
                 inbox.deliver(number)
             if number != numbers[-1]:
                 pipeline.drain(close_windows=False)
-        self._heartbeats.send(END_OF_TIME)
+        self.heartbeats.send(END_OF_TIME)
         pipeline.drain()

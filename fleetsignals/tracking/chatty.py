@@ -17,8 +17,8 @@ _SUMMARY = struct(vehicle_id=STRING, readings=BIGINT)
 class ChattyVehicles:
     """A mergeable Misra-Gries summary (Agarwal et al., "Mergeable Summaries", 2012) of readings per vehicle.
 
-    It stores at most ``counters`` vehicles. Of ``n`` readings in all, a vehicle's count is never too high
-    and at most ``n / (counters + 1)`` too low, for any order of rows and any batch boundaries.
+    It stores at most ``counters`` vehicles. Of ``n`` readings in all, a vehicle's count is never too high and at most
+    ``n / (counters + 1)`` too low, for any order of rows and any batch boundaries.
     """
 
     def __init__(self, path: SharedPath, counters: int = 1000) -> None:

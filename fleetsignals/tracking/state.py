@@ -29,8 +29,8 @@ _STORED = struct(
 class VehicleState:
     """Each vehicle's latest values and position, by when they were measured and not by when they arrived.
 
-    The table is hashed into ``buckets``, a number that is fixed for its life. A micro-batch rewrites only
-    the buckets of the vehicles in it.
+    The table is hashed into ``buckets``, a number that is fixed for its life. A micro-batch rewrites only the buckets
+    of the vehicles in it.
     """
 
     def __init__(self, path: SharedPath, buckets: int = 16) -> None:

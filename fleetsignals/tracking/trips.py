@@ -18,8 +18,8 @@ MAX_PAUSE = timedelta(minutes=5)
 def trips(telemetry: DataFrame, clock: Clock = RECORD_CLOCK, max_pause: timedelta = MAX_PAUSE) -> DataFrame:
     """One row per trip in a stream; a trip ends when its vehicle is silent for more than ``max_pause``.
 
-    An open trip's state is a few running totals. A ``Pipeline`` has Spark merge each task's readings into
-    trips before the shuffle, so a busy vehicle's rows never meet in one task.
+    An open trip's state is a few running totals. A ``Pipeline`` has Spark merge each task's readings into trips before
+    the shuffle, so a busy vehicle's rows never meet in one task.
     """
     trip = F.session_window(clock.column, duration_text(max_pause))
     return (

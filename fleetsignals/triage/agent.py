@@ -46,9 +46,7 @@ class Agent:
         if self.max_attempts < 1:
             raise ValueError("an agent needs at least one attempt")
 
-    def ask(
-        self, client: Client, prompt: str | None, vehicle_id: str | None, request_id: str | None = None
-    ) -> Outcome:
+    def ask(self, client: Client, prompt: str | None, vehicle_id: str | None, request_id: str | None = None) -> Outcome:
         """Put one prompt to the model. A failure is reported in the outcome, so it affects no other row."""
         if prompt is None:
             return Outcome(SKIPPED, 0)
@@ -85,13 +83,11 @@ def run_agent(
     return rows.withColumn("_outcome", outcome).select(*rows.columns, "_outcome.*")
 
 
-def judge_signals(
-    signals: DataFrame, kind: SignalKind, model: Model, null_text: str | None = None
-) -> DataFrame:
+def judge_signals(signals: DataFrame, kind: SignalKind, model: Model, null_text: str | None = None) -> DataFrame:
     """Add the model's unchanged answer as ``alert_json``, with ``status``, ``attempts`` and ``agent_error``.
 
-    A signal with a missing value is skipped, unless ``null_text`` stands in for that value. A signal's
-    ``record_id``, where it has one, is the id of its request.
+    A signal with a missing value is skipped, unless ``null_text`` stands in for that value. A signal's ``record_id``,
+    where it has one, is the id of its request.
     """
     agent = Agent(model, INSTRUCTIONS[kind.name])
     request_id = F.col("record_id") if "record_id" in signals.columns else None

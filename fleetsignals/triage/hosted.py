@@ -1,7 +1,7 @@
 """Language models behind an HTTPS endpoint.
 
-A model's description names the environment variables that hold its credentials. They are read on the
-executors, so no secret enters a plan, a checkpoint or a log.
+A model's description names the environment variables that hold its credentials. They are read on the executors, so no
+secret enters a plan, a checkpoint or a log.
 """
 
 from __future__ import annotations
@@ -134,7 +134,8 @@ def signed_headers(
     (access_key, secret_key), address = keys, urllib.parse.urlsplit(url)
     stamp = now.strftime("%Y%m%dT%H%M%SZ")
     headers = {"host": address.netloc, "x-amz-date": stamp, **({"x-amz-security-token": token} if token else {})}
-    listed, names = "".join(f"{name}:{value}\n" for name, value in headers.items()), ";".join(headers)
+    listed = "".join(f"{name}:{value}\n" for name, value in headers.items())
+    names = ";".join(headers)
     canonical = "\n".join(["POST", urllib.parse.quote(address.path), "", listed, names, _sha256(body)])
     scope = f"{stamp[:8]}/{region}/{service}/aws4_request"
 

@@ -15,8 +15,8 @@ _IDENTITY = ("vehicle_id", "alert_time", "record_id")
 def review_sample(signals: DataFrame, per_stratum: int = 10, seed: int = 0) -> DataFrame:
     """Draw ``per_stratum`` signals from each day and reason, each with the ``weight`` that it stands for.
 
-    The signals with the smallest hashes are drawn, which is uniform and independent of row order. Spark
-    keeps only each task's smallest before the shuffle, so a stratum never passes through one task.
+    The signals with the smallest hashes are drawn, which is uniform and independent of row order. Spark keeps only each
+    task's smallest before the shuffle, so a stratum never passes through one task.
     """
     signals = materialize(signals.select(utc_date("alert_time").alias("signal_date"), "reason", *_IDENTITY))
     sizes = signals.groupBy(*_STRATUM).agg(F.count("*").alias("stratum_size"))

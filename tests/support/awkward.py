@@ -1,8 +1,8 @@
 """A small fleet that consists of edge cases.
 
-Everything here is made up for the tests, including the broken JSON and the model answers. Readings tie on
-time, sit exactly on thresholds and slice boundaries, cross midnight, a pole and the date line, and one
-vehicle sends a third of them.
+Everything here is made up for the tests, including the broken JSON and the model answers. Readings tie on time, sit
+exactly on thresholds and slice boundaries, cross midnight, a pole and the date line, and one vehicle sends a third of
+them.
 """
 
 from __future__ import annotations

@@ -15,6 +15,7 @@ from fleetsignals.plans import alerts, detection_sql
 from fleetsignals.schemas import ALERT_RECORDS
 from fleetsignals.sources.tables import AppendTable
 from fleetsignals.streaming.pipeline import Pipeline
+from fleetsignals.streaming.replay import Replay
 from tests.support import brute_force
 from tests.support.rows import assert_same_rows, at, frame, pick, read_rows, rows_of, run_sql
 
@@ -95,7 +96,7 @@ def test_cooldown(spark, data_dir):
             last_sent[row["vehicle_id"], row["kind"]] = row
         covered_by = last["record_id"] if decision == "suppress" else None
         expected.append({**row, "decision": decision, "covered_by": covered_by})
-    result = alerts.alert_cooldown_stream(spark, data_dir, deliveries=4)
+    result = alerts.alert_cooldown_stream(spark, data_dir, mode=Replay(deliveries=4))
     assert {row["decision"] for row in expected} == {"notify", "escalate", "suppress"}
     assert_same_rows(result, pick(expected, *result.columns))
 
@@ -128,7 +129,7 @@ def test_dashboard(spark, data_dir):
         }
         for group, rows in grouped(brute_force.distinct_feed(data_dir), key).items()
     ]
-    assert_same_rows(alerts.alert_counts_stream(spark, data_dir, deliveries=4), expected)
+    assert_same_rows(alerts.alert_counts_stream(spark, data_dir, mode=Replay(deliveries=4)), expected)
 
 
 def test_dashboard_shows_an_open_hour_and_counts_a_redelivery_once(spark, folder):

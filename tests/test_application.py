@@ -18,6 +18,7 @@ from fleetsignals.schemas import REQUESTS
 from fleetsignals.sources.tables import AppendTable
 from fleetsignals.sources.topics import KafkaCluster
 from fleetsignals.streaming.clock import DEVICE_CLOCK, RECORD_CLOCK
+from fleetsignals.streaming.replay import Replay
 from fleetsignals.triage.hosted import BedrockModel
 from tests.support import brute_force
 from tests.support.rows import assert_same_rows, at, frame, reading, run_sql, write_tables
@@ -53,7 +54,8 @@ def test_requests_become_alerts(spark, data_dir):
         {**event, "record_id": number, "ingest_time": posted["ingest_time"], "event_time": None, "engine_rpm": None}
         for number, (posted, _, event) in enumerate(events)
     ]
-    assert_same_rows(alerts.requests_to_alerts_stream(spark, data_dir, deliveries=3), expected_feed(data_dir, readings))
+    feed = alerts.requests_to_alerts_stream(spark, data_dir, mode=Replay(deliveries=3))
+    assert_same_rows(feed, expected_feed(data_dir, readings))
 
 
 def test_published_alerts_reach_a_subscriber(spark, data_dir):
@@ -126,7 +128,7 @@ def test_command_line_runs_the_application_and_follows_its_alert_topics(spark, f
     application.requests.append(frame(spark, TRAFFIC, REQUESTS), 0)
     config = tmp_path / "config.json"
     config.write_text(json.dumps({"work_dir": folder.uri, "publish": True}))
-    for command in (["follow"], ["live"], ["follow"], ["follow", "--reader", "late"]):
+    for command in (["subscribe"], ["live"], ["subscribe"], ["subscribe", "--reader", "late"]):
         cli.main([*command, str(config), "--once"])
 
     early, late = (AppendTable(folder / "readers" / name / "feed", FEED).read() for name in ("default", "late"))
@@ -137,7 +139,7 @@ def test_command_line_runs_the_application_and_follows_its_alert_topics(spark, f
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [
-        (["run", "reading_deltas", "--data", "anywhere", "--deliveries", "2"], "takes no --deliveries"),
+        (["run", "reading_deltas", "--data", "anywhere", "--mode", "follow"], "takes no --mode"),
         (["live", "missing.json"], "cannot use missing.json"),
     ],
 )

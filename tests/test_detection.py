@@ -14,6 +14,7 @@ from fleetsignals.detection.crash import CrashRule, detect_crashes
 from fleetsignals.detection.engine import EngineRule, detect_engine_faults, window_statistics
 from fleetsignals.plans import detection, detection_sql, fleet, fleet_sql, tuning_sql
 from fleetsignals.sources.dataset import read_input, read_telemetry
+from fleetsignals.streaming.replay import Replay
 from tests.support import brute_force
 from tests.support.rows import assert_same_rows, at, frame, reading, rows_of, run_sql, write_tables
 
@@ -121,26 +122,15 @@ def test_more_settings_than_fit_one_pass(spark, awkward_dir, monkeypatch):
     assert_same_rows(result, run_sql(tuning_sql.CRASH_SIGNALS_PER_SETTING, awkward_dir))
 
 
-def signals_of(readings, time, data_dir):
-    """Both kinds of signal in the given readings, by SQL."""
-    sql = f"""
-        SELECT 'CRASH' AS kind, vehicle_id, signal_time, reason, speed_delta, accel_mag
-        FROM ({detection_sql.crash_signals(time=time)})
-        UNION ALL BY NAME
-        SELECT 'ENGINE' AS kind, vehicle_id, window_end AS signal_time, reason, avg_load, stddev_load, load_range
-        FROM ({detection_sql.engine_signals(time=time)})
-    """
-    return run_sql(sql, data_dir, readings)
-
-
 def test_signals_of_device_payloads(spark, data_dir):
     readings = [row for row in brute_force.normalized_payloads(data_dir) if row["vehicle_id"] is not None]
-    assert_same_rows(detection.device_signals(spark, data_dir), signals_of(readings, "event_time", data_dir))
+    expected = run_sql(detection_sql.ALL_SIGNALS_BY_DEVICE_TIME, data_dir, readings)
+    assert_same_rows(detection.device_signals(spark, data_dir), expected)
 
 
 def test_signals_of_wire_records(spark, data_dir):
-    expected = signals_of(brute_force.decoded_telemetry(data_dir), "ingest_time", data_dir)
-    assert_same_rows(detection.records_to_signals_stream(spark, data_dir, deliveries=3), expected)
+    expected = run_sql(detection_sql.ALL_SIGNALS, data_dir, brute_force.decoded_telemetry(data_dir))
+    assert_same_rows(detection.records_to_signals_stream(spark, data_dir, mode=Replay(deliveries=3)), expected)
 
 
 @pytest.mark.parametrize("job", [detection.crash_signals_history, detection.engine_signals_history])

@@ -112,11 +112,11 @@ def with_huge_numbers_rounded(event):
 
 @pytest.mark.parametrize(("atomic", "positions"), [(True, []), (False, [0, 2])])
 def test_one_bad_event_refuses_its_request_only_if_requests_are_atomic(spark, folder, atomic, positions):
-    replay = Replay(folder, deliveries=1)
+    replay = Replay(1).begin(folder)
     topic = FolderTopic(folder / "topic", POSTED_RECORDS)
     refused = AppendTable(folder / "refused", requests.REFUSED_REQUESTS)
-    stream = replay.stream(posted(spark, [MINIMAL, {}, MINIMAL]), requests.ARRIVAL_ORDER)
-    replay.run_stages({"ingest": requests.ingest_stage(stream, topic, refused, atomic)})
+    stream = replay.stream(posted(spark, [MINIMAL, {}, MINIMAL]), ["request_id"])
+    replay.execute_stages({"ingest": requests.ingest_stage(stream, topic, refused, atomic)})
     assert sorted(record["pos"] for record in rows_of(topic.read())) == positions
     assert refused.read().count() == 1
 

@@ -23,6 +23,7 @@ from fleetsignals.plans import (
     tuning,
     tuning_sql,
 )
+from fleetsignals.streaming.replay import Replay
 from tests.support.rows import assert_same_rows, plan_of, run_sql
 
 SQL_OF_JOB = {
@@ -73,7 +74,7 @@ SQL_OF_JOB = {
 @pytest.mark.parametrize("job", SQL_OF_JOB)
 def test_job_matches_its_sql(spark, data_dir, job):
     expected = run_sql(SQL_OF_JOB[job], data_dir)
-    options = {"deliveries": 3} if "deliveries" in inspect.signature(job).parameters else {}
+    options = dict.fromkeys(inspect.signature(job).parameters.keys() & {"mode", "replay"}, Replay(deliveries=3))
     result = job(spark, data_dir, **options)
     assert expected, "the data should give the job something to find"
     assert result.columns == list(expected[0])

@@ -15,7 +15,7 @@ from fleetsignals.learning.expected_load import ExpectedLoad
 from fleetsignals.learning.modes import FEATURES as MODE_FEATURES
 from fleetsignals.learning.modes import OperatingModes
 from fleetsignals.learning.store import ModelStore
-from fleetsignals.plans import detection_sql, learning
+from fleetsignals.plans import detection_sql, learning, learning_sql
 from fleetsignals.sources.dataset import INPUT_SCHEMAS
 from tests.support import brute_force
 from tests.support.rows import assert_same_rows, at, frame, read_rows, reading, rows_of, run_sql, write_tables
@@ -44,21 +44,9 @@ def test_crash_signals_take_their_latest_nearby_review(spark, data_dir):
 
 
 def test_inspections_see_only_earlier_readings_and_share_their_vehicles_split(spark, data_dir):
-    sql = """
-        SELECT
-            inspection_id, i.vehicle_id, count(record_id) AS readings, fault_found AS label,
-            CASE
-                WHEN label IS NULL OR readings = 0 THEN 'unused'
-                WHEN min(inspection_id) OVER (PARTITION BY i.vehicle_id) % 5 = 0 THEN 'test'
-                ELSE 'train'
-            END AS split
-        FROM engine_inspections i
-        LEFT JOIN vehicle_telemetry t ON t.vehicle_id = i.vehicle_id AND ingest_time < inspected_at
-        GROUP BY inspection_id, i.vehicle_id, fault_found
-    """
     result = learning.engine_fault_model(spark, data_dir)
     has_valid_score = "if(readings = 0, score IS NULL, score BETWEEN 0 AND 1)"
-    assert_same_rows(result.where(has_valid_score).drop("score"), run_sql(sql, data_dir))
+    assert_same_rows(result.where(has_valid_score).drop("score"), run_sql(learning_sql.INSPECTION_SPLITS, data_dir))
 
 
 def test_signals_take_the_severity_of_their_latest_graded_alert(spark, data_dir):

@@ -15,8 +15,9 @@ from fleetsignals.plans import detection, detection_sql, ingest
 from fleetsignals.schemas import CRASH_HISTORY, ENGINE_SIGNALS, TELEMETRY
 from fleetsignals.sources.tables import AppendTable
 from fleetsignals.streaming.clock import DEVICE_CLOCK, END_OF_TIME, RECORD_CLOCK, Heartbeats
+from fleetsignals.streaming.modes import Follow
 from fleetsignals.streaming.pipeline import Pipeline
-from fleetsignals.streaming.replay import Inbox
+from fleetsignals.streaming.replay import Inbox, Replay
 from fleetsignals.tracking.state import VehicleState
 from fleetsignals.tracking.trips import trips
 from tests.support import brute_force
@@ -147,6 +148,24 @@ def test_vehicle_state_ignores_a_repeated_batch_and_is_not_rolled_back(spark, fo
     )
 
 
+def test_a_job_follows_a_growing_table_in_place(spark, tmp_path, folder):
+    found = []
+    for rows in ([reading(0, 80)], [reading(1000, 0), reading(9000)], [reading(9500, 0), reading(20_000)]):
+        frame(spark, rows).write.mode("append").parquet(str(tmp_path / "vehicle_telemetry.parquet"))
+        signals = detection.crash_detect_stream(spark, str(tmp_path), work_dir=folder.uri, mode=Follow(once=True))
+        found.append(sorted(row.speed_delta for row in signals.collect()))
+    assert found == [[], [-80], [-80, -50]]
+
+
+def test_a_failing_stage_stops_the_others(spark, folder):
+    source, copy = AppendTable(folder / "source", TELEMETRY), AppendTable(folder / "copy", TELEMETRY)
+    source.append(frame(spark, [reading(0)]), 0)
+    failing = source.read_stream().selectExpr("raise_error('broken')").writeStream.format("noop")
+    with pytest.raises(StreamingQueryException, match="broken"):
+        Pipeline(folder, {"healthy": copy.sink(source.read_stream())}, {"failing": failing}).run()
+    assert spark.streams.active == []
+
+
 def test_an_interrupted_replay_resumes_and_a_finished_one_adds_nothing(spark, sample_dir, folder, monkeypatch):
     deliver = Inbox.deliver
 
@@ -157,7 +176,7 @@ def test_an_interrupted_replay_resumes_and_a_finished_one_adds_nothing(spark, sa
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Inbox, "deliver", deliver_only_the_first)
-        detection.crash_detect_stream(spark, sample_dir, work_dir=folder.uri, deliveries=3)
+        detection.crash_detect_stream(spark, sample_dir, work_dir=folder.uri, mode=Replay(deliveries=3))
     expected = run_sql(detection_sql.CRASH_SIGNALS, sample_dir)
     for _ in range(2):
         assert_same_rows(detection.crash_detect_stream(spark, sample_dir, work_dir=folder.uri), expected)
