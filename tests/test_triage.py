@@ -140,12 +140,17 @@ def test_a_missing_measure_skips_the_call_unless_it_is_spelled_out(spark):
     assert "MEDIUM" in judge_signals(signals, CRASH, StandInModel(), null_text="unknown").first().alert_json
 
 
-def test_failed_signals_are_set_aside_for_a_later_run(spark, sample_dir, folder):
-    outcomes = triage.triage_retries(spark, sample_dir, work_dir=folder.uri)
-    later = judge_signals(read_stored(folder / "failed_signals"), CRASH, StandInModel())
-    failed = outcomes.where("status = 'failed'").select("record_id")
-    assert_same_rows(later.where("status = 'answered'").select("record_id"), failed)
-    assert all(f"{folder.uri}/answers/" in file for file in outcomes.inputFiles())
+def test_a_later_run_asks_only_about_the_signals_that_failed(spark, awkward_dir, folder):
+    first = triage.triage_retries(spark, awkward_dir, work_dir=folder.uri)
+    failed = first.where("status = 'failed'").select("record_id")
+    assert_same_rows(read_stored(folder / "failed_signals").select("record_id"), failed)
+    assert all(f"{folder.uri}/answers/" in file for file in first.inputFiles())
+
+    second = triage.triage_retries(spark, awkward_dir, work_dir=folder.uri, model=Scripted())
+    is_echo = F.col("alert_json").startswith(INSTRUCTIONS["CRASH"]).eqNullSafe(True)
+    assert_same_rows(second.where(is_echo).select("record_id"), failed)
+    assert_same_rows(second.where(~is_echo), first.where("status != 'failed'"))
+    assert read_stored(folder / "failed_signals").isEmpty()
 
 
 def test_resuming_judges_no_stored_alert_again(spark, sample_dir, folder):
