@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetsignals.alerts.feed import SEVERITIES, VERDICT, parse_alerts, verdict_text
-from fleetsignals.functions import json
+from fleetsignals.functions import strict_json
 from fleetsignals.functions.times import MILLISECOND, SECOND, floor_time, micros, micros_between, utc_date
 from fleetsignals.operators.duplicates import drop_redeliveries
 from fleetsignals.operators.ranks import exact_percentiles
@@ -70,11 +70,11 @@ def latency_by_day(alerts: DataFrame) -> DataFrame:
 def conformance_by_day(alerts: DataFrame) -> DataFrame:
     """How many answers keep to the verdict format, and the first way in which the others stray."""
     answer = F.col("answer")
-    keys = F.sort_array(F.map_keys(F.col("verdict").try_cast(json.ANY_OBJECT)))
+    keys = F.sort_array(F.map_keys(F.col("verdict").try_cast(strict_json.ANY_OBJECT)))
     has_texts = (verdict_text("explanation") != "") & (verdict_text("recommended_action") != "")
     outcome = (
         F.when(F.col("unparseable"), "bad_record")
-        .when(answer.isNull() | F.is_variant_null(answer) | (json.as_string(answer) == ""), "no_answer")
+        .when(answer.isNull() | F.is_variant_null(answer) | (strict_json.as_string(answer) == ""), "no_answer")
         .when(F.isnull("verdict"), "not_json")
         .when(keys.isNull(), "not_object")
         .when(keys != F.lit(sorted(VERDICT.names)), "wrong_keys")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetsignals.detection.signals import CRASH, ENGINE, merge_kinds
-from fleetsignals.functions import json
+from fleetsignals.functions import strict_json
 from fleetsignals.functions.evaluation import with_computed
 from fleetsignals.schemas import BINARY, BOOLEAN, CRASH_ALERTS, LOG_POSITION, STRING, TIMESTAMP, struct
 
@@ -20,7 +20,7 @@ VERDICT = struct(severity=STRING, explanation=STRING, recommended_action=STRING)
 FEED = struct(struct(kind=STRING, vehicle_id=STRING, alert_time=TIMESTAMP), VERDICT, message=STRING)
 RECORD_FEED = struct(LOG_POSITION, FEED, unparseable=BOOLEAN, record_value=BINARY)
 
-_ALERT_FIELDS = json.untyped(struct(CRASH_ALERTS, window_end=TIMESTAMP))
+_ALERT_FIELDS = strict_json.untyped(struct(CRASH_ALERTS, window_end=TIMESTAMP))
 
 
 def kind_of_topic() -> Column:
@@ -38,12 +38,12 @@ def parse_alerts(records: DataFrame) -> DataFrame:
     alert = F.col("alert")
     is_crash = kind_of_topic() == CRASH.name
     time = F.when(is_crash, alert[CRASH.time]).otherwise(alert[ENGINE.time])
-    fields = json.parse_strict(json.utf8_text(F.col("record_value")), _ALERT_FIELDS)
+    fields = strict_json.parse(strict_json.utf8_text(F.col("record_value")), _ALERT_FIELDS)
     parsed = with_computed(records, "alert", fields).select(
         *LOG_POSITION.names,
         kind_of_topic().alias("kind"),
-        json.as_string(alert["vehicle_id"]).alias("vehicle_id"),
-        json.as_type(time, TIMESTAMP).alias("alert_time"),
+        strict_json.as_string(alert["vehicle_id"]).alias("vehicle_id"),
+        strict_json.as_type(time, TIMESTAMP).alias("alert_time"),
         alert["alert_json"].alias("answer"),
         alert.isNull().alias("unparseable"),
         F.when(alert.isNull(), F.col("record_value")).alias("record_value"),
@@ -53,18 +53,18 @@ def parse_alerts(records: DataFrame) -> DataFrame:
 
 def parse_answers(alerts: DataFrame) -> DataFrame:
     """Add ``answer`` and ``verdict``, as in ``parse_alerts``, to typed alerts."""
-    return _with_verdict(alerts.withColumn("answer", F.col("alert_json").cast(json.ANY_VALUE)))
+    return _with_verdict(alerts.withColumn("answer", F.col("alert_json").cast(strict_json.ANY_VALUE)))
 
 
 def verdict_text(field: str) -> Column:
     """A field of ``verdict``; null unless the verdict is an object and the field a string."""
-    return json.as_string(F.try_variant_get("verdict", f"$.{field}", "variant"))
+    return strict_json.as_string(F.try_variant_get("verdict", f"$.{field}", "variant"))
 
 
 def verdict_columns() -> dict[str, Column]:
     """The columns of ``VERDICT``, never null. An answer that is not JSON serves as the explanation."""
     severity = verdict_text("severity")
-    prose = F.when(F.isnull("verdict"), json.as_string(F.col("answer")))
+    prose = F.when(F.isnull("verdict"), strict_json.as_string(F.col("answer")))
     return {
         "severity": F.when(severity != "", F.upper(severity)).otherwise(UNKNOWN),
         "explanation": F.coalesce(verdict_text("explanation"), prose, F.lit("")),
@@ -88,7 +88,7 @@ def feed_of_alerts(crash_alerts: DataFrame, engine_alerts: DataFrame) -> DataFra
 
 def _with_verdict(alerts: DataFrame) -> DataFrame:
     answer = F.col("answer")
-    verdict = F.when(json.is_string(answer), json.parse_strict(answer.try_cast("string"))).otherwise(answer)
+    verdict = F.when(strict_json.is_string(answer), strict_json.parse(answer.try_cast("string"))).otherwise(answer)
     return with_computed(alerts, "verdict", verdict)
 
 

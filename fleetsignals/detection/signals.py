@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from fleetsignals import schemas
 from fleetsignals.detection.crash import CRASH_INPUTS, detect_crashes
 from fleetsignals.detection.engine import ENGINE_INPUTS, detect_engine_faults
-from fleetsignals.functions.json import MICROSECOND_FORMAT, write_object
+from fleetsignals.functions.strict_json import MICROSECOND_FORMAT, write_object
 from fleetsignals.sources.topics import keyed_record
 from fleetsignals.streaming.clock import RECORD_CLOCK, Clock
 

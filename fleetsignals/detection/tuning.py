@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
 
@@ -11,20 +12,43 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fleetsignals.detection.crash import HARD_DECEL, IMPACT_SPIKE, CrashRule, pair_readings
-from fleetsignals.detection.engine import EngineRule, load_statistics, window_statistics
+from fleetsignals.detection.engine import EngineRule, load_statistics
 from fleetsignals.functions.numbers import finite, is_finite
 from fleetsignals.functions.times import MILLISECOND, MINUTE, SECOND, floor_time, micros
-from fleetsignals.operators.previous import PREV_TIME
 from fleetsignals.operators.surroundings import around
 from fleetsignals.operators.timeline import Measure, Timeline
 
 # How far a reviewed case may lie from the signal that it is about.
 REVIEW_TOLERANCE = timedelta(seconds=5)
-QUANTILE_PERMILLES = (500, 900, 990, 999)
-
 # Settings become literals in the plan, one page at a time; a page's outcomes fit the bits of a bigint.
 SETTINGS_PER_PASS = 32
+
 _THRESHOLDS = ("min_drop_kmph", "min_accel", "max_stddev", "max_range")
+_NO_CRASHES = CrashRule(min_drop_kmph=None, min_accel=None)
+
+
+@dataclass(frozen=True)
+class Setting:
+    """One candidate's rules. It has no engine rule if its window length is unusable."""
+
+    setting_id: int
+    crash_rule: CrashRule
+    engine_rule: EngineRule | None
+
+    @classmethod
+    def from_row(cls, row: Row) -> Setting:
+        """Read a row of ``detector_settings`` whose thresholds are finite or null."""
+        crash_rule, engine_rule = _NO_CRASHES, None
+        if row.max_gap_ms is not None and row.max_gap_ms >= 0:
+            crash_rule = CrashRule(row.min_drop_kmph, row.min_accel, row.max_gap_ms * MILLISECOND)
+        if row.window_seconds is not None and row.window_seconds > 0:
+            engine_rule = EngineRule(row.window_seconds * SECOND, row.max_stddev, row.max_range)
+        return cls(row.setting_id, crash_rule, engine_rule)
+
+    def outcome(self, **columns: Column) -> Column:
+        """A struct of this setting's id and the given columns."""
+        named = [column.alias(name) for name, column in columns.items()]
+        return F.struct(F.lit(self.setting_id).cast("bigint").alias("setting_id"), *named)
 
 
 def sweep_crash_settings(telemetry: DataFrame, settings: DataFrame) -> DataFrame:
@@ -35,130 +59,80 @@ def sweep_crash_settings(telemetry: DataFrame, settings: DataFrame) -> DataFrame
         "impact_spike": F.count_if(F.col("reason") == IMPACT_SPIKE),
         "vehicles": F.count_distinct("vehicle_id"),
     }
-
-    def outcomes(page: Sequence[Row]) -> DataFrame:
-        rules = _crash_rules(page)
-        reasons = _per_setting({key: [rule.reason().alias("reason")] for key, rule in rules.items()})
-        signals = _signalling_readings(telemetry, rules.values())
-        return signals.select("vehicle_id", reasons).where(F.isnotnull("reason"))
-
-    return _count_per_setting(settings, F.lit(True), outcomes, counts)
+    return _count_per_setting(settings, [_crash_signals(telemetry, page) for page in _pages(settings)], counts)
 
 
 def sweep_engine_settings(telemetry: DataFrame, settings: DataFrame) -> DataFrame:
     """For each setting, its windows, those that would have signalled, by test, and their vehicles."""
-    signals = F.col("by_stddev") | F.col("by_range")
+    is_signal = F.col("by_stddev") | F.col("by_range")
     counts = {
         "windows": F.count("*"),
-        "signals": F.count_if(signals),
+        "signals": F.count_if(is_signal),
         "by_stddev": F.count_if("by_stddev"),
         "by_range": F.count_if("by_range"),
-        "vehicles": F.count_distinct(F.when(signals, F.col("vehicle_id"))),
+        "vehicles": F.count_distinct(F.when(is_signal, F.col("vehicle_id"))),
     }
-
-    def outcomes(page: Sequence[Row]) -> DataFrame:
-        rules = {s.setting_id: EngineRule(s.window_seconds * SECOND, s.max_stddev, s.max_range) for s in page}
-        tests = {
-            key: [
-                (F.col("size") == micros(rule.window)).alias("applies"),
-                rule.exceeds_stddev().alias("by_stddev"),
-                rule.exceeds_range().alias("by_range"),
-            ]
-            for key, rule in rules.items()
-        }
-        windows = _windows_of_sizes(telemetry, {rule.window for rule in rules.values()})
-        return windows.select("vehicle_id", _per_setting(tests)).where("applies")
-
-    return _count_per_setting(settings, F.col("window_seconds") > 0, outcomes, counts)
+    pages = _pages(settings.where(F.col("window_seconds") > 0))
+    return _count_per_setting(settings, [_tested_windows(telemetry, page) for page in pages], counts)
 
 
 def score_crash_settings(telemetry: DataFrame, settings: DataFrame, reviews: DataFrame) -> DataFrame:
     """For each setting, how it fares on the cases that operators decided; their latest finding holds."""
     cases = (
         reviews.dropna(subset=["vehicle_id", "occurred_at", "confirmed"])
-        .groupBy("vehicle_id", F.col("occurred_at").alias("ingest_time"))
-        .agg(F.max_by("confirmed", F.struct("reviewed_at", "review_id")).alias("real"))
-        .withColumn("record_id", F.lit(None).cast("bigint"))
+        .groupBy("vehicle_id", "occurred_at")
+        .agg(F.max_by("confirmed", F.struct("reviewed_at", "review_id")).alias("is_real"))
     )
-    real, flagged = F.col("real"), F.col("flagged")
+    is_real, is_flagged, caught = F.col("is_real"), F.col("is_flagged"), F.col("caught")
     counts = {
-        "caught": F.count_if(real & flagged),
-        "missed": F.count_if(real & ~flagged),
-        "false_alarms": F.count_if(~real & flagged),
-        "rightly_quiet": F.count_if(~real & ~flagged),
+        "caught": F.count_if(is_real & is_flagged),
+        "missed": F.count_if(is_real & ~is_flagged),
+        "false_alarms": F.count_if(~is_real & is_flagged),
+        "rightly_quiet": F.count_if(~is_real & ~is_flagged),
     }
-
-    def outcomes(page: Sequence[Row]) -> DataFrame:
-        rules = _crash_rules(page)
-        bits = [rule.reason().isNotNull().cast("bigint") * (1 << n) for n, rule in enumerate(rules.values())]
-        fired = Measure(sum(bits), F.bit_or)
-        signals = _signalling_readings(telemetry, rules.values())
-        judged = around(cases, signals, Timeline(), REVIEW_TOLERANCE, {"before": fired}, {"after": fired})
-        nearby = F.coalesce("before", F.lit(0)).bitwiseOR(F.coalesce("after", F.lit(0)))
-        flags = {key: [(F.getbit(nearby, F.lit(n)) == 1).alias("flagged")] for n, key in enumerate(rules)}
-        return judged.select("real", _per_setting(flags))
-
-    caught = F.col("caught")
-    return _count_per_setting(settings, F.lit(True), outcomes, counts).withColumns(
-        {
-            "precision_rate": F.try_divide(caught, caught + F.col("false_alarms")),
-            "recall_rate": F.try_divide(caught, caught + F.col("missed")),
-        }
+    return (
+        _count_per_setting(settings, [_judged_cases(cases, telemetry, page) for page in _pages(settings)], counts)
+        .withColumn("precision_rate", F.try_divide(caught, caught + F.col("false_alarms")))
+        .withColumn("recall_rate", F.try_divide(caught, caught + F.col("missed")))
     )
 
 
-def measure_quantiles(
-    telemetry: DataFrame, permilles: Sequence[int] = QUANTILE_PERMILLES, accuracy: int = 10_000
-) -> DataFrame:
-    """Quantiles of the four measures that the detectors test, each within ``n / accuracy`` ranks."""
-    pairs = pair_readings(telemetry, within=CrashRule().max_gap).where(F.isnotnull(PREV_TIME))
-    of_pairs = pairs.select((0 - F.col("speed_delta")).alias("speed_drop"), "accel_mag")
-    of_windows = window_statistics(telemetry).where(F.col("loads") > 1).select("stddev_load", "load_range")
-    values = [rows.unpivot([], rows.columns, "measure", "value") for rows in (of_pairs, of_windows)]
-    estimates = F.percentile_approx("value", [permille / 1000 for permille in permilles], accuracy)
-    return (
-        reduce(DataFrame.union, values)
-        .where(F.isnotnull("value"))
-        .groupBy("measure")
-        .agg(F.count("*").alias("observations"), estimates.alias("estimates"))
-        .select("*", F.explode(F.map_from_arrays(F.lit(list(permilles)), "estimates")))
-        .select("measure", F.col("key").alias("permille"), "observations", F.col("value").alias("estimate"))
-    )
+def _pages(settings: DataFrame) -> Iterator[list[Setting]]:
+    remaining = settings.withColumns({name: finite(name) for name in _THRESHOLDS})
+    while rows := remaining.orderBy("setting_id").take(SETTINGS_PER_PASS):
+        yield [Setting.from_row(row) for row in rows]
+        remaining = remaining.where(F.col("setting_id") > rows[-1].setting_id)
 
 
-def _count_per_setting(
-    settings: DataFrame,
-    is_usable: Column,
-    outcomes: Callable[[Sequence[Row]], DataFrame],
-    counts: Mapping[str, Column],
-) -> DataFrame:
-    """Aggregate the ``outcomes`` of each page of usable settings; a setting without any shows zeros."""
-    usable = settings.where(is_usable).withColumns({name: finite(name) for name in _THRESHOLDS})
-    results = settings.select("setting_id", *[F.lit(0).alias(name) for name in counts])
-    while page := usable.orderBy("setting_id").take(SETTINGS_PER_PASS):
-        results = results.union(outcomes(page).groupBy("setting_id").agg(*counts.values()))
-        usable = usable.where(F.col("setting_id") > page[-1].setting_id)
-    return results.groupBy("setting_id").agg(*[F.sum(name).alias(name) for name in counts])
+def _count_per_setting(settings: DataFrame, outcomes: Sequence[DataFrame], counts: Mapping[str, Column]) -> DataFrame:
+    """Aggregate each page's outcomes by setting; a setting without any shows zeros."""
+    zeros = settings.select("setting_id", *[F.lit(0).alias(name) for name in counts])
+    counted = reduce(DataFrame.union, [page.groupBy("setting_id").agg(*counts.values()) for page in outcomes], zeros)
+    return counted.groupBy("setting_id").agg(*[F.sum(name).alias(name) for name in counts])
 
 
-def _per_setting(columns: Mapping[int, Sequence[Column]]) -> Column:
-    """A generator of one row per setting, with ``setting_id`` and that setting's columns."""
-    rows = [F.struct(F.lit(key).cast("bigint").alias("setting_id"), *own) for key, own in columns.items()]
-    return F.inline(F.array(*rows))
+def _crash_signals(telemetry: DataFrame, page: Sequence[Setting]) -> DataFrame:
+    """One row per setting and reading that signals under it."""
+    outcomes = F.array(*[setting.outcome(reason=setting.crash_rule.reason()) for setting in page])
+    return _candidate_readings(telemetry, page).select("vehicle_id", F.inline(outcomes)).dropna(subset="reason")
 
 
-def _crash_rules(page: Sequence[Row]) -> dict[int, CrashRule]:
-    def rule(setting: Row) -> CrashRule:
-        if setting.max_gap_ms is None or setting.max_gap_ms < 0:
-            return CrashRule(min_drop_kmph=None, min_accel=None)
-        return CrashRule(setting.min_drop_kmph, setting.min_accel, setting.max_gap_ms * MILLISECOND)
+def _judged_cases(cases: DataFrame, telemetry: DataFrame, page: Sequence[Setting]) -> DataFrame:
+    """One row per setting and case. Each reading carries one bit per setting, and a case gathers those near it."""
+    bits = [setting.crash_rule.reason().isNotNull().cast("bigint") * (1 << n) for n, setting in enumerate(page)]
+    fired = Measure(sum(bits), F.bit_or)
+    probes = cases.withColumns({"ingest_time": F.col("occurred_at"), "record_id": F.lit(None).cast("bigint")})
+    readings = _candidate_readings(telemetry, page)
+    judged = around(probes, readings, Timeline(), REVIEW_TOLERANCE, {"before": fired}, {"after": fired})
 
-    return {setting.setting_id: rule(setting) for setting in page}
+    nearby = F.coalesce("before", F.lit(0)).bitwiseOR(F.coalesce("after", F.lit(0)))
+    outcomes = [setting.outcome(is_flagged=F.getbit(nearby, F.lit(n)) == 1) for n, setting in enumerate(page)]
+    return judged.select("is_real", F.inline(F.array(*outcomes)))
 
 
-def _signalling_readings(telemetry: DataFrame, rules: Iterable[CrashRule]) -> DataFrame:
-    """The paired readings that pass the loosest of all thresholds, and so may signal under some rule."""
-    rules = list(rules)
+def _candidate_readings(telemetry: DataFrame, page: Sequence[Setting]) -> DataFrame:
+    """The paired readings that pass the loosest of all thresholds, and so may signal under some setting."""
+    rules = [setting.crash_rule for setting in page]
     loosest = CrashRule(
         min((rule.min_drop_kmph for rule in rules if rule.min_drop_kmph is not None), default=None),
         min((rule.min_accel for rule in rules if rule.min_accel is not None), default=None),
@@ -167,25 +141,39 @@ def _signalling_readings(telemetry: DataFrame, rules: Iterable[CrashRule]) -> Da
     return pair_readings(telemetry, within=loosest.max_gap).where(loosest.reason().isNotNull())
 
 
+def _tested_windows(telemetry: DataFrame, page: Sequence[Setting]) -> DataFrame:
+    """One row per setting and window of its size, with the results of its two tests."""
+    outcomes = [
+        setting.outcome(
+            applies=F.col("size") == micros(setting.engine_rule.window),
+            by_stddev=setting.engine_rule.exceeds_stddev(),
+            by_range=setting.engine_rule.exceeds_range(),
+        )
+        for setting in page
+    ]
+    windows = _windows_of_sizes(telemetry, {setting.engine_rule.window for setting in page})
+    return windows.select("vehicle_id", F.inline(F.array(*outcomes))).where("applies")
+
+
 def _windows_of_sizes(telemetry: DataFrame, sizes: Iterable[timedelta]) -> DataFrame:
-    """Load statistics per vehicle and window for each window ``size`` in microseconds.
+    """Load statistics per vehicle and window, for each window ``size`` in microseconds.
 
     Sizes that divide a minute share one shuffle by vehicle and minute, and rows are copied only after it.
     """
-    sizes_in_span = defaultdict(list)
+    sizes_by_span = defaultdict(list)
     for size in sorted(sizes):
-        sizes_in_span[size if MINUTE % size else MINUTE].append(F.lit(micros(size)).cast("bigint"))
+        sizes_by_span[size if MINUTE % size else MINUTE].append(micros(size))
     loads = telemetry.select("vehicle_id", "ingest_time", "engine_load_pct").where(is_finite("engine_load_pct"))
     instant = F.unix_micros("ingest_time")
 
-    def windows(span: timedelta) -> DataFrame:
+    statistics = []
+    for span, span_sizes in sizes_by_span.items():
         rows = loads.withColumn("span", floor_time("ingest_time", span))
-        if len(sizes_in_span[span]) > 1:
+        if len(span_sizes) > 1:
             rows = rows.repartition("vehicle_id", "span")
-        return (
-            rows.withColumn("size", F.explode(F.array(*sizes_in_span[span])))
+        statistics.append(
+            rows.withColumn("size", F.explode(F.lit(span_sizes)))
             .groupBy("vehicle_id", "span", "size", (instant - F.pmod(instant, F.col("size"))).alias("start"))
             .agg(*load_statistics())
         )
-
-    return reduce(DataFrame.union, map(windows, sizes_in_span))
+    return reduce(DataFrame.union, statistics)

@@ -43,7 +43,7 @@ def utf8_text(data: Column) -> Column:
     return F.try_validate_utf8(data.cast("string"))
 
 
-def parse_strict(text: Column, shape: DataType = ANY_VALUE) -> Column:
+def parse(text: Column, shape: DataType = ANY_VALUE) -> Column:
     """Parse text that is exactly one JSON value of the given shape; anything else gives null.
 
     Spark's parser refuses bare NaN and repeated keys, but stops after the first value and ignores the rest. So the text
@@ -68,7 +68,7 @@ def untyped(schema: DataType) -> DataType:
     return ANY_VALUE
 
 
-def json_type(value: Column) -> Column:
+def type_name(value: Column) -> Column:
     """One of the words null, boolean, number, string, array and object."""
     kind = F.schema_of_variant(value)
     return (

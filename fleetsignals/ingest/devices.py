@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetsignals.functions.json import write_object
+from fleetsignals.functions.strict_json import write_object
 from fleetsignals.functions.times import from_epoch_millis
-from fleetsignals.ingest.records import decode
+from fleetsignals.ingest.records import decode, flatten
 from fleetsignals.operators.duplicates import drop_redeliveries
-from fleetsignals.schemas import BOOLEAN, DEVICE_PAYLOAD, DOUBLE, STRING, TELEMETRY, struct
+from fleetsignals.schemas import BOOLEAN, DEVICE_PAYLOAD, DOUBLE, LOG_POSITION, STRING, TELEMETRY, struct
 
+# The dongles' name for each sensor that telemetry has a column for.
+METRIC_OF_COLUMN = {
+    "speed_kmph": "vehicle_speed_kmh",
+    "engine_rpm": "engine_rpm",
+    "engine_load_pct": "engine_load_percentage",
+    "coolant_temp_c": "coolant_temp_celsius",
+    "fuel_level_pct": "fuel_level_percentage",
+    "battery_voltage": "battery_voltage",
+    "maf_gps": "mass_air_flow_g_s",
+}
 # What a dongle reports beyond the declared fields.
 DEVICE_EXTRAS = struct(device_id=STRING, ignition_status=BOOLEAN, gps_speed_kmh=DOUBLE)
 
@@ -22,26 +32,17 @@ def decode_payloads(records: DataFrame) -> DataFrame:
 
 def to_telemetry(payloads: DataFrame) -> DataFrame:
     """Readable payloads in the telemetry schema. Columns for which dongles have no sensor are null."""
-
-    def section(name: str, *parts: str | Column) -> Column:
-        values = [F.col(name)[part] if isinstance(part, str) else part for part in parts]
-        return F.when(F.isnotnull(name), F.struct(*values))
-
+    accel = F.struct("accelerometer.x_axis", "accelerometer.y_axis", "accelerometer.z_axis")
+    gps = F.struct("location.latitude", "location.longitude", "location.heading_degrees", F.lit(None))
     sources = {
         "record_id": F.col("record_id"),
         "ingest_time": F.col("ingest_time"),
         "vehicle_id": F.col("vin"),
         "event_time": from_epoch_millis(F.col("timestamp")),
-        "speed_kmph": F.col("metrics.vehicle_speed_kmh"),
-        "engine_rpm": F.col("metrics.engine_rpm"),
-        "engine_load_pct": F.col("metrics.engine_load_percentage"),
-        "coolant_temp_c": F.col("metrics.coolant_temp_celsius"),
-        "maf_gps": F.col("metrics.mass_air_flow_g_s"),
-        "fuel_level_pct": F.col("metrics.fuel_level_percentage"),
-        "battery_voltage": F.col("metrics.battery_voltage"),
+        **{column: F.col("metrics")[metric] for column, metric in METRIC_OF_COLUMN.items()},
         "dtc_codes": F.col("diagnostics.active_dtcs"),
-        "accel": section("accelerometer", "x_axis", "y_axis", "z_axis"),
-        "gps": section("location", "latitude", "longitude", "heading_degrees", F.lit(None)),
+        "accel": F.when(F.isnotnull("accelerometer"), accel),
+        "gps": F.when(F.isnotnull("location"), gps),
         "extras": write_object(F.struct("device_id", "ignition_status", "location.gps_speed_kmh")),
     }
     return payloads.select(
@@ -49,13 +50,18 @@ def to_telemetry(payloads: DataFrame) -> DataFrame:
     )
 
 
-def with_device_details(telemetry: DataFrame) -> DataFrame:
-    """Add the dongle's id and ignition status from ``extras``, and the true number of trouble codes."""
+def reported_values(telemetry: DataFrame) -> DataFrame:
+    """The dongles' telemetry as scalar columns, limited to what they report, with the true number of codes."""
     extras = F.from_json("extras", DEVICE_EXTRAS)
-    return telemetry.withColumns(
-        {
-            "device_id": extras["device_id"],
-            "ignition_status": extras["ignition_status"],
-            "dtc_count": F.array_size("dtc_codes"),
-        }
+    return flatten(telemetry.withColumn("dtc_count", F.array_size("dtc_codes"))).select(
+        *LOG_POSITION.names,
+        "vehicle_id",
+        extras["device_id"].alias("device_id"),
+        extras["ignition_status"].alias("ignition_status"),
+        "event_time",
+        *METRIC_OF_COLUMN,
+        *[f"gps_{part}" for part in ("lat", "lon", "heading")],
+        *[f"accel_{axis}" for axis in ("x", "y", "z")],
+        "dtc_text",
+        "dtc_count",
     )

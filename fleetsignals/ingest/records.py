@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from fleetsignals.functions import json
+from fleetsignals.functions import strict_json
 from fleetsignals.functions.evaluation import with_computed
 from fleetsignals.operators.duplicates import drop_redeliveries
 from fleetsignals.schemas import EVENT, KEY_AND_VALUE, LOG_POSITION, event_fields, struct
@@ -29,11 +29,11 @@ def decode(records: DataFrame, schema: StructType = EVENT) -> DataFrame:
     A field that is absent, of the wrong JSON type or too large for its column is null. Only unreadable records keep
     their bytes.
     """
-    fields = json.parse_strict(json.utf8_text(F.col("record_value")), json.untyped(schema))
+    fields = strict_json.parse(strict_json.utf8_text(F.col("record_value")), strict_json.untyped(schema))
     payload = F.col("payload")
     return with_computed(records, "payload", fields).withColumns(
         {
-            "payload": json.as_type(payload, schema),
+            "payload": strict_json.as_type(payload, schema),
             **{name: F.when(payload.isNull(), F.col(name)) for name in KEY_AND_VALUE.names},
         }
     )
@@ -66,9 +66,9 @@ def encode(telemetry: DataFrame) -> DataFrame:
     Every declared field is written, nulls included, and numbers that JSON cannot hold become null. The fields in
     ``extras`` rejoin the top level unless they would shadow a declared one.
     """
-    event = json.without_non_finite(F.struct(*EVENT.names), EVENT)
-    extras = json.fields_other_than(json.parse_strict(F.col("extras"), json.ANY_OBJECT), EVENT.names)
-    value = json.write_object(event, extras)
+    event = strict_json.without_non_finite(F.struct(*EVENT.names), EVENT)
+    extras = strict_json.fields_other_than(strict_json.parse(F.col("extras"), strict_json.ANY_OBJECT), EVENT.names)
+    value = strict_json.write_object(event, extras)
     return telemetry.select(*LOG_POSITION.names, *keyed_record(F.col("vehicle_id"), value))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import ArrayType
 
-from fleetsignals.functions import json
+from fleetsignals.functions import strict_json
 from fleetsignals.functions.evaluation import with_computed
 from fleetsignals.functions.times import parse_instant
 from fleetsignals.ingest.validation import FAULT, POSTED_EVENT, check_events, is_event, is_faulty, list_faults
@@ -25,7 +25,7 @@ def ingest_stage(requests: DataFrame, topic: Topic, quarantine: AppendTable, ato
 
     One bad event refuses its whole request, unless ``atomic`` is off: then the good events are published.
     """
-    record = keyed_record(F.col("event.vehicle_id"), json.write_object(_with_defaults(), _undeclared_fields()))
+    record = keyed_record(F.col("event.vehicle_id"), strict_json.write_object(_with_defaults(), _undeclared_fields()))
 
     def route(batch: DataFrame, batch_id: int) -> None:
         with cached(check_events(batch).select(*REQUEST_POSITION.names, "faults", *record)) as events:
@@ -46,7 +46,7 @@ def describe_published(records: DataFrame) -> DataFrame:
     """Read published records back: their key, their main values and how many fields they hold."""
     fields = F.col("fields")
     shown = ("vehicle_id", "event_id", "event_time", "speed_kmph", "engine_rpm", "engine_load_pct")
-    parsed = F.parse_json(F.col("record_value").cast("string")).cast(json.ANY_OBJECT)
+    parsed = F.parse_json(F.col("record_value").cast("string")).cast(strict_json.ANY_OBJECT)
     return with_computed(records, "fields", parsed).select(
         *REQUEST_POSITION.names,
         F.col("record_key").cast("string"),
@@ -94,7 +94,7 @@ def bad_events(events: DataFrame, requests: DataFrame) -> DataFrame:
 
 def undeclared_field_usage(checked: DataFrame) -> DataFrame:
     """For each undeclared top-level field of accepted requests and each JSON type, who sends it and when."""
-    types = F.transform_values(_undeclared_fields(), lambda _, value: json.json_type(value))
+    types = F.transform_values(_undeclared_fields(), lambda _, value: strict_json.type_name(value))
     return (
         with_computed(checked, "types", types)
         .select("request_id", "ingest_time", "event.vehicle_id", "faults", "types")
@@ -117,4 +117,4 @@ def _with_defaults() -> Column:
 
 
 def _undeclared_fields() -> Column:
-    return json.fields_other_than(F.col("sent").try_cast(json.ANY_OBJECT), EVENT.names)
+    return strict_json.fields_other_than(F.col("sent").try_cast(strict_json.ANY_OBJECT), EVENT.names)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from fleetsignals.functions import json
+from fleetsignals.functions import strict_json
 from fleetsignals.functions.evaluation import with_computed
 from fleetsignals.functions.numbers import is_finite
 from fleetsignals.schemas import BIGINT, BOOLEAN, EVENT, STRING, struct
@@ -31,6 +31,7 @@ POSTED_EVENT = struct(**{f.name: f.dataType for f in EVENT} | {"event_time": STR
 FAULT = struct(field=STRING, problem=STRING)
 WHOLE_BODY = -1
 
+# A JSON number, with spaces allowed around it.
 _SPELLED_NUMBER = r"\A *-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)? *\z"
 
 
@@ -44,8 +45,8 @@ def check_events(requests: DataFrame) -> DataFrame:
     document, sent, event = F.col("document"), F.col("sent"), F.col("event")
     single = F.when(document.isNotNull() & F.col("body").rlike(r"\A\s*\{"), F.array(document))
     exploded = (
-        with_computed(requests, "document", json.parse_strict(F.col("body")))
-        .transform(with_computed, "events", F.coalesce(single, document.try_cast(json.ANY_ARRAY)))
+        with_computed(requests, "document", strict_json.parse(F.col("body")))
+        .transform(with_computed, "events", F.coalesce(single, document.try_cast(strict_json.ANY_ARRAY)))
         .select(
             "request_id",
             "ingest_time",
@@ -56,8 +57,8 @@ def check_events(requests: DataFrame) -> DataFrame:
     of_whole = F.when(F.col("is_bad_body"), _fault("", "bad_body"))
     of_whole = of_whole.when(sent.isNotNull() & event.isNull(), _fault("", "wrong_type"))
     return (
-        exploded.withColumn("fields", sent.try_cast(json.untyped(POSTED_EVENT)))
-        .transform(with_computed, "event", json.as_type(F.col("fields"), POSTED_EVENT, _lenient_number))
+        exploded.withColumn("fields", sent.try_cast(strict_json.untyped(POSTED_EVENT)))
+        .transform(with_computed, "event", strict_json.as_type(F.col("fields"), POSTED_EVENT, _lenient_number))
         .transform(with_computed, "faults", F.array(of_whole, *_field_faults(F.col("fields"), event, POSTED_EVENT)))
         .transform(with_computed, "faults", F.array_compact("faults"))
         .withColumn("pos", F.when(F.col("is_bad_body"), WHOLE_BODY).otherwise(F.col("pos")))
@@ -96,9 +97,10 @@ def receipts(checked: DataFrame, topic: str) -> DataFrame:
 
 def _lenient_number(value: Column, kind: DataType) -> Column:
     """Senders may also give a number as a boolean, or spell it in a string."""
-    text = json.as_string(value)
-    spelled = F.when(text.rlike(_SPELLED_NUMBER) & is_finite(text.try_cast("double")), json.parse_number(text, kind))
-    return F.coalesce(json.as_number(value, kind), json.as_type(value, BOOLEAN).cast(kind), spelled)
+    text = strict_json.as_string(value)
+    is_spelled = text.rlike(_SPELLED_NUMBER) & is_finite(text.try_cast("double"))
+    spelled = F.when(is_spelled, strict_json.parse_number(text, kind))
+    return F.coalesce(strict_json.as_number(value, kind), strict_json.as_type(value, BOOLEAN).cast(kind), spelled)
 
 
 def _field_faults(raw: Column, typed: Column, schema: StructType, prefix: str = "") -> Iterator[Column]:

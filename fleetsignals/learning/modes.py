@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fleetsignals.functions.numbers import steady_mean
@@ -60,23 +60,22 @@ class OperatingModes:
         return F.array_min(F.array(*[candidate(*numbered) for numbered in enumerate(self.centres)]))
 
     def _filled(self, windows: DataFrame, modes: int) -> OperatingModes:
-        """Sort the modes by speed. While k-means has left too few in use, split one at its farthest point."""
-        point = F.array(*self._point())
-        in_use = (
-            windows.select("avg_speed", point.alias("point"), F.inline(F.array(self._nearest())))
-            .groupBy("mode_id")
-            .agg(
-                F.avg("avg_speed").alias("speed"),
-                (F.min("point") != F.max("point")).alias("is_divisible"),
-                F.max("distance").alias("radius"),
-                F.min(F.struct("distance", "point"))["point"].alias("nearest"),
-                F.max(F.struct("distance", "point"))["point"].alias("farthest"),
-            )
-            .collect()
-        )
-        in_use.sort(key=lambda mode: (mode.speed, mode.mode_id))
-        widest = max((mode for mode in in_use if mode.is_divisible), key=lambda mode: mode.radius, default=None)
-        if len(in_use) >= modes or widest is None:
+        """Sort the modes by speed. While k-means has left too few in use, split the widest in two."""
+        in_use = self._modes_in_use(windows)
+        divisible = [mode for mode in in_use if mode.nearest.point != mode.farthest.point]
+        if len(in_use) >= modes or not divisible:
             return replace(self, centres=[self.centres[mode.mode_id] for mode in in_use])
+        widest = max(divisible, key=lambda mode: mode.farthest.distance)
         others = [self.centres[mode.mode_id] for mode in in_use if mode is not widest]
-        return replace(self, centres=[*others, widest.nearest, widest.farthest])._filled(windows, modes)
+        return replace(self, centres=[*others, widest.nearest.point, widest.farthest.point])._filled(windows, modes)
+
+    def _modes_in_use(self, windows: DataFrame) -> list[Row]:
+        """The modes that hold any window, slowest first, each with its points nearest to and farthest from it."""
+        member = F.struct("distance", F.array(*self._point()).alias("point"))
+        return (
+            windows.select(*FEATURES, F.inline(F.array(self._nearest())))
+            .groupBy("mode_id")
+            .agg(F.avg("avg_speed").alias("speed"), F.min(member).alias("nearest"), F.max(member).alias("farthest"))
+            .orderBy("speed", "mode_id")
+            .take(len(self.centres))
+        )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetsignals.functions.geo import EARTH_RADIUS_M, cartesian_m, distance_m
 from fleetsignals.operators.components import with_component
+from fleetsignals.session import task_slots
 from fleetsignals.sources.workspace import materialize
 
 _AXES = ("x", "y", "z")
@@ -134,7 +135,7 @@ def _boxes_near_positions(positions: DataFrame, chord_m: float) -> DataFrame:
     boxes = boxes.withColumn("zone", F.struct(*_AXES)).drop(*_AXES)
 
     # The join's work far exceeds its input's size, so the number of tasks is not left to that size.
-    tasks = 2 * positions.sparkSession.sparkContext.defaultParallelism
+    tasks = 2 * task_slots(positions.sparkSession)
     in_one_lane = zoned.join(lanes, "zone").withColumn("lane", F.pmod(F.xxhash64("position"), F.col("lanes")))
     in_all_lanes = boxes.join(lanes, "zone").withColumn("lane", F.explode(F.expr("sequence(0, lanes - 1)")))
     return in_one_lane.repartition(tasks, "zone", "lane").join(in_all_lanes.drop("lanes"), ["zone", "lane"])

@@ -13,6 +13,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetsignals.session import task_slots
 from fleetsignals.sources.workspace import materialize
 
 ITEM_COLUMNS = ("item_a", "item_b", "item_c")
@@ -47,7 +48,7 @@ def frequent_pairs_and_triples(
     extendable = (
         after_a.join(partners, "item_a")
         .select("item_a", F.sort_array(F.array_intersect("rest", "partners")).alias("rest"), "baskets")
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "item_a", "rest")
+        .repartition(task_slots(rows.sparkSession), "item_a", "rest")
     )
     triples = _take_each(_add_up(extendable, "item_a", "rest"), "item_b")
     triples = _add_up(triples.withColumn("item_c", F.explode("rest")), *ITEM_COLUMNS).where(is_frequent)

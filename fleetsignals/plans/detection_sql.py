@@ -27,7 +27,9 @@ READINGS = f"""(
         {finite("battery_voltage")} AS battery_voltage,
         {finite("fuel_level_pct")} AS fuel_level_pct,
         {finite("odometer_km")} AS odometer_km,
-        {finite("sqrt(accel.x * accel.x + accel.y * accel.y + accel.z * accel.z)")} AS accel_mag,
+        CASE WHEN isfinite(accel.x) AND isfinite(accel.y) AND isfinite(accel.z)
+            THEN sqrt(accel.x * accel.x + accel.y * accel.y + accel.z * accel.z)
+        END AS accel_mag,
         coalesce(abs(gps.lat) <= 90 AND abs(gps.lon) <= 180 AND (gps.lat <> 0 OR gps.lon <> 0), false) AS has_fix,
         CASE WHEN has_fix THEN gps.lat END AS lat,
         CASE WHEN has_fix THEN gps.lon END AS lon,

@@ -15,14 +15,6 @@ from fleetsignals.sources.workspace import materialize, workspace
 from fleetsignals.streaming.modes import StreamMode
 from fleetsignals.streaming.replay import Replay
 
-_DEVICE_COLUMNS = (
-    *LOG_POSITION.names,
-    *("vehicle_id", "device_id", "ignition_status", "event_time"),
-    *("speed_kmph", "engine_rpm", "engine_load_pct", "coolant_temp_c"),
-    *("fuel_level_pct", "battery_voltage", "maf_gps"),
-    *("gps_lat", "gps_lon", "gps_heading", "accel_x", "accel_y", "accel_z", "dtc_text", "dtc_count"),
-)
-
 
 def ingest_events_stream(
     spark: SparkSession,
@@ -101,7 +93,7 @@ def device_payload_normalize(spark: SparkSession, data_dir: str, *, work_dir: st
     decoded = materialize(devices.decode_payloads(read_for_parsing(spark, data_dir, "device_records")))
     store(records.unreadable(decoded), folder / "quarantine")
     telemetry = store(devices.to_telemetry(records.readable(decoded)), folder / "vehicle_telemetry")
-    return records.flatten(devices.with_device_details(telemetry)).select(*_DEVICE_COLUMNS)
+    return devices.reported_values(telemetry)
 
 
 def telemetry_republish(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetsignals.analysis.crashes import blind_spots
-from fleetsignals.detection import event_time, tuning
+from fleetsignals.detection import distribution, event_time, tuning
 from fleetsignals.sources.dataset import read_input, read_telemetry
 
 
@@ -29,7 +29,7 @@ def crash_detector_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detector_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distribution of the four detector measures, to pick thresholds for a wanted signal rate."""
-    return tuning.measure_quantiles(read_telemetry(spark, data_dir))
+    return distribution.measure_quantiles(read_telemetry(spark, data_dir))
 
 
 def crash_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run on the machine that submits them."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks to plan for where adaptive execution cannot choose.
+
+    A cluster may not have all its executors yet, so there the number of shuffle partitions is the least.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_single_machine(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` for the length of the block, and then restore what was set before."""

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetsignals import schemas
+from fleetsignals.session import task_slots
 
 INPUT_SCHEMAS = {
     "vehicle_telemetry": schemas.TELEMETRY,
@@ -46,7 +47,7 @@ def read_for_parsing(spark: SparkSession, data_dir: str, table: str) -> DataFram
     A large table is not shuffled.
     """
     rows = read_input(spark, data_dir, table)
-    cores = spark.sparkContext.defaultParallelism
+    cores = task_slots(spark)
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, id_column(table))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from fleetsignals.functions.json import MICROSECOND_FORMAT
+from fleetsignals.functions.strict_json import MICROSECOND_FORMAT
 from fleetsignals.sources.paths import SharedPath
 
 _STREAM_LOG = "_spark_metadata"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructField, StructType
 
-from fleetsignals.functions.json import utf8_text
+from fleetsignals.functions.strict_json import utf8_text
 from fleetsignals.functions.times import on_utc_day, utc_date
 from fleetsignals.schemas import TIMESTAMP
 from fleetsignals.sources.paths import SharedPath

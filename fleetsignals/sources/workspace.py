@@ -10,6 +10,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetsignals.session import is_single_machine
 from fleetsignals.sources.paths import SharedPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -20,11 +21,10 @@ def shared_folder(spark: SparkSession) -> SharedPath:
 
     A cluster names it in ``spark.checkpoint.dir``. Only a single-machine session may leave that unset.
     """
-    context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return SharedPath(spark, configured)
-    if context.master.startswith("local"):
+    if is_single_machine(spark):
         return SharedPath(spark, _single_machine_folder())
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetsignals.functions.times import SECOND, duration_text
-from fleetsignals.session import session_settings
+from fleetsignals.session import session_settings, task_slots
 from fleetsignals.sources.paths import SharedPath
 from fleetsignals.sources.workspace import cached
 
@@ -126,7 +126,7 @@ class Pipeline:
             **STATE_SETTINGS,
             **(LOCAL_FILE_SETTINGS if self._folder.is_local() else {}),
             # Stateful streams get no adaptive coalescing, and each partition commits a store in every batch.
-            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+            "spark.sql.shuffle.partitions": str(task_slots(spark)),
         }
         return {
             **{key: value for key, value in tuning.items() if spark.conf.get(key, None) is None},

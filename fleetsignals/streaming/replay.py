@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetsignals.session import task_slots
 from fleetsignals.sources.dataset import id_column, read_input
 from fleetsignals.sources.paths import SharedPath
 from fleetsignals.sources.tables import AppendTable
@@ -85,7 +86,7 @@ class ReplayRun(StreamRun):
 
     def stream(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """A stream in which the stored ``rows`` arrive in the given order."""
-        tasks = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = task_slots(rows.sparkSession)
         deliveries = self._deliveries or max(MIN_DELIVERIES, math.ceil(rows.count() / (tasks * ROWS_PER_TASK)))
         # The input split comes last in the order, so that even a flood of identical rows is spread.
         in_ranges = rows.repartitionByRange(deliveries * tasks, *order, F.spark_partition_id())

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fleetsignals.schemas import BIGINT, STRING, struct
 from fleetsignals.sources.paths import SharedPath
 from fleetsignals.sources.tables import VersionedTable
+from fleetsignals.sources.workspace import materialize
 
 # The row with a null vehicle id counts all readings.
 _SUMMARY = struct(vehicle_id=STRING, readings=BIGINT)
@@ -35,16 +36,18 @@ class ChattyVehicles:
             return
         arrived = batch.dropna(subset="vehicle_id").rollup("vehicle_id").count()
         counts = self.summary.read().union(arrived).groupBy("vehicle_id").agg(F.sum("readings").alias("readings"))
-        with_total_and_runner_up = self._counters + 2
-        leaders = counts.orderBy(F.desc("readings"), "vehicle_id").limit(with_total_and_runner_up)
-
-        everyone = Window.partitionBy()
-        is_lowered = F.isnotnull("vehicle_id") & (F.count("*").over(everyone) == with_total_and_runner_up)
-        lowered = F.col("readings") - F.when(is_lowered, F.min("readings").over(everyone)).otherwise(0)
-        self.summary.replace(leaders.withColumn("readings", lowered).where(F.col("readings") > 0), batch_id)
+        is_vehicle = F.isnotnull("vehicle_id")
+        readings = F.col("readings")
+        total_and_leaders = materialize(counts.orderBy(is_vehicle, readings.desc()).limit(self._counters + 2))
+        first_without_room = total_and_leaders.where(is_vehicle).select(
+            F.when(F.count("*") > self._counters, F.min(readings)).otherwise(0)
+        )
+        lowered = F.when(is_vehicle, readings - first_without_room.scalar()).otherwise(readings)
+        self.summary.replace(total_and_leaders.withColumn("readings", lowered).where(readings > 0), batch_id)
 
     def read(self, min_share: float = 0.005) -> DataFrame:
         """Every vehicle that may have more than ``min_share`` of the ``total``, with its estimated count."""
-        summary = self.summary.read().withColumn("total", F.max("readings").over(Window.partitionBy()))
+        summary = self.summary.read()
+        total = summary.where(F.isnull("vehicle_id")).select("readings").scalar()
         may_exceed = F.col("readings") > (min_share - 1 / (self._counters + 1)) * F.col("total")
-        return summary.where(F.isnotnull("vehicle_id") & may_exceed)
+        return summary.dropna().withColumn("total", total).where(may_exceed)

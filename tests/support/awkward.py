@@ -29,6 +29,7 @@ ODD_JSON = [
     *("null", "true", "false", "[]", "{}", '["P1",null]', '["a","b"]', "[1]", '""', '"text"'),
     *("0", "-0.0", "7", "2.5", "3.0", "1e3", "1E-30", "1e999", "2147483648", "9223372036854775807"),
     *("9223372036854775808", "-9223372036854775808", "123456789012345678901234567890123456789012345"),
+    *("-62135596800000", "-62135596800001", "253402300799999", "253402300800000", '"1500-03-01T00:00:00+01:00"'),
     *('"12"', '" 1.5e2 "', '"1e999"', '"NaN"', '"0x10"', '"1d"', '"+1"', '"01"', '"1."', '"1,5"', '"true"', '"1\\n"'),
     *('{"x":1,"y":"2","z":true,"w":0}', '{"x":1,"y":null}', '{"lat":1,"lon":2,"heading":"NE"}', '{"lon":1}'),
     *('"2026-02-30T00:00:00Z"', '"2026-01-01T00:00:00"', '"2026-01-01 00:00:00Z"', '"0000-01-01T00:00:00Z"'),
