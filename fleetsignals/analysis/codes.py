@@ -12,9 +12,10 @@ from fleetsignals.detection.engine import EngineRule, window_statistics
 from fleetsignals.functions.codes import clean_codes
 from fleetsignals.functions.times import DAY, floor_time
 from fleetsignals.operators.itemsets import ITEM_COLUMNS, frequent_pairs_and_triples
+from fleetsignals.operators.measures import greatest, tally
 from fleetsignals.operators.previous import with_previous
 from fleetsignals.operators.runs import RunRule, find_runs
-from fleetsignals.operators.timeline import Timeline, greatest, tally
+from fleetsignals.operators.timeline import Timeline
 from fleetsignals.sources.workspace import materialize
 
 

@@ -12,12 +12,13 @@ from fleetsignals.functions.geo import is_usable_fix
 from fleetsignals.functions.numbers import finite, is_finite
 from fleetsignals.functions.times import at_most_apart, seconds_between
 from fleetsignals.operators.density import cluster_by_density
+from fleetsignals.operators.measures import greatest, least, tally
 from fleetsignals.operators.previous import PREV_TIME, lagged, trailing_max, with_previous, with_recent
 from fleetsignals.operators.proximity import join_nearby
 from fleetsignals.operators.running import as_of
 from fleetsignals.operators.runs import RunRule, find_runs
 from fleetsignals.operators.surroundings import around
-from fleetsignals.operators.timeline import Timeline, greatest, least, tally
+from fleetsignals.operators.timeline import Timeline
 from fleetsignals.sources.workspace import materialize
 
 

@@ -10,8 +10,9 @@ from fleetsignals.detection.engine import EngineRule, detect_engine_faults
 from fleetsignals.functions.numbers import finite, is_finite
 from fleetsignals.functions.times import HOUR, shifted
 from fleetsignals.operators.clipping import clip_outliers
+from fleetsignals.operators.measures import greatest, total, union_of
 from fleetsignals.operators.runs import RunRule, find_runs
-from fleetsignals.operators.timeline import Timeline, greatest, total, union_of
+from fleetsignals.operators.timeline import Timeline
 from fleetsignals.sources.workspace import materialize
 
 

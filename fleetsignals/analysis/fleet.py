@@ -13,8 +13,10 @@ from fleetsignals.detection.signals import CRASH, ENGINE
 from fleetsignals.functions.numbers import finite
 from fleetsignals.functions.times import DAY, HOUR, MINUTE, floor_time, micros, micros_between, on_utc_day, utc_date
 from fleetsignals.operators.components import with_component
+from fleetsignals.operators.grouping import with_group_measures
+from fleetsignals.operators.measures import greatest, least, merged, tally, total
 from fleetsignals.operators.previous import PREV_TIME, with_previous
-from fleetsignals.operators.timeline import Timeline, greatest, least, merged, tally, total
+from fleetsignals.operators.timeline import Timeline
 from fleetsignals.sources.workspace import materialize
 
 # A vehicle is taken to have kept its speed across a gap of at most this long.
@@ -131,16 +133,14 @@ def groups_by_shared_device(readings: DataFrame) -> DataFrame:
     links = materialize(readings.where(F.col("vehicle_id") != "").select("vehicle_id", device).distinct())
 
     # Each device is represented by its least vehicle, so a device of n vehicles adds n edges, not n**2.
-    hosts = links.dropna().groupBy("device_id").agg(F.min("vehicle_id").alias("host"))
-    edges = links.join(hosts, "device_id").select("vehicle_id", "host")
-    hosted = hosts.groupBy(F.col("host").alias("vehicle_id")).agg(F.count("*").alias("hosted"))
-    vehicles = links.groupBy("vehicle_id").agg(F.count("device_id").alias("devices"))
-    grouped = with_component(vehicles, "vehicle_id", edges, "group_id")
-    sizes = (
-        grouped.join(hosted, "vehicle_id", "left")
-        .groupBy("group_id")
-        .agg(F.count("*").alias("group_vehicles"), F.sum(F.coalesce("hosted", F.lit(0))).alias("group_devices"))
-    )
-    return grouped.join(sizes, "group_id").select(
-        "vehicle_id", "group_id", "devices", "group_vehicles", "group_devices"
+    hosts = with_group_measures(links.dropna(), "device_id", {"host": least(F.col("vehicle_id"))}, "vehicle_id")
+    hosts = materialize(hosts.select("vehicle_id", "host"))
+    vehicles = (
+        hosts.unionByName(links.select("vehicle_id"), allowMissingColumns=True)
+        .groupBy("vehicle_id")
+        .agg(F.count("host").alias("devices"), F.count_if(F.col("host") == F.col("vehicle_id")).alias("hosted"))
     )
+    grouped = with_component(vehicles, "vehicle_id", hosts, "group_id")
+    sizes = {"group_vehicles": tally(), "group_devices": total(F.col("hosted"))}
+    sized = with_group_measures(grouped, "group_id", sizes, "vehicle_id")
+    return sized.select("vehicle_id", "group_id", "devices", *sizes)

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from fleetsignals.functions.geo import distance_m, is_usable_fix
 from fleetsignals.functions.numbers import finite, is_finite
 from fleetsignals.functions.times import MINUTE, SECOND, micros, micros_between, seconds_between, utc_date
+from fleetsignals.operators.measures import greatest, least
 from fleetsignals.operators.previous import PREV_TIME, with_previous
 from fleetsignals.operators.ranks import exact_percentiles
 from fleetsignals.operators.runs import RunRule, find_runs
-from fleetsignals.operators.timeline import Timeline, greatest, least
+from fleetsignals.operators.timeline import Timeline
 from fleetsignals.streaming.clock import LATENESS
 
 _ANY = (-math.inf, math.inf)

@@ -17,8 +17,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from fleetsignals.detection.crash import CrashRule, detect_crashes
 from fleetsignals.detection.engine import WINDOW
 from fleetsignals.functions.times import SECOND, at_most_apart, floor_time, shifted, utc_date
+from fleetsignals.operators.measures import greatest
 from fleetsignals.operators.running import with_running
-from fleetsignals.operators.timeline import Timeline, greatest
+from fleetsignals.operators.timeline import Timeline
 from fleetsignals.schemas import BIGINT, STRING, struct
 from fleetsignals.sources.tables import AppendTable
 from fleetsignals.streaming.clock import DEVICE_CLOCK, LATENESS, RECORD_CLOCK

@@ -15,8 +15,9 @@ from fleetsignals.detection.crash import HARD_DECEL, IMPACT_SPIKE, CrashRule, pa
 from fleetsignals.detection.engine import EngineRule, load_statistics
 from fleetsignals.functions.numbers import finite, is_finite
 from fleetsignals.functions.times import MILLISECOND, MINUTE, SECOND, floor_time, micros
+from fleetsignals.operators.measures import Measure
 from fleetsignals.operators.surroundings import around
-from fleetsignals.operators.timeline import Measure, Timeline
+from fleetsignals.operators.timeline import Timeline
 
 # How far a reviewed case may lie from the signal that it is about.
 REVIEW_TOLERANCE = timedelta(seconds=5)

@@ -12,8 +12,9 @@ from fleetsignals.detection.tuning import REVIEW_TOLERANCE
 from fleetsignals.functions.numbers import finite, is_finite
 from fleetsignals.learning.classifier import Features, clipped, split_by_id, with_probability
 from fleetsignals.learning.store import ModelStore
+from fleetsignals.operators.measures import greatest, least, tally, total
 from fleetsignals.operators.surroundings import around
-from fleetsignals.operators.timeline import Timeline, greatest, least, tally, total
+from fleetsignals.operators.timeline import Timeline
 from fleetsignals.sources.workspace import materialize
 
 # How long after a signal its score can be known, since features look this far either way.

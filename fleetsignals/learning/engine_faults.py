@@ -9,9 +9,11 @@ from fleetsignals.detection.engine import WINDOW
 from fleetsignals.functions.times import MINUTE
 from fleetsignals.learning.classifier import Features, clipped, split_by_id, with_probability
 from fleetsignals.learning.store import ModelStore
+from fleetsignals.operators.grouping import with_group_measures
+from fleetsignals.operators.measures import Measures, least, tally, total
 from fleetsignals.operators.previous import with_previous
 from fleetsignals.operators.running import as_of
-from fleetsignals.operators.timeline import Measures, Timeline, tally, total
+from fleetsignals.operators.timeline import Timeline
 
 UNUSED = "unused"
 
@@ -24,12 +26,12 @@ def score_inspections(inspections: DataFrame, telemetry: DataFrame, store: Model
 
     All inspections of a vehicle share a split, so that the test rows come from vehicles never trained on.
     """
-    first_visits = inspections.groupBy("vehicle_id").agg(F.min("inspection_id").alias("first_visit"))
+    first_visit = {"first_visit": least(F.col("inspection_id"))}
+    inspections = with_group_measures(inspections, "vehicle_id", first_visit, "inspection_id")
     has_history = F.col("readings") > 0
     split = F.when(has_history & F.isnotnull("label"), split_by_id(F.col("first_visit"))).otherwise(UNUSED)
     rows = (
         _with_history(inspections, telemetry)
-        .join(first_visits, "vehicle_id", "left")
         .withColumns({"readings": F.coalesce("readings", F.lit(0)), "label": F.col("fault_found")})
         .withColumn("split", split)
     )

@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetsignals.operators.grouping import with_group_measures
+from fleetsignals.operators.measures import least
 from fleetsignals.session import ship_code_with_tasks
 from fleetsignals.sources.workspace import materialize
 
@@ -18,8 +20,8 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame, name: str = "co
 
     ``edges`` has two non-null columns of the nodes' type. The graph is rewired by alternating large-star and small-star
     steps (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014) until every component is a star, which
-    takes about a logarithmic number of passes however long its chains are. Both steps are an aggregation and a join, so
-    no hub's neighbours are collected.
+    takes about a logarithmic number of passes however long its chains are. Both steps are salted, so a hub's neighbours
+    never meet in one task.
     """
     ship_code_with_tasks()
     links = _downward(edges)
@@ -29,7 +31,7 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame, name: str = "co
         links = materialize(stars.distinct())
         if _is_star_forest(links):
             break
-        links = _small_star(_large_star(links))
+        links = _small_star(materialize(_large_star(links)))
     centres = links.toDF(node, name)
     return rows.join(centres, node, "left").withColumn(name, F.coalesce(name, node))
 
@@ -41,20 +43,17 @@ def _downward(edges: DataFrame) -> DataFrame:
     return pointed.where(F.col("child") != F.col("parent")).distinct()
 
 
-def _least_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("child").agg(F.min("parent").alias("least"))
-
-
 def _large_star(links: DataFrame) -> DataFrame:
-    """Hand each node's children to its least parent."""
-    raised = links.join(_least_parents(links).withColumnRenamed("child", "parent"), "parent", "left")
-    return _downward(raised.select("child", F.coalesce("least", "parent").alias("parent")))
+    """Hand each node's children to the least among itself and its parents."""
+    neighbours = links.union(links.select("parent", "child")).toDF("node", "neighbour")
+    raised = with_group_measures(neighbours, "node", {"least": least(F.least("node", "neighbour"))}, "neighbour")
+    return _downward(raised.where(F.col("neighbour") > F.col("node")).select("neighbour", "least"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and its other parents, to its least parent."""
-    least = _least_parents(links)
-    return _downward(least.union(links.join(least, "child").select("parent", "least")))
+    lowered = with_group_measures(links, "child", {"least": least(F.col("parent"))}, "parent")
+    return _downward(lowered.select(F.explode(F.array("child", "parent")).alias("node"), "least"))
 
 
 def _is_star_forest(links: DataFrame) -> bool:

@@ -9,18 +9,25 @@ clump of its own.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetsignals.functions.geo import EARTH_RADIUS_M, cartesian_m, distance_m
 from fleetsignals.operators.components import with_component
+from fleetsignals.operators.grouping import with_group_measures
+from fleetsignals.operators.measures import least, tally, total
 from fleetsignals.session import task_slots
 from fleetsignals.sources.workspace import materialize
 
 _AXES = ("x", "y", "z")
 _ROUNDING_MARGIN_M = 1e-6
 _POSITIONS_PER_LANE = 500
+# Positions find the clumps near them through a coarser grid of zones, this many radii wide.
+_ZONE_WIDTH = 2
+# The width of a patch of positions, in root-mean-square distances from its centre.
+_SCATTERS_ACROSS = 3
 
 
 def cluster_by_density(points: DataFrame, point_id: str, radius_m: float, min_points: int) -> DataFrame:
@@ -42,7 +49,7 @@ def cluster_by_density(points: DataFrame, point_id: str, radius_m: float, min_po
         .join(cores, "clump", "left_semi")
         .join(cores.toDF("other_clump"), "other_clump", "left_semi")
     )
-    clusters = with_component(cores.toDF("other_clump"), "other_clump", bridges, "cluster_id")
+    clusters = materialize(with_component(cores.toDF("other_clump"), "other_clump", bridges, "cluster_id"))
 
     labelled = (
         contacts.join(clusters, "other_clump", "left")
@@ -50,17 +57,10 @@ def cluster_by_density(points: DataFrame, point_id: str, radius_m: float, min_po
         .agg(F.sum("reached").alias("neighbours"), F.min("cluster_id").alias("cluster_id"))
         .join(positions.select("position", "lat", "lon", "weight"), "position")
     )
-    # Noise is keyed by its own position, so that it does not all meet under one null key.
-    labelled = labelled.withColumn("group", F.coalesce("cluster_id", "position"))
-    sizes = labelled.groupBy("group").agg(F.sum("weight").alias("group_size"))
-    in_cluster = F.isnotnull("cluster_id")
-    role = F.when(F.col("neighbours") >= min_points, "core").when(in_cluster, "border").otherwise("noise")
-    return points.join(labelled.join(sizes, "group"), ["lat", "lon"]).select(
-        *points.columns,
-        "neighbours",
-        role.alias("role"),
-        "cluster_id",
-        F.when(in_cluster, F.col("group_size")).alias("cluster_size"),
+    sized = with_group_measures(labelled, "cluster_id", {"cluster_size": total(F.col("weight"))}, "position")
+    role = F.when(F.col("neighbours") >= min_points, "core").when(F.isnotnull("cluster_id"), "border")
+    return points.join(sized, ["lat", "lon"]).select(
+        *points.columns, "neighbours", role.otherwise("noise").alias("role"), "cluster_id", "cluster_size"
     )
 
 
@@ -68,7 +68,7 @@ def _boxed_positions(points: DataFrame, point_id: str, chord_m: float, min_point
     """Distinct positions with their ``weight`` in points, their ``clump`` and their ``box`` within it.
 
     Positions and clumps are named by their least point. The more positions a cell holds, the finer are the boxes into
-    which it is cut.
+    which it is cut, and the more ``lanes`` share the work on it.
     """
     side = (chord_m - _ROUNDING_MARGIN_M) / math.sqrt(len(_AXES))
     positions = (
@@ -77,73 +77,90 @@ def _boxed_positions(points: DataFrame, point_id: str, chord_m: float, min_point
         .withColumns(dict(zip(_AXES, cartesian_m(F.struct("lat", "lon")))))
         .withColumn("cell", _grid_cell(F.lit(side)))
     )
-    extent = 4 * F.greatest(*map(F.stddev_pop, _AXES), F.lit(_ROUNDING_MARGIN_M))
-    cells = positions.groupBy("cell").agg(
-        F.when(F.sum("weight") >= min_points, F.min("position")).alias("whole_cell"),
-        (extent / F.cbrt(F.count("*"))).alias("box_side"),
-    )
+    offsets = [F.col(axis) - F.col("cell")[axis] * side for axis in _AXES]
+    of_cell = {
+        "positions": tally(),
+        "points": total(F.col("weight")),
+        "least_position": least(F.col("position")),
+        "squared_offsets": total(_squared_length(offsets)),
+        **{f"offsets_{axis}": total(offset) for axis, offset in zip(_AXES, offsets)},
+    }
+    count = F.col("positions")
+    centre = [F.col(f"offsets_{axis}") / count for axis in _AXES]
+    scatter = F.sqrt(F.abs(F.col("squared_offsets") / count - _squared_length(centre)))
+    box_side = _SCATTERS_ACROSS * F.greatest(scatter, F.lit(_ROUNDING_MARGIN_M)) / F.cbrt(count)
+    lanes = F.least(F.ceil(count / _POSITIONS_PER_LANE), F.lit(task_slots(points.sparkSession)))
+    clump = F.when(F.col("points") >= min_points, F.col("least_position")).otherwise(F.col("position"))
     return (
-        positions.join(cells, "cell")
-        .withColumns({"clump": F.coalesce("whole_cell", "position"), "box": _grid_cell(F.col("box_side"))})
-        .drop("cell", "whole_cell", "box_side")
+        with_group_measures(positions, "cell", of_cell, "position")
+        .withColumns({"clump": clump, "box": F.xxhash64(_grid_cell(box_side)), "lanes": lanes})
+        .drop("cell", *of_cell)
     )
 
 
 def _contacts(positions: DataFrame, radius_m: float, chord_m: float) -> DataFrame:
     """For each position and ``other_clump``, how many of that clump's points are ``reached`` from it.
 
-    A box that lies wholly within the radius is counted at once. Only the boxes that the circle cuts through are opened.
+    A position meets clumps, then boxes, then single positions. What lies wholly within its radius is counted at once,
+    and only what the circle cuts through is opened.
     """
     gaps = [F.greatest(F.col(f"low_{a}") - F.col(a), F.col(a) - F.col(f"high_{a}"), F.lit(0)) for a in _AXES]
     spans = [F.greatest(F.col(a) - F.col(f"low_{a}"), F.col(f"high_{a}") - F.col(a)) for a in _AXES]
-    touched = _boxes_near_positions(positions, chord_m).where(_length(gaps) <= chord_m + _ROUNDING_MARGIN_M)
-    is_within = _length(spans) <= chord_m - _ROUNDING_MARGIN_M
-
-    members = positions.select(
-        F.col("clump").alias("other_clump"),
-        "box",
-        F.struct("lat", "lon").alias("other_fix"),
-        F.col("weight").alias("reached"),
+    is_within = _squared_length(spans) <= (chord_m - _ROUNDING_MARGIN_M) ** 2
+    is_cut = (_squared_length(gaps) <= (chord_m + _ROUNDING_MARGIN_M) ** 2) & ~is_within
+    probe = ["position", "clump", "lat", "lon", *_AXES]
+    others = positions.withColumnRenamed("clump", "other_clump").withColumn("other_fix", F.struct("lat", "lon"))
+
+    clumps = materialize(_in_zones_reached(_bounds(others, "other_clump", "lanes"), chord_m))
+    at_clumps = positions.select(*probe, _zone(chord_m)).join(clumps, "zone")
+
+    # This join's work far exceeds its input's size, so crowded clumps are split and tasks are not left to that size.
+    boxes = _bounds(others, "other_clump", "box", "lanes")
+    at_boxes = (
+        at_clumps.where(is_cut)
+        .select(*probe, "other_clump", F.pmod(F.xxhash64("position"), F.col("lanes")).alias("lane"))
+        .repartition(task_slots(positions.sparkSession), "other_clump", "lane")
+        .join(boxes.withColumn("lane", F.explode(F.expr("sequence(0, lanes - 1)"))), ["other_clump", "lane"])
     )
-    opened = (
-        touched.where(~is_within)
-        .drop("reached")
-        .join(members, ["other_clump", "box"])
-        .where(distance_m(F.struct("lat", "lon"), F.col("other_fix")) <= radius_m)
+    at_positions = (
+        at_boxes.where(is_cut)
+        .select(*probe, "other_clump", "box")
+        .join(_bounds(others, "other_clump", "box", "other_fix"), ["other_clump", "box"])
+        .where(is_within | (is_cut & (distance_m(F.struct("lat", "lon"), F.col("other_fix")) <= radius_m)))
     )
-    pair = ["position", "clump", "other_clump"]
-    reached = touched.where(is_within).select(*pair, "reached").union(opened.select(*pair, "reached"))
-    return reached.groupBy(*pair).agg(F.sum("reached").alias("reached"))
-
+    contact = ["position", "clump", "other_clump"]
+    found = [at_clumps.where(is_within), at_boxes.where(is_within), at_positions]
+    reached = reduce(DataFrame.union, [rows.select(*contact, "reached") for rows in found])
+    return reached.groupBy(*contact).agg(F.sum("reached").alias("reached"))
 
-def _boxes_near_positions(positions: DataFrame, chord_m: float) -> DataFrame:
-    """Each position with the boxes that reach into its zone. A crowded zone is split into lanes."""
-    zone_side, reach = 2 * chord_m, chord_m + _ROUNDING_MARGIN_M
-    zoned = positions.drop("box", "weight").withColumn("zone", _grid_cell(F.lit(zone_side)))
-    lanes = zoned.groupBy("zone").agg(F.ceil(F.count("*") / _POSITIONS_PER_LANE).alias("lanes"))
 
-    boxes = positions.groupBy(F.col("clump").alias("other_clump"), "box").agg(
+def _bounds(positions: DataFrame, *group: str) -> DataFrame:
+    """Each group's bounding box, and the number of points that are ``reached`` by reaching all of it."""
+    return positions.groupBy(*group).agg(
         F.sum("weight").alias("reached"),
         *[F.min(axis).alias(f"low_{axis}") for axis in _AXES],
         *[F.max(axis).alias(f"high_{axis}") for axis in _AXES],
     )
-    for axis in _AXES:
-        first = F.col(f"low_{axis}") - reach
-        last = F.col(f"high_{axis}") + reach
-        zones = F.sequence(F.floor(first / zone_side), F.floor(last / zone_side))
-        boxes = boxes.withColumn(axis, F.explode(zones))
-    boxes = boxes.withColumn("zone", F.struct(*_AXES)).drop(*_AXES)
 
-    # The join's work far exceeds its input's size, so the number of tasks is not left to that size.
-    tasks = 2 * task_slots(positions.sparkSession)
-    in_one_lane = zoned.join(lanes, "zone").withColumn("lane", F.pmod(F.xxhash64("position"), F.col("lanes")))
-    in_all_lanes = boxes.join(lanes, "zone").withColumn("lane", F.explode(F.expr("sequence(0, lanes - 1)")))
-    return in_one_lane.repartition(tasks, "zone", "lane").join(in_all_lanes.drop("lanes"), ["zone", "lane"])
+
+def _zone(chord_m: float) -> Column:
+    return _grid_cell(F.lit(_ZONE_WIDTH * chord_m)).alias("zone")
+
+
+def _in_zones_reached(bounds: DataFrame, chord_m: float) -> DataFrame:
+    """A copy of each bounding box for every ``zone`` from which it may be reached."""
+    side = _ZONE_WIDTH * chord_m
+    reach = chord_m + _ROUNDING_MARGIN_M
+    for axis in _AXES:
+        first = F.floor((F.col(f"low_{axis}") - reach) / side)
+        last = F.floor((F.col(f"high_{axis}") + reach) / side)
+        bounds = bounds.withColumn(axis, F.explode(F.sequence(first, last)))
+    return bounds.withColumn("zone", F.struct(*_AXES)).drop(*_AXES)
 
 
 def _grid_cell(side: Column) -> Column:
     return F.struct(*[F.floor(F.col(axis) / side).alias(axis) for axis in _AXES])
 
 
-def _length(components: list[Column]) -> Column:
-    return F.sqrt(sum(component * component for component in components))
+def _squared_length(components: list[Column]) -> Column:
+    return sum(component * component for component in components)

@@ -1,12 +1,15 @@
-"""Grouping for aggregates whose state has no fixed size."""
+"""Aggregation where plain ``groupBy`` is slow, or a plain window would put a whole group into one task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetsignals.operators.measures import Measures, merged, values_of
+from fleetsignals.session import task_slots
+
 
 def aggregate_by_sorting(rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
     """``groupBy`` and ``agg`` for lists, sets and structs, which Spark aggregates by sorting the rows.
@@ -15,3 +18,16 @@ def aggregate_by_sorting(rows: DataFrame, keys: Sequence[str], aggregates: Seque
     a hash of the keys makes such an aggregation about twice as fast.
     """
     return rows.groupBy(F.xxhash64(*keys).alias("_sort_prefix"), *keys).agg(*aggregates).drop("_sort_prefix")
+
+
+def with_group_measures(rows: DataFrame, key: str, measures: Measures, spread_by: str) -> DataFrame:
+    """Add to each row the measures over all rows with its ``key``; null if that is null.
+
+    A group is salted by the column ``spread_by``, in which its rows differ. Only one summary per salt meets the others,
+    and each row is joined with the summary of its own salt.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), task_slots(rows.sparkSession)))
+    parts = salted.select(key, "_salt", *values_of(measures)).groupBy(key, "_salt").agg(*merged(measures))
+    group = Window.partitionBy(key)
+    wholes = parts.withColumns({name: measure.merge(F.col(name)).over(group) for name, measure in measures.items()})
+    return salted.join(wholes, [key, "_salt"], "left").select(*rows.columns, *measures)

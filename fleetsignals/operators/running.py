@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetsignals.functions.times import DAY, floor_time
-from fleetsignals.operators.timeline import SLICE, Measures, Timeline, merged, merged_over, values_of
+from fleetsignals.operators.measures import Measures, merged, merged_over, values_of
+from fleetsignals.operators.timeline import SLICE, Timeline
 
 _IS_CARRY = "_is_carry"
 _IS_PROBE = "_is_probe"

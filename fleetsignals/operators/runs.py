@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetsignals.functions.times import at_most_apart
-from fleetsignals.operators.timeline import SLICE, Measures, Timeline, greatest, least, merged, tally, values_of
+from fleetsignals.operators.measures import Measures, greatest, least, merged, tally, values_of
+from fleetsignals.operators.timeline import SLICE, Timeline
 
 _AT_EDGE = "_at_edge"
 _BREAKS = "_breaks"

@@ -1,4 +1,4 @@
-"""Rows in time order per key, and measures that can be summarised piece by piece.
+"""Rows in time order per key.
 
 A window over a whole key would put all of a busy vehicle's history into one task. The operators built on a ``Timeline``
 instead work on short slices of time, and pass only a row or two from slice to slice.
@@ -7,7 +7,6 @@ instead work on short slices of time, and pass only a row or two from slice to s
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -86,55 +85,3 @@ class Timeline:
         wanted = others.select(*[F.col(name).alias(f"_wanted_{name}") for name in self.cell]).distinct()
         matches = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in self.cell]
         return rows.join(wanted, matches, "left_semi")
-
-
-@dataclass(frozen=True)
-class Measure:
-    """A value of each row, and an aggregate that also combines its own partial results."""
-
-    value: Column
-    merge: Callable[[Column], Column]
-
-
-Measures = Mapping[str, Measure]
-
-
-def total(value: Column) -> Measure:
-    """The sum of the values."""
-    return Measure(value, F.sum)
-
-
-def tally(condition: Column | None = None) -> Measure:
-    """The number of rows, or of those that meet ``condition``; null if there is no row at all."""
-    return total((F.lit(1) if condition is None else F.when(condition, 1).otherwise(0)).cast("bigint"))
-
-
-def least(value: Column) -> Measure:
-    """The least value."""
-    return Measure(value, F.min)
-
-
-def greatest(value: Column) -> Measure:
-    """The greatest value. Over structs that start with a row's position, this picks the latest row."""
-    return Measure(value, F.max)
-
-
-def union_of(values: Column) -> Measure:
-    """The sorted distinct elements of arrays."""
-    return Measure(values, lambda arrays: F.sort_array(F.array_distinct(F.flatten(F.collect_set(arrays)))))
-
-
-def values_of(measures: Measures) -> list[Column]:
-    """Each measure's value in one row, under the measure's name."""
-    return [measure.value.alias(name) for name, measure in measures.items()]
-
-
-def merged(measures: Measures) -> list[Column]:
-    """Aggregates that combine the columns named after the measures."""
-    return [measure.merge(F.col(name)).alias(name) for name, measure in measures.items()]
-
-
-def merged_over(measures: Measures, window: WindowSpec) -> dict[str, Column]:
-    """The same as window functions over all earlier rows of ``window``, for ``withColumns``."""
-    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-    return {name: measure.merge(F.col(name)).over(earlier) for name, measure in measures.items()}

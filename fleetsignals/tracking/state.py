@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from fleetsignals.functions.geo import is_usable_fix
 from fleetsignals.functions.numbers import finite
 from fleetsignals.operators.grouping import aggregate_by_sorting
-from fleetsignals.operators.timeline import Measures, greatest, merged, tally, values_of
+from fleetsignals.operators.measures import Measures, greatest, merged, tally, values_of
 from fleetsignals.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, struct
 from fleetsignals.sources.paths import SharedPath
 from fleetsignals.sources.tables import VersionedTable

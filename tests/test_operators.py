@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from fleetsignals.operators.clipping import clip_outliers
 from fleetsignals.operators.components import with_component
 from fleetsignals.operators.density import cluster_by_density
+from fleetsignals.operators.grouping import with_group_measures
 from fleetsignals.operators.itemsets import frequent_pairs_and_triples
+from fleetsignals.operators.measures import total
 from fleetsignals.operators.previous import trailing_max, with_previous, with_recent
 from fleetsignals.operators.proximity import join_nearby
 from fleetsignals.operators.ranks import exact_percentiles
@@ -28,7 +30,7 @@ from fleetsignals.operators.running import as_of, with_running
 from fleetsignals.operators.runs import RunRule, find_runs
 from fleetsignals.operators.surroundings import around
 from fleetsignals.operators.throttle import with_last_passed
-from fleetsignals.operators.timeline import Timeline, total
+from fleetsignals.operators.timeline import Timeline
 from fleetsignals.plans import fleet, health
 from fleetsignals.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, struct
 from fleetsignals.session import session_settings
@@ -170,6 +172,14 @@ def test_throttling(spark, rows, quiet_time):
         assert_same_rows(result.select("id", F.col("last_passed.id").alias("last_id")), expected)
 
 
+@few_examples
+@given(rows=timelines())
+def test_group_measures(spark, rows):
+    expected = [{**row, "all": row["key"] and summed(r for r in rows if r["key"] == row["key"])} for row in rows]
+    result = with_group_measures(frame(spark, rows, ROWS), "key", {"all": total(F.col("value"))}, "id")
+    assert_same_rows(result, expected)
+
+
 def test_exact_percentiles_over_the_whole_range_of_bigint(spark):
     rng = random.Random(1)
     groups = {f"{bits} bits": [rng.randrange(-(2**bits), 2**bits) for _ in range(301)] for bits in (2, 22, 43, 63)}
