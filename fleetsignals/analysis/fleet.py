@@ -14,7 +14,7 @@ from fleetsignals.functions.numbers import finite
 from fleetsignals.functions.times import DAY, HOUR, MINUTE, floor_time, micros, micros_between, on_utc_day, utc_date
 from fleetsignals.operators.components import with_component
 from fleetsignals.operators.grouping import with_group_measures
-from fleetsignals.operators.measures import greatest, least, merged, tally, total
+from fleetsignals.operators.measures import least, tally, total
 from fleetsignals.operators.previous import PREV_TIME, with_previous
 from fleetsignals.operators.timeline import Timeline
 from fleetsignals.sources.workspace import materialize
@@ -51,27 +51,27 @@ def daily_summary(
     speed = F.col("speed_kmph")
     gap = micros_between(PREV_TIME, "ingest_time")
     is_driving = (speed > 0) & (gap <= micros(MAX_DRIVING_GAP))
-    measures = {
-        "distance_km": total(F.when(is_driving, speed * gap / micros(HOUR)).otherwise(0.0)),
-        "max_speed_kmph": greatest(speed),
-        "load_total": total(finite("engine_load_pct")),
-        "max_coolant_c": greatest(finite("coolant_temp_c")),
-        "min_battery_voltage": least(finite("battery_voltage")),
-        "crash_signals": tally(crash_rule.reason().isNotNull()),
-    }
-    per_window = [measure.merge(measure.value).alias(name) for name, measure in measures.items()]
-    days = (
+    per_window = [
+        F.sum(F.when(is_driving, speed * gap / micros(HOUR)).otherwise(0.0)).alias("distance"),
+        F.max(speed).alias("speed"),
+        F.max(finite("coolant_temp_c")).alias("coolant"),
+        F.min(finite("battery_voltage")).alias("voltage"),
+        F.count(crash_rule.reason()).alias("crashes"),
+    ]
+    return (
         window_statistics(pairs, engine_rule, aggregates=per_window)
         .groupBy("vehicle_id", utc_date("window_start").alias("ingest_date"))
         .agg(
             F.sum("readings").alias("readings"),
-            F.sum("loads").alias("loads"),
-            *merged(measures),
+            F.sum("distance").alias("distance_km"),
+            F.max("speed").alias("max_speed_kmph"),
+            F.try_divide(F.sum(F.col("avg_load") * F.col("loads")), F.sum("loads")).alias("avg_load"),
+            F.max("coolant").alias("max_coolant_c"),
+            F.min("voltage").alias("min_battery_voltage"),
+            F.sum("crashes").alias("crash_signals"),
             F.count_if(engine_rule.is_unstable()).alias("engine_signals"),
         )
     )
-    averaged = days.withColumn("load_total", F.try_divide("load_total", "loads"))
-    return averaged.withColumnRenamed("load_total", "avg_load").drop("loads")
 
 
 def risk_ranking(signals: DataFrame, telemetry: DataFrame, days: int = 7, places: int = 10) -> DataFrame:

@@ -18,7 +18,7 @@ ENGINE_LOOKBACK = timedelta(minutes=5)
 SETTLING_TIME = timedelta(seconds=5)
 SILENCE_DEADLINE = timedelta(seconds=60)
 
-# Deadlines are checked this often, which is the most that an escalation is delayed beyond its own.
+# How often deadlines are checked. A shorter interval escalates sooner, but holds more windows in state.
 _CHECK_INTERVAL = timedelta(seconds=12)
 _CRASH_COLUMNS = ("record_id", "vehicle_id", "signal_time", "reason")
 

@@ -2,43 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from fleetsignals.schemas import BIGINT, TELEMETRY, struct
+from fleetsignals.operators.grouping import aggregate_by_sorting
+from fleetsignals.schemas import BIGINT, LOG_POSITION, TELEMETRY, event_fields, struct
 from fleetsignals.sources.paths import SharedPath
 from fleetsignals.sources.tables import AppendTable
+from fleetsignals.sources.workspace import materialize
 
+EVENT_KEY = ["vehicle_id", "event_id"]
+REPEATS = struct(LOG_POSITION, event_fields(EVENT_KEY))
 MERGE_COUNTS = struct(batch_id=BIGINT, received=BIGINT, repeats=BIGINT)
 
-_EVENT = ["vehicle_id", "event_id"]
 
+def find_repeats(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``REPEATS`` among the readings of ``batch``: those of a ``stored`` event, or of an earlier one in the batch.
 
-def new_events(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The readings of ``batch`` that repeat neither a ``stored`` event nor an earlier one of the batch.
-
-    A reading whose vehicle id or event id is null or empty cannot be recognised, and is always kept.
+    A reading whose vehicle id or event id is null or empty cannot be recognised, and is never a repeat.
     """
-    is_identified = F.coalesce((F.col("vehicle_id") != "") & (F.col("event_id") != ""), F.lit(False))
-    identified = batch.where(is_identified)
+    identified = batch.select(*REPEATS.names).where((F.col("vehicle_id") != "") & (F.col("event_id") != ""))
     # Narrowing the stored keys to those of the batch first lets Spark scan them without a shuffle whenever
     # the batch is small enough to broadcast.
-    seen = stored.select(*_EVENT).join(identified.select(*_EVENT).distinct(), _EVENT, "left_semi")
-    # Spark applies a limit on a row number before the shuffle too, so a flood of copies never meets.
-    arrival = F.row_number().over(Window.partitionBy(*_EVENT).orderBy("ingest_time", "record_id"))
-    firsts = identified.withColumn("arrival", arrival).where(F.col("arrival") == 1)
-    return firsts.join(seen, _EVENT, "left_anti").select(*batch.columns).union(batch.where(~is_identified))
+    seen = stored.select(*EVENT_KEY).join(identified.select(*EVENT_KEY).distinct(), EVENT_KEY, "left_semi")
+    # A stored event has a null position here, which sorts before any reading of the batch.
+    first_id = F.min_by("record_id", F.struct("ingest_time", "record_id")).alias("first_id")
+    arrivals = identified.unionByName(seen, allowMissingColumns=True)
+    events = aggregate_by_sorting(arrivals, EVENT_KEY, [first_id, F.count("*").alias("arrivals")])
+    repeated = materialize(events.where(F.col("arrivals") > 1))
+    return identified.join(repeated, EVENT_KEY).where(~F.equal_null("record_id", "first_id")).select(*REPEATS.names)
 
 
 class UniqueTelemetry:
-    """A telemetry table without re-sent events, and a log of how many each micro-batch dropped.
+    """A telemetry table without re-sent events, with a log and a count of the ``repeats`` that each batch dropped.
 
-    The table itself is the memory of what was seen, so no watermark limits how late a repeat may come.
+    The table itself is the memory of what was seen, so no watermark limits how late a repeat may come. Repeats are
+    found on the ids alone; full rows are only filtered.
     """
 
     def __init__(self, folder: SharedPath) -> None:
         self.telemetry = AppendTable(folder / "vehicle_telemetry", TELEMETRY)
+        self.repeats = AppendTable(folder / "repeats", REPEATS)
         self.counts = AppendTable(folder / "merge_counts", MERGE_COUNTS)
 
     def sink(self, telemetry: DataFrame) -> DataStreamWriter:
@@ -47,7 +52,8 @@ class UniqueTelemetry:
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Append the batch's new events and count the rest. Repeating a batch changes nothing."""
-        self.telemetry.append(new_events(batch, self.telemetry.read()), batch_id)
-        kept = self.telemetry.read(batch_id).count()
-        counts = batch.agg(F.count("*").alias("received"), (F.count("*") - kept).alias("repeats"))
-        self.counts.append(counts.withColumn("batch_id", F.lit(batch_id).cast(BIGINT)), batch_id)
+        self.repeats.append(find_repeats(batch, self.telemetry.read()), batch_id)
+        repeats = self.repeats.read(batch_id)
+        self.telemetry.append(batch.join(repeats, "record_id", "left_anti"), batch_id)
+        counts = batch.select(F.lit(batch_id).cast(BIGINT), F.count("*"), F.lit(repeats.count()).cast(BIGINT))
+        self.counts.append(counts.toDF(*MERGE_COUNTS.names), batch_id)

@@ -17,7 +17,7 @@ from fleetsignals.application import TOPICS_FOLDER, AppConfig, Application
 from fleetsignals.branches import CrashBranch, EngineBranch
 from fleetsignals.detection.signals import DETECTOR_INPUTS, detect_all
 from fleetsignals.functions.times import micros
-from fleetsignals.sources.dataset import read_for_parsing, read_telemetry
+from fleetsignals.sources.dataset import read_for_parsing, read_telemetry, spread_if_small
 from fleetsignals.sources.tables import AppendTable
 from fleetsignals.sources.topics import KafkaCluster
 from fleetsignals.sources.workspace import workspace
@@ -73,7 +73,7 @@ def alert_feed_stream(
 ) -> DataFrame:
     """Merge the alert topics into one readable feed. ``alert_feed`` keeps unparseable records' bytes."""
     run = mode.begin(workspace(spark, "alert_feed_stream", work_dir))
-    records = run.read_input(data_dir, "alert_records")
+    records = spread_if_small(run.read_in_any_order(data_dir, "alert_records"), data_dir, "alert_records")
     feed = run.execute_into("alert_feed", feed_of_records(records))
     return feed.select("record_id", "kind", "unparseable", "vehicle_id", *VERDICT.names, "message")
 

@@ -70,7 +70,7 @@ def vehicle_state_upsert_stream(
     """Maintain one current-state row per vehicle, which delayed uploads cannot roll back."""
     run = mode.begin(workspace(spark, "vehicle_state_upsert_stream", work_dir))
     state = VehicleState(run.folder / "vehicle_state")
-    readings = run.read_input(data_dir, "vehicle_telemetry", STATE_INPUTS)
+    readings = run.read_in_any_order(data_dir, "vehicle_telemetry", STATE_INPUTS)
     run.execute_stages({"vehicle_state": state.sink(readings)})
     return state.read()
 
@@ -90,6 +90,6 @@ def chatty_vehicles_approx(
     """Spot the vehicles that flood the telemetry topic, without keeping a count for every vehicle."""
     run = mode.begin(workspace(spark, "chatty_vehicles_approx", work_dir))
     chatty = ChattyVehicles(run.folder / "summary")
-    readings = run.read_input(data_dir, "vehicle_telemetry", ["vehicle_id"])
+    readings = run.read_in_any_order(data_dir, "vehicle_telemetry", ["vehicle_id"])
     run.execute_stages({"chatty_vehicles": chatty.sink(readings)})
     return chatty.read()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetsignals.ingest import devices, records, requests, validation
 from fleetsignals.ingest.deduplication import UniqueTelemetry
 from fleetsignals.schemas import LOG_POSITION, POSTED_RECORDS, RECORDS
-from fleetsignals.sources.dataset import read_for_parsing, read_input, read_telemetry
+from fleetsignals.sources.dataset import read_for_parsing, read_input, read_telemetry, spread_if_small
 from fleetsignals.sources.tables import AppendTable, store
 from fleetsignals.sources.topics import KafkaCluster, open_topic, record_key
 from fleetsignals.sources.workspace import materialize, workspace
@@ -32,7 +32,7 @@ def ingest_events_stream(
     run = mode.begin(workspace(spark, "ingest_events_stream", work_dir))
     published = open_topic(topic, POSTED_RECORDS, run.folder, kafka)
     refused = AppendTable(run.folder / "refused_requests", requests.REFUSED_REQUESTS)
-    posted = run.read_input(data_dir, "ingest_requests")
+    posted = spread_if_small(run.read_in_any_order(data_dir, "ingest_requests"), data_dir, "ingest_requests")
     run.execute_stages({"ingest": requests.ingest_stage(posted, published, refused)})
     return requests.describe_published(published.read())
 

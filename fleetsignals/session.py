@@ -16,6 +16,8 @@ SESSION_SETTINGS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Unlike the default INT96, this encoding has statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A pipeline's stages together use more generated classes than the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every Column costs several JVM round trips each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

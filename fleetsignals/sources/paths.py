@@ -25,6 +25,11 @@ class SharedPath:
         system, path = self._resolve()
         return system.exists(path)
 
+    def is_file(self) -> bool:
+        """Whether a file, and not a folder, is there."""
+        system, path = self._resolve()
+        return system.exists(path) and system.getFileStatus(path).isFile()
+
     def is_local(self) -> bool:
         """Whether the path is on an ordinary mounted file system."""
         system, _ = self._resolve()
@@ -43,6 +48,11 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(path))
 
+    def size(self) -> int:
+        """The bytes in the file, or in all files under the folder."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength()
+
     def draft(self) -> SharedPath:
         """A new name in this folder that Spark's readers skip, for something that is published once finished."""
         return self / f"_draft-{uuid.uuid4().hex}"

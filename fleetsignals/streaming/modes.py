@@ -31,6 +31,10 @@ class StreamRun(ABC):
     def execute(self, pipeline: Pipeline) -> None:
         """Run ``pipeline`` on the input."""
 
+    def read_in_any_order(self, data_dir: str, table: str, fields: Sequence[str] | None = None) -> DataFrame:
+        """Like ``read_input``, for a job whose result does not depend on the order in which rows arrive."""
+        return self.read_input(data_dir, table, fields)
+
     def clock(self, clock: Clock = RECORD_CLOCK) -> Clock:
         """``clock``, also moved forward by this run's heartbeats."""
         return clock.with_heartbeats(self.heartbeats)

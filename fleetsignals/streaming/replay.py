@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetsignals.session import task_slots
-from fleetsignals.sources.dataset import id_column, read_input
+from fleetsignals.sources.dataset import follow_input, id_column, read_input
 from fleetsignals.sources.paths import SharedPath
 from fleetsignals.sources.tables import AppendTable
 from fleetsignals.streaming.clock import END_OF_TIME
@@ -19,6 +19,7 @@ from fleetsignals.streaming.pipeline import Pipeline
 
 # A micro-batch, and with it the state that it adds, is sized to the cluster and not to the table.
 ROWS_PER_TASK = 2_000_000
+BYTES_PER_TASK = 128 * 2**20
 MIN_DELIVERIES = 2
 
 _DELIVERY = "delivery"
@@ -84,6 +85,13 @@ class ReplayRun(StreamRun):
     def read_input(self, data_dir: str, table: str, fields: Sequence[str] | None = None) -> DataFrame:
         return self.stream(read_input(self.folder.spark, data_dir, table, fields), ("ingest_time", id_column(table)))
 
+    def read_in_any_order(self, data_dir: str, table: str, fields: Sequence[str] | None = None) -> DataFrame:
+        """Unless the number of deliveries is fixed, read the table's files where they lie, which saves a copy."""
+        if self._deliveries is not None:
+            return self.read_input(data_dir, table, fields)
+        spark = self.folder.spark
+        return follow_input(spark, data_dir, table, fields, task_slots(spark) * BYTES_PER_TASK)
+
     def stream(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """A stream in which the stored ``rows`` arrive in the given order."""
         tasks = task_slots(rows.sparkSession)

@@ -6,13 +6,15 @@ from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from fleetsignals.branches import CrashBranch
 from fleetsignals.detection.correlation import silent_after_crash, with_preceding_engine_signals
 from fleetsignals.detection.crash import detect_crashes
 from fleetsignals.detection.engine import detect_engine_faults
-from fleetsignals.plans import detection, detection_sql, ingest
+from fleetsignals.plans import alerts, detection, detection_sql, fleet, ingest
 from fleetsignals.schemas import CRASH_HISTORY, ENGINE_SIGNALS, TELEMETRY
+from fleetsignals.sources.dataset import id_column, read_input
 from fleetsignals.sources.tables import AppendTable
 from fleetsignals.streaming.clock import DEVICE_CLOCK, END_OF_TIME, RECORD_CLOCK, Heartbeats
 from fleetsignals.streaming.modes import Follow
@@ -157,6 +159,24 @@ def test_a_job_follows_a_growing_table_in_place(spark, tmp_path, folder):
     assert found == [[], [-80], [-80, -50]]
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (ingest.ingest_events_stream, "ingest_requests"),
+        (alerts.alert_feed_stream, "alert_records"),
+        (fleet.vehicle_state_upsert_stream, "vehicle_telemetry"),
+    ],
+)
+def test_a_job_that_needs_no_order_resumes_on_files_read_in_place(spark, awkward_dir, tmp_path, folder, job, table):
+    rows = read_input(spark, awkward_dir, table)
+    for remainder in range(2):
+        part = rows.where(F.pmod(id_column(table), F.lit(2)) == remainder)
+        part.write.mode("append").parquet(str(tmp_path / f"{table}.parquet"))
+        result = job(spark, str(tmp_path), work_dir=folder.uri)
+    assert "replay" not in folder.names()
+    assert_same_rows(result, job(spark, awkward_dir, mode=Replay(deliveries=2)))
+
+
 def test_a_failing_stage_stops_the_others(spark, folder):
     source, copy = AppendTable(folder / "source", TELEMETRY), AppendTable(folder / "copy", TELEMETRY)
     source.append(frame(spark, [reading(0)]), 0)
