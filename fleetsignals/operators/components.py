@@ -27,7 +27,7 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame, name: str = "co
     links = _downward(edges)
     while True:
         # Sorting makes the batches, and so the stars, the same when a task is retried.
-        stars = links.sortWithinPartitions("child", "parent").mapInPandas(_contract_batches, links.schema)
+        stars = links.sortWithinPartitions("child", "parent").mapInPandas(_collapse_batches, links.schema)
         links = materialize(stars.distinct())
         if _is_star_forest(links):
             break
@@ -63,7 +63,7 @@ def _is_star_forest(links: DataFrame) -> bool:
     return nodes.where((F.col("is_child") == 1) & (F.col("links") > 1)).isEmpty()
 
 
-def _contract_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _collapse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Replace the edges of each Arrow batch by stars that connect the same nodes, which saves passes."""
     for batch in batches:
         nodes, ends = np.unique(batch.to_numpy(), return_inverse=True)

@@ -34,7 +34,10 @@ def requests_to_alerts_stream(
     mode: StreamMode = Replay(),
     config: AppConfig = AppConfig(),
 ) -> DataFrame:
-    """Run the whole application: from posted bodies through both detectors and the model to the feed."""
+    """Run the whole application: from posted bodies through both detectors and the model to the feed.
+
+    Returns the feed, with one row per signal.
+    """
     run = mode.begin(workspace(spark, "requests_to_alerts_stream", work_dir or config.work_dir))
     requests = run.read_input(data_dir, "ingest_requests")
     config = replace(config, work_dir=run.folder.uri, clock=run.clock(config.clock))
@@ -71,7 +74,10 @@ def alert_topics_stream(
 def alert_feed_stream(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None, mode: StreamMode = Replay()
 ) -> DataFrame:
-    """Merge the alert topics into one readable feed. ``alert_feed`` keeps unparseable records' bytes."""
+    """Merge the alert topics into one readable feed. ``alert_feed`` keeps unparseable records' bytes.
+
+    One row per delivered record. A model's answer that is not JSON is shown as the explanation.
+    """
     run = mode.begin(workspace(spark, "alert_feed_stream", work_dir))
     records = spread_if_small(run.read_in_any_order(data_dir, "alert_records"), data_dir, "alert_records")
     feed = run.execute_into("alert_feed", feed_of_records(records))
@@ -86,7 +92,10 @@ def alert_feed_from_latest(
     joins_before_end: timedelta = timedelta(days=7),
     stops_before_end: timedelta = timedelta(days=3),
 ) -> DataFrame:
-    """Replay the alerts to a reader that joins at the newest, stops, and later picks up what it missed."""
+    """Replay the alerts to a reader that joins at the newest, stops, and later picks up what it missed.
+
+    The reader joins and stops the given times before the last alert. ``reader_run`` tells which run delivered a row.
+    """
     folder = workspace(spark, "alert_feed_from_latest", work_dir)
     records = read_for_parsing(spark, data_dir, "alert_records")
     (end,) = records.agg(F.unix_micros(F.max("ingest_time"))).first()
@@ -110,7 +119,10 @@ def alert_feed_from_latest(
 def alert_cooldown_stream(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None, mode: StreamMode = Replay()
 ) -> DataFrame:
-    """Stop alert storms: notify at most once a minute per vehicle and kind, unless severity rises."""
+    """Stop alert storms: notify at most once a minute per vehicle and kind, unless severity rises.
+
+    One decision per readable alert: ``notify``, ``escalate``, or ``suppress`` with the sent alert that covers it.
+    """
     run = mode.begin(workspace(spark, "alert_cooldown_stream", work_dir))
     records = run.read_input(data_dir, "alert_records")
     cooldown = Cooldown(run.folder)
@@ -121,7 +133,10 @@ def alert_cooldown_stream(
 def alert_counts_stream(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None, mode: StreamMode = Replay()
 ) -> DataFrame:
-    """Keep a live dashboard table of alerts and vehicles per hour, kind and severity."""
+    """Keep a live dashboard table of alerts and vehicles per hour, kind and severity.
+
+    An hour's rows are updated while it is open. A record counts once, however often it is delivered.
+    """
     run = mode.begin(workspace(spark, "alert_counts_stream", work_dir))
     dashboard = dashboard_table(run.folder / "dashboard")
     records = run.read_input(data_dir, "alert_records")
@@ -130,19 +145,28 @@ def alert_counts_stream(
 
 
 def signal_alert_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match signals with delivered alerts, to find alerts that are missing, doubled or without a signal."""
+    """Match signals with delivered alerts, to find alerts that are missing, doubled or without a signal.
+
+    One row per kind, vehicle and millisecond on either side. Alerts from before the first reading are left out.
+    """
     telemetry = read_telemetry(spark, data_dir)
     signals = audit.matchable_signals(detect_all(telemetry, time="alert_time"))
     return audit.reconcile(signals, audit.matchable_alerts(_distinct_alerts(spark, data_dir), telemetry))
 
 
 def alert_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how long alerts take to reach the feed, against the aim of a few seconds."""
+    """Measure how long alerts take to reach the feed, against the aim of a few seconds.
+
+    One row per day and kind, with exact percentiles of the seconds from signal to arrival.
+    """
     return audit.latency_by_day(_distinct_alerts(spark, data_dir))
 
 
 def verdict_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track how often the model keeps to the verdict format, and how it strays."""
+    """Track how often the model keeps to the verdict format, and how it strays.
+
+    One row per day, kind and outcome, with its share of that day's alerts of the kind.
+    """
     return audit.conformance_by_day(_distinct_alerts(spark, data_dir))
 
 

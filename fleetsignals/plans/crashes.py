@@ -10,27 +10,42 @@ from fleetsignals.sources.dataset import read_telemetry
 
 
 def crash_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold bursts of crash signals into one incident each, so that a rollover is handled once."""
+    """Fold bursts of crash signals into one incident each, so that a rollover is handled once.
+
+    An incident lasts while a vehicle's signals follow within 30 seconds, and is named by its first signal.
+    """
     return crashes.incidents(detect_crashes(read_telemetry(spark, data_dir)))
 
 
 def crash_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give responders the speed before and after each crash signal, and the last known position."""
+    """Give responders the speed before and after each crash signal, and the last known position.
+
+    Speeds come from 30 seconds either way. The position is the last usable fix, however old.
+    """
     telemetry = read_telemetry(spark, data_dir)
     return crashes.with_context(detect_crashes(telemetry), telemetry)
 
 
 def multi_vehicle_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find crash signals of different vehicles within 50 metres and 5 seconds of each other."""
+    """Find crash signals of different vehicles within 50 metres and 5 seconds of each other.
+
+    One row per pair of signals, the one with the smaller record id first.
+    """
     return crashes.collisions(crashes.located_crashes(read_telemetry(spark, data_dir)))
 
 
 def crash_witnesses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the other vehicles within 200 metres and 30 seconds of each crash signal."""
+    """Find the other vehicles within 200 metres and 30 seconds of each crash signal.
+
+    One row per signal and other vehicle, with how close it came and when it was seen.
+    """
     telemetry = read_telemetry(spark, data_dir)
     return crashes.witnesses(crashes.located_crashes(telemetry), telemetry)
 
 
 def crash_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster the positions of crash signals by density, to find dangerous junctions and roads."""
+    """Cluster the positions of crash signals by density, to find dangerous junctions and roads.
+
+    One row per signal with a usable fix. Three signals within 100 metres form the core of a hotspot.
+    """
     return crashes.hotspots(crashes.located_crashes(read_telemetry(spark, data_dir)))

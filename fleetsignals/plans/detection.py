@@ -33,7 +33,10 @@ def crash_signals_history(
     rule: CrashRule = CrashRule(),
     clock: Clock = RECORD_CLOCK,
 ) -> DataFrame:
-    """Find which vehicles crashed, when and why, and store the answer as ``crash_signals``."""
+    """Find which vehicles crashed, when and why, and store the answer as ``crash_signals``.
+
+    One row per reading that meets ``rule`` against its vehicle's previous reading. A rerun replaces the table.
+    """
     folder = workspace(spark, "crash_signals_history", work_dir)
     return store(detect_crashes(read_telemetry(spark, data_dir), rule, clock), folder / "crash_signals")
 
@@ -46,13 +49,19 @@ def engine_signals_history(
     rule: EngineRule = EngineRule(),
     clock: Clock = RECORD_CLOCK,
 ) -> DataFrame:
-    """Find every window of unstable engine load, and store the answer as ``engine_signals``."""
+    """Find every window of unstable engine load, and store the answer as ``engine_signals``.
+
+    One row per vehicle and window that exceeds a limit of ``rule``. A rerun replaces the table.
+    """
     folder = workspace(spark, "engine_signals_history", work_dir)
     return store(detect_engine_faults(read_telemetry(spark, data_dir), rule, clock), folder / "engine_signals")
 
 
 def reading_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair every reading with its vehicle's previous one, giving what crash detection looks at."""
+    """Pair every reading with its vehicle's previous one, giving what crash detection looks at.
+
+    The previous reading counts however long ago it came, and is null only for a vehicle's first.
+    """
     return pair_readings(read_telemetry(spark, data_dir)).select(
         "record_id",
         "vehicle_id",
@@ -67,12 +76,18 @@ def reading_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def engine_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce telemetry to load statistics per vehicle and window, calm windows included."""
+    """Reduce telemetry to load statistics per vehicle and window, calm windows included.
+
+    ``readings`` counts a window's rows, and ``loads`` those with a finite load, which the statistics describe.
+    """
     return window_statistics(read_telemetry(spark, data_dir))
 
 
 def device_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run both detectors on the dongles' payloads, by the time that each dongle stamped on them."""
+    """Run both detectors on the dongles' payloads, by the time that each dongle stamped on them.
+
+    One row per signal of either ``kind``, with the other kind's measures null. No payload is too late.
+    """
     payloads = records.readable(devices.decode_payloads(read_for_parsing(spark, data_dir, "device_records")))
     needed = ("record_id", "event_time", *signals.DETECTOR_INPUTS)
     readings = materialize(devices.to_telemetry(payloads).select(*needed)).dropna(subset="vehicle_id")
@@ -80,7 +95,10 @@ def device_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signals_backfill(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Load telemetry day by day, adding, changing and withdrawing device-clock signals as uploads come in."""
+    """Load telemetry day by day, adding, changing and withdrawing device-clock signals as uploads come in.
+
+    After each load, the stored signals equal detection over all readings loaded so far. Returns the final signals.
+    """
     backfill = SignalBackfill(workspace(spark, "signals_backfill", work_dir))
     backfill.catch_up(read_telemetry(spark, data_dir))
     return backfill.signals.read()
@@ -136,7 +154,10 @@ def engine_sliding_stream(
     mode: StreamMode = Replay(),
     rule: EngineRule = EngineRule(slide=timedelta(seconds=5)),
 ) -> DataFrame:
-    """Catch load swings across a fixed window's edge by testing overlapping windows."""
+    """Catch load swings across a fixed window's edge by testing overlapping windows.
+
+    ``aligned`` marks the signals that fixed windows would have raised too.
+    """
     windows = engine_detect_stream(spark, data_dir, work_dir=work_dir, mode=mode, rule=rule)
     is_aligned = floor_time("window_start", rule.window) == F.col("window_start")
     return windows.drop("reason").withColumn("aligned", is_aligned)
@@ -174,7 +195,11 @@ def records_to_signals_stream(
 def silent_after_crash_stream(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None, mode: StreamMode = Replay()
 ) -> DataFrame:
-    """Escalate the crash signals after which a vehicle stops reporting for a minute."""
+    """Escalate the crash signals after which a vehicle stops reporting for a minute.
+
+    Readings in the first five seconds do not count as reporting. One row per signal, with when the vehicle was last
+    heard.
+    """
     run = mode.begin(workspace(spark, "silent_after_crash_stream", work_dir))
     readings = run.read_input(data_dir, "vehicle_telemetry", CRASH_INPUTS)
     return run.execute_into("escalations", silent_after_crash(readings, clock=run.clock()))
@@ -183,7 +208,10 @@ def silent_after_crash_stream(
 def engine_then_crash_stream(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None, replay: Replay = Replay()
 ) -> DataFrame:
-    """Join the two signal streams, giving each crash the engine instability of the five minutes before."""
+    """Join the two signal streams, giving each crash the engine instability of the five minutes before.
+
+    One row per crash signal and preceding engine signal, or one with nulls if there is none.
+    """
     run = replay.begin(workspace(spark, "engine_then_crash_stream", work_dir))
     crashes = run.stream(crash_signals_history(spark, data_dir, work_dir=run.folder.uri), ["signal_time"])
     faults = run.stream(engine_signals_history(spark, data_dir, work_dir=run.folder.uri), ["window_end"])

@@ -25,7 +25,10 @@ from fleetsignals.tracking.trips import TRIP_INPUTS, trips
 def vehicle_daily_summary(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None, day: date | None = None
 ) -> DataFrame:
-    """Build the daily fleet health table. With ``day``, only that day is computed and replaced."""
+    """Build the daily fleet health table. With ``day``, only that day is computed and replaced.
+
+    One row per vehicle and UTC day: distance driven, engine and battery figures, and signal counts.
+    """
     summary = fleet.daily_summary(read_telemetry(spark, data_dir), day)
     folder = workspace(spark, "vehicle_daily_summary", work_dir)
     table = VersionedTable(folder / "daily_summary", summary.schema, F.col("ingest_date"), rebalance=True)
@@ -34,13 +37,19 @@ def vehicle_daily_summary(
 
 
 def vehicle_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name each day's ten vehicles with the most signals over the past week, as a call list."""
+    """Name each day's ten vehicles with the most signals over the past week, as a call list.
+
+    Ties go to the vehicle with more crash signals, and then by id.
+    """
     telemetry = read_telemetry(spark, data_dir)
     return fleet.risk_ranking(detect_all(telemetry), telemetry)
 
 
 def stage_counts_hourly(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Count readings, signals and alerts per hour, and leave each stage's table open to ad hoc SQL."""
+    """Count readings, signals and alerts per hour, and leave each stage's table open to ad hoc SQL.
+
+    A stage that falls behind or silent shows as a drop against the stage before it.
+    """
     folder = workspace(spark, "stage_counts_hourly", work_dir)
     inspection.register_views(
         read_telemetry(spark, data_dir),
@@ -52,14 +61,20 @@ def stage_counts_hourly(spark: SparkSession, data_dir: str, *, work_dir: str | N
 
 
 def active_vehicles_approx(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Estimate the vehicles reporting in each hour and trailing day, from stored ``hourly_sketches``."""
+    """Estimate the vehicles reporting in each hour and trailing day, from stored ``hourly_sketches``.
+
+    The sketches can be combined for any longer period without reading telemetry again.
+    """
     folder = workspace(spark, "active_vehicles_approx", work_dir)
     sketches = store(fleet.hourly_vehicle_sketches(read_telemetry(spark, data_dir)), folder / "hourly_sketches")
     return fleet.active_vehicles(sketches)
 
 
 def device_vehicle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group vehicles linked by shared dongles, to trace how far a faulty or swapped device's data reaches."""
+    """Group vehicles linked by shared dongles, to trace how far a faulty or swapped device's data reaches.
+
+    One row per vehicle. A group is named by its least vehicle id.
+    """
     ids = readable(decode(read_for_parsing(spark, data_dir, "device_records"), struct(vin=STRING, device_id=STRING)))
     return fleet.groups_by_shared_device(ids.withColumnRenamed("vin", "vehicle_id"))
 
@@ -67,7 +82,10 @@ def device_vehicle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def vehicle_state_upsert_stream(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None, mode: StreamMode = Replay()
 ) -> DataFrame:
-    """Maintain one current-state row per vehicle, which delayed uploads cannot roll back."""
+    """Maintain one current-state row per vehicle, which delayed uploads cannot roll back.
+
+    A row holds the latest measured values, the latest usable position and when the vehicle was last heard.
+    """
     run = mode.begin(workspace(spark, "vehicle_state_upsert_stream", work_dir))
     state = VehicleState(run.folder / "vehicle_state")
     readings = run.read_in_any_order(data_dir, "vehicle_telemetry", STATE_INPUTS)
@@ -78,7 +96,10 @@ def vehicle_state_upsert_stream(
 def trip_sessions_stream(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None, mode: StreamMode = Replay()
 ) -> DataFrame:
-    """Cut live readings into trips, closing a trip after five minutes of silence."""
+    """Cut live readings into trips, closing a trip after five minutes of silence.
+
+    One row per trip, appended once it is closed.
+    """
     run = mode.begin(workspace(spark, "trip_sessions_stream", work_dir))
     readings = run.read_input(data_dir, "vehicle_telemetry", TRIP_INPUTS)
     return run.execute_into("trips", trips(readings, run.clock()))
@@ -87,7 +108,10 @@ def trip_sessions_stream(
 def chatty_vehicles_approx(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None, mode: StreamMode = Replay()
 ) -> DataFrame:
-    """Spot the vehicles that flood the telemetry topic, without keeping a count for every vehicle."""
+    """Spot the vehicles that flood the telemetry topic, without keeping a count for every vehicle.
+
+    Every vehicle with more than 0.5% of all readings is listed, with a count that is off by at most 0.1% of them.
+    """
     run = mode.begin(workspace(spark, "chatty_vehicles_approx", work_dir))
     chatty = ChattyVehicles(run.folder / "summary")
     readings = run.read_in_any_order(data_dir, "vehicle_telemetry", ["vehicle_id"])

@@ -10,46 +10,73 @@ from fleetsignals.sources.dataset import read_telemetry
 
 
 def engine_fault_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join adjacent unstable windows into episodes, with the coolant peak and codes that a workshop needs."""
+    """Join adjacent unstable windows into episodes, with the coolant peak and codes that a workshop needs.
+
+    One row per episode. A calm or empty window ends it.
+    """
     return engines.fault_episodes(read_telemetry(spark, data_dir))
 
 
 def vehicle_load_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each vehicle's normal load by clipping outliers, as a basis for thresholds of its own."""
+    """Estimate each vehicle's normal load by clipping outliers, as a basis for thresholds of its own.
+
+    Loads more than three deviations from the mean are removed again and again, until none is left to remove.
+    """
     return engines.load_baselines(read_telemetry(spark, data_dir))
 
 
 def trouble_code_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the codes carried on every reading into a history of when each came on and cleared."""
+    """Turn the codes carried on every reading into a history of when each came on and cleared.
+
+    One row per run of a vehicle's readings that carry a code. ``cleared_at`` is null while it is still on.
+    """
     return codes.code_episodes(read_telemetry(spark, data_dir))
 
 
 def trouble_code_signal_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which trouble codes go together with unstable engine load."""
+    """Show which trouble codes go together with unstable engine load.
+
+    One row per code. A ``lift`` of 2 means that windows with the code are unstable twice as often as all windows.
+    """
     return codes.code_signal_lift(read_telemetry(spark, data_dir))
 
 
 def trouble_code_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mine the pairs and triples of codes that often appear on one vehicle on the same day."""
+    """Mine the pairs and triples of codes that often appear on one vehicle on the same day.
+
+    A set is listed if it occurs on at least two, and at least 2%, of the vehicle-days that have any code.
+    """
     return codes.frequent_code_sets(read_telemetry(spark, data_dir))
 
 
 def telemetry_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each sensor by day: gaps, non-finite and impossible values, and extremes."""
+    """Profile each sensor by day: gaps, non-finite and impossible values, and extremes.
+
+    One row per day and sensor. Ingest checks no ranges, so this is where faulty sensors show.
+    """
     return quality.field_profile(read_telemetry(spark, data_dir))
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find stretches in which the load sensor is frozen, which leaves the engine detector blind."""
+    """Find stretches in which the load sensor is frozen, which leaves the engine detector blind.
+
+    One row per run of at least ten equal loads, each within a minute of the last, during which the speed changed.
+    """
     return quality.stuck_load_runs(read_telemetry(spark, data_dir))
 
 
 def speed_gps_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag speeds that contradict the GPS track: dropouts that fake a crash, and position jumps."""
+    """Flag speeds that contradict the GPS track: dropouts that fake a crash, and position jumps.
+
+    One row per reading that is 40 km/h or more off the speed between its fix and the one before.
+    """
     telemetry = read_telemetry(spark, data_dir)
     return quality.speed_contradictions(telemetry, detect_crashes(telemetry))
 
 
 def device_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each vehicle whether its clock and uploads are good enough for event-time detection."""
+    """Tell for each vehicle whether its clock and uploads are good enough for event-time detection.
+
+    A clock is ``good`` if its median lag behind the record clock is within two seconds either way.
+    """
     return quality.clock_skew(read_telemetry(spark, data_dir))

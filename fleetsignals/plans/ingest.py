@@ -38,12 +38,19 @@ def ingest_events_stream(
 
 
 def ingest_validation_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every way in which a posted body, or an event in it, breaks the telemetry schema."""
+    """List every way in which a posted body, or an event in it, breaks the telemetry schema.
+
+    One row per fault, naming the event's position, the field's path and the problem: ``missing``, ``wrong_type``, or
+    ``bad_body`` at position -1. Ranges and undeclared fields are not checked.
+    """
     return validation.list_faults(_checked_events(spark, data_dir))
 
 
 def ingest_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell each sender whether its request was accepted and how many events were queued."""
+    """Tell each sender whether its request was accepted and how many events were queued.
+
+    One row per request. A single bad event refuses the whole request; an empty array is accepted.
+    """
     return validation.receipts(_checked_events(spark, data_dir), requests.TELEMETRY_TOPIC)
 
 
@@ -68,14 +75,20 @@ def ingest_salvage_events(spark: SparkSession, data_dir: str, *, work_dir: str |
 
 
 def ingest_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show schema drift: the undeclared fields that pass through ingest, their types and since when."""
+    """Show schema drift: the undeclared fields that pass through ingest, their types and since when.
+
+    One row per top-level field name and JSON type, over the events of accepted requests.
+    """
     return requests.undeclared_field_usage(_checked_events(spark, data_dir))
 
 
 def telemetry_decode_stream(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None, mode: StreamMode = Replay()
 ) -> DataFrame:
-    """Keep the raw JSON topic as a typed table, with unreadable records in ``quarantine``."""
+    """Keep the raw JSON topic as a typed table, with unreadable records in ``quarantine``.
+
+    A record that was delivered twice is stored once, and a mistyped field becomes null. Returns the table flattened.
+    """
     run = mode.begin(workspace(spark, "telemetry_decode_stream", work_dir))
     telemetry = AppendTable(run.folder / "vehicle_telemetry", records.decoded_schema())
     quarantine = AppendTable(run.folder / "quarantine", RECORDS)
@@ -104,7 +117,10 @@ def telemetry_republish(
     topic: str = requests.TELEMETRY_TOPIC,
     kafka: KafkaCluster | None = None,
 ) -> DataFrame:
-    """Publish stored telemetry again as keyed JSON records, each vehicle's in arrival order."""
+    """Publish stored telemetry again as keyed JSON records, each vehicle's in arrival order.
+
+    This serves a new consumer, or makes up for a loss downstream. Returns the records as read back.
+    """
     published = open_topic(topic, RECORDS, workspace(spark, "telemetry_republish", work_dir), kafka)
     published.append_in_order(read_telemetry(spark, data_dir), record_key(F.col("vehicle_id")), records.encode, "all")
     value = F.col("record_value").cast("string")
@@ -120,7 +136,10 @@ def telemetry_republish(
 def telemetry_dedup_stream(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None, mode: StreamMode = Replay()
 ) -> DataFrame:
-    """Keep a telemetry table free of re-sent events, counting those dropped in ``merge_counts``."""
+    """Keep a telemetry table free of re-sent events, counting those dropped in ``merge_counts``.
+
+    An event is known by its vehicle id and event id, and its first arrival is kept. Returns the kept ids and times.
+    """
     run = mode.begin(workspace(spark, "telemetry_dedup_stream", work_dir))
     unique = UniqueTelemetry(run.folder)
     run.execute_stages({"deduplication": unique.sink(run.read_input(data_dir, "vehicle_telemetry"))})

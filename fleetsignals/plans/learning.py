@@ -21,7 +21,10 @@ from fleetsignals.sources.workspace import materialize, workspace
 
 
 def crash_confirm_model(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Learn from operators' findings which crash signals are real, and score every signal."""
+    """Learn from operators' findings which crash signals are real, and score every signal.
+
+    A fifth of the reviews is held out. Features come from the signal and the speeds of ten seconds either way.
+    """
     models = ModelStore(workspace(spark, "crash_confirm_model", work_dir) / "models")
     telemetry = read_telemetry(spark, data_dir)
     reviews = read_input(spark, data_dir, "crash_reviews")
@@ -29,14 +32,20 @@ def crash_confirm_model(spark: SparkSession, data_dir: str, *, work_dir: str | N
 
 
 def engine_fault_model(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Predict from a vehicle's earlier telemetry whether the workshop will find an engine fault."""
+    """Predict from a vehicle's earlier telemetry whether the workshop will find an engine fault.
+
+    One row per inspection. A fifth of the vehicles is held out, and one without earlier readings gets no score.
+    """
     models = ModelStore(workspace(spark, "engine_fault_model", work_dir) / "models")
     inspections = read_input(spark, data_dir, "engine_inspections")
     return score_inspections(inspections, read_telemetry(spark, data_dir), models)
 
 
 def severity_model(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Learn the language model's past severities, to grade signals when it is down or too costly."""
+    """Learn the language model's past severities, to grade signals when it is down or too costly.
+
+    One row per signal. A fifth of the alerts is held out.
+    """
     telemetry = read_telemetry(spark, data_dir)
     signals = audit.matchable_signals(detect_all(telemetry, time="alert_time"))
     alerts = audit.distinct_alerts(read_for_parsing(spark, data_dir, "alert_records"))
@@ -45,7 +54,10 @@ def severity_model(spark: SparkSession, data_dir: str, *, work_dir: str | None =
 
 
 def expected_load_model(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Fit the load expected at a speed and throttle, and show which engines work harder or less evenly."""
+    """Fit the load expected at a speed and throttle, and show which engines work harder or less evenly.
+
+    One linear model serves the whole fleet. One row per vehicle compares its load with that model.
+    """
     models = ModelStore(workspace(spark, "expected_load_model", work_dir) / "models")
     telemetry = read_telemetry(spark, data_dir)
     models.describe(asdict(ExpectedLoad.fit(telemetry)))
@@ -53,7 +65,10 @@ def expected_load_model(spark: SparkSession, data_dir: str, *, work_dir: str | N
 
 
 def operating_modes(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Cluster windows into operating modes, so that load can be compared like with like."""
+    """Cluster windows into operating modes, so that load can be compared like with like.
+
+    One row per vehicle and window. The six modes are numbered from the slowest to the fastest.
+    """
     models = ModelStore(workspace(spark, "operating_modes", work_dir) / "models")
     windows = materialize(driving_windows(read_telemetry(spark, data_dir)))
     models.describe(asdict(OperatingModes.fit(windows)))
@@ -61,7 +76,10 @@ def operating_modes(spark: SparkSession, data_dir: str, *, work_dir: str | None
 
 
 def window_anomaly_scores(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Score each window's distance from normal sensor behaviour, to find faults the load rule cannot see."""
+    """Score each window's distance from normal sensor behaviour, to find faults the load rule cannot see.
+
+    One row per vehicle and window. ``score`` is a squared Mahalanobis distance, and ``unusual`` above 20.
+    """
     models = ModelStore(workspace(spark, "window_anomaly_scores", work_dir) / "models")
     windows = materialize(sensor_windows(read_telemetry(spark, data_dir)))
     models.describe(asdict(NormalBehaviour.fit(windows)))

@@ -10,38 +10,59 @@ from fleetsignals.sources.dataset import read_input, read_telemetry
 
 
 def crash_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the crash signals that each candidate setting would have raised over all history."""
+    """Count the crash signals that each candidate setting would have raised over all history.
+
+    One row per row of ``detector_settings``. All settings share one pass over the readings.
+    """
     settings = read_input(spark, data_dir, "detector_settings")
     return tuning.sweep_crash_settings(read_telemetry(spark, data_dir), settings)
 
 
 def engine_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the engine signals that each candidate window size and pair of thresholds would have raised."""
+    """Count the engine signals that each candidate window size and pair of thresholds would have raised.
+
+    One row per row of ``detector_settings``, also telling how many windows pass each of the two tests.
+    """
     settings = read_input(spark, data_dir, "detector_settings")
     return tuning.sweep_engine_settings(read_telemetry(spark, data_dir), settings)
 
 
 def crash_detector_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each candidate crash setting against operators' findings: caught, missed and false alarms."""
+    """Score each candidate crash setting against operators' findings: caught, missed and false alarms.
+
+    A reviewed case counts as flagged if its vehicle has a signal within five seconds of it.
+    """
     settings, reviews = (read_input(spark, data_dir, name) for name in ("detector_settings", "crash_reviews"))
     return tuning.score_crash_settings(read_telemetry(spark, data_dir), settings, reviews)
 
 
 def detector_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distribution of the four detector measures, to pick thresholds for a wanted signal rate."""
+    """Estimate the distribution of the four detector measures, to pick thresholds for a wanted signal rate.
+
+    One row per measure and level: the median, and the 90th, 99th and 99.9th percentile.
+    """
     return distribution.measure_quantiles(read_telemetry(spark, data_dir))
 
 
 def crash_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the violent readings that the crash detector passes over, and why it does."""
+    """List the violent readings that the crash detector passes over, and why it does.
+
+    They come first for their vehicle, follow a gap, or end a drop that is spread over several readings.
+    """
     return blind_spots(read_telemetry(spark, data_dir))
 
 
 def clock_choice_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which crash signals depend on the choice between record time and device time."""
+    """Show which crash signals depend on the choice between record time and device time.
+
+    One row per reading that signals on at least one clock, with its reason on each.
+    """
     return event_time.compare_clocks(read_telemetry(spark, data_dir))
 
 
 def late_readings_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the readings that one fleet-wide watermark would drop, for each day and candidate delay."""
+    """Count the readings that one fleet-wide watermark would drop, for each day and candidate delay.
+
+    Readings without a device time, and those whose clock runs ahead, are counted apart and move no watermark.
+    """
     return event_time.audit_lateness(read_telemetry(spark, data_dir))

@@ -18,7 +18,7 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A pipeline's stages together use more generated classes than the default of 100.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # Recording the Python call site of every Column costs several JVM round trips each.
+    # Recording the Python call site of every Column costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from fleetsignals.cli import jobs
@@ -13,3 +15,8 @@ def test_empty_tables_give_an_empty_result_and_leave_the_session_as_it_was(spark
     assert job(spark, empty_dir).collect() == []
     assert spark.streams.active == []
     assert spark.conf.getAll == settings
+
+
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in jobs() if f"| `{name}` |" not in readme] == []

@@ -9,11 +9,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from fleetsignals.schemas import ALERT_RECORDS, BIGINT, POSTED_RECORDS, REQUESTS, STRING, struct
+from fleetsignals.ingest.records import encode
+from fleetsignals.schemas import ALERT_RECORDS, BIGINT, POSTED_RECORDS, RECORDS, REQUESTS, STRING, struct
 from fleetsignals.sources.tables import AppendTable, VersionedTable, read_stored
-from fleetsignals.sources.topics import KafkaCluster, KafkaTopic, from_kafka_rows, to_kafka_rows
+from fleetsignals.sources.topics import KafkaCluster, KafkaTopic, from_kafka_rows, record_key, to_kafka_rows
 from fleetsignals.sources.workspace import materialize, shared_folder
-from tests.support.rows import assert_same_rows, at, frame, rows_of
+from tests.support.rows import assert_same_rows, at, frame, reading, rows_of
 
 PAIRS = struct(key=BIGINT, text=STRING)
 
@@ -61,11 +62,19 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def unconfigured_session(master):
+    return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://localhost:7077"])
 def test_a_cluster_must_name_its_shared_folder(master):
-    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session)
+        shared_folder(unconfigured_session(master))
+
+
+@pytest.mark.parametrize("master", ["local[*]", "local-cluster[2,1,1024]"])
+def test_a_single_machine_gets_a_temporary_folder(master):
+    assert Path(shared_folder(unconfigured_session(master)).uri).is_dir()
 
 
 def as_consumed(rows, topic="t", partition=0, offset=0):
@@ -91,6 +100,18 @@ def test_records_of_other_producers_get_kafkas_time_and_unique_ids(spark):
     assert from_kafka_rows(as_consumed(foreign), ["t"], REQUESTS).first().body == "{}"
 
 
+def test_ordered_publishing_gives_each_key_to_one_producer_at_a_time(spark, monkeypatch):
+    rows = [reading(hours * 3_600_000, vehicle=vehicle) for hours in range(60, 0, -7) for vehicle in "abc"]
+    topic, writes = KafkaTopic(spark, KafkaCluster("broker.example:9092"), ["t"], RECORDS), []
+    task = F.spark_partition_id().alias("task")
+    monkeypatch.setattr(topic, "append", lambda records, batch: writes.append(rows_of(records.select("*", task))))
+    topic.append_in_order(frame(spark, rows), record_key(F.col("vehicle_id")), encode, "all")
+
+    assert [len({(record["record_key"], record["task"]) for record in write}) for write in writes] == [3, 3, 3]
+    times = [record["ingest_time"] for write in writes for record in write if record["record_key"] == b"a"]
+    assert times == sorted(row["ingest_time"] for row in rows[::3])
+
+
 def test_kafka_options(spark, monkeypatch):
     # The host and the credentials are made up for the test.
     monkeypatch.setenv("BROKER_USER", "someone")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import json
+import os
 import sys
 import threading
 from collections import Counter
@@ -11,13 +13,13 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import functions as F
 
 from fleetsignals.detection.crash import detect_crashes
 from fleetsignals.detection.signals import CRASH
 from fleetsignals.functions.numbers import shortest_text
-from fleetsignals.plans import detection_sql, triage
+from fleetsignals.plans import detection_sql, triage, triage_sql
 from fleetsignals.session import session_settings
 from fleetsignals.sources.tables import read_stored
 from fleetsignals.triage import hosted
@@ -56,6 +58,15 @@ class Rendezvous(Model):
         return lambda request: f"{request.prompt}:{barrier.wait() >= 0}"
 
 
+class DiesOnce(StandInModel):
+    """Ends its worker process in the first attempt of each task, as a lost executor would."""
+
+    def connect(self):
+        if TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return super().connect()
+
+
 class OfflineChat(hosted.ChatCompletionsModel):
     """A hosted model whose key appears in the executor's environment only."""
 
@@ -153,6 +164,11 @@ def test_a_later_run_asks_only_about_the_signals_that_failed(spark, awkward_dir,
     assert read_stored(folder / "failed_signals").isEmpty()
 
 
+def test_lost_tasks_lose_and_repeat_no_alert(spark, sample_dir):
+    alerts = triage.crash_enrich_stream(spark, sample_dir, model=DiesOnce())
+    assert_same_rows(alerts, run_sql(triage_sql.CRASH_ALERTS, sample_dir))
+
+
 def test_resuming_judges_no_stored_alert_again(spark, sample_dir, folder):
     first = rows_of(triage.engine_enrich_stream(spark, sample_dir, work_dir=folder.uri))
     assert_same_rows(triage.engine_enrich_stream(spark, sample_dir, work_dir=folder.uri, model=Scripted()), first)
@@ -226,6 +242,16 @@ def test_request_signing_matches_the_published_example():
     assert headers["Authorization"].endswith("=5da7c1a2acd57cee7505fc6676e4e544621c30862966e37dddb68e92efbe5d6b")
 
 
+def test_the_standard_transport_posts_with_a_time_limit_and_keeps_keys_off_redirects(monkeypatch):
+    def urlopen(request, timeout):
+        assert (request.method, request.data, timeout) == ("POST", b"{}", 3)
+        assert (request.headers, request.get_header("Api-key")) == ({}, "made-up")
+        return io.BytesIO(b"answer")
+
+    monkeypatch.setattr("urllib.request.urlopen", urlopen)
+    assert hosted.post("https://models.example/chat", {"api-key": "made-up"}, b"{}", 3) == b"answer"
+
+
 def test_a_key_is_never_sent_in_the_clear_and_never_assumed(monkeypatch):
     monkeypatch.delenv("MODEL_KEY", raising=False)
     with pytest.raises(ValueError, match="https"):
