@@ -9,42 +9,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from fleetsignals.alerts.feed import FEED, feed_of_alerts
-from fleetsignals.branches import Branch, CrashBranch, EngineBranch
+from fleetsignals.branches import CrashBranch, EngineBranch
 from fleetsignals.detection.crash import CrashRule
 from fleetsignals.detection.engine import EngineRule
-from fleetsignals.ingest.records import decode, readable
+from fleetsignals.ingest.records import decode, decoded_schema, decoding_stage, readable
 from fleetsignals.ingest.requests import REFUSED_REQUESTS, TELEMETRY_TOPIC, ingest_stage
-from fleetsignals.schemas import POSTED_RECORDS, REQUESTS, event_fields
+from fleetsignals.schemas import LOG_POSITION, POSTED_RECORDS, RECORDS, REQUESTS, event_fields
 from fleetsignals.sources.tables import AppendTable
-from fleetsignals.sources.topics import KafkaCluster, open_topic
+from fleetsignals.sources.topics import FolderTopic, KafkaCluster, KafkaTopic, open_topic
 from fleetsignals.sources.workspace import workspace
 from fleetsignals.streaming.clock import RECORD_CLOCK, Clock, clock_named
-from fleetsignals.streaming.pipeline import Pipeline
+from fleetsignals.streaming.pipeline import Pipeline, Stages
 from fleetsignals.triage.hosted import model_from_settings
 from fleetsignals.triage.models import Model, StandInModel
 
 REQUESTS_TOPIC = "ingest_requests"
 TOPICS_FOLDER = "topics"
 
-_EVENT_POSITION = ("request_id", "pos")
-
 
 @dataclass(frozen=True)
 class AppConfig:
     """Everything that sets up the application.
 
-    ``work_dir`` holds its tables and checkpoints, and a new start in the same folder resumes. Topics are in ``kafka``
-    if that is given, and otherwise folders under ``work_dir/topics``. With ``publish``, signals and alerts go out on
-    topics too. Without ``atomic_requests``, the good events of a faulty request are taken.
+    ``work_dir`` holds its tables and checkpoints, and a new start in the same folder resumes. ``source`` is the topic
+    to read: ``ingest_requests`` for posted bodies, or ``vehicle_telemetry`` for events that others publish. Topics are
+    in ``kafka`` if that is given, and otherwise folders under ``work_dir/topics``. With ``publish``, each stage's
+    output also goes out on a topic. Without ``atomic_requests``, the good events of a faulty request are taken.
     """
 
     work_dir: str | None = None
@@ -55,6 +53,11 @@ class AppConfig:
     kafka: KafkaCluster | None = None
     atomic_requests: bool = True
     publish: bool = False
+    source: str = REQUESTS_TOPIC
+
+    def __post_init__(self) -> None:
+        if self.source not in (REQUESTS_TOPIC, TELEMETRY_TOPIC):
+            raise ValueError(f"source must be {REQUESTS_TOPIC} or {TELEMETRY_TOPIC}, not {self.source!r}")
 
     @classmethod
     def from_settings(cls, settings: Mapping[str, Any]) -> AppConfig:
@@ -76,34 +79,69 @@ class AppConfig:
 class Application:
     """The application's stages and tables. ``pipeline`` starts and stops them all.
 
-    Requests are read from the topic ``ingest_requests``, unless a stream of ``requests`` is given.
+    Input comes from the topic ``source``, unless a stream of its rows is given. Stages always hand over through
+    folders, where a micro-batch appears at once; half of one would move the next stage's watermark too early.
     """
 
-    def __init__(self, spark: SparkSession, config: AppConfig, requests: DataFrame | None = None) -> None:
+    def __init__(self, spark: SparkSession, config: AppConfig, stream: DataFrame | None = None) -> None:
         folder = workspace(spark, "application", config.work_dir)
         topics = folder / TOPICS_FOLDER
-        self.requests = open_topic(REQUESTS_TOPIC, REQUESTS, topics, config.kafka)
-        self.refused = AppendTable(folder / "refused_requests", REFUSED_REQUESTS)
-        self.telemetry = open_topic(TELEMETRY_TOPIC, POSTED_RECORDS, topics, config.kafka)
+        intake = _INTAKES[config.source](folder, config)
+        self.source = open_topic(config.source, intake.schema, topics, config.kafka)
+        self.quarantine = intake.quarantine
         self.crash = CrashBranch(folder, config.crash_rule)
         self.engine = EngineBranch(folder, config.engine_rule)
         self.feed = AppendTable(folder / "alert_feed", FEED)
 
-        requests = self.requests.read_stream() if requests is None else requests
-        clock = replace(config.clock, tiebreak=_EVENT_POSITION, drops_copies=config.kafka is not None)
         feed = feed_of_alerts(self.crash.alerts.read_stream(), self.engine.alerts.read_stream())
+        detection = {}
+        triage = {}
         outputs = {"alert_feed": self.feed.sink(feed)}
-        if config.publish:
-            for branch in (self.crash, self.engine):
+        for branch in (self.crash, self.engine):
+            detection |= branch.detection_stages(intake.readings(branch.inputs(intake.clock)), intake.clock)
+            triage |= branch.triage_stages(config.model)
+            if config.publish:
                 outputs |= branch.publishing_stages(topics, config.kafka)
-        self.pipeline = Pipeline(
-            folder,
-            {"ingest": ingest_stage(requests, self.telemetry, self.refused, config.atomic_requests)},
-            self._detection(self.crash, clock) | self._detection(self.engine, clock),
-            self.crash.triage_stages(config.model) | self.engine.triage_stages(config.model),
-            outputs,
-        )
-
-    def _detection(self, branch: Branch, clock: Clock) -> dict[str, DataStreamWriter]:
-        needed = event_fields(branch.inputs(clock))
-        return branch.detection_stages(readable(decode(self.telemetry.read_stream(), needed)), clock)
+        stream = self.source.read_stream() if stream is None else stream
+        self.pipeline = Pipeline(folder, *intake.tiers(stream), detection, triage, outputs)
+
+
+class _RequestIntake:
+    """Validates posted requests and publishes their events as the records that the detectors read."""
+
+    schema = REQUESTS
+
+    def __init__(self, folder: SharedPath, config: AppConfig) -> None:
+        self.clock = replace(config.clock, tiebreak=("request_id", "pos"))
+        self.quarantine = AppendTable(folder / "refused_requests", REFUSED_REQUESTS)
+        self._records = FolderTopic(folder / TOPICS_FOLDER / TELEMETRY_TOPIC, POSTED_RECORDS)
+        self._config = config
+
+    def tiers(self, requests: DataFrame) -> Iterator[Stages]:
+        yield {"ingest": ingest_stage(requests, self._records, self.quarantine, self._config.atomic_requests)}
+        if self._config.publish and self._config.kafka is not None:
+            topic = KafkaTopic(requests.sparkSession, self._config.kafka, [TELEMETRY_TOPIC], POSTED_RECORDS)
+            yield {f"publish_{TELEMETRY_TOPIC}": topic.sink(self._records.read_stream())}
+
+    def readings(self, fields: Sequence[str]) -> DataFrame:
+        return readable(decode(self._records.read_stream(), event_fields(fields)))
+
+
+class _RecordIntake:
+    """Decodes the records that other producers put on the telemetry topic into a typed table."""
+
+    schema = RECORDS
+
+    def __init__(self, folder: SharedPath, config: AppConfig) -> None:
+        self.clock = config.clock
+        self.quarantine = AppendTable(folder / "unreadable_records", RECORDS)
+        self._telemetry = AppendTable(folder / "vehicle_telemetry", decoded_schema())
+
+    def tiers(self, records: DataFrame) -> Iterator[Stages]:
+        yield {"decoding": decoding_stage(records, self._telemetry, self.quarantine)}
+
+    def readings(self, fields: Sequence[str]) -> DataFrame:
+        return self._telemetry.read_stream().select(*LOG_POSITION.names, *fields)
+
+
+_INTAKES = {REQUESTS_TOPIC: _RequestIntake, TELEMETRY_TOPIC: _RecordIntake}

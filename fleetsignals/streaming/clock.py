@@ -43,14 +43,12 @@ class Heartbeats:
 class Clock:
     """A time column, the columns that order rows of equal time and, for streams, the watermark delay.
 
-    With ``drops_copies``, rows at the same position count once, as a source that delivers at least once needs.
     ``may_stall`` says that the clock can stand still, giving any number of a vehicle's rows the same time.
     """
 
     column: str = "ingest_time"
     tiebreak: tuple[str, ...] = ("record_id",)
     delay: timedelta = LATENESS
-    drops_copies: bool = False
     may_stall: bool = False
     heartbeats: Heartbeats | None = field(default=None, compare=False)
 
@@ -65,9 +63,7 @@ class Clock:
     def timed(self, rows: DataFrame) -> DataFrame:
         """The rows that have a time on this clock; a stream also gets its watermark."""
         rows = rows.where(F.isnotnull(self.column))
-        if rows.isStreaming:
-            rows = self._with_watermark(rows)
-        return rows.dropDuplicates([self.column, *self.tiebreak]) if self.drops_copies else rows
+        return self._with_watermark(rows) if rows.isStreaming else rows
 
     def _with_watermark(self, stream: DataFrame) -> DataFrame:
         if self.heartbeats is None:

@@ -10,15 +10,17 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fleetsignals.functions.times import SECOND, duration_text
+from fleetsignals.functions.times import duration_text
 from fleetsignals.session import session_settings, task_slots
 from fleetsignals.sources.paths import SharedPath
 from fleetsignals.sources.workspace import cached
 
 Stages = Mapping[str, DataStreamWriter]
 
-# State lives off the heap, and each micro-batch uploads only its changes.
-STATE_SETTINGS = {
+STREAM_SETTINGS = {
+    # An idle stage lists its input five times a second instead of a hundred.
+    "spark.sql.streaming.pollingDelay": "200ms",
+    # State lives off the heap, and each micro-batch uploads only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -60,8 +62,8 @@ class Pipeline:
         self._folder = folder
         self._tiers = tiers
 
-    def start(self, interval: timedelta = SECOND) -> None:
-        """Run all stages continuously, looking for new input every ``interval``."""
+    def start(self, interval: timedelta = timedelta(0)) -> None:
+        """Run all stages continuously, each starting a micro-batch at most once per ``interval``."""
         for tier in self._tiers:
             self._start(tier, {"processingTime": duration_text(interval)})
 
@@ -123,7 +125,7 @@ class Pipeline:
         """The tuning that the user has not set otherwise, and what results depend on in any case."""
         spark = self._folder.spark
         tuning = {
-            **STATE_SETTINGS,
+            **STREAM_SETTINGS,
             **(LOCAL_FILE_SETTINGS if self._folder.is_local() else {}),
             # Stateful streams get no adaptive coalescing, and each partition commits a store in every batch.
             "spark.sql.shuffle.partitions": str(task_slots(spark)),

@@ -14,7 +14,7 @@ from fleetsignals.application import AppConfig, Application
 from fleetsignals.detection.crash import CrashRule
 from fleetsignals.detection.engine import EngineRule
 from fleetsignals.plans import alerts, triage_sql
-from fleetsignals.schemas import REQUESTS
+from fleetsignals.schemas import RECORDS, REQUESTS
 from fleetsignals.sources.tables import AppendTable
 from fleetsignals.sources.topics import KafkaCluster
 from fleetsignals.streaming.clock import DEVICE_CLOCK, RECORD_CLOCK
@@ -68,9 +68,9 @@ def test_published_alerts_reach_a_subscriber(spark, data_dir):
 @pytest.mark.parametrize("clock", [RECORD_CLOCK, DEVICE_CLOCK], ids=lambda clock: clock.column)
 def test_running_application_alerts_on_requests_posted_after_its_start(spark, folder, clock):
     application = Application(spark, AppConfig(folder.uri, clock=clock))
-    application.pipeline.start(timedelta(milliseconds=200))
+    application.pipeline.start()
     try:
-        application.requests.append(frame(spark, TRAFFIC, REQUESTS), 0)
+        application.source.append(frame(spark, TRAFFIC, REQUESTS), 0)
         deadline = time.monotonic() + 120
         while application.feed.read().count() < 2 and time.monotonic() < deadline:
             time.sleep(0.5)
@@ -79,7 +79,21 @@ def test_running_application_alerts_on_requests_posted_after_its_start(spark, fo
     assert spark.streams.active == []
     feed = application.feed.read().select("kind", "vehicle_id", "severity").collect()
     assert sorted(map(tuple, feed)) == [("CRASH", "crashing", "HIGH"), ("ENGINE", "ailing", "CRITICAL")]
-    assert [row.request_id for row in application.refused.read().collect()] == [2]
+    assert [row.request_id for row in application.quarantine.read().collect()] == [2]
+
+
+def test_application_reads_a_telemetry_topic_and_counts_redelivered_records_once(spark, folder):
+    def record(second, **event):
+        value = json.dumps({"vehicle_id": "V1", "speed_kmph": 80, **event}).encode()
+        return {"record_id": second, "ingest_time": at(1000 * second), "record_value": value}
+
+    impact = record(1, accel={"x": 0, "y": 0, "z": 30})
+    application = Application(spark, AppConfig(folder.uri, source="vehicle_telemetry"))
+    for batch, records in enumerate([[record(0), impact], [impact, {**record(2), "record_value": b"{"}, record(30)]]):
+        application.source.append(frame(spark, records, RECORDS), batch)
+        application.pipeline.drain()
+    assert [row.explanation for row in application.feed.read().collect()] == ["IMPACT_SPIKE"]
+    assert [row.record_id for row in application.quarantine.read().collect()] == [2]
 
 
 def test_configuration_from_json():
@@ -125,7 +139,7 @@ def test_command_line_queries_the_stages_in_sql(spark, tmp_path, capsys):
 
 def test_command_line_runs_the_application_and_follows_its_alert_topics(spark, folder, tmp_path):
     application = Application(spark, AppConfig(folder.uri))
-    application.requests.append(frame(spark, TRAFFIC, REQUESTS), 0)
+    application.source.append(frame(spark, TRAFFIC, REQUESTS), 0)
     config = tmp_path / "config.json"
     config.write_text(json.dumps({"work_dir": folder.uri, "publish": True}))
     for command in (["subscribe"], ["live"], ["subscribe"], ["subscribe", "--reader", "late"]):

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -65,14 +63,6 @@ def test_a_later_batch_can_fall_between_two_readings(folder):
     assert live.end() == []
 
 
-def test_copies_from_an_at_least_once_source_count_once(folder):
-    live = Live(folder, detect_crashes, replace(RECORD_CLOCK, drops_copies=True))
-    impact = reading(1000, accel=(0, 0, 30))
-    live.send(reading(0), impact)
-    live.send(impact)
-    assert len(live.end()) == 1
-
-
 def test_a_window_takes_stragglers_until_it_closes_and_counts_later_ones(folder):
     live = Live(folder, detect_engine_faults)
     live.send(reading(1000, engine_load_pct=10), reading(11_000, vehicle="other"))
