@@ -7,10 +7,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetsignals.detection.crash import PREVIOUS_SPEED, CrashRule, motion, vehicle_timeline
+from fleetsignals.detection.crash import CrashRule, motion, vehicle_timeline
 from fleetsignals.functions.times import duration_text, floor_time, seconds_between, shifted
 from fleetsignals.operators.grouping import aggregate_by_sorting
-from fleetsignals.operators.previous import PREV_TIME, STREAM_SLICE, paired_slices
+from fleetsignals.operators.previous import closed_slices
+from fleetsignals.operators.timeline import SLICE
 from fleetsignals.streaming.clock import RECORD_CLOCK, Clock
 
 ENGINE_LOOKBACK = timedelta(minutes=5)
@@ -18,8 +19,8 @@ ENGINE_LOOKBACK = timedelta(minutes=5)
 SETTLING_TIME = timedelta(seconds=5)
 SILENCE_DEADLINE = timedelta(seconds=60)
 
-# How often deadlines are checked. A shorter interval escalates sooner, but holds more windows in state.
-_CHECK_INTERVAL = timedelta(seconds=12)
+# Deadlines are checked once in this many slices. Fewer would escalate sooner, but hold more windows in state.
+_SLICES_PER_CHECK = 3
 _CRASH_COLUMNS = ("record_id", "vehicle_id", "signal_time", "reason")
 
 
@@ -64,37 +65,41 @@ def silent_after_crash(
     The second looks at those summaries over a deadline's length and closes by the watermark, so an escalation never
     waits for the silent vehicle.
     """
-    slice_length = max(STREAM_SLICE, rule.max_gap)
-    if deadline < SETTLING_TIME + slice_length:
-        raise ValueError(f"the deadline must be at least {SETTLING_TIME + slice_length}")
-    time = clock.column
+    if deadline < SETTLING_TIME + clock.stream_slice:
+        raise ValueError(f"the deadline must be at least {SETTLING_TIME + clock.stream_slice}")
+    step = _SLICES_PER_CHECK * clock.stream_slice
+    outlook = F.window("closed_at", duration_text(step + deadline + clock.stream_slice), duration_text(step))
+    summaries = _slice_summaries(telemetry.dropna(subset="vehicle_id"), rule, clock).withColumn("window", outlook)
+    gathered = [F.flatten(F.collect_list(name)).alias(name) for name in ("heard", "signals")]
+
+    escalated_at = shifted("signal_time", deadline)
+    last_heard = F.array_max(F.filter("heard", lambda heard: heard <= escalated_at))
+    return (
+        aggregate_by_sorting(summaries, ("vehicle_id", "window"), gathered)
+        .select("vehicle_id", "window.start", "heard", F.inline("signals"))
+        .where(floor_time("signal_time", step) == F.col("start"))
+        .select(*_CRASH_COLUMNS, last_heard.alias("last_heard"), escalated_at.alias("escalated_at"))
+        .where(F.col("last_heard") <= shifted("signal_time", SETTLING_TIME))
+    )
+
 
-    def as_signal(pair: Column) -> Column:
-        reason = rule.reason(time, pair)
-        return F.struct(pair["record_id"].alias("record_id"), pair[time].alias("time"), reason.alias("reason"))
+def _slice_summaries(telemetry: DataFrame, rule: CrashRule, clock: Clock) -> DataFrame:
+    """For each vehicle and closed slice, its crash ``signals`` and its first and last time as ``heard``."""
+    time = clock.column
 
-    readings = motion(telemetry.dropna(subset="vehicle_id"), clock)
-    slices = paired_slices(readings, vehicle_timeline(clock), {PREV_TIME: time, **PREVIOUS_SPEED}, rule.max_gap)
-    summaries = slices.select(
+    def as_signal(reading: Column, index: Column) -> Column:
+        before = F.get("rows", index - 1)
+        speed_delta = reading["speed_kmph"] - before["speed_kmph"]
+        reason = rule.reason_for(before[time], reading[time], speed_delta, reading["accel_mag"])
+        fields = {"record_id": reading["record_id"], "signal_time": reading[time], "reason": reason}
+        signal = F.struct(*[value.alias(name) for name, value in fields.items()])
+        return F.when((reading[time] >= F.col(SLICE)) & reason.isNotNull(), signal)
+
+    readings = motion(telemetry, clock)
+    own_times = F.filter(f"rows.{time}", lambda heard: heard >= F.col(SLICE))
+    return closed_slices(readings, vehicle_timeline(readings, clock), rule.max_gap).select(
         "vehicle_id",
         F.window_time("window").alias("closed_at"),
-        F.array(F.array_min(f"rows.{time}"), F.array_max(f"rows.{time}")).alias("heard"),
-        F.filter(F.transform("rows", as_signal), lambda signal: signal["reason"].isNotNull()).alias("signals"),
-    )
-
-    span = _CHECK_INTERVAL + deadline + slice_length
-    outlooks = aggregate_by_sorting(
-        summaries.withColumn("window", F.window("closed_at", duration_text(span), duration_text(_CHECK_INTERVAL))),
-        ("vehicle_id", "window"),
-        [F.flatten(F.collect_list(name)).alias(name) for name in ("heard", "signals")],
-    )
-
-    escalated_at = shifted("time", deadline)
-    last_heard = F.array_max(F.filter("heard", lambda heard: heard <= escalated_at))
-    return (
-        outlooks.select("vehicle_id", "window.start", "heard", F.inline("signals"))
-        .where(floor_time("time", _CHECK_INTERVAL) == F.col("start"))
-        .withColumns({"signal_time": F.col("time"), "last_heard": last_heard, "escalated_at": escalated_at})
-        .where(F.col("last_heard") <= shifted("time", SETTLING_TIME))
-        .select(*_CRASH_COLUMNS, "last_heard", "escalated_at")
+        F.array(F.array_min(own_times), F.array_max(own_times)).alias("heard"),
+        F.array_compact(F.transform("rows", as_signal)).alias("signals"),
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -45,20 +45,21 @@ class CrashRule:
         """Whether an acceleration is large enough."""
         return F.lit(False) if self.min_accel is None else accel_mag >= self.min_accel
 
-    def reason(self, time: str = RECORD_CLOCK.column, pair: Column | None = None) -> Column:
-        """Why a row of ``pair_readings``, or a struct like it, signals; null if it does not."""
-        field = F.col if pair is None else pair.getField
-        return F.when(
-            at_most_apart(field(PREV_TIME), field(time), self.max_gap),
-            F.when(self.is_hard_decel(field("speed_kmph") - field("prev_speed")), HARD_DECEL).when(
-                self.is_impact(field("accel_mag")), IMPACT_SPIKE
-            ),
-        )
+    def reason(self, time: str = RECORD_CLOCK.column) -> Column:
+        """Why a row of ``pair_readings`` signals; null if it does not."""
+        speed_delta = F.col("speed_kmph") - F.col("prev_speed")
+        return self.reason_for(F.col(PREV_TIME), F.col(time), speed_delta, F.col("accel_mag"))
 
+    def reason_for(self, prev_time: Column, time: Column, speed_delta: Column, accel_mag: Column) -> Column:
+        """Why a pair of readings signals; null if it does not. A drop in speed takes precedence."""
+        fired = F.when(self.is_hard_decel(speed_delta), HARD_DECEL).when(self.is_impact(accel_mag), IMPACT_SPIKE)
+        return F.when(at_most_apart(prev_time, time, self.max_gap), fired)
 
-def vehicle_timeline(clock: Clock = RECORD_CLOCK) -> Timeline:
-    """Each vehicle's readings in the order of ``clock``."""
-    return Timeline(time=clock.column, tiebreak=clock.tiebreak, may_crowd=clock.may_stall)
+
+def vehicle_timeline(readings: DataFrame, clock: Clock = RECORD_CLOCK) -> Timeline:
+    """Each vehicle's readings in the order of ``clock``, in slices that suit a table or a stream."""
+    timeline = Timeline(time=clock.column, tiebreak=clock.tiebreak, may_crowd=clock.may_stall)
+    return replace(timeline, slice=clock.stream_slice) if readings.isStreaming else timeline
 
 
 def motion(telemetry: DataFrame, clock: Clock = RECORD_CLOCK, carry: Sequence[str] = ()) -> DataFrame:
@@ -81,7 +82,8 @@ def pair_readings(
 
     With ``within``, a predecessor that is further back counts as none.
     """
-    paired = with_previous(motion(telemetry, clock, carry), vehicle_timeline(clock), PREVIOUS_SPEED, within)
+    readings = motion(telemetry, clock, carry)
+    paired = with_previous(readings, vehicle_timeline(readings, clock), PREVIOUS_SPEED, within)
     return paired.withColumn("speed_delta", F.col("speed_kmph") - F.col("prev_speed"))
 
 

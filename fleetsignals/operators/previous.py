@@ -13,9 +13,8 @@ from fleetsignals.operators.grouping import aggregate_by_sorting
 from fleetsignals.operators.timeline import SLICE, Timeline
 
 PREV_TIME = "prev_time"
-# A stream holds back a key's rows for one slice, so this bounds both its state and its added delay.
-STREAM_SLICE = timedelta(seconds=4)
 
+# Beyond this share of a slice, copying rows into the next slice costs more than pairing the slices' edges.
 _MAX_OVERLAP = 0.25
 
 
@@ -31,7 +30,7 @@ def with_previous(
     if rows.isStreaming:
         if within is None:
             raise ValueError("a stream can look back only a bounded time; pass `within`")
-        paired = paired_slices(rows, timeline, columns, within).select(*timeline.keys, F.inline("rows"))
+        paired = _pair_on_stream(rows, timeline, columns, within)
     elif timeline.is_crowded(rows):
         paired = _pair_across_slices(timeline.in_equal_parts(rows), timeline, columns)
     elif within is not None and within <= _MAX_OVERLAP * timeline.slice:
@@ -44,25 +43,18 @@ def with_previous(
     return paired.withColumns({name: F.when(is_near, F.col(name)) for name in columns})
 
 
-def paired_slices(stream: DataFrame, timeline: Timeline, columns: Mapping[str, str], within: timedelta) -> DataFrame:
-    """One row per key and closed ``window``, with the array ``rows`` of its slice in order and paired.
+def closed_slices(stream: DataFrame, timeline: Timeline, lead_in: timedelta) -> DataFrame:
+    """One row per key and ``window`` that the watermark has passed, with its rows in order as the array ``rows``.
 
-    Streams have no ``lag``. A windowed aggregation holds a few seconds of a key's rows until the watermark has passed
-    them, which also puts rows from different micro-batches in order. It needs no Python, spreads a busy key over many
-    state partitions, and drops its state by itself.
+    A window is a slice, which starts at ``SLICE``, and the ``lead_in`` before it. Streams have no ``lag``; holding a
+    slice in a windowed aggregation puts rows from different micro-batches in order, needs no Python, spreads a busy key
+    over many state partitions and drops its state by itself. The slice's length bounds both state and added delay.
     """
-    fields = [*timeline.order, *(c for c in stream.columns if c not in (*timeline.keys, *timeline.order))]
-    windowed = stream.withColumn("window", _overlapping_slices(timeline.time, max(STREAM_SLICE, within), within))
-    in_order = F.sort_array(F.collect_list(F.struct(*fields)))
-    held = aggregate_by_sorting(windowed, (*timeline.keys, "window"), [in_order.alias("rows")])
-
-    def pair(row: Column, index: Column) -> Column:
-        before = F.get("rows", index - 1)
-        own = [row[name].alias(name) for name in fields]
-        return F.struct(*own, *[before[source].alias(name) for name, source in columns.items()])
-
-    start = shifted("window.start", within)
-    return held.withColumn("rows", F.filter(F.transform("rows", pair), lambda row: row[fields[0]] >= start))
+    payload = [name for name in stream.columns if name not in (*timeline.keys, *timeline.order)]
+    in_order = F.sort_array(F.collect_list(F.struct(*timeline.order, *payload))).alias("rows")
+    windowed = stream.withColumn("window", _overlapping_slices(timeline, lead_in))
+    held = aggregate_by_sorting(windowed, (*timeline.keys, "window"), [in_order])
+    return held.withColumn(SLICE, shifted("window.start", lead_in))
 
 
 def with_recent(rows: DataFrame, timeline: Timeline, within: timedelta, columns: Mapping[str, Column]) -> DataFrame:
@@ -70,7 +62,7 @@ def with_recent(rows: DataFrame, timeline: Timeline, within: timedelta, columns:
 
     Each slice gets a copy of the rows of that last stretch before it, so one shuffle is enough.
     """
-    windowed = rows.withColumn(SLICE, _overlapping_slices(timeline.time, timeline.slice, within))
+    windowed = rows.withColumn(SLICE, _overlapping_slices(timeline, within))
     sliced = windowed.withColumn(SLICE, shifted(F.col(SLICE)["start"], within))
     return sliced.withColumns(dict(columns)).where(F.col(timeline.time) >= F.col(SLICE)).drop(SLICE)
 
@@ -99,8 +91,19 @@ def lagged(timeline: Timeline, columns: Mapping[str, str]) -> dict[str, Column]:
     return {name: F.lag(source).over(timeline.within_slice()) for name, source in columns.items()}
 
 
-def _overlapping_slices(time: str, length: timedelta, lead_in: timedelta) -> Column:
-    return F.window(time, duration_text(lead_in + length), duration_text(length))
+def _overlapping_slices(timeline: Timeline, lead_in: timedelta) -> Column:
+    return F.window(timeline.time, duration_text(lead_in + timeline.slice), duration_text(timeline.slice))
+
+
+def _pair_on_stream(stream: DataFrame, timeline: Timeline, columns: Mapping[str, str], within: timedelta) -> DataFrame:
+    predecessors = F.concat(F.array(F.lit(None)), F.slice("rows", 1, F.size("rows") - 1))
+    pairs = F.arrays_zip(F.col("rows").alias("own"), predecessors.alias("before"))
+    return (
+        closed_slices(stream, timeline, within)
+        .select(*timeline.cell, F.inline(pairs).alias("own", "before"))
+        .where(F.col("own")[timeline.time] >= F.col(SLICE))
+        .select(*timeline.keys, "own.*", *[F.col("before")[source].alias(name) for name, source in columns.items()])
+    )
 
 
 def _pair_across_slices(sliced: DataFrame, timeline: Timeline, columns: Mapping[str, str]) -> DataFrame:

@@ -43,12 +43,14 @@ class Heartbeats:
 class Clock:
     """A time column, the columns that order rows of equal time and, for streams, the watermark delay.
 
+    A stream puts readings in order one ``stream_slice`` at a time; a shorter one gives results sooner and costs more.
     ``may_stall`` says that the clock can stand still, giving any number of a vehicle's rows the same time.
     """
 
     column: str = "ingest_time"
     tiebreak: tuple[str, ...] = ("record_id",)
     delay: timedelta = LATENESS
+    stream_slice: timedelta = timedelta(seconds=3)
     may_stall: bool = False
     heartbeats: Heartbeats | None = field(default=None, compare=False)
 

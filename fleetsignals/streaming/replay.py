@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from fleetsignals.session import task_slots
 from fleetsignals.sources.dataset import follow_input, id_column, read_input
 from fleetsignals.sources.paths import SharedPath
 from fleetsignals.sources.tables import AppendTable
-from fleetsignals.streaming.clock import END_OF_TIME
+from fleetsignals.streaming.clock import END_OF_TIME, RECORD_CLOCK, Clock
 from fleetsignals.streaming.modes import StreamRun
 from fleetsignals.streaming.pipeline import Pipeline
 
@@ -61,9 +62,13 @@ class Replay:
 
     The job stops after each delivery and resumes from its checkpoints, so an interrupted replay continues when it is
     run again in the same folder. By default the number of deliveries follows the size of the table.
+
+    Nobody waits for a replay's single results, so its ``stream_slice`` is longer than a live clock's. Shorten it if one
+    vehicle has many thousands of readings a second.
     """
 
     deliveries: int | None = None
+    stream_slice: timedelta = timedelta(seconds=10)
 
     def __post_init__(self) -> None:
         if self.deliveries is not None and self.deliveries < 1:
@@ -71,15 +76,15 @@ class Replay:
 
     def begin(self, folder: SharedPath) -> ReplayRun:
         """A run that starts in ``folder``, or resumes there."""
-        return ReplayRun(folder, self.deliveries)
+        return ReplayRun(folder, self)
 
 
 class ReplayRun(StreamRun):
     """A run whose inputs are laid out in inboxes."""
 
-    def __init__(self, folder: SharedPath, deliveries: int | None) -> None:
+    def __init__(self, folder: SharedPath, replay: Replay) -> None:
         super().__init__(folder)
-        self._deliveries = deliveries
+        self._replay = replay
         self._inboxes: list[Inbox] = []
 
     def read_input(self, data_dir: str, table: str, fields: Sequence[str] | None = None) -> DataFrame:
@@ -87,15 +92,18 @@ class ReplayRun(StreamRun):
 
     def read_in_any_order(self, data_dir: str, table: str, fields: Sequence[str] | None = None) -> DataFrame:
         """Unless the number of deliveries is fixed, read the table's files where they lie, which saves a copy."""
-        if self._deliveries is not None:
+        if self._replay.deliveries is not None:
             return self.read_input(data_dir, table, fields)
         spark = self.folder.spark
         return follow_input(spark, data_dir, table, fields, task_slots(spark) * BYTES_PER_TASK)
 
+    def clock(self, clock: Clock = RECORD_CLOCK) -> Clock:
+        return replace(super().clock(clock), stream_slice=self._replay.stream_slice)
+
     def stream(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """A stream in which the stored ``rows`` arrive in the given order."""
         tasks = task_slots(rows.sparkSession)
-        deliveries = self._deliveries or max(MIN_DELIVERIES, math.ceil(rows.count() / (tasks * ROWS_PER_TASK)))
+        deliveries = self._replay.deliveries or max(MIN_DELIVERIES, math.ceil(rows.count() / (tasks * ROWS_PER_TASK)))
         # The input split comes last in the order, so that even a flood of identical rows is spread.
         in_ranges = rows.repartitionByRange(deliveries * tasks, *order, F.spark_partition_id())
         folder = self.folder / "replay" / f"input-{len(self._inboxes)}"

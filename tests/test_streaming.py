@@ -140,6 +140,18 @@ def test_vehicle_state_ignores_a_repeated_batch_and_is_not_rolled_back(spark, fo
     )
 
 
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        pytest.param(detection.crash_detect_stream, detection_sql.CRASH_SIGNALS, id="crashes"),
+        pytest.param(detection.silent_after_crash_stream, detection_sql.SILENCE_ESCALATIONS, id="silence"),
+    ],
+)
+def test_the_short_slices_of_a_live_stream_give_the_same_result(spark, awkward_dir, job, sql):
+    like_live = Replay(deliveries=4, stream_slice=RECORD_CLOCK.stream_slice)
+    assert_same_rows(job(spark, awkward_dir, mode=like_live), run_sql(sql, awkward_dir))
+
+
 def test_a_job_follows_a_growing_table_in_place(spark, tmp_path, folder):
     found = []
     for rows in ([reading(0, 80)], [reading(1000, 0), reading(9000)], [reading(9500, 0), reading(20_000)]):
