@@ -56,10 +56,9 @@ class SignalBackfill:
         self.signals = VersionedTable(folder / "signals", SIGNALS, utc_date(self._signal_stretch()))
 
     def catch_up(self, telemetry: DataFrame) -> None:
-        """Load, in order, each day of ``telemetry`` after the last one that was loaded."""
-        loaded = self.signals.label
-        for (day,) in sorted(telemetry.select(utc_date("ingest_time")).distinct().collect()):
-            if loaded is None or day > date.fromisoformat(loaded):
+        """Load, in order, the days of ``telemetry`` after the last one loaded, and that one again if it has grown."""
+        for day, readings in sorted(telemetry.groupBy(utc_date("ingest_time")).count().collect()):
+            if _progress(day, readings) > (self.signals.label or ""):
                 self.load_day(telemetry, day)
 
     def load_day(self, telemetry: DataFrame, day: date) -> None:
@@ -78,7 +77,8 @@ class SignalBackfill:
             for signals in (self._detect(readings), self.signals.read(affected_days))
         )
         merged = stored.join(affected, _STRETCH, "left_anti").union(fresh.join(affected, _STRETCH, "left_semi"))
-        self.signals.replace_partitions(merged, affected_days, max(day.isoformat(), self.signals.label or ""))
+        progress = max(_progress(day, self.history.read(arrived).count()), self.signals.label or "")
+        self.signals.replace_partitions(merged, affected_days, progress)
 
     def _usable_history(self, partitions: list[str]) -> DataFrame:
         readings = self.history.read(partitions).dropna(subset=["vehicle_id", "event_time"])
@@ -102,3 +102,8 @@ class SignalBackfill:
         window_start = shifted("signal_time", -self._engine_rule.window)
         start = F.when(F.col("kind") == ENGINE.name, window_start).otherwise(F.col("signal_time"))
         return floor_time(start, self._stretch)
+
+
+def _progress(day: date, readings: int) -> str:
+    """A label for having loaded that many readings of a day, which sorts in the order of loading."""
+    return f"{day.isoformat()} {readings:020d}"

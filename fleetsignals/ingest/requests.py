@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType
 from fleetsignals.functions import strict_json
 from fleetsignals.functions.evaluation import with_computed
 from fleetsignals.functions.times import parse_instant
-from fleetsignals.ingest.validation import FAULT, POSTED_EVENT, check_events, is_event, is_faulty, list_faults
+from fleetsignals.ingest.validation import FAULT, POSTED_EVENT, event_checker, is_event, is_faulty, list_faults
 from fleetsignals.schemas import EVENT, INT, REQUEST_POSITION, REQUESTS, struct
 from fleetsignals.sources.tables import AppendTable
 from fleetsignals.sources.topics import Topic, keyed_record
@@ -25,10 +25,11 @@ def ingest_stage(requests: DataFrame, topic: Topic, quarantine: AppendTable, ato
 
     One bad event refuses its whole request, unless ``atomic`` is off: then the good events are published.
     """
+    check = event_checker()
     record = keyed_record(F.col("event.vehicle_id"), strict_json.write_object(_with_defaults(), _undeclared_fields()))
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        with cached(check_events(batch).select(*REQUEST_POSITION.names, "faults", *record)) as events:
+        with cached(check(batch).select(*REQUEST_POSITION.names, "faults", *record)) as events:
             quarantine.append(faulty_requests(batch, events), batch_id)
             good = events.where(is_event() & ~is_faulty())
             topic.append(good.join(quarantine.read(batch_id), "request_id", "left_anti") if atomic else good, batch_id)

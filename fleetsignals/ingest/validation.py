@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,29 +42,31 @@ def check_events(requests: DataFrame) -> DataFrame:
     ``event`` and an array of ``faults``. A body that is not exactly one JSON object or array gives one row at position
     -1, and an empty array one faultless row without a position.
     """
-    document, sent, event = F.col("document"), F.col("sent"), F.col("event")
-    single = F.when(document.isNotNull() & F.col("body").rlike(r"\A\s*\{"), F.array(document))
-    exploded = (
-        with_computed(requests, "document", strict_json.parse(F.col("body")))
-        .transform(with_computed, "events", F.coalesce(single, document.try_cast(strict_json.ANY_ARRAY)))
-        .select(
-            "request_id",
-            "ingest_time",
-            F.isnull("events").alias("is_bad_body"),
-            F.posexplode_outer("events").alias("pos", "sent"),
-        )
-    )
-    of_whole = F.when(F.col("is_bad_body"), _fault("", "bad_body"))
-    of_whole = of_whole.when(sent.isNotNull() & event.isNull(), _fault("", "wrong_type"))
-    return (
-        exploded.withColumn("fields", sent.try_cast(strict_json.untyped(POSTED_EVENT)))
-        .transform(with_computed, "event", strict_json.as_type(F.col("fields"), POSTED_EVENT, _lenient_number))
-        .transform(with_computed, "faults", F.array(of_whole, *_field_faults(F.col("fields"), event, POSTED_EVENT)))
-        .transform(with_computed, "faults", F.array_compact("faults"))
-        .withColumn("pos", F.when(F.col("is_bad_body"), WHOLE_BODY).otherwise(F.col("pos")))
-        .select("request_id", "pos", "ingest_time", "sent", "event", "faults")
+    return event_checker()(requests)
+
+
+def event_checker() -> Callable[[DataFrame], DataFrame]:
+    """``check_events`` with its large expressions built in advance, for use on one micro-batch after another."""
+    sent, fields, event = F.col("sent"), F.col("fields"), F.col("event")
+    typed = strict_json.as_type(fields, POSTED_EVENT, _lenient_number)
+    faults = F.array(
+        F.when(F.col("pos") == WHOLE_BODY, _fault("", "bad_body")),
+        F.when(sent.isNotNull() & event.isNull(), _fault("", "wrong_type")),
+        *_field_faults(fields, event, POSTED_EVENT),
     )
 
+    def check(requests: DataFrame) -> DataFrame:
+        return (
+            _split_bodies(requests)
+            .withColumn("fields", sent.try_cast(strict_json.untyped(POSTED_EVENT)))
+            .transform(with_computed, "event", typed)
+            .transform(with_computed, "faults", faults)
+            .transform(with_computed, "faults", F.array_compact("faults"))
+            .drop("fields")
+        )
+
+    return check
+
 
 def is_faulty() -> Column:
     """Whether a checked row has any fault."""
@@ -95,6 +97,19 @@ def receipts(checked: DataFrame, topic: str) -> DataFrame:
     )
 
 
+def _split_bodies(requests: DataFrame) -> DataFrame:
+    document = F.col("document")
+    single = F.when(document.isNotNull() & F.col("body").rlike(r"\A\s*\{"), F.array(document))
+    position = F.when(F.col("is_bad_body"), WHOLE_BODY).otherwise(F.col("pos"))
+    return (
+        with_computed(requests, "document", strict_json.parse(F.col("body")))
+        .transform(with_computed, "events", F.coalesce(single, document.try_cast(strict_json.ANY_ARRAY)))
+        .withColumn("is_bad_body", F.isnull("events"))
+        .select("request_id", "ingest_time", "is_bad_body", F.posexplode_outer("events").alias("pos", "sent"))
+        .select("request_id", position.alias("pos"), "ingest_time", "sent")
+    )
+
+
 def _lenient_number(value: Column, kind: DataType) -> Column:
     """Senders may also give a number as a boolean, or spell it in a string."""
     text = strict_json.as_string(value)

@@ -49,7 +49,8 @@ def with_last_passed(rows: DataFrame, timeline: Timeline, rank: Column, quiet_ti
 
     The timeline's one tie-break is a whole number, and its slices should be many times ``quiet_time``.
     """
-    (row_id,), quiet_micros = timeline.tiebreak, micros(quiet_time)
+    (row_id,) = timeline.tiebreak
+    quiet_micros = micros(quiet_time)
     mark = F.struct(F.unix_micros(timeline.time), row_id, rank).cast(_MARK)
     marked = rows.withColumns({SLICE: timeline.slice_start(), "_mark": mark})
     cell = timeline.cell

@@ -19,7 +19,13 @@ from fleetsignals.streaming.pipeline import Pipeline, Stages
 class StreamRun(ABC):
     """One run of a streaming job, which keeps its tables and checkpoints in ``folder``."""
 
-    def __init__(self, folder: SharedPath) -> None:
+    def __init__(self, folder: SharedPath, mode: str) -> None:
+        # Checkpoints fit only the mode that wrote them. After a replay, for one, every further row would be late.
+        note = folder / "mode.txt"
+        if not note.exists():
+            note.write_text(mode)
+        elif (earlier := note.read_text()) != mode:
+            raise ValueError(f"{folder.uri} holds a run in {earlier} mode; use another folder to {mode}")
         self.folder = folder
         self.heartbeats = Heartbeats(folder / "heartbeats")
 
@@ -74,7 +80,7 @@ class Follow:
 
 class _FollowingRun(StreamRun):
     def __init__(self, folder: SharedPath, once: bool) -> None:
-        super().__init__(folder)
+        super().__init__(folder, "follow")
         self._once = once
 
     def read_input(self, data_dir: str, table: str, fields: Sequence[str] | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import threading
 from collections.abc import Callable, Mapping
 from datetime import timedelta
@@ -15,6 +16,8 @@ from fleetsignals.session import session_settings, task_slots
 from fleetsignals.sources.paths import SharedPath
 from fleetsignals.sources.workspace import cached
 
+logger = logging.getLogger(__name__)
+
 Stages = Mapping[str, DataStreamWriter]
 
 STREAM_SETTINGS = {
@@ -94,10 +97,12 @@ class Pipeline:
             self.stop()
 
     def stop(self) -> None:
-        """Stop all running stages."""
+        """Stop all running stages, and warn of any that have lately dropped rows."""
         for query in self.queries.values():
             if query.isActive:
                 query.stop()
+        if dropped := {name: rows for name, rows in self.late_rows().items() if rows}:
+            logger.warning("Stages dropped rows that came behind their watermark: %s", dropped)
 
     def late_rows(self) -> dict[str, int]:
         """How many rows each stage's state dropped as too late, over its recent micro-batches."""

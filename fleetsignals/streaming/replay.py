@@ -83,7 +83,7 @@ class ReplayRun(StreamRun):
     """A run whose inputs are laid out in inboxes."""
 
     def __init__(self, folder: SharedPath, replay: Replay) -> None:
-        super().__init__(folder)
+        super().__init__(folder, "replay")
         self._replay = replay
         self._inboxes: list[Inbox] = []
 

@@ -179,3 +179,11 @@ def test_backfill_adds_changes_and_withdraws_signals_of_earlier_days(spark, fold
     assert deltas(resumed) == [("added", -60), ("changed", -60), ("untouched", -80)]
     assert resumed.signals.read(["2026-01-02"]).inputFiles() == untouched_files
     assert resumed.history.read().count() == telemetry.count()
+
+
+def test_backfill_picks_up_the_rest_of_a_day_that_was_loaded_early(spark, folder):
+    morning, evening = [reading(0, 80)], [reading(DAY_MS - 1, 0, event_time=at(1000))]
+    backfill = SignalBackfill(folder)
+    backfill.catch_up(frame(spark, morning))
+    backfill.catch_up(frame(spark, morning + evening))
+    assert [row.speed_delta for row in backfill.signals.read().collect()] == [-80]

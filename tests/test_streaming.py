@@ -63,13 +63,14 @@ def test_a_later_batch_can_fall_between_two_readings(folder):
     assert live.end() == []
 
 
-def test_a_window_takes_stragglers_until_it_closes_and_counts_later_ones(folder):
+def test_a_window_takes_stragglers_until_it_closes_and_counts_later_ones(folder, caplog):
     live = Live(folder, detect_engine_faults)
     live.send(reading(1000, engine_load_pct=10), reading(11_000, vehicle="other"))
     assert live.send(reading(2000, engine_load_pct=60)) == []
     assert pick(live.send(reading(12_000, vehicle="other")), "load_range") == [{"load_range": 50}]
     assert pick(live.send(reading(9000, engine_load_pct=99)), "load_range") == [{"load_range": 50}]
     assert live.pipeline.late_rows() == {"stage": 1}
+    assert "behind their watermark" in caplog.text
 
 
 def test_a_device_clock_that_runs_ahead_makes_no_other_vehicle_late(spark, folder):
@@ -179,6 +180,12 @@ def test_a_job_that_needs_no_order_resumes_on_files_read_in_place(spark, awkward
     assert_same_rows(result, job(spark, awkward_dir, mode=Replay(deliveries=2)))
 
 
+def test_the_folder_of_a_replay_cannot_be_used_to_follow(folder):
+    Replay().begin(folder)
+    with pytest.raises(ValueError, match="holds a run in replay mode"):
+        Follow().begin(folder)
+
+
 def test_a_failing_stage_stops_the_others(spark, folder):
     source, copy = AppendTable(folder / "source", TELEMETRY), AppendTable(folder / "copy", TELEMETRY)
     source.append(frame(spark, [reading(0)]), 0)
