@@ -20,9 +20,10 @@ from fleetsignals.alerts.feed import FEED, feed_of_alerts
 from fleetsignals.branches import CrashBranch, EngineBranch
 from fleetsignals.detection.crash import CrashRule
 from fleetsignals.detection.engine import EngineRule
+from fleetsignals.ingest.devices import normalizing_stage
 from fleetsignals.ingest.records import decode, decoded_schema, decoding_stage, readable
 from fleetsignals.ingest.requests import REFUSED_REQUESTS, TELEMETRY_TOPIC, ingest_stage
-from fleetsignals.schemas import LOG_POSITION, POSTED_RECORDS, RECORDS, REQUESTS, event_fields
+from fleetsignals.schemas import LOG_POSITION, POSTED_RECORDS, RECORDS, REQUESTS, TELEMETRY, event_fields
 from fleetsignals.sources.tables import AppendTable
 from fleetsignals.sources.topics import FolderTopic, KafkaCluster, KafkaTopic, open_topic
 from fleetsignals.sources.workspace import workspace
@@ -32,6 +33,7 @@ from fleetsignals.triage.hosted import model_from_settings
 from fleetsignals.triage.models import Model, StandInModel
 
 REQUESTS_TOPIC = "ingest_requests"
+DEVICES_TOPIC = "device_records"
 TOPICS_FOLDER = "topics"
 
 
@@ -40,9 +42,10 @@ class AppConfig:
     """Everything that sets up the application.
 
     ``work_dir`` holds its tables and checkpoints, and a new start in the same folder resumes. ``source`` is the topic
-    to read: ``ingest_requests`` for posted bodies, or ``vehicle_telemetry`` for events that others publish. Topics are
-    in ``kafka`` if that is given, and otherwise folders under ``work_dir/topics``. With ``publish``, each stage's
-    output also goes out on a topic. Without ``atomic_requests``, the good events of a faulty request are taken.
+    to read: ``ingest_requests`` for posted bodies, ``vehicle_telemetry`` for events that others publish, or
+    ``device_records`` for dongle payloads. Topics are in ``kafka`` if that is given, and otherwise folders under
+    ``work_dir/topics``. With ``publish``, each stage's output also goes out on a topic. Without ``atomic_requests``,
+    the good events of a faulty request are taken.
     """
 
     work_dir: str | None = None
@@ -56,8 +59,8 @@ class AppConfig:
     source: str = REQUESTS_TOPIC
 
     def __post_init__(self) -> None:
-        if self.source not in (REQUESTS_TOPIC, TELEMETRY_TOPIC):
-            raise ValueError(f"source must be {REQUESTS_TOPIC} or {TELEMETRY_TOPIC}, not {self.source!r}")
+        if self.source not in _INTAKES:
+            raise ValueError(f"source must be one of {list(_INTAKES)}, not {self.source!r}")
 
     @classmethod
     def from_settings(cls, settings: Mapping[str, Any]) -> AppConfig:
@@ -131,11 +134,12 @@ class _RecordIntake:
     """Decodes the records that other producers put on the telemetry topic into a typed table."""
 
     schema = RECORDS
+    _table_schema = decoded_schema()
 
     def __init__(self, folder: SharedPath, config: AppConfig) -> None:
         self.clock = config.clock
         self.quarantine = AppendTable(folder / "unreadable_records", RECORDS)
-        self._telemetry = AppendTable(folder / "vehicle_telemetry", decoded_schema())
+        self._telemetry = AppendTable(folder / "vehicle_telemetry", self._table_schema)
 
     def tiers(self, records: DataFrame) -> Iterator[Stages]:
         yield {"decoding": decoding_stage(records, self._telemetry, self.quarantine)}
@@ -144,4 +148,13 @@ class _RecordIntake:
         return self._telemetry.read_stream().select(*LOG_POSITION.names, *fields)
 
 
-_INTAKES = {REQUESTS_TOPIC: _RequestIntake, TELEMETRY_TOPIC: _RecordIntake}
+class _DeviceIntake(_RecordIntake):
+    """Does the same for the payloads of dongles."""
+
+    _table_schema = TELEMETRY
+
+    def tiers(self, records: DataFrame) -> Iterator[Stages]:
+        yield {"normalizing": normalizing_stage(records, self._telemetry, self.quarantine)}
+
+
+_INTAKES = {REQUESTS_TOPIC: _RequestIntake, TELEMETRY_TOPIC: _RecordIntake, DEVICES_TOPIC: _DeviceIntake}

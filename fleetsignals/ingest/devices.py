@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from fleetsignals.functions.strict_json import write_object
 from fleetsignals.functions.times import from_epoch_millis
-from fleetsignals.ingest.records import decode, flatten
+from fleetsignals.ingest.records import decode, flatten, readable, unreadable
 from fleetsignals.operators.duplicates import drop_redeliveries
 from fleetsignals.schemas import BOOLEAN, DEVICE_PAYLOAD, DOUBLE, LOG_POSITION, STRING, TELEMETRY, struct
+from fleetsignals.sources.tables import AppendTable
+from fleetsignals.streaming.pipeline import for_each_batch
 
 # The dongles' name for each sensor that telemetry has a column for.
 METRIC_OF_COLUMN = {
@@ -50,6 +53,16 @@ def to_telemetry(payloads: DataFrame) -> DataFrame:
     )
 
 
+def normalizing_stage(records: DataFrame, telemetry: AppendTable, quarantine: AppendTable) -> DataStreamWriter:
+    """Store each payload of a stream once: as a reading in ``telemetry``, or else raw in ``quarantine``."""
+
+    def route(batch: DataFrame, batch_id: int) -> None:
+        telemetry.append(to_telemetry(readable(batch)), batch_id)
+        quarantine.append(unreadable(batch), batch_id)
+
+    return for_each_batch(decode_payloads(records), route)
+
+
 def reported_values(telemetry: DataFrame) -> DataFrame:
     """The dongles' telemetry as scalar columns, limited to what they report, with the true number of codes."""
     extras = F.from_json("extras", DEVICE_EXTRAS)

@@ -52,12 +52,13 @@ def unreadable(decoded: DataFrame) -> DataFrame:
 
 def decoding_stage(records: DataFrame, telemetry: AppendTable, quarantine: AppendTable) -> DataStreamWriter:
     """Store each record of a stream once: typed in ``telemetry``, or else raw in ``quarantine``."""
+    decoded = decode(drop_redeliveries(records), event_fields(telemetry.schema.names))
 
     def route(batch: DataFrame, batch_id: int) -> None:
         telemetry.append(readable(batch), batch_id)
         quarantine.append(unreadable(batch), batch_id)
 
-    return for_each_batch(decode(drop_redeliveries(records), event_fields(telemetry.schema.names)), route)
+    return for_each_batch(decoded, route)
 
 
 def encode(telemetry: DataFrame) -> DataFrame:

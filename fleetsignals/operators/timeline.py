@@ -27,8 +27,9 @@ _SAMPLED_PER_FULL_SLICE = 100
 class Timeline:
     """Each key's rows, ordered by ``time`` and then ``tiebreak``. Null is a key like any other.
 
-    Set ``may_crowd`` where nothing limits how many of a key's rows fall into one slice, as on a clock that can stand
-    still. Operators then check a sample, and cut by row count instead of time if they must.
+    On the record clock a slice is bounded by what the log can take in for one key in that time. Set ``may_crowd`` where
+    nothing limits how many of a key's rows fall into one slice, as on a clock that can stand still. Operators then
+    check a sample, and cut by row count instead of time if they must.
     """
 
     keys: tuple[str, ...] = ("vehicle_id",)

@@ -13,7 +13,7 @@ from fleetsignals.alerts.cooldown import Cooldown
 from fleetsignals.alerts.dashboard import dashboard_stage, dashboard_table
 from fleetsignals.alerts.feed import FEED, VERDICT, feed_of_records
 from fleetsignals.alerts.reader import FeedReader, read_alert_topics
-from fleetsignals.application import TOPICS_FOLDER, AppConfig, Application
+from fleetsignals.application import DEVICES_TOPIC, REQUESTS_TOPIC, TOPICS_FOLDER, AppConfig, Application
 from fleetsignals.branches import CrashBranch, EngineBranch
 from fleetsignals.detection.signals import DETECTOR_INPUTS, detect_all
 from fleetsignals.functions.times import micros
@@ -39,11 +39,23 @@ def requests_to_alerts_stream(
     Returns the feed, with one row per signal.
     """
     run = mode.begin(workspace(spark, "requests_to_alerts_stream", work_dir or config.work_dir))
-    requests = run.read_input(data_dir, "ingest_requests")
-    config = replace(config, work_dir=run.folder.uri, clock=run.clock(config.clock))
-    application = Application(spark, config, requests)
-    run.execute(application.pipeline)
-    return application.feed.read()
+    return _run_application(run, data_dir, replace(config, source=REQUESTS_TOPIC))
+
+
+def devices_to_alerts_stream(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    work_dir: str | None = None,
+    mode: StreamMode = Replay(),
+    config: AppConfig = AppConfig(),
+) -> DataFrame:
+    """Run the whole application on the dongles' payloads, so that their vehicles get live alerts too.
+
+    Payloads are stored as telemetry on the way. Returns the feed, with one row per signal.
+    """
+    run = mode.begin(workspace(spark, "devices_to_alerts_stream", work_dir or config.work_dir))
+    return _run_application(run, data_dir, replace(config, source=DEVICES_TOPIC))
 
 
 def alert_topics_stream(
@@ -170,5 +182,12 @@ def verdict_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.conformance_by_day(_distinct_alerts(spark, data_dir))
 
 
+def _run_application(run: StreamRun, data_dir: str, config: AppConfig) -> DataFrame:
+    config = replace(config, work_dir=run.folder.uri, clock=run.clock(config.clock))
+    application = Application(run.folder.spark, config, run.read_input(data_dir, config.source))
+    run.execute(application.pipeline)
+    return application.feed.read()
+
+
 def _distinct_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.distinct_alerts(read_for_parsing(spark, data_dir, "alert_records"))

@@ -58,6 +58,11 @@ def test_requests_become_alerts(spark, data_dir):
     assert_same_rows(feed, expected_feed(data_dir, readings))
 
 
+def test_device_payloads_become_alerts(spark, data_dir):
+    expected = expected_feed(data_dir, brute_force.normalized_payloads(data_dir))
+    assert_same_rows(alerts.devices_to_alerts_stream(spark, data_dir), expected)
+
+
 def test_published_alerts_reach_a_subscriber(spark, data_dir):
     expected = expected_feed(data_dir)
     for alert in expected:
