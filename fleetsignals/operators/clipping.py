@@ -78,7 +78,7 @@ def _clip_histogram(
             return total, kept, passes, mean, stddev
         values = values[~is_outlier]
         weights = weights[~is_outlier]
-        passes = passes + 1
+        passes += 1
     return total, weights[0], passes, values[0], 0.0 if weights[0] > 1 else None
 
 
