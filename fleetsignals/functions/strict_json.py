@@ -134,11 +134,11 @@ def fields_other_than(fields: Column, names: Sequence[str]) -> Column:
 
 
 def write_object(fields: Column, extras: Column | None = None, time_format: str = MILLISECOND_FORMAT) -> Column:
-    """A struct as a JSON object with its nulls written out, followed by the entries of the map ``extras``."""
+    """A struct as a JSON object with its nulls written out, followed by the fields of the JSON text ``extras``."""
     text = F.to_json(fields, {"ignoreNullFields": "false", "timestampFormat": time_format, "timeZone": "UTC"})
     if extras is None:
         return text
-    entries = F.regexp_replace(F.substr(F.to_json(extras), F.lit(2)), r'\A"', ',"')
+    entries = F.regexp_replace(F.regexp_replace(extras, r"\A\s*\{\s*", ""), r'\A"', ',"')
     return F.concat(F.left(text, F.length(text) - 1), F.coalesce(entries, F.lit("}")))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from fleetsignals.functions import strict_json
-from fleetsignals.functions.evaluation import with_computed
+from fleetsignals.functions.evaluation import bind, with_computed
 from fleetsignals.operators.duplicates import drop_redeliveries
 from fleetsignals.schemas import EVENT, KEY_AND_VALUE, LOG_POSITION, event_fields, struct
 from fleetsignals.sources.tables import AppendTable
@@ -67,8 +67,14 @@ def encode(telemetry: DataFrame) -> DataFrame:
     Every declared field is written, nulls included, and numbers that JSON cannot hold become null. The fields in
     ``extras`` rejoin the top level unless they would shadow a declared one.
     """
+
+    def undeclared(fields: Column) -> Column:
+        kept = strict_json.fields_other_than(fields, EVENT.names)
+        is_unchanged = fields.isNotNull() & (F.size(kept) == F.size(fields))
+        return F.when(is_unchanged, F.col("extras")).otherwise(F.to_json(kept))
+
     event = strict_json.without_non_finite(F.struct(*EVENT.names), EVENT)
-    extras = strict_json.fields_other_than(strict_json.parse(F.col("extras"), strict_json.ANY_OBJECT), EVENT.names)
+    extras = bind(strict_json.parse(F.col("extras"), strict_json.ANY_OBJECT), undeclared)
     value = strict_json.write_object(event, extras)
     return telemetry.select(*LOG_POSITION.names, *keyed_record(F.col("vehicle_id"), value))
 

@@ -26,7 +26,8 @@ def ingest_stage(requests: DataFrame, topic: Topic, quarantine: AppendTable, ato
     One bad event refuses its whole request, unless ``atomic`` is off: then the good events are published.
     """
     check = event_checker()
-    record = keyed_record(F.col("event.vehicle_id"), strict_json.write_object(_with_defaults(), _undeclared_fields()))
+    value = strict_json.write_object(_with_defaults(), F.to_json(_undeclared_fields()))
+    record = keyed_record(F.col("event.vehicle_id"), value)
 
     def route(batch: DataFrame, batch_id: int) -> None:
         with cached(check(batch).select(*REQUEST_POSITION.names, "faults", *record)) as events:

@@ -35,6 +35,7 @@ ODD_JSON = [
     *('"2026-02-30T00:00:00Z"', '"2026-01-01T00:00:00"', '"2026-01-01 00:00:00Z"', '"0000-01-01T00:00:00Z"'),
     *('"1969-12-31T23:59:59.9999999999Z"', '"2026-03-08T02:30:00.5-03:30"', '"2026-01-01T24:00:00Z"'),
 ]
+EXTRAS = ['{"gear":3,"gps":1,"a":{"b":null}}', '{"a":1} x', "{}", " { } ", "[1]", '\n{ "huge": 1e999, "": "\\ud800" } ']
 EXTRA_NAMES = ["gear", "Speed_Kmph", "cab.temp", "außen", "", 'qu"ote']
 ANSWERS = [
     *(
@@ -100,7 +101,7 @@ def _burst(rng: random.Random) -> list[Record]:
                 "dtc_codes": codes if rng.random() > 0.1 else None,
                 "accel": {**accel, "y": sensor(accel["y"])} if rng.random() > 0.05 else None,
                 "gps": fix if rng.random() > 0.2 else None,
-                "extras": rng.choice([None] * 5 + ['{"gear":3,"gps":1,"a":{"b":null}}', '{"a":1} x', "{}", "[1]"]),
+                "extras": rng.choice([None] * 5 + EXTRAS),
             }
         )
     return rows

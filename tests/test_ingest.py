@@ -96,6 +96,7 @@ def test_accepted_events_are_published_and_refused_requests_quarantined(spark, d
     records = rows_of(FolderTopic(folder / "vehicle_telemetry", POSTED_RECORDS).read())
     values = {(record["request_id"], record["pos"]): brute_force.parse(record["record_value"]) for record in records}
     for request, pos, event in events:
+        # An undeclared number beyond the range of a double does not survive Spark's variant type.
         if math.inf not in event.values():
             assert values[request["request_id"], pos] == with_huge_numbers_rounded(event)
 
