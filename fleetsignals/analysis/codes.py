@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 from fractions import Fraction
 
@@ -27,10 +28,11 @@ def code_episodes(telemetry: DataFrame) -> DataFrame:
     readings = telemetry.dropna(subset=["vehicle_id", "dtc_codes"]).select(
         "vehicle_id", "ingest_time", "record_id", clean_codes("dtc_codes").alias("codes")
     )
+    timeline = Timeline().fitted_to(readings)
     previous = F.coalesce("prev_codes", F.array())
     # The reading that no longer carries a code joins the code's run as its last row.
     mentions = (
-        with_previous(readings, Timeline(), {"prev_codes": "codes"})
+        with_previous(readings, timeline, {"prev_codes": "codes"})
         .withColumn("code", F.explode(F.array_union("codes", previous)))
         .withColumn("is_new", ~F.array_contains(previous, F.col("code")))
         .withColumn("is_on", F.array_contains("codes", F.col("code")))
@@ -41,7 +43,7 @@ def code_episodes(telemetry: DataFrame) -> DataFrame:
         "readings": tally(is_on),
         "cleared_at": greatest(F.when(~is_on, time)),
     }
-    per_code = Timeline(keys=("vehicle_id", "code"))
+    per_code = replace(timeline, keys=("vehicle_id", "code"))
     runs = find_runs(mentions, per_code, RunRule(opens="is_new"), measures, {"first_record_id": "record_id"})
     first_seen = F.col("started_at").alias("first_seen")
     return runs.select("first_record_id", "code", "vehicle_id", first_seen, *measures)

@@ -30,7 +30,7 @@ def incidents(signals: DataFrame, max_gap: timedelta = timedelta(seconds=30)) ->
         "peak_accel": greatest(F.col("accel_mag")),
     }
     opening = {"incident_id": "record_id", "entry_speed": "prev_speed"}
-    identified = signals.dropna(subset="vehicle_id")
+    identified = materialize(signals.dropna(subset="vehicle_id"))
     return find_runs(identified, Timeline(time="signal_time"), RunRule(max_gap), measures, opening).select(
         "incident_id",
         "vehicle_id",
@@ -54,27 +54,17 @@ def blind_spots(
 
     It is ``first_reading`` or ``after_gap`` if the reading lacks a close predecessor, and ``split_drop`` if the speed
     fell over several readings within ``drop_span``. A drop across more than ``max_drop_gap`` is ordinary braking.
-
-    One pass over the readings looks a few seconds back. Only the violent readings and the last of each slice go on to a
-    second pass, in which a reading after a long silence finds its predecessor.
     """
-    timeline, speed = Timeline(), F.col("speed_kmph")
-    reach = max(rule.max_gap, drop_span, max_drop_gap)
-    recent = {
-        **lagged(timeline, {"near_time": "ingest_time", "near_speed": "speed_kmph"}),
-        "recent_drop": trailing_max(timeline, speed, drop_span) - speed,
-        "ends_slice": timeline.is_last_in_slice(),
-    }
+    readings = motion(telemetry.dropna(subset="vehicle_id"))
+    pairs = _notable_pairs(readings, rule, drop_span, max(rule.max_gap, drop_span, max_drop_gap))
+    pairs = pairs.withColumns(
+        {
+            "speed_delta": F.col("speed_kmph") - F.col("prev_speed"),
+            "recent_drop": F.col("recent_speed") - F.col("speed_kmph"),
+        }
+    )
     is_impact = rule.is_impact(F.col("accel_mag"))
     is_split_drop = rule.is_hard_decel(-F.col("recent_drop"))
-    is_violent = is_impact | is_split_drop | rule.is_hard_decel(speed - F.col("near_speed"))
-    readings = with_recent(motion(telemetry.dropna(subset="vehicle_id")), timeline, reach, recent)
-    notable = materialize(readings.where(is_violent | F.col("ends_slice")))
-
-    prev_speed = F.when(F.isnull("near_time"), F.col("prev_speed")).otherwise(F.col("near_speed"))
-    pairs = with_previous(notable, timeline, PREVIOUS_SPEED).withColumns(
-        {PREV_TIME: F.coalesce("near_time", PREV_TIME), "prev_speed": prev_speed, "speed_delta": speed - prev_speed}
-    )
     is_drop = rule.is_hard_decel(F.col("speed_delta")) & at_most_apart(PREV_TIME, "ingest_time", max_drop_gap)
     cause = (
         F.when(F.isnull(PREV_TIME) & is_impact, "first_reading")
@@ -90,7 +80,7 @@ def blind_spots(
 
 def with_context(signals: DataFrame, telemetry: DataFrame, reach: timedelta = timedelta(seconds=30)) -> DataFrame:
     """For each signal of a known vehicle, its speed within ``reach`` either way and its last known fix."""
-    timeline = Timeline()
+    timeline = Timeline().fitted_to(telemetry)
     probes = signals.select("record_id", "vehicle_id", F.col("signal_time").alias("ingest_time"))
     probes = materialize(probes.dropna(subset="vehicle_id"))
 
@@ -157,3 +147,27 @@ def hotspots(located: DataFrame, radius_m: float = 100.0, min_signals: int = 3)
     """Cluster the positions of located signals by density."""
     clustered = cluster_by_density(located.select("record_id", "lat", "lon"), "record_id", radius_m, min_signals)
     return clustered.withColumnsRenamed({"cluster_id": "hotspot_id", "cluster_size": "hotspot_size"})
+
+
+def _notable_pairs(readings: DataFrame, rule: CrashRule, drop_span: timedelta, reach: timedelta) -> DataFrame:
+    """At least the violent readings, each with its predecessor and the greatest ``recent_speed`` of ``drop_span``.
+
+    One pass looks ``reach`` back. Only the violent readings and the last of each slice go on to a second pass, in which
+    a reading after a long silence finds its predecessor. Crowded readings take the general operators instead.
+    """
+    timeline = Timeline().fitted_to(readings)
+    speed = F.col("speed_kmph")
+    if timeline.crowded:
+        with_peaks = around(readings, readings, timeline, drop_span, {"recent_speed": greatest(speed)}, {})
+        return with_previous(materialize(with_peaks), timeline, PREVIOUS_SPEED)
+    recent = {
+        **lagged(timeline, {"near_time": "ingest_time", "near_speed": "speed_kmph"}),
+        "recent_speed": trailing_max(timeline, speed, drop_span),
+        "ends_slice": timeline.is_last_in_slice(),
+    }
+    largest_drop = speed - F.greatest("near_speed", "recent_speed")
+    is_violent = rule.is_impact(F.col("accel_mag")) | rule.is_hard_decel(largest_drop)
+    notable = materialize(with_recent(readings, timeline, reach, recent).where(is_violent | F.col("ends_slice")))
+    prev_speed = F.when(F.isnull("near_time"), F.col("prev_speed")).otherwise(F.col("near_speed"))
+    pairs = with_previous(notable, timeline, PREVIOUS_SPEED)
+    return pairs.withColumns({PREV_TIME: F.coalesce("near_time", PREV_TIME), "prev_speed": prev_speed})

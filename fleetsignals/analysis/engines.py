@@ -36,7 +36,7 @@ def fault_episodes(telemetry: DataFrame, rule: EngineRule = EngineRule()) -> Dat
         "max_coolant_c": greatest(F.col("coolant")),
         "codes": union_of(F.col("codes")),
     }
-    timeline = Timeline(time="window_start", tiebreak=(), slice=HOUR)
+    timeline = Timeline(time="window_start", tiebreak=(), slice=HOUR, crowded=False)
     return (
         find_runs(windows, timeline, RunRule(rule.window), measures)
         .withColumns({"ended_at": shifted("ended_at", rule.window), "codes": F.array_join("codes", ",")})

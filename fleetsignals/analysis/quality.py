@@ -106,7 +106,7 @@ def speed_contradictions(
     gap_s = seconds_between(PREV_TIME, "event_time")
     gps_speed = F.try_divide(distance_m(F.col("prev_fix"), F.col("fix")), gap_s) * _KMPH_PER_METRE_PER_SECOND
     flagged = (
-        with_previous(track, Timeline(time="event_time", tiebreak=()), {"prev_fix": "fix"}, max_gap)
+        with_previous(track, Timeline(time="event_time", tiebreak=(), crowded=False), {"prev_fix": "fix"}, max_gap)
         .withColumns({"gap_s": gap_s, "gps_speed_kmph": gps_speed})
         .where(F.abs(F.col("speed_kmph") - F.col("gps_speed_kmph")) >= min_difference_kmph)
         .select("record_id", "vehicle_id", "event_time", "gap_s", "speed_kmph", "gps_speed_kmph")

@@ -58,7 +58,7 @@ class CrashRule:
 
 def vehicle_timeline(readings: DataFrame, clock: Clock = RECORD_CLOCK) -> Timeline:
     """Each vehicle's readings in the order of ``clock``, in slices that suit a table or a stream."""
-    timeline = Timeline(time=clock.column, tiebreak=clock.tiebreak, may_crowd=clock.may_stall)
+    timeline = Timeline(time=clock.column, tiebreak=clock.tiebreak)
     return replace(timeline, slice=clock.stream_slice) if readings.isStreaming else timeline
 
 
@@ -95,7 +95,8 @@ def detect_crashes(
 ) -> DataFrame:
     """The crash signals of a table or stream, between the clock's tie-break columns and those in ``carry``.
 
-    A vehicle's first reading never signals, and there is no cooldown.
+    A vehicle's first reading never signals, and there is no cooldown. A table is sampled at once, to see whether its
+    readings are crowded.
     """
     return (
         pair_readings(telemetry, clock, rule.max_gap, carry)

@@ -18,6 +18,7 @@ from fleetsignals.functions.times import MILLISECOND, MINUTE, SECOND, floor_time
 from fleetsignals.operators.measures import Measure
 from fleetsignals.operators.surroundings import around
 from fleetsignals.operators.timeline import Timeline
+from fleetsignals.sources.workspace import materialize
 
 # How far a reviewed case may lie from the signal that it is about.
 REVIEW_TOLERANCE = timedelta(seconds=5)
@@ -123,7 +124,7 @@ def _judged_cases(cases: DataFrame, telemetry: DataFrame, page: Sequence[Setting
     bits = [setting.crash_rule.reason().isNotNull().cast("bigint") * (1 << n) for n, setting in enumerate(page)]
     fired = Measure(sum(bits), F.bit_or)
     probes = cases.withColumns({"ingest_time": F.col("occurred_at"), "record_id": F.lit(None).cast("bigint")})
-    readings = _candidate_readings(telemetry, page)
+    readings = materialize(_candidate_readings(telemetry, page))
     judged = around(probes, readings, Timeline(), REVIEW_TOLERANCE, {"before": fired}, {"after": fired})
 
     nearby = F.coalesce("before", F.lit(0)).bitwiseOR(F.coalesce("after", F.lit(0)))
@@ -159,7 +160,8 @@ def _tested_windows(telemetry: DataFrame, page: Sequence[Setting]) -> DataFrame:
 def _windows_of_sizes(telemetry: DataFrame, sizes: Iterable[timedelta]) -> DataFrame:
     """Load statistics per vehicle and window, for each window ``size`` in microseconds.
 
-    Sizes that divide a minute share one shuffle by vehicle and minute, and rows are copied only after it.
+    Sizes that divide a minute share one shuffle by vehicle and minute, and rows are copied only after it. Crowded rows
+    are summed up before the shuffle instead.
     """
     sizes_by_span = defaultdict(list)
     for size in sorted(sizes):
@@ -170,7 +172,7 @@ def _windows_of_sizes(telemetry: DataFrame, sizes: Iterable[timedelta]) -> DataF
     statistics = []
     for span, span_sizes in sizes_by_span.items():
         rows = loads.withColumn("span", floor_time("ingest_time", span))
-        if len(span_sizes) > 1:
+        if len(span_sizes) > 1 and not Timeline(slice=span).fitted_to(loads).crowded:
             rows = rows.repartition("vehicle_id", "span")
         statistics.append(
             rows.withColumn("size", F.explode(F.lit(span_sizes)))

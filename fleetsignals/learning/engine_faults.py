@@ -54,9 +54,11 @@ def _with_history(inspections: DataFrame, telemetry: DataFrame) -> DataFrame:
         plausible("coolant_temp_c", 0, 150).alias("coolant"),
         (F.size("dtc_codes") > 0).alias("has_codes"),
     )
-    readings = with_previous(readings, Timeline(), {"prev_load": "load"}, WINDOW)
-    visits = inspections.withColumn("ingest_time", F.col("inspected_at"))
-    return as_of(visits, readings, Timeline(tiebreak=(), slice=10 * MINUTE), _history_totals())
+    timeline = Timeline(slice=10 * MINUTE).fitted_to(readings)
+    readings = with_previous(readings, timeline, {"prev_load": "load"}, WINDOW)
+    # A null record id places a visit before all readings of the same instant.
+    visits = inspections.withColumns({"ingest_time": F.col("inspected_at"), "record_id": F.lit(None).cast("bigint")})
+    return as_of(visits, readings, timeline, _history_totals())
 
 
 def _history_totals() -> Measures:

@@ -31,12 +31,8 @@ def with_previous(
         if within is None:
             raise ValueError("a stream can look back only a bounded time; pass `within`")
         paired = _pair_on_stream(rows, timeline, columns, within)
-    elif timeline.is_crowded(rows):
-        paired = _pair_across_slices(timeline.in_equal_parts(rows), timeline, columns)
-    elif within is not None and within <= _MAX_OVERLAP * timeline.slice:
-        paired = with_recent(rows, timeline, within, lagged(timeline, columns))
     else:
-        paired = _pair_across_slices(timeline.in_slices(rows), timeline, columns)
+        paired = _pair_in_table(rows, timeline.fitted_to(rows), columns, within)
     if within is None:
         return paired
     is_near = at_most_apart(PREV_TIME, timeline.time, within)
@@ -60,7 +56,8 @@ def closed_slices(stream: DataFrame, timeline: Timeline, lead_in: timedelta) ->
 def with_recent(rows: DataFrame, timeline: Timeline, within: timedelta, columns: Mapping[str, Column]) -> DataFrame:
     """Add ``columns``, window functions over a slice that need to look back at most ``within``.
 
-    Each slice gets a copy of the rows of that last stretch before it, so one shuffle is enough.
+    Each slice gets a copy of the rows of that last stretch before it, so one shuffle is enough. This is for rows that
+    are not crowded.
     """
     windowed = rows.withColumn(SLICE, _overlapping_slices(timeline, within))
     sliced = windowed.withColumn(SLICE, shifted(F.col(SLICE)["start"], within))
@@ -106,6 +103,14 @@ def _pair_on_stream(stream: DataFrame, timeline: Timeline, columns: Mapping[str,
     )
 
 
+def _pair_in_table(
+    rows: DataFrame, timeline: Timeline, columns: Mapping[str, str], within: timedelta | None
+) -> DataFrame:
+    if timeline.crowded or within is None or within > _MAX_OVERLAP * timeline.slice:
+        return _pair_across_slices(timeline.sliced(rows), timeline, columns)
+    return with_recent(rows, timeline, within, lagged(timeline, columns))
+
+
 def _pair_across_slices(sliced: DataFrame, timeline: Timeline, columns: Mapping[str, str]) -> DataFrame:
     """Pair rows inside each slice, then pair the first row of each slice with the last of the one before."""
     inside = {**lagged(timeline, columns), "_is_last": timeline.is_last_in_slice()}

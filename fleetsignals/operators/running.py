@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetsignals.functions.times import DAY, floor_time
 from fleetsignals.operators.measures import Measures, merged, merged_over, values_of
-from fleetsignals.operators.timeline import SLICE, Timeline
+from fleetsignals.operators.timeline import SLICE, Timeline, in_equal_parts
+from fleetsignals.sources.workspace import materialize
 
-_IS_CARRY = "_is_carry"
 _IS_PROBE = "_is_probe"
 _DAY = "_day"
+_PART = "_part"
+
+Order = Sequence[Column | str]
 
 
 def with_running(rows: DataFrame, timeline: Timeline, measures: Measures) -> DataFrame:
@@ -32,6 +37,7 @@ def as_of(
     Probes have the timeline's columns. ``inclusive`` also takes in the rows at exactly a probe's position. Only rows
     that share a slice with a probe are sorted; the others are summed up before the shuffle.
     """
+    timeline = timeline.fitted_to(rows)
     cell = timeline.cell
     slice_start = timeline.slice_start().alias(SLICE)
     values = rows.select(*timeline.keys, *timeline.order, slice_start, *values_of(measures))
@@ -41,10 +47,20 @@ def as_of(
     nearby = timeline.sharing_a_slice(values, placed).withColumn(_IS_PROBE, F.lit(False))
     mixed = nearby.unionByName(placed.withColumn(_IS_PROBE, F.lit(True)), allowMissingColumns=True)
     order = (*timeline.order, F.asc(_IS_PROBE) if inclusive else F.desc(_IS_PROBE))
-    answered = _continue_from(carries, mixed, cell, order, measures).where(_IS_PROBE)
+    answered = _continue_from(carries, mixed, cell, order, measures, timeline.crowded).where(_IS_PROBE)
     return answered.select(*probes.columns, *measures)
 
 
+def accumulate(rows: DataFrame, group: Sequence[str], order: Order, measures: Measures, crowded: bool) -> DataFrame:
+    """Replace each measure's column by the measure over the earlier rows of the group; split groups if ``crowded``."""
+    if not crowded:
+        return rows.withColumns(merged_over(measures, Window.partitionBy(*group).orderBy(*order)))
+    parts = in_equal_parts(materialize(rows), (*group, *order), _PART)
+    totals = parts.groupBy(_PART, *group).agg(*merged(measures))
+    carries = accumulate(totals, group, (_PART,), measures, crowded=False)
+    return _continue_from(carries, parts, (_PART, *group), order, measures).drop(_PART)
+
+
 def _carries(sliced: DataFrame, timeline: Timeline, measures: Measures) -> DataFrame:
     """For each slice, the measures over all of its key's earlier slices."""
     slices = sliced.groupBy(*timeline.cell).agg(*merged(measures))
@@ -57,8 +73,12 @@ def _carries(sliced: DataFrame, timeline: Timeline, measures: Measures) -> DataF
     return _continue_from(earlier_days, slices, (_DAY,), (SLICE,), measures).drop(_DAY)
 
 
-def _continue_from(carries: DataFrame, rows: DataFrame, group: tuple, order: tuple, measures: Measures) -> DataFrame:
+def _continue_from(
+    carries: DataFrame, rows: DataFrame, group: Sequence[str], order: Order, measures: Measures, crowded: bool = False
+) -> DataFrame:
     """Running measures within each group of ``rows``, starting from the group's row in ``carries``."""
-    led = rows.unionByName(carries.withColumn(_IS_CARRY, F.lit(True)), allowMissingColumns=True)
-    window = Window.partitionBy(*group).orderBy(F.desc_nulls_last(_IS_CARRY), *order)
-    return led.withColumns(merged_over(measures, window)).where(F.isnull(_IS_CARRY)).drop(_IS_CARRY)
+    # Carries can be nested, so each level has its own marker.
+    marker = f"_leads{group[0]}"
+    led = rows.unionByName(carries.withColumn(marker, F.lit(True)), allowMissingColumns=True)
+    running = accumulate(led, group, (F.desc_nulls_last(marker), *order), measures, crowded)
+    return running.where(F.isnull(marker)).drop(marker)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetsignals.functions.times import micros
-from fleetsignals.operators.measures import Measures, merged, merged_over, values_of
+from fleetsignals.operators.measures import Measures, merged, values_of
+from fleetsignals.operators.running import accumulate
 from fleetsignals.operators.timeline import SLICE, Timeline
 
 _PROBE = "_probe"
@@ -33,30 +34,37 @@ def around(
     that a probe's range is the end of one block, its own block and the start of the next. The probe is placed in each
     of the three and reads a running summary there. Rows are never copied.
     """
-    keys = timeline.keys
-    time = timeline.time
+    blocks = replace(timeline, slice=reach).fitted_to(rows)
     measures = {**before, **after}
-    block = replace(timeline, slice=reach).slice_start()
+    up_to = {f"{name}_up_to": measure for name, measure in measures.items()}
+    from_on = {f"{name}_from_on": measure for name, measure in measures.items()}
+    placed = _place_probes(probes, blocks)
+    values = rows.select(*blocks.keys, *blocks.order, blocks.slice_start().alias(SLICE), *values_of(measures))
+    mixed = blocks.sharing_a_slice(values, placed).unionByName(placed, allowMissingColumns=True)
+
+    step = F.col(_STEP)
+    for running, direction in ((up_to, F.asc_nulls_last), (from_on, F.desc_nulls_last)):
+        probe_first = (*map(direction, blocks.order), step.asc_nulls_last())
+        copied = mixed.withColumns(dict(zip(running, map(F.col, measures))))
+        mixed = accumulate(copied, blocks.cell, probe_first, running, blocks.crowded)
+
+    def part(name: str, from_on_step: int, up_to_step: int) -> Column:
+        at_end = F.when(step == from_on_step, F.col(f"{name}_from_on"))
+        return at_end.when(step == up_to_step, F.col(f"{name}_up_to")).alias(name)
+
+    sides = [*(part(name, -1, 0) for name in before), *(part(name, 0, 1) for name in after)]
+    summaries = mixed.where(F.isnotnull(_PROBE)).select(_PROBE, *sides).groupBy(_PROBE).agg(*merged(measures))
+    return summaries.select(f"{_PROBE}.*", *measures)
+
+
+def _place_probes(probes: DataFrame, blocks: Timeline) -> DataFrame:
+    """Each probe at its own position, and one block's length earlier and later."""
     step = F.col(_STEP)
     placed = probes.withColumn(_STEP, F.explode(F.lit([-1, 0, 1]))).select(
-        *keys,
-        F.timestamp_micros(F.unix_micros(time) + step.cast("bigint") * micros(reach)).alias(time),
-        *[F.when(step == 0, F.col(name)).alias(name) for name in timeline.tiebreak],
+        *blocks.keys,
+        F.timestamp_micros(F.unix_micros(blocks.time) + step.cast("bigint") * micros(blocks.slice)).alias(blocks.time),
+        *[F.when(step == 0, F.col(name)).alias(name) for name in blocks.tiebreak],
         F.struct(*probes.columns).alias(_PROBE),
         _STEP,
     )
-    placed = placed.withColumn(SLICE, block)
-    values = rows.select(*keys, *timeline.order, block.alias(SLICE), *values_of(measures))
-    nearby = timeline.sharing_a_slice(values, placed)
-
-    in_block = Window.partitionBy(*timeline.cell)
-    probe_first = step.asc_nulls_last()
-    up_to = merged_over(measures, in_block.orderBy(*map(F.asc_nulls_last, timeline.order), probe_first))
-    from_on = merged_over(measures, in_block.orderBy(*map(F.desc_nulls_last, timeline.order), probe_first))
-    parts = nearby.unionByName(placed, allowMissingColumns=True).select(
-        _PROBE,
-        *[F.when(step == -1, from_on[name]).when(step == 0, up_to[name]).alias(name) for name in before],
-        *[F.when(step == 0, from_on[name]).when(step == 1, up_to[name]).alias(name) for name in after],
-    )
-    summaries = parts.where(F.isnotnull(_PROBE)).groupBy(_PROBE).agg(*merged(measures))
-    return summaries.select(f"{_PROBE}.*", *measures)
+    return placed.withColumn(SLICE, blocks.slice_start())

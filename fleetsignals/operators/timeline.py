@@ -7,36 +7,39 @@ instead work on short slices of time, and pass only a row or two from slice to s
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetsignals.functions.times import MINUTE, floor_time
+from fleetsignals.session import task_slots
 from fleetsignals.sources.workspace import materialize
 
 SLICE = "_slice"
-# A slice is crowded if it holds more rows of one key than this.
+# A slice of at most this many rows is never crowded.
 MAX_SLICE_ROWS = 1_000_000
 
 _SAMPLED_PER_FULL_SLICE = 100
+_MAX_PARTS_PER_SLOT = 20
 
 
 @dataclass(frozen=True)
 class Timeline:
     """Each key's rows, ordered by ``time`` and then ``tiebreak``. Null is a key like any other.
 
-    On the record clock a slice is bounded by what the log can take in for one key in that time. Set ``may_crowd`` where
-    nothing limits how many of a key's rows fall into one slice, as on a clock that can stand still. Operators then
-    check a sample, and cut by row count instead of time if they must.
+    Time splits a key's rows only if they are spread over it, which a clock that stands still or a flood of copies
+    breaks. The rows are then ``crowded``, and operators cut them by count instead, at the cost of a copy. Unless
+    ``crowded`` is given, operators find it out from a sample.
     """
 
     keys: tuple[str, ...] = ("vehicle_id",)
     time: str = "ingest_time"
     tiebreak: tuple[str, ...] = ("record_id",)
     slice: timedelta = MINUTE
-    may_crowd: bool = False
+    crowded: bool | None = None
 
     @property
     def order(self) -> tuple[str, ...]:
@@ -52,26 +55,20 @@ class Timeline:
         """Start of the slice that holds a row."""
         return floor_time(self.time, self.slice)
 
-    def is_crowded(self, rows: DataFrame) -> bool:
-        """Whether, by a sample, some slice holds too many rows of one key."""
-        if not self.may_crowd:
-            return False
+    def fitted_to(self, rows: DataFrame) -> Timeline:
+        """This timeline with ``crowded`` settled: whether some slice of ``rows`` exceeds one core's fair share."""
+        if self.crowded is not None:
+            return self
         fraction = min(1.0, _SAMPLED_PER_FULL_SLICE / MAX_SLICE_ROWS)
         sizes = rows.sample(fraction, seed=0).groupBy(self.slice_start(), *self.keys).count()
-        return not sizes.where(F.col("count") > fraction * MAX_SLICE_ROWS).isEmpty()
-
-    def in_slices(self, rows: DataFrame) -> DataFrame:
-        """Add the start of each row's slice as ``SLICE``."""
-        return rows.withColumn(SLICE, self.slice_start())
-
-    def in_equal_parts(self, rows: DataFrame) -> DataFrame:
-        """Add a ``SLICE`` that stands for consecutive parts of about equal size, however the times lie."""
-        parts = rows.repartitionByRange(math.ceil(2 * rows.count() / MAX_SLICE_ROWS), *self.keys, *self.order)
-        return materialize(parts.withColumn(SLICE, F.timestamp_seconds(F.spark_partition_id())))
+        largest, everything = ((size or 0) / fraction for size in sizes.agg(F.max("count"), F.sum("count")).first())
+        return replace(self, crowded=largest > max(MAX_SLICE_ROWS, everything / task_slots(rows.sparkSession)))
 
     def sliced(self, rows: DataFrame) -> DataFrame:
-        """Add ``SLICE`` by time, or by size if a slice of time would be crowded."""
-        return self.in_equal_parts(rows) if self.is_crowded(rows) else self.in_slices(rows)
+        """Add ``SLICE``: the start of each row's slice, or for crowded rows a stand-in that rises from part to part."""
+        if not self.fitted_to(rows).crowded:
+            return rows.withColumn(SLICE, self.slice_start())
+        return in_equal_parts(rows, (*self.keys, *self.order), SLICE).withColumn(SLICE, F.timestamp_seconds(SLICE))
 
     def within_slice(self) -> WindowSpec:
         """The ordered window over one key's rows in one slice, named by the column ``SLICE``."""
@@ -86,3 +83,10 @@ class Timeline:
         wanted = others.select(*[F.col(name).alias(f"_wanted_{name}") for name in self.cell]).distinct()
         matches = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in self.cell]
         return rows.join(wanted, matches, "left_semi")
+
+
+def in_equal_parts(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add the number of each row's part, when ``rows`` are cut along ``order`` into parts of about equal size."""
+    slots = task_slots(rows.sparkSession)
+    parts = min(max(slots, math.ceil(2 * rows.count() / MAX_SLICE_ROWS)), _MAX_PARTS_PER_SLOT * slots)
+    return materialize(rows.repartitionByRange(parts, *order).withColumn(name, F.spark_partition_id()))

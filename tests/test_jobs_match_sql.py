@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import inspect
 import re
+from dataclasses import replace
 
 import pytest
 
+from fleetsignals.operators.timeline import Timeline
 from fleetsignals.plans import (
     crashes,
     crashes_sql,
@@ -80,3 +82,19 @@ def test_job_matches_its_sql(spark, data_dir, job):
     assert result.columns == list(expected[0])
     assert not re.search("CartesianProduct|NestedLoopJoin", plan_of(result))
     assert_same_rows(result, expected)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        tuning.crash_blind_spots,
+        tuning.engine_threshold_sweep,
+        tuning.late_readings_audit,
+        crashes.crash_context,
+        health.trouble_code_episodes,
+    ],
+)
+def test_job_matches_its_sql_when_readings_are_crowded(spark, awkward_dir, monkeypatch, job):
+    monkeypatch.setattr("fleetsignals.operators.timeline.MAX_SLICE_ROWS", 500)
+    monkeypatch.setattr(Timeline, "fitted_to", lambda timeline, rows: replace(timeline, crowded=True))
+    assert_same_rows(job(spark, awkward_dir), run_sql(SQL_OF_JOB[job], awkward_dir))

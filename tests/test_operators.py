@@ -147,15 +147,18 @@ def test_runs(spark, rows, max_gap, same, length):
 def test_a_clock_that_stands_still_is_cut_by_row_count(spark, monkeypatch):
     monkeypatch.setattr("fleetsignals.operators.timeline.MAX_SLICE_ROWS", 40)
     rows = [{"key": "aab"[n % 3], "time": at(n // 250), "id": n, "value": n // 50} for n in range(300)]
-    table, guarded = frame(spark, rows, ROWS), replace(TIMELINE, may_crowd=True)
-    assert guarded.sliced(table).groupBy(*guarded.cell).count().where("count > 40").isEmpty()
+    table, probes, values = frame(spark, rows, ROWS), frame(spark, rows[::7], ROWS), total(F.col("value"))
+    assert TIMELINE.sliced(table).groupBy(*TIMELINE.cell).count().where("count > 40").isEmpty()
+    assert not TIMELINE.fitted_to(probes).crowded
     operators = [
         lambda timeline: with_previous(table, timeline, {"prev_id": "id"}, timedelta(seconds=1)),
-        lambda timeline: with_running(table, timeline, {"so_far": total(F.col("value"))}),
+        lambda timeline: with_running(table, timeline, {"so_far": values}),
+        lambda timeline: as_of(probes, table, timeline, {"so_far": values}),
+        lambda timeline: around(probes, table, timeline, timedelta(seconds=1), {"before": values}, {"after": values}),
         lambda timeline: find_runs(table, timeline, RunRule(same=("value",)), {}, {"first_id": "id"}),
     ]
     for operator in operators:
-        assert_same_rows(operator(guarded), operator(TIMELINE))
+        assert_same_rows(operator(TIMELINE), operator(replace(TIMELINE, crowded=False)))
 
 
 @few_examples
