@@ -48,11 +48,12 @@ def around(
         copied = mixed.withColumns(dict(zip(running, map(F.col, measures))))
         mixed = accumulate(copied, blocks.cell, probe_first, running, blocks.crowded)
 
-    def part(name: str, from_on_step: int, up_to_step: int) -> Column:
-        at_end = F.when(step == from_on_step, F.col(f"{name}_from_on"))
-        return at_end.when(step == up_to_step, F.col(f"{name}_up_to")).alias(name)
+    def summary(name: str, ending_block: int) -> Column:
+        """The part of a range that a placed probe sees: the end of one block, or the start of the next."""
+        block_end = F.when(step == ending_block, F.col(f"{name}_from_on"))
+        return block_end.when(step == ending_block + 1, F.col(f"{name}_up_to")).alias(name)
 
-    sides = [*(part(name, -1, 0) for name in before), *(part(name, 0, 1) for name in after)]
+    sides = [summary(name, -1) for name in before] + [summary(name, 0) for name in after]
     summaries = mixed.where(F.isnotnull(_PROBE)).select(_PROBE, *sides).groupBy(_PROBE).agg(*merged(measures))
     return summaries.select(f"{_PROBE}.*", *measures)
 
