@@ -36,6 +36,15 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame, name: str = "co
     return rows.join(centres, node, "left").withColumn(name, F.coalesce(name, node))
 
 
+def merge_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Join the trees of each pair of nodes within one task. ``root`` gives, before and after, each tree's least node."""
+    while not np.array_equal(one := root[left], other := root[right]):
+        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+    return root
+
+
 def _downward(edges: DataFrame) -> DataFrame:
     """The distinct edges as ``child`` and a smaller ``parent``."""
     ends = edges.columns
@@ -68,10 +77,6 @@ def _collapse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
     for batch in batches:
         nodes, ends = np.unique(batch.to_numpy(), return_inverse=True)
         children, parents = ends.reshape(-1, 2).T
-        root = np.arange(len(nodes))
-        while not np.array_equal(one := root[children], other := root[parents]):
-            np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
+        root = merge_roots(np.arange(len(nodes)), children, parents)
         is_child = root != np.arange(len(nodes))
         yield pd.DataFrame({"child": nodes[is_child], "parent": nodes[root[is_child]]})

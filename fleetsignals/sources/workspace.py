@@ -10,11 +10,14 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetsignals.session import is_single_machine
+from fleetsignals.session import is_single_machine, session_settings
 from fleetsignals.sources.paths import SharedPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once a result is stored, nothing can need the shuffle files behind it, so Spark may free that disk at once.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> SharedPath:
     """The folder that all executors see and that outlives each of them.
@@ -43,10 +46,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = workspace(spark, "intermediate")
-    rows.write.parquet(folder.uri)
+    with session_settings(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(folder.uri)
     return spark.read.schema(rows.schema).parquet(folder.uri)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for rows whose partitions and order must stay as they are."""
+    spark = rows.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark).uri)
+    with session_settings(spark, _RELEASE_SHUFFLES):
+        return rows.select("*").checkpoint()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once for the actions in the block; Spark recomputes what a lost executor held."""
