@@ -82,7 +82,7 @@ class _LineReader(HTMLParser):
         self._tags = self._link_chars = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BREAKS and not self._open[-1].is_unseen:
+        if tag in _BREAKS and self._open[-1].is_unseen == self._open[-1].block.is_unseen:
             self._end_line()
             self._close_implied(tag)
         self._tags += 1

@@ -62,8 +62,7 @@ def main_text(html: str, smoothing: float = SMOOTHING_LINES) -> str:
 
     article = _article_blocks(list(compress(lines, is_dense)), blocks) - surroundings
     candidates = [(line, dense) for line, dense in zip(lines, is_dense) if line.block in article and not _is_link(line)]
-    # Sparse lines at either end belong to the article only if they are marked up as its prose.
-    anchors = [n for n, (line, dense) in enumerate(candidates) if dense or line.block is not line.block.container]
+    anchors = [number for number, (line, dense) in enumerate(candidates) if dense or not _is_loose(line)]
     return "\n".join(line.text for line, _ in candidates[anchors[0] : anchors[-1] + 1]) if anchors else ""
 
 
@@ -128,3 +127,8 @@ def _article_blocks(dense_lines: Sequence[Line], blocks: Sequence[Element]) -> s
 
 def _is_link(line: Line) -> bool:
     return line.link_chars > _MAX_LINK_SHARE * len(line.text) and line.block.tag not in HEADINGS
+
+
+def _is_loose(line: Line) -> bool:
+    """Whether a line lies directly in the page. If it is also sparse, it counts only between lines of the article."""
+    return line.block.tag in ("", "body")
