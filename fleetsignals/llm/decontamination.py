@@ -17,7 +17,7 @@ def measure_contamination(index: DataFrame, benchmark: DataFrame, window: int =
 
     The result has ``doc_id``, ``n_words``, ``n_hit`` (words inside an exact occurrence of a window of an item),
     ``item_ids`` (those items, sorted as strings), ``contaminated`` (any word is hit) and ``n_near_matches``
-    (occurrences with one to ``slop`` words slipped in, which do not count as hits).
+    (each item's occurrences with one to ``slop`` words slipped in, which do not count as hits).
 
     Null and empty texts have no words, on either side, and long ones are searched whole. Overlapping occurrences count
     each word once, and an item that is listed twice counts once. An item without an id hits words but is not listed.
