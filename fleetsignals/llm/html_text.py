@@ -24,6 +24,9 @@ SMOOTHING_LINES = 1.0
 _MAX_LINK_SHARE = 0.7
 # Another container is part of the article if it holds this share of the dense text that the best one holds.
 _RIVAL_SHARE = 0.75
+# Dense text counts this many times more in an article element, and again in a container that holds the main heading.
+_WEIGHT_OF_A_SIGN = 4
+_WHOLE_PAGE = ("", "body")
 
 
 def extract_main_text(pages: DataFrame, smoothing: float = SMOOTHING_LINES) -> DataFrame:
@@ -61,9 +64,7 @@ def main_text(html: str, smoothing: float = SMOOTHING_LINES) -> str:
     is_dense = (density >= _threshold(density)) & (own_chars > 0)
 
     article = _article_blocks(list(compress(lines, is_dense)), blocks) - surroundings
-    candidates = [(line, dense) for line, dense in zip(lines, is_dense) if line.block in article and not _is_link(line)]
-    anchors = [number for number, (line, dense) in enumerate(candidates) if dense or not _is_loose(line)]
-    return "\n".join(line.text for line, _ in candidates[anchors[0] : anchors[-1] + 1]) if anchors else ""
+    return "\n".join(_prose([(line, dense) for line, dense in zip(lines, is_dense) if line.block in article]))
 
 
 def _smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -91,7 +92,8 @@ def _surroundings(blocks: Sequence[Element]) -> set[Element]:
     """
     page, found, article_headers = blocks[0], set(), set()
     for block in blocks[1:]:
-        is_wrapper = block.has_lead and 2 * block.chars > page.chars and block.tag != "header"
+        holds_the_text = block.tag in ("article", "main") or (2 * block.chars > page.chars and block.tag != "header")
+        is_wrapper = block.has_lead and holds_the_text
         is_title = block.tag in HEADINGS and block.parent in article_headers
         if (block.parent in found and not is_title) or (block.is_marked and not is_wrapper):
             found.add(block)
@@ -104,11 +106,11 @@ def _article_blocks(dense_lines: Sequence[Line], blocks: Sequence[Element]) -> s
     """All blocks in the containers that hold the most dense text, and in their siblings of the same name."""
     weights: Counter[Element] = Counter()
     for line in dense_lines:
-        weights[line.block.article or line.block.container] += len(line.text) - line.link_chars
+        home = line.block.article or line.block.container
+        signs = (home.tag == "article") + (home.has_lead and home.tag not in _WHOLE_PAGE)
+        weights[home] += (len(line.text) - line.link_chars) * _WEIGHT_OF_A_SIGN**signs
     if not weights:
         return set()
-    declared = {home: weight for home, weight in weights.items() if home.tag == "article" and home.has_lead}
-    weights = declared or weights
     enough = _RIVAL_SHARE * max(weights.values())
     chosen = {home for home, weight in weights.items() if weight >= enough}
     kinds = {(home.parent, home.tag, home.names) for home in chosen if home.names or home.tag == "section"}
@@ -125,10 +127,14 @@ def _article_blocks(dense_lines: Sequence[Line], blocks: Sequence[Element]) -> s
     return chosen
 
 
-def _is_link(line: Line) -> bool:
-    return line.link_chars > _MAX_LINK_SHARE * len(line.text) and line.block.tag not in HEADINGS
+def _prose(lines: Sequence[tuple[Line, bool]]) -> Iterator[str]:
+    """The article's lines, given with whether each is dense, without its lists of links.
 
-
-def _is_loose(line: Line) -> bool:
-    """Whether a line lies directly in the page. If it is also sparse, it counts only between lines of the article."""
-    return line.block.tag in ("", "body")
+    A paragraph that is mostly a link, or a sparse line that lies loose in the page, counts only between other lines.
+    """
+    is_link = [line.link_chars > _MAX_LINK_SHARE * len(line.text) and line.block.tag not in HEADINGS for line, _ in lines]
+    sure = [n for n, (line, dense) in enumerate(lines) if not is_link[n] and (dense or line.block.tag not in _WHOLE_PAGE)]
+    for number in range(sure[0], sure[-1] + 1) if sure else ():
+        line, _ = lines[number]
+        if not is_link[number] or line.block.tag == "p":
+            yield line.text

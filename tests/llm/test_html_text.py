@@ -29,6 +29,8 @@ LAYOUTS = {
     "unnamed": f"""<div>{LINKS}</div><div>{prose(8, 12)} <a href="#">OK</a></div><div><div>{HEADING}{PARAGRAPHS}</div>
         <div><h3>Replies</h3><div><b>ann</b><p>{OTHER}</p></div><div><b>bob</b><p>{OTHER}</p></div></div></div>
         <div>{LINKS}<span>&copy; 2024</span></div>""",
+    "long replies": f'<div class="a1">{HEADING}{PARAGRAPHS}</div><div class="a2">{("<p>" + OTHER) * 10}</div>',
+    "linked": f"<div>{HEADING}{PARAGRAPHS.replace('Short.', '<a href=x>Short.</a>')}{LINKS}<p><a href=y>Next</a></div>",
     "table": f"<table><tr><td>{LINKS}<td>{HEADING}{PARAGRAPHS}<td>{prose(8, 9)}<tr><td><i>Contact</i></table>",
     "flat": f"<a href=/>Home</a> | <b>News</b><br>{LINKS}{HEADING}{PARAGRAPHS.replace('</p>', '')}{LINKS}<i>2024</i>",
     "sections": f"{LINKS}<div>{HEADING}" + "".join(f"<section><p>{text}</p></section>" for text in BODY) + "</div>",
