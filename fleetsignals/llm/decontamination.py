@@ -12,7 +12,9 @@ from fleetsignals.sources.workspace import materialize
 WINDOW_WORDS = 10
 
 
-def measure_contamination(index: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 2) -> DataFrame:
+def measure_contamination(
+    index: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 2
+) -> DataFrame:
     """Tell for each document of a stored ``build_index`` how much of the benchmark it holds.
 
     The result has ``doc_id``, ``n_words``, ``n_hit`` (words inside an exact occurrence of a window of an item),
@@ -44,7 +46,9 @@ def measure_contamination(index: DataFrame, benchmark: DataFrame, window: int =
     )
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 0) -> DataFrame:
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 0
+) -> DataFrame:
     """The documents, with all their columns, in which no window of the benchmark occurs within ``slop``.
 
     Documents without words stay. Null and repeated ids are settled by ``one_row_per_document``.

@@ -61,8 +61,8 @@ class EditDistances:
     def _banded(self, one: np.ndarray, rows: np.ndarray, other: np.ndarray, columns: np.ndarray) -> np.ndarray:
         """Slide a band down the diagonal of each pair's distance matrix, one column of all pairs per step.
 
-        Bit ``i`` stands for the row ``column - max_edits + i``. ``rises`` and ``falls`` mark where a cell is one more, or
-        one less, than the cell above (Hyyrö, "A bit-vector algorithm for computing Levenshtein and Damerau edit
+        Bit ``i`` stands for the row ``column - max_edits + i``. ``rises`` and ``falls`` mark where a cell is one more,
+        or one less, than the cell above (Hyyrö, "A bit-vector algorithm for computing Levenshtein and Damerau edit
         distances", 2003). The distance is summed along the diagonal that ends in the last cell, and a pair leaves as
         soon as that sum is too great.
         """

@@ -11,7 +11,9 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Elements that have no end tag, that show no prose, that hold other blocks, and that are blocks of text themselves.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _CONTAINERS = frozenset("article aside body center dialog div footer form header main menu nav section td".split())
 _TEXT_BLOCKS = HEADINGS | frozenset(
     "address blockquote caption dd details dl dt fieldset figcaption figure li ol p pre summary table th tr ul".split()
@@ -21,9 +23,10 @@ _BREAKS = _CONTAINERS | _TEXT_BLOCKS | {"br", "hr"}
 # Elements, and words in a class, id or role, by which a page marks what surrounds its article.
 _SURROUNDING_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _SURROUNDING_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies copyright footer header masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget""".split()
+    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright footer header masthead menu modal nav navbar navigation
+    newsletter notice pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe
+    widget""".split()
 )
 _LAYOUT_FLAG = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S+")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")

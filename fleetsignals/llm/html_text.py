@@ -1,8 +1,9 @@
 """Extracting the article from web pages by text-to-tag ratios.
 
 Prose has many characters for each tag, and menus and link lists have few (Weninger, Hsu and Han, "CETR: content
-extraction via tag ratios", 2010). The ratios of a page's lines are smoothed with a Gaussian, so that a short line counts
-with its neighbours, and clustered into dense and sparse. The dense regions point to the element that holds the article.
+extraction via tag ratios", 2010). The ratios of a page's lines are smoothed with a Gaussian, so that a short line
+counts with its neighbours, and clustered into dense and sparse. The dense regions point to the element that holds the
+article.
 """
 
 from __future__ import annotations
@@ -35,9 +36,9 @@ def extract_main_text(pages: DataFrame, smoothing: float = SMOOTHING_LINES) -> D
     Character references are decoded, white space within a block becomes one space, and blocks are joined by line breaks
     in page order. ``smoothing`` is the Gaussian's standard deviation in lines.
 
-    A page that is null, empty or without an article gives the empty text. Long and malformed pages are read whole. Every
-    row gives one row, also if it is repeated or its id or address is null. Of equally dense parts of a page all are kept.
-    Other columns are ignored, and an empty table gives an empty result.
+    A page that is null, empty or without an article gives the empty text. Long and malformed pages are read whole.
+    Every row gives one row, also if it is repeated or its id or address is null. Of equally dense parts of a page all
+    are kept. Other columns are ignored, and an empty table gives an empty result.
     """
     if smoothing <= 0:
         raise ValueError("smoothing must be positive")
@@ -116,7 +117,9 @@ def _article_blocks(dense_lines: Sequence[Line], blocks: Sequence[Element]) -> s
     kinds = {(home.parent, home.tag, home.names) for home in chosen if home.names or home.tag == "section"}
     # Where each paragraph has a container of its own, the article is the element around them.
     paragraphs = Counter(line.block.container for line in dense_lines)
-    chosen |= {home.parent for home in chosen if paragraphs[home] == 1 and not (home.has_lead or home.article or home.names)}
+    chosen |= {
+        home.parent for home in chosen if paragraphs[home] == 1 and not (home.has_lead or home.article or home.names)
+    }
     parents = {home.parent for home in chosen if home and not home.has_lead}
     for block in blocks[1:]:
         is_sibling = block.tag != "article" and (block.parent, block.tag, block.names) in kinds
@@ -132,8 +135,12 @@ def _prose(lines: Sequence[tuple[Line, bool]]) -> Iterator[str]:
 
     A paragraph that is mostly a link, or a sparse line that lies loose in the page, counts only between other lines.
     """
-    is_link = [line.link_chars > _MAX_LINK_SHARE * len(line.text) and line.block.tag not in HEADINGS for line, _ in lines]
-    sure = [n for n, (line, dense) in enumerate(lines) if not is_link[n] and (dense or line.block.tag not in _WHOLE_PAGE)]
+    is_link = [
+        line.link_chars > _MAX_LINK_SHARE * len(line.text) and line.block.tag not in HEADINGS for line, _ in lines
+    ]
+    sure = [
+        n for n, (line, dense) in enumerate(lines) if not is_link[n] and (dense or line.block.tag not in _WHOLE_PAGE)
+    ]
     for number in range(sure[0], sure[-1] + 1) if sure else ():
         line, _ = lines[number]
         if not is_link[number] or line.block.tag == "p":

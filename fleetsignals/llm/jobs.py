@@ -69,7 +69,9 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace personal data with surrogates, keyed by the setting ``spark.fleetsignals.surrogates.secret``."""
     key = spark.conf.get(SURROGATE_KEY_SETTING, None)
     if not key:
-        _log.warning("%s is not set: with the public trial key, guesses at the originals can be checked", SURROGATE_KEY_SETTING)
+        _log.warning(
+            "%s is not set: with the public trial key, guesses at the originals can be checked", SURROGATE_KEY_SETTING
+        )
     return pseudonymize(read_table(spark, data_dir, "documents"), (key or "public trial key").encode())
 
 

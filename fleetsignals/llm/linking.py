@@ -55,7 +55,7 @@ class Linker:
         """Split each group that fits one tile into its connected parts, and drop members that match nothing."""
         members = self._weighed(groups)
         fits = F.col("blocks") == 1
-        parts = self._links(members.where(fits).select(F.col("group").alias("tile"), "node", F.col("node").alias("known")))
+        parts = self._links(members.where(fits).select("group", "node", "node").toDF("tile", "node", "known"))
         return groups_around(parts.toDF("group", "node").union(members.where(~fits).select("group", "node")))
 
     def classes(self, groups: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ class Linker:
         return materialize(members.select("group", "node", "weight", self._blocks(F.col("all")).alias("blocks")))
 
     def _remaining_tiles(self, members: DataFrame) -> DataFrame:
-        """Tiles of two blocks each, in which every member outside its group's largest class meets every other member."""
+        """Tiles of two blocks, in which each member outside its group's largest class meets every other member."""
         classes = members.groupBy("group", "known").agg(F.sum("weight").alias("weight"))
         layouts = classes.groupBy("group").agg(
             F.max(F.struct("weight", "known"))["known"].alias("largest"),
@@ -111,7 +111,8 @@ class Linker:
                 yield _spanning_links(rows["tile"].to_numpy(), rows["known"].to_numpy(), matches)
 
         loaded = tiles.join(self.payloads, "node").select("tile", "known", "payload", "bytes")
-        return map_batches(loaded.repartition("tile").sortWithinPartitions("tile", "known"), link, "least long, other long")
+        in_tiles = loaded.repartition("tile").sortWithinPartitions("tile", "known")
+        return map_batches(in_tiles, link, "least long, other long")
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -131,8 +132,8 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 def _spanning_links(tiles: np.ndarray, known: np.ndarray, matches: PairTest) -> tuple[np.ndarray, np.ndarray]:
     """Link each known class to the least one in its tile that it is connected with.
 
-    Every row is held against the later rows of its tile, a growing number at a time, so that most pairs of a dense class
-    are already connected, and skipped, when their turn comes.
+    Every row is held against the later rows of its tile, a growing number at a time, so that most pairs of a dense
+    class are already connected, and skipped, when their turn comes.
     """
     opens_tile = run_starts(tiles)
     opens_class = opens_tile | run_starts(known)

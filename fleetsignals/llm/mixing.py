@@ -17,7 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetsignals.llm.documents import WORD, bind, one_row_per_document, side_table, text_or_empty
+from fleetsignals.functions.evaluation import bind
+from fleetsignals.llm.documents import WORD, one_row_per_document, side_table, text_or_empty
 from fleetsignals.sources.workspace import materialize
 
 # Mass is counted in whole fractions of a word, so that "certain" is an exact test.
@@ -29,8 +30,8 @@ class Mix:
     """What to draw: ``share`` of all words, divided among the sources by ``weights``.
 
     ``weights`` maps sources to weights, with 0 for all others, or is a sequence that is dealt out, repeating, to the
-    sources in code point order with null last. No source gives more than ``max_repeats`` times its words; what it cannot
-    give is shared among the others by weight. ``fan_in`` is the number of children of a node of the tree.
+    sources in code point order with null last. No source gives more than ``max_repeats`` times its words; what it
+    cannot give is shared among the others by weight. ``fan_in`` is the number of children of a node of the tree.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
@@ -77,7 +78,9 @@ def _plan(documents: DataFrame, mix: Mix) -> DataFrame:
     rounded_up = _round(rated, mix, largest_source).withColumn("extra", F.lit(1))
     copies = F.floor("rate") + F.coalesce("extra", F.lit(0))
     return rated.join(rounded_up, "doc_id", "left").select(
-        "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken")
+        "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (
+            copies * F.col("size")
+        ).alias("taken")
     )
 
 

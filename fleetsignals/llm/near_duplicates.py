@@ -3,8 +3,8 @@
 1. One hash function is applied to a document's shingles, and the ``k`` least values are its sketch (Broder, "On the
    resemblance and containment of documents", 1997). Documents with equal sets go on as one.
 2. Inverted lists of the retained values bring together the documents whose sketches overlap.
-3. The ``k`` least values of two sketches together are a sketch of the union. The share of them that is in both estimates
-   the similarity, and a clearly low estimate rules the pair out.
+3. The ``k`` least values of two sketches together are a sketch of the union. The share of them that is in both
+   estimates the similarity, and a clearly low estimate rules the pair out.
 4. The full sets decide. Only the texts of documents that got this far are read again.
 """
 
@@ -65,8 +65,8 @@ def find_near_duplicates(
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links lead to) and ``kept``.
 
-    Words are split at ASCII white space, with A to Z lower-cased. A text of fewer words than a shingle is one shingle. A
-    null text or one without words has none and is linked with nothing. Texts of any length are compared whole, by
+    Words are split at ASCII white space, with A to Z lower-cased. A text of fewer words than a shingle is one shingle.
+    A null text or one without words has none and is linked with nothing. Texts of any length are compared whole, by
     64-bit hashes of their shingles, and a pair exactly on the threshold is linked. Null and repeated ids are settled by
     ``one_row_per_document``, other columns are ignored, and an empty table gives an empty result.
     """
@@ -87,11 +87,15 @@ def _components(documents: DataFrame, similarity: Similarity, block_bytes: int)
     copies = side_table(equal.where(F.col("node") != F.col("original")).select("node", "original"))
 
     overlapping = _overlapping(worded.join(copies, "node", "left_anti"), similarity)
-    by_sketch = worded.select("node", F.col("sketch").alias("payload"), F.lit(8 * similarity.sketch_size).alias("bytes"))
+    by_sketch = worded.select(
+        "node", F.col("sketch").alias("payload"), F.lit(8 * similarity.sketch_size).alias("bytes")
+    )
     likely = materialize(Linker(by_sketch, partial(_SketchTest.of_column, similarity), block_bytes).narrow(overlapping))
 
     suspects = texts.join(side_table(likely.select("node").distinct()), "node", "left_semi")
-    by_text = materialize(suspects.select("node", F.col("text").alias("payload"), F.octet_length("text").alias("bytes")))
+    by_text = materialize(
+        suspects.select("node", F.col("text").alias("payload"), F.octet_length("text").alias("bytes"))
+    )
     classes = Linker(by_text, partial(_SetTest, similarity), block_bytes).classes(likely).toDF("original", "class_id")
 
     sets = sketches.join(copies, "node", "left").withColumn("original", F.coalesce("original", "node"))

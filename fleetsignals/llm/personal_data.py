@@ -11,14 +11,14 @@ FEMALE, MALE, FAMILY = "female_name", "male_name", "family_name"
 NAME_KINDS = (FEMALE, MALE, FAMILY)
 
 # Common given names and forms of address in English, French, German, Spanish, Russian and Greek.
-_FEMALE_NAMES = """Alice Amanda Ana Anna Barbara Camille Carmen Catherine Claire Claudia Elena Elizabeth Emily Emma Isabel
-    Isabelle Jane Jennifer Jessica Julia Julie Karen Laura Linda Lisa Lucía Margaret Maria María Marie Mary Monika Nathalie
-    Olivia Patricia Petra Sabine Sarah Sofía Sophie Susan Ursula Анна Елена Ирина Мария Наталья Ольга Татьяна Ελένη Μαρία
-    Σοφία""".split()
-_MALE_NAMES = """Andreas Andrew Antonio Bob Carlos Charles Daniel David Francisco François George Hans Jacques James Javier
-    Jean John José Joseph Juan Jürgen Klaus Luis Manuel Matthew Michael Michel Miguel Nicolas Paul Pedro Peter Philippe
-    Pierre Richard Robert Stefan Thomas William Wolfgang Александр Алексей Андрей Владимир Дмитрий Иван Сергей Γιώργος
-    Δημήτρης Νίκος""".split()
+_FEMALE_NAMES = """Alice Amanda Ana Anna Barbara Camille Carmen Catherine Claire Claudia Elena Elizabeth Emily Emma
+    Isabel Isabelle Jane Jennifer Jessica Julia Julie Karen Laura Linda Lisa Lucía Margaret Maria María Marie Mary
+    Monika Nathalie Olivia Patricia Petra Sabine Sarah Sofía Sophie Susan Ursula Анна Елена Ирина Мария Наталья Ольга
+    Татьяна Ελένη Μαρία Σοφία""".split()
+_MALE_NAMES = """Andreas Andrew Antonio Bob Carlos Charles Daniel David Francisco François George Hans Jacques James
+    Javier Jean John José Joseph Juan Jürgen Klaus Luis Manuel Matthew Michael Michel Miguel Nicolas Paul Pedro Peter
+    Philippe Pierre Richard Robert Stefan Thomas William Wolfgang Александр Алексей Андрей Владимир Дмитрий Иван
+    Сергей Γιώργος Δημήτρης Νίκος""".split()
 _FEMALE_TITLES = "Frau Madame Miss Mlle Mme Mrs Ms Señora Sra Srta Госпожа Κυρία".split()
 _MALE_TITLES = "Herr Herrn Monsieur Mr Señor Sir Sr Господин Κύριος".split()
 _OTHER_TITLES = "Dr Prof".split()

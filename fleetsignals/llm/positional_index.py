@@ -62,8 +62,8 @@ def find_phrases(
     """Find where any ``window`` consecutive words of an item (``item_id``, ``text``) occur in a document.
 
     An item of fewer words, but not none, is one window. A match is a stretch of the document that holds the window's
-    words in order, with at most ``slop`` other words among them, and contains no shorter such stretch. Each gives one row:
-    ``doc_id``, ``item_id`` as a string, ``item_start`` (where the window first occurs in the item), ``start`` and
+    words in order, with at most ``slop`` other words among them, and contains no shorter such stretch. Each gives one
+    row: ``doc_id``, ``item_id`` as a string, ``item_start`` (where the window first occurs in the item), ``start`` and
     ``end`` (exclusive) in words of the document, and ``gap``, the number of other words: 0 for the exact phrase.
 
     Items are broadcast in blocks of about ``block_bytes``, and the index is read once for each block.
@@ -170,8 +170,8 @@ class _Segment:
     def _intersect(self, terms: np.ndarray, slop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start from the list of each phrase's rarest term, and keep what the next rarest lists confirm.
 
-        A list confirms a position if, shifted by its term's place in the phrase, it comes within ``slop`` of it. Returns
-        the row of ``terms``, the place of the rarest term in it and that term's position.
+        A list confirms a position if, shifted by its term's place in the phrase, it comes within ``slop`` of it.
+        Returns the row of ``terms``, the place of the rarest term in it and that term's position.
         """
         rarest_first = np.argsort(self.list_lengths[terms], axis=1)
         rarest = np.take_along_axis(terms, rarest_first[:, :1], axis=1).ravel()
@@ -186,7 +186,7 @@ class _Segment:
         return row, rarest_first[row, 0], position
 
     def _tightest(self, terms: np.ndarray, anchor: np.ndarray, position: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ends of the shortest stretch near each anchor that holds its row of terms in order; -1 if there is none."""
+        """The ends of the shortest stretch near each anchor that holds its terms in order; -1 if there is none."""
         places = range(terms.shape[1])
         for place in reversed(places):
             position = np.where((place < anchor) & (position >= 0), self._next(terms[:, place], position, -1), position)

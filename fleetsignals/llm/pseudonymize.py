@@ -1,7 +1,7 @@
 """Replacing personal data with surrogates that keep a corpus natural and its references intact.
 
-Across the whole corpus, one entity always gets the same surrogate, two entities never share one, and no surrogate equals
-a real value that the corpus holds.
+Across the whole corpus, one entity always gets the same surrogate, two entities never share one, and no surrogate
+equals a real value that the corpus holds.
 """
 
 from __future__ import annotations
@@ -28,13 +28,14 @@ _RESULT = "doc_id long, text string, n_replaced long, spans array<struct<kind: s
 def pseudonymize(documents: DataFrame, key: bytes) -> DataFrame:
     """Per document: ``doc_id``, the ``text`` with surrogates, ``n_replaced``, and their ``spans`` in the new text.
 
-    E-mail and IP addresses, phone, card, account and social security numbers, and names are replaced. A surrogate has the
-    original's kind, script, layout and, for a name, gender. Check digits are valid. The same corpus and ``key`` give the
-    same result; keep the key secret. The shared folder is left with the real values, so guard it like the corpus.
+    E-mail and IP addresses, phone, card, account and social security numbers, and names are replaced. A surrogate has
+    the original's kind, script, layout and, for a name, gender. Check digits are valid. The same corpus and ``key``
+    give the same result; keep the key secret. The shared folder is left with the real values, so guard it like the
+    corpus.
 
-    Texts without personal data, empty and null ones included, come back as they are, and long ones are read whole. If two
-    entities draw the same surrogate, the lesser keeps it. Null and repeated ids are settled by ``one_row_per_document``,
-    other columns are ignored, and an empty table gives an empty result.
+    Texts without personal data, empty and null ones included, come back as they are, and long ones are read whole. If
+    two entities draw the same surrogate, the lesser keeps it. Null and repeated ids are settled by
+    ``one_row_per_document``, other columns are ignored, and an empty table gives an empty result.
     """
     if not key:
         raise ValueError("surrogates need a key")
@@ -92,7 +93,9 @@ def _rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         is_edited = chunk["edits"].is_valid()
         edited = chunk.filter(is_edited)
         results = list(map(_apply, as_strings(edited["text"]), edited["edits"].to_pylist()))
-        texts = pc.replace_with_mask(chunk["text"], is_edited, pa.array([text for text, _ in results], chunk["text"].type))
+        texts = pc.replace_with_mask(
+            chunk["text"], is_edited, pa.array([text for text, _ in results], chunk["text"].type)
+        )
         new_spans = (spans for _, spans in results)
         spans = [next(new_spans) if has_edits else [] for has_edits in is_edited.to_pylist()]
         yield chunk["doc_id"], texts, list(map(len, spans)), spans

@@ -33,9 +33,9 @@ _STEPS_PER_UNIT, _MAX_STRENGTH = 256, 100.0
 class Ranking:
     """How to learn and where to cut.
 
-    The model is fitted on at most ``max_pairs`` preferences, drawn by a hash of their ids, with the L2 penalty ``ridge``
-    on standardised features. ``drop_share`` is the quantile of the corpus below which documents are rejected. If it is
-    None, the quantile that agrees best with the labels is taken, to a thousandth.
+    The model is fitted on at most ``max_pairs`` preferences, drawn by a hash of their ids, with the L2 penalty
+    ``ridge`` on standardised features. ``drop_share`` is the quantile of the corpus below which documents are rejected.
+    If it is None, the quantile that agrees best with the labels is taken, to a thousandth.
     """
 
     max_pairs: int = 20_000

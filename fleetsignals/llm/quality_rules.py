@@ -1,7 +1,7 @@
 """Rule-based quality filtering, in DataFrame operations alone.
 
-Some rules look at one text. The main one looks across documents: a line that many documents of one host share, such as a
-menu or a notice, is removed, and a document of which little else remains is rejected.
+Some rules look at one text. The main one looks across documents: a line that many documents of one host share, such as
+a menu or a notice, is removed, and a document of which little else remains is rejected.
 """
 
 from __future__ import annotations
@@ -11,9 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetsignals.functions.evaluation import bind
 from fleetsignals.llm.documents import (
     WORD,
-    bind,
     one_row_per_document,
     side_table,
     text_or_empty,
@@ -50,13 +50,14 @@ class QualityRules:
 def apply_quality_rules(documents: DataFrame, rules: QualityRules = QualityRules(), host: str = "source") -> DataFrame:
     """Per document: its measures, the verdicts ``base_failed``, ``depleted`` and ``kept``, and the cleaned ``text``.
 
-    The measures are taken before cleaning: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word
-    that equal an earlier one) and ``n_repeat_words``. ``n_removed_lines`` and ``removed_chars`` say what was removed.
+    The measures are taken before cleaning: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a
+    word that equal an earlier one) and ``n_repeat_words``. ``n_removed_lines`` and ``removed_chars`` say what was
+    removed.
 
     Lines are compared without regard to case, spacing and the values of numbers. Documents with the same text count as
-    one, so that copies do not erase their original, and a count exactly on a limit passes. Documents with a null ``host``
-    share one host. A null text is an empty one, and fails; long texts are measured whole. Null and repeated ids are
-    settled by ``one_row_per_document``, other columns are ignored, and an empty table gives an empty result.
+    one, so that copies do not erase their original, and a count exactly on a limit passes. Documents with a null
+    ``host`` share one host. A null text is an empty one, and fails; long texts are measured whole. Null and repeated
+    ids are settled by ``one_row_per_document``, other columns are ignored, and an empty table gives an empty result.
     """
     texts = documents.select("doc_id", F.xxhash64(host).alias("host"), text_or_empty().alias("text"))
     texts = one_row_per_document(texts)
@@ -96,7 +97,9 @@ def _frequent_lines(texts: DataFrame, rules: QualityRules) -> DataFrame:
     repeated = counts.where(F.col("documents") > rules.min_line_documents)
     frequent = materialize(repeated.join(materialize(hosts), "host").where(F.col("documents") > limit))
     removed = lines.join(frequent, ["host", "line"], "left_semi")
-    return removed.groupBy("doc_id").agg(F.collect_list("line_no").alias("removed"), F.sum("chars").alias("removed_chars"))
+    return removed.groupBy("doc_id").agg(
+        F.collect_list("line_no").alias("removed"), F.sum("chars").alias("removed_chars")
+    )
 
 
 def _measured(texts: DataFrame, repeat_window: int) -> DataFrame:

@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetsignals.llm.documents import bind, one_row_per_document, text_or_empty
+from fleetsignals.functions.evaluation import bind
+from fleetsignals.llm.documents import one_row_per_document, text_or_empty
 from fleetsignals.sources.workspace import materialize
 
 
@@ -27,7 +28,9 @@ class Shape:
 
 # These shapes are always reported.
 KNOWN_SHAPES = (
-    Shape("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Shape(
+        "assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6
+    ),
     Shape("access", "AKIA[A-Z0-9]{16,}"),
     Shape("hex", "[0-9a-f]{24,}"),
 )
@@ -54,9 +57,9 @@ class Ownership:
 def find_secrets(documents: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
     """One row for each finding: ``doc_id``, ``kind``, ``start`` and ``end`` (in code points, the end exclusive).
 
-    ``secret_sha256`` names the value, ``n_owners`` and ``n_repositories`` count who holds it anywhere in the corpus, and
-    ``verdict`` is ``example`` (widely copied), ``placeholder`` (plainly made up) or ``live``. Matches of one kind are
-    leftmost and do not overlap; those of different kinds may.
+    ``secret_sha256`` names the value, ``n_owners`` and ``n_repositories`` count who holds it anywhere in the corpus,
+    and ``verdict`` is ``example`` (widely copied), ``placeholder`` (plainly made up) or ``live``. Matches of one kind
+    are leftmost and do not overlap; those of different kinds may.
 
     A null owner or repository counts as one unknown one. Null and empty texts hold nothing, and long ones are scanned
     whole. Null and repeated ids are settled by ``one_row_per_document``, other columns are ignored, and an empty table
@@ -70,7 +73,9 @@ def find_secrets(documents: DataFrame, ownership: Ownership = Ownership()) -> Da
         F.count_distinct("owner").alias("n_owners"), F.count_distinct("repository").alias("n_repositories")
     )
     owners, repositories = F.col("n_owners"), F.col("n_repositories")
-    is_example = (owners >= ownership.example_owners) | ((owners > 1) & (repositories >= ownership.example_repositories))
+    is_example = (owners >= ownership.example_owners) | (
+        (owners > 1) & (repositories >= ownership.example_repositories)
+    )
     verdict = F.when(is_example, "example").when(F.col("is_placeholder"), "placeholder").otherwise("live")
     return (
         candidates.join(materialize(counts), "secret_sha256")
@@ -145,5 +150,5 @@ def _matches(shape: Shape) -> Column:
 
 
 def _looks_random(token: Column) -> Column:
-    """Whether a token has a digit and changes between digits, small letters and capitals far more often than words do."""
+    """Whether a token has a digit and changes between digits, small letters and capitals more than words do."""
     return token.rlike("[0-9]") & (3 * F.regexp_count(token, F.lit("[0-9][0-9+/_-]*|[a-z]+|[A-Z]+")) >= F.length(token))

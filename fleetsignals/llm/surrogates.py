@@ -77,7 +77,9 @@ def written_like(original: str, kind: str, surrogate: str) -> str:
     if kind == "ipv4":
         return surrogate
     if kind in ("email", "ipv6"):
-        return "".join(new.upper() if old.isupper() else new for old, new in zip(original.ljust(len(surrogate)), surrogate))
+        return "".join(
+            new.upper() if old.isupper() else new for old, new in zip(original.ljust(len(surrogate)), surrogate)
+        )
     remaining = iter(surrogate.upper())
     return "".join(next(remaining) if char.isalnum() else char for char in original) + "".join(remaining)
 
@@ -124,7 +126,9 @@ def _peers(char: str) -> Sequence[str]:
         alphabet = _ALPHABETS[script]
         return alphabet.vowels if char in alphabet.vowels else alphabet.consonants
     nearby = map(chr, range(ord(char) // 128 * 128, ord(char) // 128 * 128 + 128))
-    return [peer for peer in nearby if unicodedata.category(peer) == unicodedata.category(char) and _script(peer) == script]
+    return [
+        peer for peer in nearby if unicodedata.category(peer) == unicodedata.category(char) and _script(peer) == script
+    ]
 
 
 def _script(char: str) -> str:

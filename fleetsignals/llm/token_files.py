@@ -2,8 +2,8 @@
 
 A token folder holds two Parquet tables, which Spark commits as it does any output:
 
-- ``vocabulary`` maps each ``rank`` to its ``token_id`` and ``count``. Rank 0 is the commonest token of the whole corpus,
-  so the 256 commonest take one byte each.
+- ``vocabulary`` maps each ``rank`` to its ``token_id`` and ``count``. Rank 0 is the commonest token of the whole
+  corpus, so the 256 commonest take one byte each.
 - ``shards`` has one row for each document, ascending by ``doc_id`` within and across its files. ``start`` is the number
   of ids before the document and ``n_tokens`` the number of its own. ``control`` and ``data`` are its ranks as
   ``stream_vbyte`` codes them.
@@ -43,9 +43,9 @@ def write_token_files(
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library. Only the machine that submits the job reads it.
 
-    Every row is written, so a document that a mix repeats is repeated. Rows without an id come last, and rows that share
-    one are ordered by a hash of their text. A null or empty text gives only the end id. Equally frequent tokens are ranked
-    by id. Other columns are ignored, and an empty table gives empty files.
+    Every row is written, so a document that a mix repeats is repeated. Rows without an id come last, and rows that
+    share one are ordered by a hash of their text. A null or empty text gives only the end id. Equally frequent tokens
+    are ranked by id. Other columns are ignored, and an empty table gives empty files.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
@@ -75,7 +75,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             controls = as_bytes(chunk["control"])
             ids = id_of_rank.take(stream_vbyte.decode(b"".join(controls), b"".join(as_bytes(chunk["data"]))))
             firsts = accumulate((GROUP * len(control) for control in controls), initial=0)
-            packed = [ids[first : first + count].tobytes() for first, count in zip(firsts, chunk["n_tokens"].to_pylist())]
+            packed = [
+                ids[first : first + count].tobytes() for first, count in zip(firsts, chunk["n_tokens"].to_pylist())
+            ]
             yield chunk["doc_id"], chunk["start"], chunk["n_tokens"], packed
 
     shards = spark.read.schema(_SHARDS).parquet(f"{folder}/shards")
@@ -83,7 +85,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _tokenized(ordered: DataFrame, definition: str, end_id: int) -> DataFrame:
-    """Blocks of consecutive documents: their compressed ids, how often each occurs, and their start within the shard."""
+    """Blocks of consecutive documents: their compressed ids, each id's count, and their start in the shard."""
     shared_definition = ordered.sparkSession.sparkContext.broadcast(definition)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:

@@ -19,7 +19,9 @@ CLASHING = """node group payload bytes count row line line_no length key value k
     copies score strength removed words chars shard edits original n_words""".split()
 
 
-def corpus(spark: SparkSession, texts: Mapping | Iterable, source: Callable[[int], str | None] = lambda _: "web") -> DataFrame:
+def corpus(
+    spark: SparkSession, texts: Mapping | Iterable, source: Callable[[int], str | None] = lambda _: "web"
+) -> DataFrame:
     """A table of documents from texts by id, or from pairs of id and text."""
     pairs = texts.items() if isinstance(texts, Mapping) else texts
     rows = [(doc_id, text, source(doc_id)) for doc_id, text in pairs]

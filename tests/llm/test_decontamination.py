@@ -24,7 +24,8 @@ def shortest_stretches(words: list[str], phrase: tuple[str, ...], slop: int):
     for gap in range(slop + 1):
         for start in range(len(words) - len(phrase) - gap + 1):
             stretch = words[start : start + len(phrase) + gap]
-            if holds_in_order(stretch, phrase) and not any(holds_in_order(s, phrase) for s in (stretch[1:], stretch[:-1])):
+            is_shortest = not any(holds_in_order(shorter, phrase) for shorter in (stretch[1:], stretch[:-1]))
+            if is_shortest and holds_in_order(stretch, phrase):
                 yield start, start + len(stretch), gap
 
 
@@ -70,7 +71,9 @@ def test_hits_ignore_case_and_punctuation_but_never_span_two_documents(spark):
     }
     index = build_index(corpus(spark, texts).coalesce(1))
     rows = by_id(measure_contamination(index, spark.createDataFrame(items, ITEMS)))
-    assert {doc_id: (row.n_words, row.n_hit, row.item_ids) for doc_id, row in rows.items()} == contamination(texts, items)
+    assert {
+        doc_id: (row.n_words, row.n_hit, row.item_ids) for doc_id, row in rows.items()
+    } == contamination(texts, items)
     assert rows[1].item_ids == ["10", "9"]
     assert (rows[4].contaminated, rows[4].n_near_matches) == (False, 2)
     assert not any(row.contaminated for row in measure_contamination(index, spark.createDataFrame([], ITEMS)).collect())

@@ -38,7 +38,8 @@ LAYOUTS = {
     "breaks": f"<nav>{LINKS}</nav><article>{'<br>'.join(ARTICLE)}</article>",
     "in a form": f"<form><div>{LINKS}</div><div>{HEADING}{PARAGRAPHS}</div></form>",
     "unseen": f"""<title>{OTHER}</title><style>p {{}}</style><article>{HEADING}<script>let a = "</p>{OTHER}"</script>
-        <!-- <p>{OTHER}</p> --><p hidden>{OTHER}<div style="display: none">{OTHER}</div><![odd]>{PARAGRAPHS}<a href="cut""",
+        <!-- <p>{OTHER}</p> --><p hidden>{OTHER}<div style="display: none">{OTHER}</div><![odd]>
+        {PARAGRAPHS}<a href="cut""",
 }
 
 
@@ -58,7 +59,11 @@ def test_a_page_without_an_article_gives_nothing(page):
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from("< > </ <! <![ & &# x <p> </p> <div> </div> <a> <h1> <li> <article> <nav> <svg> <br/>".split())))
+@given(
+    st.lists(
+        st.sampled_from("< > </ <! <![ & &# x <p> </p> <div> </div> <a> <h1> <li> <article> <nav> <svg> <br/>".split())
+    )
+)
 def test_any_soup_of_tags_gives_trimmed_lines(pieces):
     text = main_text("".join(pieces))
     assert not text or all(line and line == line.strip() for line in text.split("\n"))
@@ -79,7 +84,9 @@ def test_job_finds_what_the_sample_pages_declare_as_their_article(spark, sample_
     def declared(page):
         article = re.search("<article>(.*)</article>", page or "", re.DOTALL)
         blocks = re.split("</?(?:p|h1|br)>", article[1]) if article else []
-        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        return "\n".join(
+            filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks))
+        )
 
     expected = {page_id: declared(page) for page_id, page in stored(sample_dir, "pages", "page_id", "html").items()}
     assert {row.page_id: row.text for row in jobs.page_texts(spark, sample_dir).collect()} == expected

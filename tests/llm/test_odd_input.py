@@ -21,7 +21,18 @@ LONG_WORDS = 150_000
 PLAIN = prose(1, 40)
 # The address and the password at the end are made up for the test.
 LONG = prose(2, LONG_WORDS - 4) + " last words ann@example.org password=hunter2x"
-ROWS = [(None, PLAIN), (1, None), (2, ""), (3, " \n\t"), (4, PLAIN), (4, PLAIN), (5, PLAIN), (6, "a"), (6, "b"), (7, LONG)]
+ROWS = [
+    (None, PLAIN),
+    (1, None),
+    (2, ""),
+    (3, " \n\t"),
+    (4, PLAIN),
+    (4, PLAIN),
+    (5, PLAIN),
+    (6, "a"),
+    (6, "b"),
+    (7, LONG),
+]
 
 
 def contamination(documents):
@@ -30,7 +41,9 @@ def contamination(documents):
 
 
 def quality(documents):
-    labels = documents.sparkSession.createDataFrame([(4, 1), (7, 1), (2, 0), (None, 0), (5, None)], "doc_id long, label int")
+    labels = documents.sparkSession.createDataFrame(
+        [(4, 1), (7, 1), (2, 0), (None, 0), (5, None)], "doc_id long, label int"
+    )
     return classify_quality(documents, labels)
 
 
@@ -58,7 +71,9 @@ def odd(spark):
 
 @pytest.fixture
 def small_tables(spark, tmp_path):
-    labels = [(doc_id, quality) for doc_id, quality in [(4, 1), (5, 1), (7, 1), (1, 0), (2, 0), (3, 0), (6, 0), (9, None)]]
+    labels = [
+        (doc_id, quality) for doc_id, quality in [(4, 1), (5, 1), (7, 1), (1, 0), (2, 0), (3, 0), (6, 0), (9, None)]
+    ]
     spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     items = [(1, "Last words"), (None, None)]
     spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")

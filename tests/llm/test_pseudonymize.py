@@ -54,7 +54,13 @@ def test_a_surrogate_is_valid_and_written_like_its_original(kind, written):
 
 @pytest.mark.parametrize(
     "text",
-    ["Version 2.0.1 of 2024-01-15, 10:30:15", "1.2.3.4.5 or 300.1.1.1", "4046195599780837", "The Apache License", "Ana Ana"],
+    [
+        "Version 2.0.1 of 2024-01-15, 10:30:15",
+        "1.2.3.4.5 or 300.1.1.1",
+        "4046195599780837",
+        "The Apache License",
+        "Ana Ana",
+    ],
 )
 def test_ordinary_text_is_left_alone(text):
     assert found(text) == []

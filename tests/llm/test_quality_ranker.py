@@ -31,7 +31,9 @@ def test_job_predicts_held_out_labels_without_looking_at_them(spark, sample_dir,
         assert unseen.count(label) / len(unseen) >= (0.95 if label else 0.7)
 
     flipped = F.when(jobs.is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
-    jobs.read_table(spark, sample_dir, "labels").withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    jobs.read_table(spark, sample_dir, "labels").withColumn("quality", flipped).write.parquet(
+        f"{tmp_path}/labels.parquet"
+    )
     texts = jobs.read_table(spark, sample_dir, "documents").select("doc_id", "text")
     texts.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     assert by_id(jobs.quality_scores(spark, str(tmp_path))) == rows
@@ -39,7 +41,9 @@ def test_job_predicts_held_out_labels_without_looking_at_them(spark, sample_dir,
 
 def test_preferences_alone_give_an_order(spark):
     documents = corpus(spark, {doc_id: shouted(doc_id) for doc_id in range(100)})
-    pairs = [(better, worse) for better in range(0, 100, 2) for worse in range(better + 2, 100, 6)] + [(1, 999), (None, 1)]
+    pairs = [
+        (better, worse) for better in range(0, 100, 2) for worse in range(better + 2, 100, 6)
+    ] + [(1, 999), (None, 1)]
     weights = fit_strengths(documents, spark.createDataFrame(pairs, "winner long, loser long"), Ranking(max_pairs=300))
     unseen = [row for row in strengths(documents, weights).collect() if row.doc_id % 2]
     assert np.corrcoef(np.array(unseen).T)[0, 1] < -0.95

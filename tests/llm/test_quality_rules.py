@@ -31,7 +31,9 @@ def test_job_measures_every_text_and_keeps_most(spark, sample_dir):
 
 def test_measures_of_awkward_texts(spark):
     chance, nine = random.Random(1), prose(1, 9)
-    texts = ["".join(chance.choices(["a ", "b\n", "a\t", "𝄞#\r\n", " "], [9, 2, 4, 1, 1], k=size)) for size in range(90)]
+    texts = [
+        "".join(chance.choices(["a ", "b\n", "a\t", "𝄞#\r\n", " "], [9, 2, 4, 1, 1], k=size)) for size in range(90)
+    ]
     # 18 of 60 words are exactly on the limit, and 18 of 59 above it.
     texts += [f"{nine} {prose(2, between)} {nine}" for between in (42, 41)] + ["x " * 8, "x " * 9, "a\xa0b\v\fc"]
     rows = by_id(apply_quality_rules(corpus(spark, enumerate(texts))))
@@ -50,4 +52,6 @@ def test_a_hosts_frequent_lines_go_and_depleted_documents_are_rejected(spark):
     rows = by_id(apply_quality_rules(corpus(spark, texts, hosts.get), QualityRules(min_line_documents=3)))
     assert {doc_id for doc_id, row in rows.items() if row.text != texts[doc_id]} == {0, 1, 2, 3}
     assert (rows[0].text, rows[2].text, rows[2].n_removed_lines) == (prose(1, 40), f"\n{prose(3, 40)}", 1)
-    assert [(doc_id, row.depleted, row.base_failed) for doc_id, row in rows.items() if not row.kept] == [(3, True, False)]
+    assert [
+        (doc_id, row.depleted, row.base_failed) for doc_id, row in rows.items() if not row.kept
+    ] == [(3, True, False)]

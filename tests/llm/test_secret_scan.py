@@ -42,9 +42,25 @@ def test_job_finds_every_known_shape(spark, sample_dir):
 
 def test_positions_count_code_points_and_failing_matches_use_up_their_text(spark):
     chance = random.Random(1)
-    pieces = ["Token", "API_KEY", ":", " = '", "𝄞", " ", "\n", "abc", "0123456789ab", "AKIA", "QWERTYUI", "ſecret", "passwd="]
+    pieces = [
+        "Token",
+        "API_KEY",
+        ":",
+        " = '",
+        "𝄞",
+        " ",
+        "\n",
+        "abc",
+        "0123456789ab",
+        "AKIA",
+        "QWERTYUI",
+        "ſecret",
+        "passwd=",
+    ]
     texts = ["".join(chance.choices(pieces, k=60)) for _ in range(300)]
-    texts = dict(enumerate([*texts, "token:token: abcdefg", "secret=" + "0123456789ab" * 2, "x " + "token=abcdef " * 3000]))
+    texts = dict(
+        enumerate([*texts, "token:token: abcdefg", "secret=" + "0123456789ab" * 2, "x " + "token=abcdef " * 3000])
+    )
     documents = corpus(spark, texts)
     assert_known_shapes_are_found(by_id(summarise_secrets(documents, find_secrets(documents))), texts)
 
@@ -55,7 +71,9 @@ def test_ownership_tells_live_credentials_from_copied_examples(spark):
     rows += [(f"key {own}", "ann", f"repository {number}") for number in range(12)]
     rows += [(forked, ("ann", "bob")[number % 2], f"fork {number}") for number in range(10)]
     rows += [("password=changeme1 /docs/2024-01-15-how-to-rotate-keys-1 AbstractSingletonProxyFactory", "bob", None)]
-    documents = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], "doc_id long, text string, o string, r string")
+    documents = spark.createDataFrame(
+        [(n, *row) for n, row in enumerate(rows)], "doc_id long, text string, o string, r string"
+    )
 
     findings = find_secrets(documents, Ownership(owner="o", repository="r"))
     summary = findings.groupBy("kind", "n_owners", "n_repositories", "verdict").agg(F.min("doc_id"), F.count("*"))

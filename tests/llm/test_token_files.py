@@ -61,7 +61,9 @@ def test_layout_of_control_and_data_bytes():
 
 def test_job_reads_back_what_the_tokenizer_gives(spark, sample_dir):
     texts = dict(sorted(stored(sample_dir, "documents").items()))
-    encoded = Tokenizer.from_file(tokenizer_file()).encode_batch([t or "" for t in texts.values()], add_special_tokens=False)
+    encoded = Tokenizer.from_file(tokenizer_file()).encode_batch(
+        [t or "" for t in texts.values()], add_special_tokens=False
+    )
     ids = [np.array([*each.ids, 1], "<u4") for each in encoded]
     expected = zip(texts, accumulate(map(len, ids), initial=0), map(len, ids), map(zlib.crc32, ids))
     assert by_id(jobs.token_manifest(spark, sample_dir)) == {row[0]: row for row in expected}
