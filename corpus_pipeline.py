@@ -1,8 +1,8 @@
 """From raw documents to token files: filter by quality, deduplicate, decontaminate, mix and encode.
 
 A stage takes a session, the documents that the stage before it kept, and the folder of the input tables. All but the
-last return the columns that they were given, extra ones included, and an empty table passes through as one. Those stages
-leave out rows without a ``doc_id`` and treat rows that share one as one document.
+last return the columns that they were given, extra ones included, and an empty table passes through as one. Those
+stages leave out rows without a ``doc_id`` and treat rows that share one as one document.
 """
 
 from __future__ import annotations
