@@ -7,9 +7,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Doubles hold every whole number below this bound, so sums of whole numbers below it are exact.
-_EXACT_BELOW = float(2**53)
-_STEPS_PER_UNIT = 100.0
+# The order in which rows meet changes a mean or a deviation in about its fifteenth digit.
+_STEADY_DIGITS = 12
 
 
 def is_finite(value: Column | str) -> Column:
@@ -31,28 +30,16 @@ def magnitude(vector: Column) -> Column:
 def steady_stddev(value: Column) -> Column:
     """Aggregate: a sample standard deviation that is safe to compare with a threshold.
 
-    The last bit of ``stddev_samp`` depends on the order in which rows and partial results meet, which decides whether a
-    group lying exactly on a threshold passes it. Sensors report at most two decimals, so their values are summed as
-    whole hundredths, without any rounding. Groups that hold other values, or too many, fall back to ``stddev_samp``.
-    Equal values always give exactly 0.
+    The last bits of ``stddev_samp`` depend on the order in which rows and partial results meet, which would decide
+    whether a group lying exactly on a threshold passes it. Only twelve significant digits are kept, for groups of any
+    size and values of any precision.
     """
-    count, total, squares = _sums_in_steps(value)
-    variance = F.try_divide(count * squares - total * total, count * (count - 1) * _STEPS_PER_UNIT**2)
-    return (
-        F.when((count > 1) & (F.min(value) == F.max(value)), 0.0)
-        .when(count * squares < _EXACT_BELOW, F.sqrt(variance))
-        .otherwise(F.stddev_samp(value))
-    )
+    return _significant(F.stddev_samp(value))
 
 
 def steady_mean(value: Column) -> Column:
-    """Aggregate: a mean that, like ``steady_stddev``, does not depend on the order of sensor values."""
-    count, total, squares = _sums_in_steps(value)
-    return (
-        F.when(F.min(value) == F.max(value), F.min(value))
-        .when(squares < _EXACT_BELOW, F.try_divide(total, count * _STEPS_PER_UNIT))
-        .otherwise(F.try_divide(F.sum(value), count))
-    )
+    """Aggregate: a mean without the last bits, which depend on the order of the values."""
+    return _significant(F.avg(value))
 
 
 def shortest_text(value: Column) -> Column:
@@ -74,8 +61,7 @@ def shortest_text(value: Column) -> Column:
     return F.when(text.contains("E"), signed).otherwise(text)
 
 
-def _sums_in_steps(value: Column) -> tuple[Column, Column, Column]:
-    """Count, sum and sum of squares in hundredths; both sums are NaN if any value is finer than that."""
-    rounded = F.rint(value * _STEPS_PER_UNIT)
-    steps = F.when(rounded / _STEPS_PER_UNIT != value, math.nan).otherwise(rounded)
-    return F.count(value).cast("double"), F.sum(steps), F.sum(steps * steps)
+def _significant(value: Column) -> Column:
+    exponent = F.floor(F.log10(F.least(F.greatest(F.abs(value), F.lit(1e-290)), F.lit(1e308))))
+    scale = F.pow(10.0, _STEADY_DIGITS - 1 - exponent)
+    return F.rint(value * scale) / scale

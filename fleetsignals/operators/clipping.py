@@ -3,117 +3,56 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetsignals.schemas import BIGINT, DOUBLE, INT, struct
-from fleetsignals.session import ship_code_with_tasks
 from fleetsignals.sources.workspace import materialize
 
-MAX_VALUES_IN_TASK = 20_000
 
-_RESULT = struct(total=BIGINT, kept=BIGINT, passes=INT, mean=DOUBLE, stddev=DOUBLE)
-
-
-def clip_outliers(
-    rows: DataFrame,
-    key: str,
-    value: str,
-    deviations: float = 3.0,
-    max_values_in_task: int = MAX_VALUES_IN_TASK,
-) -> DataFrame:
+def clip_outliers(rows: DataFrame, key: str, value: str, deviations: float = 3.0) -> DataFrame:
     """Per key: ``total`` values, those ``kept``, the ``passes`` that removed any, ``mean`` and ``stddev``.
 
     Each pass removes the values more than ``deviations`` sample deviations from the mean, until one removes nothing.
     Keys are not null and values are finite.
 
-    Values are counted first, which leaves a sensor's few distinct values per key however many rows it has. Such a
-    histogram is clipped within one task. Keys with more than ``max_values_in_task`` distinct values are clipped by one
-    distributed aggregation per pass instead.
+    Values are counted first, which leaves a sensor's few distinct values per key however many rows it has. The kept
+    values always form an interval, so a key's state is its bounds and its last statistics. A pass is one aggregation
+    over the keys that are still shrinking, in which no key's values have to meet in one task.
     """
     if deviations < 1:
         raise ValueError("clipping at less than one deviation could remove every value")
     histogram = materialize(rows.groupBy(key, F.col(value).alias("value")).agg(F.count("*").alias("weight")))
-    large_keys = materialize(
-        histogram.groupBy(key)
-        .agg(F.count("*").alias("values"), F.sum("weight").alias("total"), _weighted_mean().alias("mean"))
-        .where(F.col("values") > max_values_in_task)
-    )
-    clipped = _clip_in_tasks(histogram.join(large_keys, key, "left_anti"), key, deviations)
-    if large_keys.isEmpty():
-        return clipped
-    return clipped.unionByName(_clip_by_aggregation(histogram, large_keys, key, deviations))
-
-
-def _weighted_mean() -> Column:
-    return F.sum(F.col("weight") * F.col("value")) / F.sum("weight")
-
-
-def _clip_in_tasks(histogram: DataFrame, key: str, deviations: float) -> DataFrame:
-    ship_code_with_tasks()
-
-    @F.pandas_udf(_RESULT)
-    def clip(values: pd.Series, weights: pd.Series) -> pd.DataFrame:
-        results = [_clip_histogram(*bins, deviations) for bins in zip(values, weights)]
-        return pd.DataFrame(results, columns=_RESULT.names)
-
-    bins = F.sort_array(F.collect_list(F.struct("value", "weight")))
-    per_key = histogram.groupBy(key).agg(bins.alias("bins"))
-    return per_key.select(key, clip("bins.value", "bins.weight").alias("result")).select(key, "result.*")
-
-
-def _clip_histogram(
-    values: np.ndarray, weights: np.ndarray, deviations: float
-) -> tuple[int, int, int, float, float | None]:
-    total, passes = weights.sum(), 0
-    while len(values) > 1:
-        kept = weights.sum()
-        mean = np.average(values, weights=weights)
-        stddev = np.sqrt(np.dot(weights, (values - mean) ** 2) / (kept - 1))
-        is_outlier = np.abs(values - mean) > deviations * stddev
-        if not is_outlier.any():
-            return total, kept, passes, mean, stddev
-        values = values[~is_outlier]
-        weights = weights[~is_outlier]
-        passes += 1
-    return total, weights[0], passes, values[0], 0.0 if weights[0] > 1 else None
-
-
-def _clip_by_aggregation(histogram: DataFrame, keys: DataFrame, key: str, deviations: float) -> DataFrame:
-    """Kept values always form an interval, so a key's state is its bounds and its last statistics."""
-    histogram = materialize(histogram.join(keys, key, "left_semi"))
 
     # Sums are taken around the previous mean, which keeps them from cancelling.
     weight = F.col("weight")
     offset = F.col("value") - F.col("mean")
     was_kept = F.col("value").between(F.col("low"), F.col("high"))
-    stays = was_kept & (F.abs(offset) <= deviations * F.coalesce("stddev", F.lit(0.0)))
+    stays = was_kept & (F.abs(offset) <= deviations * F.col("stddev"))
     kept = F.sum(weight)
+    mean = F.sum(weight * F.col("value")) / kept
     drift = F.sum(weight * offset)
     is_constant = F.min("value") == F.max("value")
     variance = F.try_divide(F.abs(F.sum(weight * offset * offset) - drift * drift / kept), kept - 1)
-    shrank = kept < F.max("kept")
     statistics = {
         "total": F.max("total"),
         "kept": kept,
-        "passes": F.max("passes") + shrank.cast("int"),
-        "mean": F.when(is_constant, F.min("value")).otherwise(_weighted_mean()),
+        "passes": F.max("passes") + 1,
+        "mean": F.when(is_constant, F.min("value")).otherwise(mean),
         "stddev": F.when(is_constant & (kept > 1), 0.0).otherwise(F.sqrt(variance)),
         "low": F.min("value"),
         "high": F.max("value"),
-        "shrank": shrank,
     }
-
-    def clip_once(state: DataFrame) -> DataFrame:
-        remaining = histogram.join(state, key).where(stays).groupBy(key)
-        return materialize(remaining.agg(*[column.alias(name) for name, column in statistics.items()]))
-
-    unbounded = {"low": F.lit(-math.inf), "high": F.lit(math.inf), "stddev": F.lit(math.inf)}
-    unclipped = clip_once(keys.withColumns({"kept": F.col("total"), "passes": F.lit(0), **unbounded}))
-    state = clip_once(unclipped)
-    while not state.where("shrank").isEmpty():
-        state = clip_once(state)
-    return state.select(key, *_RESULT.names)
+    farthest = F.greatest(F.col("high") - F.col("mean"), F.col("mean") - F.col("low"))
+    will_shrink = F.coalesce(farthest > deviations * F.col("stddev"), F.lit(False))
+
+    unbounded = {"passes": F.lit(-1), "low": F.lit(-math.inf), "high": F.lit(math.inf), "stddev": F.lit(math.inf)}
+    shrinking = histogram.groupBy(key).agg(kept.alias("total"), mean.alias("mean")).withColumns(unbounded)
+    finished = []
+    while not finished or not shrinking.isEmpty():
+        remaining = histogram.join(shrinking, key).where(stays).groupBy(key)
+        state = materialize(remaining.agg(*[column.alias(name) for name, column in statistics.items()]))
+        finished.append(state.where(~will_shrink).drop("low", "high"))
+        shrinking = state.where(will_shrink)
+    return reduce(DataFrame.union, finished)

@@ -37,7 +37,7 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame, name: str = "co
 
 
 def merge_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Join the trees of each pair of nodes within one task. ``root`` gives, before and after, each tree's least node."""
+    """Join the trees of each pair of nodes in one task. ``root`` gives, before and after, each tree's least node."""
     while not np.array_equal(one := root[left], other := root[right]):
         np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
         while not np.array_equal(root, root[root]):

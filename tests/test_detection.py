@@ -97,6 +97,14 @@ def test_a_deviation_on_the_threshold_is_exact_in_every_order(spark):
     assert set(map(tuple, statistics.collect())) == {(55.1, 15.0)}
 
 
+@pytest.mark.parametrize("middle", [49.4, 49.401])
+@pytest.mark.parametrize("pairs", [1, 20_000])
+def test_a_deviation_on_the_threshold_is_exact_at_any_size_and_precision(spark, middle, pairs):
+    loads = [middle, *[round(middle - 15, 3), round(middle + 15, 3)] * pairs]
+    telemetry = frame(spark, [reading(0, engine_load_pct=load) for load in loads])
+    assert window_statistics(telemetry).select("avg_load", "stddev_load").collect() == [(middle, 15.0)]
+
+
 def test_thresholds_are_parameters(spark):
     telemetry = frame(spark, [reading(0, 80), reading(5000, 50, accel=IMPACT)])
     rules = {
