@@ -80,7 +80,7 @@ def blind_spots(
 
 def with_context(signals: DataFrame, telemetry: DataFrame, reach: timedelta = timedelta(seconds=30)) -> DataFrame:
     """For each signal of a known vehicle, its speed within ``reach`` either way and its last known fix."""
-    timeline = Timeline().fitted_to(telemetry)
+    timeline = Timeline().as_configured(telemetry)
     probes = signals.select("record_id", "vehicle_id", F.col("signal_time").alias("ingest_time"))
     probes = materialize(probes.dropna(subset="vehicle_id"))
 

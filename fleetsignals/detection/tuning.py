@@ -172,7 +172,7 @@ def _windows_of_sizes(telemetry: DataFrame, sizes: Iterable[timedelta]) -> DataF
     statistics = []
     for span, span_sizes in sizes_by_span.items():
         rows = loads.withColumn("span", floor_time("ingest_time", span))
-        if len(span_sizes) > 1 and not Timeline(slice=span).fitted_to(loads).crowded:
+        if len(span_sizes) > 1 and not Timeline(slice=span).as_configured(loads).crowded:
             rows = rows.repartition("vehicle_id", "span")
         statistics.append(
             rows.withColumn("size", F.explode(F.lit(span_sizes)))

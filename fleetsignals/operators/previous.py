@@ -1,4 +1,4 @@
-"""Each row together with the row before it, on tables and on streams."""
+"""Each row together with the row before it."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetsignals.functions.times import at_most_apart, duration_text, floor_time, micros, shifted
-from fleetsignals.operators.grouping import aggregate_by_sorting
 from fleetsignals.operators.timeline import SLICE, Timeline
 
 PREV_TIME = "prev_time"
@@ -23,36 +22,16 @@ def with_previous(
 ) -> DataFrame:
     """Add ``prev_time`` and, for each ``new: source`` in ``columns``, that value of the preceding row.
 
-    With ``within``, a predecessor that is further back counts as none, and one shuffle does all the work. A stream
-    needs ``within`` and a watermark on the time column.
+    With ``within``, a predecessor that is further back counts as none, and one shuffle does all the work.
     """
     columns = {PREV_TIME: timeline.time, **columns}
-    if rows.isStreaming:
-        if within is None:
-            raise ValueError("a stream can look back only a bounded time; pass `within`")
-        paired = _pair_on_stream(rows, timeline, columns, within)
-    else:
-        paired = _pair_in_table(rows, timeline.fitted_to(rows), columns, within)
+    paired = _pair_in_table(rows, timeline.as_configured(rows), columns, within)
     if within is None:
         return paired
     is_near = at_most_apart(PREV_TIME, timeline.time, within)
     return paired.withColumns({name: F.when(is_near, F.col(name)) for name in columns})
 
 
-def closed_slices(stream: DataFrame, timeline: Timeline, lead_in: timedelta) -> DataFrame:
-    """One row per key and ``window`` that the watermark has passed, with its rows in order as the array ``rows``.
-
-    A window is a slice, which starts at ``SLICE``, and the ``lead_in`` before it. Streams have no ``lag``; holding a
-    slice in a windowed aggregation puts rows from different micro-batches in order, needs no Python, spreads a busy key
-    over many state partitions and drops its state by itself. The slice's length bounds both state and added delay.
-    """
-    payload = [name for name in stream.columns if name not in (*timeline.keys, *timeline.order)]
-    in_order = F.sort_array(F.collect_list(F.struct(*timeline.order, *payload))).alias("rows")
-    windowed = stream.withColumn("window", _overlapping_slices(timeline, lead_in))
-    held = aggregate_by_sorting(windowed, (*timeline.keys, "window"), [in_order])
-    return held.withColumn(SLICE, shifted("window.start", lead_in))
-
-
 def with_recent(rows: DataFrame, timeline: Timeline, within: timedelta, columns: Mapping[str, Column]) -> DataFrame:
     """Add ``columns``, window functions over a slice that need to look back at most ``within``.
 
@@ -92,17 +71,6 @@ def _overlapping_slices(timeline: Timeline, lead_in: timedelta) -> Column:
     return F.window(timeline.time, duration_text(lead_in + timeline.slice), duration_text(timeline.slice))
 
 
-def _pair_on_stream(stream: DataFrame, timeline: Timeline, columns: Mapping[str, str], within: timedelta) -> DataFrame:
-    predecessors = F.concat(F.array(F.lit(None)), F.slice("rows", 1, F.size("rows") - 1))
-    pairs = F.arrays_zip(F.col("rows").alias("own"), predecessors.alias("before"))
-    return (
-        closed_slices(stream, timeline, within)
-        .select(*timeline.cell, F.inline(pairs).alias("own", "before"))
-        .where(F.col("own")[timeline.time] >= F.col(SLICE))
-        .select(*timeline.keys, "own.*", *[F.col("before")[source].alias(name) for name, source in columns.items()])
-    )
-
-
 def _pair_in_table(
     rows: DataFrame, timeline: Timeline, columns: Mapping[str, str], within: timedelta | None
 ) -> DataFrame:

@@ -37,7 +37,7 @@ def as_of(
     Probes have the timeline's columns. ``inclusive`` also takes in the rows at exactly a probe's position. Only rows
     that share a slice with a probe are sorted; the others are summed up before the shuffle.
     """
-    timeline = timeline.fitted_to(rows)
+    timeline = timeline.as_configured(rows)
     cell = timeline.cell
     slice_start = timeline.slice_start().alias(SLICE)
     values = rows.select(*timeline.keys, *timeline.order, slice_start, *values_of(measures))

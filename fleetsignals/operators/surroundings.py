@@ -34,7 +34,7 @@ def around(
     that a probe's range is the end of one block, its own block and the start of the next. The probe is placed in each
     of the three and reads a running summary there. Rows are never copied.
     """
-    blocks = replace(timeline, slice=reach).fitted_to(rows)
+    blocks = replace(timeline, slice=reach).as_configured(rows)
     measures = {**before, **after}
     up_to = {f"{name}_up_to": measure for name, measure in measures.items()}
     from_on = {f"{name}_from_on": measure for name, measure in measures.items()}

@@ -19,20 +19,18 @@ from fleetsignals.session import task_slots
 from fleetsignals.sources.workspace import materialize
 
 SLICE = "_slice"
-# A slice of at most this many rows is never crowded.
+CROWDED_SETTING = "spark.fleetsignals.crowded"
+# Crowded rows are cut into parts of half this many rows on average.
 MAX_SLICE_ROWS = 1_000_000
 
-_SAMPLED_PER_FULL_SLICE = 100
-_MAX_PARTS_PER_SLOT = 20
-
 
 @dataclass(frozen=True)
 class Timeline:
     """Each key's rows, ordered by ``time`` and then ``tiebreak``. Null is a key like any other.
 
     Time splits a key's rows only if they are spread over it, which a clock that stands still or a flood of copies
-    breaks. The rows are then ``crowded``, and operators cut them by count instead, at the cost of a copy. Unless
-    ``crowded`` is given, operators find it out from a sample.
+    breaks. The rows are then ``crowded``, and operators cut them by count instead, at the cost of a copy. That is
+    the caller's choice, made here or for a whole session by setting ``spark.fleetsignals.crowded`` to true.
     """
 
     keys: tuple[str, ...] = ("vehicle_id",)
@@ -55,18 +53,15 @@ class Timeline:
         """Start of the slice that holds a row."""
         return floor_time(self.time, self.slice)
 
-    def fitted_to(self, rows: DataFrame) -> Timeline:
-        """This timeline with ``crowded`` settled: whether some slice of ``rows`` exceeds one core's fair share."""
+    def as_configured(self, rows: DataFrame) -> Timeline:
+        """This timeline with ``crowded``, unless it is given, taken from the settings of the session of ``rows``."""
         if self.crowded is not None:
             return self
-        fraction = min(1.0, _SAMPLED_PER_FULL_SLICE / MAX_SLICE_ROWS)
-        sizes = rows.sample(fraction, seed=0).groupBy(self.slice_start(), *self.keys).count()
-        largest, everything = ((size or 0) / fraction for size in sizes.agg(F.max("count"), F.sum("count")).first())
-        return replace(self, crowded=largest > max(MAX_SLICE_ROWS, everything / task_slots(rows.sparkSession)))
+        return replace(self, crowded=rows.sparkSession.conf.get(CROWDED_SETTING, "false").lower() == "true")
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Add ``SLICE``: the start of each row's slice, or for crowded rows a stand-in that rises from part to part."""
-        if not self.fitted_to(rows).crowded:
+        if not self.as_configured(rows).crowded:
             return rows.withColumn(SLICE, self.slice_start())
         return in_equal_parts(rows, (*self.keys, *self.order), SLICE).withColumn(SLICE, F.timestamp_seconds(SLICE))
 
@@ -87,6 +82,5 @@ class Timeline:
 
 def in_equal_parts(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add the number of each row's part, when ``rows`` are cut along ``order`` into parts of about equal size."""
-    slots = task_slots(rows.sparkSession)
-    parts = min(max(slots, math.ceil(2 * rows.count() / MAX_SLICE_ROWS)), _MAX_PARTS_PER_SLOT * slots)
+    parts = max(task_slots(rows.sparkSession), math.ceil(2 * rows.count() / MAX_SLICE_ROWS))
     return materialize(rows.repartitionByRange(parts, *order).withColumn(name, F.spark_partition_id()))
