@@ -1,41 +1,10 @@
-"""Dropping copies, also when one row has a flood of them."""
+"""Dropping the copies that a topic delivers again, also when one record has a flood of them."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from datetime import timedelta
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fleetsignals.functions.times import HOUR, duration_text
-from fleetsignals.schemas import LOG_POSITION
-
-
-def drop_redeliveries(records: DataFrame, horizon: timedelta = HOUR) -> DataFrame:
-    """Keep one of the identical copies of each record.
-
-    A stream remembers ids for ``horizon`` of ``ingest_time`` and takes anything older for a copy.
-    """
-    if not records.isStreaming:
-        return records.distinct()
-    thinned = thin_out_copies(records, ["record_id"])
-    return thinned.withWatermark("ingest_time", duration_text(horizon)).dropDuplicates(LOG_POSITION.names)
-
-
-def thin_out_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one row per value of the scalar columns ``keys`` in each Arrow batch.
-
-    A stream's ``dropDuplicates`` combines nothing before its shuffle, so without this step all copies of a row would go
-    to one task.
-    """
-    keys = list(keys)
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(batch.num_rows)])
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].to_numpy())
 
-    return stream.mapInArrow(thin_out, stream.schema)
+def drop_redeliveries(records: DataFrame) -> DataFrame:
+    """Keep one of the identical copies of each record of a table. Each task thins out its own copies first."""
+    return records.distinct()

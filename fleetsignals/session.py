@@ -45,6 +45,11 @@ def task_slots(spark: SparkSession) -> int:
     return cores if is_single_machine(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def max_batch_bytes(spark: SparkSession) -> int:
+    """How many bytes of files one micro-batch reads: ``spark.fleetsignals.maxBatchBytes``, or one split per task."""
+    return int(spark.conf.get("spark.fleetsignals.maxBatchBytes", None) or task_slots(spark) * 128 * 2**20)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` for the length of the block, and then restore what was set before."""

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetsignals import schemas
-from fleetsignals.session import task_slots
+from fleetsignals.session import max_batch_bytes
 from fleetsignals.sources.paths import SharedPath
 
 INPUT_SCHEMAS = {
@@ -21,8 +21,6 @@ INPUT_SCHEMAS = {
     "detector_settings": schemas.DETECTOR_SETTINGS,
 }
 
-_SMALL_BYTES_PER_TASK = 16 * 2**20
-
 
 def id_column(table: str) -> str:
     """The column that numbers a table's rows, and orders those that arrived at the same time."""
@@ -34,17 +32,9 @@ def read_input(spark: SparkSession, data_dir: str, table: str, fields: Sequence[
     return spark.read.schema(INPUT_SCHEMAS[table]).parquet(_path(data_dir, table)).select(_columns(table, fields))
 
 
-def follow_input(
-    spark: SparkSession,
-    data_dir: str,
-    table: str,
-    fields: Sequence[str] | None = None,
-    max_batch_bytes: int | None = None,
-) -> DataFrame:
-    """The same as a stream of the table's files, present and future."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[table])
-    if max_batch_bytes is not None:
-        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+def follow_input(spark: SparkSession, data_dir: str, table: str, fields: Sequence[str] | None = None) -> DataFrame:
+    """The same as a stream of the table's files, present and future. A backlog is read in steps, oldest file first."""
+    reader = spark.readStream.schema(INPUT_SCHEMAS[table]).option("maxBytesPerTrigger", max_batch_bytes(spark))
     path = _path(data_dir, table)
     if SharedPath(spark, path).is_file():
         # A file stream takes a folder or a pattern, so a single file is named by a pattern that only it matches.
@@ -57,18 +47,6 @@ def read_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "vehicle_telemetry")
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read an input table for costly work on each row."""
-    return spread_if_small(read_input(spark, data_dir, table), data_dir, table)
-
-
-def spread_if_small(rows: DataFrame, data_dir: str, table: str) -> DataFrame:
-    """Spread an input's rows over all cores if it has too few row groups to use them. A large one is not shuffled."""
-    slots = task_slots(rows.sparkSession)
-    is_small = SharedPath(rows.sparkSession, _path(data_dir, table)).size() < slots * _SMALL_BYTES_PER_TASK
-    return rows.repartition(slots, id_column(table)) if is_small else rows
-
-
 def _path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 

@@ -9,10 +9,13 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# These stores rename a folder by copying its files one by one, so a reader could see half of it.
+_COPYING_SCHEMES = frozenset("cos cosn gs oss s3 s3a s3n swift wasb wasbs".split())
+
 
 @dataclass(frozen=True)
 class SharedPath:
-    """A local, HDFS or object-store path, for folders and small notes; Spark reads and writes the data."""
+    """A path for folders and small notes; Spark reads and writes the data."""
 
     spark: SparkSession
     uri: str
@@ -61,6 +64,10 @@ class SharedPath:
         """Make a finished file or folder visible under a name that is still free."""
         system, source = self._resolve()
         _, destination = target._resolve()
+        if system.getUri().getScheme() in _COPYING_SCHEMES:
+            raise ValueError(
+                f"{target.uri} is in a store without atomic renames; keep work folders on one that has them"
+            )
         if system.exists(destination):
             raise FileExistsError(target.uri)
         system.mkdirs(destination.getParent())

@@ -7,15 +7,16 @@ see half a write. A table has one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from fleetsignals.functions.strict_json import MICROSECOND_FORMAT
+from fleetsignals.session import max_batch_bytes
 from fleetsignals.sources.paths import SharedPath
 
 _STREAM_LOG = "_spark_metadata"
@@ -39,10 +40,17 @@ class AppendTable:
         folder = self.path.make_folder() if batch is None else self.batch_folder(batch)
         return self.path.spark.read.schema(self.schema).parquet(folder.uri, recursiveFileLookup=True)
 
+    def read_batches(self, batches: Iterable[int | str]) -> DataFrame:
+        """The rows of the named batches."""
+        return _load(
+            self.path.spark, [self.batch_folder(batch).uri for batch in batches], self.schema, format="parquet"
+        )
+
     def read_stream(self) -> DataFrame:
-        """The stored rows and all later ones, as a stream."""
-        folder = self.path.make_folder()
-        return self.path.spark.readStream.schema(self.schema).parquet(folder.uri, recursiveFileLookup=True)
+        """The stored rows and all later ones, as a stream. A backlog is read in steps, oldest file first."""
+        spark = self.path.spark
+        reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", max_batch_bytes(spark))
+        return reader.parquet(self.path.make_folder().uri, recursiveFileLookup=True)
 
     def batch_folder(self, batch: int | str) -> SharedPath:
         """Where the files of a named batch lie."""
@@ -58,8 +66,6 @@ class AppendTable:
             raise ValueError(f"{self.path.uri} is the sink of a stream and takes no named batches")
         target = self.batch_folder(batch)
         if target.exists():
-            # Stateful operators upstream commit a repeated micro-batch only if it is computed in full.
-            rows.write.format("noop").mode("append").save()
             return
         draft = self.path.draft()
         rows.select(*self.schema.names).write.parquet(draft.uri)
@@ -122,10 +128,7 @@ class VersionedTable:
             for name, version in _Manifest.latest(self.path).holders.items()
             if partitions is None or name in partitions
         ]
-        if not folders:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
-            return self.path.spark.range(0).select(*nulls).limit(0)
-        return self.path.spark.read.load(folders, schema=self.schema, **self._options)
+        return _load(self.path.spark, folders, self.schema, **self._options)
 
     def partitions(self) -> list[str]:
         """Names of the stored partitions."""
@@ -200,6 +203,13 @@ def read_stored(path: SharedPath) -> DataFrame:
     return VersionedTable(path, StructType.fromJson(manifest.schema), file_format=manifest.file_format).read()
 
 
+def _load(spark: SparkSession, folders: list[str], schema: StructType, **options: str) -> DataFrame:
+    if not folders:
+        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+        return spark.range(0).select(*nulls).limit(0)
+    return spark.read.load(folders, schema=schema, **options)
+
+
 def _versions(table: SharedPath) -> list[int]:
     return [int(name.partition("-")[2]) for name in table.names() if name.startswith("version-")]
 

@@ -13,10 +13,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructField, StructType
 
 from fleetsignals.functions.strict_json import utf8_text
-from fleetsignals.functions.times import on_utc_day, utc_date
+from fleetsignals.functions.times import utc_date
 from fleetsignals.schemas import TIMESTAMP
 from fleetsignals.sources.paths import SharedPath
-from fleetsignals.sources.tables import AppendTable
+from fleetsignals.sources.tables import AppendTable, VersionedTable
+from fleetsignals.sources.workspace import workspace
 
 # Producer settings: wait for all replicas, never write a retried record twice, batch for 50 ms.
 PRODUCER_SETTINGS = {"acks": "all", "enable.idempotence": "true", "linger.ms": "50"}
@@ -40,7 +41,7 @@ class KafkaCluster:
     username_variable: str | None = None
     password_variable: str | None = None
     settings: Mapping[str, str] = field(default_factory=dict)
-    max_records_per_batch: int | None = None
+    max_records_per_batch: int | None = 10_000_000
 
     def __post_init__(self) -> None:
         if (self.username_variable is None) != (self.password_variable is None):
@@ -95,9 +96,9 @@ class KafkaTopic:
         rows = self._spark.read.format("kafka").options(**self.source_options()).load()
         return from_kafka_rows(rows, self._names, self.schema)
 
-    def read_stream(self) -> DataFrame:
-        """The records from the earliest on, as a stream."""
-        rows = self._spark.readStream.format("kafka").options(**self.source_options()).load()
+    def read_stream(self, start: str = "earliest") -> DataFrame:
+        """The records from the ``earliest`` or ``latest`` on, or from a checkpoint, as a stream."""
+        rows = self._spark.readStream.format("kafka").options(**self.source_options(start)).load()
         return from_kafka_rows(rows, self._names, self.schema)
 
     def sink(self, stream: DataFrame) -> DataStreamWriter:
@@ -114,15 +115,17 @@ class KafkaTopic:
         """Publish the records of ``rows``, each key's in arrival order.
 
         Kafka keeps order only within one producer, so a key cannot be split between tasks. Going day by day bounds what
-        the task of a busy key has to sort.
+        the task of a busy key has to sort. Records without a key have no order to keep, and are spread over all tasks.
         """
-        for (day,) in sorted(rows.select(utc_date("ingest_time")).distinct().collect()):
-            of_day = rows.where(on_utc_day("ingest_time", day))
-            self.append(encode(of_day.repartition(key).sortWithinPartitions(*_ARRIVAL_ORDER)), batch)
+        days = VersionedTable(workspace(self._spark, "days"), rows.schema, utc_date("ingest_time"))
+        days.replace(rows)
+        for day in days.partitions():
+            by_key = days.read([day]).repartition(key, F.when(key.isNull(), F.col("record_id")))
+            self.append(encode(by_key.sortWithinPartitions(*_ARRIVAL_ORDER)), batch)
 
-    def source_options(self) -> dict[str, str]:
+    def source_options(self, start: str = "earliest") -> dict[str, str]:
         """Options of Spark's Kafka source."""
-        reading = {"subscribe": ",".join(self._names), "startingOffsets": "earliest", "includeHeaders": "true"}
+        reading = {"subscribe": ",".join(self._names), "startingOffsets": start, "includeHeaders": "true"}
         if self._cluster.max_records_per_batch is not None:
             reading["maxOffsetsPerTrigger"] = str(self._cluster.max_records_per_batch)
         return {**self._cluster.options(), **reading}
@@ -137,11 +140,26 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
-def open_topic(name: str, schema: StructType, folder: SharedPath, kafka: KafkaCluster | None = None) -> Topic:
-    """The topic called ``name``: in ``kafka`` if that is given, else under ``folder``."""
-    if kafka is not None:
-        return KafkaTopic(folder.spark, kafka, [name], schema)
-    return FolderTopic(folder / name, schema)
+@dataclass(frozen=True)
+class Topics:
+    """Where one deployment's topics are: in ``kafka`` if that is given, else under ``folder``.
+
+    Topics are asked for by their standard names, and ``renamed`` maps those to the names that the deployment uses.
+    """
+
+    folder: SharedPath
+    kafka: KafkaCluster | None = None
+    renamed: Mapping[str, str] = field(default_factory=dict)
+
+    def name(self, standard: str) -> str:
+        """What a topic is called in this deployment."""
+        return self.renamed.get(standard, standard)
+
+    def open(self, standard: str, schema: StructType) -> Topic:
+        """The topic of this standard name."""
+        if self.kafka is not None:
+            return KafkaTopic(self.folder.spark, self.kafka, [self.name(standard)], schema)
+        return FolderTopic(self.folder / self.name(standard), schema)
 
 
 def record_key(vehicle_id: Column) -> Column:
@@ -179,6 +197,7 @@ def from_kafka_rows(rows: DataFrame, topics: Sequence[str], schema: StructType)
     place = (F.col("offset") * _MAX_TOPICS + topic_number) * _MAX_PARTITIONS + F.col("partition")
     content = {
         "topic": F.col("topic"),
+        "topic_partition": F.col("partition"),
         "record_key": F.col("key"),
         "record_value": F.col("value"),
         "body": utf8_text(F.col("value")),

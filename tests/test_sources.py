@@ -57,6 +57,13 @@ def test_partitions_are_replaced_upserted_and_emptied_one_by_one(spark, folder):
     assert [Path(version).exists() for version in table.superseded()] == [True] * 3
 
 
+def test_a_store_without_atomic_renames_is_refused(folder, monkeypatch):
+    system = SimpleNamespace(getUri=lambda: SimpleNamespace(getScheme=lambda: "s3a"))
+    monkeypatch.setattr(type(folder), "_resolve", lambda path: (system, path.uri))
+    with pytest.raises(ValueError, match="without atomic renames"):
+        folder.draft().publish_as(folder / "batch-0")
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
@@ -122,6 +129,8 @@ def test_kafka_options(spark, monkeypatch):
     assert (reading["subscribe"], reading["kafka.security.protocol"]) == ("crash_alerts,engine_alerts", "SASL_SSL")
     assert reading["kafka.sasl.jaas.config"].endswith(r'username="someone" password="with \"quotes\"";')
     assert (writing["topic"], writing["kafka.acks"], writing["kafka.linger.ms"]) == ("t", "all", "5")
+    assert (reading["startingOffsets"], both.source_options("latest")["startingOffsets"]) == ("earliest", "latest")
+    assert int(reading["maxOffsetsPerTrigger"]) > 0
     assert "quotes" not in repr(cluster)
     with pytest.raises(ValueError, match="only one topic"):
         both.sink_options()
