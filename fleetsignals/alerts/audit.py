@@ -1,4 +1,4 @@
-"""Checks on the alerts that were delivered: are they complete, prompt and well-formed?"""
+"""Checks on the alerts that were delivered: are they complete, prompt, well-formed and right?"""
 
 from __future__ import annotations
 
@@ -7,15 +7,21 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetsignals.alerts.feed import SEVERITIES, VERDICT, parse_alerts, verdict_text
+from fleetsignals.alerts.feed import SEVERITIES, VERDICT, parse_alerts, severity_level, verdict_columns, verdict_text
+from fleetsignals.detection.signals import CRASH, ENGINE
 from fleetsignals.functions import strict_json
 from fleetsignals.functions.times import MILLISECOND, SECOND, floor_time, micros, micros_between, utc_date
 from fleetsignals.operators.duplicates import drop_redeliveries
+from fleetsignals.operators.measures import greatest, least
 from fleetsignals.operators.ranks import exact_percentiles
+from fleetsignals.operators.surroundings import around
+from fleetsignals.operators.timeline import Timeline
 from fleetsignals.sources.workspace import materialize
 
 LATENCY_AIM = timedelta(seconds=10)
 LATENCY_PERCENTILES = {"p50_s": 50, "p95_s": 95, "p99_s": 99, "max_s": 100}
+REVIEW_TOLERANCE = timedelta(seconds=5)
+INSPECTION_PERIOD = timedelta(days=7)
 MATCH_KEY = ("kind", "vehicle_id", "match_time")
 
 
@@ -85,3 +91,34 @@ def conformance_by_day(alerts: DataFrame) -> DataFrame:
     counts = alerts.groupBy("ingest_date", "kind", outcome.alias("outcome")).agg(F.count("*").alias("alerts"))
     of_day = F.sum("alerts").over(Window.partitionBy("ingest_date", "kind"))
     return counts.withColumn("share", F.col("alerts") / of_day)
+
+
+def outcomes_by_severity(alerts: DataFrame, reviews: DataFrame, inspections: DataFrame) -> DataFrame:
+    """Per kind and level of severity: the ``alerts``, those that people ``checked``, and those that they ``upheld``.
+
+    A crash alert is checked by the latest review of a crash within seconds of it, and an engine alert by the first
+    inspection in the days after it.
+    """
+    timeline = Timeline(time="time", tiebreak=("finding_id",))
+    level = severity_level(verdict_columns()["severity"]).alias("level")
+    usable = alerts.select("record_id", "kind", "vehicle_id", F.col("alert_time").alias("time"), level).dropna()
+    probes = materialize(usable).withColumn("finding_id", F.lit(None).cast("bigint"))
+
+    def placed(findings: DataFrame, *time_id_and_outcome: str) -> DataFrame:
+        names = ["time", "finding_id", "is_real"]
+        return findings.withColumnsRenamed(dict(zip(time_id_and_outcome, names))).dropna(subset=names)
+
+    crashes, faults = (probes.where(F.col("kind") == kind.name) for kind in (CRASH, ENGINE))
+    latest = greatest(F.struct("reviewed_at", "finding_id", "is_real"))
+    earliest = least(F.struct("time", "finding_id", "is_real"))
+    reviews = placed(reviews, "occurred_at", "review_id", "confirmed")
+    inspections = placed(inspections, "inspected_at", "inspection_id", "fault_found")
+    reviewed = around(crashes, reviews, timeline, REVIEW_TOLERANCE, {"before": latest}, {"after": latest})
+    inspected = around(faults, inspections, timeline, INSPECTION_PERIOD, {}, {"after": earliest})
+    return (
+        inspected.select("kind", "level", "after.is_real")
+        .union(reviewed.select("kind", "level", F.greatest("before", "after")["is_real"]))
+        .groupBy("kind", "level")
+        .agg(F.count("*").alias("alerts"), F.count("is_real").alias("checked"), F.count_if("is_real").alias("upheld"))
+        .withColumn("upheld_rate", F.try_divide("upheld", "checked"))
+    )

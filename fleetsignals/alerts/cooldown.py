@@ -10,14 +10,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fleetsignals.alerts.feed import SEVERITIES, UNKNOWN, feed_of_records
 from fleetsignals.functions.times import micros, shifted
-from fleetsignals.operators.duplicates import drop_redeliveries
 from fleetsignals.operators.throttle import LAST_PASSED, with_last_passed
 from fleetsignals.operators.timeline import Timeline
 from fleetsignals.schemas import BIGINT, LOG_POSITION, STRING, struct
 from fleetsignals.sources.paths import SharedPath
 from fleetsignals.sources.tables import AppendTable, VersionedTable
+from fleetsignals.sources.workspace import cached
 from fleetsignals.streaming.clock import LATENESS
-from fleetsignals.streaming.pipeline import for_each_batch
+from fleetsignals.streaming.redeliveries import Redeliveries
 
 QUIET_TIME = timedelta(seconds=60)
 NOTIFY = "notify"
@@ -27,7 +27,7 @@ SUPPRESS = "suppress"
 ALERTS = struct(LOG_POSITION, kind=STRING, vehicle_id=STRING, severity=STRING)
 DECISIONS = struct(ALERTS, decision=STRING, covered_by=BIGINT)
 
-_QUIET_TIMES_PER_SLICE = 60
+_QUIET_TIMES_PER_SLICE = 15
 
 
 def decide(alerts: DataFrame, quiet_time: timedelta = QUIET_TIME) -> DataFrame:
@@ -39,10 +39,11 @@ def decide(alerts: DataFrame, quiet_time: timedelta = QUIET_TIME) -> DataFrame:
     rank = F.array_position(F.lit(list(SEVERITIES)), F.col("severity"))
     last_sent = F.col(LAST_PASSED)
     is_quiet_time = F.unix_micros("ingest_time") - last_sent["time"] < micros(quiet_time)
-    is_held_back = is_quiet_time & (F.col("vehicle_id") != UNKNOWN)
-    decision = F.when(is_held_back & (rank > last_sent["rank"]), ESCALATE).when(is_held_back, SUPPRESS)
+    decision = F.when(is_quiet_time & (rank > last_sent["rank"]), ESCALATE).when(is_quiet_time, SUPPRESS)
+    is_unknown = F.col("vehicle_id") == UNKNOWN
     return (
-        with_last_passed(alerts, timeline, rank, quiet_time)
+        with_last_passed(alerts.where(~is_unknown), timeline, rank, len(SEVERITIES), quiet_time)
+        .unionByName(alerts.where(is_unknown), allowMissingColumns=True)
         .withColumn("decision", decision.otherwise(NOTIFY))
         .withColumn("covered_by", F.when(F.col("decision") == SUPPRESS, last_sent["id"]))
         .drop(LAST_PASSED)
@@ -59,11 +60,17 @@ class Cooldown:
         self.decisions = AppendTable(folder / "decisions", DECISIONS)
         self.recent = VersionedTable(folder / "recently_sent", ALERTS)
         self._quiet_time = quiet_time
+        self._redeliveries = Redeliveries(folder)
 
     def sink(self, records: DataFrame) -> DataStreamWriter:
         """A writer that decides each readable record of the alert topics once, in arrival order."""
-        alerts = feed_of_records(drop_redeliveries(records)).where(~F.col("unparseable"))
-        return for_each_batch(alerts.select(*ALERTS.names), self.merge)
+
+        def decide_batch(batch: DataFrame, batch_id: int) -> None:
+            feed = feed_of_records(self._redeliveries.first_deliveries(batch, batch_id))
+            with cached(feed.where(~F.col("unparseable")).select(*ALERTS.names)) as alerts:
+                self.merge(alerts, batch_id)
+
+        return records.writeStream.foreachBatch(decide_batch)
 
     def merge(self, alerts: DataFrame, batch_id: int) -> None:
         """Decide one micro-batch of distinct alerts. Repeating a batch changes nothing."""

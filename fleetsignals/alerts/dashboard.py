@@ -6,57 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from fleetsignals.alerts.feed import SEVERITIES, UNKNOWN, feed_of_records
-from fleetsignals.functions.times import HOUR, duration_text, floor_time, utc_date
-from fleetsignals.operators.duplicates import thin_out_copies
-from fleetsignals.schemas import BIGINT, STRING, TIMESTAMP, struct
+from fleetsignals.alerts.feed import UNKNOWN, feed_of_records, severity_level
+from fleetsignals.functions.times import HOUR, floor_time, micros, utc_date
+from fleetsignals.schemas import BIGINT, LOG_POSITION, STRING, TIMESTAMP, struct
 from fleetsignals.sources.paths import SharedPath
-from fleetsignals.sources.tables import VersionedTable
-from fleetsignals.streaming.pipeline import for_each_batch
+from fleetsignals.sources.tables import AppendTable, VersionedTable
+from fleetsignals.sources.workspace import cached
+from fleetsignals.streaming.history import History, is_within, spans_of
 
 DASHBOARD_KEY = struct(hour_start=TIMESTAMP, kind=STRING, level=STRING)
 DASHBOARD = struct(DASHBOARD_KEY, alerts=BIGINT, vehicles=BIGINT, last_alert_at=TIMESTAMP)
-# How long after its end an hour still takes alerts.
-GRACE = HOUR
 
+_GRADED = struct(LOG_POSITION, kind=STRING, level=STRING, vehicle_id=STRING)
 
-def hourly_alert_counts(records: DataFrame) -> DataFrame:
-    """The dashboard's rows for a stream of alert records, to be written in update mode.
 
-    Streams have no distinct count. So each alert states two facts, "this record was seen" and "this vehicle was seen";
-    one deduplication keeps the first statement of each, and a plain count adds them up. No set of ids is ever held in
-    one row.
-    """
-    level = (
-        F.when(F.col("unparseable"), "UNPARSEABLE")
-        .when(F.col("severity").isin(*SEVERITIES), F.col("severity"))
-        .otherwise("OTHER")
-    )
-    about_vehicle = F.col("about_vehicle")
-    facts = (
-        feed_of_records(records)
-        .withColumn("about_vehicle", F.explode(F.lit([False, True])))
-        .where(~about_vehicle | (F.col("vehicle_id") != UNKNOWN))
-        .select(
-            floor_time("ingest_time", HOUR).alias("hour_start"),
-            "kind",
-            level.alias("level"),
-            F.when(~about_vehicle, F.col("record_id")).alias("record_id"),
-            F.when(about_vehicle, F.col("vehicle_id")).alias("vehicle_id"),
-            "ingest_time",
-        )
-    )
-    fact = [*DASHBOARD_KEY.names, "record_id", "vehicle_id"]
-    return (
-        thin_out_copies(facts, fact)
-        .withWatermark("hour_start", duration_text(HOUR + GRACE))
-        .dropDuplicates(fact)
-        .groupBy(*DASHBOARD_KEY.names)
-        .agg(
-            F.count("record_id").alias("alerts"),
-            F.count("vehicle_id").alias("vehicles"),
-            F.max("ingest_time").alias("last_alert_at"),
-        )
+def graded_alerts(records: DataFrame) -> DataFrame:
+    """Each alert record's position, ``kind``, ``vehicle_id`` and ``level``: its severity, OTHER or UNPARSEABLE."""
+    level = F.when(F.col("unparseable"), "UNPARSEABLE").otherwise(severity_level(F.col("severity")))
+    return feed_of_records(records).withColumn("level", level).select(*_GRADED.names)
+
+
+def hourly_alert_counts(graded: DataFrame) -> DataFrame:
+    """The dashboard's rows for a table of graded alerts, in which a record may be repeated."""
+    return graded.groupBy(floor_time("ingest_time", HOUR).alias("hour_start"), "kind", "level").agg(
+        F.count_distinct("record_id").alias("alerts"),
+        F.count_distinct(F.nullif("vehicle_id", F.lit(UNKNOWN))).alias("vehicles"),
+        F.max("ingest_time").alias("last_alert_at"),
     )
 
 
@@ -66,9 +41,16 @@ def dashboard_table(path: SharedPath) -> VersionedTable:
 
 
 def dashboard_stage(records: DataFrame, dashboard: VersionedTable) -> DataStreamWriter:
-    """Upsert the rows that each micro-batch changed. They hold totals, so a repeated batch is harmless."""
-
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        dashboard.upsert(changed, DASHBOARD_KEY.names)
-
-    return for_each_batch(hourly_alert_counts(records), upsert).outputMode("update")
+    """Count again the hours that each micro-batch touches, however old they are. A repeated batch is harmless."""
+    history = History(AppendTable(dashboard.path / "graded_alerts", _GRADED))
+    hour = micros(HOUR)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        if spans := spans_of(batch):
+            history.add(graded_alerts(batch), batch_id, spans)
+            hours = [(first // hour * hour, (last // hour + 1) * hour - 1) for first, last in spans]
+            graded = history.touching(hours).where(is_within(F.col("ingest_time"), hours))
+            with cached(hourly_alert_counts(graded)) as rows:
+                dashboard.upsert(rows, DASHBOARD_KEY.names)
+
+    return records.writeStream.foreachBatch(upsert)

@@ -72,6 +72,11 @@ def verdict_columns() -> dict[str, Column]:
     }
 
 
+def severity_level(severity: Column) -> Column:
+    """A severity that is one of ``SEVERITIES``, and OTHER for any other."""
+    return F.when(severity.isin(*SEVERITIES), severity).otherwise("OTHER")
+
+
 def feed_of_records(records: DataFrame) -> DataFrame:
     """One row of ``RECORD_FEED`` for each record of the alert topics."""
     is_readable = ~F.col("unparseable")

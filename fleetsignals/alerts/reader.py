@@ -10,7 +10,7 @@ from fleetsignals.detection.signals import CRASH, ENGINE
 from fleetsignals.schemas import ALERT_RECORDS, INT, KEY_AND_VALUE, struct
 from fleetsignals.sources.paths import SharedPath
 from fleetsignals.sources.tables import AppendTable
-from fleetsignals.sources.topics import FolderTopic, KafkaCluster, KafkaTopic
+from fleetsignals.sources.topics import KafkaTopic, Topics
 from fleetsignals.streaming.pipeline import Pipeline
 
 DELIVERED = struct(RECORD_FEED, reader_run=INT)
@@ -18,14 +18,20 @@ DELIVERED = struct(RECORD_FEED, reader_run=INT)
 _STAGE = "feed_reader"
 
 
-def read_alert_topics(topics: SharedPath, kafka: KafkaCluster | None = None) -> DataFrame:
-    """Both alert topics as one stream of records. In a folder, a record's time is when its file was written."""
+def read_alert_topics(topics: Topics, start: str = "latest") -> DataFrame:
+    """Both alert topics as one stream of records, under their standard names.
+
+    A new reader of Kafka starts at the ``latest`` or ``earliest`` record. In a folder, a record's time is when its file
+    was written.
+    """
     names = (CRASH.alert_table, ENGINE.alert_table)
-    if kafka is not None:
-        return KafkaTopic(topics.spark, kafka, names, ALERT_RECORDS).read_stream()
+    if topics.kafka is not None:
+        both = KafkaTopic(topics.folder.spark, topics.kafka, [topics.name(name) for name in names], ALERT_RECORDS)
+        standard = F.when(F.col("topic") == topics.name(names[0]), names[0]).otherwise(names[1])
+        return both.read_stream(start).withColumn("topic", standard)
     position = F.xxhash64("_metadata.file_path", "_metadata.row_index"), F.col("_metadata.file_modification_time")
     crash, engine = (
-        FolderTopic(topics / name, KEY_AND_VALUE).read_stream().select(*position, F.lit(name), "record_value")
+        topics.open(name, KEY_AND_VALUE).read_stream().select(*position, F.lit(name), "record_value")
         for name in names
     )
     return crash.union(engine).toDF(*ALERT_RECORDS.names)
@@ -43,7 +49,7 @@ class FeedReader:
     def join(self) -> None:
         """Skip the present backlog, unless this reader has joined before.
 
-        A micro-batch whose rows nobody reads moves the checkpoint to the end of any source, at no cost.
+        Kafka is asked for its latest offsets. In a folder, micro-batches that nobody reads move the checkpoint there.
         """
         if not self._runs.exists():
             skip = self._records.writeStream.foreachBatch(lambda batch, batch_id: None)

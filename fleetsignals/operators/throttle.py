@@ -1,137 +1,110 @@
 """Letting a row pass only if it comes a quiet time after the last one that passed, or outranks it.
 
-Each decision depends on the one before, so no window function can make it. Still no task walks through all of a key's
-rows. Which row passes first in a slice depends on earlier slices, but it is one of the few at the slice's start, and
-everything after follows from it. So there are three scans:
+Each decision depends on the one before, so no window function can make it. But a window function can tell which row
+would pass next if a given one did. Which row passes first in a slice depends on earlier slices, but it is one of the
+few at the slice's start, and everything after follows from it. So there are three steps, all in the JVM:
 
 1. in each slice, find for every possible first row the last row that would then pass;
 2. for each key, chain the slices through those few rows;
-3. in each slice, decide all rows, starting from the row that is now known to have passed before it.
+3. in each slice, follow the rows that pass, from the one that is now known to be first.
 """
 
 from __future__ import annotations
 
-from collections import deque
-from collections.abc import Callable, Iterator, Sequence
+import math
 from datetime import timedelta
-from functools import partial
-from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetsignals.functions.times import micros, shifted
+from fleetsignals.functions.evaluation import bind
+from fleetsignals.functions.times import micros
 from fleetsignals.operators.timeline import SLICE, Timeline
 from fleetsignals.schemas import BIGINT, struct
-from fleetsignals.session import ship_code_with_tasks
 
 LAST_PASSED = "last_passed"
 
+# A row's time in epoch microseconds, its id and its rank. Marks sort in the order of their rows.
+_MARK = struct(time=BIGINT, id=BIGINT, rank=BIGINT)
 
-class Mark(NamedTuple):
-    """A row's time in epoch microseconds, its id and its rank. Marks sort in the order of their rows."""
 
-    time: int
-    id: int
-    rank: int
+def with_last_passed(
+    rows: DataFrame, timeline: Timeline, rank: Column, max_rank: int, quiet_time: timedelta
+) -> DataFrame:
+    """Add the struct ``last_passed``: ``time``, ``id`` and ``rank`` of the key's last row that passed before this one.
 
-    def passes_after(self, last: Mark | None, quiet_micros: int) -> bool:
-        """Whether this row passes if ``last`` was the last to pass."""
-        return last is None or self.time - last.time >= quiet_micros or self.rank > last.rank
+    Ranks go from 0 to ``max_rank``. The timeline's one tie-break is a whole number, and its slices should be many times
+    ``quiet_time``.
+    """
+    (row_id,) = timeline.tiebreak
+    mark = F.struct(F.unix_micros(timeline.time), row_id, rank).cast(_MARK)
+    marked = rows.withColumns({"_key": F.struct(*timeline.keys), SLICE: timeline.slice_start(), "_mark": mark})
+    quiet = micros(quiet_time)
+    most_passes = math.ceil(timeline.slice / quiet_time) * (max_rank + 1)
 
+    slices = _linked_slices(marked, max_rank, quiet)
+    entered = slices.join(_passed_before_slices(slices, most_passes, quiet), ["_key", SLICE])
+    first = _first_to_pass(F.col("rows"), F.col("before"), quiet)
+    marks = F.array_prepend(_passes_from(first, most_passes)["mark"], F.col("before"))
+    passed = entered.select(
+        "_key", SLICE, F.explode(F.array_compact(marks)).alias("_mark"), F.lit(True).alias("_passes")
+    )
 
-_MARK = struct(**dict.fromkeys(Mark._fields, BIGINT))
+    so_far = Window.partitionBy("_key", SLICE).orderBy("_mark", F.asc_nulls_first("_passes"))
+    last_passed = F.max(F.when(F.col("_passes"), F.col("_mark"))).over(so_far)
+    mixed = marked.unionByName(passed, allowMissingColumns=True).withColumn(LAST_PASSED, last_passed)
+    return mixed.where(F.isnull("_passes")).select(*rows.columns, LAST_PASSED)
 
 
-def with_last_passed(rows: DataFrame, timeline: Timeline, rank: Column, quiet_time: timedelta) -> DataFrame:
-    """Add the struct ``last_passed``: the ``Mark`` of the last row of the key that passed before this one.
+def _linked_slices(marked: DataFrame, max_rank: int, quiet: int) -> DataFrame:
+    """Each slice's ``rows`` in order: a ``mark``, and the index of the row that would pass ``next``."""
+    in_slice = Window.partitionBy("_key", SLICE)
+    until_quiet_ends = in_slice.orderBy("_mark.time").rangeBetween(Window.unboundedPreceding, quiet - 1)
+    later = in_slice.orderBy(F.desc("_mark")).rowsBetween(Window.unboundedPreceding, -1)
+    rank = F.col("_mark.rank")
+    first_above = F.array(*[F.min(F.when(rank > level, F.col("index"))).over(later) for level in range(max_rank + 1)])
+    following = F.least(F.count("*").over(until_quiet_ends).cast("int"), first_above[rank.cast("int")])
+    return (
+        marked.select("_key", SLICE, "_mark", (F.row_number().over(in_slice.orderBy("_mark")) - 1).alias("index"))
+        .withColumn("row", F.struct(F.col("_mark").alias("mark"), following.alias("next")))
+        .groupBy("_key", SLICE)
+        .agg(F.sort_array(F.collect_list("row")).alias("rows"))
+    )
 
-    The timeline's one tie-break is a whole number, and its slices should be many times ``quiet_time``.
-    """
-    (row_id,) = timeline.tiebreak
-    quiet_micros = micros(quiet_time)
-    mark = F.struct(F.unix_micros(timeline.time), row_id, rank).cast(_MARK)
-    marked = rows.withColumns({SLICE: timeline.slice_start(), "_mark": mark})
-    cell = timeline.cell
-    forwards = F.asc("_mark")
-    backwards = F.desc("_mark")
-
-    # Once a row has come a quiet time after the slice's start, some row has passed, so no later one is first.
-    time_before = F.lead(timeline.time).over(Window.partitionBy(*cell).orderBy(backwards))
-    may_be_first = F.coalesce(time_before < shifted(SLICE, quiet_time), F.lit(True))
-    candidates = marked.repartition(*cell).select(*cell, "_mark", may_be_first.alias("_may_be_first"))
-    exits = _scan(candidates, cell, backwards, partial(_Exits, quiet_micros), ["_mark"], "_exit")
-
-    entries = exits.where("_may_be_first").repartition(*timeline.keys)
-    chained = _scan(entries, timeline.keys, forwards, partial(_Gate, quiet_micros), ["_mark", "_exit"], "_before")
-    is_from_earlier_slice = F.col("_before.time") < F.unix_micros(SLICE)
-    lead_ins = chained.where(is_from_earlier_slice).select(*cell, F.col("_before").alias("_mark"))
-
-    led = marked.unionByName(lead_ins.distinct(), allowMissingColumns=True).repartition(*cell)
-    decided = _scan(led, cell, forwards, partial(_Gate, quiet_micros), ["_mark"], LAST_PASSED)
-    return decided.where(F.isnotnull(timeline.time)).select(*rows.columns, LAST_PASSED)
-
-
-class _Exits:
-    """Fed a slice from its end backwards, tells for each row which row passes last if this one passes."""
-
-    def __init__(self, quiet_micros: int) -> None:
-        self._quiet_micros = quiet_micros
-        self._within_quiet_time: deque[tuple[Mark, Mark]] = deque()
-        self._first_beyond: list[tuple[Mark, Mark]] = []
-        self._first_of_rank: dict[int, tuple[Mark, Mark]] = {}
-
-    def __call__(self, mark: Mark) -> Mark:
-        while self._within_quiet_time and self._within_quiet_time[0][0].time - mark.time >= self._quiet_micros:
-            self._first_beyond = [self._within_quiet_time.popleft()]
-        outranking = [later for rank, later in self._first_of_rank.items() if rank > mark.rank]
-        _, last = min(self._first_beyond + outranking, default=(None, mark))
-        self._within_quiet_time.append((mark, last))
-        self._first_of_rank[mark.rank] = (mark, last)
-        return last
-
-
-class _Gate:
-    """Fed rows in order, tells for each the last that passed. A row with an exit skips ahead to that."""
-
-    def __init__(self, quiet_micros: int) -> None:
-        self._quiet_micros = quiet_micros
-        self._last: Mark | None = None
-
-    def __call__(self, mark: Mark, exit_mark: Mark | None = None) -> Mark | None:
-        before = self._last
-        if (before is None or mark > before) and mark.passes_after(before, self._quiet_micros):
-            self._last = exit_mark or mark
-        return before
-
-
-def _scan(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Column,
-    new_step: Callable[[], Callable[..., Mark | None]],
-    inputs: Sequence[str],
-    output: str,
-) -> DataFrame:
-    """Feed each group's marks in order to a step of its own; ``rows`` is partitioned by ``group``.
 
-    Spark sorts, and Python sees one Arrow batch at a time, so a group need not fit in memory.
-    """
-    ship_code_with_tasks()
-
-    def marks(column: pa.StructArray) -> Iterator[Mark]:
-        return map(Mark, *(field.to_numpy().tolist() for field in column.flatten()))
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_group = step = None
-        for batch in batches:
-            results = []
-            groups = zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.select(group).columns))
-            for row_group, *arguments in zip(groups, *map(marks, batch.select(inputs).columns)):
-                if row_group != current_group:
-                    current_group, step = row_group, new_step()
-                results.append(step(*arguments))
-            yield batch.append_column(output, pa.array(results, pa.struct(dict.fromkeys(Mark._fields, pa.int64()))))
-
-    return rows.sortWithinPartitions(*group, order).mapInArrow(scan, struct(rows.schema, **{output: _MARK}))
+def _passed_before_slices(slices: DataFrame, most_passes: int, quiet: int) -> DataFrame:
+    """For each slice, the mark of the last row that passed ``before`` it."""
+
+    def may_be_first(row: Column, index: Column) -> Column:
+        """Once a row has come a quiet time after the slice's start, some row has passed."""
+        return (index == 0) | (F.get("rows", index - 1)["mark"]["time"] < F.unix_micros(SLICE) + quiet)
+
+    def with_exit(row: Column) -> Column:
+        return row.withField("exit", F.element_at(_passes_from(row, most_passes), -1)["mark"])
+
+    def go_through(lasts: Column, entries: Column) -> Column:
+        last = F.element_at(lasts, -1)
+        return F.array_append(lasts, F.coalesce(_first_to_pass(entries, last, quiet)["exit"], last))
+
+    summary = F.struct(SLICE, F.transform(F.filter("rows", may_be_first), with_exit).alias("entries"))
+    keys = slices.groupBy("_key").agg(F.sort_array(F.collect_list(summary)).alias("slices"))
+    lasts = F.aggregate("slices.entries", F.array(F.lit(None).cast(_MARK)), go_through)
+    chained = F.arrays_zip(F.col("slices")[SLICE].alias(SLICE), F.slice(lasts, 1, F.size("slices")).alias("before"))
+    return keys.select("_key", F.inline(chained))
+
+
+def _first_to_pass(rows: Column, last: Column, quiet: int) -> Column:
+    def passes(row: Column) -> Column:
+        return last.isNull() | (row["mark"]["time"] - last["time"] >= quiet) | (row["mark"]["rank"] > last["rank"])
+
+    return F.get(F.filter(rows, passes), 0)
+
+
+def _passes_from(first: Column, most_passes: int) -> Column:
+    """The elements of ``rows`` that pass if ``first`` does, starting with that one."""
+
+    def follow(passed: Column, _: Column) -> Column:
+        following = F.get("rows", F.element_at(passed, -1)["next"])
+        return bind(following, lambda row: F.when(row.isNull(), passed).otherwise(F.array_append(passed, row)))
+
+    return F.aggregate(F.slice("rows", 2, most_passes), F.array(F.when(first.isNotNull(), first)), follow)

@@ -141,6 +141,11 @@ def test_dashboard_shows_an_open_hour_and_counts_a_redelivery_once(spark, folder
         pipeline.drain()
         assert [(row.alerts, row.vehicles) for row in dashboard.read().collect()] == [counts]
 
+    for batch, records in enumerate([[alert(9**10)], [alert(4), alert(2)]], len(steps)):
+        topic.append(frame(spark, records, ALERT_RECORDS), batch)
+        pipeline.drain()
+    assert [row.alerts for row in dashboard.read().orderBy("hour_start").collect()] == [4, 1]
+
 
 def test_reconcile(spark, data_dir):
     def in_millis(time):
@@ -213,3 +218,34 @@ def test_conformance(spark, data_dir):
         for outcome, count in Counter(map(conformance_of, rows)).items()
     ]
     assert_same_rows(alerts.verdict_conformance(spark, data_dir), expected)
+
+
+def test_outcomes_by_severity(spark, data_dir):
+    reviews, inspections = (
+        grouped([row for row in read_rows(data_dir, table) if None not in row.values()], lambda row: row["vehicle_id"])
+        for table in ("crash_reviews", "engine_inspections")
+    )
+
+    def finding(row):
+        vehicle, time = row["vehicle_id"], row["alert_time"]
+        if row["kind"] == "CRASH":
+            near = [r for r in reviews.get(vehicle, []) if abs(r["occurred_at"] - time) <= timedelta(seconds=5)]
+            return max(near, key=lambda r: (r["reviewed_at"], r["review_id"]), default={}).get("confirmed")
+        after = [
+            r for r in inspections.get(vehicle, []) if timedelta(0) <= r["inspected_at"] - time <= timedelta(days=7)
+        ]
+        return min(after, key=lambda r: (r["inspected_at"], r["inspection_id"]), default={}).get("fault_found")
+
+    def key(row):
+        return row["kind"], row["severity"] if row["severity"] in LEVELS else "OTHER"
+
+    feed = brute_force.distinct_feed(data_dir)
+    usable = [row for row in feed if isinstance(row["value"].get("vehicle_id"), str) and row["alert_time"]]
+    expected = []
+    for (kind, level), rows in grouped(usable, key).items():
+        found = [outcome for outcome in map(finding, rows) if outcome is not None]
+        counts = {"alerts": len(rows), "checked": len(found), "upheld": sum(found)}
+        expected.append(
+            {"kind": kind, "level": level, **counts, "upheld_rate": sum(found) / len(found) if found else None}
+        )
+    assert_same_rows(alerts.verdict_outcomes(spark, data_dir), expected)

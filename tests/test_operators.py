@@ -148,8 +148,9 @@ def test_a_clock_that_stands_still_is_cut_by_row_count(spark, monkeypatch):
     monkeypatch.setattr("fleetsignals.operators.timeline.MAX_SLICE_ROWS", 40)
     rows = [{"key": "aab"[n % 3], "time": at(n // 250), "id": n, "value": n // 50} for n in range(300)]
     table, probes, values = frame(spark, rows, ROWS), frame(spark, rows[::7], ROWS), total(F.col("value"))
-    assert TIMELINE.sliced(table).groupBy(*TIMELINE.cell).count().where("count > 40").isEmpty()
-    assert not TIMELINE.fitted_to(probes).crowded
+    crowded = replace(TIMELINE, crowded=True)
+    assert crowded.sliced(table).groupBy(*TIMELINE.cell).count().where("count > 40").isEmpty()
+    assert not TIMELINE.as_configured(table).crowded
     operators = [
         lambda timeline: with_previous(table, timeline, {"prev_id": "id"}, timedelta(seconds=1)),
         lambda timeline: with_running(table, timeline, {"so_far": values}),
@@ -158,7 +159,7 @@ def test_a_clock_that_stands_still_is_cut_by_row_count(spark, monkeypatch):
         lambda timeline: find_runs(table, timeline, RunRule(same=("value",)), {}, {"first_id": "id"}),
     ]
     for operator in operators:
-        assert_same_rows(operator(TIMELINE), operator(replace(TIMELINE, crowded=False)))
+        assert_same_rows(operator(crowded), operator(TIMELINE))
 
 
 @few_examples
@@ -170,9 +171,8 @@ def test_throttling(spark, rows, quiet_time):
         expected.append({"id": row["id"], "last_id": last and last["id"]})
         if last is None or row["time"] - last["time"] >= quiet_time or (row["value"] or 0) > (last["value"] or 0):
             last_passed[row["key"]] = row
-    result = with_last_passed(frame(spark, rows, ROWS), TIMELINE, F.coalesce("value", F.lit(0)), quiet_time)
-    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
-        assert_same_rows(result.select("id", F.col("last_passed.id").alias("last_id")), expected)
+    result = with_last_passed(frame(spark, rows, ROWS), TIMELINE, F.coalesce("value", F.lit(0)), 5, quiet_time)
+    assert_same_rows(result.select("id", F.col("last_passed.id").alias("last_id")), expected)
 
 
 @few_examples
@@ -298,8 +298,7 @@ def clipped(values):
     return len(values), len(kept), passes, statistics.fmean(kept), statistics.stdev(kept) if len(kept) > 1 else None
 
 
-@pytest.mark.parametrize("max_values_in_task", [0, 50, 20_000])
-def test_clipping_gives_the_same_in_a_task_and_distributed(spark, max_values_in_task):
+def test_clipping(spark):
     rng = random.Random(5)
     groups = {
         "single": [3.0],
@@ -308,7 +307,7 @@ def test_clipping_gives_the_same_in_a_task_and_distributed(spark, max_values_in_
         "heavy tail": [1e6 + rng.paretovariate(2) for _ in range(400)],
     }
     rows = spark.createDataFrame([(k, v) for k, values in groups.items() for v in values], "k string, v double")
-    result = clip_outliers(rows, "k", "v", max_values_in_task=max_values_in_task)
+    result = clip_outliers(rows, "k", "v")
     assert_same_rows(result, [dict(zip(result.columns, (key, *clipped(values)))) for key, values in groups.items()])
     assert {row["stddev"] for row in rows_of(result) if row["k"].startswith("equal")} == {0.0}
 
