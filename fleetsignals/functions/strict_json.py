@@ -133,6 +133,28 @@ def fields_other_than(fields: Column, names: Sequence[str]) -> Column:
     return F.map_filter(fields, lambda name, _: ~name.isin(*names))
 
 
+def has_fragile_number(text: Column) -> Column:
+    """Whether JSON text may hold a number that a variant changes: with an exponent, very long, or minus zero."""
+    return text.rlike(r"[:,\[]\s*+(?:-?[0-9.]++[eE]|-?[0-9.]{38}|-0[0.]*+(?![1-9]))")
+
+
+def with_numbers_as_written(text: Column, rewrite: Callable[[Column], Column]) -> Column:
+    """Parse valid JSON ``text`` and ``rewrite`` it as an array of JSON texts that spell each number as it was.
+
+    Meanwhile the numbers are strings, marked with the text's own hash so that no real string can pass for one.
+    """
+
+    def rewritten(mark: Column) -> Column:
+        # Everything up to the next number that is outside a string, and that number.
+        next_number = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([0-9-][0-9.eE+-]*+)'
+        quoted = F.regexp_replace(text, F.lit(next_number), F.concat(F.lit('$1"'), mark, F.lit('$2"')))
+        marked_number = F.concat(F.lit('"'), mark, F.lit('([^"]*)"'))
+        parts = bind(F.try_parse_json(quoted), rewrite)
+        return F.transform(parts, lambda part: F.regexp_replace(part, marked_number, "$1"))
+
+    return bind(F.md5(text), rewritten)
+
+
 def write_object(fields: Column, extras: Column | None = None, time_format: str = MILLISECOND_FORMAT) -> Column:
     """A struct as a JSON object with its nulls written out, followed by the fields of the JSON text ``extras``."""
     text = F.to_json(fields, {"ignoreNullFields": "false", "timestampFormat": time_format, "timeZone": "UTC"})

@@ -10,35 +10,29 @@ from fleetsignals.operators.grouping import aggregate_by_sorting
 from fleetsignals.schemas import BIGINT, LOG_POSITION, TELEMETRY, event_fields, struct
 from fleetsignals.sources.paths import SharedPath
 from fleetsignals.sources.tables import AppendTable
-from fleetsignals.sources.workspace import materialize
+from fleetsignals.streaming.pipeline import for_each_batch
 
 EVENT_KEY = ["vehicle_id", "event_id"]
 REPEATS = struct(LOG_POSITION, event_fields(EVENT_KEY))
 MERGE_COUNTS = struct(batch_id=BIGINT, received=BIGINT, repeats=BIGINT)
 
 
-def find_repeats(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The ``REPEATS`` among the readings of ``batch``: those of a ``stored`` event, or of an earlier one in the batch.
+def find_repeats(batch: DataFrame, totals: DataFrame) -> DataFrame:
+    """The ``REPEATS`` in ``batch``: readings of an event that came before, in this batch or an earlier one.
 
-    A reading whose vehicle id or event id is null or empty cannot be recognised, and is never a repeat.
+    ``totals`` has the ``total`` of all arrivals so far for each event of the batch that has more than one.
     """
-    identified = batch.select(*REPEATS.names).where((F.col("vehicle_id") != "") & (F.col("event_id") != ""))
-    # Narrowing the stored keys to those of the batch first lets Spark scan them without a shuffle whenever
-    # the batch is small enough to broadcast.
-    seen = stored.select(*EVENT_KEY).join(identified.select(*EVENT_KEY).distinct(), EVENT_KEY, "left_semi")
-    # A stored event has a null position here, which sorts before any reading of the batch.
-    first_id = F.min_by("record_id", F.struct("ingest_time", "record_id")).alias("first_id")
-    arrivals = identified.unionByName(seen, allowMissingColumns=True)
-    events = aggregate_by_sorting(arrivals, EVENT_KEY, [first_id, F.count("*").alias("arrivals")])
-    repeated = materialize(events.where(F.col("arrivals") > 1))
-    return identified.join(repeated, EVENT_KEY).where(~F.equal_null("record_id", "first_id")).select(*REPEATS.names)
+    suspects = _identified(batch).select(*REPEATS.names).join(totals, EVENT_KEY)
+    first_id = F.when(F.count("*") == F.max("total"), F.min_by("record_id", F.struct("ingest_time", "record_id")))
+    events = aggregate_by_sorting(suspects, EVENT_KEY, [first_id.alias("first_id")])
+    return suspects.join(events, EVENT_KEY).where(~F.equal_null("record_id", "first_id")).select(*REPEATS.names)
 
 
 class UniqueTelemetry:
     """A telemetry table without re-sent events, with a log and a count of the ``repeats`` that each batch dropped.
 
-    The table itself is the memory of what was seen, so no watermark limits how late a repeat may come. Repeats are
-    found on the ids alone; full rows are only filtered.
+    Spark's state store counts each event's arrivals, on disk and without a watermark. So a repeat may come however
+    late, and a batch looks up only its own events. Repeats are found on the ids alone; full rows are only filtered.
     """
 
     def __init__(self, folder: SharedPath) -> None:
@@ -48,12 +42,20 @@ class UniqueTelemetry:
 
     def sink(self, telemetry: DataFrame) -> DataStreamWriter:
         """A writer that merges a stream of telemetry, which must come in arrival order."""
-        return telemetry.writeStream.foreachBatch(self.merge)
+        totals = _identified(telemetry).groupBy(*EVENT_KEY).agg(F.count("*").alias("total")).where(F.col("total") > 1)
+        return for_each_batch(telemetry.unionByName(totals, allowMissingColumns=True), self._merge).outputMode("update")
 
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
+    def _merge(self, readings_and_totals: DataFrame, batch_id: int) -> None:
         """Append the batch's new events and count the rest. Repeating a batch changes nothing."""
-        self.repeats.append(find_repeats(batch, self.telemetry.read()), batch_id)
+        batch = readings_and_totals.where(F.isnull("total"))
+        totals = readings_and_totals.dropna(subset="total").select(*EVENT_KEY, "total")
+        self.repeats.append(find_repeats(batch, totals), batch_id)
         repeats = self.repeats.read(batch_id)
         self.telemetry.append(batch.join(repeats, "record_id", "left_anti"), batch_id)
         counts = batch.select(F.lit(batch_id).cast(BIGINT), F.count("*"), F.lit(repeats.count()).cast(BIGINT))
         self.counts.append(counts.toDF(*MERGE_COUNTS.names), batch_id)
+
+
+def _identified(readings: DataFrame) -> DataFrame:
+    """A reading whose vehicle id or event id is null or empty cannot be recognised, and is never a repeat."""
+    return readings.where((F.col("vehicle_id") != "") & (F.col("event_id") != ""))

@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from fleetsignals.functions.strict_json import write_object
 from fleetsignals.functions.times import from_epoch_millis
-from fleetsignals.ingest.records import decode, flatten, readable, unreadable
+from fleetsignals.ingest.records import RecordIntake, decode, flatten, readable
 from fleetsignals.operators.duplicates import drop_redeliveries
 from fleetsignals.schemas import BOOLEAN, DEVICE_PAYLOAD, DOUBLE, LOG_POSITION, STRING, TELEMETRY, struct
-from fleetsignals.sources.tables import AppendTable
-from fleetsignals.streaming.pipeline import for_each_batch
+from fleetsignals.sources.paths import SharedPath
 
 # The dongles' name for each sensor that telemetry has a column for.
 METRIC_OF_COLUMN = {
@@ -53,14 +51,17 @@ def to_telemetry(payloads: DataFrame) -> DataFrame:
     )
 
 
-def normalizing_stage(records: DataFrame, telemetry: AppendTable, quarantine: AppendTable) -> DataStreamWriter:
-    """Store each payload of a stream once: as a reading in ``telemetry``, or else raw in ``quarantine``."""
+class DeviceIntake(RecordIntake):
+    """Stores each payload of a stream once: as a reading in ``telemetry``, or raw in ``quarantine``."""
 
-    def route(batch: DataFrame, batch_id: int) -> None:
-        telemetry.append(to_telemetry(readable(batch)), batch_id)
-        quarantine.append(unreadable(batch), batch_id)
+    def __init__(self, folder: SharedPath) -> None:
+        super().__init__(folder, TELEMETRY)
 
-    return for_each_batch(decode_payloads(records), route)
+    def _decode(self, records: DataFrame) -> DataFrame:
+        return decode(records, DEVICE_PAYLOAD)
+
+    def _readings(self, decoded: DataFrame) -> DataFrame:
+        return to_telemetry(readable(decoded))
 
 
 def reported_values(telemetry: DataFrame) -> DataFrame:

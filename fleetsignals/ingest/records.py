@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from fleetsignals.functions import strict_json
 from fleetsignals.functions.evaluation import bind, with_computed
-from fleetsignals.operators.duplicates import drop_redeliveries
-from fleetsignals.schemas import EVENT, KEY_AND_VALUE, LOG_POSITION, event_fields, struct
+from fleetsignals.schemas import EVENT, KEY_AND_VALUE, LOG_POSITION, RECORDS, event_fields, struct
+from fleetsignals.sources.paths import SharedPath
 from fleetsignals.sources.tables import AppendTable
 from fleetsignals.sources.topics import keyed_record
-from fleetsignals.streaming.pipeline import for_each_batch
+from fleetsignals.sources.workspace import cached
+from fleetsignals.streaming.redeliveries import Redeliveries
 
 
 def decoded_schema(fields: Collection[str] = tuple(EVENT.names)) -> StructType:
@@ -50,15 +50,31 @@ def unreadable(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.isnull("payload")).drop("payload")
 
 
-def decoding_stage(records: DataFrame, telemetry: AppendTable, quarantine: AppendTable) -> DataStreamWriter:
-    """Store each record of a stream once: typed in ``telemetry``, or else raw in ``quarantine``."""
-    decoded = decode(drop_redeliveries(records), event_fields(telemetry.schema.names))
+class RecordIntake:
+    """Stores each record of a stream once: typed by ``schema`` in ``telemetry``, or raw in ``quarantine``."""
 
-    def route(batch: DataFrame, batch_id: int) -> None:
-        telemetry.append(readable(batch), batch_id)
-        quarantine.append(unreadable(batch), batch_id)
+    def __init__(self, folder: SharedPath, schema: StructType = decoded_schema()) -> None:
+        self.telemetry = AppendTable(folder / "vehicle_telemetry", schema)
+        self.quarantine = AppendTable(folder / "quarantine", RECORDS)
+        self._redeliveries = Redeliveries(folder)
 
-    return for_each_batch(decoded, route)
+    def store(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store one micro-batch and return its readings. Repeating a batch changes nothing."""
+        with cached(self._decode(self._redeliveries.first_deliveries(batch, batch_id))) as decoded:
+            self.telemetry.append(self._readings(decoded), batch_id)
+            self.quarantine.append(unreadable(decoded), batch_id)
+        return self.telemetry.read(batch_id)
+
+    def _decode(self, records: DataFrame) -> DataFrame:
+        return decode(records, event_fields(self.telemetry.schema.names))
+
+    def _readings(self, decoded: DataFrame) -> DataFrame:
+        return readable(decoded)
+
+
+def undeclared_text(event: Column) -> Column:
+    """The fields of a JSON object that the telemetry schema does not declare, as JSON text."""
+    return F.to_json(strict_json.fields_other_than(event.try_cast(strict_json.ANY_OBJECT), EVENT.names))
 
 
 def encode(telemetry: DataFrame) -> DataFrame:
@@ -71,7 +87,8 @@ def encode(telemetry: DataFrame) -> DataFrame:
     def undeclared(fields: Column) -> Column:
         kept = strict_json.fields_other_than(fields, EVENT.names)
         is_unchanged = fields.isNotNull() & (F.size(kept) == F.size(fields))
-        return F.when(is_unchanged, F.col("extras")).otherwise(F.to_json(kept))
+        rewritten = strict_json.with_numbers_as_written(F.col("extras"), lambda value: F.array(undeclared_text(value)))
+        return F.when(is_unchanged, F.col("extras")).when(fields.isNotNull(), rewritten[0])
 
     event = strict_json.without_non_finite(F.struct(*EVENT.names), EVENT)
     extras = bind(strict_json.parse(F.col("extras"), strict_json.ANY_OBJECT), undeclared)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from fleetsignals.functions import strict_json
 from fleetsignals.functions.evaluation import with_computed
 from fleetsignals.functions.times import parse_instant
+from fleetsignals.ingest.records import decode, readable
 from fleetsignals.ingest.validation import FAULT, POSTED_EVENT, event_checker, is_event, is_faulty, list_faults
 from fleetsignals.schemas import EVENT, INT, REQUEST_POSITION, REQUESTS, struct
 from fleetsignals.sources.tables import AppendTable
@@ -20,22 +21,41 @@ TELEMETRY_TOPIC = "vehicle_telemetry"
 REFUSED_REQUESTS = struct(REQUESTS, faults=ArrayType(struct(struct(pos=INT), FAULT)))
 
 
-def ingest_stage(requests: DataFrame, topic: Topic, quarantine: AppendTable, atomic: bool = True) -> DataStreamWriter:
-    """Publish the events of a stream of requests, and quarantine each faulty request with its faults.
+class RequestIntake:
+    """Publishes the events of a stream of requests, and quarantines each faulty request with its faults.
 
-    One bad event refuses its whole request, unless ``atomic`` is off: then the good events are published.
+    One bad event refuses its whole request, unless ``atomic`` is off: then the good events are published. Published
+    events are handed on as readings with the declared ``fields``.
     """
-    check = event_checker()
-    value = strict_json.write_object(_with_defaults(), F.to_json(_undeclared_fields()))
-    record = keyed_record(F.col("event.vehicle_id"), value)
 
-    def route(batch: DataFrame, batch_id: int) -> None:
-        with cached(check(batch).select(*REQUEST_POSITION.names, "faults", *record)) as events:
-            quarantine.append(faulty_requests(batch, events), batch_id)
+    def __init__(self, topic: Topic, quarantine: AppendTable, atomic: bool = True, fields: StructType = EVENT) -> None:
+        self._fields = fields
+        self._quarantine = quarantine
+        self._topic = topic
+        self._atomic = atomic
+        self._check = event_checker()
+        self._record = keyed_record(
+            F.col("event.vehicle_id"), strict_json.write_object(_with_defaults(), F.col("extras"))
+        )
+
+    def publish(self, batch: DataFrame, batch_id: int) -> None:
+        """Publish or quarantine the requests of one micro-batch."""
+        with cached(self._check(batch).select(*REQUEST_POSITION.names, "faults", *self._record)) as events:
+            self._quarantine.append(faulty_requests(batch, events), batch_id)
             good = events.where(is_event() & ~is_faulty())
-            topic.append(good.join(quarantine.read(batch_id), "request_id", "left_anti") if atomic else good, batch_id)
+            if self._atomic:
+                good = good.join(self._quarantine.read(batch_id), "request_id", "left_anti")
+            self._topic.append(good, batch_id)
 
-    return requests.writeStream.foreachBatch(route)
+    def store(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Publish one micro-batch to a topic in a folder, and return its readings."""
+        self.publish(batch, batch_id)
+        return readable(decode(self._topic.read(batch_id), self._fields))
+
+
+def ingest_stage(requests: DataFrame, topic: Topic, quarantine: AppendTable, atomic: bool = True) -> DataStreamWriter:
+    """A writer that puts a stream of requests through a ``RequestIntake``."""
+    return requests.writeStream.foreachBatch(RequestIntake(topic, quarantine, atomic).publish)
 
 
 def faulty_requests(requests: DataFrame, checked: DataFrame) -> DataFrame:
@@ -72,7 +92,7 @@ def sort_out_events(checked: DataFrame) -> DataFrame:
         checked.select(
             *REQUEST_POSITION.names,
             *[value.alias(name) for name, value in typed.items()],
-            F.nullif(F.to_json(_undeclared_fields()), F.lit("{}")).alias("extras"),
+            F.nullif(F.col("extras"), F.lit("{}")).alias("extras"),
             "faults",
             F.when(is_faulty(), F.to_json("sent")).alias("text"),
         )

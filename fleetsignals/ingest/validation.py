@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from fleetsignals.functions import strict_json
-from fleetsignals.functions.evaluation import with_computed
+from fleetsignals.functions.evaluation import bind, with_computed
 from fleetsignals.functions.numbers import is_finite
+from fleetsignals.ingest.records import undeclared_text
 from fleetsignals.schemas import BIGINT, BOOLEAN, EVENT, STRING, struct
 
 # Fields that an event must have; the nested ones only if their object is there.
@@ -39,21 +40,18 @@ def check_events(requests: DataFrame) -> DataFrame:
     """One row per event of requests whose ``body`` is one JSON event or an array of them.
 
     A row has its request's id and time, the event's ``pos``, its JSON value as ``sent``, its declared fields as
-    ``event`` and an array of ``faults``. A body that is not exactly one JSON object or array gives one row at position
-    -1, and an empty array one faultless row without a position.
+    ``event``, the others as the JSON text ``extras``, and an array of ``faults``. A body that is not exactly one JSON
+    object or array gives one row at position -1, and an empty array one faultless row without a position.
     """
     return event_checker()(requests)
 
 
 def event_checker() -> Callable[[DataFrame], DataFrame]:
     """``check_events`` with its large expressions built in advance, for use on one micro-batch after another."""
-    sent, fields, event = F.col("sent"), F.col("fields"), F.col("event")
+    sent, fields = F.col("sent"), F.col("fields")
     typed = strict_json.as_type(fields, POSTED_EVENT, _lenient_number)
-    faults = F.array(
-        F.when(F.col("pos") == WHOLE_BODY, _fault("", "bad_body")),
-        F.when(sent.isNotNull() & event.isNull(), _fault("", "wrong_type")),
-        *_field_faults(fields, event, POSTED_EVENT),
-    )
+    bad_body = F.when(F.col("pos") == WHOLE_BODY, _fault("", "bad_body"))
+    faults = F.array(bad_body, *_event_faults(sent, fields, F.col("event")))
 
     def check(requests: DataFrame) -> DataFrame:
         return (
@@ -83,33 +81,58 @@ def list_faults(checked: DataFrame) -> DataFrame:
     return checked.select("request_id", "pos", F.inline("faults"))
 
 
-def receipts(checked: DataFrame, topic: str) -> DataFrame:
-    """Tell for each request whether it was accepted and how many of its events went to ``topic``."""
-    is_readable = ~F.bool_or(F.col("pos").eqNullSafe(WHOLE_BODY))
-    is_accepted = ~F.bool_or(is_faulty())
-    events = F.count_if(is_event()).cast("int")
-    return checked.groupBy("request_id").agg(
+def receipts(requests: DataFrame, topic: str) -> DataFrame:
+    """Tell for each request whether it is accepted and how many of its events go to ``topic``, without a shuffle."""
+
+    def has_fault(sent: Column) -> Column:
+        def in_fields(fields: Column) -> Column:
+            typed = strict_json.as_type(fields, POSTED_EVENT, _lenient_number)
+            return bind(typed, lambda event: F.coalesce(*_event_faults(sent, fields, event)).isNotNull())
+
+        return bind(sent.try_cast(strict_json.untyped(POSTED_EVENT)), in_fields)
+
+    is_accepted = F.col("bad_events") == 0
+    return with_computed(_with_events(requests), "bad_events", F.array_size(F.filter("events", has_fault))).select(
+        "request_id",
         F.when(is_accepted, "accepted").otherwise("refused").alias("status"),
-        F.when(is_readable, events).alias("events"),
-        F.when(is_readable, F.count_if(is_faulty()).cast("int")).alias("bad_events"),
-        F.when(is_accepted, events).otherwise(0).alias("accepted"),
+        F.array_size("events").alias("events"),
+        "bad_events",
+        F.when(is_accepted, F.array_size("events")).otherwise(0).alias("accepted"),
         F.when(is_accepted, topic).alias("topic"),
     )
 
 
-def _split_bodies(requests: DataFrame) -> DataFrame:
-    document = F.col("document")
+def _with_events(requests: DataFrame) -> DataFrame:
+    """Add the array of each body's ``events``; null if the body is not one JSON object or array."""
+    return with_computed(requests, "events", bind(strict_json.parse(F.col("body")), _events_of))
+
+
+def _events_of(document: Column) -> Column:
     single = F.when(document.isNotNull() & F.col("body").rlike(r"\A\s*\{"), F.array(document))
+    return F.coalesce(single, document.try_cast(strict_json.ANY_ARRAY))
+
+
+def _split_bodies(requests: DataFrame) -> DataFrame:
+    body = F.col("body")
+    verbatim = strict_json.with_numbers_as_written(body, lambda value: F.transform(_events_of(value), undeclared_text))
     position = F.when(F.col("is_bad_body"), WHOLE_BODY).otherwise(F.col("pos"))
+    extras = F.coalesce(F.get("verbatim", "pos"), undeclared_text(F.col("sent")))
     return (
-        with_computed(requests, "document", strict_json.parse(F.col("body")))
-        .transform(with_computed, "events", F.coalesce(single, document.try_cast(strict_json.ANY_ARRAY)))
+        _with_events(requests)
+        .withColumn("verbatim", F.when(F.isnotnull("events") & strict_json.has_fragile_number(body), verbatim))
         .withColumn("is_bad_body", F.isnull("events"))
-        .select("request_id", "ingest_time", "is_bad_body", F.posexplode_outer("events").alias("pos", "sent"))
-        .select("request_id", position.alias("pos"), "ingest_time", "sent")
+        .select(
+            "request_id", "ingest_time", "is_bad_body", "verbatim", F.posexplode_outer("events").alias("pos", "sent")
+        )
+        .select("request_id", position.alias("pos"), "ingest_time", "sent", extras.alias("extras"))
     )
 
 
+def _event_faults(sent: Column, fields: Column, event: Column) -> list[Column]:
+    is_no_object = sent.isNotNull() & event.isNull()
+    return [F.when(is_no_object, _fault("", "wrong_type")), *_field_faults(sent, fields, event, POSTED_EVENT)]
+
+
 def _lenient_number(value: Column, kind: DataType) -> Column:
     """Senders may also give a number as a boolean, or spell it in a string."""
     text = strict_json.as_string(value)
@@ -118,13 +141,13 @@ def _lenient_number(value: Column, kind: DataType) -> Column:
     return F.coalesce(strict_json.as_number(value, kind), strict_json.as_type(value, BOOLEAN).cast(kind), spelled)
 
 
-def _field_faults(raw: Column, typed: Column, schema: StructType, prefix: str = "") -> Iterator[Column]:
+def _field_faults(sent: Column, raw: Column, typed: Column, schema: StructType, prefix: str = "") -> Iterator[Column]:
     """Each field's fault, or null. Only a field that gave no typed value can have one."""
     for field in schema:
         path, value = prefix + field.name, raw[field.name]
         if isinstance(field.dataType, StructType):
-            yield from _field_faults(value, typed[field.name], field.dataType, f"{path}.")
-            value = F.try_variant_get("sent", f"$.{path}", "variant")
+            yield from _field_faults(sent, value, typed[field.name], field.dataType, f"{path}.")
+            value = F.try_variant_get(sent, f"$.{path}", "variant")
         is_given = value.isNotNull() if path in NON_NULL_FIELDS else value.isNotNull() & ~F.is_variant_null(value)
         fault = F.when(is_given, _fault(path, "wrong_type"))
         if path in REQUIRED_FIELDS:

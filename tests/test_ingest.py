@@ -10,15 +10,16 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from fleetsignals.ingest import requests, validation
+from fleetsignals.ingest import records, requests, validation
 from fleetsignals.ingest.deduplication import UniqueTelemetry
-from fleetsignals.plans import ingest
+from fleetsignals.plans import ingest, ingest_sql
 from fleetsignals.schemas import EVENT, POSTED_RECORDS, RECORDS, REQUESTS, TELEMETRY
 from fleetsignals.sources.tables import AppendTable, read_stored
 from fleetsignals.sources.topics import FolderTopic
+from fleetsignals.streaming.pipeline import Pipeline
 from fleetsignals.streaming.replay import Replay
 from tests.support import brute_force
-from tests.support.rows import assert_same_rows, at, frame, pick, read_rows, reading, rows_of
+from tests.support.rows import assert_same_rows, at, frame, pick, read_rows, reading, rows_of, run_sql, write_tables
 
 MINIMAL = {"vehicle_id": "V1", "speed_kmph": 80, "engine_load_pct": 55}
 JSON_TYPES = {type(None): "null", bool: "boolean", int: "number", float: "number", str: "string", list: "array"}
@@ -226,8 +227,58 @@ def test_republished_records_read_back_unchanged_and_in_arrival_order(spark, dat
 def test_deduplication_counts_repeats_and_ignores_a_repeated_batch(spark, folder):
     first = [reading(0, event_id="a"), reading(1, event_id="a"), reading(2, event_id=""), reading(3, event_id="")]
     second = [reading(9e9, 99.0, event_id="a"), reading(9e9, event_id="A"), reading(9e9, vehicle="V2", event_id="a")]
-    unique = UniqueTelemetry(folder)
-    for batch_id, rows in [(0, first), (1, second), (1, second)]:
-        unique.merge(frame(spark, rows), batch_id)
+    unique, source = UniqueTelemetry(folder), AppendTable(folder / "source", TELEMETRY)
+    pipeline = Pipeline(folder, {"merge": unique.sink(source.read_stream())})
+    for batch, rows in enumerate([first, second]):
+        source.append(frame(spark, rows), batch)
+        pipeline.drain()
+    # Without its commit, Spark repeats the last micro-batch.
+    for commit in Path(folder.uri, "checkpoints", "merge", "commits").glob("*1*"):
+        commit.unlink()
+    pipeline.drain()
     assert_same_rows(unique.telemetry.read(), frame(spark, [first[0], *first[2:], *second[1:]]))
     assert sorted(map(tuple, unique.counts.read().collect())) == [(0, 4, 1), (1, 3, 1)]
+
+
+def test_a_record_is_stored_once_however_late_it_or_its_copy_comes(spark, folder):
+    def batch(*hours):
+        rows = [{"record_id": hour, "ingest_time": at(hour * 3.6e6), "record_value": b"{}"} for hour in hours]
+        return frame(spark, rows, RECORDS)
+
+    for batch_id, rows in [(0, batch(0, 100, 100)), (1, batch(3, 0, 101, 3)), (1, batch(3, 0, 101, 3)), (2, batch(3))]:
+        records.RecordIntake(folder).store(rows, batch_id)
+    assert sorted(row.record_id for row in records.RecordIntake(folder).telemetry.read().collect()) == [0, 3, 100, 101]
+
+
+def test_undeclared_numbers_keep_their_value_and_type(spark, tmp_path, folder):
+    extras = f'"big": {"1234567" * 6}, "huge": 1e999, "nested": [-0.0, {{"a\\"1": 1E-400}}], "text": "1e999 \\\\"'
+    event = f'{{"vehicle_id": "V1", "speed_kmph": 8e1, "engine_load_pct": 55, {extras}}}'
+    bodies = [{"request_id": n, "ingest_time": at(n), "body": body} for n, body in enumerate([event, f"[{event}]"])]
+    data_dir = write_tables(tmp_path / "data", ingest_requests=bodies, vehicle_telemetry=[reading(0, 80, extras=event)])
+
+    ingest.ingest_events_stream(spark, data_dir, work_dir=(folder / "ingest").uri)
+    ingest.ingest_salvage_events(spark, data_dir, work_dir=folder.uri)
+    texts = [
+        row.record_value
+        for row in FolderTopic(folder / "ingest" / "vehicle_telemetry", POSTED_RECORDS).read().collect()
+    ]
+    texts += [row.record_value for row in ingest.telemetry_republish(spark, data_dir).collect()]
+    assert [json.loads(text)["speed_kmph"] for text in texts] == [80] * 3
+    texts += [row.extras for row in read_stored(folder / "vehicle_telemetry").collect()]
+
+    def spelled(text):
+        return json.loads(text, parse_float=lambda digits: ("number", digits))
+
+    expected = spelled(f"{{{extras}}}")
+    assert [{name: spelled(text)[name] for name in expected} for text in texts] == [expected] * 5
+
+
+def test_retention_run_day_after_day_keeps_evidence_across_midnight(spark, tmp_path, folder):
+    day = 86_400_000
+    rows = [reading(day + ms, speed) for ms, speed in ((-40_000, 80), (-500, 80), (500, 0), (20_000, 0), (40_000, 0))]
+    for number, last_day in enumerate((3, 4, 4)):
+        rows.append(reading(last_day * day + number))
+        data_dir = write_tables(tmp_path / str(number), vehicle_telemetry=rows)
+        minutes = rows_of(ingest.telemetry_retention(spark, data_dir, work_dir=folder.uri))
+        assert_same_rows(minutes, run_sql(ingest_sql.RETAINED_MINUTES, data_dir))
+    assert sum(row["readings"] - row["kept"] for row in minutes) == 2
