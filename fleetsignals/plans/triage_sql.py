@@ -22,8 +22,9 @@ _GRADED_CRASHES = f"""(
 
 CRASH_ALERTS = f"SELECT vehicle_id, signal_time, {_ANSWER} AS alert_json FROM {_GRADED_CRASHES}"
 
-ENGINE_ALERTS = f"""
-WITH graded AS (
+CRASH_ALERTS_BY_RECORD = f"SELECT record_id, vehicle_id, signal_time, {_ANSWER} AS alert_json FROM {_GRADED_CRASHES}"
+
+_GRADED_FAULTS = f"""(
     SELECT
         *,
         CASE
@@ -34,8 +35,29 @@ WITH graded AS (
             ELSE 'LOW'
         END AS severity
     FROM ({ENGINE_SIGNALS})
+)"""
+
+ENGINE_ALERTS = f"SELECT vehicle_id, window_end, {_ANSWER} AS alert_json FROM {_GRADED_FAULTS}"
+
+SEVERITY_CHANGES = f"""
+WITH signals AS (
+    SELECT 'CRASH' AS kind, vehicle_id, signal_time AS alert_time, record_id, severity, accel_mag AS intensity
+    FROM {_GRADED_CRASHES}
+    UNION ALL
+    SELECT 'ENGINE', vehicle_id, window_end, NULL, severity, load_range / 2 FROM {_GRADED_FAULTS}
+),
+ranked AS (
+    SELECT
+        *,
+        ['LOW', 'MEDIUM', 'HIGH', 'CRITICAL'] AS levels,
+        list_position(levels, severity) AS old_rank,
+        1 + (intensity > 20)::INT + (intensity > 30)::INT + (intensity > 45)::INT + 0 * old_rank AS new_rank
+    FROM signals
 )
-SELECT vehicle_id, window_end, {_ANSWER} AS alert_json FROM graded
+SELECT
+    kind, vehicle_id, alert_time, record_id, severity AS old_severity, levels[new_rank] AS new_severity,
+    coalesce(['lowered', 'same', 'raised'][sign(new_rank - old_rank) + 2], 'skipped') AS change
+FROM ranked
 """
 
 RETRY_OUTCOMES = f"""

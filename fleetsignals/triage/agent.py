@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
@@ -13,9 +15,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetsignals.detection.signals import SignalKind
+from fleetsignals.detection.signals import CRASH, ENGINE, SignalKind
 from fleetsignals.schemas import INT, STRING, struct
-from fleetsignals.session import ship_code_with_tasks
+from fleetsignals.session import ship_code_with_tasks, task_slots
 from fleetsignals.triage.models import Client, Model, Request
 from fleetsignals.triage.prompts import INSTRUCTIONS, signal_prompt
 
@@ -46,6 +48,11 @@ class Agent:
         if self.max_attempts < 1:
             raise ValueError("an agent needs at least one attempt")
 
+    @property
+    def identity(self) -> str:
+        """A short digest that changes with the model and with the instructions."""
+        return hashlib.sha256(json.dumps([*self.model.identity, self.instructions]).encode()).hexdigest()[:16]
+
     def ask(self, client: Client, prompt: str | None, vehicle_id: str | None, request_id: str | None = None) -> Outcome:
         """Put one prompt to the model. A failure is reported in the outcome, so it affects no other row."""
         if prompt is None:
@@ -61,6 +68,11 @@ class Agent:
         return failure
 
 
+def triage_agent(kind: SignalKind, model: Model) -> Agent:
+    """The agent that judges signals of one kind."""
+    return Agent(model, INSTRUCTIONS[kind.name])
+
+
 def run_agent(
     rows: DataFrame, agent: Agent, prompt: Column, vehicle_id: Column, request_id: Column | None = None
 ) -> DataFrame:
@@ -68,18 +80,8 @@ def run_agent(
 
     Only the three arguments cross to Python. Every action calls the model again, so store the result.
     """
-    ship_code_with_tasks()
-
-    @F.pandas_udf(OUTCOME)
-    def ask_all(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        ask = partial(agent.ask, agent.model.connect())
-        with ThreadPoolExecutor(agent.model.concurrency) as pool:
-            each = pool.map if agent.model.concurrency > 1 else map
-            for columns in batches:
-                yield pd.DataFrame(list(each(ask, *columns)), columns=list(Outcome._fields))
-
     request_id = F.lit(None) if request_id is None else request_id
-    outcome = ask_all.asNondeterministic()(prompt, vehicle_id, request_id.cast("string"))
+    outcome = _as_function(agent)(prompt, vehicle_id, request_id.cast("string"))
     return rows.withColumn("_outcome", outcome).select(*rows.columns, "_outcome.*")
 
 
@@ -89,15 +91,24 @@ def judge_signals(signals: DataFrame, kind: SignalKind, model: Model, null_text:
     A signal with a missing value is skipped, unless ``null_text`` stands in for that value. A signal's ``record_id``,
     where it has one, is the id of its request.
     """
-    agent = Agent(model, INSTRUCTIONS[kind.name])
+    agent = triage_agent(kind, model)
     request_id = F.col("record_id") if "record_id" in signals.columns else None
     judged = run_agent(signals, agent, signal_prompt(kind, null_text), F.col("vehicle_id"), request_id)
     return judged.withColumnRenamed("agent_output", "alert_json")
 
 
+def spread_for(model: Model, signals: DataFrame) -> DataFrame:
+    """Signals are few and their calls slow, so they are spread evenly over the model's tasks and not by size."""
+    return signals.repartition(model.tasks or task_slots(signals.sparkSession))
+
+
 def register_agent(spark: SparkSession, name: str, agent: Agent) -> None:
-    """Offer the agent to SQL as a table function: ``FROM signals, LATERAL name(prompt, vehicle_id)``."""
-    ship_code_with_tasks()
+    """Offer the agent to SQL as ``name(prompt, vehicle_id)``.
+
+    In a select list it gives the struct ``OUTCOME``, and makes a batch's calls concurrently. For trying a few prompts
+    it is also a table function, ``FROM signals, LATERAL name(prompt, vehicle_id)``, which Spark calls row by row.
+    """
+    spark.udf.register(name, _as_function(agent))
 
     @F.udtf(returnType=OUTCOME)
     class AgentFunction:
@@ -110,6 +121,27 @@ def register_agent(spark: SparkSession, name: str, agent: Agent) -> None:
     spark.udtf.register(name, AgentFunction)
 
 
+def register_triage_agents(spark: SparkSession, model: Model) -> None:
+    """Offer ``crash_agent`` and ``engine_agent`` to SQL."""
+    for kind in (CRASH, ENGINE):
+        register_agent(spark, f"{kind.name.lower()}_agent", triage_agent(kind, model))
+
+
+def _as_function(agent: Agent) -> Callable[..., Column]:
+    """The agent as a function of the columns that ``Agent.ask`` takes."""
+    ship_code_with_tasks()
+
+    @F.pandas_udf(OUTCOME)
+    def ask_all(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+        ask = partial(agent.ask, agent.model.connect())
+        with ThreadPoolExecutor(agent.model.concurrency) as pool:
+            each = pool.map if agent.model.concurrency > 1 else map
+            for columns in batches:
+                yield pd.DataFrame(list(each(ask, *columns)), columns=list(Outcome._fields))
+
+    return ask_all.asNondeterministic()
+
+
 def _storable(text: str) -> str:
     """Check that a model returned text, and escape any lone surrogate, which UTF-8 cannot hold."""
     if not isinstance(text, str):

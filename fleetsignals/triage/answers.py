@@ -2,36 +2,73 @@
 
 from __future__ import annotations
 
+import math
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from fleetsignals.detection.signals import SignalKind
+from fleetsignals.schemas import INT, STRING, struct
 from fleetsignals.sources.paths import SharedPath
-from fleetsignals.sources.tables import VersionedTable
+from fleetsignals.sources.tables import AppendTable
 from fleetsignals.sources.workspace import materialize
-from fleetsignals.triage.agent import ANSWERED, judge_signals
+from fleetsignals.triage.agent import ANSWERED, judge_signals, spread_for, triage_agent
 from fleetsignals.triage.models import Model
 
+# A failure loses the answers of one chunk at most.
+SIGNALS_PER_CHUNK = 50_000
+
+_JUDGEMENT = struct(status=STRING, attempts=INT, alert_json=STRING, agent_error=STRING, model=STRING, agent=STRING)
+
 
-def update_answers(
-    path: SharedPath, signals: DataFrame, kind: SignalKind, model: Model, null_text: str | None = None
-) -> DataFrame:
-    """Make the table at ``path`` hold one judged row per signal, with the name of its ``model``, and read it.
+class Answers:
+    """A ``table`` of signals with the given schema, each with what came of putting it to a model.
 
-    A signal that the table has an answer for keeps it. So a later run asks only about the signals that are new, have
-    changed or got no answer.
+    ``model`` names the provider. ``agent`` identifies the very model and its instructions, so that no answer is ever
+    taken for that of another.
     """
 
-    def judge(rows: DataFrame) -> DataFrame:
-        return judge_signals(rows, kind, model, null_text).withColumn("model", F.lit(model.name))
+    def __init__(self, path: SharedPath, signals: StructType, kind: SignalKind, null_text: str | None = None) -> None:
+        self.table = AppendTable(path, struct(signals, _JUDGEMENT))
+        self._kind = kind
+        self._null_text = null_text
+
+    def given_by(self, model: Model) -> DataFrame:
+        """The stored rows of one model."""
+        return self.table.read().where(F.col("agent") == self._agent(model))
+
+    def ask(self, signals: DataFrame, model: Model, batch: int | str) -> DataFrame:
+        """Judge stored ``signals`` in the model's number of tasks, committing chunk by chunk, and read the outcomes.
 
-    answers = judge(signals)
-    table = VersionedTable(path, answers.schema)
-    if table.partitions():
+        Repeating a ``batch`` asks only about the chunks that were not committed.
+        """
+        chunks = math.ceil(signals.count() / SIGNALS_PER_CHUNK)
+        names = [f"{batch}-{chunk}" for chunk in range(chunks)]
+        origin = {"model": F.lit(model.name), "agent": F.lit(self._agent(model))}
+        for chunk, name in enumerate(names):
+            spread = spread_for(model, signals.where(F.pmod(F.xxhash64(*signals.columns), chunks) == chunk))
+            self.table.append(judge_signals(spread, self._kind, model, self._null_text).withColumns(origin), name)
+        return self.table.read_batches(names)
+
+    def complete(self, signals: DataFrame, model: Model) -> DataFrame:
+        """A judged row for each of the distinct ``signals``; ``model`` is asked about those it has not answered."""
         current = materialize(signals)
-        answered = table.read().where(F.col("status") == ANSWERED)
+        answered = self.given_by(model).where(F.col("status") == ANSWERED)
         is_same_signal = [current[name].eqNullSafe(answered[name]) for name in current.columns]
-        unanswered = current.join(answered, is_same_signal, "left_anti")
-        answers = answered.join(current, is_same_signal, "left_semi").unionByName(judge(unanswered))
-    table.replace(answers)
-    return table.read()
+        unanswered = materialize(current.join(answered, is_same_signal, "left_anti"))
+        return answered.join(current, is_same_signal, "left_semi").union(self.ask(unanswered, model, uuid.uuid4().hex))
+
+    def stages(self, signals: DataFrame, model: Model) -> dict[str, DataStreamWriter]:
+        """Have ``model`` judge a stream from its start. Each model keeps its own position in the stream."""
+        name = f"{self._kind.name.lower()}_{self._agent(model)}"
+
+        def judge(batch: DataFrame, batch_id: int) -> None:
+            self.ask(batch, model, f"{name}-{batch_id}")
+
+        return {name: signals.writeStream.foreachBatch(judge)}
+
+    def _agent(self, model: Model) -> str:
+        return triage_agent(self._kind, model).identity

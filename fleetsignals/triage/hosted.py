@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 import hmac
 import json
+import logging
 import os
 import urllib.parse
 import urllib.request
@@ -17,7 +18,13 @@ from dataclasses import dataclass, fields
 from datetime import datetime, timezone
 from typing import Any
 
-from fleetsignals.triage.models import Client, Model, Request, StandInModel
+from pyspark.sql import SparkSession
+
+from fleetsignals.triage.models import Client, IntensityStandIn, Model, Request, StandInModel
+
+logger = logging.getLogger(__name__)
+
+MODEL_SETTINGS_PREFIX = "spark.fleetsignals.model."
 
 # Posts a body with headers to a URL within a time limit in seconds, and returns the response's body.
 Transport = Callable[[str, Mapping[str, str], bytes, float], bytes]
@@ -36,6 +43,7 @@ def post(url: str, headers: Mapping[str, str], body: bytes, timeout_s: float) ->
 class HostedModel(Model):
     """What all hosted providers share."""
 
+    tasks: int = 0
     concurrency: int = 8
     retry_pause_s: float = 1.0
     timeout_s: float = 30.0
@@ -56,6 +64,10 @@ class ChatCompletionsModel(HostedModel):
         if urllib.parse.urlsplit(self.endpoint).scheme != "https":
             raise ValueError("the endpoint must be an https URL, since requests carry a key")
 
+    @property
+    def identity(self) -> tuple[str | None, ...]:
+        return (self.name, self.endpoint, self.model_id)
+
     def connect(self) -> Client:
         headers = self._key_header(_secret(self.api_key_variable))
 
@@ -94,6 +106,10 @@ class BedrockModel(HostedModel):
 
     name = "bedrock"
 
+    @property
+    def identity(self) -> tuple[str | None, ...]:
+        return (self.name, self.model_id)
+
     def connect(self) -> Client:
         model = urllib.parse.quote(self.model_id, safe="")
         url = f"https://bedrock-runtime.{self.region}.amazonaws.com/model/{model}/converse"
@@ -110,6 +126,7 @@ class BedrockModel(HostedModel):
         return answer
 
 
+STAND_INS = {model.name: model for model in (StandInModel, IntensityStandIn)}
 PROVIDERS = {model.name: model for model in (ChatCompletionsModel, AzureOpenAIModel, BedrockModel)}
 
 
@@ -117,16 +134,29 @@ def model_from_settings(settings: Mapping[str, Any]) -> Model:
     """The model of the given ``provider``, with the other settings as its fields; numbers may be text."""
     settings = dict(settings)
     provider = settings.pop("provider", None)
-    if provider == StandInModel.name:
-        return StandInModel()
+    if provider in STAND_INS:
+        return STAND_INS[provider]()
     if provider not in PROVIDERS:
-        raise ValueError(f"provider must be one of {[StandInModel.name, *PROVIDERS]}, not {provider!r}")
+        raise ValueError(f"provider must be one of {[*STAND_INS, *PROVIDERS]}, not {provider!r}")
     for field in fields(PROVIDERS[provider]):
         if field.name in settings and isinstance(field.default, int | float):
             settings[field.name] = type(field.default)(settings[field.name])
     return PROVIDERS[provider](**settings)
 
 
+def session_model(spark: SparkSession) -> Model:
+    """The model that the session's ``spark.fleetsignals.model.*`` settings name; without any, the stand-in."""
+    settings = {
+        key.removeprefix(MODEL_SETTINGS_PREFIX): value
+        for key, value in spark.conf.getAll.items()
+        if key.startswith(MODEL_SETTINGS_PREFIX)
+    }
+    if settings:
+        return model_from_settings(settings)
+    logger.warning("%sprovider is not set, so the offline stand-in answers", MODEL_SETTINGS_PREFIX)
+    return StandInModel()
+
+
 def signed_headers(
     url: str, body: bytes, region: str, service: str, keys: tuple[str, str], token: str | None, now: datetime
 ) -> dict[str, str]:

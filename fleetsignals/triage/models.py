@@ -1,4 +1,4 @@
-"""The interface of a language model, and two models that need no network."""
+"""The interface of a language model, and some models that need no network."""
 
 from __future__ import annotations
 
@@ -27,10 +27,17 @@ class Model(ABC):
     """A picklable description of a model, from which each task opens its own client."""
 
     name = "custom"
-    # How many calls a task keeps in flight, and how long it waits before its first retry.
+    # How many tasks call the model (0 for as many as can run), how many calls each keeps in flight, and how long it
+    # waits before its first retry.
+    tasks = 0
     concurrency = 1
     retry_pause_s = 0.0
 
+    @property
+    def identity(self) -> tuple[str | None, ...]:
+        """What tells this model's answers from those of any other. Override it if one class covers several."""
+        return (self.name, type(self).__qualname__)
+
     @abstractmethod
     def connect(self) -> Client:
         """A function that answers a request or raises; it must be thread-safe if ``concurrency`` > 1."""
@@ -50,11 +57,9 @@ class StandInModel(Model):
 
     def _answer(self, request: Request) -> str:
         if found := self._CRASH.search(request.prompt):
-            delta, accel = _number(found[1]), _number(found[2])
-            tests = {"CRITICAL": delta <= -40 and accel >= 25, "HIGH": delta <= -80, "MEDIUM": delta <= -40}
+            tests = self._crash_tests(_number(found[1]), _number(found[2]))
         elif found := self._ENGINE.search(request.prompt):
-            stddev, swing = _number(found[1]), _number(found[2])
-            tests = {"CRITICAL": swing > 80, "HIGH": stddev > 15 and swing > 40, "MEDIUM": swing > 40}
+            tests = self._engine_tests(_number(found[1]), _number(found[2]))
         else:
             raise ValueError("the prompt describes neither a crash signal nor an engine signal")
         severity = next((level for level, holds in tests.items() if holds), "LOW")
@@ -62,6 +67,28 @@ class StandInModel(Model):
         verdict = {"severity": severity, "explanation": found[3], "recommended_action": action}
         return json.dumps(verdict, separators=(",", ":"))
 
+    def _crash_tests(self, delta: float, accel: float) -> dict[str, bool]:
+        return {"CRITICAL": delta <= -40 and accel >= 25, "HIGH": delta <= -80, "MEDIUM": delta <= -40}
+
+    def _engine_tests(self, stddev: float, swing: float) -> dict[str, bool]:
+        return {"CRITICAL": swing > 80, "HIGH": stddev > 15 and swing > 40, "MEDIUM": swing > 40}
+
+
+class IntensityStandIn(StandInModel):
+    """A second stand-in, for rehearsing a change of model. It grades by acceleration, or by half the load's range."""
+
+    name = "intensity_stand_in"
+
+    def _crash_tests(self, delta: float, accel: float) -> dict[str, bool]:
+        return self._by_intensity(accel)
+
+    def _engine_tests(self, stddev: float, swing: float) -> dict[str, bool]:
+        return self._by_intensity(swing / 2)
+
+    @staticmethod
+    def _by_intensity(intensity: float) -> dict[str, bool]:
+        return {"CRITICAL": intensity > 45, "HIGH": intensity > 30, "MEDIUM": intensity > 20}
+
 
 @dataclass(frozen=True)
 class UnreliableModel(Model):
@@ -72,6 +99,10 @@ class UnreliableModel(Model):
 
     name = "unreliable"
 
+    @property
+    def identity(self) -> tuple[str | None, ...]:
+        return self.model.identity
+
     def connect(self) -> Client:
         answer = self.model.connect()
         calls: Counter[str | None] = Counter()

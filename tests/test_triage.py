@@ -16,6 +16,7 @@ import pytest
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import functions as F
 
+from fleetsignals.branches import CrashBranch
 from fleetsignals.detection.crash import detect_crashes
 from fleetsignals.detection.signals import CRASH
 from fleetsignals.functions.numbers import shortest_text
@@ -24,10 +25,11 @@ from fleetsignals.session import session_settings
 from fleetsignals.sources.tables import read_stored
 from fleetsignals.triage import hosted
 from fleetsignals.triage.agent import Agent, judge_signals, register_agent, run_agent
-from fleetsignals.triage.models import Model, Request, StandInModel
+from fleetsignals.triage.answers import Answers
+from fleetsignals.triage.models import IntensityStandIn, Model, Request, StandInModel
 from fleetsignals.triage.prompts import INSTRUCTIONS
 from fleetsignals.triage.sampling import review_sample
-from tests.support.rows import assert_same_rows, frame, reading, rows_of, run_sql
+from tests.support.rows import assert_same_rows, frame, reading, rows_of, run_sql, write_tables
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -48,6 +50,19 @@ class Scripted(Model):
         return answer
 
 
+class Recovered(Scripted):
+    """Passes for the stand-in, but can be told from it by its answers."""
+
+    identity = StandInModel().identity
+
+
+class Down(Model):
+    """Fails every call."""
+
+    def connect(self):
+        return lambda request: 1 / 0
+
+
 class Rendezvous(Model):
     """Answers only when four calls are in flight at once."""
 
@@ -157,13 +172,60 @@ def test_a_later_run_asks_only_about_the_signals_that_failed(spark, awkward_dir,
     assert_same_rows(read_stored(folder / "failed_signals").select("record_id"), failed)
     assert all(f"{folder.uri}/answers/" in file for file in first.inputFiles())
 
-    second = triage.triage_retries(spark, awkward_dir, work_dir=folder.uri, model=Scripted())
+    second = triage.triage_retries(spark, awkward_dir, work_dir=folder.uri, model=Recovered())
     is_echo = F.col("alert_json").startswith(INSTRUCTIONS["CRASH"]).eqNullSafe(True)
     assert_same_rows(second.where(is_echo).select("record_id"), failed)
     assert_same_rows(second.where(~is_echo), first.where("status != 'failed'"))
     assert read_stored(folder / "failed_signals").isEmpty()
 
 
+@pytest.fixture
+def one_crash_dir(tmp_path):
+    return write_tables(tmp_path / "data", vehicle_telemetry=[reading(0, 80), reading(1000, 0, engine_load_pct=99)])
+
+
+def test_another_model_is_asked_again_and_the_first_ones_answers_stay(spark, one_crash_dir, folder, monkeypatch):
+    def answered_by(model):
+        (alert,) = triage.crash_triage_hosted_model(spark, one_crash_dir, work_dir=folder.uri, model=model).collect()
+        return alert.model, alert.severity
+
+    assert answered_by(None) == ("stand_in", "HIGH")
+    assert answered_by(IntensityStandIn()) == ("intensity_stand_in", "LOW")
+    assert answered_by(Recovered()) == ("stand_in", "HIGH")
+    monkeypatch.setitem(INSTRUCTIONS, "CRASH", "new instructions")
+    assert answered_by(Recovered()) == ("custom", "?")
+    assert len({hosted.BedrockModel(region="eu-west-1", model_id=name).identity for name in ("small", "large")}) == 2
+
+
+def test_a_stream_stores_the_signals_that_the_model_failed_on(spark, one_crash_dir, folder, caplog):
+    alerts = triage.crash_enrich_stream(spark, one_crash_dir, work_dir=folder.uri, model=Down())
+    (failed,) = CrashBranch(folder).failed_signals.read().collect()
+    assert alerts.first().alert_json is None
+    assert (failed.speed_delta, failed.attempts) == (-80, 3)
+    assert "ZeroDivisionError" in failed.agent_error and failed.agent_error in caplog.text
+
+
+@pytest.mark.parametrize("job", [triage.crash_enrich_stream, triage.crash_alerts_in_sql])
+def test_jobs_use_the_sessions_model(spark, one_crash_dir, job):
+    with session_settings(spark, {"spark.fleetsignals.model.provider": IntensityStandIn.name}):
+        assert '"LOW"' in job(spark, one_crash_dir).first().alert_json
+
+
+def test_an_agent_called_from_sql_makes_its_calls_concurrently(spark):
+    register_agent(spark, "meet", Agent(Rendezvous(), ""))
+    answers = spark.sql("SELECT meet(string(id), 'V1').agent_output FROM range(0, 4, 1, 1)")
+    assert sorted(answer for (answer,) in answers.collect()) == [f"{n}:True" for n in range(4)]
+
+
+def test_answers_are_committed_in_chunks_that_a_repeat_skips(spark, folder, monkeypatch):
+    monkeypatch.setattr("fleetsignals.triage.answers.SIGNALS_PER_CHUNK", 4)
+    signals = detect_crashes(frame(spark, [reading(1000 * n, 80 * (n % 2)) for n in range(25)]))
+    answers = Answers(folder, signals.schema, CRASH)
+    first = rows_of(answers.ask(signals, StandInModel(), "batch"))
+    assert (len(first), len(folder.names())) == (12, 3)
+    assert_same_rows(answers.ask(signals, Down(), "batch"), first)
+
+
 def test_lost_tasks_lose_and_repeat_no_alert(spark, sample_dir):
     alerts = triage.crash_enrich_stream(spark, sample_dir, model=DiesOnce())
     assert_same_rows(alerts, run_sql(triage_sql.CRASH_ALERTS, sample_dir))
