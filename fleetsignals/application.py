@@ -9,8 +9,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
 from typing import Any
 
@@ -20,22 +20,37 @@ from fleetsignals.alerts.feed import FEED, feed_of_alerts
 from fleetsignals.branches import CrashBranch, EngineBranch
 from fleetsignals.detection.crash import CrashRule
 from fleetsignals.detection.engine import EngineRule
-from fleetsignals.ingest.devices import normalizing_stage
-from fleetsignals.ingest.records import decode, decoded_schema, decoding_stage, readable
-from fleetsignals.ingest.requests import REFUSED_REQUESTS, TELEMETRY_TOPIC, ingest_stage
-from fleetsignals.schemas import LOG_POSITION, POSTED_RECORDS, RECORDS, REQUESTS, TELEMETRY, event_fields
+from fleetsignals.detection.signals import CRASH, ENGINE
+from fleetsignals.ingest.devices import DeviceIntake
+from fleetsignals.ingest.records import RecordIntake
+from fleetsignals.ingest.requests import REFUSED_REQUESTS, TELEMETRY_TOPIC, RequestIntake
+from fleetsignals.schemas import (
+    INT,
+    LOG_POSITION,
+    POSTED_RECORDS,
+    RECORDS,
+    REQUEST_POSITION,
+    REQUESTS,
+    event_fields,
+    struct,
+)
+from fleetsignals.sources.paths import SharedPath
 from fleetsignals.sources.tables import AppendTable
-from fleetsignals.sources.topics import FolderTopic, KafkaCluster, KafkaTopic, open_topic
+from fleetsignals.sources.topics import KafkaCluster, Topics
 from fleetsignals.sources.workspace import workspace
 from fleetsignals.streaming.clock import RECORD_CLOCK, Clock, clock_named
-from fleetsignals.streaming.pipeline import Pipeline, Stages
-from fleetsignals.triage.hosted import model_from_settings
-from fleetsignals.triage.models import Model, StandInModel
+from fleetsignals.streaming.pipeline import Pipeline
+from fleetsignals.streaming.settling import PARTITION, Intake, Settling
+from fleetsignals.triage.hosted import model_from_settings, session_model
+from fleetsignals.triage.models import Model
 
 REQUESTS_TOPIC = "ingest_requests"
 DEVICES_TOPIC = "device_records"
 TOPICS_FOLDER = "topics"
 
+_SOURCES = {REQUESTS_TOPIC: REQUESTS, TELEMETRY_TOPIC: RECORDS, DEVICES_TOPIC: RECORDS}
+_TOPICS = (*_SOURCES, CRASH.signal_table, ENGINE.signal_table, CRASH.alert_table, ENGINE.alert_table)
+
 
 @dataclass(frozen=True)
 class AppConfig:
@@ -44,23 +59,31 @@ class AppConfig:
     ``work_dir`` holds its tables and checkpoints, and a new start in the same folder resumes. ``source`` is the topic
     to read: ``ingest_requests`` for posted bodies, ``vehicle_telemetry`` for events that others publish, or
     ``device_records`` for dongle payloads. Topics are in ``kafka`` if that is given, and otherwise folders under
-    ``work_dir/topics``. With ``publish``, each stage's output also goes out on a topic. Without ``atomic_requests``,
-    the good events of a faulty request are taken.
+    ``work_dir/topics``. ``topic_names`` gives any of them another name than its standard one. With ``publish``, each
+    stage's output also goes out on a topic. Without ``atomic_requests``, the good events of a faulty request are taken.
+    Without ``model``, the session's settings name one.
     """
 
     work_dir: str | None = None
     crash_rule: CrashRule = CrashRule()
     engine_rule: EngineRule = EngineRule()
     clock: Clock = RECORD_CLOCK
-    model: Model = StandInModel()
+    model: Model | None = None
     kafka: KafkaCluster | None = None
     atomic_requests: bool = True
     publish: bool = False
     source: str = REQUESTS_TOPIC
+    topic_names: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        if self.source not in _INTAKES:
-            raise ValueError(f"source must be one of {list(_INTAKES)}, not {self.source!r}")
+        if self.source not in _SOURCES:
+            raise ValueError(f"source must be one of {list(_SOURCES)}, not {self.source!r}")
+        if unknown := self.topic_names.keys() - _TOPICS:
+            raise ValueError(f"only the topics {list(_TOPICS)} can be renamed, not {sorted(unknown)}")
+
+    def topics(self, folder: SharedPath) -> Topics:
+        """The topics of the application that works in ``folder``."""
+        return Topics(folder / TOPICS_FOLDER, self.kafka, self.topic_names)
 
     @classmethod
     def from_settings(cls, settings: Mapping[str, Any]) -> AppConfig:
@@ -82,79 +105,41 @@ class AppConfig:
 class Application:
     """The application's stages and tables. ``pipeline`` starts and stops them all.
 
-    Input comes from the topic ``source``, unless a stream of its rows is given. Stages always hand over through
-    folders, where a micro-batch appears at once; half of one would move the next stage's watermark too early.
+    Input comes from the topic ``source``, unless a stream of its rows is given. One stage takes it in, decodes it
+    once and runs both detectors. The later stages read stored tables, in any order.
     """
 
     def __init__(self, spark: SparkSession, config: AppConfig, stream: DataFrame | None = None) -> None:
         folder = workspace(spark, "application", config.work_dir)
-        topics = folder / TOPICS_FOLDER
-        intake = _INTAKES[config.source](folder, config)
-        self.source = open_topic(config.source, intake.schema, topics, config.kafka)
-        self.quarantine = intake.quarantine
+        topics, model = config.topics(folder), config.model or session_model(spark)
+        self.source = topics.open(config.source, _SOURCES[config.source])
         self.crash = CrashBranch(folder, config.crash_rule)
         self.engine = EngineBranch(folder, config.engine_rule)
         self.feed = AppendTable(folder / "alert_feed", FEED)
 
         feed = feed_of_alerts(self.crash.alerts.read_stream(), self.engine.alerts.read_stream())
-        detection = {}
-        triage = {}
-        outputs = {"alert_feed": self.feed.sink(feed)}
-        for branch in (self.crash, self.engine):
-            detection |= branch.detection_stages(intake.readings(branch.inputs(intake.clock)), intake.clock)
-            triage |= branch.triage_stages(config.model)
-            if config.publish:
-                outputs |= branch.publishing_stages(topics, config.kafka)
-        stream = self.source.read_stream() if stream is None else stream
-        self.pipeline = Pipeline(folder, *intake.tiers(stream), detection, triage, outputs)
-
-
-class _RequestIntake:
-    """Validates posted requests and publishes their events as the records that the detectors read."""
-
-    schema = REQUESTS
-
-    def __init__(self, folder: SharedPath, config: AppConfig) -> None:
-        self.clock = replace(config.clock, tiebreak=("request_id", "pos"))
-        self.quarantine = AppendTable(folder / "refused_requests", REFUSED_REQUESTS)
-        self._records = FolderTopic(folder / TOPICS_FOLDER / TELEMETRY_TOPIC, POSTED_RECORDS)
-        self._config = config
-
-    def tiers(self, requests: DataFrame) -> Iterator[Stages]:
-        yield {"ingest": ingest_stage(requests, self._records, self.quarantine, self._config.atomic_requests)}
-        if self._config.publish and self._config.kafka is not None:
-            topic = KafkaTopic(requests.sparkSession, self._config.kafka, [TELEMETRY_TOPIC], POSTED_RECORDS)
-            yield {f"publish_{TELEMETRY_TOPIC}": topic.sink(self._records.read_stream())}
-
-    def readings(self, fields: Sequence[str]) -> DataFrame:
-        return readable(decode(self._records.read_stream(), event_fields(fields)))
-
-
-class _RecordIntake:
-    """Decodes the records that other producers put on the telemetry topic into a typed table."""
-
-    schema = RECORDS
-    _table_schema = decoded_schema()
-
-    def __init__(self, folder: SharedPath, config: AppConfig) -> None:
-        self.clock = config.clock
-        self.quarantine = AppendTable(folder / "unreadable_records", RECORDS)
-        self._telemetry = AppendTable(folder / "vehicle_telemetry", self._table_schema)
-
-    def tiers(self, records: DataFrame) -> Iterator[Stages]:
-        yield {"decoding": decoding_stage(records, self._telemetry, self.quarantine)}
-
-    def readings(self, fields: Sequence[str]) -> DataFrame:
-        return self._telemetry.read_stream().select(*LOG_POSITION.names, *fields)
-
-
-class _DeviceIntake(_RecordIntake):
-    """Does the same for the payloads of dongles."""
-
-    _table_schema = TELEMETRY
-
-    def tiers(self, records: DataFrame) -> Iterator[Stages]:
-        yield {"normalizing": normalizing_stage(records, self._telemetry, self.quarantine)}
-
-
-_INTAKES = {REQUESTS_TOPIC: _RequestIntake, TELEMETRY_TOPIC: _RecordIntake, DEVICES_TOPIC: _DeviceIntake}
+        outlets = {"alert_feed": self.feed.sink(feed)}
+        if config.publish:
+            outlets |= self.crash.publishing_stages(topics) | self.engine.publishing_stages(topics)
+
+        clock = config.clock
+        fields = event_fields({*self.crash.inputs(clock), *self.engine.inputs(clock)})
+        if config.source == REQUESTS_TOPIC:
+            clock = replace(clock, tiebreak=("request_id", "pos"))
+            records = replace(topics, kafka=None).open(TELEMETRY_TOPIC, POSTED_RECORDS)
+            self.quarantine = AppendTable(folder / "refused_requests", REFUSED_REQUESTS)
+            requests = RequestIntake(records, self.quarantine, config.atomic_requests, fields)
+            intake = Intake(requests.store, struct(REQUEST_POSITION, fields))
+            if config.publish and config.kafka is not None:
+                outlets["publish_telemetry"] = topics.open(TELEMETRY_TOPIC, POSTED_RECORDS).sink(records.read_stream())
+        else:
+            decoder = DeviceIntake(folder) if config.source == DEVICES_TOPIC else RecordIntake(folder)
+            self.quarantine = decoder.quarantine
+            intake = Intake(decoder.store, struct(LOG_POSITION, fields))
+
+        if stream is None:
+            stream = topics.open(config.source, struct(self.source.schema, **{PARTITION: INT})).read_stream()
+        outputs = self.crash.outputs(clock) + self.engine.outputs(clock)
+        detection = Settling(folder / "detection", stream, outputs, clock, intake)
+        triage = self.crash.triage_stages(model) | self.engine.triage_stages(model)
+        self.pipeline = Pipeline(folder, {"detection": detection}, triage, outlets)

@@ -2,23 +2,31 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fleetsignals.detection import event_time
 from fleetsignals.detection.crash import CRASH_INPUTS, CrashRule, detect_crashes
 from fleetsignals.detection.engine import ENGINE_INPUTS, EngineRule, detect_engine_faults
 from fleetsignals.detection.signals import CRASH, ENGINE, SignalKind, to_records
+from fleetsignals.functions.times import MICROSECOND, shifted
 from fleetsignals.schemas import KEY_AND_VALUE
 from fleetsignals.sources.paths import SharedPath
 from fleetsignals.sources.tables import AppendTable
-from fleetsignals.sources.topics import KafkaCluster, open_topic
-from fleetsignals.streaming.clock import DEVICE_CLOCK, Clock
-from fleetsignals.triage.agent import judge_signals
+from fleetsignals.sources.topics import Topics
+from fleetsignals.streaming.clock import DEVICE_CLOCK, LATENESS, Clock
+from fleetsignals.streaming.settling import Findings, Output, Settling
+from fleetsignals.triage.agent import FAILED
+from fleetsignals.triage.answers import Answers
 from fleetsignals.triage.models import Model
 
+logger = logging.getLogger(__name__)
+
 
 class Branch(ABC):
     """The tables and stages of one kind of signal, kept under ``folder``."""
@@ -26,13 +34,17 @@ class Branch(ABC):
     def __init__(self, folder: SharedPath, kind: SignalKind, sensors: tuple[str, ...]) -> None:
         self.kind = kind
         self.signals = AppendTable(folder / kind.signal_table, kind.signals)
+        # The alerts are some of the columns of the stored answers.
+        self.answers = Answers(folder / kind.alert_table, kind.signals, kind)
         self.alerts = AppendTable(folder / kind.alert_table, kind.alerts)
+        self.failed_signals = AppendTable(folder / self._named("failed_signals"), self.answers.table.schema)
         self.set_aside = AppendTable(folder / self._named("set_aside"), event_time.SET_ASIDE_COUNTS)
+        self._folder = folder
         self._sensors = sensors
 
     @abstractmethod
-    def detect(self, telemetry: DataFrame, clock: Clock) -> DataFrame:
-        """The signals in ``telemetry``."""
+    def findings(self, clock: Clock) -> Findings:
+        """How ``signals`` follow from readings that arrive at the time that ``clock`` gives them."""
 
     @abstractmethod
     def set_aside_cause(self) -> Column:
@@ -42,27 +54,44 @@ class Branch(ABC):
         """The declared fields that detection on ``clock`` reads."""
         return (*self._sensors, clock.column) if clock.column == DEVICE_CLOCK.column else self._sensors
 
-    def detection_stages(self, telemetry: DataFrame, clock: Clock) -> dict[str, DataStreamWriter]:
-        """Append a stream's signals to ``signals``; on the device clock, also count what is ``set_aside``."""
-        stages = {}
-        if clock.column == DEVICE_CLOCK.column:
-            cause = self.set_aside_cause()
-            stages[self._named("set_aside")] = event_time.set_aside_stage(telemetry, cause, self.set_aside)
-            telemetry = event_time.admitted(telemetry, cause)
-        return stages | {self._named("detection"): self.signals.sink(self.detect(telemetry, clock))}
+    def outputs(self, clock: Clock) -> list[Output]:
+        """What detection on ``clock`` keeps up to date: ``signals``, and on the device clock also ``set_aside``."""
+        findings = self.findings(clock)
+        if clock.column != DEVICE_CLOCK.column:
+            return [findings]
+        cause = self.set_aside_cause()
+        # The readings that count for a signal arrive between LATENESS before its span and LATENESS after it.
+        by_arrival = replace(
+            findings,
+            find=lambda readings: findings.find(event_time.admitted(readings, cause)),
+            final_at=shifted(findings.final_at, LATENESS),
+            reach=findings.reach + 2 * LATENESS,
+        )
+        return [by_arrival, event_time.SetAsideCounts(self.set_aside, cause)]
+
+    def detection_stages(self, telemetry: DataFrame, clock: Clock) -> dict[str, Settling]:
+        """Keep ``outputs`` up to date from a stream of readings."""
+        name = self._named("detection")
+        return {name: Settling(self._folder / name, telemetry, self.outputs(clock), clock)}
 
     def triage_stages(self, model: Model) -> dict[str, DataStreamWriter]:
-        """Have ``model`` judge each stored signal once, and append its answer to ``alerts``."""
-        judged = judge_signals(self.signals.read_stream(), self.kind, model)
-        return {self._named("triage"): self.alerts.sink(judged)}
+        """Have ``model`` judge each stored signal once. Those that it fails on also go to ``failed_signals``."""
+
+        def judge(signals: DataFrame, batch_id: int) -> None:
+            failed = self.answers.ask(signals, model, batch_id).where(F.col("status") == FAILED)
+            if example := failed.first():
+                logger.warning("The model failed with %s; see %s", example.agent_error, self.failed_signals.path.uri)
+                self.failed_signals.append(failed, batch_id)
+
+        return {self._named("triage"): self.signals.read_stream().writeStream.foreachBatch(judge)}
 
-    def publishing_stages(self, topics: SharedPath, kafka: KafkaCluster | None) -> dict[str, DataStreamWriter]:
+    def publishing_stages(self, topics: Topics, with_alerts: bool = True) -> dict[str, DataStreamWriter]:
         """Publish the stored signals and alerts as JSON records, to the topics named after their tables."""
-        stages = {}
-        for name, table in ((self.kind.signal_table, self.signals), (self.kind.alert_table, self.alerts)):
-            topic = open_topic(name, KEY_AND_VALUE, topics, kafka)
-            stages[f"publish_{name}"] = topic.sink(to_records(table.read_stream(), table.schema))
-        return stages
+        tables = {self.kind.signal_table: self.signals} | ({self.kind.alert_table: self.alerts} if with_alerts else {})
+        return {
+            f"publish_{name}": topics.open(name, KEY_AND_VALUE).sink(to_records(table.read_stream(), table.schema))
+            for name, table in tables.items()
+        }
 
     def _named(self, suffix: str) -> str:
         return f"{self.kind.name.lower()}_{suffix}"
@@ -75,8 +104,14 @@ class CrashBranch(Branch):
         super().__init__(folder, CRASH, CRASH_INPUTS)
         self._rule = rule
 
-    def detect(self, telemetry: DataFrame, clock: Clock) -> DataFrame:
-        return detect_crashes(telemetry, self._rule, clock)
+    def findings(self, clock: Clock) -> Findings:
+        return Findings(
+            self.signals,
+            lambda readings: detect_crashes(readings, self._rule, clock),
+            final_at=F.col("signal_time"),
+            reach=self._rule.max_gap,
+            key=("vehicle_id", "signal_time", "speed_kmph", "accel_mag"),
+        )
 
     def set_aside_cause(self) -> Column:
         return event_time.crash_set_aside_cause()
@@ -89,8 +124,14 @@ class EngineBranch(Branch):
         super().__init__(folder, ENGINE, ENGINE_INPUTS)
         self._rule = rule
 
-    def detect(self, telemetry: DataFrame, clock: Clock) -> DataFrame:
-        return detect_engine_faults(telemetry, self._rule, clock)
+    def findings(self, clock: Clock) -> Findings:
+        return Findings(
+            self.signals,
+            lambda readings: detect_engine_faults(readings, self._rule, clock),
+            final_at=shifted("window_end", -MICROSECOND),
+            reach=self._rule.window,
+            key=("vehicle_id", "window_end"),
+        )
 
     def set_aside_cause(self) -> Column:
         return event_time.engine_set_aside_cause(self._rule.step)

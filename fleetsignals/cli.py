@@ -13,15 +13,17 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from fleetsignals.alerts.reader import FeedReader, read_alert_topics
-from fleetsignals.application import TOPICS_FOLDER, AppConfig, Application
+from fleetsignals.application import AppConfig, Application
 from fleetsignals.plans import alerts, crashes, detection, fleet, health, ingest, learning, triage, tuning
 from fleetsignals.session import build_session
 from fleetsignals.sources.paths import SharedPath
 from fleetsignals.streaming.modes import Follow
 from fleetsignals.streaming.replay import Replay
+from fleetsignals.triage.agent import register_triage_agents
+from fleetsignals.triage.hosted import session_model
 
 JOB_MODULES = (ingest, detection, tuning, triage, alerts, crashes, health, fleet, learning)
-STREAM_MODES = {"replay": Replay(), "follow": Follow(), "once": Follow(once=True)}
+STREAM_MODES = {"replay": Replay(), "in-place": Replay(in_place=True), "follow": Follow(), "once": Follow(once=True)}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -55,7 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--day", type=date.fromisoformat, help="the one UTC day that a daily job recomputes")
     run.set_defaults(command=_run)
 
-    sql = commands.add_parser("sql", help="query telemetry, signals and alerts by name")
+    sql = commands.add_parser("sql", help="query telemetry, signals and alerts, and call the agents, by name")
     sql.add_argument("statement")
     sql.set_defaults(command=_sql)
 
@@ -100,6 +102,7 @@ def _run(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None
 def _sql(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None:
     spark = build_session()
     fleet.stage_counts_hourly(spark, arguments.data, work_dir=arguments.work_dir)
+    register_triage_agents(spark, session_model(spark))
     _deliver(spark.sql(arguments.statement), arguments.output)
 
 
@@ -111,7 +114,7 @@ def _live(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> Non
 def _subscribe(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None:
     config = _read_resumable_config(parser, arguments.config)
     folder = SharedPath(build_session(), config.work_dir)
-    reader = FeedReader(folder / "readers" / arguments.reader, read_alert_topics(folder / TOPICS_FOLDER, config.kafka))
+    reader = FeedReader(folder / "readers" / arguments.reader, read_alert_topics(config.topics(folder)))
     print(f"Delivering alerts to {reader.feed.path.uri}")
     reader.next_run().run(arguments.once)
 

@@ -4,39 +4,42 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetsignals.detection.crash import CrashRule, motion, vehicle_timeline
-from fleetsignals.functions.times import duration_text, floor_time, seconds_between, shifted
-from fleetsignals.operators.grouping import aggregate_by_sorting
-from fleetsignals.operators.previous import closed_slices
-from fleetsignals.operators.timeline import SLICE
-from fleetsignals.streaming.clock import RECORD_CLOCK, Clock
+from fleetsignals.detection.crash import CrashRule, detect_crashes
+from fleetsignals.detection.signals import CRASH, ENGINE
+from fleetsignals.functions.times import floor_time, seconds_between, shifted
+from fleetsignals.operators.measures import greatest
+from fleetsignals.operators.surroundings import around
+from fleetsignals.operators.timeline import Timeline
+from fleetsignals.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, struct
+from fleetsignals.sources.paths import SharedPath
+from fleetsignals.sources.tables import AppendTable
+from fleetsignals.streaming.settling import Findings
 
 ENGINE_LOOKBACK = timedelta(minutes=5)
 # Readings this soon after a crash may have been on their way already, so they are no sign of life.
 SETTLING_TIME = timedelta(seconds=5)
 SILENCE_DEADLINE = timedelta(seconds=60)
 
-# Deadlines are checked once in this many slices. Fewer would escalate sooner, but hold more windows in state.
-_SLICES_PER_CHECK = 3
-_CRASH_COLUMNS = ("record_id", "vehicle_id", "signal_time", "reason")
+_CRASH = struct(record_id=BIGINT, vehicle_id=STRING, signal_time=TIMESTAMP, reason=STRING)
+CORRELATIONS = struct(_CRASH, window_end=TIMESTAMP, stddev_load=DOUBLE, load_range=DOUBLE, lead_s=DOUBLE)
+ESCALATIONS = struct(_CRASH, last_heard=TIMESTAMP, escalated_at=TIMESTAMP)
 
 
 def with_preceding_engine_signals(
-    crashes: DataFrame, faults: DataFrame, clock: Clock = RECORD_CLOCK, lookback: timedelta = ENGINE_LOOKBACK
+    crashes: DataFrame, faults: DataFrame, lookback: timedelta = ENGINE_LOOKBACK
 ) -> DataFrame:
     """Each crash signal with every engine signal of its vehicle that ended at most ``lookback`` before.
 
-    A crash signal that nothing precedes appears once, with nulls. Both inputs are tables or both streams. The join key
-    includes a period of time, so a crash meets only the few windows of two such periods, however busy its vehicle is.
+    A crash signal that nothing precedes appears once, with nulls. The join key includes a period of time, so a crash
+    meets only the few windows of two such periods, however busy its vehicle is.
     """
-    crashes = clock.on("signal_time").timed(crashes.select(*_CRASH_COLUMNS).dropna(subset="vehicle_id"))
+    crashes = crashes.select(*_CRASH.names).dropna(subset="vehicle_id")
     faults = faults.select(F.col("vehicle_id").alias("faulty_id"), "window_end", "stddev_load", "load_range")
     period = floor_time("window_end", lookback)
     faults = faults.withColumn("period", F.explode(F.array(period, shifted(period, lookback))))
-    faults = clock.on("window_end").timed(faults.dropna(subset="faulty_id"))
 
     window_end = F.col("window_end")
     precedes = (
@@ -44,62 +47,42 @@ def with_preceding_engine_signals(
         & (floor_time("signal_time", lookback) == F.col("period"))
         & F.col("signal_time").between(window_end, window_end + F.lit(lookback))
     )
-    return crashes.join(faults, precedes, "left").select(
-        *_CRASH_COLUMNS,
-        "window_end",
-        "stddev_load",
-        "load_range",
-        seconds_between("window_end", "signal_time").alias("lead_s"),
-    )
+    lead = seconds_between("window_end", "signal_time")
+    return crashes.join(faults, precedes, "left").withColumn("lead_s", lead).select(*CORRELATIONS.names)
 
 
 def silent_after_crash(
-    telemetry: DataFrame,
-    rule: CrashRule = CrashRule(),
-    clock: Clock = RECORD_CLOCK,
-    deadline: timedelta = SILENCE_DEADLINE,
+    telemetry: DataFrame, rule: CrashRule = CrashRule(), deadline: timedelta = SILENCE_DEADLINE
 ) -> DataFrame:
-    """The crash signals of a stream after which the vehicle sends nothing from settling time to deadline.
+    """The crash signals after which the vehicle sends nothing from the settling time to the deadline."""
+    readings = telemetry.dropna(subset="vehicle_id")
+    signals = detect_crashes(readings, rule).select(*_CRASH.names, F.col("signal_time").alias("ingest_time"))
+    heard = around(signals, readings, Timeline(), deadline, {}, {"last_heard": greatest(F.col("ingest_time"))})
+    times = {"last_heard": F.coalesce("last_heard", "signal_time"), "escalated_at": shifted("signal_time", deadline)}
+    is_silent = F.col("last_heard") <= shifted("signal_time", SETTLING_TIME)
+    return heard.withColumns(times).where(is_silent).select(*ESCALATIONS.names)
 
-    The first aggregation reduces each few seconds of a vehicle to its signals and to when it was first and last heard.
-    The second looks at those summaries over a deadline's length and closes by the watermark, so an escalation never
-    waits for the silent vehicle.
-    """
-    if deadline < SETTLING_TIME + clock.stream_slice:
-        raise ValueError(f"the deadline must be at least {SETTLING_TIME + clock.stream_slice}")
-    step = _SLICES_PER_CHECK * clock.stream_slice
-    outlook = F.window("closed_at", duration_text(step + deadline + clock.stream_slice), duration_text(step))
-    summaries = _slice_summaries(telemetry.dropna(subset="vehicle_id"), rule, clock).withColumn("window", outlook)
-    gathered = [F.flatten(F.collect_list(name)).alias(name) for name in ("heard", "signals")]
-
-    escalated_at = shifted("signal_time", deadline)
-    last_heard = F.array_max(F.filter("heard", lambda heard: heard <= escalated_at))
-    return (
-        aggregate_by_sorting(summaries, ("vehicle_id", "window"), gathered)
-        .select("vehicle_id", "window.start", "heard", F.inline("signals"))
-        .where(floor_time("signal_time", step) == F.col("start"))
-        .select(*_CRASH_COLUMNS, last_heard.alias("last_heard"), escalated_at.alias("escalated_at"))
-        .where(F.col("last_heard") <= shifted("signal_time", SETTLING_TIME))
+
+def live_correlations(path: SharedPath, lookback: timedelta = ENGINE_LOOKBACK) -> Findings:
+    """``with_preceding_engine_signals`` on a stream of signals of both kinds that has their time as ``ingest_time``."""
+
+    def correlate(signals: DataFrame) -> DataFrame:
+        crashes, faults = (signals.where(F.col("kind") == kind.name) for kind in (CRASH, ENGINE))
+        return with_preceding_engine_signals(crashes, faults, lookback)
+
+    return Findings(
+        AppendTable(path, CORRELATIONS), correlate, F.col("signal_time"), lookback, ("record_id", "window_end")
     )
 
 
-def _slice_summaries(telemetry: DataFrame, rule: CrashRule, clock: Clock) -> DataFrame:
-    """For each vehicle and closed slice, its crash ``signals`` and its first and last time as ``heard``."""
-    time = clock.column
-
-    def as_signal(reading: Column, index: Column) -> Column:
-        before = F.get("rows", index - 1)
-        speed_delta = reading["speed_kmph"] - before["speed_kmph"]
-        reason = rule.reason_for(before[time], reading[time], speed_delta, reading["accel_mag"])
-        fields = {"record_id": reading["record_id"], "signal_time": reading[time], "reason": reason}
-        signal = F.struct(*[value.alias(name) for name, value in fields.items()])
-        return F.when((reading[time] >= F.col(SLICE)) & reason.isNotNull(), signal)
-
-    readings = motion(telemetry, clock)
-    own_times = F.filter(f"rows.{time}", lambda heard: heard >= F.col(SLICE))
-    return closed_slices(readings, vehicle_timeline(readings, clock), rule.max_gap).select(
-        "vehicle_id",
-        F.window_time("window").alias("closed_at"),
-        F.array(F.array_min(own_times), F.array_max(own_times)).alias("heard"),
-        F.array_compact(F.transform("rows", as_signal)).alias("signals"),
+def live_escalations(
+    path: SharedPath, rule: CrashRule = CrashRule(), deadline: timedelta = SILENCE_DEADLINE
+) -> Findings:
+    """``silent_after_crash`` on a stream. An escalation waits for its deadline, and never for the silent vehicle."""
+    return Findings(
+        AppendTable(path, ESCALATIONS),
+        lambda readings: silent_after_crash(readings, rule, deadline),
+        final_at=F.col("escalated_at"),
+        reach=rule.max_gap + deadline,
+        key=("record_id",),
     )

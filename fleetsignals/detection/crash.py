@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -56,12 +56,6 @@ class CrashRule:
         return F.when(at_most_apart(prev_time, time, self.max_gap), fired)
 
 
-def vehicle_timeline(readings: DataFrame, clock: Clock = RECORD_CLOCK) -> Timeline:
-    """Each vehicle's readings in the order of ``clock``, in slices that suit a table or a stream."""
-    timeline = Timeline(time=clock.column, tiebreak=clock.tiebreak)
-    return replace(timeline, slice=clock.stream_slice) if readings.isStreaming else timeline
-
-
 def motion(telemetry: DataFrame, clock: Clock = RECORD_CLOCK, carry: Sequence[str] = ()) -> DataFrame:
     """Each timed reading's position, finite ``speed_kmph`` and ``accel_mag``, and the columns ``carry``."""
     narrowed = telemetry.select(
@@ -83,7 +77,7 @@ def pair_readings(
     With ``within``, a predecessor that is further back counts as none.
     """
     readings = motion(telemetry, clock, carry)
-    paired = with_previous(readings, vehicle_timeline(readings, clock), PREVIOUS_SPEED, within)
+    paired = with_previous(readings, Timeline(time=clock.column, tiebreak=clock.tiebreak), PREVIOUS_SPEED, within)
     return paired.withColumn("speed_delta", F.col("speed_kmph") - F.col("prev_speed"))
 
 
@@ -93,10 +87,9 @@ def detect_crashes(
     clock: Clock = RECORD_CLOCK,
     carry: Sequence[str] = (),
 ) -> DataFrame:
-    """The crash signals of a table or stream, between the clock's tie-break columns and those in ``carry``.
+    """The crash signals of a table, between the clock's tie-break columns and those in ``carry``.
 
-    A vehicle's first reading never signals, and there is no cooldown. A table is sampled at once, to see whether its
-    readings are crowded.
+    A vehicle's first reading never signals, and there is no cooldown.
     """
     return (
         pair_readings(telemetry, clock, rule.max_gap, carry)

@@ -78,7 +78,7 @@ def window_statistics(
     clock: Clock = RECORD_CLOCK,
     aggregates: Sequence[Column] = (),
 ) -> DataFrame:
-    """Load statistics and further ``aggregates`` for each vehicle and window of a table or stream."""
+    """Load statistics and further ``aggregates`` for each vehicle and window of a table."""
     window = F.window(clock.column, duration_text(rule.window), duration_text(rule.step))
     windows = clock.timed(telemetry).groupBy("vehicle_id", window).agg(*load_statistics(), *aggregates)
     return windows.select(
@@ -95,7 +95,7 @@ def detect_engine_faults(
     clock: Clock = RECORD_CLOCK,
     **aggregates: Column,
 ) -> DataFrame:
-    """The engine signals of a table or stream, each followed by the named ``aggregates`` of its window."""
+    """The engine signals of a table, each followed by the named ``aggregates`` of its window."""
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     return (
         window_statistics(telemetry, rule, clock, named)

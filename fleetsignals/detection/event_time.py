@@ -1,21 +1,22 @@
 """Detection on the devices' own clocks.
 
-Spark keeps one watermark for the whole stream, so a single device whose clock runs ahead would make every other vehicle
-late. Each reading is therefore judged against its own ``ingest_time`` first. What is set aside then depends on neither
-other vehicles nor batch boundaries, and Spark's watermark drops nothing more.
+A stream that went by the newest device time would let a single clock that runs ahead make every other vehicle late.
+Each reading is therefore judged against its own ``ingest_time``. What is set aside then depends on neither other
+vehicles nor batch boundaries.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from fleetsignals.detection.crash import CrashRule, detect_crashes
 from fleetsignals.detection.engine import WINDOW
+from fleetsignals.detection.signals import CRASH, ENGINE
 from fleetsignals.functions.times import SECOND, at_most_apart, floor_time, shifted, utc_date
 from fleetsignals.operators.measures import greatest
 from fleetsignals.operators.running import with_running
@@ -23,6 +24,8 @@ from fleetsignals.operators.timeline import Timeline
 from fleetsignals.schemas import BIGINT, STRING, struct
 from fleetsignals.sources.tables import AppendTable
 from fleetsignals.streaming.clock import DEVICE_CLOCK, LATENESS, RECORD_CLOCK
+from fleetsignals.streaming.history import History
+from fleetsignals.streaming.settling import Step
 
 UNTIMED = "untimed"
 AHEAD = "ahead"
@@ -48,13 +51,27 @@ def admitted(telemetry: DataFrame, cause: Column) -> DataFrame:
     return telemetry.where(cause.isNull())
 
 
-def set_aside_stage(telemetry: DataFrame, cause: Column, counts: AppendTable) -> DataStreamWriter:
-    """Append to ``counts`` how many readings of each micro-batch were set aside, by cause."""
+@dataclass(frozen=True)
+class SetAsideCounts:
+    """An output of a ``Settling`` stage that counts each micro-batch's set-aside readings by ``cause``."""
 
-    def count(batch: DataFrame, batch_id: int) -> None:
-        counts.append(batch.groupBy("cause").agg(F.count("*").alias("readings")), batch_id)
+    table: AppendTable
+    cause: Column
+    reach: timedelta = timedelta(0)
 
-    return telemetry.select(cause.alias("cause")).dropna().writeStream.foreachBatch(count)
+    def emit(self, readings: History, step: Step) -> None:
+        if step.takes_batch:
+            causes = readings.table.read(step.batch_id).select(self.cause.alias("cause")).dropna()
+            self.table.append(causes.groupBy("cause").agg(F.count("*").alias("readings")), step.batch_id)
+
+
+def set_aside_by_day(telemetry: DataFrame, window: timedelta = WINDOW) -> DataFrame:
+    """Per day of arrival, ``kind`` of detector and ``cause``, the ``readings`` that are set aside."""
+    causes = F.create_map(
+        F.lit(CRASH.name), crash_set_aside_cause(), F.lit(ENGINE.name), engine_set_aside_cause(window)
+    )
+    judged = telemetry.select(utc_date("ingest_time").alias("ingest_date"), F.explode(causes).alias("kind", "cause"))
+    return judged.dropna(subset="cause").groupBy(*judged.columns).agg(F.count("*").alias("readings"))
 
 
 def audit_lateness(

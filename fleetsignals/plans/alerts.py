@@ -17,13 +17,15 @@ from fleetsignals.application import DEVICES_TOPIC, REQUESTS_TOPIC, TOPICS_FOLDE
 from fleetsignals.branches import CrashBranch, EngineBranch
 from fleetsignals.detection.signals import DETECTOR_INPUTS, detect_all
 from fleetsignals.functions.times import micros
-from fleetsignals.sources.dataset import read_for_parsing, read_telemetry, spread_if_small
+from fleetsignals.sources.dataset import read_input, read_telemetry
 from fleetsignals.sources.tables import AppendTable
-from fleetsignals.sources.topics import KafkaCluster
+from fleetsignals.sources.topics import KafkaCluster, Topics
 from fleetsignals.sources.workspace import workspace
-from fleetsignals.streaming.modes import StreamMode
-from fleetsignals.streaming.replay import Inbox, Replay
-from fleetsignals.triage.models import Model, StandInModel
+from fleetsignals.streaming.modes import StreamMode, StreamRun
+from fleetsignals.streaming.replay import DELIVERY, Inbox, Replay
+from fleetsignals.streaming.settling import Settling
+from fleetsignals.triage.hosted import session_model
+from fleetsignals.triage.models import Model
 
 
 def requests_to_alerts_stream(
@@ -64,21 +66,22 @@ def alert_topics_stream(
     *,
     work_dir: str | None = None,
     mode: StreamMode = Replay(),
-    model: Model = StandInModel(),
+    model: Model | None = None,
     kafka: KafkaCluster | None = None,
 ) -> DataFrame:
     """Detect, judge and publish signals and alerts as JSON records; return the feed that a subscriber gets."""
     run = mode.begin(workspace(spark, "alert_topics_stream", work_dir))
     crash = CrashBranch(run.folder)
     engine = EngineBranch(run.folder)
-    topics = run.folder / TOPICS_FOLDER
+    topics, clock, model = Topics(run.folder / TOPICS_FOLDER, kafka), run.clock(), model or session_model(spark)
     readings = run.read_input(data_dir, "vehicle_telemetry", DETECTOR_INPUTS)
     feed = AppendTable(run.folder / "alert_feed", FEED)
+    outputs = crash.outputs(clock) + engine.outputs(clock)
     run.execute_stages(
-        crash.detection_stages(readings, run.clock()) | engine.detection_stages(readings, run.clock()),
+        {"detection": Settling(run.folder / "detection", readings, outputs, clock)},
         crash.triage_stages(model) | engine.triage_stages(model),
-        crash.publishing_stages(topics, kafka) | engine.publishing_stages(topics, kafka),
-        {"alert_feed": feed.sink(feed_of_records(read_alert_topics(topics, kafka)))},
+        crash.publishing_stages(topics) | engine.publishing_stages(topics),
+        {"alert_feed": feed.sink(feed_of_records(read_alert_topics(topics, "earliest")))},
     )
     return feed.read()
 
@@ -91,7 +94,7 @@ def alert_feed_stream(
     One row per delivered record. A model's answer that is not JSON is shown as the explanation.
     """
     run = mode.begin(workspace(spark, "alert_feed_stream", work_dir))
-    records = spread_if_small(run.read_in_any_order(data_dir, "alert_records"), data_dir, "alert_records")
+    records = run.read_in_any_order(data_dir, "alert_records")
     feed = run.execute_into("alert_feed", feed_of_records(records))
     return feed.select("record_id", "kind", "unparseable", "vehicle_id", *VERDICT.names, "message")
 
@@ -109,7 +112,7 @@ def alert_feed_from_latest(
     The reader joins and stops the given times before the last alert. ``reader_run`` tells which run delivered a row.
     """
     folder = workspace(spark, "alert_feed_from_latest", work_dir)
-    records = read_for_parsing(spark, data_dir, "alert_records")
+    records = read_input(spark, data_dir, "alert_records")
     (end,) = records.agg(F.unix_micros(F.max("ingest_time"))).first()
     age = F.lit(end) - F.unix_micros("ingest_time")
     backlog, while_reading, while_stopped = range(3)
@@ -118,7 +121,7 @@ def alert_feed_from_latest(
         .when(age >= micros(stops_before_end), while_reading)
         .otherwise(while_stopped)
     )
-    inbox = Inbox(folder / "replay", records, delivery)
+    inbox = Inbox(folder / "replay", records, ["record_id"], lambda _: records.withColumn(DELIVERY, delivery))
     reader = FeedReader(folder / "reader", inbox.stream())
     inbox.deliver(backlog)
     reader.join()
@@ -182,6 +185,15 @@ def verdict_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.conformance_by_day(_distinct_alerts(spark, data_dir))
 
 
+def verdict_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check whether graver alerts are more often real, by what operators and workshops later found.
+
+    One row per kind and severity, with the share of its checked alerts that were upheld.
+    """
+    findings = (read_input(spark, data_dir, table) for table in ("crash_reviews", "engine_inspections"))
+    return audit.outcomes_by_severity(_distinct_alerts(spark, data_dir), *findings)
+
+
 def _run_application(run: StreamRun, data_dir: str, config: AppConfig) -> DataFrame:
     config = replace(config, work_dir=run.folder.uri, clock=run.clock(config.clock))
     application = Application(run.folder.spark, config, run.read_input(data_dir, config.source))
@@ -190,4 +202,4 @@ def _run_application(run: StreamRun, data_dir: str, config: AppConfig) -> DataFr
 
 
 def _distinct_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit.distinct_alerts(read_for_parsing(spark, data_dir, "alert_records"))
+    return audit.distinct_alerts(read_input(spark, data_dir, "alert_records"))

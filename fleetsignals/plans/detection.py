@@ -10,19 +10,20 @@ from pyspark.sql import functions as F
 from fleetsignals.branches import Branch, CrashBranch, EngineBranch
 from fleetsignals.detection import signals
 from fleetsignals.detection.backfill import SignalBackfill
-from fleetsignals.detection.correlation import silent_after_crash, with_preceding_engine_signals
+from fleetsignals.detection.correlation import live_correlations, live_escalations
 from fleetsignals.detection.crash import CRASH_INPUTS, CrashRule, detect_crashes, pair_readings
 from fleetsignals.detection.engine import EngineRule, detect_engine_faults, window_statistics
 from fleetsignals.functions.times import floor_time, seconds_between
 from fleetsignals.ingest import devices, records
-from fleetsignals.schemas import KEY_AND_VALUE, RECORDS
-from fleetsignals.sources.dataset import read_for_parsing, read_telemetry
-from fleetsignals.sources.tables import AppendTable, store
-from fleetsignals.sources.topics import KafkaCluster, open_topic
+from fleetsignals.schemas import KEY_AND_VALUE
+from fleetsignals.sources.dataset import read_input, read_telemetry
+from fleetsignals.sources.tables import store
+from fleetsignals.sources.topics import KafkaCluster, Topics
 from fleetsignals.sources.workspace import materialize, workspace
 from fleetsignals.streaming.clock import DEVICE_CLOCK, RECORD_CLOCK, Clock
 from fleetsignals.streaming.modes import StreamMode, StreamRun
 from fleetsignals.streaming.replay import Replay
+from fleetsignals.streaming.settling import PARTITION, Intake, Settling
 
 
 def crash_signals_history(
@@ -88,7 +89,7 @@ def device_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per signal of either ``kind``, with the other kind's measures null. No payload is too late.
     """
-    payloads = records.readable(devices.decode_payloads(read_for_parsing(spark, data_dir, "device_records")))
+    payloads = records.readable(devices.decode_payloads(read_input(spark, data_dir, "device_records")))
     needed = ("record_id", "event_time", *signals.DETECTOR_INPUTS)
     readings = materialize(devices.to_telemetry(payloads).select(*needed)).dropna(subset="vehicle_id")
     return signals.detect_all(readings, DEVICE_CLOCK).select(*signals.SIGNAL_SUMMARY)
@@ -176,19 +177,20 @@ def records_to_signals_stream(
     Records are parsed once for both detectors. Returns the signals as read back from their topics.
     """
     run = mode.begin(workspace(spark, "records_to_signals_stream", work_dir))
-    readings = AppendTable(run.folder / "readings", records.decoded_schema(signals.DETECTOR_INPUTS))
-    quarantine = AppendTable(run.folder / "quarantine", RECORDS)
+    schema = records.decoded_schema(signals.DETECTOR_INPUTS)
+    intake = Intake(records.RecordIntake(run.folder, schema).store, schema)
+    crash, engine, clock = CrashBranch(run.folder), EngineBranch(run.folder), run.clock()
+    topics = Topics(run.folder / "topics", kafka)
     wire = run.read_input(data_dir, "telemetry_records")
-
-    detectors = {signals.CRASH: detect_crashes, signals.ENGINE: detect_engine_faults}
-    topics = {kind: open_topic(kind.signal_table, KEY_AND_VALUE, run.folder, kafka) for kind in detectors}
-    publishing = {}
-    for kind, detect in detectors.items():
-        found = detect(readings.read_stream(), clock=run.clock())
-        publishing[kind.signal_table] = topics[kind].sink(signals.to_records(found, kind.signals))
-    run.execute_stages({"decoding": records.decoding_stage(wire, readings, quarantine)}, publishing)
-
-    published = [signals.from_records(topic.read(), kind.signals) for kind, topic in topics.items()]
+    outputs = crash.outputs(clock) + engine.outputs(clock)
+    run.execute_stages(
+        {"detection": Settling(run.folder / "detection", wire, outputs, clock, intake)},
+        crash.publishing_stages(topics, with_alerts=False) | engine.publishing_stages(topics, with_alerts=False),
+    )
+    published = [
+        signals.from_records(topics.open(kind.signal_table, KEY_AND_VALUE).read(), kind.signals)
+        for kind in (signals.CRASH, signals.ENGINE)
+    ]
     return signals.merge_kinds(*published).select(*signals.SIGNAL_SUMMARY)
 
 
@@ -201,8 +203,9 @@ def silent_after_crash_stream(
     heard.
     """
     run = mode.begin(workspace(spark, "silent_after_crash_stream", work_dir))
-    readings = run.read_input(data_dir, "vehicle_telemetry", CRASH_INPUTS)
-    return run.execute_into("escalations", silent_after_crash(readings, clock=run.clock()))
+    escalations = live_escalations(run.folder / "escalations")
+    run.execute_settling("silence", run.read_input(data_dir, "vehicle_telemetry", CRASH_INPUTS), escalations)
+    return escalations.table.read()
 
 
 def engine_then_crash_stream(
@@ -215,7 +218,10 @@ def engine_then_crash_stream(
     run = replay.begin(workspace(spark, "engine_then_crash_stream", work_dir))
     crashes = run.stream(crash_signals_history(spark, data_dir, work_dir=run.folder.uri), ["signal_time"])
     faults = run.stream(engine_signals_history(spark, data_dir, work_dir=run.folder.uri), ["window_end"])
-    return run.execute_into("correlations", with_preceding_engine_signals(crashes, faults, run.clock()))
+    both = signals.merge_kinds(crashes, faults, "ingest_time").withColumn(PARTITION, F.col("kind"))
+    correlations = live_correlations(run.folder / "correlations")
+    run.execute_settling("correlation", both, correlations, partitions=2)
+    return correlations.table.read()
 
 
 def _run_detection(run: StreamRun, data_dir: str, branch: Branch, clock: Clock) -> DataFrame:

@@ -12,14 +12,14 @@ from fleetsignals.detection.signals import detect_all
 from fleetsignals.ingest.records import decode, readable
 from fleetsignals.plans.detection import crash_signals_history, engine_signals_history
 from fleetsignals.schemas import STRING, struct
-from fleetsignals.sources.dataset import read_for_parsing, read_input, read_telemetry
+from fleetsignals.sources.dataset import read_input, read_telemetry
 from fleetsignals.sources.tables import VersionedTable, store
 from fleetsignals.sources.workspace import workspace
 from fleetsignals.streaming.modes import StreamMode
 from fleetsignals.streaming.replay import Replay
 from fleetsignals.tracking.chatty import ChattyVehicles
 from fleetsignals.tracking.state import STATE_INPUTS, VehicleState
-from fleetsignals.tracking.trips import TRIP_INPUTS, trips
+from fleetsignals.tracking.trips import TRIP_INPUTS, Trips
 
 
 def vehicle_daily_summary(
@@ -75,7 +75,7 @@ def device_vehicle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per vehicle. A group is named by its least vehicle id.
     """
-    ids = readable(decode(read_for_parsing(spark, data_dir, "device_records"), struct(vin=STRING, device_id=STRING)))
+    ids = readable(decode(read_input(spark, data_dir, "device_records"), struct(vin=STRING, device_id=STRING)))
     return fleet.groups_by_shared_device(ids.withColumnRenamed("vin", "vehicle_id"))
 
 
@@ -101,8 +101,9 @@ def trip_sessions_stream(
     One row per trip, appended once it is closed.
     """
     run = mode.begin(workspace(spark, "trip_sessions_stream", work_dir))
-    readings = run.read_input(data_dir, "vehicle_telemetry", TRIP_INPUTS)
-    return run.execute_into("trips", trips(readings, run.clock()))
+    trips = Trips(run.folder)
+    run.execute_settling("sessions", run.read_input(data_dir, "vehicle_telemetry", TRIP_INPUTS), trips)
+    return trips.table.read()
 
 
 def chatty_vehicles_approx(

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from fleetsignals.ingest import devices, records, requests, validation
 from fleetsignals.ingest.deduplication import UniqueTelemetry
 from fleetsignals.schemas import LOG_POSITION, POSTED_RECORDS, RECORDS
-from fleetsignals.sources.dataset import read_for_parsing, read_input, read_telemetry, spread_if_small
+from fleetsignals.sources.dataset import read_input, read_telemetry
 from fleetsignals.sources.tables import AppendTable, store
-from fleetsignals.sources.topics import KafkaCluster, open_topic, record_key
+from fleetsignals.sources.topics import KafkaCluster, Topics, record_key
 from fleetsignals.sources.workspace import materialize, workspace
 from fleetsignals.streaming.modes import StreamMode
 from fleetsignals.streaming.replay import Replay
+from fleetsignals.tracking.retention import RetainedTelemetry
 
 
 def ingest_events_stream(
@@ -30,9 +31,9 @@ def ingest_events_stream(
     A request with any fault goes whole to ``refused_requests``. Returns what was published, read back.
     """
     run = mode.begin(workspace(spark, "ingest_events_stream", work_dir))
-    published = open_topic(topic, POSTED_RECORDS, run.folder, kafka)
+    published = Topics(run.folder, kafka).open(topic, POSTED_RECORDS)
     refused = AppendTable(run.folder / "refused_requests", requests.REFUSED_REQUESTS)
-    posted = spread_if_small(run.read_in_any_order(data_dir, "ingest_requests"), data_dir, "ingest_requests")
+    posted = run.read_in_any_order(data_dir, "ingest_requests")
     run.execute_stages({"ingest": requests.ingest_stage(posted, published, refused)})
     return requests.describe_published(published.read())
 
@@ -51,7 +52,7 @@ def ingest_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per request. A single bad event refuses the whole request; an empty array is accepted.
     """
-    return validation.receipts(_checked_events(spark, data_dir), requests.TELEMETRY_TOPIC)
+    return validation.receipts(read_input(spark, data_dir, "ingest_requests"), requests.TELEMETRY_TOPIC)
 
 
 def ingest_salvage_events(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
@@ -90,11 +91,10 @@ def telemetry_decode_stream(
     A record that was delivered twice is stored once, and a mistyped field becomes null. Returns the table flattened.
     """
     run = mode.begin(workspace(spark, "telemetry_decode_stream", work_dir))
-    telemetry = AppendTable(run.folder / "vehicle_telemetry", records.decoded_schema())
-    quarantine = AppendTable(run.folder / "quarantine", RECORDS)
+    intake = records.RecordIntake(run.folder)
     wire = run.read_input(data_dir, "telemetry_records")
-    run.execute_stages({"decoding": records.decoding_stage(wire, telemetry, quarantine)})
-    return records.flatten(telemetry.read())
+    run.execute_stages({"decoding": wire.writeStream.foreachBatch(intake.store)})
+    return records.flatten(intake.telemetry.read())
 
 
 def device_payload_normalize(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
@@ -103,7 +103,7 @@ def device_payload_normalize(spark: SparkSession, data_dir: str, *, work_dir: st
     Unreadable records go to ``quarantine``.
     """
     folder = workspace(spark, "device_payload_normalize", work_dir)
-    decoded = materialize(devices.decode_payloads(read_for_parsing(spark, data_dir, "device_records")))
+    decoded = materialize(devices.decode_payloads(read_input(spark, data_dir, "device_records")))
     store(records.unreadable(decoded), folder / "quarantine")
     telemetry = store(devices.to_telemetry(records.readable(decoded)), folder / "vehicle_telemetry")
     return devices.reported_values(telemetry)
@@ -121,7 +121,7 @@ def telemetry_republish(
 
     This serves a new consumer, or makes up for a loss downstream. Returns the records as read back.
     """
-    published = open_topic(topic, RECORDS, workspace(spark, "telemetry_republish", work_dir), kafka)
+    published = Topics(workspace(spark, "telemetry_republish", work_dir), kafka).open(topic, RECORDS)
     published.append_in_order(read_telemetry(spark, data_dir), record_key(F.col("vehicle_id")), records.encode, "all")
     value = F.col("record_value").cast("string")
     return published.read().select(
@@ -146,5 +146,16 @@ def telemetry_dedup_stream(
     return unique.telemetry.read().select("record_id", "vehicle_id", "event_id", "ingest_time", "event_time")
 
 
+def telemetry_retention(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+    """Age out a stored copy of telemetry: three days stay whole, older ones keep summaries and signals' evidence.
+
+    One row per vehicle and minute, with how many of its readings are still stored. Running again changes nothing.
+    """
+    retained = RetainedTelemetry(workspace(spark, "telemetry_retention", work_dir))
+    retained.load(read_telemetry(spark, data_dir))
+    retained.expire()
+    return retained.minutes()
+
+
 def _checked_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validation.check_events(read_for_parsing(spark, data_dir, "ingest_requests"))
+    return validation.check_events(read_input(spark, data_dir, "ingest_requests"))

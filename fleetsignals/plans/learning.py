@@ -16,7 +16,7 @@ from fleetsignals.learning.expected_load import ExpectedLoad
 from fleetsignals.learning.modes import OperatingModes, driving_windows
 from fleetsignals.learning.severity import grade_signals
 from fleetsignals.learning.store import ModelStore
-from fleetsignals.sources.dataset import read_for_parsing, read_input, read_telemetry
+from fleetsignals.sources.dataset import read_input, read_telemetry
 from fleetsignals.sources.workspace import materialize, workspace
 
 
@@ -48,7 +48,7 @@ def severity_model(spark: SparkSession, data_dir: str, *, work_dir: str | None =
     """
     telemetry = read_telemetry(spark, data_dir)
     signals = audit.matchable_signals(detect_all(telemetry, time="alert_time"))
-    alerts = audit.distinct_alerts(read_for_parsing(spark, data_dir, "alert_records"))
+    alerts = audit.distinct_alerts(read_input(spark, data_dir, "alert_records"))
     folder = workspace(spark, "severity_model", work_dir)
     return grade_signals(signals, audit.matchable_alerts(alerts, telemetry), folder / "models")
 

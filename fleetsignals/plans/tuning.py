@@ -66,3 +66,11 @@ def late_readings_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Readings without a device time, and those whose clock runs ahead, are counted apart and move no watermark.
     """
     return event_time.audit_lateness(read_telemetry(spark, data_dir))
+
+
+def set_aside_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per day and cause, the readings that each detector sets aside when it runs on the devices' clock.
+
+    A reading is ``untimed``, ``ahead`` of its arrival by more than two seconds, or too ``late`` for that detector.
+    """
+    return event_time.set_aside_by_day(read_telemetry(spark, data_dir))

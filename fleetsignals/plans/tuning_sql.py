@@ -141,3 +141,23 @@ SELECT
 FROM judged
 GROUP BY ALL
 """
+
+SET_ASIDE_READINGS = f"""
+WITH judged AS (
+    SELECT *, 'CRASH' AS kind, event_time AS due FROM {READINGS}
+    UNION ALL
+    SELECT *, 'ENGINE', {window_start("event_time")} + INTERVAL 10 SECONDS FROM {READINGS}
+)
+SELECT
+    ingest_time::DATE AS ingest_date,
+    kind,
+    CASE
+        WHEN event_time IS NULL THEN 'untimed'
+        WHEN event_time > ingest_time + INTERVAL 2 SECONDS THEN 'ahead'
+        WHEN due <= ingest_time - INTERVAL 2 SECONDS THEN 'late'
+    END AS cause,
+    count(*) AS readings
+FROM judged
+WHERE cause IS NOT NULL
+GROUP BY ALL
+"""

@@ -2,87 +2,38 @@
 
 from __future__ import annotations
 
-import uuid
-from dataclasses import dataclass, field, replace
-from datetime import datetime, timedelta, timezone
+from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetsignals.functions.times import duration_text
-from fleetsignals.sources.paths import SharedPath
-
 # How far out of order readings may arrive.
 LATENESS = timedelta(seconds=2)
-END_OF_TIME = datetime(9999, 1, 1, tzinfo=timezone.utc)
-
-_IS_HEARTBEAT = "_is_heartbeat"
-
-
-class Heartbeats:
-    """A side channel that tells streams what time it is while no data arrives.
-
-    Spark's watermark moves only with rows, so without it the last windows of a finite or idle stream would never close.
-    Heartbeats move the watermark and nothing else; no operator or table sees them.
-    """
-
-    def __init__(self, folder: SharedPath) -> None:
-        self._folder = folder
-
-    def send(self, instant: datetime) -> None:
-        """Promise that all data up to ``instant`` has arrived."""
-        (self._folder / uuid.uuid4().hex).write_text(instant.astimezone(timezone.utc).isoformat())
-
-    def read_stream(self, column: str) -> DataFrame:
-        """The announced instants, as a stream with the one given column."""
-        lines = self._folder.spark.readStream.text(self._folder.make_folder().uri)
-        return lines.select(F.col("value").cast("timestamp").alias(column))
 
 
 @dataclass(frozen=True)
 class Clock:
-    """A time column, the columns that order rows of equal time and, for streams, the watermark delay.
+    """A time column and the columns that order rows of equal time.
 
-    A stream puts readings in order one ``stream_slice`` at a time; a shorter one gives results sooner and costs more.
+    A stream waits ``delay`` for records that arrive out of order. If it ``is_live``, time also passes while no record
+    arrives; in a replay it does not.
     """
 
     column: str = "ingest_time"
     tiebreak: tuple[str, ...] = ("record_id",)
     delay: timedelta = LATENESS
-    stream_slice: timedelta = timedelta(seconds=3)
-    heartbeats: Heartbeats | None = field(default=None, compare=False)
-
-    def on(self, column: str) -> Clock:
-        """The same clock, read from another column."""
-        return replace(self, column=column)
-
-    def with_heartbeats(self, heartbeats: Heartbeats | None) -> Clock:
-        """The same clock, also moved forward by ``heartbeats``."""
-        return replace(self, heartbeats=heartbeats)
+    is_live: bool = True
 
     def timed(self, rows: DataFrame) -> DataFrame:
-        """The rows that have a time on this clock; a stream also gets its watermark."""
-        rows = rows.where(F.isnotnull(self.column))
-        return self._with_watermark(rows) if rows.isStreaming else rows
-
-    def _with_watermark(self, stream: DataFrame) -> DataFrame:
-        if self.heartbeats is None:
-            return stream.withWatermark(self.column, duration_text(self.delay))
-        beats = self.heartbeats.read_stream(self.column).withColumn(_IS_HEARTBEAT, F.lit(True))
-        # The second test is never true, but it is non-deterministic. That keeps this filter and all later
-        # ones from being pushed below the watermark, where they would remove the heartbeats too early.
-        is_data = F.isnull(_IS_HEARTBEAT) | (F.spark_partition_id() < 0)
-        return (
-            stream.unionByName(beats, allowMissingColumns=True)
-            .withWatermark(self.column, duration_text(self.delay))
-            .where(is_data)
-            .drop(_IS_HEARTBEAT)
-        )
+        """The rows of a table that have a time on this clock."""
+        if rows.isStreaming:
+            raise ValueError("this works on tables; a streaming.settling.Settling stage applies it to a stream")
+        return rows.where(F.isnotnull(self.column))
 
 
 RECORD_CLOCK = Clock()
-# Admitted device times stray from the record clock by LATENESS either way, so by twice that from each other.
-DEVICE_CLOCK = Clock("event_time", delay=2 * LATENESS)
+DEVICE_CLOCK = Clock("event_time")
 
 
 def clock_named(column: str) -> Clock:

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from fleetsignals.sources.dataset import follow_input
 from fleetsignals.sources.paths import SharedPath
 from fleetsignals.sources.tables import AppendTable
-from fleetsignals.streaming.clock import RECORD_CLOCK, Clock, Heartbeats
+from fleetsignals.streaming.clock import RECORD_CLOCK, Clock
 from fleetsignals.streaming.pipeline import Pipeline, Stages
+from fleetsignals.streaming.settling import Output, Settling
 
 
 class StreamRun(ABC):
@@ -27,7 +28,6 @@ class StreamRun(ABC):
         elif (earlier := note.read_text()) != mode:
             raise ValueError(f"{folder.uri} holds a run in {earlier} mode; use another folder to {mode}")
         self.folder = folder
-        self.heartbeats = Heartbeats(folder / "heartbeats")
 
     @abstractmethod
     def read_input(self, data_dir: str, table: str, fields: Sequence[str] | None = None) -> DataFrame:
@@ -42,13 +42,19 @@ class StreamRun(ABC):
         return self.read_input(data_dir, table, fields)
 
     def clock(self, clock: Clock = RECORD_CLOCK) -> Clock:
-        """``clock``, also moved forward by this run's heartbeats."""
-        return clock.with_heartbeats(self.heartbeats)
+        """``clock`` as it runs in this mode."""
+        return clock
 
     def execute_stages(self, *tiers: Stages) -> None:
         """Run a pipeline of the given tiers."""
         self.execute(Pipeline(self.folder, *tiers))
 
+    def execute_settling(self, name: str, readings: DataFrame, output: Output, partitions: int = 1) -> None:
+        """Run a single stage that keeps ``output`` up to date from the stream ``readings``."""
+        self.execute_stages(
+            {name: Settling(self.folder / name, readings, [output], self.clock(), partitions=partitions)}
+        )
+
     def execute_into(self, name: str, result: DataFrame) -> DataFrame:
         """Run a single stage that appends the stream ``result`` to the table ``name``, and read that table."""
         table = AppendTable(self.folder / name, result.schema)
@@ -67,8 +73,8 @@ class StreamMode(Protocol):
 class Follow:
     """Read the input table's folder in place, as files are added to it in arrival order.
 
-    The job runs until it fails or is stopped. With ``once``, it processes what has arrived and leaves open windows to
-    the next run.
+    The job runs until it fails or is stopped. With ``once``, it processes what has arrived and leaves the newest
+    seconds to the next run, which settles them even if nothing more has come.
     """
 
     once: bool = False

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import logging
 import threading
+import time
 from collections.abc import Callable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import timedelta
-from typing import Any
+from typing import Any, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -16,9 +17,23 @@ from fleetsignals.session import session_settings, task_slots
 from fleetsignals.sources.paths import SharedPath
 from fleetsignals.sources.workspace import cached
 
-logger = logging.getLogger(__name__)
 
-Stages = Mapping[str, DataStreamWriter]
+class WaitingStage(Protocol):
+    """A stage whose results wait for time to pass, and which must therefore be told when no input is coming."""
+
+    writer: DataStreamWriter
+
+    def on_idle(self) -> None:
+        """All input that has arrived is processed."""
+
+    def on_end(self) -> None:
+        """No more input will arrive."""
+
+    def late_rows(self) -> int:
+        """How many rows came after their time had passed."""
+
+
+Stages = Mapping[str, DataStreamWriter | WaitingStage]
 
 STREAM_SETTINGS = {
     # An idle stage lists its input five times a second instead of a hundred.
@@ -28,8 +43,6 @@ STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Sessions are merged before the shuffle, so a busy key sends a few sessions instead of all its rows.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 # On a mounted file system, the default checkpoint manager starts a shell process for every rename.
 LOCAL_FILE_SETTINGS = {
@@ -38,6 +51,9 @@ LOCAL_FILE_SETTINGS = {
     ),
 }
 
+# A stage is idle once its input has had nothing new for this long. It is asked ten times in that span.
+IDLE_AFTER = timedelta(seconds=2)
+
 _STARTING = threading.Lock()
 
 
@@ -49,6 +65,8 @@ def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None])
 
     def handle_cached(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
+            # Stateful operators commit a micro-batch, even a repeated one, only if it is computed in full.
+            batch.write.format("noop").mode("append").save()
             handle(batch, batch_id)
 
     return stream.writeStream.foreachBatch(handle_cached)
@@ -64,23 +82,35 @@ class Pipeline:
         self.queries: dict[str, StreamingQuery] = {}
         self._folder = folder
         self._tiers = tiers
+        self._waiting = {
+            n: stage for tier in tiers for n, stage in tier.items() if not isinstance(stage, DataStreamWriter)
+        }
+        self._watchers: list[Future] = []
 
     def start(self, interval: timedelta = timedelta(0)) -> None:
         """Run all stages continuously, each starting a micro-batch at most once per ``interval``."""
         for tier in self._tiers:
             self._start(tier, {"processingTime": duration_text(interval)})
+        threads = ThreadPoolExecutor(len(self.queries))
+        self._watchers = [threads.submit(self._report_idleness, name, interval) for name in self._waiting]
+        threads.shutdown(wait=False)
 
-    def drain(self, close_windows: bool = True) -> None:
+    def drain(self, is_last: bool = False) -> None:
         """Process the input that has arrived, tier by tier, and stop.
 
-        Without ``close_windows``, results that the newest input makes final wait for the next run, which saves each
-        stateful stage a micro-batch.
+        Results that more input could change wait for the next run, unless this one ``is_last``. To a stage that gets no
+        new input in a run, that run counts as idle time.
         """
         try:
             for tier in self._tiers:
-                self._start(tier, {"availableNow": True}, close_windows)
+                self._start(tier, {"availableNow": True})
                 for name in tier:
                     self.queries[name].awaitTermination()
+                for name in tier.keys() & self._waiting.keys():
+                    if is_last:
+                        self._waiting[name].on_end()
+                    elif not any(progress.numInputRows for progress in self.queries[name].recentProgress):
+                        self._waiting[name].on_idle()
         finally:
             self.stop()
 
@@ -97,37 +127,45 @@ class Pipeline:
             self.stop()
 
     def stop(self) -> None:
-        """Stop all running stages, and warn of any that have lately dropped rows."""
+        """Stop all running stages, and raise what went wrong in one while it was idle."""
         for query in self.queries.values():
             if query.isActive:
                 query.stop()
-        if dropped := {name: rows for name, rows in self.late_rows().items() if rows}:
-            logger.warning("Stages dropped rows that came behind their watermark: %s", dropped)
+        while self._watchers:
+            self._watchers.pop().result()
 
     def late_rows(self) -> dict[str, int]:
-        """How many rows each stage's state dropped as too late, over its recent micro-batches."""
-        return {
-            name: sum(
-                operator.numRowsDroppedByWatermark
-                for progress in query.recentProgress
-                for operator in progress.stateOperators
-            )
-            for name, query in self.queries.items()
-        }
+        """How many rows have reached each stage late, over all its runs. None of them was dropped."""
+        return {name: stage.late_rows() for name, stage in self._waiting.items()}
+
+    def _report_idleness(self, name: str, interval: timedelta) -> None:
+        query, last_busy = self.queries[name], time.monotonic()
+        try:
+            while query.isActive:
+                status = query.status
+                if status["isDataAvailable"] or status["message"].startswith("Initializing"):
+                    last_busy = time.monotonic()
+                elif time.monotonic() - last_busy > (interval + IDLE_AFTER).total_seconds():
+                    self._waiting[name].on_idle()
+                    last_busy = time.monotonic()
+                time.sleep(IDLE_AFTER.total_seconds() / 10)
+        finally:
+            query.stop()
 
-    def _start(self, tier: Stages, trigger: Mapping[str, Any], close_windows: bool = True) -> None:
+    def _start(self, tier: Stages, trigger: Mapping[str, Any]) -> None:
         try:
             # A query copies the session's settings when it starts.
-            with _STARTING, session_settings(self._folder.spark, self._settings(close_windows)):
-                for name, writer in tier.items():
+            with _STARTING, session_settings(self._folder.spark, self._settings()):
+                for name, stage in tier.items():
+                    writer = stage.writer if name in self._waiting else stage
                     checkpoint = self._folder / "checkpoints" / name
                     self.queries[name] = writer.trigger(**trigger).start(checkpointLocation=checkpoint.uri)
         except Exception:
             self.stop()
             raise
 
-    def _settings(self, close_windows: bool) -> dict[str, str]:
-        """The tuning that the user has not set otherwise, and what results depend on in any case."""
+    def _settings(self) -> dict[str, str]:
+        """The tuning that the user has not set otherwise."""
         spark = self._folder.spark
         tuning = {
             **STREAM_SETTINGS,
@@ -135,8 +173,4 @@ class Pipeline:
             # Stateful streams get no adaptive coalescing, and each partition commits a store in every batch.
             "spark.sql.shuffle.partitions": str(task_slots(spark)),
         }
-        return {
-            **{key: value for key, value in tuning.items() if spark.conf.get(key, None) is None},
-            "spark.sql.streaming.noDataMicroBatches.enabled": str(close_windows).lower(),
-            "spark.sql.streaming.multipleWatermarkPolicy": "min",
-        }
+        return {key: value for key, value in tuning.items() if spark.conf.get(key, None) is None}

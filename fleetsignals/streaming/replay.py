@@ -2,58 +2,70 @@
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetsignals.session import task_slots
 from fleetsignals.sources.dataset import follow_input, id_column, read_input
 from fleetsignals.sources.paths import SharedPath
 from fleetsignals.sources.tables import AppendTable
-from fleetsignals.streaming.clock import END_OF_TIME, RECORD_CLOCK, Clock
+from fleetsignals.streaming.clock import RECORD_CLOCK, Clock
 from fleetsignals.streaming.modes import StreamRun
 from fleetsignals.streaming.pipeline import Pipeline
 
-# A micro-batch, and with it the state that it adds, is sized to the cluster and not to the table.
+# A delivery is sized to the cluster and not to the table.
 ROWS_PER_TASK = 2_000_000
-BYTES_PER_TASK = 128 * 2**20
 MIN_DELIVERIES = 2
+DELIVERY = "delivery"
 
-_DELIVERY = "delivery"
+_CONTENT = "_content.json"
 
 
 class Inbox:
     """A folder that a job reads as a stream and into which stored rows are moved, delivery by delivery.
 
-    The rows are laid out once. An inbox that is opened again goes on with the deliveries still pending.
+    ``lay_out`` gets the number of ``rows`` and returns them with a column ``delivery``. That happens once: an inbox
+    that is opened again goes on with the deliveries still pending, and refuses if the rows' ``identity`` columns have
+    changed.
     """
 
-    def __init__(self, folder: SharedPath, rows: DataFrame, delivery: Column) -> None:
+    def __init__(
+        self, folder: SharedPath, rows: DataFrame, identity: Sequence[str], lay_out: Callable[[int], DataFrame]
+    ) -> None:
         self._pending = folder / "pending"
         self._arrived = AppendTable(folder / "arrived", rows.schema)
+        count, digest = rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*identity))).first()
+        content = json.dumps({"rows": count, "digest": digest})
         if not self._pending.exists():
             draft = folder.draft()
-            rows.withColumn(_DELIVERY, delivery).write.partitionBy(_DELIVERY).parquet(draft.uri)
+            lay_out(count).write.partitionBy(DELIVERY).parquet(draft.uri)
+            (draft / _CONTENT).write_text(content)
             draft.publish_as(self._pending)
+        elif (self._pending / _CONTENT).read_text() != content:
+            raise ValueError(
+                f"the input has changed since {folder.uri} was laid out; follow it, or use a new work folder"
+            )
 
     def stream(self) -> DataFrame:
-        """The delivered rows, as a stream."""
-        return self._arrived.read_stream()
+        """The delivered rows, as a stream. A delivery is bounded already, and is read whole."""
+        reader = self._arrived.path.spark.readStream.schema(self._arrived.schema)
+        return reader.parquet(self._arrived.path.make_folder().uri, recursiveFileLookup=True)
 
     def pending(self) -> list[int]:
         """Numbers of the deliveries that have not been made yet, in order."""
         names = (name.partition("=") for name in self._pending.names())
-        return sorted(int(number) for column, _, number in names if column == _DELIVERY)
+        return sorted(int(number) for column, _, number in names if column == DELIVERY)
 
     def deliver(self, through: int) -> None:
         """Make the pending deliveries numbered up to ``through``."""
         for number in self.pending():
             if number <= through:
-                (self._pending / f"{_DELIVERY}={number}").publish_as(self._arrived.batch_folder(number))
+                (self._pending / f"{DELIVERY}={number}").publish_as(self._arrived.batch_folder(number))
 
 
 @dataclass(frozen=True)
@@ -63,12 +75,12 @@ class Replay:
     The job stops after each delivery and resumes from its checkpoints, so an interrupted replay continues when it is
     run again in the same folder. By default the number of deliveries follows the size of the table.
 
-    Nobody waits for a replay's single results, so its ``stream_slice`` is longer than a live clock's. Shorten it if one
-    vehicle has many thousands of readings a second.
+    A table whose files were written in arrival order needs no deliveries. With ``in_place`` it is not copied, and one
+    run reads it in bounded micro-batches, oldest file first.
     """
 
     deliveries: int | None = None
-    stream_slice: timedelta = timedelta(seconds=10)
+    in_place: bool = False
 
     def __post_init__(self) -> None:
         if self.deliveries is not None and self.deliveries < 1:
@@ -88,26 +100,30 @@ class ReplayRun(StreamRun):
         self._inboxes: list[Inbox] = []
 
     def read_input(self, data_dir: str, table: str, fields: Sequence[str] | None = None) -> DataFrame:
+        if self._replay.in_place:
+            return follow_input(self.folder.spark, data_dir, table, fields)
         return self.stream(read_input(self.folder.spark, data_dir, table, fields), ("ingest_time", id_column(table)))
 
     def read_in_any_order(self, data_dir: str, table: str, fields: Sequence[str] | None = None) -> DataFrame:
         """Unless the number of deliveries is fixed, read the table's files where they lie, which saves a copy."""
         if self._replay.deliveries is not None:
             return self.read_input(data_dir, table, fields)
-        spark = self.folder.spark
-        return follow_input(spark, data_dir, table, fields, task_slots(spark) * BYTES_PER_TASK)
+        return follow_input(self.folder.spark, data_dir, table, fields)
 
     def clock(self, clock: Clock = RECORD_CLOCK) -> Clock:
-        return replace(super().clock(clock), stream_slice=self._replay.stream_slice)
+        return replace(clock, is_live=False)
 
     def stream(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """A stream in which the stored ``rows`` arrive in the given order."""
         tasks = task_slots(rows.sparkSession)
-        deliveries = self._replay.deliveries or max(MIN_DELIVERIES, math.ceil(rows.count() / (tasks * ROWS_PER_TASK)))
-        # The input split comes last in the order, so that even a flood of identical rows is spread.
-        in_ranges = rows.repartitionByRange(deliveries * tasks, *order, F.spark_partition_id())
-        folder = self.folder / "replay" / f"input-{len(self._inboxes)}"
-        self._inboxes.append(Inbox(folder, in_ranges, F.floor(F.spark_partition_id() / tasks)))
+
+        def lay_out(count: int) -> DataFrame:
+            deliveries = self._replay.deliveries or max(MIN_DELIVERIES, math.ceil(count / (tasks * ROWS_PER_TASK)))
+            # The input split comes last in the order, so that even a flood of identical rows is spread.
+            in_ranges = rows.repartitionByRange(deliveries * tasks, *order, F.spark_partition_id())
+            return in_ranges.withColumn(DELIVERY, F.floor(F.spark_partition_id() / tasks))
+
+        self._inboxes.append(Inbox(self.folder / "replay" / f"input-{len(self._inboxes)}", rows, order, lay_out))
         return self._inboxes[-1].stream()
 
     def execute(self, pipeline: Pipeline) -> None:
@@ -116,6 +132,5 @@ class ReplayRun(StreamRun):
             for inbox in self._inboxes:
                 inbox.deliver(number)
             if number != numbers[-1]:
-                pipeline.drain(close_windows=False)
-        self.heartbeats.send(END_OF_TIME)
-        pipeline.drain()
+                pipeline.drain()
+        pipeline.drain(is_last=True)

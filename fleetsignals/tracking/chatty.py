@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from fleetsignals.schemas import BIGINT, STRING, struct
 from fleetsignals.sources.paths import SharedPath
 from fleetsignals.sources.tables import VersionedTable
-from fleetsignals.sources.workspace import materialize
+from fleetsignals.sources.workspace import cached
 
 # The row with a null vehicle id counts all readings.
 _SUMMARY = struct(vehicle_id=STRING, readings=BIGINT)
@@ -38,12 +38,12 @@ class ChattyVehicles:
         counts = self.summary.read().union(arrived).groupBy("vehicle_id").agg(F.sum("readings").alias("readings"))
         is_vehicle = F.isnotnull("vehicle_id")
         readings = F.col("readings")
-        total_and_leaders = materialize(counts.orderBy(is_vehicle, readings.desc()).limit(self._counters + 2))
-        first_without_room = total_and_leaders.where(is_vehicle).select(
-            F.when(F.count("*") > self._counters, F.min(readings)).otherwise(0)
-        )
-        lowered = F.when(is_vehicle, readings - first_without_room.scalar()).otherwise(readings)
-        self.summary.replace(total_and_leaders.withColumn("readings", lowered).where(readings > 0), batch_id)
+        with cached(counts.orderBy(is_vehicle, readings.desc()).limit(self._counters + 2)) as total_and_leaders:
+            first_without_room = total_and_leaders.where(is_vehicle).select(
+                F.when(F.count("*") > self._counters, F.min(readings)).otherwise(0)
+            )
+            lowered = F.when(is_vehicle, readings - first_without_room.scalar()).otherwise(readings)
+            self.summary.replace(total_and_leaders.withColumn("readings", lowered).where(readings > 0), batch_id)
 
     def read(self, min_share: float = 0.005) -> DataFrame:
         """Every vehicle that may have more than ``min_share`` of the ``total``, with its estimated count."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count, takewhile
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,7 +14,7 @@ from fleetsignals.operators.grouping import aggregate_by_sorting
 from fleetsignals.operators.measures import Measures, greatest, merged, tally, values_of
 from fleetsignals.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, struct
 from fleetsignals.sources.paths import SharedPath
-from fleetsignals.sources.tables import VersionedTable
+from fleetsignals.sources.tables import AppendTable, VersionedTable
 
 GAUGES = ("speed_kmph", "engine_load_pct", "fuel_level_pct", "odometer_km")
 STATE_INPUTS = ("vehicle_id", "event_time", *GAUGES, "gps")
@@ -29,32 +31,41 @@ _STORED = struct(
 class VehicleState:
     """Each vehicle's latest values and position, by when they were measured and not by when they arrived.
 
-    The table is hashed into ``buckets``, a number that is fixed for its life. A micro-batch rewrites only the buckets
-    of the vehicles in it.
+    A micro-batch appends one row for each vehicle in it and reads nothing. Every ``batches_per_snapshot`` batches,
+    those changes are folded into a new snapshot. The current state is the snapshot merged with the changes since.
     """
 
-    def __init__(self, path: SharedPath, buckets: int = 16) -> None:
-        self._table = VersionedTable(path, _STORED, F.pmod(F.xxhash64("vehicle_id"), buckets), rebalance=True)
+    def __init__(self, path: SharedPath, batches_per_snapshot: int = 64) -> None:
+        self.changes = AppendTable(path / "changes", _STORED)
+        self.snapshot = VersionedTable(path / "snapshot", _STORED)
+        self._batches_per_snapshot = batches_per_snapshot
 
     def sink(self, telemetry: DataFrame) -> DataStreamWriter:
         """A writer that upserts a stream of telemetry, in whatever order it comes."""
         return telemetry.writeStream.foreachBatch(self.merge)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Fold one micro-batch into the stored rows, unless the table already holds it."""
-        if self._table.holds_batch(batch_id):
-            return
-        measures = _state_measures()
-        arrived = batch.dropna(subset="vehicle_id").select("vehicle_id", *values_of(measures))
-        stored = self._table.read(self._table.partitions_of(arrived))
-        updated = aggregate_by_sorting(stored.unionByName(arrived), ["vehicle_id"], merged(measures))
-        self._table.replace_partitions(updated, label=batch_id)
+        """Add one micro-batch, unless it is stored already. Batches are numbered through from 0."""
+        arrived = batch.dropna(subset="vehicle_id").select("vehicle_id", *values_of(_state_measures()))
+        self.changes.append(_one_row_per_vehicle(arrived), batch_id)
+        if (batch_id + 1) % self._batches_per_snapshot == 0 and not self.snapshot.holds_batch(batch_id):
+            self.snapshot.replace(self._current(), batch_id)
 
     def read(self) -> DataFrame:
         """The current state of every vehicle."""
         latest = [f"latest.{name}" for name in ("record_id", "state_time", *GAUGES)]
         position = ("fix.lat", "fix.lon", "fix.fix_time")
-        return self._table.read().select("vehicle_id", *latest, *position, "last_heard", "readings")
+        return self._current().select("vehicle_id", *latest, *position, "last_heard", "readings")
+
+    def _current(self) -> DataFrame:
+        label = self.snapshot.label
+        later = count(0 if label is None else label + 1)
+        changes = self.changes.read_batches(takewhile(lambda batch: self.changes.batch_folder(batch).exists(), later))
+        return _one_row_per_vehicle(self.snapshot.read().union(changes))
+
+
+def _one_row_per_vehicle(rows: DataFrame) -> DataFrame:
+    return aggregate_by_sorting(rows, ["vehicle_id"], merged(_state_measures()))
 
 
 def _state_measures() -> Measures:

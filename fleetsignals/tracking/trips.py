@@ -4,34 +4,75 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetsignals.functions.numbers import finite
-from fleetsignals.functions.times import duration_text
-from fleetsignals.streaming.clock import RECORD_CLOCK, Clock
+from fleetsignals.functions.times import at_most_apart, floor_time, micros
+from fleetsignals.operators.measures import Measures, greatest, least, merged, tally, total, values_of
+from fleetsignals.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, struct
+from fleetsignals.sources.paths import SharedPath
+from fleetsignals.sources.tables import AppendTable
+from fleetsignals.sources.workspace import cached
+from fleetsignals.streaming.history import History
+from fleetsignals.streaming.settling import Step
 
 TRIP_INPUTS = ("vehicle_id", "speed_kmph", "engine_load_pct")
 MAX_PAUSE = timedelta(minutes=5)
 
+_EXTENT = struct(vehicle_id=STRING, started_at=TIMESTAMP, ended_at=TIMESTAMP, readings=BIGINT)
+_OPEN_TRIPS = struct(_EXTENT, speeds=BIGINT, speed_sum=DOUBLE, max_speed_kmph=DOUBLE, loads=BIGINT, load_sum=DOUBLE)
+TRIPS = struct(_EXTENT, avg_speed_kmph=DOUBLE, max_speed_kmph=DOUBLE, avg_load=DOUBLE)
 
-def trips(telemetry: DataFrame, clock: Clock = RECORD_CLOCK, max_pause: timedelta = MAX_PAUSE) -> DataFrame:
-    """One row per trip in a stream; a trip ends when its vehicle is silent for more than ``max_pause``.
 
-    An open trip's state is a few running totals. A ``Pipeline`` has Spark merge each task's readings into trips before
-    the shuffle, so a busy vehicle's rows never meet in one task.
+class Trips:
+    """An output of a ``Settling`` stage: a ``table`` of trips, each ended by a silence of more than ``max_pause``.
+
+    An open trip is carried from step to step as a few running totals. Readings that come after their trip was closed
+    make a trip of their own.
     """
-    trip = F.session_window(clock.column, duration_text(max_pause))
-    return (
-        clock.timed(telemetry.dropna(subset="vehicle_id"))
-        .groupBy("vehicle_id", trip)
-        .agg(
-            F.min(clock.column).alias("started_at"),
-            F.max(clock.column).alias("ended_at"),
-            F.count("*").alias("readings"),
-            F.avg(finite("speed_kmph")).alias("avg_speed_kmph"),
-            F.max(finite("speed_kmph")).alias("max_speed_kmph"),
-            F.avg(finite("engine_load_pct")).alias("avg_load"),
-        )
-        .drop("session_window")
-    )
+
+    def __init__(self, folder: SharedPath, max_pause: timedelta = MAX_PAUSE) -> None:
+        self.table = AppendTable(folder / "trips", TRIPS)
+        self.reach = max_pause
+        self._open = AppendTable(folder / "open_trips", _OPEN_TRIPS)
+
+    def emit(self, readings: History, step: Step) -> None:
+        parts = self._open.read_batches([step.number - 1] if step.number else [])
+        if step.takes_batch:
+            parts = parts.unionByName(self._parts(readings.table.read(step.batch_id)))
+        averages = {
+            "avg_speed_kmph": F.try_divide("speed_sum", "speeds"),
+            "avg_load": F.try_divide("load_sum", "loads"),
+        }
+        is_closed = F.unix_micros("ended_at") + micros(self.reach) <= step.until
+        with cached(self._joined(parts)) as trips:
+            self.table.append(trips.where(is_closed).withColumns(averages), step.number)
+            self._open.append(trips.where(~is_closed), step.number)
+
+    def _parts(self, readings: DataFrame) -> DataFrame:
+        """Readings within one pause's length belong together, so they are summed up before any shuffle."""
+        period = floor_time("ingest_time", self.reach).alias("period")
+        values = readings.dropna(subset="vehicle_id").select("vehicle_id", period, *values_of(_measures()))
+        return values.groupBy("vehicle_id", "period").agg(*merged(_measures())).drop("period")
+
+    def _joined(self, parts: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy("vehicle_id").orderBy("started_at")
+        heard_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        marked = parts.withColumn("follows_pause", ~at_most_apart(heard_until, "started_at", self.reach))
+        numbered = marked.withColumn("trip", F.count_if("follows_pause").over(in_order))
+        return numbered.groupBy("vehicle_id", "trip").agg(*merged(_measures()))
+
+
+def _measures() -> Measures:
+    speed, load = finite("speed_kmph"), finite("engine_load_pct")
+    return {
+        "started_at": least(F.col("ingest_time")),
+        "ended_at": greatest(F.col("ingest_time")),
+        "readings": tally(),
+        "speeds": tally(speed.isNotNull()),
+        "speed_sum": total(speed),
+        "max_speed_kmph": greatest(speed),
+        "loads": tally(load.isNotNull()),
+        "load_sum": total(load),
+    }

@@ -75,7 +75,8 @@ def test_running_application_alerts_on_requests_posted_after_its_start(spark, fo
     application = Application(spark, AppConfig(folder.uri, clock=clock))
     application.pipeline.start()
     try:
-        application.source.append(frame(spark, TRAFFIC, REQUESTS), 0)
+        # No later reading follows, so only the passing of idle time can settle the signals.
+        application.source.append(frame(spark, TRAFFIC[:-1], REQUESTS), 0)
         deadline = time.monotonic() + 120
         while application.feed.read().count() < 2 and time.monotonic() < deadline:
             time.sleep(0.5)
@@ -143,16 +144,18 @@ def test_command_line_queries_the_stages_in_sql(spark, tmp_path, capsys):
 
 
 def test_command_line_runs_the_application_and_follows_its_alert_topics(spark, folder, tmp_path):
-    application = Application(spark, AppConfig(folder.uri))
+    names = {"ingest_requests": "eu.posts", "crash_alerts": "eu.urgent", "engine_alerts": "eu.workshop"}
+    application = Application(spark, AppConfig(folder.uri, topic_names=names))
     application.source.append(frame(spark, TRAFFIC, REQUESTS), 0)
     config = tmp_path / "config.json"
-    config.write_text(json.dumps({"work_dir": folder.uri, "publish": True}))
+    config.write_text(json.dumps({"work_dir": folder.uri, "publish": True, "topic_names": names}))
     for command in (["subscribe"], ["live"], ["subscribe"], ["subscribe", "--reader", "late"]):
         cli.main([*command, str(config), "--once"])
 
     early, late = (AppendTable(folder / "readers" / name / "feed", FEED).read() for name in ("default", "late"))
     assert (application.feed.read().count(), late.count()) == (2, 0)
     assert_same_rows(early, application.feed.read())
+    assert set((folder / "topics").names()) & {*names, *names.values()} == set(names.values())
 
 
 @pytest.mark.parametrize(

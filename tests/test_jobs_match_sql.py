@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import inspect
 import re
-from dataclasses import replace
 
 import pytest
 
-from fleetsignals.operators.timeline import Timeline
+from fleetsignals.operators.timeline import CROWDED_SETTING
 from fleetsignals.plans import (
     crashes,
     crashes_sql,
@@ -25,11 +24,13 @@ from fleetsignals.plans import (
     tuning,
     tuning_sql,
 )
+from fleetsignals.session import session_settings
 from fleetsignals.streaming.replay import Replay
 from tests.support.rows import assert_same_rows, plan_of, run_sql
 
 SQL_OF_JOB = {
     ingest.telemetry_dedup_stream: ingest_sql.FIRST_ARRIVALS,
+    ingest.telemetry_retention: ingest_sql.RETAINED_MINUTES,
     detection.crash_signals_history: detection_sql.CRASH_HISTORY,
     detection.engine_signals_history: detection_sql.ENGINE_SIGNALS,
     detection.reading_deltas: detection_sql.READING_DELTAS,
@@ -48,8 +49,11 @@ SQL_OF_JOB = {
     tuning.crash_blind_spots: tuning_sql.BLIND_SPOTS,
     tuning.clock_choice_diff: tuning_sql.CLOCK_AGREEMENT,
     tuning.late_readings_audit: tuning_sql.LATE_READINGS,
+    tuning.set_aside_readings: tuning_sql.SET_ASIDE_READINGS,
     triage.crash_enrich_stream: triage_sql.CRASH_ALERTS,
     triage.engine_enrich_stream: triage_sql.ENGINE_ALERTS,
+    triage.model_swap_stream: triage_sql.SEVERITY_CHANGES,
+    triage.crash_alerts_in_sql: triage_sql.CRASH_ALERTS_BY_RECORD,
     triage.engine_alerts_in_sql: triage_sql.ENGINE_ALERTS,
     triage.triage_retries: triage_sql.RETRY_OUTCOMES,
     crashes.crash_incidents: crashes_sql.INCIDENTS,
@@ -96,5 +100,5 @@ def test_job_matches_its_sql(spark, data_dir, job):
 )
 def test_job_matches_its_sql_when_readings_are_crowded(spark, awkward_dir, monkeypatch, job):
     monkeypatch.setattr("fleetsignals.operators.timeline.MAX_SLICE_ROWS", 500)
-    monkeypatch.setattr(Timeline, "fitted_to", lambda timeline, rows: replace(timeline, crowded=True))
-    assert_same_rows(job(spark, awkward_dir), run_sql(SQL_OF_JOB[job], awkward_dir))
+    with session_settings(spark, {CROWDED_SETTING: "true"}):
+        assert_same_rows(job(spark, awkward_dir), run_sql(SQL_OF_JOB[job], awkward_dir))

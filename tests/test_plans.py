@@ -7,11 +7,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from fleetsignals.alerts.cooldown import decide
 from fleetsignals.analysis.fleet import daily_summary
 from fleetsignals.detection.crash import detect_crashes, pair_readings
 from fleetsignals.detection.engine import detect_engine_faults
 from fleetsignals.functions.times import SECOND
-from fleetsignals.operators.duplicates import thin_out_copies
+from fleetsignals.operators.duplicates import drop_redeliveries
 from fleetsignals.plans import fleet, ingest, triage
 from fleetsignals.session import session_settings
 from fleetsignals.sources.dataset import read_telemetry
@@ -65,6 +66,28 @@ def test_a_single_vehicles_readings_are_paired_in_many_tasks(spark, within):
 
 def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
     records = spark.range(100_000).select(F.when(F.col("id") % 1000 == 0, F.col("id")).alias("record_id"))
-    thinned = thin_out_copies(records, ["record_id"])
-    assert thinned.distinct().count() == 101
-    assert thinned.count() < 130
+    thinned = drop_redeliveries(records)
+    assert thinned.count() == 101
+    assert re.search(r"Exchange .*\n.*HashAggregate", plan_of(thinned))
+
+
+def test_building_a_detector_starts_no_job(spark, sample_dir):
+    telemetry = read_telemetry(spark, sample_dir)
+    before = spark.sparkContext.statusTracker().getJobIdsForGroup()
+    detect_crashes(telemetry)
+    assert set(spark.sparkContext.statusTracker().getJobIdsForGroup()) <= set(before)
+
+
+def test_receipts_need_no_shuffle(spark, sample_dir):
+    assert "Exchange" not in plan_of(ingest.ingest_receipts(spark, sample_dir))
+
+
+def test_cooldown_stays_in_the_jvm_and_leaves_unknown_vehicles_spread(spark):
+    alerts = spark.range(100_000, numPartitions=8).selectExpr(
+        "id AS record_id", "timestamp_millis(id) AS ingest_time", "'CRASH' AS kind", "'LOW' AS severity"
+    )
+    decided = decide(alerts.withColumn("vehicle_id", F.when(F.col("record_id") % 4 == 0, "storm").otherwise("?")))
+    assert not re.search("Python|Arrow|Pandas", plan_of(decided))
+    sent = decided.withColumn("task", F.spark_partition_id()).where("decision = 'notify'").groupBy("vehicle_id")
+    found = {row[0]: row[1:] for row in sent.agg(F.count("*"), F.count_distinct("task")).collect()}
+    assert (found["?"], found["storm"][0]) == ((75_000, 8), 2)

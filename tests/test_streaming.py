@@ -2,75 +2,142 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from fleetsignals.branches import CrashBranch
-from fleetsignals.detection.correlation import silent_after_crash, with_preceding_engine_signals
-from fleetsignals.detection.crash import detect_crashes
-from fleetsignals.detection.engine import detect_engine_faults
-from fleetsignals.plans import alerts, detection, detection_sql, fleet, ingest
-from fleetsignals.schemas import CRASH_HISTORY, ENGINE_SIGNALS, TELEMETRY
+from fleetsignals.branches import CrashBranch, EngineBranch
+from fleetsignals.detection.correlation import live_correlations, live_escalations
+from fleetsignals.detection.signals import merge_kinds
+from fleetsignals.plans import alerts, detection, detection_sql, fleet, fleet_sql, ingest
+from fleetsignals.schemas import CRASH_HISTORY, ENGINE_SIGNALS, INT, TELEMETRY, struct
+from fleetsignals.session import session_settings
 from fleetsignals.sources.dataset import id_column, read_input
 from fleetsignals.sources.tables import AppendTable
-from fleetsignals.streaming.clock import DEVICE_CLOCK, END_OF_TIME, RECORD_CLOCK, Heartbeats
+from fleetsignals.sources.workspace import shared_folder
+from fleetsignals.streaming.clock import DEVICE_CLOCK, Clock
+from fleetsignals.streaming.history import History, spans_of
 from fleetsignals.streaming.modes import Follow
 from fleetsignals.streaming.pipeline import Pipeline
 from fleetsignals.streaming.replay import Inbox, Replay
+from fleetsignals.streaming.settling import PARTITION, Findings, Settling
 from fleetsignals.tracking.state import VehicleState
-from fleetsignals.tracking.trips import trips
+from fleetsignals.tracking.trips import Trips
 from tests.support import brute_force
-from tests.support.rows import assert_same_rows, at, frame, pick, reading, rows_of, run_sql
+from tests.support.rows import EPOCH, START, assert_same_rows, at, frame, pick, reading, rows_of, run_sql, write_tables
+
+CLOCK = Clock(is_live=False)
+PARTITIONED = struct(TELEMETRY, **{PARTITION: INT})
+
+
+def crashes(folder):
+    return CrashBranch(folder).findings(CLOCK)
+
+
+def engine_faults(folder):
+    return EngineBranch(folder).findings(CLOCK)
 
 
 class Live:
-    """One operator on a telemetry stream. It is built anew, and so resumes, for every batch."""
+    """One output of a telemetry stream. It is built anew, and so resumes, for every batch."""
 
-    def __init__(self, folder, operator, clock=RECORD_CLOCK):
+    def __init__(self, folder, new_output, partitions=1):
         self.folder = folder
-        self.operator = operator
-        self.clock = clock.with_heartbeats(Heartbeats(folder / "heartbeats"))
-        self.source = AppendTable(folder / "source", TELEMETRY)
+        self.new_output = new_output
+        self.partitions = partitions
+        self.source = AppendTable(folder / "source", PARTITIONED)
 
-    def send(self, *rows):
+    def send(self, *rows, is_last=False):
         """Deliver a batch and return all output so far."""
-        self.source.append(frame(self.folder.spark, rows), len(self.source.path.names()))
-        result = self.operator(self.source.read_stream(), clock=self.clock)
-        output = AppendTable(self.folder / "output", result.schema)
-        self.pipeline = Pipeline(self.folder, {"stage": output.sink(result)})
-        self.pipeline.drain()
-        return rows_of(output.read())
+        self.source.append(frame(self.folder.spark, rows, PARTITIONED), len(self.source.path.names()))
+        output = self.new_output(self.folder / "output")
+        stage = Settling(self.folder / "stage", self.source.read_stream(), [output], CLOCK, partitions=self.partitions)
+        self.pipeline = Pipeline(self.folder, {"stage": stage})
+        self.pipeline.drain(is_last)
+        return rows_of(output.table.read())
 
     def end(self):
-        self.clock.heartbeats.send(END_OF_TIME)
-        return self.send()
+        return self.send(is_last=True)
 
 
 def test_a_pair_survives_a_restart_and_its_signal_needs_no_further_reading(folder):
-    live = Live(folder, detect_crashes)
+    live = Live(folder, crashes)
     assert live.send(reading(3500, 80)) == []
     assert live.send(reading(4500, 40)) == []
     assert pick(live.send(reading(10_000, vehicle="other")), "signal_time") == [{"signal_time": at(4500)}]
     assert len(live.end()) == 1
-    assert live.pipeline.queries["stage"].lastProgress.stateOperators[0].numRowsTotal == 0
+    assert live.pipeline.queries["stage"].lastProgress.stateOperators == []
 
 
 def test_a_later_batch_can_fall_between_two_readings(folder):
-    live = Live(folder, detect_crashes)
+    live = Live(folder, crashes)
     live.send(reading(0, 80), reading(1500, 30))
     live.send(reading(800, 55))
     assert live.end() == []
 
 
 def test_a_window_takes_stragglers_until_it_closes_and_counts_later_ones(folder, caplog):
-    live = Live(folder, detect_engine_faults)
+    live = Live(folder, engine_faults)
     live.send(reading(1000, engine_load_pct=10), reading(11_000, vehicle="other"))
     assert live.send(reading(2000, engine_load_pct=60)) == []
     assert pick(live.send(reading(12_000, vehicle="other")), "load_range") == [{"load_range": 50}]
+    counted = live.pipeline.late_rows()["stage"]
     assert pick(live.send(reading(9000, engine_load_pct=99)), "load_range") == [{"load_range": 50}]
-    assert live.pipeline.late_rows() == {"stage": 1}
-    assert "behind their watermark" in caplog.text
+    assert live.pipeline.late_rows() == {"stage": counted + 1}
+    assert "came late" in caplog.text
+
+
+def test_a_crash_far_behind_other_vehicles_is_found_once_and_stays_counted(folder):
+    live = Live(folder, crashes)
+    live.send(reading(0, 80, "half late"), reading(0, 90, None), reading(500, 0, None), reading(3.6e6, vehicle="ahead"))
+    live.send(reading(0, 80), reading(1000, 0), reading(1000, 10, "half late"), reading(900, 0, None))
+    assert sorted(row["speed_delta"] for row in live.end()) == [-90, -80, -70]
+    assert live.pipeline.late_rows() == {"stage": 4}
+
+
+def test_signals_wait_for_the_slowest_partition(folder):
+    live = Live(folder, crashes, partitions=2)
+    fast = [reading(0, 80), reading(1500, 30), reading(5000, 90), reading(6000, 0), reading(3.6e6)]
+    assert live.send(*[row | {PARTITION: 0} for row in fast]) == []
+    assert live.send(reading(800, 55, **{PARTITION: 1})) == []
+    assert pick(live.send(reading(9000, **{PARTITION: 1})), "speed_delta") == [{"speed_delta": -90}]
+    assert live.pipeline.late_rows() == {"stage": 0}
+
+
+def test_a_step_that_was_cut_short_is_finished_after_a_restart(folder, monkeypatch):
+    live = Live(folder, crashes)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+        patch.setattr(Findings, "emit", lambda *_: 1 / 0)
+        live.send(reading(0, 80), reading(1000, 0), reading(9000))
+    assert len(live.send()) == len(live.end()) == 1
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        pytest.param(detection.crash_detect_stream, detection_sql.CRASH_SIGNALS, id="crashes"),
+        pytest.param(detection.engine_detect_stream, detection_sql.ENGINE_SIGNALS, id="faults"),
+        pytest.param(fleet.trip_sessions_stream, fleet_sql.TRIPS, id="trips"),
+    ],
+)
+def test_readings_from_before_1970_count(spark, tmp_path, job, sql):
+    starts = (0, (EPOCH - START).total_seconds() * 1000 - 60_000)
+    rows = [reading(start + ms, speed, engine_load_pct=speed) for start in starts for ms, speed in ((0, 80), (1000, 0))]
+    data_dir = write_tables(tmp_path, vehicle_telemetry=rows)
+    assert len(expected := run_sql(sql, data_dir)) == 2
+    assert_same_rows(job(spark, data_dir), expected)
+
+
+def test_looking_back_reads_only_the_batches_that_cover_that_time(spark, folder):
+    history, hour = History(AppendTable(folder, TELEMETRY)), 3.6e6
+    for number, hours in enumerate([(0,), (5,), (10,), (0, 15)]):
+        rows = frame(spark, [reading(each * hour, speed=number) for each in hours])
+        history.add(rows, number, spans_of(rows))
+    wanted = spans_of(frame(spark, [reading(5 * hour), reading(20 * hour)]))
+    assert [row.speed_kmph for row in History(history.table).touching(wanted).collect()] == [1]
 
 
 def test_a_device_clock_that_runs_ahead_makes_no_other_vehicle_late(spark, folder):
@@ -89,7 +156,7 @@ def test_a_device_clock_that_runs_ahead_makes_no_other_vehicle_late(spark, folde
 
 def test_silence_is_escalated_without_hearing_from_the_vehicle_again(folder):
     next_reading = {"silent": 6000, "just alive": 6001, "alive at the deadline": 61_000, "too late": 61_001}
-    live = Live(folder, silent_after_crash)
+    live = Live(folder, live_escalations)
     assert live.send(*[reading(ms, speed, name) for name in next_reading for ms, speed in ((0, 80), (1000, 0))]) == []
     live.send(*[reading(ms, None, name) for name, ms in next_reading.items()])
     escalations = live.send(reading(80_000, vehicle="other"))
@@ -100,7 +167,7 @@ def test_silence_is_escalated_without_hearing_from_the_vehicle_again(folder):
 
 
 def test_a_trip_continues_across_a_restart_and_a_pause_of_exactly_five_minutes(folder):
-    live = Live(folder, trips)
+    live = Live(folder, Trips)
     live.send(reading(0), reading(300_000, vehicle=None))
     assert live.send(reading(300_000)) == []
     live.send(reading(600_001))
@@ -114,24 +181,27 @@ def test_either_signal_stream_may_run_ahead(spark, folder, first):
         "faults": [{"vehicle_id": "V1", "window_end": at(ms)} for ms in (-10_000, 0, 300_000, 310_000, 8_000_000)],
     }
     tables = {"crashes": AppendTable(folder / "c", CRASH_HISTORY), "faults": AppendTable(folder / "f", ENGINE_SIGNALS)}
-    clock = RECORD_CLOCK.with_heartbeats(Heartbeats(folder / "heartbeats"))
-    joined = with_preceding_engine_signals(tables["crashes"].read_stream(), tables["faults"].read_stream(), clock)
-    output = AppendTable(folder / "output", joined.schema)
-    pipeline = Pipeline(folder, {"join": output.sink(joined)})
+    both = merge_kinds(*[table.read_stream() for table in tables.values()], "ingest_time").withColumn(
+        PARTITION, F.col("kind")
+    )
+    output = live_correlations(folder / "output")
+    pipeline = Pipeline(folder, {"join": Settling(folder / "join", both, [output], CLOCK, partitions=2)})
     for name in sorted(tables, key=lambda name: name != first):
         tables[name].append(frame(spark, rows[name], tables[name].schema), 0)
         pipeline.drain()
-    clock.heartbeats.send(END_OF_TIME)
-    pipeline.drain()
+    pipeline.drain(is_last=True)
     expected = [(300_000, 300.0), (300_000, 0.0), (9_000_000, None)]
-    assert_same_rows(output.read().select("record_id", "lead_s"), [{"record_id": i, "lead_s": s} for i, s in expected])
+    found = output.table.read().select("record_id", "lead_s")
+    assert_same_rows(found, [{"record_id": i, "lead_s": s} for i, s in expected])
 
 
-def test_vehicle_state_ignores_a_repeated_batch_and_is_not_rolled_back(spark, folder):
-    state = VehicleState(folder)
+@pytest.mark.parametrize("batches_per_snapshot", [1, 2, 64])
+def test_vehicle_state_ignores_a_repeated_batch_and_is_not_rolled_back(spark, folder, batches_per_snapshot):
+    state = VehicleState(folder, batches_per_snapshot)
     delayed = [reading(9000, 10, event_time=at(0), gps=(1, 2))]
     for batch_id, rows in [(0, [reading(5000, 80), reading(0, vehicle="V2")]), (1, delayed), (1, delayed)]:
         state.merge(frame(spark, rows), batch_id)
+    assert [row.vehicle_id for row in state.changes.read(1).collect()] == ["V1"]
     assert_same_rows(
         state.read().select("vehicle_id", "speed_kmph", "lat", "last_heard", "readings"),
         [
@@ -148,9 +218,8 @@ def test_vehicle_state_ignores_a_repeated_batch_and_is_not_rolled_back(spark, fo
         pytest.param(detection.silent_after_crash_stream, detection_sql.SILENCE_ESCALATIONS, id="silence"),
     ],
 )
-def test_the_short_slices_of_a_live_stream_give_the_same_result(spark, awkward_dir, job, sql):
-    like_live = Replay(deliveries=4, stream_slice=RECORD_CLOCK.stream_slice)
-    assert_same_rows(job(spark, awkward_dir, mode=like_live), run_sql(sql, awkward_dir))
+def test_other_batch_boundaries_give_the_same_result(spark, awkward_dir, job, sql):
+    assert_same_rows(job(spark, awkward_dir, mode=Replay(deliveries=5)), run_sql(sql, awkward_dir))
 
 
 def test_a_job_follows_a_growing_table_in_place(spark, tmp_path, folder):
@@ -180,6 +249,47 @@ def test_a_job_that_needs_no_order_resumes_on_files_read_in_place(spark, awkward
     assert_same_rows(result, job(spark, awkward_dir, mode=Replay(deliveries=2)))
 
 
+def test_a_lone_vehicles_crash_is_settled_by_a_run_that_finds_nothing_new(spark, tmp_path, folder):
+    data_dir = write_tables(tmp_path / "data", vehicle_telemetry=[reading(0, 80), reading(1000, 0)])
+    runs = [
+        detection.crash_detect_stream(spark, data_dir, work_dir=folder.uri, mode=Follow(once=True)) for _ in range(2)
+    ]
+    assert [signals.count() for signals in runs] == [0, 1]
+
+
+def test_an_ordered_backlog_is_read_in_place_and_in_steps(spark, tmp_path, folder):
+    table = tmp_path / "vehicle_telemetry.parquet"
+    table.mkdir()
+    for second, speed in enumerate((80, 0, 90, 10)):
+        written = Path(
+            write_tables(tmp_path / str(second), vehicle_telemetry=[reading(1000 * second, speed)]), table.name
+        )
+        os.utime(written.rename(table / f"{second}.parquet"), (0, START.timestamp() + second))
+    with session_settings(spark, {"spark.fleetsignals.maxBatchBytes": "1"}):
+        signals = detection.crash_detect_stream(spark, str(tmp_path), work_dir=folder.uri, mode=Replay(in_place=True))
+    assert sorted(row.speed_delta for row in signals.collect()) == [-80, -80]
+    assert "replay" not in folder.names()
+    assert (folder / "checkpoints" / "crash_detection" / "commits").names() == ["0", "1", "2", "3"]
+
+
+def test_a_replay_refuses_a_table_that_has_grown(spark, tmp_path, folder):
+    rows = [reading(0, 80), reading(1000, 0)]
+    detection.crash_detect_stream(
+        spark, write_tables(tmp_path / "data", vehicle_telemetry=rows[:1]), work_dir=folder.uri
+    )
+    with pytest.raises(ValueError, match="the input has changed"):
+        detection.crash_detect_stream(
+            spark, write_tables(tmp_path / "data", vehicle_telemetry=rows), work_dir=folder.uri
+        )
+
+
+@pytest.mark.parametrize("job", [ingest.telemetry_dedup_stream, fleet.chatty_vehicles_approx])
+def test_a_stream_leaves_no_scratch_folders(spark, tmp_path, folder, job):
+    before = shared_folder(spark).names()
+    job(spark, write_tables(tmp_path / "data", vehicle_telemetry=[reading(0, event_id="a")]), work_dir=folder.uri)
+    assert shared_folder(spark).names() == before
+
+
 def test_the_folder_of_a_replay_cannot_be_used_to_follow(folder):
     Replay().begin(folder)
     with pytest.raises(ValueError, match="holds a run in replay mode"):
