@@ -31,7 +31,7 @@ _SURROUNDING_WORDS = frozenset(
 _LAYOUT_FLAG = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S+")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# The parser refuses to convert a reference with thousands of digits.
+# The parser refuses to convert a character reference with thousands of digits.
 _LONG_REFERENCE = re.compile(r"&#(\d{9,})")
 _FEED_CHARS = 2**20
 
@@ -65,7 +65,7 @@ class Line:
 def read_lines(html: str) -> tuple[list[Line], list[Element]]:
     """A page's lines in order, and its block elements, each after its parent and the whole page first."""
     reader = _LineReader()
-    html = _LONG_REFERENCE.sub(lambda reference: "&#" + (reference[1].lstrip("0")[:8] or "0"), html)
+    html = _LONG_REFERENCE.sub(lambda digits: "&#" + (digits[1].lstrip("0")[:8] or "0"), html)
     for start in range(0, len(html), _FEED_CHARS):
         reader.feed(html[start : start + _FEED_CHARS])
     reader.close()
