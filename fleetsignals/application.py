@@ -21,7 +21,7 @@ from fleetsignals.branches import CrashBranch, EngineBranch
 from fleetsignals.detection.crash import CrashRule
 from fleetsignals.detection.engine import EngineRule
 from fleetsignals.detection.signals import CRASH, ENGINE
-from fleetsignals.ingest.devices import DeviceIntake
+from fleetsignals.ingest.devices import device_intake
 from fleetsignals.ingest.records import RecordIntake
 from fleetsignals.ingest.requests import REFUSED_REQUESTS, TELEMETRY_TOPIC, RequestIntake
 from fleetsignals.schemas import (
@@ -133,7 +133,7 @@ class Application:
             if config.publish and config.kafka is not None:
                 outlets["publish_telemetry"] = topics.open(TELEMETRY_TOPIC, POSTED_RECORDS).sink(records.read_stream())
         else:
-            decoder = DeviceIntake(folder) if config.source == DEVICES_TOPIC else RecordIntake(folder)
+            decoder = device_intake(folder) if config.source == DEVICES_TOPIC else RecordIntake(folder)
             self.quarantine = decoder.quarantine
             intake = Intake(decoder.store, struct(LOG_POSITION, fields))
 

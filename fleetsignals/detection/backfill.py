@@ -59,10 +59,13 @@ class SignalBackfill:
         """Load, in order, the days of ``telemetry`` after the last one loaded, and that one again if it has grown."""
         for day, readings in sorted(telemetry.groupBy(utc_date("ingest_time")).count().collect()):
             if _progress(day, readings) > (self.signals.label or ""):
-                self.load_day(telemetry, day)
+                self._load(telemetry, day, readings)
 
     def load_day(self, telemetry: DataFrame, day: date) -> None:
         """Merge the readings that arrived on one UTC day. Loading a day again changes nothing."""
+        self._load(telemetry, day, telemetry.where(on_utc_day("ingest_time", day)).count())
+
+    def _load(self, telemetry: DataFrame, day: date, arrivals: int) -> None:
         arrived = self.history.replace_partitions(telemetry.where(on_utc_day("ingest_time", day)))
         stretches = materialize(self._stretches_around(self._usable_history(arrived)))
         by_day = stretches.groupBy(utc_date("stretch").cast("string")).agg(F.max("is_affected"))
@@ -77,7 +80,7 @@ class SignalBackfill:
             for signals in (self._detect(readings), self.signals.read(affected_days))
         )
         merged = stored.join(affected, _STRETCH, "left_anti").union(fresh.join(affected, _STRETCH, "left_semi"))
-        progress = max(_progress(day, self.history.read(arrived).count()), self.signals.label or "")
+        progress = max(_progress(day, arrivals), self.signals.label or "")
         self.signals.replace_partitions(merged, affected_days, progress)
 
     def _usable_history(self, partitions: list[str]) -> DataFrame:

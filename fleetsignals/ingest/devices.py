@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetsignals.functions.strict_json import write_object
 from fleetsignals.functions.times import from_epoch_millis
-from fleetsignals.ingest.records import RecordIntake, decode, flatten, readable
+from fleetsignals.ingest.records import RecordIntake, decode, flatten
 from fleetsignals.operators.duplicates import drop_redeliveries
 from fleetsignals.schemas import BOOLEAN, DEVICE_PAYLOAD, DOUBLE, LOG_POSITION, STRING, TELEMETRY, struct
 from fleetsignals.sources.paths import SharedPath
@@ -51,17 +51,9 @@ def to_telemetry(payloads: DataFrame) -> DataFrame:
     )
 
 
-class DeviceIntake(RecordIntake):
-    """Stores each payload of a stream once: as a reading in ``telemetry``, or raw in ``quarantine``."""
-
-    def __init__(self, folder: SharedPath) -> None:
-        super().__init__(folder, TELEMETRY)
-
-    def _decode(self, records: DataFrame) -> DataFrame:
-        return decode(records, DEVICE_PAYLOAD)
-
-    def _readings(self, decoded: DataFrame) -> DataFrame:
-        return to_telemetry(readable(decoded))
+def device_intake(folder: SharedPath) -> RecordIntake:
+    """An intake that stores each payload of a stream once, as a reading."""
+    return RecordIntake(folder, TELEMETRY, DEVICE_PAYLOAD, to_telemetry)
 
 
 def reported_values(telemetry: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,14 +29,18 @@ def decode(records: DataFrame, schema: StructType = EVENT) -> DataFrame:
     A field that is absent, of the wrong JSON type or too large for its column is null. Only unreadable records keep
     their bytes.
     """
+    return decoder(schema)(records)
+
+
+def decoder(schema: StructType) -> Callable[[DataFrame], DataFrame]:
+    """``decode`` with its large expressions built in advance, for use on one micro-batch after another."""
     fields = strict_json.parse(strict_json.utf8_text(F.col("record_value")), strict_json.untyped(schema))
     payload = F.col("payload")
-    return with_computed(records, "payload", fields).withColumns(
-        {
-            "payload": strict_json.as_type(payload, schema),
-            **{name: F.when(payload.isNull(), F.col(name)) for name in KEY_AND_VALUE.names},
-        }
-    )
+    columns = {
+        "payload": strict_json.as_type(payload, schema),
+        **{name: F.when(payload.isNull(), F.col(name)) for name in KEY_AND_VALUE.names},
+    }
+    return lambda records: with_computed(records, "payload", fields).withColumns(columns)
 
 
 def readable(decoded: DataFrame) -> DataFrame:
@@ -51,26 +55,31 @@ def unreadable(decoded: DataFrame) -> DataFrame:
 
 
 class RecordIntake:
-    """Stores each record of a stream once: typed by ``schema`` in ``telemetry``, or raw in ``quarantine``."""
+    """Stores each record of a stream once: typed by ``schema`` in ``telemetry``, or raw in ``quarantine``.
+
+    Records hold the declared fields of ``schema``, or else another ``payload`` that ``to_readings`` converts.
+    """
 
-    def __init__(self, folder: SharedPath, schema: StructType = decoded_schema()) -> None:
+    def __init__(
+        self,
+        folder: SharedPath,
+        schema: StructType = decoded_schema(),
+        payload: StructType | None = None,
+        to_readings: Callable[[DataFrame], DataFrame] = lambda payloads: payloads,
+    ) -> None:
         self.telemetry = AppendTable(folder / "vehicle_telemetry", schema)
         self.quarantine = AppendTable(folder / "quarantine", RECORDS)
         self._redeliveries = Redeliveries(folder)
+        self._decode = decoder(payload or event_fields(schema.names))
+        self._to_readings = to_readings
 
     def store(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store one micro-batch and return its readings. Repeating a batch changes nothing."""
         with cached(self._decode(self._redeliveries.first_deliveries(batch, batch_id))) as decoded:
-            self.telemetry.append(self._readings(decoded), batch_id)
+            self.telemetry.append(self._to_readings(readable(decoded)), batch_id)
             self.quarantine.append(unreadable(decoded), batch_id)
         return self.telemetry.read(batch_id)
 
-    def _decode(self, records: DataFrame) -> DataFrame:
-        return decode(records, event_fields(self.telemetry.schema.names))
-
-    def _readings(self, decoded: DataFrame) -> DataFrame:
-        return readable(decoded)
-
 
 def undeclared_text(event: Column) -> Column:
     """The fields of a JSON object that the telemetry schema does not declare, as JSON text."""

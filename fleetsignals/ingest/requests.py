@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, StructType
 from fleetsignals.functions import strict_json
 from fleetsignals.functions.evaluation import with_computed
 from fleetsignals.functions.times import parse_instant
-from fleetsignals.ingest.records import decode, readable
+from fleetsignals.ingest.records import decoder, readable
 from fleetsignals.ingest.validation import FAULT, POSTED_EVENT, event_checker, is_event, is_faulty, list_faults
 from fleetsignals.schemas import EVENT, INT, REQUEST_POSITION, REQUESTS, struct
 from fleetsignals.sources.tables import AppendTable
@@ -29,7 +29,7 @@ class RequestIntake:
     """
 
     def __init__(self, topic: Topic, quarantine: AppendTable, atomic: bool = True, fields: StructType = EVENT) -> None:
-        self._fields = fields
+        self._decode = decoder(fields)
         self._quarantine = quarantine
         self._topic = topic
         self._atomic = atomic
@@ -50,7 +50,7 @@ class RequestIntake:
     def store(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Publish one micro-batch to a topic in a folder, and return its readings."""
         self.publish(batch, batch_id)
-        return readable(decode(self._topic.read(batch_id), self._fields))
+        return readable(self._decode(self._topic.read(batch_id)))
 
 
 def ingest_stage(requests: DataFrame, topic: Topic, quarantine: AppendTable, atomic: bool = True) -> DataStreamWriter:

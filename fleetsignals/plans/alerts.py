@@ -94,7 +94,7 @@ def alert_feed_stream(
     One row per delivered record. A model's answer that is not JSON is shown as the explanation.
     """
     run = mode.begin(workspace(spark, "alert_feed_stream", work_dir))
-    records = run.read_in_any_order(data_dir, "alert_records")
+    records = run.read_for_parsing(data_dir, "alert_records")
     feed = run.execute_into("alert_feed", feed_of_records(records))
     return feed.select("record_id", "kind", "unparseable", "vehicle_id", *VERDICT.names, "message")
 

@@ -11,7 +11,7 @@ from fleetsignals.schemas import LOG_POSITION, POSTED_RECORDS, RECORDS
 from fleetsignals.sources.dataset import read_input, read_telemetry
 from fleetsignals.sources.tables import AppendTable, store
 from fleetsignals.sources.topics import KafkaCluster, Topics, record_key
-from fleetsignals.sources.workspace import materialize, workspace
+from fleetsignals.sources.workspace import cached, workspace
 from fleetsignals.streaming.modes import StreamMode
 from fleetsignals.streaming.replay import Replay
 from fleetsignals.tracking.retention import RetainedTelemetry
@@ -33,7 +33,7 @@ def ingest_events_stream(
     run = mode.begin(workspace(spark, "ingest_events_stream", work_dir))
     published = Topics(run.folder, kafka).open(topic, POSTED_RECORDS)
     refused = AppendTable(run.folder / "refused_requests", requests.REFUSED_REQUESTS)
-    posted = run.read_in_any_order(data_dir, "ingest_requests")
+    posted = run.read_for_parsing(data_dir, "ingest_requests")
     run.execute_stages({"ingest": requests.ingest_stage(posted, published, refused)})
     return requests.describe_published(published.read())
 
@@ -103,9 +103,9 @@ def device_payload_normalize(spark: SparkSession, data_dir: str, *, work_dir: st
     Unreadable records go to ``quarantine``.
     """
     folder = workspace(spark, "device_payload_normalize", work_dir)
-    decoded = materialize(devices.decode_payloads(read_input(spark, data_dir, "device_records")))
-    store(records.unreadable(decoded), folder / "quarantine")
-    telemetry = store(devices.to_telemetry(records.readable(decoded)), folder / "vehicle_telemetry")
+    with cached(devices.decode_payloads(read_input(spark, data_dir, "device_records"))) as decoded:
+        store(records.unreadable(decoded), folder / "quarantine")
+        telemetry = store(devices.to_telemetry(records.readable(decoded)), folder / "vehicle_telemetry")
     return devices.reported_values(telemetry)
 
 

@@ -9,7 +9,8 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
-from fleetsignals.sources.dataset import follow_input
+from fleetsignals.session import task_slots
+from fleetsignals.sources.dataset import follow_input, id_column
 from fleetsignals.sources.paths import SharedPath
 from fleetsignals.sources.tables import AppendTable
 from fleetsignals.streaming.clock import RECORD_CLOCK, Clock
@@ -41,6 +42,10 @@ class StreamRun(ABC):
         """Like ``read_input``, for a job whose result does not depend on the order in which rows arrive."""
         return self.read_input(data_dir, table, fields)
 
+    def read_for_parsing(self, data_dir: str, table: str) -> DataFrame:
+        """``read_in_any_order``, spread over all tasks: a batch may be one file, and parsing outweighs a shuffle."""
+        return self.read_in_any_order(data_dir, table).repartition(task_slots(self.folder.spark), id_column(table))
+
     def clock(self, clock: Clock = RECORD_CLOCK) -> Clock:
         """``clock`` as it runs in this mode."""
         return clock

@@ -20,7 +20,6 @@ from fleetsignals.streaming.pipeline import Pipeline
 
 # A delivery is sized to the cluster and not to the table.
 ROWS_PER_TASK = 2_000_000
-MIN_DELIVERIES = 2
 DELIVERY = "delivery"
 
 _CONTENT = "_content.json"
@@ -118,7 +117,7 @@ class ReplayRun(StreamRun):
         tasks = task_slots(rows.sparkSession)
 
         def lay_out(count: int) -> DataFrame:
-            deliveries = self._replay.deliveries or max(MIN_DELIVERIES, math.ceil(count / (tasks * ROWS_PER_TASK)))
+            deliveries = self._replay.deliveries or max(1, math.ceil(count / (tasks * ROWS_PER_TASK)))
             # The input split comes last in the order, so that even a flood of identical rows is spread.
             in_ranges = rows.repartitionByRange(deliveries * tasks, *order, F.spark_partition_id())
             return in_ranges.withColumn(DELIVERY, F.floor(F.spark_partition_id() / tasks))

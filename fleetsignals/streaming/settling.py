@@ -20,7 +20,7 @@ from datetime import timedelta
 from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -168,28 +168,35 @@ class Settling:
                 return
             readings = batch if self._intake is None else self._intake.store(batch, batch_id)
             self._readings.add(readings, batch_id, joined((hour.first, hour.last) for hour in hours))
-
-            progress, now = dict(last.progress), _wall_clock()
-            for hour in hours:
-                progress[hour.partition] = max(progress.get(hour.partition, (hour.last,))[0], hour.last), now
-            slowest = min(newest + (now - at if self._clock.is_live else 0) for newest, at in progress.values())
-            until = max(slowest - self._margin, last.until) if len(progress) >= self._partitions else last.until
-
-            late = joined((hour.first, min(hour.last, last.until)) for hour in hours if hour.late_rows)
-            if late_rows := sum(hour.late_rows for hour in hours):
-                logger.warning("%d rows came late, so the time around them is examined again", late_rows)
-            self._carry_out(
-                Step(last.number + 1, batch_id, True, last.until, until, progress, late, last.late_rows + late_rows)
-            )
+            self._carry_out(self._step_after(last, batch_id, hours))
+
+    def _step_after(self, last: Step, batch_id: int, hours: Sequence[Row]) -> Step:
+        progress, now = dict(last.progress), _wall_clock()
+        for hour in hours:
+            newest, _ = progress.get(hour.partition, (hour.last, now))
+            progress[hour.partition] = max(newest, hour.last), now
+        # On a live clock a silent partition moves on with the time, so that it cannot hold the others up for ever.
+        slowest = min(newest + (now - at if self._clock.is_live else 0) for newest, at in progress.values())
+        if late_rows := sum(hour.late_rows for hour in hours):
+            logger.warning("%d rows came late, so the time around them is examined again", late_rows)
+        return Step(
+            number=last.number + 1,
+            batch_id=batch_id,
+            takes_batch=True,
+            since=last.until,
+            until=max(slowest - self._margin, last.until) if len(progress) >= self._partitions else last.until,
+            progress=progress,
+            late=joined((hour.first, min(hour.last, last.until)) for hour in hours if hour.late_rows),
+            late_rows=last.late_rows + late_rows,
+        )
 
     def _advance(self, reached: Callable[[Sequence[tuple[int, int]]], int]) -> None:
         with self._lock:
             last = self._resume()
             heard = list(last.progress.values())
             if heard and (until := min(reached(heard), self._horizon(heard))) > last.until:
-                self._carry_out(
-                    replace(last, number=last.number + 1, takes_batch=False, since=last.until, until=until, late=())
-                )
+                step = replace(last, number=last.number + 1, takes_batch=False, since=last.until, until=until, late=())
+                self._carry_out(step)
 
     def _horizon(self, heard: Sequence[tuple[int, int]]) -> int:
         """The time from which on nothing is pending."""
@@ -217,10 +224,10 @@ class Settling:
         return Step(**json.loads((self._notes / str(max(numbers))).read_text())) if numbers else Step()
 
 
-def _hours_by_partition(batch: DataFrame, settled: int) -> list:
+def _hours_by_partition(batch: DataFrame, settled: int) -> list[Row]:
     """For each partition and hour of a micro-batch, its ``first`` and ``last`` time and its ``late_rows``."""
     instant = F.unix_micros("ingest_time")
-    partition = F.concat_ws("", *{PARTITION}.intersection(batch.columns)).alias("partition")
+    partition = (F.col(PARTITION).cast("string") if PARTITION in batch.columns else F.lit("")).alias("partition")
     hours = batch.dropna(subset="ingest_time").groupBy(partition, floor_time("ingest_time", HOUR))
     late_rows = F.count_if(instant <= settled).alias("late_rows")
     return hours.agg(F.min(instant).alias("first"), F.max(instant).alias("last"), late_rows).collect()

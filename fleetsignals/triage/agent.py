@@ -97,9 +97,9 @@ def judge_signals(signals: DataFrame, kind: SignalKind, model: Model, null_text:
     return judged.withColumnRenamed("agent_output", "alert_json")
 
 
-def spread_for(model: Model, signals: DataFrame) -> DataFrame:
-    """Signals are few and their calls slow, so they are spread evenly over the model's tasks and not by size."""
-    return signals.repartition(model.tasks or task_slots(signals.sparkSession))
+def calling_tasks(spark: SparkSession, model: Model) -> int:
+    """How many tasks call the model. Signals are small and their calls slow, so their size says nothing about that."""
+    return model.tasks or task_slots(spark)
 
 
 def register_agent(spark: SparkSession, name: str, agent: Agent) -> None:

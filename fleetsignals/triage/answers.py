@@ -15,7 +15,7 @@ from fleetsignals.schemas import INT, STRING, struct
 from fleetsignals.sources.paths import SharedPath
 from fleetsignals.sources.tables import AppendTable
 from fleetsignals.sources.workspace import materialize
-from fleetsignals.triage.agent import ANSWERED, judge_signals, spread_for, triage_agent
+from fleetsignals.triage.agent import ANSWERED, calling_tasks, judge_signals, triage_agent
 from fleetsignals.triage.models import Model
 
 # A failure loses the answers of one chunk at most.
@@ -45,11 +45,12 @@ class Answers:
 
         Repeating a ``batch`` asks only about the chunks that were not committed.
         """
-        chunks = math.ceil(signals.count() / SIGNALS_PER_CHUNK)
+        count = signals.count()
+        chunks, tasks = math.ceil(count / SIGNALS_PER_CHUNK), min(count, calling_tasks(signals.sparkSession, model))
         names = [f"{batch}-{chunk}" for chunk in range(chunks)]
         origin = {"model": F.lit(model.name), "agent": F.lit(self._agent(model))}
         for chunk, name in enumerate(names):
-            spread = spread_for(model, signals.where(F.pmod(F.xxhash64(*signals.columns), chunks) == chunk))
+            spread = signals.where(F.pmod(F.xxhash64(*signals.columns), chunks) == chunk).repartition(tasks)
             self.table.append(judge_signals(spread, self._kind, model, self._null_text).withColumns(origin), name)
         return self.table.read_batches(names)
 
