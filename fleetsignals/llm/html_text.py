@@ -103,45 +103,48 @@ def _surroundings(blocks: Sequence[Element]) -> set[Element]:
     return found
 
 
-def _article_blocks(dense_lines: Sequence[Line], blocks: Sequence[Element]) -> set[Element]:
-    """All blocks in the containers that hold the most dense text, and in their siblings of the same name."""
+def _densest_containers(dense_lines: Sequence[Line]) -> set[Element]:
+    """The containers, or whole article elements, that hold the most dense text."""
     weights: Counter[Element] = Counter()
     for line in dense_lines:
         home = line.block.article or line.block.container
         signs = (home.tag == "article") + (home.has_lead and home.tag not in _WHOLE_PAGE)
         weights[home] += (len(line.text) - line.link_chars) * _WEIGHT_OF_A_SIGN**signs
-    if not weights:
-        return set()
-    enough = _RIVAL_SHARE * max(weights.values())
-    chosen = {home for home, weight in weights.items() if weight >= enough}
-    kinds = {(home.parent, home.tag, home.names) for home in chosen if home.names or home.tag == "section"}
-    # Where each paragraph has a container of its own, the article is the element around them.
+    enough = _RIVAL_SHARE * max(weights.values(), default=0)
+    return {home for home, weight in weights.items() if weight >= enough}
+
+
+def _article_blocks(dense_lines: Sequence[Line], blocks: Sequence[Element]) -> set[Element]:
+    """All blocks in the densest containers and in their siblings of the same name, and the heading beside them."""
+    densest = _densest_containers(dense_lines)
+    kinds = {(home.parent, home.tag, home.names) for home in densest if home.names or home.tag == "section"}
+    # Where each paragraph has a plain container of its own, the article is the element around them.
     paragraphs = Counter(line.block.container for line in dense_lines)
-    chosen |= {
-        home.parent for home in chosen if paragraphs[home] == 1 and not (home.has_lead or home.article or home.names)
-    }
-    parents = {home.parent for home in chosen if home and not home.has_lead}
+    plain = (home for home in densest if home.parent and not (home.has_lead or home.article or home.names))
+    chosen = densest | {home.parent for home in plain if paragraphs[home] == 1}
+    around_untitled = {home.parent for home in chosen if not home.has_lead}
     for block in blocks[1:]:
         is_sibling = block.tag != "article" and (block.parent, block.tag, block.names) in kinds
-        is_title = block.tag == "h1" and block.parent in parents
+        is_title = block.tag == "h1" and block.parent in around_untitled
         is_nested_article = block.tag == "article" and block.parent.article
         if is_sibling or is_title or (block.parent in chosen and not is_nested_article):
             chosen.add(block)
     return chosen
 
 
-def _prose(lines: Sequence[tuple[Line, bool]]) -> Iterator[str]:
+def _prose(lines: Sequence[tuple[Line, bool]]) -> list[str]:
     """The article's lines, given with whether each is dense, without its lists of links.
 
     A paragraph that is mostly a link, or a sparse line that lies loose in the page, counts only between other lines.
     """
-    is_link = [
-        line.link_chars > _MAX_LINK_SHARE * len(line.text) and line.block.tag not in HEADINGS for line, _ in lines
-    ]
     sure = [
-        n for n, (line, dense) in enumerate(lines) if not is_link[n] and (dense or line.block.tag not in _WHOLE_PAGE)
+        number
+        for number, (line, is_dense) in enumerate(lines)
+        if not _is_link(line) and (is_dense or line.block.tag not in _WHOLE_PAGE)
     ]
-    for number in range(sure[0], sure[-1] + 1) if sure else ():
-        line, _ = lines[number]
-        if not is_link[number] or line.block.tag == "p":
-            yield line.text
+    between = lines[sure[0] : sure[-1] + 1] if sure else []
+    return [line.text for line, _ in between if line.block.tag == "p" or not _is_link(line)]
+
+
+def _is_link(line: Line) -> bool:
+    return line.link_chars > _MAX_LINK_SHARE * len(line.text) and line.block.tag not in HEADINGS
