@@ -8,6 +8,7 @@ could be such a segment, and a banded bit-parallel edit distance decides.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -20,6 +21,13 @@ from fleetsignals.llm.edit_distance import MAX_EDITS, EditDistances
 from fleetsignals.llm.linking import BLOCK_BYTES, Linker, PairTest, groups_around
 from fleetsignals.sources.workspace import materialize
 
+_CHAR_BYTES = 4
+
+
+def fixed_width(line: Column | str) -> Column:
+    """A line in UTF-32. In UTF-8, every substring would have to be found by counting from the line's start."""
+    return F.encode(line, "UTF-32")
+
 
 @dataclass(frozen=True)
 class LineMatch:
@@ -40,36 +48,49 @@ class LineMatch:
         """So many neighbouring lengths share one index and one cut into segments, which halves the probes."""
         return 2 * (self.max_edits + 1)
 
-    def segments(self, line: Column, length: Column) -> Column:
-        """The keys under which a line is indexed."""
-        return F.array(*[self._key(line, self._band(length), number, 0) for number in range(self.max_edits + 1)])
+    def segments(self, lines: DataFrame) -> DataFrame:
+        """The ``node`` and each ``key`` under which it is indexed, for lines whose ``fixed_width`` text is ``wide``."""
+        return self._keys(lines, [(number, 0, 0, None) for number in range(self.max_edits + 1)])
 
-    def probes(self, line: Column, length: Column) -> Column:
-        """The keys, and some nulls, of which every linked line that is not longer has one among its segments.
+    def probes(self, lines: DataFrame) -> DataFrame:
+        """Keys of which every linked line that is not longer has one among its segments.
 
         Some segment ``i`` is unchanged and has at most ``i`` edits before it and ``max_edits - i`` after it. The first
         bounds how far it has shifted, and the second how much that can differ from the difference in length.
         """
-        keys = []
+        lookups = []
         for number in range(self.max_edits + 1):
             after = self.max_edits - number
             for shift in range(-min(number, after), number + 1):
-                longest, shortest = self._band(length - max(0, shift - after)), self._band(length - (shift + after))
-                keys.append(self._key(line, longest, number, shift))
-                if after:
-                    keys.append(F.when(shortest != longest, self._key(line, shortest, number, shift)))
-        return F.array(*keys)
+                least, most = max(0, shift - after), shift + after
+                lookups.append((number, shift, least, None))
+                if most > least:
+                    lookups.append((number, shift, most, least))
+        return self._keys(lines, lookups)
 
     def pair_test(self, lines: pa.Array) -> PairTest:
         """A test of which pairs of these lines are close enough."""
         return EditDistances(as_strings(lines), self.max_edits).are_close
 
-    def _band(self, length: Column) -> Column:
-        return (F.greatest(length, F.lit(self.min_chars)) / self._band_width).cast("int")
+    def _keys(self, lines: DataFrame, lookups: Sequence[tuple[int, int, int, int | None]]) -> DataFrame:
+        """Each lookup is segment ``number``, moved by ``shift``, of a line that is ``shorter_by`` so many characters.
+
+        It is skipped if that length is in the same band as the one ``shorter_before``. Lookups are rows, because one
+        expression for each would make a generated method that is too long for the JVM to compile.
+        """
+
+        def band_of(shorter_by: Column) -> Column:
+            length = F.greatest(F.length("wide") / _CHAR_BYTES - shorter_by, F.lit(self.min_chars))
+            return (length / self._band_width).cast("int")
 
-    @staticmethod
-    def _key(line: Column, band: Column, number: int, shift: int) -> Column:
-        return F.xxhash64(band, F.lit(number), F.substring(line, 2 * number * band + (shift + 1), 2 * band))
+        number, shift, shorter_by, shorter_before = (F.col("lookup")[field] for field in range(4))
+        band = band_of(shorter_by)
+        key = F.xxhash64(band, number, _piece(F.col("wide"), 2 * number * band + shift, 2 * band))
+        return (
+            lines.withColumn("lookup", F.explode(F.lit(list(map(list, lookups)))))
+            .where(shorter_before.isNull() | (band != band_of(shorter_before)))
+            .select("node", key.alias("key"))
+        )
 
 
 def classify_lines(documents: DataFrame, match: LineMatch = LineMatch(), block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -85,10 +106,10 @@ def classify_lines(documents: DataFrame, match: LineMatch = LineMatch(), block_b
 def drop_repeated_lines(documents: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
     """Per document: ``doc_id``, the ``text`` with only the first line of each class, ``n_removed`` and ``removed``.
 
-    ``removed`` lists each removed ``line_no`` with the ``first_doc_id`` and ``first_line_no`` of the line that stays for
-    it, which may be in the same document. Lines without a word always stay, and a null text gives an empty one. Null and
-    repeated ids are settled by ``one_row_per_document``, other columns are ignored, and an empty table gives an empty
-    result.
+    ``removed`` lists each removed ``line_no`` with the ``first_doc_id`` and ``first_line_no`` of the line that stays
+    for it, which may be in the same document. Lines without a word always stay, and a null text gives an empty one.
+    Null and repeated ids are settled by ``one_row_per_document``, other columns are ignored, and an empty table gives
+    an empty result.
     """
     texts = one_row_per_document(documents.select("doc_id", "text"))
     repeats = _classified(texts, match, BLOCK_BYTES).where(~F.col("kept"))
@@ -105,8 +126,10 @@ def drop_repeated_lines(documents: DataFrame, match: LineMatch = LineMatch()) ->
 
 def _classified(texts: DataFrame, match: LineMatch, block_bytes: int) -> DataFrame:
     lines = worded_lines(texts).withColumn("node", F.xxhash64("line"))
-    classes = _near_classes(lines.select("node", "line", F.length("line").alias("length")), match, block_bytes)
-    places = lines.join(classes, "node", "left").select("doc_id", "line_no", F.coalesce("class_id", "node").alias("class_id"))
+    classes = _near_classes(lines, match, block_bytes)
+    places = lines.join(classes, "node", "left").select(
+        "doc_id", "line_no", F.coalesce("class_id", "node").alias("class_id")
+    )
     places = materialize(places)
 
     place = F.struct("doc_id", "line_no")
@@ -122,14 +145,20 @@ def _classified(texts: DataFrame, match: LineMatch, block_bytes: int) -> DataFra
 
 def _near_classes(lines: DataFrame, match: LineMatch, block_bytes: int) -> DataFrame:
     """The ``class_id`` of each ``node`` that the index brings together with a different one."""
-    line, length = F.col("line"), F.col("length")
-    long_enough = lines.where(length >= match.min_chars)
-    segments = long_enough.select("node", F.explode(match.segments(line, length)).alias("key"))
+    line = F.col("line")
+    long_enough = lines.where(F.substring(line, match.min_chars, 1) != "").select(
+        "node", fixed_width(line).alias("wide")
+    )
+    segments = match.segments(long_enough)
     index = materialize(segments.groupBy("key").agg(F.min("node").alias("group")))
     # A line's probes include its own segments, so the index needs to name only one line for each key.
-    probes = long_enough.select("node", F.explode(match.probes(line, length)).alias("key"))
+    probes = match.probes(long_enough)
     groups = materialize(groups_around(probes.join(index, "key")))
 
     suspects = lines.join(side_table(groups.select("node").distinct()), "node", "left_semi")
     payloads = suspects.select("node", line.alias("payload"), F.octet_length(line).alias("bytes")).distinct()
     return Linker(materialize(payloads), match.pair_test, block_bytes).classes(groups)
+
+
+def _piece(line: Column, start: Column, chars: Column) -> Column:
+    return F.substring(line, _CHAR_BYTES * start + 1, _CHAR_BYTES * chars)

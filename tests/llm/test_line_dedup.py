@@ -8,11 +8,10 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from fleetsignals.llm import jobs
 from fleetsignals.llm.edit_distance import EditDistances
-from fleetsignals.llm.line_dedup import LineMatch, classify_lines, drop_repeated_lines
+from fleetsignals.llm.line_dedup import LineMatch, classify_lines, drop_repeated_lines, fixed_width
 from tests.llm.support import by_id, corpus, least_connected, prose, stored
 
 
@@ -46,9 +45,11 @@ def test_the_longer_of_two_close_lines_probes_a_segment_of_the_other(spark, max_
     chance, match = random.Random(max_edits), LineMatch(max_edits, min_chars=10)
     lines = [prose(seed, 30)[: 10 + seed % 50] for seed in range(4000)]
     pairs = [sorted((line, mistyped(line, max_edits, chance)), key=len) for line in lines]
-    rows = spark.createDataFrame([pair for pair in pairs if len(pair[0]) >= 10], "shorter string, longer string")
-    segments, probes = match.segments(rows.shorter, F.length("shorter")), match.probes(rows.longer, F.length("longer"))
-    assert rows.where(F.size(F.array_intersect(segments, probes)) == 0).collect() == []
+    numbered = [(node, *pair) for node, pair in enumerate(pairs) if len(pair[0]) >= 10]
+    rows = spark.createDataFrame(numbered, "node long, shorter string, longer string")
+    shorter, longer = (rows.select("node", fixed_width(side).alias("wide")) for side in ("shorter", "longer"))
+    met = match.segments(shorter).intersect(match.probes(longer))
+    assert met.select("node").distinct().count() == len(numbered)
 
 
 def test_classes_match_all_pairs_also_in_crowded_lists(spark):
