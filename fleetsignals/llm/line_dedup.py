@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,10 +19,12 @@ from pyspark.sql import functions as F
 from fleetsignals.llm.batches import as_strings
 from fleetsignals.llm.documents import one_row_per_document, side_table, text_or_empty, without_lines, worded_lines
 from fleetsignals.llm.edit_distance import MAX_EDITS, EditDistances
-from fleetsignals.llm.linking import BLOCK_BYTES, Linker, PairTest, groups_around
+from fleetsignals.llm.linking import BLOCK_BYTES, Linker, PairTest, groups_around, screen
 from fleetsignals.sources.workspace import materialize
 
 _CHAR_BYTES = 4
+_BEYOND_ANY_LINE = 2**29 - 64
+_UNIQUE_GRAM_CHARS, _VOTING_GRAM_CHARS = 8, 4
 
 
 def fixed_width(line: Column | str) -> Column:
@@ -149,15 +152,52 @@ def _near_classes(lines: DataFrame, match: LineMatch, block_bytes: int) -> DataF
     long_enough = lines.where(F.substring(line, match.min_chars, 1) != "").select(
         "node", fixed_width(line).alias("wide")
     )
-    segments = match.segments(long_enough)
-    index = materialize(segments.groupBy("key").agg(F.min("node").alias("group")))
-    # A line's probes include its own segments, so the index needs to name only one line for each key.
-    probes = match.probes(long_enough)
-    groups = materialize(groups_around(probes.join(index, "key")))
+    groups = _meeting(match.segments(long_enough), match.probes(long_enough))
 
     suspects = lines.join(side_table(groups.select("node").distinct()), "node", "left_semi")
     payloads = suspects.select("node", line.alias("payload"), F.octet_length(line).alias("bytes")).distinct()
-    return Linker(materialize(payloads), match.pair_test, block_bytes).classes(groups)
+    return Linker(materialize(payloads), match.pair_test, block_bytes, partial(_split_crowds, match)).classes(groups)
+
+
+def _meeting(segments: DataFrame, probes: DataFrame) -> DataFrame:
+    """Groups of the lines that meet under a key. Each probes its own segments too, so the index names one per key."""
+    index = materialize(segments.groupBy("key").agg(F.min("node").alias("group")))
+    return materialize(groups_around(probes.join(index, "key")))
+
+
+def _split_crowds(match: LineMatch, crowds: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Lines of one template share whole segments, so they are cut again, this time where they vary.
+
+    Each distinct short substring of a crowd votes for one of its places, and each segment gets an equal share of the
+    votes. Before that, lines go that have more substrings to themselves than the allowed edits could change.
+    """
+    wide = F.col("wide")
+    lines = payloads.select("node", fixed_width("payload").alias("wide"))
+    grams = lines.select("node", F.explode(_grams(wide, _UNIQUE_GRAM_CHARS)).alias("feature"))
+    members = screen(crowds, grams, F.col("unique") <= _UNIQUE_GRAM_CHARS * match.max_edits).join(lines, "node")
+
+    placed = members.select("group", "node", F.posexplode(_grams(wide, _VOTING_GRAM_CHARS)).alias("place", "gram"))
+    vote = F.min_by(F.col("place") + _VOTING_GRAM_CHARS // 2, F.xxhash64("node", "place"))
+    shares = [number / (match.max_edits + 1) for number in range(match.max_edits + 1)]
+    votes = placed.groupBy("group", "gram").agg(vote.alias("vote"))
+    cuts = materialize(votes.groupBy("group").agg(F.percentile_approx("vote", shares).alias("cuts")))
+
+    bounds = [F.lit(0), *[F.col("cuts")[number] for number in range(1, len(shares))], F.lit(_BEYOND_ANY_LINE)]
+
+    def key(number: int, shift: int) -> Column:
+        piece = _piece(wide, bounds[number] + shift, bounds[number + 1] - bounds[number])
+        return F.xxhash64("group", F.lit(number), piece)
+
+    segments = [key(number, 0) for number in range(len(shares))]
+    probes = [key(number, shift) for number in range(len(shares)) for shift in range(-number, number + 1)]
+    cut = members.join(cuts, "group")
+    return _meeting(*[cut.select("node", F.explode(F.array(*keys)).alias("key")) for keys in (segments, probes)])
+
+
+def _grams(line: Column, chars: int) -> Column:
+    """The hashes of all substrings of so many characters."""
+    starts = F.sequence(F.lit(0), F.greatest(F.length(line) / _CHAR_BYTES - chars, F.lit(0)).cast("int"))
+    return F.transform(starts, lambda start: F.xxhash64(_piece(line, start, F.lit(chars))))
 
 
 def _piece(line: Column, start: Column, chars: Column) -> Column:

@@ -2,7 +2,8 @@
 
 An index proposes *groups*: any two similar nodes share one. A group is cut into *tiles* of bounded size. A task tests
 the pairs of a tile that are not yet known to be connected, and returns only a spanning forest. A crowd of near copies
-therefore costs about one test per member. Only members that stay outside its largest class are held against the rest.
+therefore costs about one test per member. Only members that stay outside its largest class are held against the rest,
+after the caller has had the chance to thin the crowd out or to split it.
 """
 
 from __future__ import annotations
@@ -18,10 +19,12 @@ from pyspark.sql import functions as F
 from fleetsignals.llm.batches import CHUNK_BYTES, map_batches, ranges, run_starts, slices_by_weight
 from fleetsignals.operators.components import merge_roots, with_component
 from fleetsignals.operators.grouping import with_group_measures
-from fleetsignals.operators.measures import total
+from fleetsignals.operators.measures import least, total
 from fleetsignals.sources.workspace import materialize
 
 BLOCK_BYTES = 2**20
+# Tiles copy a member once for each block at most. Up to this many, that is cheaper than taking every member apart.
+MAX_UNREFINED_BLOCKS = 32
 
 # Every member weighs this much besides its payload, which bounds the members, and so the pairs, of a tile.
 _MEMBER_BYTES = 2048
@@ -39,47 +42,78 @@ def groups_around(links: DataFrame) -> DataFrame:
     return others.select("group", F.explode(F.array("group", "node")).alias("node")).distinct()
 
 
+def screen(members: DataFrame, features: DataFrame, may_match: Column) -> DataFrame:
+    """Rule ``members`` of groups out without comparing them, by how much of them no other member has.
+
+    ``features`` has rows of ``node`` and ``feature``. ``may_match`` is a condition on a node's number of features,
+    ``size``, on how many of those are ``unique`` to it, and on the ``least_size`` in its group.
+    """
+    holders = features.groupBy("feature").agg(
+        F.min("node").alias("node"), F.max("node").alias("last"), F.count("*").alias("unique")
+    )
+    unique = holders.where(F.col("node") == F.col("last")).select("node", F.lit(0).alias("size"), "unique")
+    counts = unique.union(features.select("node", F.lit(1), F.lit(0))).groupBy("node").sum("size", "unique")
+    measured = materialize(members.join(counts.toDF("node", "size", "unique"), "node"))
+    compared = with_group_measures(measured, "group", {"least_size": least(F.col("size"))}, "node")
+    return materialize(compared.where(may_match).select(*members.columns))
+
+
 @dataclass(frozen=True)
 class Linker:
     """Tests the members of groups, given as rows of ``group`` and ``node`` (both bigint), against each other.
 
     ``payloads`` has one row for each node, with what is compared in ``payload`` and its size in ``bytes``. ``prepare``
     gets the payloads of some tiles and returns a function that tells for two arrays of row numbers which pairs match.
+    ``refine`` gets the groups of very many blocks and their payloads, and returns smaller groups that part no match.
     """
 
     payloads: DataFrame
     prepare: Callable[[pa.Array], PairTest]
     block_bytes: int = BLOCK_BYTES
+    refine: Callable[[DataFrame, DataFrame], DataFrame] | None = None
 
     def narrow(self, groups: DataFrame) -> DataFrame:
         """Split each group that fits one tile into its connected parts, and drop members that match nothing."""
-        members = self._weighed(groups)
+        members = self._with_blocks(groups)
         fits = F.col("blocks") == 1
         parts = self._links(members.where(fits).select("group", "node", "node").toDF("tile", "node", "known"))
         return groups_around(parts.toDF("group", "node").union(members.where(~fits).select("group", "node")))
 
     def classes(self, groups: DataFrame) -> DataFrame:
         """For each ``node`` of the payloads, as ``class_id``, the least node that a chain of matches leads to."""
-        members = self._weighed(groups)
+        members = self._with_blocks(groups)
         # Each member of a large group enters two of its tiles, so that what the tiles find joins up.
         draws = F.array(*[F.pmod(F.xxhash64("group", "node", F.lit(draw)), "blocks") for draw in range(2)])
         dealt = members.withColumn("block", F.explode(F.array_distinct(draws)))
         tiles = dealt.select(F.xxhash64("group", "block").alias("tile"), "node", F.col("node").alias("known"))
         known = materialize(with_component(self.payloads.select("node"), "node", self._links(tiles), "known"))
 
-        remaining = materialize(self._remaining_tiles(members.where(F.col("blocks") > 1).join(known, "node")))
-        if remaining.isEmpty():
+        crowds = members.where(F.col("blocks") > 1)
+        if crowds.isEmpty():
             return known.toDF("node", "class_id")
-        return with_component(known, "known", self._links(remaining), "class_id").select("node", "class_id")
+        weighed = self._refined(crowds).join(self._weights(), "node")
+        links = self._links(self._remaining_tiles(weighed.join(known, "node")))
+        return with_component(known, "known", links, "class_id").select("node", "class_id")
+
+    def _refined(self, crowds: DataFrame) -> DataFrame:
+        is_vast = F.col("blocks") > MAX_UNREFINED_BLOCKS
+        vast = crowds.where(is_vast).drop("blocks")
+        if self.refine is None or vast.isEmpty():
+            return crowds.drop("blocks")
+        finer = self.refine(vast, self.payloads.join(vast, "node", "left_semi"))
+        return crowds.where(~is_vast).drop("blocks").unionByName(finer)
 
     def _blocks(self, weight: Column) -> Column:
         return F.ceil(weight / self.block_bytes)
 
-    def _weighed(self, groups: DataFrame) -> DataFrame:
-        """The memberships with each node's ``weight`` and the number of ``blocks`` that its group fills."""
-        weights = self.payloads.select("node", (F.col("bytes").cast("bigint") + _MEMBER_BYTES).alias("weight"))
-        members = with_group_measures(groups.join(weights, "node"), "group", {"all": total(F.col("weight"))}, "node")
-        return materialize(members.select("group", "node", "weight", self._blocks(F.col("all")).alias("blocks")))
+    def _weights(self) -> DataFrame:
+        return self.payloads.select("node", (F.col("bytes").cast("bigint") + _MEMBER_BYTES).alias("weight"))
+
+    def _with_blocks(self, groups: DataFrame) -> DataFrame:
+        """The memberships with the number of ``blocks`` that their group fills."""
+        weighed = groups.join(self._weights(), "node")
+        members = with_group_measures(weighed, "group", {"all": total(F.col("weight"))}, "node")
+        return materialize(members.select("group", "node", self._blocks(F.col("all")).alias("blocks")))
 
     def _remaining_tiles(self, members: DataFrame) -> DataFrame:
         """Tiles of two blocks, in which each member outside its group's largest class meets every other member."""

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from fleetsignals.llm.batches import as_bytes, chunks, map_batches, offsets_of, run_starts
 from fleetsignals.llm.documents import one_row_per_document, side_table, without_documents
-from fleetsignals.llm.linking import BLOCK_BYTES, Linker, groups_around
+from fleetsignals.llm.linking import BLOCK_BYTES, Linker, groups_around, screen
 from fleetsignals.llm.words import WHITE_SPACE, Words
 from fleetsignals.operators.grouping import with_group_measures
 from fleetsignals.operators.measures import least
@@ -96,7 +96,8 @@ def _components(documents: DataFrame, similarity: Similarity, block_bytes: int)
     by_text = materialize(
         suspects.select("node", F.col("text").alias("payload"), F.octet_length("text").alias("bytes"))
     )
-    classes = Linker(by_text, partial(_SetTest, similarity), block_bytes).classes(likely).toDF("original", "class_id")
+    by_set = Linker(by_text, partial(_SetTest, similarity), block_bytes, partial(_screened, similarity))
+    classes = by_set.classes(likely).toDF("original", "class_id")
 
     sets = sketches.join(copies, "node", "left").withColumn("original", F.coalesce("original", "node"))
     component = F.coalesce("class_id", "original")
@@ -135,6 +136,19 @@ def _overlapping(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     return groups_around(with_group_measures(lists, "value", {"group": least(F.col("node"))}, "node"))
 
 
+def _screened(similarity: Similarity, crowds: DataFrame, texts: DataFrame) -> DataFrame:
+    """Without the documents that would stay below the threshold even by sharing all that others also have."""
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for chunk in chunks(batches, "payload"):
+            sets = _shingle_sets(chunk["payload"], similarity.shingle_words)
+            yield np.repeat(chunk["node"].to_numpy(), list(map(len, sets))), np.concatenate(sets)
+
+    shared = F.col("size") - F.col("unique")
+    may_match = 100 * shared >= similarity.percent * (F.col("unique") + F.greatest("least_size", shared))
+    return screen(crowds, map_batches(texts, shingles, "node long, feature long"), may_match)
+
+
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
     shingles = Words.of(as_bytes(texts), WHITE_SPACE).windows(shingle_words)

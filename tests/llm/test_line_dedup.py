@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from fleetsignals.llm import jobs
 from fleetsignals.llm.edit_distance import EditDistances
 from fleetsignals.llm.line_dedup import LineMatch, classify_lines, drop_repeated_lines, fixed_width
+from fleetsignals.llm.linking import Linker
 from tests.llm.support import by_id, corpus, least_connected, prose, stored
 
 
@@ -52,7 +53,8 @@ def test_the_longer_of_two_close_lines_probes_a_segment_of_the_other(spark, max_
     assert met.select("node").distinct().count() == len(numbered)
 
 
-def test_classes_match_all_pairs_also_in_crowded_lists(spark):
+def test_classes_match_all_pairs_also_in_crowded_lists(spark, monkeypatch):
+    monkeypatch.setattr("fleetsignals.llm.linking.MAX_UNREFINED_BLOCKS", 5)
     chance = random.Random(1)
     lines = [mistyped(prose(seed % 12, 5), chance.randrange(6), chance) for seed in range(200)]
     lines += [f"Copyright of this page: {prose(seed, 3)[:7]}" for seed in range(40)]
@@ -76,6 +78,27 @@ def test_classes_match_all_pairs_also_in_crowded_lists(spark):
     assert sum(row.kept for row in found) == len({row.class_id for row in found}) == len(firsts)
 
 
+def test_a_crowd_of_one_template_is_split_where_its_lines_vary(spark, monkeypatch):
+    chance, sizes, remaining_tiles = random.Random(2), [], Linker._remaining_tiles
+
+    def recorded(linker, members):
+        sizes.extend(size for _, size in members.groupBy("group").count().collect())
+        return remaining_tiles(linker, members)
+
+    monkeypatch.setattr("fleetsignals.llm.linking.MAX_UNREFINED_BLOCKS", 1)
+    monkeypatch.setattr(Linker, "_remaining_tiles", recorded)
+    lines = [f"Thank you for your order, whose number is {chance.getrandbits(56):x}." for _ in range(1200)]
+    lines += [mistyped(line, 3, chance) for line in lines[:300]] + [line[:-3] for line in lines[300:320]]
+    left, right = np.triu_indices(len(lines), 1)
+    is_close = EditDistances(lines, 3).are_close(left, right)
+    close = set(zip(left[is_close].tolist(), right[is_close].tolist()))
+    expected = least_connected(range(len(lines)), lambda one, other: (one, other) in close)
+
+    found = classify_lines(corpus(spark, enumerate(lines)), block_bytes=30_000).collect()
+    assert {row.doc_id: row.first_doc_id for row in found} == expected
+    assert max(sizes) < len(lines) / 10
+
+
 def test_only_the_first_line_of_a_class_stays(spark):
     long = prose(1, 3000)
     texts = {2: f"All rights reserved, 2024.\n\nown\nown\nX{long[1:]}!", 1: f"{long}\nAll rights reserved, 2019."}

@@ -39,7 +39,8 @@ def test_job_matches_all_pairs(spark, sample_dir):
     assert 0 < sum(not kept for *_, kept in expected.values()) < len(expected) / 2
 
 
-def test_crowds_chains_and_thresholds_survive_being_cut_into_small_tiles(spark):
+def test_crowds_chains_and_thresholds_survive_being_cut_into_small_tiles(spark, monkeypatch):
+    monkeypatch.setattr("fleetsignals.llm.linking.MAX_UNREFINED_BLOCKS", 5)
     base, words, passage = prose(0, 120), prose(1, 400).split(), prose(2, 70)
     crowd = [edited(base, seed, seed % 7) for seed in range(150)]
     chain = [" ".join(words[start : start + 100]) for start in range(0, 300, 6)]
@@ -71,6 +72,22 @@ def test_a_crowd_costs_a_few_tests_for_each_member(spark):
     assert tests.value <= 2 * members
 
 
+def test_a_crowd_that_only_shares_a_template_is_screened_out_before_all_its_blocks_meet(spark, monkeypatch):
+    template, unscreened, remaining_tiles = prose(0, 60), [], Linker._remaining_tiles
+
+    def recorded(linker, members):
+        unscreened.extend(row.node for row in members.collect())
+        return remaining_tiles(linker, members)
+
+    monkeypatch.setattr("fleetsignals.llm.linking.MAX_UNREFINED_BLOCKS", 1)
+    monkeypatch.setattr(Linker, "_remaining_tiles", recorded)
+    texts = {doc_id: f"{template} {prose(doc_id, 6)}" for doc_id in range(1, 300)}
+    texts[300] = f"{texts[7]} again"
+    found = find_near_duplicates(corpus(spark, texts), Similarity(3, 85), block_bytes=20_000)
+    assert by_id(found) == near_duplicates(texts, 3, 85)
+    assert set(unscreened) == {7, 300}
+
+
 def test_settings_that_would_lose_links_are_refused():
     with pytest.raises(ValueError, match="miss too many"):
         Similarity(percent=10, sketch_size=16)
