@@ -15,8 +15,12 @@ from fleetsignals.sources.paths import SharedPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Once a result is stored, nothing can need the shuffle files behind it, so Spark may free that disk at once.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STORING = {
+    # Once a result is stored, nothing can need the shuffle files behind it, so Spark may free that disk at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch for Python is held outside the heap several times over, and the default is eight times as large.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def shared_folder(spark: SparkSession) -> SharedPath:
@@ -46,7 +50,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = workspace(spark, "intermediate")
-    with session_settings(spark, _RELEASE_SHUFFLES):
+    with session_settings(spark, _WHILE_STORING):
         rows.write.parquet(folder.uri)
     return spark.read.schema(rows.schema).parquet(folder.uri)
 
@@ -56,7 +60,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark).uri)
-    with session_settings(spark, _RELEASE_SHUFFLES):
+    with session_settings(spark, _WHILE_STORING):
         return rows.select("*").checkpoint()
 
 
