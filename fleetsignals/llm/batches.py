@@ -26,6 +26,8 @@ def map_batches(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iter
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        # The worker lives on for other tasks, and would otherwise keep the most that any of them needed.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(typed, schema)
 

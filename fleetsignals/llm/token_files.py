@@ -56,13 +56,14 @@ def write_token_files(
     blocks = checkpointed(_tokenized(ordered.withColumn("shard", F.spark_partition_id()), definition, end_id))
 
     # One row for each token of the tokenizer at most, and one for each shard.
-    counts = blocks.select(F.explode("counts")).groupBy("key").sum("value").collect()
+    counts = blocks.select(F.explode("counts")).groupBy("key").sum("value").toDF("token_id", "count").toArrow()
     sizes = dict(sorted(blocks.groupBy("shard").sum("size").collect()))
 
-    ranked = [(rank, *entry) for rank, entry in enumerate(sorted(counts, key=lambda entry: (-entry[1], entry[0])))]
+    ranked = counts.sort_by([("count", "descending"), ("token_id", "ascending")])
+    vocabulary = spark.createDataFrame(ranked.add_column(0, "rank", [np.arange(len(ranked))]), _VOCABULARY)
+    vocabulary.coalesce(1).write.parquet(f"{folder}/vocabulary")
     shard_starts = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
-    spark.createDataFrame(ranked, _VOCABULARY).coalesce(1).write.parquet(f"{folder}/vocabulary")
-    _coded(blocks, [token_id for _, token_id, _ in ranked], shard_starts).write.parquet(f"{folder}/shards")
+    _coded(blocks, ranked["token_id"].to_pylist(), shard_starts).write.parquet(f"{folder}/shards")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
