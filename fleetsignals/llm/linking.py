@@ -23,8 +23,8 @@ from fleetsignals.operators.measures import least, total
 from fleetsignals.sources.workspace import materialize
 
 BLOCK_BYTES = 2**20
-# Tiles copy a member once for each block at most. Up to this many, that is cheaper than taking every member apart.
-MAX_UNREFINED_BLOCKS = 32
+# Tiles copy a member once for each block, so the shuffle of an unrefined crowd grows faster than the crowd.
+MAX_UNREFINED_BLOCKS = 1
 
 # Every member weighs this much besides its payload, which bounds the members, and so the pairs, of a tile.
 _MEMBER_BYTES = 2048
@@ -64,7 +64,7 @@ class Linker:
 
     ``payloads`` has one row for each node, with what is compared in ``payload`` and its size in ``bytes``. ``prepare``
     gets the payloads of some tiles and returns a function that tells for two arrays of row numbers which pairs match.
-    ``refine`` gets the groups of very many blocks and their payloads, and returns smaller groups that part no match.
+    ``refine`` gets the groups of several blocks and their payloads, and returns smaller groups that part no match.
     """
 
     payloads: DataFrame
