@@ -18,7 +18,7 @@ from fleetsignals.sources.workspace import materialize
 
 @dataclass(frozen=True)
 class Shape:
-    """A kind of candidate: group ``group`` of ``pattern``, which ends the match, if it has ``min_chars`` characters."""
+    """A kind of candidate: a match of ``pattern`` whose value, the closing ``group``, has ``min_chars`` characters."""
 
     kind: str
     pattern: str
@@ -38,6 +38,7 @@ KNOWN_SHAPES = (
 OWNED = Shape("owned", "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}")
 
 _SHAPES = (*KNOWN_SHAPES, OWNED)
+_FINDING = ("kind", "start", "value_start", "end", "secret_sha256")
 _PLACEHOLDER = r"(?i)example|sample|dummy|changeme|placeholder|redacted|your[_-]?(api|key|token|secret|pass)|(.)\2{5}"
 
 
@@ -57,6 +58,8 @@ class Ownership:
 def find_secrets(documents: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
     """One row for each finding: ``doc_id``, ``kind``, ``start`` and ``end`` (in code points, the end exclusive).
 
+    The span is the whole match, so that of an assignment includes its name. The value lies from ``value_start`` on.
+
     ``secret_sha256`` names the value, ``n_owners`` and ``n_repositories`` count who holds it anywhere in the corpus,
     and ``verdict`` is ``example`` (widely copied), ``placeholder`` (plainly made up) or ``live``. Matches of one kind
     are leftmost and do not overlap; those of different kinds may.
@@ -80,7 +83,7 @@ def find_secrets(documents: DataFrame, ownership: Ownership = Ownership()) -> Da
     return (
         candidates.join(materialize(counts), "secret_sha256")
         .where((F.col("kind") != OWNED.kind) | (verdict == "live"))
-        .select("doc_id", "kind", "start", "end", "secret_sha256", owners, repositories, verdict.alias("verdict"))
+        .select("doc_id", *_FINDING, owners, repositories, verdict.alias("verdict"))
     )
 
 
@@ -114,7 +117,8 @@ def _candidates(texts: DataFrame) -> DataFrame:
     """The matches of all shapes with their positions, which are running sums of how far each match advances."""
     matches = texts.select("doc_id", "owner", "repository", F.inline(F.concat(*map(_matches, _SHAPES))))
     end = F.sum("advance").over(Window.partitionBy("doc_id", "kind").orderBy("number"))
-    placed = matches.repartition("doc_id").withColumn("end", end).withColumn("start", F.col("end") - F.col("chars"))
+    starts = {"start": F.col("end") - F.col("chars"), "value_start": F.col("end") - F.col("value_chars")}
+    placed = matches.repartition("doc_id").withColumn("end", end).withColumns(starts)
 
     is_known = F.col("kind") != OWNED.kind
     known_until = F.max(F.when(is_known, F.col("end")).otherwise(0)).over(Window.partitionBy("doc_id").orderBy("start"))
@@ -122,7 +126,7 @@ def _candidates(texts: DataFrame) -> DataFrame:
         placed.where("qualifies")
         .withColumn("known_until", known_until)
         .where(is_known | (F.col("end") > F.col("known_until")))
-        .select("doc_id", "owner", "repository", "kind", "start", "end", "secret_sha256", "is_placeholder")
+        .select("doc_id", "owner", "repository", *_FINDING, "is_placeholder")
     )
 
 
@@ -136,7 +140,8 @@ def _matches(shape: Shape) -> Column:
             F.lit(shape.kind).alias("kind"),
             number.alias("number"),
             (F.length(pair["before"]) + F.length(pair["match"])).alias("advance"),
-            F.length(value).alias("chars"),
+            F.length(pair["match"]).alias("chars"),
+            F.length(value).alias("value_chars"),
             qualifies.alias("qualifies"),
             F.sha2(value, 256).alias("secret_sha256"),
             value.rlike(_PLACEHOLDER).alias("is_placeholder"),

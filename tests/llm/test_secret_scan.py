@@ -23,7 +23,7 @@ def assert_known_shapes_are_found(rows, texts):
     assert rows.keys() == texts.keys()
     for doc_id, text in texts.items():
         found = sorted(
-            (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, pattern, group, min_chars) in enumerate(SHAPES)
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= min_chars
@@ -65,6 +65,12 @@ def test_positions_count_code_points_and_failing_matches_use_up_their_text(spark
     assert_known_shapes_are_found(by_id(summarise_secrets(documents, find_secrets(documents))), texts)
 
 
+def test_an_assignment_spans_its_name_and_is_known_by_its_value(spark):
+    findings = by_id(find_secrets(corpus(spark, {1: "𝄞 Token = 'Zr81kfQp'", 2: "passwd:Zr81kfQp"})))
+    assert [(row.start, row.value_start, row.end) for row in (findings[1], findings[2])] == [(2, 11, 19), (0, 7, 15)]
+    assert findings[1].secret_sha256 == findings[2].secret_sha256
+
+
 def test_ownership_tells_live_credentials_from_copied_examples(spark):
     copied, own, forked = "q7Lm2Xv9Tb4Rw8Nc1Zk5Hy", "Gp3s8Vd1Kq6Jw0Xe7Ut2Mz", "token=Zr81kfQp"
     rows = [(f"use {copied} and password=tutorial7", owner, "main") for owner in ("ann", "bob", None)]
