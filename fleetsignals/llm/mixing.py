@@ -77,10 +77,9 @@ def _plan(documents: DataFrame, mix: Mix) -> DataFrame:
     largest_source = sources.agg(F.max("documents")).first()[0] or 0
     rounded_up = _round(rated, mix, largest_source).withColumn("extra", F.lit(1))
     copies = F.floor("rate") + F.coalesce("extra", F.lit(0))
+    taken = copies * F.col("size")
     return rated.join(rounded_up, "doc_id", "left").select(
-        "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (
-            copies * F.col("size")
-        ).alias("taken")
+        "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), taken.alias("taken")
     )
 
 
