@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 
 from fleetsignals.functions.geo import cartesian_m, distance_m
 from fleetsignals.functions.times import micros, micros_between
+from fleetsignals.sources.workspace import materialize
+
+POINTS_PER_SALT = 100_000
 
 # A cell is this many reaches wide, so a probe touches 1.5 cells per axis on average and 2 at most.
 _CELL_WIDTH = 4
 _ROUNDING_MARGIN_M = 1e-3
 
 
-def join_nearby(probes: DataFrame, points: DataFrame, radius_m: float, reach: timedelta) -> DataFrame:
+def join_nearby(
+    probes: DataFrame, points: DataFrame, radius_m: float, reach: timedelta, points_per_salt: int = POINTS_PER_SALT
+) -> DataFrame:
     """Every probe and point of different vehicles at most ``radius_m`` and ``reach`` apart.
 
     Both inputs have a non-null ``vehicle_id``, ``time``, ``lat`` and ``lon``; ``probes`` should be the smaller. The
@@ -23,10 +28,17 @@ def join_nearby(probes: DataFrame, points: DataFrame, radius_m: float, reach: ti
 
     Rows meet through an equi-join on cells of a grid in three dimensions and time. A point is first matched with the
     other vehicles that probe its cell and only then with their probes, so the many rows that one busy vehicle has in a
-    cell are never paired with each other.
+    cell are never paired with each other. A cell gets one salt for every ``points_per_salt`` of its points, and its
+    probes are repeated for each, so a crowded cell is shared among tasks.
     """
     reaches = [radius_m + _ROUNDING_MARGIN_M] * 3 + [micros(reach) + 1]
 
+    own_cell = F.xxhash64(*map(_cell_index, _coordinates(F.col("point")), reaches))
+    points_by_cell = points.select(F.struct(*points.columns).alias("point")).withColumn("cell", own_cell)
+    cells = points_by_cell.groupBy("cell").agg(F.ceil(F.count("*") / points_per_salt).alias("salts"))
+    crowded = materialize(cells.where(F.col("salts") > 1))
+    salts = F.coalesce("salts", F.lit(1))
+
     spread = probes.select(F.struct(*probes.columns).alias("probe"))
     for axis, (value, extent) in enumerate(zip(_coordinates(F.col("probe")), reaches)):
         touched = F.sequence(_cell_index(value - extent, extent), _cell_index(value + extent, extent))
@@ -36,14 +48,16 @@ def join_nearby(probes: DataFrame, points: DataFrame, radius_m: float, reach: ti
         F.xxhash64(*[f"index_{axis}" for axis in range(len(reaches))]).alias("cell"),
         F.col("probe.vehicle_id").alias("prober"),
     )
+    salted_probes = probes_by_cell.join(crowded, "cell", "left").select(
+        *probes_by_cell.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
+    )
 
-    own_cell = F.xxhash64(*map(_cell_index, _coordinates(F.col("point")), reaches))
     return (
-        points.select(F.struct(*points.columns).alias("point"))
-        .withColumn("cell", own_cell)
-        .join(probes_by_cell.select("cell", "prober").distinct(), "cell")
+        points_by_cell.join(crowded, "cell", "left")
+        .select("point", "cell", F.pmod(F.xxhash64("point"), salts).alias("salt"))
+        .join(salted_probes.select("cell", "salt", "prober").distinct(), ["cell", "salt"])
         .where(F.col("prober") != F.col("point.vehicle_id"))
-        .join(probes_by_cell, ["cell", "prober"])
+        .join(salted_probes, ["cell", "salt", "prober"])
         .where(F.abs(micros_between("probe.time", "point.time")) <= micros(reach))
         .select("probe", "point", distance_m(F.col("probe"), F.col("point")).alias("distance_m"))
         .where(F.col("distance_m") <= radius_m)

@@ -24,7 +24,7 @@ from fleetsignals.operators.grouping import with_group_measures
 from fleetsignals.operators.itemsets import frequent_pairs_and_triples
 from fleetsignals.operators.measures import total
 from fleetsignals.operators.previous import trailing_max, with_previous, with_recent
-from fleetsignals.operators.proximity import join_nearby
+from fleetsignals.operators.proximity import POINTS_PER_SALT, join_nearby
 from fleetsignals.operators.ranks import exact_percentiles
 from fleetsignals.operators.running import as_of, with_running
 from fleetsignals.operators.runs import RunRule, find_runs
@@ -275,7 +275,8 @@ def test_density_clusters(spark, min_points):
     assert_same_rows(cluster_by_density(frame(spark, points, POINTS), "id", 100, min_points), expected)
 
 
-def test_nearby_join_finds_each_pair_once(spark):
+@pytest.mark.parametrize("points_per_salt", [2, POINTS_PER_SALT])
+def test_nearby_join_finds_each_pair_once(spark, points_per_salt):
     points = scattered_points(random.Random(4))
     reach = timedelta(seconds=5)
     expected = [
@@ -283,7 +284,7 @@ def test_nearby_join_finds_each_pair_once(spark):
         for a, b in np.argwhere(distances(points)[:400] <= 80).tolist()
         if points[a]["vehicle_id"] != points[b]["vehicle_id"] and abs(points[a]["time"] - points[b]["time"]) <= reach
     ]
-    pairs = join_nearby(frame(spark, points[:400], POINTS), frame(spark, points, POINTS), 80, reach)
+    pairs = join_nearby(frame(spark, points[:400], POINTS), frame(spark, points, POINTS), 80, reach, points_per_salt)
     assert sorted(map(tuple, pairs.select("probe.id", "point.id").collect())) == expected
 
 
