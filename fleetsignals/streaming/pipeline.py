@@ -23,6 +23,9 @@ class WaitingStage(Protocol):
 
     writer: DataStreamWriter
 
+    def expect(self, rows: int) -> None:
+        """The input ends after this many rows, counted over all runs."""
+
     def on_idle(self) -> None:
         """All input that has arrived is processed."""
 
@@ -95,6 +98,11 @@ class Pipeline:
         self._watchers = [threads.submit(self._report_idleness, name, interval) for name in self._waiting]
         threads.shutdown(wait=False)
 
+    def expect(self, rows: int) -> None:
+        """Tell the stages of the first tier that their input ends after this many rows."""
+        for name in self._tiers[0].keys() & self._waiting.keys():
+            self._waiting[name].expect(rows)
+
     def drain(self, is_last: bool = False) -> None:
         """Process the input that has arrived, tier by tier, and stop.
 

@@ -38,11 +38,11 @@ class Inbox:
     ) -> None:
         self._pending = folder / "pending"
         self._arrived = AppendTable(folder / "arrived", rows.schema)
-        count, digest = rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*identity))).first()
-        content = json.dumps({"rows": count, "digest": digest})
+        self.row_count, digest = rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*identity))).first()
+        content = json.dumps({"rows": self.row_count, "digest": digest})
         if not self._pending.exists():
             draft = folder.draft()
-            lay_out(count).write.partitionBy(DELIVERY).parquet(draft.uri)
+            lay_out(self.row_count).write.partitionBy(DELIVERY).parquet(draft.uri)
             (draft / _CONTENT).write_text(content)
             draft.publish_as(self._pending)
         elif (self._pending / _CONTENT).read_text() != content:
@@ -126,6 +126,8 @@ class ReplayRun(StreamRun):
         return self._inboxes[-1].stream()
 
     def execute(self, pipeline: Pipeline) -> None:
+        if self._inboxes:
+            pipeline.expect(sum(inbox.row_count for inbox in self._inboxes))
         numbers = sorted({number for inbox in self._inboxes for number in inbox.pending()})
         for number in numbers:
             for inbox in self._inboxes:

@@ -43,8 +43,8 @@ class Step:
     """One advance of the settled time, from after ``since`` to ``until``, in epoch microseconds.
 
     ``progress`` holds for each partition its newest time and the wall-clock time at which it was last heard. ``late``
-    are the spans of the late rows, if the step takes in the micro-batch ``batch_id``, and ``late_rows`` counts all so
-    far.
+    are the spans of the late rows, if the step takes in the micro-batch ``batch_id``. ``rows`` and ``late_rows`` count
+    all so far.
     """
 
     number: int = -1
@@ -55,6 +55,7 @@ class Step:
     progress: dict[str, tuple[int, int]] = field(default_factory=dict)
     late: Sequence[Span] = ()
     late_rows: int = 0
+    rows: int = 0
 
 
 class Output(Protocol):
@@ -146,6 +147,11 @@ class Settling:
         self._margin = micros(clock.delay) + 1
         self._lock = threading.Lock()
         self._last: Step | None = None
+        self._expected_rows: int | None = None
+
+    def expect(self, rows: int) -> None:
+        """Take the input to end after ``rows`` rows, so that its last micro-batch settles everything in one step."""
+        self._expected_rows = rows
 
     def late_rows(self) -> int:
         """How many rows have come late since the stage first ran."""
@@ -177,6 +183,10 @@ class Settling:
             progress[hour.partition] = max(newest, hour.last), now
         # On a live clock a silent partition moves on with the time, so that it cannot hold the others up for ever.
         slowest = min(newest + (now - at if self._clock.is_live else 0) for newest, at in progress.values())
+        until = slowest - self._margin if len(progress) >= self._partitions else last.until
+        rows = last.rows + sum(hour.rows for hour in hours)
+        if rows == self._expected_rows:
+            until = self._horizon(list(progress.values()))
         if late_rows := sum(hour.late_rows for hour in hours):
             logger.warning("%d rows came late, so the time around them is examined again", late_rows)
         return Step(
@@ -184,10 +194,11 @@ class Settling:
             batch_id=batch_id,
             takes_batch=True,
             since=last.until,
-            until=max(slowest - self._margin, last.until) if len(progress) >= self._partitions else last.until,
+            until=max(until, last.until),
             progress=progress,
             late=joined((hour.first, min(hour.last, last.until)) for hour in hours if hour.late_rows),
             late_rows=last.late_rows + late_rows,
+            rows=rows,
         )
 
     def _advance(self, reached: Callable[[Sequence[tuple[int, int]]], int]) -> None:
@@ -225,12 +236,12 @@ class Settling:
 
 
 def _hours_by_partition(batch: DataFrame, settled: int) -> list[Row]:
-    """For each partition and hour of a micro-batch, its ``first`` and ``last`` time and its ``late_rows``."""
+    """For each partition and hour of a micro-batch, its ``first`` and ``last`` time, ``rows`` and ``late_rows``."""
     instant = F.unix_micros("ingest_time")
     partition = (F.col(PARTITION).cast("string") if PARTITION in batch.columns else F.lit("")).alias("partition")
     hours = batch.dropna(subset="ingest_time").groupBy(partition, floor_time("ingest_time", HOUR))
-    late_rows = F.count_if(instant <= settled).alias("late_rows")
-    return hours.agg(F.min(instant).alias("first"), F.max(instant).alias("last"), late_rows).collect()
+    counts = F.count("*").alias("rows"), F.count_if(instant <= settled).alias("late_rows")
+    return hours.agg(F.min(instant).alias("first"), F.max(instant).alias("last"), *counts).collect()
 
 
 def _wall_clock() -> int:

@@ -222,6 +222,12 @@ def test_other_batch_boundaries_give_the_same_result(spark, awkward_dir, job, sq
     assert_same_rows(job(spark, awkward_dir, mode=Replay(deliveries=5)), run_sql(sql, awkward_dir))
 
 
+def test_the_last_delivery_of_a_replay_needs_no_further_step(spark, tmp_path, folder):
+    data_dir = write_tables(tmp_path / "data", vehicle_telemetry=[reading(0, 80), reading(1000, 0)])
+    assert detection.crash_detect_stream(spark, data_dir, work_dir=folder.uri).count() == 1
+    assert (folder / "crash_detection" / "steps").names() == ["0"]
+
+
 def test_a_job_follows_a_growing_table_in_place(spark, tmp_path, folder):
     found = []
     for rows in ([reading(0, 80)], [reading(1000, 0), reading(9000)], [reading(9500, 0), reading(20_000)]):
