@@ -18,6 +18,8 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A pipeline's stages together use more generated classes than the default of 100.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Every stream runs in a copy of the session. With a class loader for each, none could reuse generated classes.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every Column costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
