@@ -28,7 +28,7 @@ def code_episodes(telemetry: DataFrame) -> DataFrame:
     readings = telemetry.dropna(subset=["vehicle_id", "dtc_codes"]).select(
         "vehicle_id", "ingest_time", "record_id", clean_codes("dtc_codes").alias("codes")
     )
-    timeline = Timeline().fitted_to(readings)
+    timeline = Timeline().as_configured(readings)
     previous = F.coalesce("prev_codes", F.array())
     # The reading that no longer carries a code joins the code's run as its last row.
     mentions = (

@@ -155,7 +155,7 @@ def _notable_pairs(readings: DataFrame, rule: CrashRule, drop_span: timedelta, r
     One pass looks ``reach`` back. Only the violent readings and the last of each slice go on to a second pass, in which
     a reading after a long silence finds its predecessor. Crowded readings take the general operators instead.
     """
-    timeline = Timeline().fitted_to(readings)
+    timeline = Timeline().as_configured(readings)
     speed = F.col("speed_kmph")
     if timeline.crowded:
         with_peaks = around(readings, readings, timeline, drop_span, {"recent_speed": greatest(speed)}, {})

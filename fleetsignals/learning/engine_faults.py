@@ -54,7 +54,7 @@ def _with_history(inspections: DataFrame, telemetry: DataFrame) -> DataFrame:
         plausible("coolant_temp_c", 0, 150).alias("coolant"),
         (F.size("dtc_codes") > 0).alias("has_codes"),
     )
-    timeline = Timeline(slice=10 * MINUTE).fitted_to(readings)
+    timeline = Timeline(slice=10 * MINUTE).as_configured(readings)
     readings = with_previous(readings, timeline, {"prev_load": "load"}, WINDOW)
     # A null record id places a visit before all readings of the same instant.
     visits = inspections.withColumns({"ingest_time": F.col("inspected_at"), "record_id": F.lit(None).cast("bigint")})
