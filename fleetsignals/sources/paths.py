@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from contextlib import closing
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -25,35 +26,35 @@ class SharedPath:
 
     def exists(self) -> bool:
         """Whether a file or folder is there."""
-        system, path = self._resolve()
+        system, path = self._resolved
         return system.exists(path)
 
     def is_file(self) -> bool:
         """Whether a file, and not a folder, is there."""
-        system, path = self._resolve()
+        system, path = self._resolved
         return system.exists(path) and system.getFileStatus(path).isFile()
 
     def is_local(self) -> bool:
         """Whether the path is on an ordinary mounted file system."""
-        system, _ = self._resolve()
+        system, _ = self._resolved
         return system.getUri().getScheme() == "file"
 
     def make_folder(self) -> SharedPath:
         """Create the folder and its parents, if they are missing."""
-        system, path = self._resolve()
+        system, path = self._resolved
         system.mkdirs(path)
         return self
 
     def names(self) -> list[str]:
         """Sorted names of the folder's entries; empty if it does not exist."""
-        system, path = self._resolve()
+        system, path = self._resolved
         if not system.exists(path):
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(path))
 
     def size(self) -> int:
         """The bytes in the file, or in all files under the folder."""
-        system, path = self._resolve()
+        system, path = self._resolved
         return system.getContentSummary(path).getLength()
 
     def draft(self) -> SharedPath:
@@ -62,8 +63,8 @@ class SharedPath:
 
     def publish_as(self, target: SharedPath) -> None:
         """Make a finished file or folder visible under a name that is still free."""
-        system, source = self._resolve()
-        _, destination = target._resolve()
+        system, source = self._resolved
+        _, destination = target._resolved
         if system.getUri().getScheme() in _COPYING_SCHEMES:
             raise ValueError(
                 f"{target.uri} is in a store without atomic renames; keep work folders on one that has them"
@@ -77,18 +78,19 @@ class SharedPath:
     def write_text(self, text: str) -> None:
         """Create a new file holding ``text``, which readers see either whole or not at all."""
         draft = SharedPath(self.spark, self.uri.rpartition("/")[0]).draft()
-        system, path = draft._resolve()
+        system, path = draft._resolved
         with closing(system.create(path, False)) as output:
             output.write(bytearray(text.encode()))
         draft.publish_as(self)
 
     def read_text(self) -> str:
         """The content of a small file."""
-        system, path = self._resolve()
+        system, path = self._resolved
         with closing(system.open(path)) as source:
             return bytes(source.readAllBytes()).decode()
 
-    def _resolve(self) -> tuple[Any, Any]:
+    @cached_property
+    def _resolved(self) -> tuple[Any, Any]:
         """Hadoop's ``FileSystem`` and ``Path`` objects, for which PySpark has no wrapper."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -59,7 +59,7 @@ def test_partitions_are_replaced_upserted_and_emptied_one_by_one(spark, folder):
 
 def test_a_store_without_atomic_renames_is_refused(folder, monkeypatch):
     system = SimpleNamespace(getUri=lambda: SimpleNamespace(getScheme=lambda: "s3a"))
-    monkeypatch.setattr(type(folder), "_resolve", lambda path: (system, path.uri))
+    monkeypatch.setattr(type(folder), "_resolved", property(lambda path: (system, path.uri)))
     with pytest.raises(ValueError, match="without atomic renames"):
         folder.draft().publish_as(folder / "batch-0")
 
