@@ -238,7 +238,9 @@ class Settling:
 def _hours_by_partition(batch: DataFrame, settled: int) -> list[Row]:
     """For each partition and hour of a micro-batch, its ``first`` and ``last`` time, ``rows`` and ``late_rows``."""
     instant = F.unix_micros("ingest_time")
-    partition = (F.col(PARTITION).cast("string") if PARTITION in batch.columns else F.lit("")).alias("partition")
+    # Progress is noted as JSON, in which a null key would come back as another partition.
+    named = F.col(PARTITION).cast("string") if PARTITION in batch.columns else F.lit(None)
+    partition = F.coalesce(named, F.lit("")).alias("partition")
     hours = batch.dropna(subset="ingest_time").groupBy(partition, floor_time("ingest_time", HOUR))
     counts = F.count("*").alias("rows"), F.count_if(instant <= settled).alias("late_rows")
     return hours.agg(F.min(instant).alias("first"), F.max(instant).alias("last"), *counts).collect()
