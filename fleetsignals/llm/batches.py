@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -27,11 +29,18 @@ def map_batches(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iter
         for columns in work(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
         # The worker lives on for other tasks, and would otherwise keep the most that any of them needed.
-        pa.default_memory_pool().release_unused()
+        release_freed_memory()
 
     return rows.mapInArrow(typed, schema)
 
 
+def release_freed_memory() -> None:
+    """Return to the system what Arrow's allocator holds on to, and glibc's, which serves NumPy and most others."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(ctypes.c_size_t(0))
+
+
 def chunks(batches: Iterable[pa.RecordBatch], column: str, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about ``size`` bytes in ``column``. A row is never cut."""
     for batch in batches:

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from fleetsignals.llm.batches import chunks, map_batches, offsets_of
 from fleetsignals.llm.documents import one_row_per_document, without_documents
 from fleetsignals.llm.text_features import FEATURE_COUNT, text_features
-from fleetsignals.sources.workspace import materialize
+from fleetsignals.session import session_settings
+from fleetsignals.sources.workspace import SMALL_BATCHES, materialize
 
 # The score that a document exactly at the threshold gets.
 PASS_SCORE = 0.3
@@ -84,7 +85,8 @@ def fit_strengths(documents: DataFrame, preferences: DataFrame, ranking: Ranking
             yield chunk["doc_id"], list(text_features(chunk["text"]).astype(np.float32))
 
     sample = documents.select("doc_id", "text").join(compared, "doc_id", "left_semi")
-    described = map_batches(sample, describe, "doc_id long, features array<float>").toArrow().sort_by("doc_id")
+    with session_settings(documents.sparkSession, SMALL_BATCHES):
+        described = map_batches(sample, describe, "doc_id long, features array<float>").toArrow().sort_by("doc_id")
     ids = described["doc_id"].to_numpy()
     features = described["features"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURE_COUNT)
     ends = np.array(sorted(pairs.collect()), np.int64).reshape(-1, 2)

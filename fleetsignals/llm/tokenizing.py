@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Sequence
 
 import numpy as np
@@ -14,6 +15,8 @@ from fleetsignals.llm.words import hash_spans
 MAX_CACHED_IDS = 2**23
 
 _BYTES_PER_CALL = 2048
+# Looking pieces up takes dozens of times their size, so it is done in steps, also within one long text.
+_BYTES_PER_STEP = 2**19
 
 # A text is cut between two bytes that have a flag in common: after a visible character and before a blank or line
 # break (1), or after a letter and before a full stop or comma (2). A two-byte letter is known by its first byte.
@@ -36,6 +39,9 @@ class WordCachingEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        if hasattr(self._tokenizer.model, "_resize_cache"):
+            # The model's own word cache outlives it, so a reused worker would grow with every task.
+            self._tokenizer.model._resize_cache(0)
         self._max_cached_ids = max_cached_ids
         self._forget()
         self._cuts_words = True
@@ -44,10 +50,19 @@ class WordCachingEncoder:
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of each text's ids."""
-        if len(self._ids) + len(self._hashes) > self._max_cached_ids:
-            self._forget()
         data, text_offsets = b"".join(texts), offsets_of([len(text) for text in texts])
         cuts = self._cuts(data, text_offsets)
+        ids, counts = [np.zeros(0, np.uint32)], np.zeros(len(cuts) - 1, np.int32)
+        for pieces in slices_by_weight(np.diff(cuts), _BYTES_PER_STEP):
+            own = cuts[pieces.start : pieces.stop + 1]
+            found, counts[pieces] = self._look_up(data[own[0] : own[-1]], own - own[0])
+            ids.append(found)
+        return np.concatenate(ids), offsets_of(counts)[np.searchsorted(cuts, text_offsets)]
+
+    def _look_up(self, data: bytes, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the pieces between ``cuts`` end to end, and how many each piece has."""
+        if len(self._ids) + len(self._hashes) > self._max_cached_ids:
+            self._forget()
         numbered = pa.array(hash_spans(data, cuts[:-1], cuts[1:])).dictionary_encode()
         numbers, distinct = numbered.indices.to_numpy().astype(np.intp), numbered.dictionary.to_numpy()
         example = np.empty(len(distinct), np.int64)
@@ -60,8 +75,7 @@ class WordCachingEncoder:
         slots[ascending] = np.searchsorted(self._hashes, distinct[ascending])
 
         counts = self._counts[slots][numbers]
-        ids = self._ids[ranges(self._starts[slots][numbers], counts)]
-        return ids, offsets_of(counts)[np.searchsorted(cuts, text_offsets)]
+        return np.frombuffer(self._ids, np.uint32)[ranges(self._starts[slots][numbers], counts)], counts
 
     def _cuts(self, data: bytes, text_offsets: np.ndarray) -> np.ndarray:
         flags = np.zeros(len(data) + 1, np.uint8)
@@ -75,19 +89,18 @@ class WordCachingEncoder:
     def _learn(self, hashes: np.ndarray, data: bytes, starts: np.ndarray, ends: np.ndarray) -> None:
         """Encode the pieces ``data[start:end]`` and file them under their ascending ``hashes``."""
         pieces = [data[start:end].decode(errors="replace") for start, end in zip(starts.tolist(), ends.tolist())]
-        ids, counts = [self._ids], np.zeros(len(pieces), np.int32)
+        first, counts = len(self._ids), np.zeros(len(pieces), np.int32)
         for some in slices_by_weight(ends - starts, _BYTES_PER_CALL):
             encoded = self._tokenizer.encode(pieces[some], is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.uint32))
+            self._ids.fromlist(encoded.ids)
             counts[some] = np.bincount(np.array(encoded.word_ids, np.intp), minlength=some.stop - some.start)
         places = np.searchsorted(self._hashes, hashes)
         self._hashes = np.insert(self._hashes, places, hashes)
-        self._starts = np.insert(self._starts, places, len(self._ids) + offsets_of(counts)[:-1])
+        self._starts = np.insert(self._starts, places, first + offsets_of(counts)[:-1])
         self._counts = np.insert(self._counts, places, counts)
-        self._ids = np.concatenate(ids)
 
     def _forget(self) -> None:
         """Empty the cache but for a last entry, at which every search can stop."""
         self._hashes = np.array([np.iinfo(np.int64).max])
         self._starts, self._counts = np.zeros(1, np.int32), np.zeros(1, np.int32)
-        self._ids = np.zeros(0, np.uint32)
+        self._ids = array("I")
