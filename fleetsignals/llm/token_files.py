@@ -25,7 +25,7 @@ from fleetsignals.llm import stream_vbyte
 from fleetsignals.llm.batches import as_bytes, chunks, map_batches, offsets_of
 from fleetsignals.llm.stream_vbyte import GROUP
 from fleetsignals.llm.tokenizing import WordCachingEncoder
-from fleetsignals.sources.workspace import checkpointed
+from fleetsignals.sources.workspace import checkpointed, store
 
 DOCUMENTS_PER_SHARD = 50_000
 
@@ -63,7 +63,7 @@ def write_token_files(
     vocabulary = spark.createDataFrame(ranked.add_column(0, "rank", [np.arange(len(ranked))]), _VOCABULARY)
     vocabulary.coalesce(1).write.parquet(f"{folder}/vocabulary")
     shard_starts = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
-    _coded(blocks, ranked["token_id"].to_pylist(), shard_starts).write.parquet(f"{folder}/shards")
+    store(_coded(blocks, ranked["token_id"].to_pylist(), shard_starts), f"{folder}/shards")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:

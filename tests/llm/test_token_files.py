@@ -13,11 +13,14 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, normalizers
 
-from fleetsignals.llm import jobs, stream_vbyte
+from fleetsignals.llm import jobs, stream_vbyte, token_files
+from fleetsignals.llm.batches import map_batches
 from fleetsignals.llm.token_files import read_token_files, write_token_files
 from fleetsignals.llm.tokenizing import WordCachingEncoder
+from fleetsignals.sources.workspace import materialize
 from tests.llm.support import by_id, corpus, prose, stored
 
 PIECES = [*"ab Z.,'s1\n\t\xa0\x85é́Σς中𝄞　\0", "  ", "'re", "<|endoftext|>", "the", "..."]
@@ -80,3 +83,22 @@ def test_files_ascend_by_id_and_rank_tokens_by_frequency(spark, tmp_path):
     by_frequency = sorted(Counter(ids.tolist()).items(), key=lambda entry: (-entry[1], entry[0]))
     vocabulary = pq.read_table(tmp_path / "vocabulary").sort_by("rank").to_pydict()
     assert list(zip(vocabulary["token_id"], vocabulary["count"])) == by_frequency
+
+
+def test_no_step_of_an_export_holds_a_whole_shard(spark, monkeypatch):
+    def map_small_batches(rows, work, ddl):
+        def small(batch):
+            if batch.nbytes > 4 * 2**20:
+                raise ValueError(f"a batch of {batch.nbytes} bytes")
+            return batch
+
+        return map_batches(rows, lambda batches: work(map(small, batches)), ddl)
+
+    monkeypatch.setattr(token_files, "map_batches", map_small_batches)
+    words = prose(1, 2000)
+    text = F.concat(F.lit(" "), F.array_join(F.shuffle(F.split(F.lit(words), " ")), " "))
+    documents = materialize(spark.range(3000).select(F.col("id").alias("doc_id"), text.alias("text")))
+
+    n_tokens = len(Tokenizer.from_file(tokenizer_file()).encode(f" {words}", add_special_tokens=False)) + 1
+    places = sorted(row[:3] for row in jobs.export_tokens(documents).collect())
+    assert places == [(doc_id, doc_id * n_tokens, n_tokens) for doc_id in range(3000)]
