@@ -9,7 +9,7 @@ after the caller has had the chance to thin the crowd out or to split it.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -65,18 +65,21 @@ class Linker:
     ``payloads`` has one row for each node, with what is compared in ``payload`` and its size in ``bytes``. ``prepare``
     gets the payloads of some tiles and returns a function that tells for two arrays of row numbers which pairs match.
     ``refine`` gets the groups of several blocks and their payloads, and returns smaller groups that part no match.
+    Payloads that are costly to move come with ``sizes``, their ``node`` and ``bytes`` alone, and are then read once.
     """
 
     payloads: DataFrame
     prepare: Callable[[pa.Array], PairTest]
     block_bytes: int = BLOCK_BYTES
     refine: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+    sizes: DataFrame | None = None
 
     def narrow(self, groups: DataFrame) -> DataFrame:
         """Split each group that fits one tile into its connected parts, and drop members that match nothing."""
         members = self._with_blocks(groups)
         fits = F.col("blocks") == 1
-        parts = self._links(members.where(fits).select("group", "node", "node").toDF("tile", "node", "known"))
+        tiles = members.where(fits).select("group", "node", "node").toDF("tile", "node", "known")
+        parts = self._links(tiles.join(self.payloads, "node"))
         return groups_around(parts.toDF("group", "node").union(members.where(~fits).select("group", "node")))
 
     def classes(self, groups: DataFrame) -> DataFrame:
@@ -85,16 +88,32 @@ class Linker:
         # Each member of a large group enters two of its tiles, so that what the tiles find joins up.
         draws = F.array(*[F.pmod(F.xxhash64("group", "node", F.lit(draw)), "blocks") for draw in range(2)])
         dealt = members.withColumn("block", F.explode(F.array_distinct(draws)))
-        tiles = dealt.select(F.xxhash64("group", "block").alias("tile"), "node", F.col("node").alias("known"))
-        known = materialize(with_component(self.payloads.select("node"), "node", self._links(tiles), "known"))
+        tiles, crowd_payloads = self._load(dealt.select(F.xxhash64("group", "block").alias("tile"), "node", "blocks"))
+        links = self._links(tiles.withColumn("known", F.col("node")))
+        known = materialize(with_component(self._weights().select("node"), "node", links, "known"))
 
         crowds = members.where(F.col("blocks") > 1)
         if crowds.isEmpty():
             return known.toDF("node", "class_id")
-        weighed = self._refined(crowds).join(self._weights(), "node")
-        links = self._links(self._remaining_tiles(weighed.join(known, "node")))
+        links = replace(self, payloads=crowd_payloads, sizes=None)._remaining_links(crowds, known)
         return with_component(known, "known", links, "class_id").select("node", "class_id")
 
+    def _load(self, tiles: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """``tiles`` with their payloads, and payloads that cover the groups of several ``blocks``.
+
+        Costly payloads are stored beside their tiles, so that a filter finds those of crowds without another join.
+        """
+        if self.sizes is None:
+            return tiles.join(self.payloads, "node"), self.payloads
+        places = tiles.groupBy("node").agg(F.collect_list("tile").alias("tiles"), F.max("blocks").alias("blocks"))
+        placed = materialize(self.payloads.join(materialize(places), "node"))
+        in_crowds = placed.where(F.col("blocks") > 1).select(*self.payloads.columns)
+        return placed.withColumn("tile", F.explode("tiles")), in_crowds
+
+    def _remaining_links(self, crowds: DataFrame, known: DataFrame) -> DataFrame:
+        weighed = self._refined(crowds).join(self._weights(), "node")
+        return self._links(self._remaining_tiles(weighed.join(known, "node")).join(self.payloads, "node"))
+
     def _refined(self, crowds: DataFrame) -> DataFrame:
         is_vast = F.col("blocks") > MAX_UNREFINED_BLOCKS
         vast = crowds.where(is_vast).drop("blocks")
@@ -107,7 +126,8 @@ class Linker:
         return F.ceil(weight / self.block_bytes)
 
     def _weights(self) -> DataFrame:
-        return self.payloads.select("node", (F.col("bytes").cast("bigint") + _MEMBER_BYTES).alias("weight"))
+        sizes = self.payloads if self.sizes is None else self.sizes
+        return sizes.select("node", (F.col("bytes").cast("bigint") + _MEMBER_BYTES).alias("weight"))
 
     def _with_blocks(self, groups: DataFrame) -> DataFrame:
         """The memberships with the number of ``blocks`` that their group fills."""
@@ -136,7 +156,7 @@ class Linker:
         return placed.where(F.col("block") != F.col("partner")).select(tile.alias("tile"), "node", "known")
 
     def _links(self, tiles: DataFrame) -> DataFrame:
-        """Links that connect the ``known`` classes of each ``tile`` as all its matching pairs would."""
+        """Links that connect the ``known`` classes of each ``tile`` as all its pairs of matching payloads would."""
         prepare = self.prepare
 
         def link(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -144,7 +164,7 @@ class Linker:
                 matches = prepare(rows["payload"].combine_chunks())
                 yield _spanning_links(rows["tile"].to_numpy(), rows["known"].to_numpy(), matches)
 
-        loaded = tiles.join(self.payloads, "node").select("tile", "known", "payload", "bytes")
+        loaded = tiles.select("tile", "known", "payload", "bytes")
         in_tiles = loaded.repartition("tile").sortWithinPartitions("tile", "known")
         return map_batches(in_tiles, link, "least long, other long")
 

@@ -4,7 +4,8 @@
    resemblance and containment of documents", 1997). Documents with equal sets go on as one.
 2. Inverted lists of the retained values bring together the documents whose sketches overlap.
 3. The ``k`` least values of two sketches together are a sketch of the union. The share of them that is in both
-   estimates the similarity, and a clearly low estimate rules the pair out.
+   estimates the similarity, and a clearly low estimate rules the pair out. It is first taken over only the values that
+   several documents hold, which never lowers it.
 4. The full sets decide. Only the texts of documents that got this far are read again.
 """
 
@@ -19,6 +20,7 @@ from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,17 +88,19 @@ def _components(documents: DataFrame, similarity: Similarity, block_bytes: int)
     equal = with_group_measures(worded.select("node", "digest"), "digest", {"original": least(F.col("node"))}, "node")
     copies = side_table(equal.where(F.col("node") != F.col("original")).select("node", "original"))
 
-    overlapping = _overlapping(worded.join(copies, "node", "left_anti"), similarity)
-    by_sketch = worded.select(
-        "node", F.col("sketch").alias("payload"), F.lit(8 * similarity.sketch_size).alias("bytes")
+    candidates = materialize(_candidates(worded.join(copies, "node", "left_anti"), similarity))
+    overlapping = _overlapping(candidates, similarity)
+    by_sketch = candidates.select(
+        "node", F.col("shared").alias("payload"), F.lit(8 * similarity.sketch_size).alias("bytes")
     )
     likely = materialize(Linker(by_sketch, partial(_SketchTest.of_column, similarity), block_bytes).narrow(overlapping))
 
-    suspects = texts.join(side_table(likely.select("node").distinct()), "node", "left_semi")
-    by_text = materialize(
-        suspects.select("node", F.col("text").alias("payload"), F.octet_length("text").alias("bytes"))
+    suspects = side_table(likely.select("node").distinct())
+    sizes = materialize(sketches.join(suspects, "node", "left_semi").select("node", "bytes"))
+    by_text = texts.join(suspects, "node", "left_semi").select(
+        "node", F.col("text").alias("payload"), F.octet_length("text").alias("bytes")
     )
-    by_set = Linker(by_text, partial(_SetTest, similarity), block_bytes, partial(_screened, similarity))
+    by_set = Linker(by_text, partial(_SetTest, similarity), block_bytes, partial(_screened, similarity), sizes)
     classes = by_set.classes(likely).toDF("original", "class_id")
 
     sets = sketches.join(copies, "node", "left").withColumn("original", F.coalesce("original", "node"))
@@ -110,29 +114,42 @@ def _components(documents: DataFrame, similarity: Similarity, block_bytes: int)
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The size of each document's set, a digest of all of it, and its least values."""
+    """The size of each document's set, a digest of all of it, its least values, and the size of the text."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for chunk in chunks(batches, "text"):
             sets = _shingle_sets(chunk["text"], similarity.shingle_words)
             digests = [hashlib.sha256(values).digest()[:16] for values in sets]
-            yield chunk["node"], list(map(len, sets)), digests, [values[: similarity.sketch_size] for values in sets]
+            least_values = [values[: similarity.sketch_size] for values in sets]
+            yield chunk["node"], list(map(len, sets)), digests, least_values, pc.binary_length(chunk["text"])
 
-    return map_batches(texts, sketch, "node long, n_shingles long, digest binary, sketch array<long>")
+    return map_batches(texts, sketch, "node long, n_shingles long, digest binary, sketch array<long>, bytes long")
 
 
-def _overlapping(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """Groups of the documents that meet in an inverted list.
+def _candidates(sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """The documents that share the ``needed`` number of retained values, with the ``shared`` ones, longest list first.
 
-    Linked documents share at least ``needed`` retained values, so each may stay off the ``needed - 1`` longest of its
-    lists: the two still meet in the shortest list they share. That empties the lists of stock phrases.
+    A value that no other sketch holds is in no intersection, so leaving it out can only raise an estimate. The shared
+    values thus stand in for the sketch without hiding a link, and the table of all sketches need not be shuffled.
     """
     needed = F.least(F.ceil(F.col("n_shingles") * similarity.percent / 100), F.lit(similarity.min_overlap))
     postings = sketches.select("node", needed.alias("needed"), F.explode("sketch").alias("value"))
     lengths = materialize(postings.groupBy("value").count().where(F.col("count") > 1))
     longest_first = Window.partitionBy("node").orderBy(F.floor(F.log2("count")).desc(), F.col("value").desc())
-    ranked = postings.join(lengths, "value").withColumn("rank", F.row_number().over(longest_first))
-    lists = materialize(ranked.where(F.col("rank") >= F.col("needed")).select("value", "node"))
+    whole = longest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = postings.join(lengths, "value").withColumns(
+        {"rank": F.row_number().over(longest_first), "shared": F.collect_list("value").over(whole)}
+    )
+    return ranked.where(F.col("rank") == F.col("needed")).select("node", "needed", "shared")
+
+
+def _overlapping(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Groups of the documents that meet in an inverted list.
+
+    Linked documents share at least ``needed`` retained values, so each may stay off the ``needed - 1`` longest of its
+    lists: the two still meet in the shortest list they share. That empties the lists of stock phrases.
+    """
+    lists = candidates.select("node", F.explode(F.slice("shared", "needed", similarity.sketch_size)).alias("value"))
     return groups_around(with_group_measures(lists, "value", {"group": least(F.col("node"))}, "node"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetsignals.llm import jobs
 from fleetsignals.llm.linking import Linker
-from fleetsignals.llm.near_duplicates import Similarity, find_near_duplicates
+from fleetsignals.llm.near_duplicates import Similarity, _SketchTest, find_near_duplicates
 from fleetsignals.llm.words import WHITE_SPACE, Words
 from tests.llm.support import ascii_lower, by_id, corpus, near_duplicates, prose, spaced_words, stored, windows
 
@@ -88,6 +88,41 @@ def test_a_crowd_that_only_shares_a_template_is_screened_out_before_all_its_bloc
     assert set(unscreened) == {7, 300}
 
 
+def test_only_the_sketches_and_texts_that_a_step_compares_enter_its_join(spark, monkeypatch):
+    offered = {}
+
+    def record_payloads(name):
+        step = getattr(Linker, name)
+
+        def recorded(linker, members):
+            offered[name] = sorted(row.node for row in linker.payloads.collect())
+            return step(linker, members)
+
+        monkeypatch.setattr(Linker, name, recorded)
+
+    record_payloads("narrow")
+    record_payloads("_remaining_tiles")
+    crowd = {doc_id: edited(prose(0, 120), doc_id, 1) for doc_id in range(30)}
+    pair = {40: prose(1, 80), 41: f"{prose(1, 80)} again"}
+    loners = {doc_id: prose(doc_id, 80) for doc_id in range(50, 90)}
+    texts = crowd | pair | loners | {90: None, 91: "", 92: " \n", 93: "one", 94: loners[50]}
+    odd_rows = spark.createDataFrame([(None, pair[40]), (41, pair[41]), (3, None)], "doc_id long, text string")
+    documents = corpus(spark, texts).unionByName(odd_rows, allowMissingColumns=True)
+
+    found = find_near_duplicates(documents, Similarity(3, 85), block_bytes=20_000)
+    assert by_id(found) == near_duplicates(texts, 3, 85)
+    assert offered == {"narrow": [*crowd, *pair], "_remaining_tiles": [*crowd]}
+
+
+@given(st.lists(st.sampled_from(["both", "both", "left", "right"]), min_size=1, max_size=100), st.randoms())
+def test_leaving_out_values_that_only_one_sketch_holds_rules_no_further_pair_out(holders, chance):
+    sketches = [np.flatnonzero(np.isin(holders, ["both", side]))[:64] for side in ("left", "right")]
+    common = np.intersect1d(*sketches)
+    thinned = [np.array([value for value in sketch if value in common or chance.random() < 0.5]) for sketch in sketches]
+    whole, without = _SketchTest(Similarity(3, 85), sketches + thinned)(np.array([0, 2]), np.array([1, 3]))
+    assert without or not whole
+
+
 def test_settings_that_would_lose_links_are_refused():
     with pytest.raises(ValueError, match="miss too many"):
         Similarity(percent=10, sketch_size=16)
