Stop recomputing a batch while dropping re-sent events

Symptom: telemetry_dedup_stream passed over each micro-batch six times and ran the same join twice.
Evidence: On 1.6 million readings, the event totals were shuffled twice, the 65 MB of batch keys were fetched and sorted twice, and one pass served only to count the batch.
Fix: Reuse what a batch has already computed: keep the joined ids of repeated events for both their uses, and count the readings in the pass that first computes the batch.
Effect: at 1 GB of input CPU 826 -> 871 s, shuffle 3.24 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 22.77 -> 15.44 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 206 -> 137 MB; at 6 GB of input CPU 3807 -> 4456 s, shuffle 33.81 -> 33.77 GB, spill 0.00 -> 0.00 GB, read 106.09 -> 73.36 GB, longest task 20 -> 27 s, peak JVM execution memory of a task 303 -> 252 MB; with hot keys, at 1 GB of input CPU 804 -> 940 s, shuffle 3.26 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 22.75 -> 15.43 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 206 -> 137 MB.

@@ -10,6 +10,7 @@ from fleetsignals.operators.grouping import aggregate_by_sorting
 from fleetsignals.schemas import BIGINT, LOG_POSITION, TELEMETRY, event_fields, struct
 from fleetsignals.sources.paths import SharedPath
 from fleetsignals.sources.tables import AppendTable
+from fleetsignals.sources.workspace import cached
 from fleetsignals.streaming.pipeline import for_each_batch
 
 EVENT_KEY = ["vehicle_id", "event_id"]
@@ -17,12 +18,11 @@ REPEATS = struct(LOG_POSITION, event_fields(EVENT_KEY))
 MERGE_COUNTS = struct(batch_id=BIGINT, received=BIGINT, repeats=BIGINT)
 
 
-def find_repeats(batch: DataFrame, totals: DataFrame) -> DataFrame:
-    """The ``REPEATS`` in ``batch``: readings of an event that came before, in this batch or an earlier one.
+def find_repeats(suspects: DataFrame) -> DataFrame:
+    """The ``REPEATS`` in a batch: readings of an event that came before, in this batch or an earlier one.
 
-    ``totals`` has the ``total`` of all arrivals so far for each event of the batch that has more than one.
+    ``suspects``, which is read twice, has the batch's readings of events whose ``total`` of arrivals so far is above 1.
     """
-    suspects = _identified(batch).select(*REPEATS.names).join(totals, EVENT_KEY)
     first_id = F.when(F.count("*") == F.max("total"), F.min_by("record_id", F.struct("ingest_time", "record_id")))
     events = aggregate_by_sorting(suspects, EVENT_KEY, [first_id.alias("first_id")])
     return suspects.join(events, EVENT_KEY).where(~F.equal_null("record_id", "first_id")).select(*REPEATS.names)
@@ -43,16 +43,18 @@ class UniqueTelemetry:
     def sink(self, telemetry: DataFrame) -> DataStreamWriter:
         """A writer that merges a stream of telemetry, which must come in arrival order."""
         totals = _identified(telemetry).groupBy(*EVENT_KEY).agg(F.count("*").alias("total")).where(F.col("total") > 1)
-        return for_each_batch(telemetry.unionByName(totals, allowMissingColumns=True), self._merge).outputMode("update")
+        readings_and_totals = telemetry.unionByName(totals, allowMissingColumns=True)
+        return for_each_batch(readings_and_totals, self._merge, F.count_if(F.isnull("total"))).outputMode("update")
 
-    def _merge(self, readings_and_totals: DataFrame, batch_id: int) -> None:
+    def _merge(self, readings_and_totals: DataFrame, batch_id: int, received: int) -> None:
         """Append the batch's new events and count the rest. Repeating a batch changes nothing."""
         batch = readings_and_totals.where(F.isnull("total"))
         totals = readings_and_totals.dropna(subset="total").select(*EVENT_KEY, "total")
-        self.repeats.append(find_repeats(batch, totals), batch_id)
+        with cached(_identified(batch).select(*REPEATS.names).join(totals, EVENT_KEY)) as suspects:
+            self.repeats.append(find_repeats(suspects), batch_id)
         repeats = self.repeats.read(batch_id)
         self.telemetry.append(batch.join(repeats, "record_id", "left_anti"), batch_id)
-        counts = batch.select(F.lit(batch_id).cast(BIGINT), F.count("*"), F.lit(repeats.count()).cast(BIGINT))
+        counts = repeats.select(F.lit(batch_id).cast(BIGINT), F.lit(received).cast(BIGINT), F.count("*"))
         self.counts.append(counts.toDF(*MERGE_COUNTS.names), batch_id)
 
 

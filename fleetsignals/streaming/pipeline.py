@@ -9,7 +9,8 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import timedelta
 from typing import Any, Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetsignals.functions.times import duration_text
@@ -60,17 +61,18 @@ IDLE_AFTER = timedelta(seconds=2)
 _STARTING = threading.Lock()
 
 
-def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+def for_each_batch(stream: DataFrame, handle: Callable[..., None], *aggregates: Column) -> DataStreamWriter:
     """A writer that computes each micro-batch once, however often ``handle`` reads it.
 
+    ``handle`` gets the batch, its number and the values of ``aggregates``, which are taken while the batch is computed.
     Spark repeats a batch after a failure, under the same number, and ``handle`` must allow for that.
     """
 
     def handle_cached(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             # Stateful operators commit a micro-batch, even a repeated one, only if it is computed in full.
-            batch.write.format("noop").mode("append").save()
-            handle(batch, batch_id)
+            _, *values = batch.agg(F.count("*"), *aggregates).first()
+            handle(batch, batch_id, *values)
 
     return stream.writeStream.foreachBatch(handle_cached)
 

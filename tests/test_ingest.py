@@ -14,6 +14,7 @@ from fleetsignals.ingest import records, requests, validation
 from fleetsignals.ingest.deduplication import UniqueTelemetry
 from fleetsignals.plans import ingest, ingest_sql
 from fleetsignals.schemas import EVENT, POSTED_RECORDS, RECORDS, REQUESTS, TELEMETRY
+from fleetsignals.session import session_settings
 from fleetsignals.sources.tables import AppendTable, read_stored
 from fleetsignals.sources.topics import FolderTopic
 from fleetsignals.streaming.pipeline import Pipeline
@@ -240,6 +241,39 @@ def test_deduplication_counts_repeats_and_ignores_a_repeated_batch(spark, folder
     assert sorted(map(tuple, unique.counts.read().collect())) == [(0, 4, 1), (1, 3, 1)]
 
 
+def test_deduplication_passes_over_a_large_batch_four_times_at_most(spark, folder):
+    unique, source = UniqueTelemetry(folder), AppendTable(folder / "source", TELEMETRY)
+    source.append(frame(spark, [reading(millis, event_id=str(millis % 7)) for millis in range(10)]), 0)
+    pipeline = Pipeline(folder, {"merge": unique.sink(source.read_stream())})
+    # As for a batch too large to broadcast.
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pipeline.drain()
+
+    status = spark.sparkContext.statusTracker()
+    jobs = map(status.getJobInfo, status.getJobIdsForGroup(pipeline.queries["merge"].runId))
+    tasks = [status.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds]
+    # A batch has the partitions of both its files and the state, so the widest stages are those that read it.
+    assert tasks.count(max(tasks)) <= 4
+    assert unique.counts.read().collect() == [(0, 10, 3)]
+
+
+def test_deduplication_of_odd_rows_and_an_empty_batch(spark, folder):
+    keys = [(None, "a"), ("", "a"), ("V1", None), ("V1", "")]
+    unidentified = [reading(0, vehicle=vehicle, event_id=event) for vehicle, event in keys * 2]
+    first, resent = reading(1, event_id="a"), reading(2, event_id="a")
+    timed, untimed = reading(3, event_id="b"), reading(4, event_id="b", ingest_time=None)
+    late = reading(0, event_id="a")
+    unique, source = UniqueTelemetry(folder), AppendTable(folder / "source", TELEMETRY)
+    pipeline = Pipeline(folder, {"merge": unique.sink(source.read_stream())})
+    for batch, rows in enumerate([[*unidentified, first, first, resent, resent, timed, untimed], [], [late]]):
+        source.append(frame(spark, rows), batch)
+        pipeline.drain()
+
+    assert_same_rows(unique.telemetry.read(), frame(spark, [*unidentified, first, first, untimed]))
+    assert_same_rows(unique.repeats.read(), pick([resent, resent, timed, late], *unique.repeats.schema.names))
+    assert sorted(unique.counts.read().collect()) == [(0, 14, 3), (1, 0, 0), (2, 1, 1)]
+
+
 def test_a_record_is_stored_once_however_late_it_or_its_copy_comes(spark, folder):
     def batch(*hours):
         rows = [{"record_id": hour, "ingest_time": at(hour * 3.6e6), "record_value": b"{}"} for hour in hours]
